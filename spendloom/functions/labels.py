@@ -32,7 +32,9 @@ def entries_of(labels: str) -> str:
 def label_set(entries: str) -> str:
     """The set of an array of (key, value): a repeated key has its last value, and a null value is absent."""
     is_last = "NOT exists(slice(pairs, position + 2, size(pairs)), later -> later.key <=> pair.key)"
-    kept = f"filter(pairs, (pair, position) -> pair.key IS NOT NULL AND pair.value IS NOT NULL AND {is_last})"
+    has_repeats = "size(array_distinct(pairs.key)) < size(pairs)"
+    unique = f"IF({has_repeats}, filter(pairs, (pair, position) -> {is_last}), pairs)"
+    kept = f"filter({unique}, pair -> pair.key IS NOT NULL AND pair.value IS NOT NULL)"
     return bind(f"coalesce({entries}, {NO_ENTRIES})", "pairs", f"map_from_entries(sort_array({kept}))")
 
 

@@ -83,6 +83,12 @@ def matches(column: str, pattern: str) -> str:
     return f"({column} RLIKE {anchored})"
 
 
+def stack(rows: Iterable[Iterable[object]], columns: str) -> str:
+    """A generator that turns each input row into the given rows of expressions."""
+    listed = [", ".join(map(str, row)) for row in rows]
+    return f"stack({len(listed)}, {', '.join(listed)}) AS ({columns})"
+
+
 def bind(value: str, name: str, body: str) -> str:
     """Evaluate `value` once and call it `name` within `body`."""
     return f"transform(array({value}), {name} -> {body})[0]"

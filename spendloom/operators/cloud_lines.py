@@ -147,7 +147,6 @@ _PARSED = {
             "stated_direction",
         ),
     ),
-    "tag_set": (("tags_json",), parse_labels("tags_json")),
 }
 
 
@@ -175,7 +174,7 @@ def cloud_lines(inputs: Inputs, providers: Sequence[str] = CLOUDS) -> DataFrame:
 
 
 def daily_lines(lines: DataFrame, columns: Sequence[str], /, **measures: str) -> DataFrame:
-    """Aggregate lines by provider, source, day and `columns`, which may name instance_type, direction, tag_set.
+    """Aggregate lines by provider, source, day and `columns`, which may name instance_type and direction.
 
     Lines are grouped by their JSON text as it stands, which is a plain hash aggregate, and the text is
     parsed once per group. Two spellings of the same JSON therefore remain two rows.
@@ -195,7 +194,7 @@ def daily_lines(lines: DataFrame, columns: Sequence[str], /, **measures: str) ->
 
 def tagged_daily_lines(lines: DataFrame, register: TagRegister, columns: Sequence[str], /, **measures: str) -> DataFrame:
     """`daily_lines` with the enabled tags, as the set `tag_set` and as the text `tags`."""
-    days = register.keep_enabled(daily_lines(lines, [*columns, "tag_set"], **measures), "tag_set")
+    days = register.with_tag_set(daily_lines(lines, [*columns, "tags_json"], **measures))
     return extend(days, tags=label_text("tag_set"))
 
 

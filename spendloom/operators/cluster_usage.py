@@ -119,25 +119,31 @@ def pod_summary(pods: DataFrame, labels: DataFrame, register: TagRegister) -> Da
     return extend(summary, category=cost_group())
 
 
-def storage_summary(volumes: DataFrame, pods: DataFrame, labels: DataFrame, register: TagRegister) -> DataFrame:
-    """Volume usage per day, claim, node and label set. `pods` has the pod, which places a claim on nodes.
-
-    A volume is reported once per mounting pod, so request and usage are divided by the nodes that mount it.
-    """
+def mounted_volumes(volumes: DataFrame, pods: DataFrame) -> DataFrame:
+    """`volume_days` on every node where the mounting pod ran that day, or else on a null node."""
     placements = aggregate(pods.where("node IS NOT NULL"), [*PROJECT_DAY, "pod", "node"])
-    placed = volumes.join(placements, [*PROJECT_DAY, "pod"], "left")
+    return volumes.join(placements, [*PROJECT_DAY, "pod"], "left")
+
+
+def shared_among_nodes(mounts: DataFrame) -> DataFrame:
+    """A volume is reported from each node that mounts it, so its request and usage are divided by their number."""
+    return extend(
+        with_distinct_count(mounts, [*CLUSTER_DAY, "volume"], "node", "node_count"),
+        request_gib_months="request_gib_months / greatest(node_count, 1)",
+        usage_gib_months="usage_gib_months / greatest(node_count, 1)",
+    ).drop("node_count")
+
+
+def storage_summary(mounts: DataFrame, labels: DataFrame, register: TagRegister) -> DataFrame:
+    """The usage of `mounted_volumes` per day, claim, node and label set."""
     summary = aggregate(
-        _with_labels(placed, labels, register, "persistentvolume_labels", "persistentvolumeclaim_labels"),
+        _with_labels(mounts, labels, register, "persistentvolume_labels", "persistentvolumeclaim_labels"),
         [*PROJECT_DAY, "node", "claim", "volume", "storageclass", "labels"],
         label_set="any_value(label_set)",
         **maxima("capacity_gib"),
         **sums(*STORAGE_MONTHS),
     )
-    return extend(
-        with_distinct_count(summary, [*CLUSTER_DAY, "volume"], "node", "mounts"),
-        request_gib_months="request_gib_months / greatest(mounts, 1)",
-        usage_gib_months="usage_gib_months / greatest(mounts, 1)",
-    ).drop("mounts")
+    return shared_among_nodes(summary)
 
 
 def node_days(pod_usage: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import USAGE_MONTH
-from spendloom.functions.frames import aggregate, extend, maxima, over, project, sums, union_all
+from spendloom.functions.frames import aggregate, extend, maxima, over, project, sums
 from spendloom.functions.sql import EPSILON, total
 from spendloom.operators.cluster_usage import NODE_CAPACITY, WEIGHT
 from spendloom.operators.projects import NETWORK_UNATTRIBUTED, STORAGE_UNATTRIBUTED
@@ -91,9 +91,10 @@ def lines_by_resource(billed: DataFrame, matches: DataFrame) -> DataFrame:
     return extend(matched, match_type="IF(direction IS NULL, kind, 'network')", match_key="resource").drop("kind")
 
 
-def unmatched_lines(billed: DataFrame, matches: DataFrame) -> DataFrame:
-    """The tagged lines whose resource backs no node or volume that day."""
-    return billed.where("tags <> ''").join(matches, RESOURCE_DAY, "anti")
+def lines_by_tags(billed: DataFrame, matches: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The lines with a tag signature whose resource backs no node or volume that day."""
+    signed = billed.join(signatures, ["provider_type", "tags_json"]).join(matches, RESOURCE_DAY, "anti")
+    return extend(signed, match_type="'tag'").withColumnRenamed("signature", "match_key")
 
 
 def attribute(lines: DataFrame, shares: DataFrame, keys: Sequence[str], measures: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:

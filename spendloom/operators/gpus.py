@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import DAYS_IN_MONTH, USAGE_MONTH, utc_day
-from spendloom.functions.frames import aggregate, extend, maxima, project, sorted_set, sums, texts, totals
+from spendloom.functions.frames import aggregate, extend, maxima, project, sorted_set, sums, texts, totals, union_all
 from spendloom.functions.sql import EPSILON, amount, first_true, literal, text, total, whole_number
 from spendloom.operators.cluster_usage import NODE_DAY, labels_of
 from spendloom.operators.projects import GPU_UNALLOCATED
@@ -17,6 +17,7 @@ MODEL_SLICES = {"A30": 4, "A100": 7, "H100": 7, "H200": 7, "B200": 7, "RTX PRO 6
 GB_PER_MIB = 0.001048576
 
 _METRIC = ["gpu_cost_per_month"]
+_MODE = "IF(profile IS NULL, 'dedicated', 'MIG')"
 _PROFILE = literal(r"\A([0-9]+)g\.([0-9]+)gb\z")
 
 
@@ -58,14 +59,29 @@ def gpu_days(gpu_usage: DataFrame) -> DataFrame:
     return aggregate(described, [*keys, "mig_instance_id"], **descriptions, **sums("uptime_hours"))
 
 
+def _priced(days: DataFrame, card: DataFrame) -> DataFrame:
+    rated = with_rates(days, card, _METRIC, key_fits="startswith(vendor, rate_key)", value="model")
+    cost = f"rate / {DAYS_IN_MONTH} * uptime_hours / 24 * coalesce(slices / max_slices, 1)"
+    return extend(rated.where("rate IS NOT NULL"), cost=cost)
+
+
 def used_costs(days: DataFrame, card: DataFrame) -> DataFrame:
     """The model's monthly rate, scaled to the time and the part of the device that a project used."""
-    priced = with_rates(days, card, _METRIC, key_fits="startswith(vendor, rate_key)", value="model")
+    keys = ["source_id", "usage_date", "namespace", "node", "model", "cost_type", "rate_key AS tag_key"]
+    return aggregate(_priced(days, card), keys, **totals("uptime_hours", "cost"))
+
+
+def device_days(days: DataFrame, card: DataFrame) -> DataFrame:
+    """Hours and cost per day, project and device or slice. Without a rate the hours stay, at no cost."""
+    device = [*NODE_DAY, "namespace", "vendor", "model", "gpu_uuid", "mig_instance_id", "profile"]
     return aggregate(
-        priced.where("rate IS NOT NULL"),
-        ["source_id", "usage_date", "namespace", "node", "model", "cost_type", "rate_key AS tag_key"],
+        union_all([days, project(_priced(days, card), *device, "cost")]),
+        device,
+        gpu_mode=_MODE,
+        **maxima("slices", "max_slices"),
         **totals("uptime_hours"),
-        cost=total(f"rate / {DAYS_IN_MONTH} * uptime_hours / 24 * coalesce(slices / max_slices, 1)"),
+        cost=total(amount("cost")),
+        usage_month=USAGE_MONTH,
     )
 
 
@@ -104,10 +120,9 @@ def idle_costs(days: DataFrame, labels: DataFrame, cluster_labels: DataFrame, ca
 
 def gpu_months(days: DataFrame) -> DataFrame:
     """Each node's devices, slices, projects and hours per month, model and mode."""
-    mode = "IF(profile IS NULL, 'dedicated', 'MIG') AS gpu_mode"
     return aggregate(
         days,
-        ["source_id", f"{USAGE_MONTH} AS usage_month", "node", "vendor", "model", mode],
+        ["source_id", f"{USAGE_MONTH} AS usage_month", "node", "vendor", "model", f"{_MODE} AS gpu_mode"],
         device_count="count(DISTINCT gpu_uuid)",
         instance_count="count(DISTINCT mig_instance_id)",
         project_count="count(DISTINCT namespace)",
@@ -115,3 +130,15 @@ def gpu_months(days: DataFrame) -> DataFrame:
         profiles=sorted_set("IF(slices IS NULL, NULL, lower(trim(profile)))"),
         slice_memory_gb=f"max(slice_memory_mib) * {GB_PER_MIB}D",
     )
+
+
+def profile_months(days: DataFrame) -> DataFrame:
+    """How each node's GPUs were cut per month: the slices of each readable profile, their size and hours."""
+    return aggregate(
+        days.where("slices IS NOT NULL"),
+        ["source_id", f"{USAGE_MONTH} AS usage_month", "node", "vendor", "model", "lower(trim(profile)) AS profile"],
+        **maxima("slices", "max_slices"),
+        memory_gib="max(slice_memory_mib) / 1024",
+        instance_count="count(DISTINCT gpu_uuid, mig_instance_id)",
+        **totals("uptime_hours"),
+    )

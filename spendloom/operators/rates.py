@@ -57,6 +57,12 @@ def monthly_rates(periods: DataFrame, first: date, last: date) -> DataFrame:
     return extend(periods, usage_month=months).where(_prices("usage_month")).drop("priced_from", "priced_until")
 
 
+def without_rates(months: DataFrame, periods: DataFrame) -> DataFrame:
+    """The rows whose source_id has no rate at all in their usage_month."""
+    priced = aggregate(periods, ["source_id AS rate_source", "priced_from", "priced_until"])
+    return months.join(priced, F.expr(f"source_id = rate_source AND {_prices('usage_month')}"), "anti")
+
+
 def rate_card(periods: DataFrame) -> DataFrame:
     """`rate_periods` with one row per metric, cost type and label key, so that pricing takes a single join."""
     return aggregate(

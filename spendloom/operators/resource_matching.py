@@ -12,12 +12,20 @@ from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import DAYS_IN_MONTH
 from spendloom.functions.frames import aggregate, extend, over, project, union_all
-from spendloom.functions.sql import literal, round_half_up
+from spendloom.functions.sql import literal, round_half_up, stack
 from spendloom.operators.containment import contained_fragments
 
 CLOUD_DAY = ["provider_type", "cloud_source_id", "usage_date"]
 RESOURCE_DAY = [*CLOUD_DAY, "resource"]
 
+# The aggregates of cloud lines that `resource_matches` expects in the billed days.
+RESOURCE_FACTS = {
+    "line_count": "count(*)",
+    "peak_cost": "max(cost)",
+    "peak_rate": "max(unblended_rate)",
+    "disk_gib": "max(disk_gib)",
+}
+
 
 class _Rule(NamedTuple):
     """How one cloud shows a node or a volume, or (`host`) that a cluster runs on it."""
@@ -44,27 +52,28 @@ _RULES = (
 )
 
 
-def _stack(rows: list[tuple[object, ...]], columns: str) -> str:
-    return f"stack({len(rows)}, {', '.join(str(cell) for row in rows for cell in row)}) AS ({columns})"
+def _names(rows: DataFrame, target: str, identifier: str, kinds: set[str]) -> DataFrame:
+    seen = aggregate(rows, ["source_id AS cluster_source_id", "usage_date", target, identifier])
+    rules = [(number, literal(rule.kind), rule.cluster_text) for number, rule in enumerate(_RULES) if rule.kind in kinds]
+    names = project(seen, "cluster_source_id", "usage_date", stack(rules, "rule, kind, fragment"), target=target)
+    return names.where("fragment <> ''")
 
 
-def cluster_names(pods: DataFrame, volumes: DataFrame) -> DataFrame:
-    """Per cluster, day and rule, the `fragment` by which a cloud would show each node or volume (`target`)."""
+def node_names(pods: DataFrame) -> DataFrame:
+    """Per cluster, day and rule, the `fragment` by which a cloud would show each node (`target`)."""
+    return _names(pods, "node", "resource_id", {"host", "node"})
 
-    def names(rows: DataFrame, target: str, identifier: str, kinds: set[str]) -> DataFrame:
-        seen = aggregate(rows, ["source_id AS cluster_source_id", "usage_date", target, identifier])
-        rules = [(number, literal(rule.kind), rule.cluster_text) for number, rule in enumerate(_RULES) if rule.kind in kinds]
-        return project(seen, "cluster_source_id", "usage_date", _stack(rules, "rule, kind, fragment"), target=target)
 
-    nodes = names(pods, "node", "resource_id", {"host", "node"})
-    return union_all([nodes, names(volumes, "volume", "csi_volume_handle", {"volume"})]).where("fragment <> ''")
+def volume_names(volumes: DataFrame) -> DataFrame:
+    """Per cluster, day and rule, the `fragment` by which a cloud would show each volume (`target`)."""
+    return _names(volumes, "volume", "csi_volume_handle", {"volume"})
 
 
 def resource_fragments(billed: DataFrame, names: DataFrame) -> DataFrame:
     """Per cloud source, resource and rule, each `fragment` under which a cluster could know the resource."""
     resources = aggregate(billed.where("resource IS NOT NULL"), ["provider_type", "cloud_source_id", "resource"])
     rules = [(number, literal(rule.provider), literal(rule.relation), rule.cloud_text) for number, rule in enumerate(_RULES)]
-    shown = resources.selectExpr("*", _stack(rules, "rule, provider, relation, text")).where("provider = provider_type")
+    shown = resources.selectExpr("*", stack(rules, "rule, provider, relation, text")).where("provider = provider_type")
     searched = shown.where("relation = 'contains'")
     found = searched.join(contained_fragments(searched, names), "text")
     whole = extend(shown.where("relation = 'equals'"), fragment="text")
@@ -84,12 +93,13 @@ def resource_matches(billed: DataFrame, fragments: DataFrame, names: DataFrame)
 
     A disk's name often holds that of its machine, so a resource that backs a volume backs no node.
     """
+    # AWS states no size, but an hour of a disk costs its size * monthly rate / hours in the month.
+    implied_gib = round_half_up(f"try_divide(max(peak_cost), max(peak_rate)) * 24 * {DAYS_IN_MONTH}")
     days = aggregate(
         billed.where("resource IS NOT NULL"),
         RESOURCE_DAY,
         line_count="sum(line_count)",
-        # AWS states no size, but an hour's cost is size * monthly rate / hours in the month.
-        disk_gib=f"coalesce(max(disk_gib), {round_half_up(f'try_divide(max(peak_cost), max(peak_rate)) * 24 * {DAYS_IN_MONTH}')})",
+        disk_gib=f"coalesce(max(disk_gib), {implied_gib})",
     )
     shown = days.join(fragments, ["provider_type", "cloud_source_id", "resource"])
     found = shown.join(names.where("kind <> 'host' AND target IS NOT NULL"), ["usage_date", "rule", "fragment"])

@@ -19,17 +19,16 @@ _KEY = ["provider_type", "tag_key"]
 _PAIR = [*_KEY, "tag_value"]
 
 
-def _tags_and_categories(rows: DataFrame, *columns: str) -> DataFrame:
+def _tags_and_categories(rows: DataFrame, register: TagRegister, *columns: str) -> DataFrame:
     both = f"stack(2, 'tag', tag_set, 'cost_category', {parse_labels('categories_json')}) AS (kind, entries)"
-    return label_rows(rows.selectExpr(*columns, both), "entries", *columns, "kind")
+    return label_rows(register.with_tag_set(rows).selectExpr(*columns, both), "entries", *columns, "kind")
 
 
 def cloud_values(lines: DataFrame, register: TagRegister) -> DataFrame:
     """The enabled tags and the AWS cost categories on each account's lines, per month."""
     account_month = ["provider_type", "source_id", "usage_month", "account_id"]
     written = aggregate(lines, [*account_month, "tags_json", "categories_json"])
-    tagged = register.keep_enabled(extend(written, tag_set=parse_labels("tags_json")), "tag_set")
-    return _tags_and_categories(tagged, *account_month).distinct()
+    return _tags_and_categories(written, register, *account_month).distinct()
 
 
 def cluster_values(pods: DataFrame, storage: DataFrame, register: TagRegister) -> DataFrame:
@@ -39,16 +38,16 @@ def cluster_values(pods: DataFrame, storage: DataFrame, register: TagRegister) -
     return label_rows(rows, "label_set", *place).join(register.enabled, _KEY, "semi").distinct()
 
 
-def attributed_values(lines: DataFrame, shares: DataFrame) -> DataFrame:
+def attributed_values(lines: DataFrame, shares: DataFrame, register: TagRegister) -> DataFrame:
     """The enabled tags and cost categories of the lines in which each cluster project has a share, per month.
 
     Both sides are reduced to months before they are paired. A bit per day keeps the pairing exact.
     """
     match = ["provider_type", "cloud_source_id", "usage_month", "match_type", "match_key"]
     days = "bit_or(shiftleft(1L, day(usage_date)))"
-    written = aggregate(lines, [*match, "tag_set", "categories_json"], line_days=days)
+    written = aggregate(lines, [*match, "tags_json", "categories_json"], line_days=days)
     entries = aggregate(
-        _tags_and_categories(written, *match, "line_days"), [*match, "kind", "tag_key", "tag_value"], line_days="bit_or(line_days)"
+        _tags_and_categories(written, register, *match, "line_days"), [*match, "kind", "tag_key", "tag_value"], line_days="bit_or(line_days)"
     )
     holders = aggregate(extend(shares, usage_month=USAGE_MONTH), [*match, "cluster_source_id", "namespace"], share_days=days)
     return aggregate(

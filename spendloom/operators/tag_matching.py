@@ -12,6 +12,7 @@ from spendloom.functions.frames import aggregate, extend, over, project, sorted_
 from spendloom.functions.labels import label_rows
 from spendloom.functions.sql import literal, one_of
 from spendloom.operators.resource_matching import CLOUD_DAY
+from spendloom.operators.tag_register import TagRegister
 
 # Tags that name a part of a cluster, and the columns that they are compared with.
 _NAMING_TAGS = {
@@ -19,6 +20,7 @@ _NAMING_TAGS = {
     "cluster_node": ["node"],
     "cluster_name": ["source_name", "cluster_id"],
 }
+_TAGS = ["provider_type", "tags_json"]
 _TOKEN_TYPE = "struct<kind:string,key:string,value:string>"
 
 
@@ -46,26 +48,30 @@ def cluster_tokens(pods: DataFrame, storage: DataFrame, cost_sources: DataFrame)
     )
 
 
-def _tag_tokens(tags: DataFrame) -> DataFrame:
-    """Add to rows with tag_key and tag_value each token that the tag asks for."""
+def asked_tokens(billed: DataFrame, register: TagRegister) -> DataFrame:
+    """The enabled tags of each distinct `tags_json`, each with the tokens that it asks for."""
+    tags = label_rows(register.with_tag_set(aggregate(billed, _TAGS)), "tag_set", *_TAGS)
     as_name = f"IF({one_of('tag_key', _NAMING_TAGS)}, {_name_token('tag_key', 'tag_value')}, NULL)"
     tokens = extend(tags, token=f"explode(array({_label_token('tag_key', 'tag_value')}, {as_name}))")
     return tokens.where("token IS NOT NULL")
 
 
-def matched_tags(billed: DataFrame, hosted: DataFrame, tokens: DataFrame) -> DataFrame:
+def matched_tags(billed: DataFrame, asked: DataFrame, hosted: DataFrame, tokens: DataFrame) -> DataFrame:
     """The cloud tags that match something in a cluster hosted by their source, in the same month."""
-    cloud = ["provider_type", "cloud_source_id"]
-    tags = _tag_tokens(label_rows(billed, "tag_set", *cloud, "usage_month").distinct())
+    cloud_month = ["provider_type", "cloud_source_id", "usage_month"]
+    written = aggregate(billed, [*cloud_month, "tags_json"])
+    tags = aggregate(written.join(asked, _TAGS), [*cloud_month, "token", "tag_key", "tag_value"])
     offered = aggregate(tokens, ["cluster_source_id", f"{USAGE_MONTH} AS usage_month", "token"])
-    matched = tags.join(offered.join(hosted, "cluster_source_id"), [*cloud, "usage_month", "token"])
-    return project(matched, *cloud, "cluster_source_id", "usage_month", "token.kind AS match_kind", "tag_key", "tag_value")
-
-
-def asked_tokens(billed: DataFrame) -> DataFrame:
-    """The tokens of each distinct tag set (`tags`) among the lines."""
-    tag_sets = aggregate(billed, ["tags", "tag_set"], lines="count(*)")
-    return _tag_tokens(label_rows(tag_sets, "tag_set", "tags")).select("tags", "token")
+    return project(
+        tags.join(offered.join(hosted, "cluster_source_id"), [*cloud_month, "token"]),
+        "provider_type",
+        "cloud_source_id",
+        "cluster_source_id",
+        "usage_month",
+        "token.kind AS match_kind",
+        "tag_key",
+        "tag_value",
+    )
 
 
 def tag_targets(tokens: DataFrame, asked: DataFrame) -> DataFrame:
@@ -79,7 +85,8 @@ def tag_signatures(asked: DataFrame, targets: DataFrame) -> DataFrame:
     Lines with one signature are split alike. A million resources that share `environment=prod` and differ
     in their `Name` are thus paired with the projects once, not a million times.
     """
-    return aggregate(asked.join(aggregate(targets, ["token"]), "token", "semi"), ["tags"], signature=f"to_json({sorted_set('token')})")
+    answered = asked.join(aggregate(targets, ["token"]), "token", "semi")
+    return aggregate(answered, _TAGS, signature=f"to_json({sorted_set('token')})")
 
 
 def tag_shares(signatures: DataFrame, targets: DataFrame, hosted: DataFrame) -> DataFrame:

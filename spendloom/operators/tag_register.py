@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from spendloom.functions.frames import aggregate, extend, extend_once, project, union_all
-from spendloom.functions.labels import entry, label_set
+from spendloom.functions.labels import entry, label_set, parse_labels
 from spendloom.functions.sql import literal, one_of, switch, text
 
 ENABLED_KEY_LIMIT = 200
@@ -36,6 +36,10 @@ class TagRegister:
         kept = f"map_filter({column}, (name, value) -> {enabled} OR {one_of('name', also)})"
         return _replace_once(frame, column, kept).drop("parents")
 
+    def with_tag_set(self, lines: DataFrame) -> DataFrame:
+        """Add `tag_set`, the enabled entries of the cloud lines' `tags_json`."""
+        return self.keep_enabled(extend(lines, tag_set=parse_labels("tags_json")), "tag_set")
+
     def with_parent_keys(self, frame: DataFrame, column: str, provider: str = "provider_type") -> DataFrame:
         """Rename each child key of the set in `column` to its parent, without following chains.
 

@@ -66,3 +66,19 @@ def efficiency_report(pods: DataFrame, card: DataFrame) -> DataFrame:
         efficiency_percent=f"IF(request_hours = 0, 0, bigint({round_half_up('100 * usage_hours / request_hours')}))",
         wasted_cost="IF(request_hours = 0, 0D, greatest(0D, cost * -delta_hours / request_hours))",
     )
+
+
+def volume_report(storage: DataFrame) -> DataFrame:
+    """Each claim's month: usage and request in GiB-months, its size, and how much of the request is unused."""
+    months = aggregate(
+        storage.where("claim IS NOT NULL"),
+        ["source_id", f"{USAGE_MONTH} AS usage_month", "namespace", "claim"],
+        **maxima("storageclass", "capacity_gib"),
+        **totals("usage_gib_months", "request_gib_months"),
+    )
+    return project(
+        months,
+        "*",
+        request_unused=settled("greatest(request_gib_months - usage_gib_months, 0D)"),
+        request_unused_percent="coalesce(100 * try_divide(request_unused, request_gib_months), 0D)",
+    )

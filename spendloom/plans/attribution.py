@@ -6,28 +6,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from spendloom.functions.frames import aggregate, extend, maxima, sums, union_all
+from spendloom.functions.frames import aggregate, maxima, sums, union_all
 from spendloom.functions.sql import all_of, one_of
 from spendloom.operators import cost_shares, resource_matching, tag_catalog, tag_matching
-from spendloom.operators.cloud_lines import CLOUDS, tagged_daily_lines
+from spendloom.operators.cloud_lines import CLOUDS, daily_lines
 from spendloom.operators.resource_matching import CLOUD_DAY
 from spendloom.operators.rollups import CLOUD_ON_CLUSTER_ROLLUPS
 from spendloom.operators.source_terms import with_markup
 from spendloom.plans import tables
 from spendloom.plans.cloud_summaries import scoped_lines, store_rollups
 from spendloom.plans.cluster_days import ClusterDays
-from spendloom.plans.shared import in_parallel, stored
+from spendloom.plans.shared import for_each, in_parallel, stored
 from spendloom.plans.tags import store_catalog
 from spendloom.sources.inputs import Inputs
 from spendloom.sources.scope import EVERYTHING, Scope
 from spendloom.sources.scratch import materialize
 from spendloom.sources.warehouse import Warehouse
 
-COMMON_KEYS = ["namespace", "account_id", "service", "region", "instance_type", "product_family", "unit"]
+# The line columns that the summary of all clouds has, and those that each cloud's own summary adds.
+COMMON_COLUMNS = ("account_id", "service", "region", "instance_type", "product_family", "unit")
+_OWN_COLUMNS = ("invoice_month", "project_id")
+ALL_COLUMNS = (*COMMON_COLUMNS, *_OWN_COLUMNS, "currency", "categories_json")
 
 _COMMON_MEASURES = ["usage_amount", "cost", "credit_amount"]
 _MEASURES = [*_COMMON_MEASURES, "blended_cost", "amortized_cost"]
 _PAIR = ["cluster_source_id", "provider_type", "cloud_source_id"]
+_CLOUD_NAMES = {"source_id": "cloud_source_id", "resource_id": "resource"}
 
 
 class Attribution:
@@ -35,6 +39,9 @@ class Attribution:
 
     A line is compared with every cluster, since several can share it. With a warehouse, the clusters found
     on each source are merged into its stored map, and pairs known from other days count as well.
+
+    `columns` are the line columns that results will be grouped by. Without `by_tags`, tags and labels are
+    not read, and only the shares by resource are available.
     """
 
     def __init__(
@@ -43,33 +50,28 @@ class Attribution:
         scope: Scope = EVERYTHING,
         providers: Sequence[str] = CLOUDS,
         warehouse: Warehouse | None = None,
+        columns: Sequence[str] = (),
+        by_tags: bool = True,
     ) -> None:
         self.spark = inputs.spark
         self.inputs = inputs
         self.scope = scope
         self.providers = tuple(providers)
-        self.clusters = ClusterDays(inputs, scope.all_sources())
+        self.clusters = ClusterDays(inputs, scope.all_sources(), reuse=by_tags)
         self._warehouse = warehouse
+        self._columns = [*columns, "resource_id", "direction", *(["tags_json"] if by_tags else [])]
 
     @stored
     def billed(self) -> DataFrame:
-        """The lines by day, with every column that matching or a summary needs. This is the bills' only scan."""
-        columns = [*COMMON_KEYS[1:], "invoice_month", "project_id", "currency", "resource_id", "direction", "categories_json"]
-        days = tagged_daily_lines(
-            scoped_lines(self.inputs, self.scope, self.providers),
-            self.clusters.register,
-            columns,
-            line_count="count(*)",
-            peak_cost="max(cost)",
-            peak_rate="max(unblended_rate)",
-            **maxima("disk_gib"),
-            **sums("quantity", *_MEASURES),
-        )
-        return days.withColumnsRenamed({"source_id": "cloud_source_id", "resource_id": "resource"})
+        """The lines by day, with what matching and the results need. This is the only scan of the bills."""
+        lines = scoped_lines(self.inputs, self.scope, self.providers)
+        days = daily_lines(lines, self._columns, **resource_matching.RESOURCE_FACTS, **sums("quantity", *_MEASURES))
+        return days.withColumnsRenamed(_CLOUD_NAMES)
 
     @stored
     def names(self) -> DataFrame:
-        return resource_matching.cluster_names(*in_parallel(self.spark, lambda: self.clusters.pods, lambda: self.clusters.volumes))
+        pods, volumes = in_parallel(self.spark, lambda: self.clusters.pods("resource_id"), lambda: self.clusters.volumes)
+        return union_all([resource_matching.node_names(pods), resource_matching.volume_names(volumes)])
 
     @stored
     def fragments(self) -> DataFrame:
@@ -78,10 +80,7 @@ class Attribution:
     @stored
     def hosted(self) -> DataFrame:
         found = resource_matching.hosted_clusters(self.fragments, self.names)
-        if self._warehouse is None:
-            return found
-        self._warehouse.merge(tables.HOSTED_CLUSTERS, found, lambda pairs: aggregate(pairs, _PAIR, **maxima("matched_ids")))
-        return self._warehouse.read(tables.HOSTED_CLUSTERS)
+        return found if self._warehouse is None else _merge_hosted(self._warehouse, found)
 
     @stored
     def matches(self) -> DataFrame:
@@ -93,7 +92,7 @@ class Attribution:
 
     @stored
     def asked(self) -> DataFrame:
-        return tag_matching.asked_tokens(self.billed)
+        return tag_matching.asked_tokens(self.billed, self.clusters.register)
 
     @stored
     def targets(self) -> DataFrame:
@@ -106,8 +105,7 @@ class Attribution:
     @stored
     def tag_lines(self) -> DataFrame:
         matches, targets = in_parallel(self.spark, lambda: self.matches, lambda: self.targets)
-        signed = cost_shares.unmatched_lines(self.billed, matches).join(tag_matching.tag_signatures(self.asked, targets), "tags")
-        return extend(signed, match_type="'tag'").withColumnRenamed("signature", "match_key")
+        return cost_shares.lines_by_tags(self.billed, matches, tag_matching.tag_signatures(self.asked, targets))
 
     def node_shares(self) -> DataFrame:
         parts = in_parallel(self.spark, lambda: self.matches, lambda: self.clusters.occupancy)
@@ -138,8 +136,8 @@ class Attribution:
         return with_markup(attributed, self.inputs["cost_sources"], "cloud_source_id", markup_cost="cost")
 
     def common_summary(self) -> DataFrame:
-        """The attributed spend in the shape that all clouds share."""
-        return self.summary(COMMON_KEYS, _COMMON_MEASURES)
+        """The attributed spend in the shape that all clouds share. The plan must carry `COMMON_COLUMNS`."""
+        return self.summary(["namespace", *COMMON_COLUMNS], _COMMON_MEASURES)
 
     def covers(self, cluster_ids: Sequence[int] | None = None) -> str:
         """The stored rows that this attribution restates, optionally only those of some clusters."""
@@ -147,6 +145,27 @@ class Attribution:
         return all_of([one_of("provider_type", self.providers), self.scope.covers("cloud_source_id"), clusters])
 
 
+def _merge_hosted(warehouse: Warehouse, found: DataFrame) -> DataFrame:
+    warehouse.merge(tables.HOSTED_CLUSTERS, found, lambda pairs: aggregate(pairs, _PAIR, **maxima("matched_ids")))
+    return warehouse.read(tables.HOSTED_CLUSTERS)
+
+
+def refresh_hosted_clusters(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> DataFrame:
+    """Merge the clusters whose machines the scope's cloud sources bill into the stored map, and return the map."""
+    billed = scoped_lines(inputs, scope).withColumnsRenamed(_CLOUD_NAMES)
+    pods = ClusterDays(inputs, scope.all_sources(), reuse=False).pods("resource_id")
+    resources, names = for_each(
+        inputs.spark,
+        materialize,
+        [
+            aggregate(billed, ["provider_type", "cloud_source_id", "resource"]),
+            resource_matching.node_names(pods).where("kind = 'host'").drop("usage_date").distinct(),
+        ],
+    )
+    found = resource_matching.hosted_clusters(resource_matching.resource_fragments(resources, names), names)
+    return _merge_hosted(warehouse, found)
+
+
 def store_common_summary(attribution: Attribution, warehouse: Warehouse, cluster_ids: Sequence[int] | None = None) -> None:
     """Replace the attribution's clouds and days, for all or some clusters, in the table of all clouds."""
     where = attribution.covers(cluster_ids)
@@ -159,20 +178,34 @@ def store_attributed_rollups(attribution: Attribution, warehouse: Warehouse, clu
 
 
 def store_attributed_tags(attribution: Attribution, warehouse: Warehouse) -> None:
-    """Merge the tags on each cluster project's share of the spend into their catalog."""
-    values = tag_catalog.attributed_values(*attribution.lines_and_shares())
-    store_catalog(warehouse, tables.ATTRIBUTED_TAG_VALUES, values, attribution.clusters.register)
+    """Merge the tags on each cluster project's share of the spend into their catalog.
 
+    The plan must carry the column categories_json.
+    """
+    register = attribution.clusters.register
+    values = tag_catalog.attributed_values(*attribution.lines_and_shares(), register)
+    store_catalog(warehouse, tables.ATTRIBUTED_TAG_VALUES, values, register)
 
-def refresh_cloud_on_cluster(inputs: Inputs, warehouse: Warehouse, provider: str, scope: Scope = EVERYTHING) -> Attribution:
-    """Attribute one cloud's sources and days anew: the map of hosted clusters, its table, tags and roll-ups."""
-    attribution = Attribution(inputs, scope, [provider], warehouse)
-    keys = [*COMMON_KEYS, "match_type", "invoice_month", "project_id"]
+
+def store_attribution(attribution: Attribution, warehouse: Warehouse) -> None:
+    """Replace the attribution's sources and days in each cloud's table and the roll-ups, and merge its tags.
+
+    The plan must carry `ALL_COLUMNS`.
+    """
+    keys, where = ["namespace", "match_type", *COMMON_COLUMNS, *_OWN_COLUMNS], attribution.covers()
     summary = materialize(attribution.summary(keys, _MEASURES, greatest=["currency"]), "attributed")
+
+    def store_cloud(provider: str) -> None:
+        warehouse.replace(tables.CLOUD_ON_CLUSTER[provider], summary.where(one_of("provider_type", [provider])), where)
+
     in_parallel(
-        inputs.spark,
-        lambda: warehouse.replace(tables.CLOUD_ON_CLUSTER[provider], summary, attribution.covers()),
-        lambda: store_rollups(warehouse, CLOUD_ON_CLUSTER_ROLLUPS, summary, attribution.covers()),
+        attribution.spark,
+        lambda: for_each(attribution.spark, store_cloud, attribution.providers),
+        lambda: store_rollups(warehouse, CLOUD_ON_CLUSTER_ROLLUPS, summary, where),
         lambda: store_attributed_tags(attribution, warehouse),
     )
-    return attribution
+
+
+def refresh_cloud_on_cluster(inputs: Inputs, warehouse: Warehouse, provider: str, scope: Scope = EVERYTHING) -> None:
+    """Attribute one cloud's sources and days anew: the map of hosted clusters, its table, tags and roll-ups."""
+    store_attribution(Attribution(inputs, scope, [provider], warehouse, ALL_COLUMNS), warehouse)

@@ -53,7 +53,7 @@ def _open_manifests(inputs: Inputs, warehouse: Warehouse, scope: Scope) -> DataF
 
     Those days include the ones that the bill's earlier manifest covered, whose summary rows must go.
     """
-    kept = warehouse.read(tables.BILL_LOADS, f"kept AND {scope.covers_source()} AND {scope.covers_month('billing_month')}")
+    kept = warehouse.read(tables.BILL_LOADS, f"kept AND {scope.covers_months('billing_month')}")
     current = aggregate(
         kept, BILL, **maxima("provider_type", "manifest_id"), file_count="count(*)", rejected_files="count_if(status = 'rejected')"
     )

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from spendloom.functions.frames import aggregate, extend, join_null_safe, totals
+from spendloom.functions.frames import aggregate, extend, totals
 from spendloom.functions.sql import literal
 from spendloom.operators.cloud_lines import CLOUD_TABLES, CLOUDS, cloud_lines, daily_lines
 from spendloom.operators.cloud_summaries import aws_instance_months, aws_summary, azure_summary, gcp_summary
@@ -77,7 +77,7 @@ def refresh_instances(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERY
     """Replace, each as a whole, the months of the EC2 instance table that the scope touches."""
     months = scope.whole_months()
     instances = aws_instance_months(scoped_lines(inputs, months, ("AWS",)), TagRegister(inputs["tag_keys"]), inputs["cost_sources"])
-    warehouse.replace(tables.AWS_INSTANCES, instances, f"{months.covers_source()} AND {months.covers_month()}")
+    warehouse.replace(tables.AWS_INSTANCES, instances, months.covers_months())
 
 
 def refresh_account_costs(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
@@ -92,21 +92,26 @@ def apply_markup(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING
 
     def update(table: Table) -> None:
         is_monthly = table is tables.AWS_INSTANCES
-        where = f"{scope.covers_source()} AND {scope.covers_month()}" if is_monthly else scope.covers()
+        where = scope.covers_months() if is_monthly else scope.covers()
         warehouse.update(table, lambda rows: with_markup(rows, inputs["cost_sources"], **_MARKUPS[table]), where)
 
     for_each(inputs.spark, update, filter(warehouse.exists, _MARKUPS))
 
 
-def refresh_service_costs(warehouse: Warehouse, lines: DataFrame, landed_since: datetime | None = None) -> None:
-    """Bring the daily cost per service up to date with `lines`, which are in the shape of `cloud_lines`.
+def refresh_service_costs(
+    inputs: Inputs, warehouse: Warehouse, landed_since: datetime | None = None, landed_before: datetime | None = None
+) -> None:
+    """Bring the daily cost per service up to date with the cloud lines that had landed before a given time.
 
     With `landed_since`, only the source-days in which a line has landed since then are summarized again. Each
     source-day is a partition, so all others stay unwritten. `last_landed` tells how current each row is.
     """
+    lines = cloud_lines(inputs).where(f"landed_at < {literal(landed_before)}" if landed_before else "true")
     if landed_since:
         touched = materialize(aggregate(lines.where(f"landed_at >= {literal(landed_since)}"), SLICE), "slices")
         first_day, last_day = touched.selectExpr("min(usage_date)", "max(usage_date)").first()
+        if first_day is None:
+            return
         lines = lines.where(Scope(start=first_day, end=last_day).covers_time("usage_time")).join(touched, SLICE, "semi")
     costs = daily_lines(lines, ["service"], line_count="count(*)", **totals("cost"), last_landed="max(landed_at)")
     warehouse.overwrite(tables.SERVICE_COSTS, costs)

@@ -12,39 +12,49 @@ from spendloom.operators.source_terms import with_terms
 from spendloom.operators.tag_register import TagRegister
 from spendloom.operators.virtual_machines import machine_versions
 from spendloom.plans import tables
-from spendloom.plans.shared import in_parallel, stored
+from spendloom.plans.shared import in_parallel, stored, stored_for_reuse
 from spendloom.sources.inputs import Inputs
 from spendloom.sources.scope import EVERYTHING, Scope
 from spendloom.sources.warehouse import Warehouse
 
 
 class ClusterDays:
-    """The scope's cluster readings at daily grain. Each table is computed when it is first used, and only once.
+    """The scope's cluster readings at daily grain.
+
+    With `reuse`, each table is stored when it is first used, so that many results cost few scans. Without it,
+    a single result is one lazy plan that reads only the columns it needs.
 
     Node roles come from `node_roles`, or else from all days of the sources, so that a node's idle capacity
     is booked the same way whichever days are asked for.
     """
 
-    def __init__(self, inputs: Inputs, scope: Scope = EVERYTHING, node_roles: DataFrame | None = None) -> None:
+    def __init__(
+        self, inputs: Inputs, scope: Scope = EVERYTHING, node_roles: DataFrame | None = None, reuse: bool = True
+    ) -> None:
         self.spark = inputs.spark
         self.inputs = inputs.within(scope)
         self.register = TagRegister(inputs["tag_keys"])
+        self.reuse = reuse
         self._all_days = inputs.within(scope.all_days())
         self._node_roles = node_roles
 
     @stored
-    def pods(self) -> DataFrame:
+    def _detailed_pods(self) -> DataFrame:
         return cluster_usage.pod_days(self.inputs["pod_usage"], "pod", "resource_id", "pod_labels")
 
-    @stored
+    def pods(self, *details: str) -> DataFrame:
+        """Daily pod hours with at least the given details."""
+        return self._detailed_pods if self.reuse else cluster_usage.pod_days(self.inputs["pod_usage"], *details)
+
+    @stored_for_reuse
     def volumes(self) -> DataFrame:
         return cluster_usage.volume_days(self.inputs["storage_usage"])
 
-    @stored
+    @stored_for_reuse
     def labels(self) -> DataFrame:
         return cluster_usage.day_labels(self.inputs["cluster_labels"])
 
-    @stored
+    @stored_for_reuse
     def gpus(self) -> DataFrame:
         return gpu_days(self.inputs["gpu_usage"])
 
@@ -60,18 +70,28 @@ class ClusterDays:
         days = cluster_usage.with_cluster_capacity(cluster_usage.node_days(self.inputs["pod_usage"]))
         return with_terms(cluster_usage.with_idle_project(days, roles), self.inputs["cost_sources"], "by_memory")
 
-    @stored
+    @stored_for_reuse
     def occupancy(self) -> DataFrame:
-        return cluster_usage.node_occupancy(*in_parallel(self.spark, lambda: self.pods, lambda: self.nodes))
+        return cluster_usage.node_occupancy(*in_parallel(self.spark, self.pods, lambda: self.nodes))
 
-    @stored
+    @stored_for_reuse
     def pod_summary(self) -> DataFrame:
-        return cluster_usage.pod_summary(*in_parallel(self.spark, lambda: self.pods, lambda: self.labels), self.register)
+        pods, labels = in_parallel(self.spark, lambda: self.pods("resource_id", "pod_labels"), lambda: self.labels)
+        return cluster_usage.pod_summary(pods, labels, self.register)
 
-    @stored
+    @property
+    def mounts(self) -> DataFrame:
+        return cluster_usage.mounted_volumes(*in_parallel(self.spark, lambda: self.volumes, lambda: self.pods("pod")))
+
+    @stored_for_reuse
     def storage_summary(self) -> DataFrame:
-        parts = in_parallel(self.spark, lambda: self.volumes, lambda: self.pods, lambda: self.labels)
-        return cluster_usage.storage_summary(*parts, self.register)
+        mounts, labels = in_parallel(self.spark, lambda: self.mounts, lambda: self.labels)
+        return cluster_usage.storage_summary(mounts, labels, self.register)
+
+    @property
+    def storage_usage(self) -> DataFrame:
+        """Volume usage per project and node, with labels only if these are at hand anyway."""
+        return self.storage_summary if self.reuse else cluster_usage.shared_among_nodes(self.mounts)
 
     def summaries(self) -> list[DataFrame]:
         """The pod summary and the storage summary."""

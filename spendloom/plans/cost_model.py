@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from spendloom.plans import tables
 from spendloom.plans.attribution import Attribution
 from spendloom.plans.cloud_summaries import store_rollups
 from spendloom.plans.cluster_days import ClusterDays
-from spendloom.plans.shared import in_parallel, stored
+from spendloom.plans.shared import in_parallel, stored, stored_for_reuse
 from spendloom.sources.inputs import Inputs
 from spendloom.sources.scope import EVERYTHING, Scope
 from spendloom.sources.warehouse import Warehouse
@@ -30,16 +30,29 @@ _AMOUNTS = "raw_cost markup_cost infrastructure_cost supplementary_cost gpu_cost
 
 
 class CostModel:
-    """Every cost of the scope's clusters and days. Each day is priced by the list in force for its month."""
+    """Every cost of the scope's clusters and days. Each day is priced by the list in force for its month.
 
-    def __init__(self, inputs: Inputs, scope: Scope = EVERYTHING, warehouse: Warehouse | None = None) -> None:
+    Turn `reuse` off when only a single charge is wanted; see `ClusterDays`. `line_columns` go to the
+    `attribution`, for callers that also summarize it.
+    """
+
+    def __init__(
+        self,
+        inputs: Inputs,
+        scope: Scope = EVERYTHING,
+        warehouse: Warehouse | None = None,
+        reuse: bool = True,
+        line_columns: Sequence[str] = (),
+    ) -> None:
         self.spark = inputs.spark
         self.inputs = inputs
         self.scope = scope
-        self.attribution = Attribution(inputs, scope.all_sources(), warehouse=warehouse)
-        self.clusters = self.attribution.clusters if scope.source_ids is None else ClusterDays(inputs, scope)
+        self.reuse = reuse
+        self.attribution = Attribution(inputs, scope.all_sources(), warehouse=warehouse, columns=line_columns)
+        same_days = reuse and scope.source_ids is None
+        self.clusters = self.attribution.clusters if same_days else ClusterDays(inputs, scope, reuse=reuse)
 
-    @stored
+    @stored_for_reuse
     def card(self) -> DataFrame:
         return rates.rate_card(rates.rate_periods(self.inputs["cost_sources"].where(self.scope.covers_source())))
 
@@ -49,7 +62,7 @@ class CostModel:
         return in_parallel(self.spark, *steps, lambda: self.card)
 
     def usage_costs(self) -> DataFrame:
-        return pricing.usage_costs(*self._with_card("occupancy", "storage_summary"))
+        return pricing.usage_costs(*self._with_card("occupancy", "storage_usage"))
 
     def label_usage_costs(self) -> DataFrame:
         return pricing.label_usage_costs(*self._with_card("pod_summary", "storage_summary"))
@@ -61,7 +74,8 @@ class CostModel:
         return pricing.node_label_costs(*self._with_card("pod_summary", "nodes"))
 
     def project_label_costs(self) -> DataFrame:
-        return pricing.project_label_costs(*self._with_card("labels", "pods"))
+        labels, card = self._with_card("labels")
+        return pricing.project_label_costs(labels, self.clusters.pods(), card)
 
     def claim_costs(self) -> DataFrame:
         return pricing.claim_costs(*self._with_card("storage_summary"))
@@ -72,7 +86,7 @@ class CostModel:
     def used_gpu_costs(self) -> DataFrame:
         return gpus.used_costs(*self._with_card("gpus"))
 
-    @stored
+    @stored_for_reuse
     def idle_gpu_costs(self) -> DataFrame:
         days, labels, card = self._with_card("gpus", "labels")
         return gpus.idle_costs(days, labels, self.clusters.inputs["cluster_labels"], card)
@@ -143,7 +157,7 @@ class CostModel:
         )
 
     def _distribute(self, costs: DataFrame, pools: dict[str, str]) -> DataFrame:
-        moved = distribution.distribute_by_usage(costs, pools, self.clusters.pods, self.inputs["cost_sources"])
+        moved = distribution.distribute_by_usage(costs, pools, self.clusters.pods(), self.inputs["cost_sources"])
         return _fact_rows(moved, "distributed")
 
 
@@ -192,22 +206,35 @@ def store_cluster_rollups(model: CostModel, warehouse: Warehouse) -> None:
     store_rollups(warehouse, CLUSTER_ROLLUPS, union_all([model.costs(), model.clusters.facts()]), model.scope.covers())
 
 
-def apply_cost_model(inputs: Inputs, warehouse: Warehouse, as_of: date, scope: Scope = EVERYTHING) -> None:
-    """Price and distribute the scope's clusters and days, and refresh their report tables.
+def store_gpu_devices(model: CostModel, warehouse: Warehouse) -> None:
+    """Replace the model's clusters and days in the GPU report table."""
+    warehouse.replace(tables.GPU_DEVICES, gpus.device_days(model.clusters.gpus, model.card), model.scope.covers())
+
+
+def store_costs(model: CostModel, warehouse: Warehouse, as_of: date) -> None:
+    """Replace the model's clusters and days among the fact table's cost rows and in the report tables.
 
     The rows of all rate types are replaced in one write, so no reader sees new costs beside an old distribution,
     and rates that were withdrawn leave nothing behind.
     """
-    model = CostModel(inputs, scope, warehouse)
     in_parallel(
-        inputs.spark,
-        lambda: warehouse.replace(tables.CLUSTER_COSTS, model.facts(as_of), scope.covers()),
+        model.spark,
+        lambda: warehouse.replace(tables.CLUSTER_COSTS, model.facts(as_of), model.scope.covers()),
         lambda: store_cluster_rollups(model, warehouse),
+        lambda: store_gpu_devices(model, warehouse),
     )
 
 
+def apply_cost_model(inputs: Inputs, warehouse: Warehouse, as_of: date, scope: Scope = EVERYTHING) -> None:
+    """Price and distribute the scope's clusters and days, and refresh their report tables."""
+    store_costs(CostModel(inputs, scope, warehouse), warehouse, as_of)
+
+
+def store_machine_totals(model: CostModel, warehouse: Warehouse) -> None:
+    """Replace the model's clusters and months, which must be whole, in the virtual machine summary."""
+    warehouse.replace(tables.VIRTUAL_MACHINES, model.machine_totals(), model.scope.covers_months())
+
+
 def refresh_machine_costs(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
     """Replace, each as a whole, the months of the virtual machine summary that the scope touches."""
-    months = scope.whole_months()
-    totals = CostModel(inputs, months, warehouse).machine_totals()
-    warehouse.replace(tables.VIRTUAL_MACHINES, totals, f"{months.covers_source()} AND {months.covers_month()}")
+    store_machine_totals(CostModel(inputs, scope.whole_months(), warehouse), warehouse)

@@ -7,8 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from spendloom.functions.dates import utc_day
-from spendloom.functions.frames import extend, union_all
+from spendloom.functions.dates import USAGE_MONTH, utc_day
+from spendloom.functions.frames import extend, project, union_all
 from spendloom.operators.cloud_lines import CLOUD_TABLES, CLOUDS
 from spendloom.operators.text_validation import sanitize, text_issues
 from spendloom.operators.vendor_spend import Vendor, vendor_lines
@@ -21,7 +21,7 @@ from spendloom.sources.scratch import materialize
 from spendloom.sources.warehouse import Table, Warehouse
 
 VENDOR_SPEND = csv_export("vendor_spend", ("provider_type", "source_id", "usage_month", "usage_date"))
-LINE_EXPORTS = {name: csv_export(f"lines/{name}", ("source_id", "usage_date"), compression="gzip") for name in LINE_TABLES}
+LINE_EXPORTS = {name: csv_export(f"lines/{name}", ("source_id", "usage_month", "usage_date"), compression="gzip") for name in LINE_TABLES}
 SANITIZED_REPORTS = {
     name: Table(f"exports/sanitized/{name}", ("usage_month",)) for name in ("pod_usage", "storage_usage", "vm_usage", "gpu_usage")
 }
@@ -50,7 +50,8 @@ def export_lines(inputs: Inputs, warehouse: Warehouse, names: Sequence[str], sco
     scoped = inputs.within(scope, names)
 
     def export(name: str) -> None:
-        warehouse.overwrite(LINE_EXPORTS[name], extend(scoped[name], usage_date=utc_day(TIME_COLUMNS[name])))
+        dated = project(scoped[name], "*", usage_date=utc_day(TIME_COLUMNS[name]), usage_month=USAGE_MONTH)
+        warehouse.overwrite(LINE_EXPORTS[name], dated)
 
     for_each(inputs.spark, export, names)
 
@@ -67,7 +68,7 @@ def validate_cluster_text(inputs: Inputs, warehouse: Warehouse, scope: Scope = E
 
     def deliver(name: str) -> None:
         rows = extend(sanitize(scoped[name]), usage_month=f"trunc({utc_day('interval_start')}, 'month')")
-        where = f"{scope.covers_source()} AND {scope.covers_month()} AND {scope.covers_time('interval_start')}"
+        where = f"{scope.covers_months()} AND {scope.covers_time('interval_start')}"
         warehouse.replace(SANITIZED_REPORTS[name], rows, where)
 
     for_each(inputs.spark, deliver, SANITIZED_REPORTS)

@@ -13,6 +13,7 @@ from spendloom.operators.report_records import cluster_lines, landed_lines, line
 from spendloom.plans import tables
 from spendloom.plans.file_ledger import FileLedger, bill_ledger, cluster_report_ledger, with_content
 from spendloom.plans.shared import for_each, in_parallel
+from spendloom.sources.files import reads_at_most
 from spendloom.sources.inputs import Inputs
 from spendloom.sources.schemas import LINE_TABLES, TIME_COLUMNS
 from spendloom.sources.scope import EVERYTHING, Scope
@@ -29,9 +30,10 @@ def pending_records(review: DataFrame, files: DataFrame, provider: str) -> DataF
     """The records of the provider type's reviewed files that still have to be loaded."""
     is_own = f"provider_type = {literal(provider)}"
     pending = with_content(review.where(f"status = 'pending' AND {is_own}"), files.where(is_own))
-    # CSV text compresses so well that a few input files can hold all the parsing work.
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return parse_records(pending.repartition(cores, "file_id") if len(files.inputFiles()) < cores else pending, provider)
+    if reads_at_most(files, mebibytes=128):
+        # CSV text compresses so well that a single small input file can hold all the parsing work.
+        pending = pending.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
+    return parse_records(pending, provider)
 
 
 def _store_lines(
@@ -60,7 +62,7 @@ def land_bills(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING,
 
     Files that lack a required column are rejected. The ledger reports them, and each file's skipped records.
     """
-    files = inputs["report_files"].where(f"{scope.covers_source()} AND {scope.covers_month('billing_month')}")
+    files = inputs["report_files"].where(scope.covers_months("billing_month"))
     review = BILL_LEDGER.review(warehouse, files).where(one_of("provider_type", providers))
     periods = BILL_LEDGER.changed_periods(review)
 

@@ -8,12 +8,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.dates import USAGE_MONTH
+from spendloom.functions.dates import USAGE_MONTH, month_start
 from spendloom.functions.frames import aggregate, extend, project, totals
 from spendloom.functions.sql import identifier, literal
 from spendloom.operators.projects import CLASSIFICATION, CostGroupRule, cost_group
 from spendloom.operators.reports.deltas import beside_previous, with_delta
-from spendloom.operators.reports.presentation import currency_rates
+from spendloom.operators.reports.presentation import currency_rates, with_grand_total
 from spendloom.operators.reports.ranking import ranked
 from spendloom.operators.reports.selection import TAG_PREFIX, Access, Match, Period, group_label, select_rows
 from spendloom.operators.rollups import CLOUD_ON_CLUSTER_ROLLUPS, CLUSTER_ROLLUPS, Rollup, RollupFamily
@@ -41,15 +41,24 @@ class ReportType:
     money: Mapping[str, str] = field(default_factory=dict)
     quantities: Mapping[str, str] = field(default_factory=dict)
     source: str = "source_id"
+    is_monthly: bool = False
 
 
-def _cloud_types(details: Table, family: RollupFamily, cost: str, credit: str, source: str = "source_id") -> dict[str, ReportType]:
-    money = {"total_cost": f"{cost} * (1 + markup) + {credit}", "raw_cost": cost, "markup_cost": f"{cost} * markup"}
-    usage = {"usage_amount": "usage_amount"}
-    subjects = {"costs": "cost", "instance_types": "compute", "storage": "storage", "network": "network", "database": "database"}
+_USAGE = {"usage_amount": "usage_amount"}
+
+
+def _cloud_money(cost: str, credit: str) -> dict[str, str]:
+    return {"total_cost": f"{cost} * (1 + markup) + {credit}", "raw_cost": cost, "markup_cost": f"{cost} * markup"}
+
+
+def _cloud_types(
+    details: Table, family: RollupFamily, cost: str, credit: str, source: str = "source_id"
+) -> dict[str, ReportType]:
+    money = _cloud_money(cost, credit)
+    with_usage = {"instance_types": "compute", "storage": "storage", "network": "network", "database": "database"}
     return {
-        name: ReportType(details, family, subject, money, {} if name == "costs" else usage, source)
-        for name, subject in subjects.items()
+        "costs": ReportType(details, family, "cost", money, source=source),
+        **{name: ReportType(details, family, subject, money, _USAGE, source) for name, subject in with_usage.items()},
     }
 
 
@@ -65,7 +74,12 @@ def _pod_type(resource: str) -> ReportType:
 _CLUSTER_COSTS = _as_stored("total_cost", "raw_cost", "markup_cost", "infrastructure_cost", "supplementary_cost")
 
 REPORT_TYPES: Mapping[str, Mapping[str, ReportType]] = {
-    "AWS": _cloud_types(tables.CLOUD_SUMMARIES["AWS"], CLOUD_ROLLUPS["AWS"], "{cost_type}", "0"),
+    "AWS": {
+        **_cloud_types(tables.CLOUD_SUMMARIES["AWS"], CLOUD_ROLLUPS["AWS"], "{cost_type}", "0"),
+        "instances": ReportType(
+            tables.AWS_INSTANCES, money=_cloud_money("{cost_type}", "0"), quantities=_USAGE, is_monthly=True
+        ),
+    },
     "Azure": _cloud_types(tables.CLOUD_SUMMARIES["Azure"], CLOUD_ROLLUPS["Azure"], "cost", "0"),
     "GCP": _cloud_types(tables.CLOUD_SUMMARIES["GCP"], CLOUD_ROLLUPS["GCP"], "cost", "credit_amount"),
     "CloudOnCluster": _cloud_types(tables.ALL_CLOUDS_ON_CLUSTER, CLOUD_ON_CLUSTER_ROLLUPS, "cost", "credit_amount", "cloud_source_id"),
@@ -84,6 +98,12 @@ REPORT_TYPES: Mapping[str, Mapping[str, ReportType]] = {
             quantities=_as_stored("usage_gib_months", "request_gib_months", "capacity_gib_months"),
         ),
         "network": ReportType(tables.CLUSTER_COSTS, CLUSTER_ROLLUPS, "network", quantities=_as_stored("data_out_gb", "data_in_gb")),
+        "gpus": ReportType(tables.GPU_DEVICES, money={"total_cost": "cost"}, quantities=_as_stored("uptime_hours")),
+        "virtual_machines": ReportType(
+            tables.VIRTUAL_MACHINES,
+            money=_as_stored("total_cost", "machine_cost", "overhead_cost", "usage_cost", "storage_cost"),
+            is_monthly=True,
+        ),
     },
 }
 
@@ -94,7 +114,8 @@ class ReportRequest:
 
     Fields are columns of the report type's table, `tag:KEY`, or for clusters `cost_group` and `classification`.
     `order_by` names a measure or a grouped field. `limit` keeps the leading groups and adds the rest up as
-    'Others'; with `offset` it gives a page instead. `delta` names a measure to compare with the previous period.
+    'Others'; with `offset` it gives a page instead. `delta` names a measure to compare with the previous period,
+    or with the measure `delta_against` of the same row. `with_total` adds a last row that sums all others.
     """
 
     provider: str
@@ -110,6 +131,8 @@ class ReportRequest:
     limit: int | None = None
     offset: int | None = None
     delta: str | None = None
+    delta_against: str | None = None
+    with_total: bool = False
     currency: str = "USD"
     cost_type: str = "unblended_cost"
     cost_groups: Sequence[CostGroupRule] = ()
@@ -117,9 +140,10 @@ class ReportRequest:
     def __post_init__(self) -> None:
         _require("provider", self.provider, list(REPORT_TYPES))
         _require("report_type", self.report_type, list(REPORT_TYPES[self.provider]))
-        _require("resolution", self.resolution, ["daily", "monthly"])
+        _require("resolution", self.resolution, ["monthly"] if self.kind.is_monthly else ["daily", "monthly"])
         _require("cost_type", self.cost_type, AWS_COST_TYPES)
         _require("delta", self.delta, [None, *self.measures])
+        _require("delta_against", self.delta_against, [None, *self.measures] if self.delta else [None])
         _require("order_by", self.order_by, [None, *self.measures, *self.group_by])
         if self.limit is not None and (self.limit < 1 or not self.group_by):
             raise ValueError("limit must be positive and needs group_by")
@@ -145,6 +169,15 @@ class ReportRequest:
         """The smallest roll-up that can answer the request."""
         return self.kind.family and self.kind.family.smallest_with(self.kind.subject, self.stored_fields)
 
+    @property
+    def table(self) -> Table:
+        """The table that answers the request at the least cost."""
+        return tables.ROLLUPS[self.kind.family.name] if self.rollup else self.kind.details
+
+    @property
+    def looks_back(self) -> bool:
+        return bool(self.delta) and not self.delta_against
+
 
 def _require(name: str, value: object, allowed: Sequence[object]) -> None:
     if value not in allowed:
@@ -154,50 +187,58 @@ def _require(name: str, value: object, allowed: Sequence[object]) -> None:
 def choose_table(request: ReportRequest, warehouse: Warehouse) -> tuple[Table, str]:
     """The smallest stored roll-up that has the request's fields, else the detailed table, and its rows to read."""
     kind = request.kind
-    if kind.family is None:
-        return kind.details, "true"
-    rollups = tables.ROLLUPS[kind.family.name]
-    if request.rollup and warehouse.exists(rollups):
-        return rollups, f"rollup_name = {literal(request.rollup.name)}"
-    return kind.details, kind.family.subject(kind.subject).where
+    if request.rollup and warehouse.exists(request.table):
+        return request.table, f"rollup_name = {literal(request.rollup.name)}"
+    return kind.details, kind.family.subject(kind.subject).where if kind.family else "true"
 
 
 def answer(request: ReportRequest, warehouse: Warehouse, cost_sources: DataFrame) -> DataFrame:
     """The report: one row per period_start and group, with the measures, in the order asked for."""
     groups = [f"group_{position}" for position in range(len(request.group_by))]
     rows, measures = _measured_rows(request, warehouse, cost_sources, groups), request.measures
-    if request.delta:
-        rows, measures = beside_previous(rows, request.period, groups, measures, request.delta), [*measures, "previous"]
+    if request.looks_back:
+        rows = beside_previous(rows, _days(request), groups, measures, request.delta)
     else:
-        rows = extend(rows, is_current="true")
+        rows = extend(rows, is_current="true", previous=request.delta_against or "NULL")
+    if request.delta:
+        measures = [*measures, "previous"]
     period_start = f"{USAGE_MONTH if request.resolution == 'monthly' else 'usage_date'} AS period_start"
-    report = aggregate(rows, [period_start, *groups], is_current="max(is_current)", **totals(*measures)).where("is_current")
+    grouped = aggregate(rows, [period_start, *groups], is_current="max(is_current)", **totals(*measures))
+    report, extras = grouped.where("is_current"), []
 
     by = request.order_by or measures[0]
     key = by if by in measures else f"lower({groups[request.group_by.index(by)]})"
+    order = [F.expr(key).desc() if request.descending else F.expr(key), *groups]
     if request.limit:
-        order = f"{key} {'DESC' if request.descending else 'ASC'}"
-        report = ranked(report, "period_start", groups, measures, order, request.limit, request.offset)
-        report, measures = report.orderBy("period_start", "rank_no"), ["rank_no", *measures]
-    else:
-        report = report.orderBy("period_start", F.expr(key).desc() if request.descending else F.expr(key), *groups)
+        direction = "DESC" if request.descending else "ASC"
+        report = ranked(report, "period_start", groups, measures, f"{key} {direction}", request.limit, request.offset)
+        order, extras = ["rank_no"], ["rank_no"]
+    if request.with_total:
+        report, extras = with_grand_total(report, measures), [*extras, "is_total"]
 
     named = (f"{group} AS {identifier(name)}" for group, name in zip(groups, request.group_by))
-    report = project(report, "period_start", *named, *measures)
+    report = project(report.orderBy(F.asc_nulls_last("period_start"), *order), "period_start", *named, *extras, *measures)
     return with_delta(report, request.delta) if request.delta else report
 
 
+def _days(request: ReportRequest) -> Period:
+    """The request's period; a monthly table dates its rows on the month's first day."""
+    period = request.period
+    return Period(month_start(period.start), period.end) if request.kind.is_monthly else period
+
+
 def _measured_rows(request: ReportRequest, warehouse: Warehouse, cost_sources: DataFrame, groups: list[str]) -> DataFrame:
     """The rows that the request covers, reduced to their day, group labels and measures in the display currency."""
     kind = request.kind
-    table, condition = choose_table(request, warehouse)
-    days = request.period.scope_with_previous if request.delta else request.period.scope
-    rows = warehouse.read(table, f"({condition}) AND {days.covers()}").withColumnRenamed("label_set", "tag_set")
+    rows = warehouse.read(*choose_table(request, warehouse)).withColumnRenamed("label_set", "tag_set")
     if unknown := request.stored_fields.difference(rows.columns):
         raise ValueError(f"{request.provider} {request.report_type} reports have no field {sorted(unknown)}")
+    if kind.is_monthly:
+        rows = extend(rows, usage_date="usage_month")
     if "namespace" in request.stored_fields:
         rows = extend(rows, cost_group=cost_group(request.cost_groups), classification=CLASSIFICATION)
-    rows = select_rows(rows, request.filters, request.exclusions, request.access)
+    days = _days(request).scope_with_previous if request.looks_back else _days(request).scope
+    rows = select_rows(rows.where(days.covers()), request.filters, request.exclusions, request.access)
 
     rate = literal(_display_rate(cost_sources, request.currency))
     money = {name: f"({sql.format(cost_type=request.cost_type)}) / per_dollar * {rate}" for name, sql in kind.money.items()}

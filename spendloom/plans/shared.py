@@ -34,7 +34,13 @@ def stored(compute: Callable[[Any], DataFrame]) -> property:
         state = vars(plan)
         with state.setdefault(f"_{name}_lock", Lock()):
             if f"_{name}" not in state:
-                state[f"_{name}"] = materialize(compute(plan), name)
+                state[f"_{name}"] = materialize(compute(plan), name.strip("_"))
         return state[f"_{name}"]
 
     return property(get, doc=compute.__doc__)
+
+
+def stored_for_reuse(compute: Callable[[Any], DataFrame]) -> property:
+    """`stored` if the plan's `reuse` is set. Otherwise the frame stays lazy, and is pruned to what reads it."""
+    once = stored(compute).fget
+    return property(lambda plan: once(plan) if plan.reuse else compute(plan), doc=compute.__doc__)

@@ -60,6 +60,7 @@ TAGGED_AMOUNTS = _table("summaries/tagged_amounts", "source_id", "usage_month")
 CLUSTER_USAGE = _table("cluster_facts/usage", "source_id", "usage_month", "usage_date")
 CLUSTER_COSTS = _table("cluster_facts/costs", "source_id", "usage_month")
 VIRTUAL_MACHINES = _table("summaries/virtual_machines", "source_id", "usage_month")
+GPU_DEVICES = _table("summaries/gpu_devices", "usage_month")
 
 CLOUD_ON_CLUSTER = {
     cloud: _table(f"summaries/{cloud.lower()}_on_cluster", "cloud_source_id", "cluster_source_id", "usage_month", "usage_date")

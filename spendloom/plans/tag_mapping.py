@@ -89,9 +89,9 @@ def affected_sources(inputs: Inputs, month: Scope, changed_since: datetime) -> D
     return aggregate(keys.join(changed, ["provider_type", "tag_key"], "semi"), ["provider_type", "source_id"])
 
 
-def resummarize_after_tag_change(inputs: Inputs, warehouse: Warehouse, today: date, changed_since: datetime) -> Scope:
+def resummarize_after_tag_change(inputs: Inputs, warehouse: Warehouse, as_of: date, changed_since: datetime) -> Scope:
     """Summarize the current month again for just the sources that use a changed key, and return that scope."""
-    month = Scope(start=today, end=today).whole_months()
+    month = Scope(start=as_of, end=as_of).whole_months()
     # The list is no longer than the register of sources; as a literal it prunes the second scan of the lines.
     affected = affected_sources(inputs, month, changed_since).collect()
     scope = Scope(sorted({source for _, source in affected}), month.start, month.end)

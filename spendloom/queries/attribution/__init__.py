@@ -9,43 +9,48 @@ from spendloom.functions.sql import total
 from spendloom.operators import tag_catalog, tag_matching
 from spendloom.operators.cost_shares import attribute
 from spendloom.operators.resource_matching import RESOURCE_DAY
+from spendloom.plans import attribution as jobs
 from spendloom.plans import tables
-from spendloom.plans.attribution import Attribution, refresh_cloud_on_cluster, store_attributed_tags, store_common_summary
+from spendloom.plans.attribution import COMMON_COLUMNS, Attribution
 from spendloom.plans.cost_model import refresh_infrastructure_costs
+from spendloom.plans.shared import in_parallel
 from spendloom.queries import columns, scratch_run
 from spendloom.sources.inputs import Inputs
 
 _SHARE = "provider_type cloud_source_id cluster_source_id usage_date"
 
 
+def _by_resource(spark: SparkSession, data_dir: str) -> Attribution:
+    return Attribution(Inputs(spark, data_dir), by_tags=False)
+
+
 def cluster_infrastructure_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cloud sources that each cluster runs on, found by its nodes among the billed resources."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    return Attribution(inputs, warehouse=warehouse).hosted
+    return jobs.refresh_hosted_clusters(*scratch_run(spark, data_dir))
 
 
 def cloud_resource_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes or volumes that each billed resource backs, day by day."""
-    matches = Attribution(Inputs(spark, data_dir)).matches
+    matches = _by_resource(spark, data_dir).matches
     return columns(matches, "provider_type cloud_source_id usage_date resource cluster_source_id kind target line_count")
 
 
 def cloud_cluster_matched_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cloud tags that are also labels, or name a project, node or cluster, in a cluster on their source."""
     plan = Attribution(Inputs(spark, data_dir))
-    hosted = plan.hosted
-    return tag_matching.matched_tags(plan.billed, hosted, plan.tokens())
+    parts = in_parallel(spark, lambda: plan.billed, lambda: plan.asked, lambda: plan.hosted, plan.tokens)
+    return tag_matching.matched_tags(*parts)
 
 
 def cloud_disk_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each cloud disk behind cluster volumes, as far as its billing lines reveal it."""
-    matches = Attribution(Inputs(spark, data_dir)).matches
+    matches = _by_resource(spark, data_dir).matches
     return aggregate(matches.where("capacity_gib IS NOT NULL"), [*RESOURCE_DAY, "capacity_gib"])
 
 
 def cloud_node_cost_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's daily machine cost, split among its projects and its idle rest by their part of its capacity."""
-    plan = Attribution(Inputs(spark, data_dir))
+    plan = _by_resource(spark, data_dir)
     shares = plan.node_shares()
     split = attribute(plan.resource_lines(), shares, ["node", "namespace"], ["cost"], greatest=["node_fraction"])
     return columns(split.withColumnRenamed("node_fraction", "fraction"), f"{_SHARE} node namespace fraction cost")
@@ -53,7 +58,7 @@ def cloud_node_cost_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cloud_volume_cost_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each disk's daily cost, split among its volumes' projects by size; the rest is unattributed storage."""
-    plan = Attribution(Inputs(spark, data_dir))
+    plan = _by_resource(spark, data_dir)
     split = attribute(plan.resource_lines(), plan.volume_shares(), ["match_key", "namespace", "fraction"], ["cost"])
     return columns(split.withColumnRenamed("match_key", "resource"), f"{_SHARE} resource namespace fraction cost")
 
@@ -67,14 +72,14 @@ def cloud_tag_cost_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cloud_network_unattributed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data transfer of cluster nodes and its cost, per node and direction."""
-    plan = Attribution(Inputs(spark, data_dir))
+    plan = _by_resource(spark, data_dir)
     split = attribute(plan.resource_lines(), plan.network_shares(), ["node", "direction", "namespace"], ["quantity", "cost"])
     return columns(split.withColumnRenamed("quantity", "gigabytes"), f"{_SHARE} node direction namespace gigabytes cost")
 
 
 def _stored_attribution(spark: SparkSession, data_dir: str, provider: str, keys: str, **measures: str) -> DataFrame:
     inputs, warehouse = scratch_run(spark, data_dir)
-    refresh_cloud_on_cluster(inputs, warehouse, provider)
+    jobs.refresh_cloud_on_cluster(inputs, warehouse, provider)
     stored = warehouse.read(tables.CLOUD_ON_CLUSTER[provider])
     return aggregate(stored, ["cloud_source_id", "cluster_source_id", "usage_date", *keys.split()], **measures)
 
@@ -100,7 +105,7 @@ def gcp_on_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_clouds_on_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributed spend of all three clouds in one daily table."""
     inputs, warehouse = scratch_run(spark, data_dir)
-    store_common_summary(Attribution(inputs), warehouse)
+    jobs.store_common_summary(Attribution(inputs, columns=COMMON_COLUMNS), warehouse)
     return columns(
         warehouse.read(tables.ALL_CLOUDS_ON_CLUSTER),
         f"{_SHARE} namespace account_id service region instance_type product_family unit cost markup_cost",
@@ -117,5 +122,5 @@ def cluster_infrastructure_costs(spark: SparkSession, data_dir: str) -> DataFram
 def cloud_on_cluster_tag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tag and cost-category values on the cloud spend of each cluster project, per month."""
     inputs, warehouse = scratch_run(spark, data_dir)
-    store_attributed_tags(Attribution(inputs), warehouse)
+    jobs.store_attributed_tags(Attribution(inputs, columns=["categories_json"]), warehouse)
     return tag_catalog.value_lists(warehouse.read(tables.ATTRIBUTED_TAG_VALUES))

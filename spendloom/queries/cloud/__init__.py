@@ -75,10 +75,10 @@ def cloud_markup_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_lines_slice_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 3, 1)) -> DataFrame:
     """Daily cost per service, stored as of `cutoff` and then refreshed; shows what that did to each source-day."""
     inputs, warehouse = scratch_run(spark, data_dir)
-    lines, row = cloud_lines(inputs), [*cloud_summaries.SLICE, "service"]
-    cloud_summaries.refresh_service_costs(warehouse, lines.where(f"landed_at < {literal(cutoff)}"))
+    row = [*cloud_summaries.SLICE, "service"]
+    cloud_summaries.refresh_service_costs(inputs, warehouse, landed_before=cutoff)
     before = materialize(project(warehouse.read(tables.SERVICE_COSTS), *row, previous_cost="cost"))
-    cloud_summaries.refresh_service_costs(warehouse, lines, landed_since=cutoff)
+    cloud_summaries.refresh_service_costs(inputs, warehouse, landed_since=cutoff)
 
     after = extend(warehouse.read(tables.SERVICE_COSTS), is_late=f"last_landed >= {literal(cutoff)}")
     rows = materialize(aggregate(union_all([after, before]), row, is_late="max(is_late)", **sums("line_count", "cost", "previous_cost")))

@@ -10,8 +10,8 @@ from spendloom.functions.frames import aggregate
 from spendloom.functions.sql import amount, total
 from spendloom.operators import cluster_usage, gpus, topology, virtual_machines
 from spendloom.operators.projects import CostGroupRule, cost_groups
-from spendloom.operators.tag_register import TagRegister
 from spendloom.plans import cluster_days, tables
+from spendloom.plans.cluster_days import ClusterDays
 from spendloom.queries import columns, scratch_run
 from spendloom.sources.inputs import Inputs
 
@@ -26,26 +26,16 @@ COST_GROUP_RULES = (
 
 def cluster_pod_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core-hours and GiB-hours per day, project, node and label set; pods inherit node and namespace labels."""
-    inputs = Inputs(spark, data_dir)
-    summary = cluster_usage.pod_summary(
-        cluster_usage.pod_days(inputs["pod_usage"], "resource_id", "pod_labels"),
-        cluster_usage.day_labels(inputs["cluster_labels"]),
-        TagRegister(inputs["tag_keys"]),
+    return columns(
+        ClusterDays(Inputs(spark, data_dir), reuse=False).pod_summary,
+        f"source_id usage_date namespace node labels {' '.join(cluster_usage.POD_HOURS)} resource_id category",
     )
-    return columns(summary, f"source_id usage_date namespace node labels {' '.join(cluster_usage.POD_HOURS)} resource_id category")
 
 
 def cluster_storage_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume capacity, request and usage in GiB-months per day, claim and the nodes that mount it."""
-    inputs = Inputs(spark, data_dir)
-    summary = cluster_usage.storage_summary(
-        cluster_usage.volume_days(inputs["storage_usage"]),
-        cluster_usage.pod_days(inputs["pod_usage"], "pod"),
-        cluster_usage.day_labels(inputs["cluster_labels"]),
-        TagRegister(inputs["tag_keys"]),
-    )
     return columns(
-        summary,
+        ClusterDays(Inputs(spark, data_dir), reuse=False).storage_summary,
         """source_id usage_date namespace node claim volume storageclass labels capacity_gib capacity_gib_months
         request_gib_months usage_gib_months""",
     )

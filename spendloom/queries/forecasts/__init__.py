@@ -7,9 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.functions.frames import aggregate, extend, totals
+from spendloom.functions.sql import total
 from spendloom.operators.cloud_lines import cloud_lines
 from spendloom.operators.forecast import forecast, history, with_fences
 from spendloom.operators.source_terms import with_terms
+from spendloom.plans.attribution import Attribution
 from spendloom.plans.cloud_summaries import scoped_lines
 from spendloom.plans.cost_model import CostModel
 from spendloom.queries import TODAY
@@ -45,3 +47,11 @@ def cluster_cost_forecast(spark: SparkSession, data_dir: str, today: date = TODA
     series = ["source_id", "cost_kind"]
     daily = aggregate(costs, [*series, "usage_date"], **totals("cost"))
     return forecast(daily, series, today).drop("r_squared", "slope_p_value")
+
+
+def cloud_on_cluster_forecast(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """The spend that each cluster causes in each cloud, with markup and after credits, forecast to month end."""
+    attributed = Attribution(Inputs(spark, data_dir)).summary([], ["cost", "credit_amount"])
+    series = ["provider_type", "cluster_source_id"]
+    daily = aggregate(attributed, [*series, "usage_date"], cost=total("cost + markup_cost + credit_amount"))
+    return forecast(daily, series, today)

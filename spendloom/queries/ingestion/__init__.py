@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.functions.dates import utc_day
-from spendloom.functions.frames import aggregate, extend, maxima, project, sums, totals, union_all
+from spendloom.functions.frames import aggregate, maxima, project, sums, totals, union_all
 from spendloom.functions.labels import label_text, parse_labels
 from spendloom.functions.sql import amount, literal, total
 from spendloom.operators import deliveries
@@ -15,6 +15,7 @@ from spendloom.plans.cloud_processing import process_cloud_sources
 from spendloom.plans.file_ledger import archive_current_bills
 from spendloom.queries import columns, scratch_run
 from spendloom.sources.inputs import Inputs
+from spendloom.sources.warehouse import Warehouse
 
 # The reading that each cluster report type is mainly about.
 _MAIN_READINGS = {

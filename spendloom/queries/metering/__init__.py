@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendloom.functions.frames import aggregate, maxima, totals
 from spendloom.operators.vendor_spend import Vendor
 from spendloom.plans import exports, metering, tables
-from spendloom.queries import LAST_USAGE_DAY, columns, scratch_run
+from spendloom.queries import LAST_USAGE_DAY, scratch_run
 
 VENDOR = Vendor("Quillfern", ("Quillfern", "QFOS"), vcpu_hour_prices=((8, 0.0144), (127, 0.0108)), largest_price=0.0096)
 

@@ -16,6 +16,10 @@ from spendloom.sources.inputs import Inputs
 _DISTRIBUTION = "source_id usage_date rate_type namespace distributed_cost"
 
 
+def _one_charge(spark: SparkSession, data_dir: str) -> CostModel:
+    return CostModel(Inputs(spark, data_dir), reuse=False)
+
+
 def effective_rates(spark: SparkSession, data_dir: str, first: date = date(2024, 1, 1), last: date = LAST_USAGE_DAY) -> DataFrame:
     """The plain, tag and default rates of the price list that holds for each source and month."""
     monthly = rates.monthly_rates(rates.rate_periods(Inputs(spark, data_dir)["cost_sources"]), first, last)
@@ -24,47 +28,47 @@ def effective_rates(spark: SparkSession, data_dir: str, first: date = date(2024,
 
 def cluster_usage_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """CPU, memory and storage usage, including idle capacity, at the plain rates."""
-    return CostModel(Inputs(spark, data_dir)).usage_costs()
+    return _one_charge(spark, data_dir).usage_costs()
 
 
 def node_cluster_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and hourly node, core and cluster charges, spread over projects by their part of capacity."""
-    return CostModel(Inputs(spark, data_dir)).node_and_cluster_costs()
+    return _one_charge(spark, data_dir).node_and_cluster_costs()
 
 
 def claim_monthly_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly claim rate per day, plain and by label, shared among a project's claims."""
-    return CostModel(Inputs(spark, data_dir)).claim_costs()
+    return _one_charge(spark, data_dir).claim_costs()
 
 
 def tag_usage_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """CPU, memory and storage usage at the rate of each label value, or else at the key's default."""
-    return CostModel(Inputs(spark, data_dir)).label_usage_costs()
+    return _one_charge(spark, data_dir).label_usage_costs()
 
 
 def node_tag_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Node rates that depend on a label; projects pay their part and idle capacity the rest."""
-    return CostModel(Inputs(spark, data_dir)).node_label_costs()
+    return _one_charge(spark, data_dir).node_label_costs()
 
 
 def project_tag_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly fee per project by its namespace labels, spread over the nodes that it uses."""
-    return CostModel(Inputs(spark, data_dir)).project_label_costs()
+    return _one_charge(spark, data_dir).project_label_costs()
 
 
 def vm_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Virtual machines charged per hour, month, core-hour and core-month, at plain and label rates."""
-    return CostModel(Inputs(spark, data_dir)).machine_costs()
+    return _one_charge(spark, data_dir).machine_costs()
 
 
 def gpu_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """GPU time charged to projects at the model's monthly rate, scaled to the slice in use."""
-    return CostModel(Inputs(spark, data_dir)).used_gpu_costs()
+    return _one_charge(spark, data_dir).used_gpu_costs()
 
 
 def gpu_unallocated_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of the GPU slices that stand idle on each node."""
-    return CostModel(Inputs(spark, data_dir)).idle_gpu_costs
+    return _one_charge(spark, data_dir).idle_gpu_costs
 
 
 def gpu_cost_distribution(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:

@@ -7,7 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.functions.frames import aggregate, extend, project, sums, totals, union_all
+from spendloom.functions.frames import aggregate, extend, extend_once, project, sums, totals, union_all
+from spendloom.functions.labels import parse_labels
 from spendloom.functions.sql import identifier, literal, settled, total
 from spendloom.operators import cluster_usage, gpus, org_units, rates, utilization, virtual_machines
 from spendloom.operators.cloud_lines import cloud_lines, daily_costs, daily_lines, tagged_daily_lines
@@ -19,6 +20,7 @@ from spendloom.operators.reports.selection import ANYTHING, Match, Period, group
 from spendloom.operators.source_terms import with_terms
 from spendloom.operators.tag_register import TagRegister
 from spendloom.plans.cloud_summaries import scoped_lines
+from spendloom.plans.cluster_days import ClusterDays
 from spendloom.plans.cost_model import CostModel
 from spendloom.plans.daily_run import refresh_report_tables
 from spendloom.plans.reporting import ReportRequest, answer
@@ -190,3 +192,39 @@ def report_virtual_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     versions = materialize(virtual_machines.machine_versions(inputs["vm_usage"]))
     return virtual_machines.machine_months(versions, cluster_usage.volume_days(inputs["storage_usage"]))
+
+
+def report_mig_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each node's GPUs were cut into slices per month: each profile's size, instances and hours."""
+    return gpus.profile_months(gpus.gpu_days(Inputs(spark, data_dir)["gpu_usage"]))
+
+
+def report_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each volume claim's monthly usage against its request."""
+    return utilization.volume_report(ClusterDays(Inputs(spark, data_dir), reuse=False).storage_usage)
+
+
+def report_instance_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly usage, number of machines and cost in dollars per instance type and unit, in all clouds."""
+    inputs = Inputs(spark, data_dir)
+    measures = sums("usage_amount", "cost", "credit_amount")
+    days = daily_lines(cloud_lines(inputs), ["instance_type", "unit", "resource_id"], **measures)
+    typed = extend_once(days, is_machine="instance_type IS NOT NULL").where("is_machine")
+    return aggregate(
+        in_dollars(typed, inputs["cost_sources"], credit="credit_amount"),
+        ["provider_type", "usage_month", "instance_type", "unit"],
+        resource_count="count(DISTINCT resource_id)",
+        **totals("usage_amount", "total_cost"),
+    )
+
+
+def report_cost_categories(spark: SparkSession, data_dir: str, category: str = "business_unit") -> DataFrame:
+    """Monthly amortized AWS cost in dollars per account and value of one cost category."""
+    inputs, keys = Inputs(spark, data_dir), ["usage_month", "account_id"]
+    written = aggregate(cloud_lines(inputs, ["AWS"]), [*keys, "source_id", "categories_json"], **sums("amortized_cost"))
+    valued = extend(written, category=f"{parse_labels('categories_json')}[{literal(category)}]")
+    return aggregate(
+        in_dollars(valued, inputs["cost_sources"], "amortized_cost"),
+        [*keys, f"{group_label('category', category)} AS category_value"],
+        **totals("total_cost"),
+    )

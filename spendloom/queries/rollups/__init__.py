@@ -8,9 +8,9 @@ from spendloom.functions.frames import aggregate, totals
 from spendloom.operators.cloud_lines import cloud_lines
 from spendloom.operators.rollups import CLOUD_ON_CLUSTER_ROLLUPS, CLUSTER_ROLLUPS
 from spendloom.plans import tables
-from spendloom.plans.attribution import Attribution, store_attributed_rollups
+from spendloom.plans.attribution import COMMON_COLUMNS, Attribution, store_attributed_rollups
 from spendloom.plans.cloud_summaries import CLOUD_ROLLUPS, store_rollups, summarize
-from spendloom.plans.cost_model import CostModel, store_cluster_rollups
+from spendloom.plans.cost_model import CostModel, store_cluster_rollups, store_gpu_devices
 from spendloom.queries import columns, scratch_run
 
 
@@ -62,6 +62,13 @@ def cluster_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 def cloud_on_cluster_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report tables of the cloud spend that is attributed to each cluster, over all its cloud sources."""
     inputs, warehouse = scratch_run(spark, data_dir)
-    store_attributed_rollups(Attribution(inputs), warehouse)
+    store_attributed_rollups(Attribution(inputs, columns=COMMON_COLUMNS), warehouse)
     keys = "rollup_name provider_type cluster_source_id usage_date account_id region service instance_type".split()
     return aggregate(warehouse.read(tables.ROLLUPS[CLOUD_ON_CLUSTER_ROLLUPS.name]), keys, **totals("cost", "markup_cost"))
+
+
+def gpu_device_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The GPU report table: hours and cost per day, project and device or slice, also where there is no rate."""
+    inputs, warehouse = scratch_run(spark, data_dir)
+    store_gpu_devices(CostModel(inputs), warehouse)
+    return warehouse.read(tables.GPU_DEVICES).drop("usage_month")

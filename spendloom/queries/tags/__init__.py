@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.functions.frames import aggregate, totals
 from spendloom.operators import tag_catalog
-from spendloom.operators.cloud_lines import cloud_lines
 from spendloom.operators.tag_register import TagRegister
 from spendloom.plans import tables, tag_mapping, tags
 from spendloom.queries import TODAY, columns, scratch_run
@@ -18,7 +17,7 @@ from spendloom.sources.inputs import Inputs
 def cloud_tag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of each enabled tag and each cost category, per cloud account and month."""
     inputs, warehouse = scratch_run(spark, data_dir)
-    tags.store_cloud_tag_values(inputs, warehouse, cloud_lines(inputs))
+    tags.refresh_cloud_tag_values(inputs, warehouse)
     return tag_catalog.value_lists(warehouse.read(tables.CLOUD_TAG_VALUES))
 
 

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.functions.frames import aggregate, project, totals, union_all
 from spendloom.functions.sql import amount, literal
-from spendloom.operators import profiling
+from spendloom.operators import profiling, source_checks
 from spendloom.operators.cloud_lines import CLOUD_TABLES, cloud_lines, daily_costs
+from spendloom.operators.cluster_usage import pod_days
+from spendloom.operators.rates import rate_periods
 from spendloom.plans import exports, retention, tables
+from spendloom.plans.attribution import refresh_hosted_clusters
 from spendloom.plans.shared import for_each
-from spendloom.queries import scratch_run
+from spendloom.queries import TODAY, scratch_run
 from spendloom.sources.inputs import Inputs
 
 # Per exported table, an amount and a label column whose totals show that the export is whole.
@@ -37,6 +40,19 @@ def daily_cost_reconciliation(spark: SparkSession, data_dir: str, summarized_at:
     return profiling.reconcile(lines, daily_costs(lines.where(f"landed_at < {literal(summarized_at)}")))
 
 
+def stale_cluster_sources(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """The registered clusters that have delivered no report for more than three days, or never."""
+    inputs = Inputs(spark, data_dir)
+    return source_checks.stale_clusters(inputs["cost_sources"], inputs["report_files"], today)
+
+
+def unpriced_cluster_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months in which a cluster was used with no price list in force, and whether a cloud bill covers it."""
+    inputs, warehouse = scratch_run(spark, data_dir)
+    pods, sources = pod_days(inputs["pod_usage"]), inputs["cost_sources"]
+    return source_checks.unpriced_months(pods, sources, rate_periods(sources), refresh_hosted_clusters(inputs, warehouse))
+
+
 def resource_type_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pick lists of accounts, regions, services, projects, nodes and virtual machines."""
     inputs = Inputs(spark, data_dir)

@@ -45,13 +45,13 @@ class Scope:
         upper = [f"{column} <= {literal(self.end)}"] if self.end else []
         return all_of(lower + upper)
 
-    def covers_month(self, column: str = "usage_month") -> str:
-        """Whether the month that starts on the column's date has a day in the range."""
-        return self.whole_months().covers_day(column)
+    def covers_months(self, month: str = "usage_month", source: str = "source_id") -> str:
+        """A condition on a monthly table: the scope's sources, in the months that have a day in its range."""
+        return all_of([self.covers_source(source), self.whole_months().covers_day(month)])
 
     def covers(self, source: str = "source_id") -> str:
         """A condition on a stored daily table that also prunes its month partitions."""
-        return all_of([self.covers_source(source), self.covers_month(), self.covers_day()])
+        return all_of([self.covers_months(source=source), self.covers_day()])
 
 
 EVERYTHING = Scope()

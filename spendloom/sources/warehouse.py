@@ -19,10 +19,10 @@ from pyspark.sql.types import StructType
 
 from spendloom.functions.frames import extend, join_null_safe, union_all
 from spendloom.functions.sql import one_of
+from spendloom.sources import files
 from spendloom.sources.scratch import materialize, scratch_folder
 
 _PLACEHOLDER = "is_placeholder"
-_SCHEMA_FILE = "_schema.json"
 
 Change = Callable[[DataFrame], DataFrame]
 # A SQL condition, or a frame whose rows are the keys to select; null keys match.
@@ -55,8 +55,12 @@ class Warehouse:
         return f"{self.root}/{table.name}"
 
     def exists(self, table: Table) -> bool:
-        files, schema_file = self._locate(f"{self.path(table)}/{_SCHEMA_FILE}")
-        return files.exists(schema_file)
+        return files.exists(self.spark, self._schema_file(table))
+
+    def schema(self, table: Table) -> StructType:
+        if not self.exists(table):
+            raise LookupError(f"no job has written table {table.name} below {self.root} yet")
+        return StructType.fromJson(json.loads(files.read_text(self.spark, self._schema_file(table))))
 
     def read(self, table: Table, where: Selection | None = None) -> DataFrame:
         """The stored rows, or those that meet a condition or match a frame of keys."""
@@ -126,41 +130,29 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         self._record_schema(table, rows.drop(_PLACEHOLDER).schema)
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        writer = rows.hint("rebalance", *table.partition_by).write.format(table.format).mode(mode)
-        writer = writer.options(partitionOverwriteMode="dynamic", **table.options)
-        writer.partitionBy(*table.partition_by).save(self.path(table))
-
-    def _locate(self, location: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        if table.partition_by and files.reads_at_most(rows, mebibytes=16):
+            # Here the time goes into creating files, all of which a rebalance would leave to a single task.
+            arranged = rows.repartition(self.spark.sparkContext.defaultParallelism, *table.partition_by)
+        else:
+            # A small partition gets one file, and a large one is split over many tasks.
+            arranged = rows.hint("rebalance", *table.partition_by)
+        writer = arranged.write.format(table.format).mode(mode).partitionBy(*table.partition_by)
+        writer.options(partitionOverwriteMode="dynamic", **table.options).save(self.path(table))
 
-    def schema(self, table: Table) -> StructType:
-        files, schema_file = self._locate(f"{self.path(table)}/{_SCHEMA_FILE}")
-        if not files.exists(schema_file):
-            raise LookupError(f"no job has written table {table.name} below {self.root} yet")
-        stream = files.open(schema_file)
-        try:
-            return StructType.fromJson(json.loads(bytes(stream.readAllBytes())))
-        finally:
-            stream.close()
+    def _schema_file(self, table: Table) -> str:
+        return f"{self.path(table)}/_schema.json"
 
     def _record_schema(self, table: Table, schema: StructType) -> None:
         """Keep the schema beside the data, where it types the partitions and marks the folder as a table."""
-        files, folder = self._locate(self.path(table))
         if self.exists(table):
             known = self.schema(table)
             added = [column for column in schema if column.name not in known.names]
             if not added:
                 return
             schema = StructType([*known, *added])
-        elif files.exists(folder) and len(files.listStatus(folder)):
+        elif files.has_entries(self.spark, self.path(table)):
             raise FileExistsError(f"{self.path(table)} holds files that this library did not write")
-        stream = files.create(folder.suffix(f"/{_SCHEMA_FILE}"))
-        try:
-            stream.write(schema.json().encode())
-        finally:
-            stream.close()
+        files.write_text(self.spark, self._schema_file(table), schema.json())
 
 
 def _in_partitions_of(rows: DataFrame, columns: list[str]) -> str:

@@ -41,6 +41,8 @@ class RunningTotal:
         warehouse.overwrite(self.result, self.combine(warehouse.read(partials, touched)))
 
     def start(self, inputs: Inputs, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
+        """Follow the input table and keep the result table current."""
+
         def apply(batch: DataFrame, batch_id: int) -> None:
             self.apply_batch(Warehouse(batch.sparkSession, warehouse.root), batch, batch_id)
 

@@ -11,6 +11,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from spendloom.sources.schemas import TABLES
+from spendloom.sources.warehouse import Table, Warehouse
 
 
 def _plain(value: object) -> object:
@@ -60,3 +61,16 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     for left, right in zip(sorted(found, key=order), sorted(wanted, key=order)):
         assert _same(left, right), f"{len(found)} rows for {len(wanted)} expected;\n  found {left}\n  for   {right}"
     assert len(found) == len(wanted), f"{len(found)} rows for {len(wanted)} expected"
+
+
+def assert_same_tables(actual: Warehouse, expected: Warehouse, *tables: Table) -> None:
+    for table in tables:
+        wanted = expected.read(table)
+        assert_rows(actual.read(table).select(*wanted.columns), rows_of(wanted))
+
+
+def data_files(warehouse: Warehouse, table: Table, folder: str = "") -> set[Path]:
+    """The table's files whose path contains `folder`. Every write gives its files new names."""
+    found = {path for path in Path(warehouse.path(table)).rglob("part-*") if folder in str(path)}
+    assert found, f"{table.name} has no files in {folder!r}"
+    return found
