@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,17 +25,20 @@ from spendloom.plans import (
     file_ledger,
     landing,
     metering,
+    reconciliation,
     reporting,
     retention,
     tag_mapping,
     tags,
 )
+from spendloom.plans.report_types import REPORT_TYPES
 from spendloom.queries.catalog import all_queries
 from spendloom.session import build_session
 from spendloom.sources.inputs import Inputs
 from spendloom.sources.report_folder import read_report_folder
 from spendloom.sources.schemas import TABLES
 from spendloom.sources.scope import EVERYTHING, Scope
+from spendloom.sources.scratch import scratch_space
 from spendloom.sources.warehouse import Warehouse
 from spendloom.streaming import cluster_reports, running_totals
 from spendloom.streaming.micro_batches import Pace
@@ -48,6 +51,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "process-cloud-sources": cloud_processing.process_cloud_sources,
     "cloud-summary": cloud_summaries.refresh_summary,
     "cloud-rollups": cloud_summaries.refresh_rollups,
+    "aws-categories": cloud_summaries.refresh_aws_categories,
     "aws-instances": cloud_summaries.refresh_instances,
     "account-costs": cloud_summaries.refresh_account_costs,
     "service-costs": cloud_summaries.refresh_service_costs,
@@ -57,6 +61,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "cluster-usage": cluster_days.refresh_cluster_usage,
     "hosted-clusters": attribution.refresh_hosted_clusters,
     "cloud-on-cluster": attribution.refresh_cloud_on_cluster,
+    "all-clouds-on-cluster": attribution.refresh_all_clouds_on_cluster,
     "infrastructure-costs": cost_model.refresh_infrastructure_costs,
     "cost-model": cost_model.apply_cost_model,
     "distribute-overhead": cost_model.distribute_overhead,
@@ -77,6 +82,8 @@ JOBS: dict[str, Callable[..., object]] = {
     "export-vendor-spend": exports.export_vendor_spend,
     "export-lines": exports.export_lines,
     "validate-text": exports.validate_cluster_text,
+    "reconcile-costs": reconciliation.reconcile_cloud_costs,
+    "reconcile-usage": reconciliation.reconcile_cluster_usage,
     "store-copies": retention.store_copies,
     "remove-expired": retention.remove_expired,
     "remove-sources": retention.remove_sources,
@@ -90,6 +97,7 @@ JOBS: dict[str, Callable[..., object]] = {
 _JOB_OPTIONS: dict[str, dict[str, object]] = {
     "provider": {"choices": CLOUDS},
     "providers": {"choices": CLOUDS, "nargs": "+"},
+    "cluster_ids": {"type": int, "nargs": "+", "metavar": "SOURCE_ID"},
     "names": {"choices": list(TABLES), "nargs": "+", "metavar": "TABLE"},
     "as_of": {"type": date.fromisoformat, "help": "default: today"},
     "through": {"type": date.fromisoformat},
@@ -133,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
         run.add_argument(_flag(name), **settings)
 
     report = commands.add_parser("report", parents=[stored], help="answer a report request")
-    report.add_argument("provider", choices=reporting.REPORT_TYPES)
+    report.add_argument("provider", choices=REPORT_TYPES)
     report.add_argument("report_type")
     report.add_argument("--group-by", nargs="+", metavar="FIELD")
     for name in ("filter", "exact", "exclude"):
@@ -144,6 +152,7 @@ def _parser() -> argparse.ArgumentParser:
         report.add_argument(_flag(name), type=int)
     report.add_argument("--ascending", dest="descending", action="store_false")
     report.add_argument("--with-total", action="store_true")
+    report.add_argument("--forecast", action="store_true", help="forecast the rest of the month after --end")
     return parser
 
 
@@ -200,6 +209,22 @@ def _run_job(options: argparse.Namespace, arguments: dict[str, object], inputs:
     return job(warehouse=warehouse, **arguments)
 
 
+def _answer(options: argparse.Namespace, request: reporting.ReportRequest, inputs: Inputs) -> DataFrame:
+    warehouse, sources = Warehouse(inputs.spark, options.warehouse), inputs["cost_sources"]
+    if options.forecast:
+        return reporting.answer_forecast(request, warehouse, sources, request.period.end + timedelta(days=1))
+    return reporting.answer(request, warehouse, sources)
+
+
+def _deliver(result: object, output: str | None) -> None:
+    if isinstance(result, StreamingQuery):
+        result.awaitTermination()
+    elif isinstance(result, DataFrame) and output:
+        result.write.parquet(output)
+    elif isinstance(result, DataFrame):
+        result.show(50, truncate=60)
+
+
 def _print_catalog() -> None:
     for heading, entries in (("Jobs", JOBS), ("Queries", all_queries())):
         print(f"{heading}:")
@@ -221,16 +246,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     spark = spark or build_session()
     inputs = Inputs(spark, options.data)
-    if options.command == "query":
-        result = all_queries()[options.name](spark, options.data)
-    elif request:
-        result = reporting.answer(request, Warehouse(spark, options.warehouse), inputs["cost_sources"])
-    else:
-        result = _run_job(options, arguments, inputs)
-
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    elif isinstance(result, DataFrame) and options.output:
-        result.write.parquet(options.output)
-    elif isinstance(result, DataFrame):
-        result.show(50, truncate=60)
+    with scratch_space(spark):
+        if options.command == "query":
+            result = all_queries()[options.name](spark, options.data)
+        elif request:
+            result = _answer(options, request, inputs)
+        else:
+            result = _run_job(options, arguments, inputs)
+        _deliver(result, options.output)

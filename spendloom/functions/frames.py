@@ -85,7 +85,11 @@ def with_group_totals(frame: DataFrame, keys: Sequence[str], /, **measures: str)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join on equally named keys in which null matches null."""
+    """An inner, left, semi or anti join on equally named keys in which null matches null.
+
+    Unless one side is broadcast, both are shuffled for the join itself, even one that was just aggregated by
+    the same keys. Only then can adaptive execution split a hot key.
+    """
     renamed = right.withColumnsRenamed({key: f"right_{key}" for key in keys})
     joined = left.join(renamed, F.expr(all_of(f"{key} <=> right_{key}" for key in keys)), how)
     return joined.drop(*(f"right_{key}" for key in keys))

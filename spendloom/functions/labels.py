@@ -8,16 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from spendloom.functions.sql import bind
+from spendloom.functions.sql import bind, identifier, literal
 
 NO_ENTRIES = "CAST(array() AS array<struct<key:string,value:string>>)"
+NO_LABELS = "CAST(map() AS map<string,string>)"
 
 
 def json_value(json: str, schema: str, single_quotes: bool = False) -> str:
     """The JSON text as a value of `schema`; null unless the whole text is exactly one such value."""
     options = f"map('allowSingleQuotes', '{single_quotes}', 'allowNonNumericNumbers', 'false')"
     # On its own, from_json stops after the first value and would accept trailing text.
-    parsed = f"from_json(concat('[', {json}, ']'), 'array<{schema}>', {options})"
+    parsed = f"from_json(concat('[', {json}, ']'), {literal(f'array<{schema}>')}, {options})"
     return bind(parsed, "found", "IF(size(found) = 1, found[0], NULL)")
 
 
@@ -43,6 +44,17 @@ def parse_labels(json: str) -> str:
     return label_set(f"map_entries({json_value(json, 'map<string,string>')})")
 
 
+def may_hold(json: str, key: str) -> str:
+    """False if the JSON text cannot have the key: it neither spells it nor has an escape that could hide it."""
+    return rf"(contains({json}, {literal(key)}) OR contains({json}, '\\'))"
+
+
+def label_value(json: str, key: str) -> str:
+    """One value of the set that a JSON object holds. This costs a fraction of building the whole set."""
+    name = identifier(key)
+    return f"IF({may_hold(json, key)}, {json_value(json, f'struct<{name}:string>')}.{name}, NULL)"
+
+
 def merge_labels(*sets: str) -> str:
     """The union of sets, in which later ones override earlier ones. A null set is empty."""
     return label_set(f"concat({', '.join(map(entries_of, sets))})")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import USAGE_MONTH, utc_day
 from spendloom.functions.frames import aggregate, extend, project, sums, texts, union_all
-from spendloom.functions.labels import json_value, label_text, parse_labels
-from spendloom.functions.sql import GIB, amount, first_text, first_true, literal, matches, one_of, switch, text
+from spendloom.functions.labels import json_value, label_text, label_value
+from spendloom.functions.sql import GIB, amount, bind, first_text, first_true, literal, matches, one_of, switch, text
 from spendloom.operators.tag_register import TagRegister
 from spendloom.sources.inputs import Inputs
 from spendloom.sources.schemas import TIME_COLUMNS
@@ -31,6 +31,11 @@ AZURE_DISK_TIERS = {"P1": 4, "P4": 32, "P6": 64, "P10": 128, "P15": 256, "P20":
 # GCP bills usage up to this many days outside the invoice's month.
 INVOICE_MARGIN_DAYS = 3
 
+# A condition on conformed lines.
+IS_EC2_INSTANCE = (
+    "product_code = 'AmazonEC2' AND contains(product_family, 'Compute Instance') AND resource_id IS NOT NULL"
+)
+
 _AWS = {
     "account_id": text("lineitem_usageaccountid"),
     "service": (
@@ -127,26 +132,18 @@ _SHAPES = {"AWS": _AWS, "Azure": _AZURE, "GCP": _GCP}
 _NUMBERS = {"blended_cost", "savingsplan_cost", "amortized_cost", "unblended_rate", "disk_gib"}
 _ABSENT = {name: "double(NULL)" if name in _NUMBERS else "string(NULL)" for name in {**_AWS, **_AZURE, **_GCP}}
 
-_DETAILS = parse_labels("details_json")
+_INSTANCE_TYPES = {
+    "Azure": bind(label_value("details_json", "ServiceType"), "name", text("name")),
+    "GCP": bind(label_value("details_json", "machine_spec"), "name", text("name")),
+}
+_DIRECTIONS = {
+    "Azure": f"map('DataTrIn', 'IN', 'DataTrOut', 'OUT')[{label_value('details_json', 'DataTransferDirection')}]",
+}
 
-# Columns that need JSON parsed: the line columns that they are read from, and how.
+# Columns that some clouds state outright, in `stated_<column>`, and others within `details_json`.
 _PARSED = {
-    "instance_type": (
-        ("stated_instance_type", "details_json"),
-        switch(
-            "provider_type",
-            {"Azure": text(f"{_DETAILS}['ServiceType']"), "GCP": text(f"{_DETAILS}['machine_spec']")},
-            "stated_instance_type",
-        ),
-    ),
-    "direction": (
-        ("stated_direction", "details_json"),
-        switch(
-            "provider_type",
-            {"Azure": f"map('DataTrIn', 'IN', 'DataTrOut', 'OUT')[{_DETAILS}['DataTransferDirection']]"},
-            "stated_direction",
-        ),
-    ),
+    "instance_type": switch("provider_type", _INSTANCE_TYPES, "stated_instance_type"),
+    "direction": switch("provider_type", _DIRECTIONS, "stated_direction"),
 }
 
 
@@ -179,8 +176,9 @@ def daily_lines(lines: DataFrame, columns: Sequence[str], /, **measures: str) ->
     Lines are grouped by their JSON text as it stands, which is a plain hash aggregate, and the text is
     parsed once per group. Two spellings of the same JSON therefore remain two rows.
     """
-    stated = dict.fromkeys(name for column in columns for name in _PARSED.get(column, [[column]])[0])
-    days = aggregate(lines, ["provider_type", "source_id", "usage_date", *stated], **measures)
+    stated = [f"stated_{column}" if column in _PARSED else column for column in columns]
+    details = [] if _PARSED.keys().isdisjoint(columns) else ["details_json"]
+    days = aggregate(lines, ["provider_type", "source_id", "usage_date", *stated, *details], **measures)
     return project(
         days,
         "provider_type",
@@ -188,11 +186,13 @@ def daily_lines(lines: DataFrame, columns: Sequence[str], /, **measures: str) ->
         "usage_date",
         *measures,
         usage_month=USAGE_MONTH,
-        **{column: _PARSED[column][1] if column in _PARSED else column for column in columns},
+        **{column: _PARSED.get(column, column) for column in columns},
     )
 
 
-def tagged_daily_lines(lines: DataFrame, register: TagRegister, columns: Sequence[str], /, **measures: str) -> DataFrame:
+def tagged_daily_lines(
+    lines: DataFrame, register: TagRegister, columns: Sequence[str], /, **measures: str
+) -> DataFrame:
     """`daily_lines` with the enabled tags, as the set `tag_set` and as the text `tags`."""
     days = register.with_tag_set(daily_lines(lines, [*columns, "tags_json"], **measures))
     return extend(days, tags=label_text("tag_set"))

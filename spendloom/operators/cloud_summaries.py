@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from spendloom.functions.frames import aggregate, extend, extend_once, maxima, sorted_set, sums, totals
 from spendloom.functions.labels import label_text, parse_labels
 from spendloom.functions.sql import greatest_at_latest, text, total, whole_number
-from spendloom.operators.cloud_lines import invoice_placement, tagged_daily_lines
+from spendloom.operators.cloud_lines import IS_EC2_INSTANCE, invoice_placement, tagged_daily_lines
 from spendloom.operators.org_units import with_org_unit
 from spendloom.operators.source_terms import with_markup
 from spendloom.operators.tag_register import TagRegister
@@ -16,11 +16,19 @@ _DAY = ["source_id", "usage_month", "usage_date"]
 _TAG_SET = {"tag_set": "any_value(tag_set)"}
 
 
-def aws_summary(lines: DataFrame, register: TagRegister, cost_sources: DataFrame, org_units: DataFrame) -> DataFrame:
-    """AWS cost in every flavour per day, account, product and enabled tags, with the account's unit that day."""
+def aws_summary(
+    lines: DataFrame, register: TagRegister, cost_sources: DataFrame, org_units: DataFrame, by_categories: bool = False
+) -> DataFrame:
+    """AWS cost in every flavour per day, account, product and enabled tags, with the account's unit that day.
+
+    `by_categories` also tells rows apart by their cost categories, in `category_set`.
+    """
     keys = ["account_id", "service", "product_family", "region", "availability_zone", "instance_type", "unit"]
     measures = ["usage_amount", "blended_cost", "savingsplan_cost", "amortized_cost"]
-    days = tagged_daily_lines(lines, register, [*keys, "currency", "resource_id"], **sums("cost", *measures))
+    details = ["currency", "resource_id", *(["categories_json"] if by_categories else [])]
+    days = tagged_daily_lines(lines, register, keys + details, **sums("cost", *measures))
+    if by_categories:
+        days, keys = extend(days, category_set=parse_labels("categories_json")), [*keys, "category_set"]
     summary = aggregate(
         days,
         [*_DAY, *keys, "tags"],
@@ -66,9 +74,7 @@ def aws_instance_months(lines: DataFrame, register: TagRegister, cost_sources: D
     described = ["account_id", "region", "operating_system"]
     # An instance has few versions in a month, so its tags are parsed once per version rather than per hour.
     versions = aggregate(
-        lines.where(
-            "product_code = 'AmazonEC2' AND contains(product_family, 'Compute Instance') AND resource_id IS NOT NULL"
-        ),
+        lines.where(IS_EC2_INSTANCE),
         [*instance, *described, "stated_instance_type", "vcpu", "tags_json"],
         first_day="min(usage_date)",
         last_day="max(usage_date)",

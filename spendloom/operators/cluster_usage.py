@@ -6,6 +6,8 @@ parsed and other tables are joined only after that, on a fraction of the rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import DAYS_IN_MONTH, utc_day
@@ -14,23 +16,27 @@ from spendloom.functions.frames import (
     extend,
     extend_once,
     maxima,
-    over,
     project,
     sums,
     texts,
     union_all,
     with_distinct_count,
 )
-from spendloom.functions.labels import label_text, merge_labels, parse_labels
+from spendloom.functions.labels import NO_LABELS, label_text, merge_labels, parse_labels
 from spendloom.functions.sql import GIB, amount, greatest_at_latest, literal, settled, text
 from spendloom.operators.projects import PLATFORM_UNALLOCATED, WORKER_UNALLOCATED, cost_group
 from spendloom.operators.tag_register import TagRegister
 
 VM_LABEL = "vm_kubevirt_io_name"
 
+# The JSON columns with a row's own labels; later ones override earlier ones.
+POD_LABELS = ("pod_labels",)
+VOLUME_LABELS = ("persistentvolume_labels", "persistentvolumeclaim_labels")
+
 CLUSTER_DAY = ["source_id", "usage_date"]
 NODE_DAY = [*CLUSTER_DAY, "node"]
 PROJECT_DAY = [*CLUSTER_DAY, "namespace"]
+PLACE = [*PROJECT_DAY, "node"]
 
 
 def _hour_sums(resource: str, unit: str, seconds_per_hour: float) -> dict[str, str]:
@@ -77,7 +83,7 @@ def volume_days(storage_usage: DataFrame) -> DataFrame:
     }
     return aggregate(
         readings,
-        [*PROJECT_DAY, *keys, "persistentvolume_labels", "persistentvolumeclaim_labels"],
+        [*PROJECT_DAY, *keys, *VOLUME_LABELS],
         capacity_gib=f"max({amount('persistentvolumeclaim_capacity_bytes')}) / {GIB}",
         **{name: f"sum({amount(column)}) / ({GIB * 86400} * {DAYS_IN_MONTH})" for name, column in byte_seconds.items()},
     )
@@ -97,21 +103,28 @@ def labels_of(labels: DataFrame, kind: str, name: str = "label_set") -> DataFram
     return project(labels.where(f"kind = {literal(kind)}"), *CLUSTER_DAY, **{kind: "entity", name: "label_set"})
 
 
-def _with_labels(rows: DataFrame, labels: DataFrame, register: TagRegister, *own: str) -> DataFrame:
-    """Add the enabled labels: the node's, overridden by the namespace's and then by the `own` JSON columns."""
+def with_inherited_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add node_labels and namespace_labels, the `day_labels` of the row's node and namespace."""
     on_node = rows.join(labels_of(labels, "node", "node_labels"), NODE_DAY, "left")
-    in_project = on_node.join(labels_of(labels, "namespace", "namespace_labels"), PROJECT_DAY, "left")
-    merged = extend(in_project, label_set=merge_labels("node_labels", "namespace_labels", *map(parse_labels, own)))
-    enabled = register.keep_enabled(merged, "label_set", provider="'Cluster'", also=(VM_LABEL,))
-    return extend(enabled, labels=label_text("label_set"))
+    return on_node.join(labels_of(labels, "namespace", "namespace_labels"), PROJECT_DAY, "left")
+
+
+def with_label_set(rows: DataFrame, register: TagRegister, own: Sequence[str]) -> DataFrame:
+    """Merge into one `label_set` the enabled labels of the node, the namespace and the `own` JSON columns."""
+    layers = ["node_labels", "namespace_labels"]
+    merged = extend(rows, label_set=merge_labels(*layers, *map(parse_labels, own))).drop(*layers, *own)
+    return register.keep_enabled(merged, "label_set", provider="'Cluster'", also=(VM_LABEL,))
+
+
+def with_label_text(rows: DataFrame) -> DataFrame:
+    return extend(rows, labels=label_text("label_set"))
 
 
-def pod_summary(pods: DataFrame, labels: DataFrame, register: TagRegister) -> DataFrame:
-    """Usage of scheduled pods per day, project, node and label set. `pods` has resource_id and pod_labels."""
-    labelled = _with_labels(pods.where("node IS NOT NULL"), labels, register, "pod_labels")
+def pod_summary(labelled_pods: DataFrame) -> DataFrame:
+    """Pod usage per day, project, node and label set."""
     summary = aggregate(
-        labelled,
-        [*PROJECT_DAY, "node", "labels"],
+        with_label_text(labelled_pods),
+        [*PLACE, "labels"],
         label_set="any_value(label_set)",
         **sums(*POD_HOURS),
         **maxima("resource_id"),
@@ -125,7 +138,7 @@ def mounted_volumes(volumes: DataFrame, pods: DataFrame) -> DataFrame:
     return volumes.join(placements, [*PROJECT_DAY, "pod"], "left")
 
 
-def shared_among_nodes(mounts: DataFrame) -> DataFrame:
+def _shared_among_nodes(mounts: DataFrame) -> DataFrame:
     """A volume is reported from each node that mounts it, so its request and usage are divided by their number."""
     return extend(
         with_distinct_count(mounts, [*CLUSTER_DAY, "volume"], "node", "node_count"),
@@ -134,16 +147,21 @@ def shared_among_nodes(mounts: DataFrame) -> DataFrame:
     ).drop("node_count")
 
 
-def storage_summary(mounts: DataFrame, labels: DataFrame, register: TagRegister) -> DataFrame:
-    """The usage of `mounted_volumes` per day, claim, node and label set."""
+def storage_usage(mounts: DataFrame, *keys: str, **measures: str) -> DataFrame:
+    """The usage of `mounted_volumes` per day, claim, node and any further keys."""
     summary = aggregate(
-        _with_labels(mounts, labels, register, "persistentvolume_labels", "persistentvolumeclaim_labels"),
-        [*PROJECT_DAY, "node", "claim", "volume", "storageclass", "labels"],
-        label_set="any_value(label_set)",
+        mounts,
+        [*PLACE, "claim", "volume", "storageclass", *keys],
+        **measures,
         **maxima("capacity_gib"),
         **sums(*STORAGE_MONTHS),
     )
-    return shared_among_nodes(summary)
+    return _shared_among_nodes(summary)
+
+
+def storage_summary(labelled_mounts: DataFrame) -> DataFrame:
+    """`storage_usage` per label set."""
+    return storage_usage(with_label_text(labelled_mounts), "labels", label_set="any_value(label_set)")
 
 
 def node_days(pod_usage: DataFrame) -> DataFrame:
@@ -160,12 +178,14 @@ def node_days(pod_usage: DataFrame) -> DataFrame:
         memory_capacity_hours=f"max({amount('node_capacity_memory_byte_seconds')}) / {3600 * GIB}",
         **POD_HOUR_SUMS,
     )
-    return aggregate(_dated(intervals), NODE_DAY, **maxima("cpu_cores", "memory_gib"), **sums(*CAPACITY_HOURS, *POD_HOURS))
+    return aggregate(
+        _dated(intervals), NODE_DAY, **maxima("cpu_cores", "memory_gib"), **sums(*CAPACITY_HOURS, *POD_HOURS)
+    )
 
 
-def with_cluster_capacity(nodes: DataFrame) -> DataFrame:
-    """Add the whole cluster's capacity that day. The window holds one row per node of one cluster."""
-    return extend(nodes, **{f"cluster_{name}": f"sum({name}) {over(CLUSTER_DAY)}" for name in CAPACITY_HOURS})
+def cluster_capacity(nodes: DataFrame) -> DataFrame:
+    """Each cluster's daily capacity, from its `node_days`."""
+    return aggregate(nodes, CLUSTER_DAY, **{f"cluster_{name}": f"sum({name})" for name in CAPACITY_HOURS})
 
 
 def with_idle_project(nodes: DataFrame, topology: DataFrame) -> DataFrame:
@@ -190,5 +210,5 @@ def node_occupancy(pods: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def usage_facts(pods: DataFrame, storage: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pod summary, storage summary and idle capacity as one table, told apart by `row_kind`."""
-    idle = extend(unallocated(nodes), row_kind="'unallocated'", labels="''", label_set="CAST(map() AS map<string,string>)")
+    idle = extend(unallocated(nodes), row_kind="'unallocated'", labels="''", label_set=NO_LABELS)
     return union_all([extend(pods, row_kind="'pod'"), extend(storage, row_kind="'storage'"), idle])

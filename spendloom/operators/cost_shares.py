@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import USAGE_MONTH
-from spendloom.functions.frames import aggregate, extend, maxima, over, project, sums
+from spendloom.functions.frames import aggregate, extend, join_null_safe, maxima, over, project, sums
 from spendloom.functions.sql import EPSILON, total
 from spendloom.operators.cluster_usage import NODE_CAPACITY, WEIGHT
 from spendloom.operators.projects import NETWORK_UNATTRIBUTED, STORAGE_UNATTRIBUTED
@@ -93,11 +93,13 @@ def lines_by_resource(billed: DataFrame, matches: DataFrame) -> DataFrame:
 
 def lines_by_tags(billed: DataFrame, matches: DataFrame, signatures: DataFrame) -> DataFrame:
     """The lines with a tag signature whose resource backs no node or volume that day."""
-    signed = billed.join(signatures, ["provider_type", "tags_json"]).join(matches, RESOURCE_DAY, "anti")
+    signed = join_null_safe(billed, signatures, ["provider_type", "tags_json"]).join(matches, RESOURCE_DAY, "anti")
     return extend(signed, match_type="'tag'").withColumnRenamed("signature", "match_key")
 
 
-def attribute(lines: DataFrame, shares: DataFrame, keys: Sequence[str], measures: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
+def attribute(
+    lines: DataFrame, shares: DataFrame, keys: Sequence[str], measures: Sequence[str], greatest: Sequence[str] = ()
+) -> DataFrame:
     """Sum fraction * measure per cloud source, cluster, day and `keys`, which may be of lines or of shares."""
     of_lines = [name for name in (*keys, *greatest) if name not in shares.columns]
     amounts = aggregate(lines, [*MATCH, *of_lines], **sums(*measures))

@@ -10,27 +10,67 @@ from spendloom.functions.sql import array_of, first_true, literal, one_of, switc
 
 # The columns that a cloud bill must have.
 REQUIRED_COLUMNS = {
-    "AWS": """lineitem_usagestartdate lineitem_usageaccountid lineitem_lineitemtype lineitem_productcode
-        lineitem_resourceid lineitem_usageamount lineitem_unblendedrate lineitem_unblendedcost
-        lineitem_blendedcost lineitem_currencycode""".split(),
-    "Azure": """date subscriptionid metercategory unitofmeasure quantity costinbillingcurrency tags resourceid
-        billingcurrencycode resourcegroup""".split(),
-    "GCP": """usage_start_time invoice_month billing_account_id project_id service_id sku_id cost_type cost
-        currency credits usage_amount_in_pricing_units""".split(),
+    "AWS": [
+        "lineitem_usagestartdate",
+        "lineitem_usageaccountid",
+        "lineitem_lineitemtype",
+        "lineitem_productcode",
+        "lineitem_resourceid",
+        "lineitem_usageamount",
+        "lineitem_unblendedrate",
+        "lineitem_unblendedcost",
+        "lineitem_blendedcost",
+        "lineitem_currencycode",
+    ],
+    "Azure": [
+        "date",
+        "subscriptionid",
+        "metercategory",
+        "unitofmeasure",
+        "quantity",
+        "costinbillingcurrency",
+        "tags",
+        "resourceid",
+        "billingcurrencycode",
+        "resourcegroup",
+    ],
+    "GCP": [
+        "usage_start_time",
+        "invoice_month",
+        "billing_account_id",
+        "project_id",
+        "service_id",
+        "sku_id",
+        "cost_type",
+        "cost",
+        "currency",
+        "credits",
+        "usage_amount_in_pricing_units",
+    ],
 }
 
 # Other names under which Azure exports deliver a column.
-ALTERNATE_NAMES = {"resourceid": "instancename", "billingcurrencycode": "billingcurrency", "resourcegroup": "resourcegroupname"}
+ALTERNATE_NAMES = {
+    "resourceid": "instancename",
+    "billingcurrencycode": "billingcurrency",
+    "resourcegroup": "resourcegroupname",
+}
 
 # The columns, besides interval_start, that identify each cluster report type; the first type that fits wins.
 REPORT_TYPE_COLUMNS = {
-    "storage": """namespace pod persistentvolumeclaim persistentvolume persistentvolumeclaim_usage_byte_seconds
-        persistentvolume_labels""".split(),
-    "pod": "namespace pod node pod_usage_cpu_core_seconds pod_usage_memory_byte_seconds pod_labels".split(),
-    "node_labels": "node node_labels".split(),
-    "namespace_labels": "namespace namespace_labels".split(),
-    "vm": "namespace node vm_name vm_uptime_total_seconds vm_labels".split(),
-    "gpu": "namespace node pod gpu_uuid gpu_pod_uptime".split(),
+    "storage": [
+        "namespace",
+        "pod",
+        "persistentvolumeclaim",
+        "persistentvolume",
+        "persistentvolumeclaim_usage_byte_seconds",
+        "persistentvolume_labels",
+    ],
+    "pod": ["namespace", "pod", "node", "pod_usage_cpu_core_seconds", "pod_usage_memory_byte_seconds", "pod_labels"],
+    "node_labels": ["node", "node_labels"],
+    "namespace_labels": ["namespace", "namespace_labels"],
+    "vm": ["namespace", "node", "vm_name", "vm_uptime_total_seconds", "vm_labels"],
+    "gpu": ["namespace", "node", "pod", "gpu_uuid", "gpu_pod_uptime"],
 }
 
 # What a delivery restates.
@@ -46,8 +86,12 @@ def describe_cloud_files(report_files: DataFrame) -> DataFrame:
     """The cloud bill files without their content, each with the required columns that its header lacks."""
 
     def lacking(columns: list[str]) -> str:
-        names = {column: array_of([column, ALTERNATE_NAMES.get(column, csv_text.loose_name(column))]) for column in columns}
-        checks = (f"IF(arrays_overlap(names, {spellings}), NULL, {literal(column)})" for column, spellings in names.items())
+        names = {
+            column: array_of([column, ALTERNATE_NAMES.get(column, csv_text.loose_name(column))]) for column in columns
+        }
+        checks = (
+            f"IF(arrays_overlap(names, {spellings}), NULL, {literal(column)})" for column, spellings in names.items()
+        )
         return f"array_compact(array({', '.join(checks)}))"
 
     bills = report_files.where(one_of("provider_type", REQUIRED_COLUMNS))

@@ -51,7 +51,9 @@ def distribute(members: DataFrame, users: DataFrame, keys: Sequence[str]) -> Dat
     return aggregate(bookings, row, distributed_cost="sum(amount)").where(f"abs(distributed_cost) > {EPSILON}")
 
 
-def distribute_by_usage(costs: DataFrame, pools: Mapping[str, str], pods: DataFrame, cost_sources: DataFrame) -> DataFrame:
+def distribute_by_usage(
+    costs: DataFrame, pools: Mapping[str, str], pods: DataFrame, cost_sources: DataFrame
+) -> DataFrame:
     """Spread the pools within `costs` over each day's user projects by effective CPU or memory hours."""
     rate_type = first_true((condition, literal(name)) for name, condition in pools.items())
     pooled = extend(costs, rate_type=rate_type).where("rate_type IS NOT NULL")

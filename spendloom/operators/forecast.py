@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import month_end
 from spendloom.functions.frames import aggregate, extend, maxima, over, project
-from spendloom.functions.sql import EPSILON, array_of, literal
+from spendloom.functions.sql import EPSILON, array_of, identifier, literal
 from spendloom.functions.student_t import central_probability, critical_value
 from spendloom.sources.scope import Scope
 
@@ -31,7 +31,7 @@ def with_fences(daily: DataFrame, series: Sequence[str]) -> DataFrame:
     quartered = extend(daily, quartiles=f"percentile(cost, array(0.25, 0.75)) {over(series)}")
     return project(
         quartered,
-        *daily.columns,
+        *map(identifier, daily.columns),
         lower_fence="quartiles[0] - 1.5 * (quartiles[1] - quartiles[0])",
         upper_fence="quartiles[1] + 1.5 * (quartiles[1] - quartiles[0])",
         is_outlier=f"cost < lower_fence - {EPSILON} OR cost > upper_fence + {EPSILON}",
@@ -63,7 +63,9 @@ def forecast(daily: DataFrame, series: Sequence[str], today: date) -> DataFrame:
     ).where(f"point_count >= {MINIMUM_POINTS}")
 
     critical_values = array_of(critical_value(CONFIDENCE, freedom) for freedom in range(1, HISTORY_DAYS - 1))
-    significance = central_probability("atan2(abs(slope) * sqrt(day_squares), sqrt(residual_squares))", "(point_count - 2)")
+    significance = central_probability(
+        "atan2(abs(slope) * sqrt(day_squares), sqrt(residual_squares))", "(point_count - 2)"
+    )
     judged = extend(
         fits,
         margin=f"element_at({critical_values}, point_count - 2) * sqrt(residual_squares / (point_count - 2))",

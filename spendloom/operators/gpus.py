@@ -67,7 +67,7 @@ def _priced(days: DataFrame, card: DataFrame) -> DataFrame:
 
 def used_costs(days: DataFrame, card: DataFrame) -> DataFrame:
     """The model's monthly rate, scaled to the time and the part of the device that a project used."""
-    keys = ["source_id", "usage_date", "namespace", "node", "model", "cost_type", "rate_key AS tag_key"]
+    keys = ["source_id", "usage_date", "namespace", "node", "model", "cost_type", "metric", "rate_key AS tag_key"]
     return aggregate(_priced(days, card), keys, **totals("uptime_hours", "cost"))
 
 
@@ -111,6 +111,7 @@ def idle_costs(days: DataFrame, labels: DataFrame, cluster_labels: DataFrame, ca
         with_rates(idle, card, _METRIC, key_fits="rate_key = 'nvidia'", value="model").where("rate IS NOT NULL"),
         *NODE_DAY,
         "cost_type",
+        "metric",
         namespace=literal(GPU_UNALLOCATED),
         model="model",
         idle_slice_hours="idle_slice_hours",

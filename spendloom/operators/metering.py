@@ -60,7 +60,9 @@ def candidates(aws_line_items: DataFrame, azure_line_items: DataFrame) -> DataFr
 
     def months(lines: DataFrame) -> DataFrame:
         keys = [*ACCOUNT, "source_id", "resource_id", "usage_month", "tags_json", "details_json"]
-        seen = aggregate(lines, keys, line_count="count(*)", last_usage="max(usage_time)", first_landed="min(landed_at)")
+        seen = aggregate(
+            lines, keys, line_count="count(*)", last_usage="max(usage_time)", first_landed="min(landed_at)"
+        )
         return _tagged(seen)
 
     aws = months(_aws_machines(aws_line_items).where("resource_id IS NOT NULL"))
@@ -94,6 +96,7 @@ def aws_hours(aws_line_items: DataFrame) -> DataFrame:
 
     sap = f"IF(os_role = 'SAP', {product('SAP')}, NULL)"
     addon = f"IF({_tag('_addon')} = 'els', '{EXTENDED_LIFE_PRODUCT_ID}', NULL)"
+    bundle = f"concat_ws('-', {sap}, {product('base')}, {addon})"
     usage = aws_line_items.where(f"{one_of('lineitem_lineitemtype', _USAGE_LINE_TYPES)} AND product_vcpu <> ''")
     return project(
         _tagged(_aws_machines(usage)),
@@ -107,7 +110,7 @@ def aws_hours(aws_line_items: DataFrame) -> DataFrame:
         usage_kind=lookup(_tag("_usage"), USAGE_KINDS, "Production"),
         sla=lookup(_tag("_sla"), SERVICE_LEVELS, "Premium"),
         converted=f"{_tag('_conversion')} <=> 'true'",
-        product_ids=f"IF(os_role = 'Compute Node', {product('Compute Node')}, concat_ws('-', {sap}, {product('base')}, {addon}))",
+        product_ids=f"IF(os_role = 'Compute Node', {product('Compute Node')}, {bundle})",
         usage_month="usage_month",
         run_date=utc_day("landed_at"),
     )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.frames import aggregate, extend, over, project, texts, union_all
-from spendloom.functions.sql import literal, total
+from spendloom.functions.sql import literal, one_of, total
 from spendloom.sources.scratch import materialize
 
 NO_UNIT = "No-org-unit"
@@ -67,7 +68,9 @@ def unit_paths(org_units: DataFrame, as_of: date) -> DataFrame:
     Each step joins the unfinished paths to the path of the unit above them, which doubles their length, so a
     tree of depth d takes log2(d) steps. When a step finishes no path, only cycles are left.
     """
-    units = _newest(rows_valid_on(org_units, as_of).where("account_id IS NULL"), _UNIT, "org_unit_name", "parent_unit_id")
+    units = _newest(
+        rows_valid_on(org_units, as_of).where("account_id IS NULL"), _UNIT, "org_unit_name", "parent_unit_id"
+    )
     paths = materialize(extend(units, path="array(org_unit_id)", above="parent_unit_id"), "unit-paths")
     finished_before = 0
     while True:
@@ -80,6 +83,12 @@ def unit_paths(org_units: DataFrame, as_of: date) -> DataFrame:
         paths = materialize(union_all([paths.where("above IS NULL"), longer.select(*paths.columns)]), "unit-paths")
 
 
+def units_below(org_units: DataFrame, unit_ids: Sequence[str], as_of: date) -> DataFrame:
+    """The org_unit_id of the given units and of all units under them on the day, such as for an access list."""
+    within = unit_paths(org_units, as_of).where(f"exists(path, unit -> {one_of('unit', unit_ids)})")
+    return aggregate(within, ["org_unit_id"])
+
+
 def unit_tree(org_units: DataFrame, as_of: date) -> DataFrame:
     """Each organization's units on the day, with their path, level, direct sub-units and accounts."""
     paths = unit_paths(org_units, as_of)

@@ -1,6 +1,6 @@
 """The charges of a cluster cost model.
 
-Each function returns rows with source_id, usage_date, namespace, cost_type and cost. `card` is a `rate_card`.
+Each function returns rows with source_id, usage_date, namespace, cost_type, metric and cost. `card` is a `rate_card`.
 """
 
 from __future__ import annotations
@@ -8,21 +8,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import DAYS_IN_MONTH
-from spendloom.functions.frames import aggregate, extend, over, project, sums, union_all, with_group_totals
-from spendloom.functions.labels import entry, label_rows
+from spendloom.functions.frames import aggregate, extend, over, project, sums, totals, union_all, with_group_totals
+from spendloom.functions.labels import label_rows
 from spendloom.functions.sql import settled, switch, total
 from spendloom.operators.cluster_usage import (
     ALLOCATED_HOURS,
     CLUSTER_CAPACITY,
+    CLUSTER_DAY,
     NODE_CAPACITY,
     NODE_DAY,
+    PLACE,
     POD_HOURS,
     PROJECT_DAY,
     WEIGHT,
+    cluster_capacity,
     labels_of,
 )
 from spendloom.operators.projects import IS_SYSTEM
-from spendloom.operators.rates import with_plain_rates, with_rates
+from spendloom.operators.rates import PLAIN_AND_LABELS, with_plain_rates, with_rates
+
+COST_TYPES = ("Infrastructure", "Supplementary")
+
+# Aggregates over charges: infrastructure_cost and supplementary_cost.
+COST_BY_TYPE = {f"{name.lower()}_cost": total(f"IF(cost_type = '{name}', cost, 0D)") for name in COST_TYPES}
 
 # Usage metrics and the measure that each one prices.
 COMPUTE_METRICS = {
@@ -46,32 +54,36 @@ NODE_METRICS = {
     "node_core_cost_per_hour": "cpu_capacity_hours",
 }
 
-_PLACE = [*PROJECT_DAY, "node"]
-_CHARGE = [*_PLACE, "cost_type", "metric"]
+_CHARGE = [*PLACE, "cost_type", "metric"]
 _LABEL = ["tag_key", "tag_value"]
 
 
 def usage_costs(occupancy: DataFrame, storage: DataFrame, card: DataFrame) -> DataFrame:
     """CPU, memory and storage at their plain rates, idle capacity included."""
-    stored = aggregate(storage, _PLACE, **sums("usage_gib_months", "request_gib_months"))
-    usage = union_all([project(occupancy, *_PLACE, *ALLOCATED_HOURS), stored]).where("namespace IS NOT NULL")
+    stored = aggregate(storage, PLACE, **sums("usage_gib_months", "request_gib_months"))
+    usage = union_all([project(occupancy, *PLACE, *ALLOCATED_HOURS), stored]).where("namespace IS NOT NULL")
     priced = extend(with_plain_rates(usage, card, USAGE_METRICS), quantity=switch("metric", USAGE_METRICS))
     return project(priced.where("quantity IS NOT NULL"), *_CHARGE, "quantity", cost="quantity * rate")
 
 
-def label_usage_costs(pods: DataFrame, storage: DataFrame, card: DataFrame) -> DataFrame:
-    """CPU, memory and storage at the rate of each of their labels."""
+def label_usage_charges(pods: DataFrame, storage: DataFrame, card: DataFrame) -> DataFrame:
+    """Each labelled row of CPU, memory and storage at the rate of each of its labels."""
     usage = union_all([pods, storage]).where("namespace IS NOT NULL")
-    labelled = label_rows(usage, "label_set", *_PLACE, *USAGE_METRICS.values())
-    quantity = switch("metric", USAGE_METRICS)
-    priced = with_rates(labelled, card, USAGE_METRICS).where(f"rate IS NOT NULL AND {quantity} IS NOT NULL")
-    return aggregate(priced, [*_CHARGE, *_LABEL, "by_default"], quantity=total(quantity), cost=f"{total(quantity)} * max(rate)")
+    labelled = label_rows(usage, "label_set", *PLACE, *USAGE_METRICS.values())
+    priced = extend(with_rates(labelled, card, USAGE_METRICS), quantity=switch("metric", USAGE_METRICS))
+    return extend(priced.where("rate IS NOT NULL AND quantity IS NOT NULL"), cost="quantity * rate")
+
 
+def per_label(charges: DataFrame) -> DataFrame:
+    """`label_usage_charges` added up per project, node, metric and label."""
+    return aggregate(charges, [*_CHARGE, *_LABEL, "by_default"], **totals("quantity", "cost"))
 
-def node_and_cluster_costs(occupancy: DataFrame, card: DataFrame) -> DataFrame:
+
+def node_and_cluster_costs(occupancy: DataFrame, nodes: DataFrame, card: DataFrame) -> DataFrame:
     """Charges per node, core and cluster, spread over the holders of capacity. Nodes without any are free."""
+    in_cluster = occupancy.join(cluster_capacity(nodes), CLUSTER_DAY)
     shares = extend(
-        occupancy.where(f"{NODE_CAPACITY} <> 0 AND {CLUSTER_CAPACITY} <> 0"),
+        in_cluster.where(f"{NODE_CAPACITY} <> 0 AND {CLUSTER_CAPACITY} <> 0"),
         node_share=f"{WEIGHT} / {NODE_CAPACITY}",
         cluster_share=f"{WEIGHT} / {CLUSTER_CAPACITY}",
         running_hours=f"coalesce(try_divide({NODE_CAPACITY}, IF(by_memory, memory_gib, cpu_cores)), 0)",
@@ -87,7 +99,7 @@ def node_and_cluster_costs(occupancy: DataFrame, card: DataFrame) -> DataFrame:
 
 def node_label_costs(pods: DataFrame, nodes: DataFrame, card: DataFrame) -> DataFrame:
     """Node charges that depend on a label: projects with the label pay for their part, idle capacity the rest."""
-    labelled = label_rows(pods, "label_set", *_PLACE, "cpu_effective_hours", "memory_effective_hours")
+    labelled = label_rows(pods, "label_set", *PLACE, "cpu_effective_hours", "memory_effective_hours")
     priced = with_rates(labelled, card, NODE_METRICS).where("rate IS NOT NULL").join(nodes.drop(*POD_HOURS), NODE_DAY)
     charged = extend(
         priced,
@@ -105,20 +117,22 @@ def project_label_costs(labels: DataFrame, pods: DataFrame, card: DataFrame) ->
     """A monthly fee for each label of a user project, enabled or not, spread equally over the nodes it uses."""
     labelled = label_rows(labels_of(labels, "namespace").where(f"NOT {IS_SYSTEM}"), "label_set", *PROJECT_DAY)
     fees = with_rates(labelled, card, ["project_per_month"]).where("rate IS NOT NULL")
-    nodes = extend(aggregate(pods.where("node IS NOT NULL"), _PLACE), node_count=f"count(*) {over(PROJECT_DAY)}")
+    places = aggregate(pods.where("node IS NOT NULL AND namespace IS NOT NULL"), PLACE)
+    nodes = extend(places, node_count=f"count(*) {over(PROJECT_DAY)}")
     spread = fees.join(nodes, PROJECT_DAY, "left")
-    return project(spread, *_PLACE, "cost_type", *_LABEL, cost=f"rate / {DAYS_IN_MONTH} / coalesce(node_count, 1)")
+    return project(spread, *_CHARGE, *_LABEL, cost=f"rate / {DAYS_IN_MONTH} / coalesce(node_count, 1)")
 
 
 def claim_costs(storage: DataFrame, card: DataFrame) -> DataFrame:
     """The monthly claim rate, plain and per label key, shared among the project's claims that it applies to."""
     claims = storage.where("namespace IS NOT NULL AND claim IS NOT NULL AND capacity_gib_months <> 0")
-    plain_and_labels = f"inline(array_append(map_entries(label_set), {entry('string(NULL)', 'string(NULL)')}))"
     keyed = aggregate(
-        project(claims, *PROJECT_DAY, "claim", f"{plain_and_labels} AS (tag_key, tag_value)"),
+        project(claims, *PROJECT_DAY, "claim", PLAIN_AND_LABELS),
         [*PROJECT_DAY, "claim", "tag_key"],
         tag_value="max(tag_value)",
     )
     counted = with_group_totals(keyed, [*PROJECT_DAY, "tag_key"], claim_count="count(*)")
     priced = with_rates(counted, card, ["pvc_cost_per_month"]).where("rate IS NOT NULL")
-    return project(priced, *PROJECT_DAY, "claim", "cost_type", "tag_key", cost=f"rate / {DAYS_IN_MONTH} / claim_count")
+    return project(
+        priced, *PROJECT_DAY, "claim", "cost_type", "metric", "tag_key", cost=f"rate / {DAYS_IN_MONTH} / claim_count"
+    )

@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import USAGE_MONTH, month_start
 from spendloom.functions.frames import aggregate, extend, project, texts, totals
+from spendloom.functions.labels import entry
 from spendloom.functions.sql import literal, one_of, text
 
+# A generator that prepares a row for `with_rates`: once per entry of its label_set, and once for the plain rates.
+PLAIN_AND_LABELS = (
+    f"inline(array_append(map_entries(label_set), {entry('string(NULL)', 'string(NULL)')})) AS (tag_key, tag_value)"
+)
+
 _PERIOD = ["source_id", "priced_from", "priced_until"]
 
 
@@ -43,10 +49,19 @@ def rate_periods(cost_sources: DataFrame) -> DataFrame:
         project(winners, *_PERIOD, "inline(winner.rates)", list_name=text("winner.list_name")),
         **texts("metric", "cost_type", "tag_key", "tag_value"),
     ).where("metric IS NOT NULL AND cost_type IS NOT NULL AND rate IS NOT NULL")
-    kinds = "IF(tag_key IS NULL, array('plain'), array(IF(tag_value IS NULL, NULL, 'tag'), IF(is_default, 'default', NULL)))"
+    keyed_kinds = "array(IF(tag_value IS NULL, NULL, 'tag'), IF(is_default, 'default', NULL))"
+    kinds = f"IF(tag_key IS NULL, array('plain'), {keyed_kinds})"
     return aggregate(
         extend(entries, rate_kind=f"explode({kinds})").where("rate_kind IS NOT NULL"),
-        [*_PERIOD, "list_name", "metric", "cost_type", "rate_kind", "tag_key", "IF(rate_kind = 'tag', tag_value, NULL) AS tag_value"],
+        [
+            *_PERIOD,
+            "list_name",
+            "metric",
+            "cost_type",
+            "rate_kind",
+            "tag_key",
+            "IF(rate_kind = 'tag', tag_value, NULL) AS tag_value",
+        ],
         **totals("rate"),
     )
 
@@ -74,7 +89,11 @@ def rate_card(periods: DataFrame) -> DataFrame:
 
 
 def with_rates(
-    usage: DataFrame, card: DataFrame, metrics: Iterable[str], key_fits: str = "rate_key <=> tag_key", value: str = "tag_value"
+    usage: DataFrame,
+    card: DataFrame,
+    metrics: Iterable[str],
+    key_fits: str = "rate_key <=> tag_key",
+    value: str = "tag_value",
 ) -> DataFrame:
     """Repeat each usage row for each metric and cost type that prices its label key that month.
 
@@ -83,7 +102,9 @@ def with_rates(
     """
     condition = f"source_id = rate_source AND {key_fits} AND {_prices(USAGE_MONTH)}"
     priced = usage.join(card.where(one_of("metric", metrics)), F.expr(condition))
-    rated = extend(priced, rate=f"coalesce(value_rates[{value}], base_rate)", by_default=f"value_rates[{value}] IS NULL")
+    rated = extend(
+        priced, rate=f"coalesce(value_rates[{value}], base_rate)", by_default=f"value_rates[{value}] IS NULL"
+    )
     return rated.drop("rate_source", "priced_from", "priced_until", "value_rates", "base_rate")
 
 

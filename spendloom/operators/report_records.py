@@ -84,7 +84,9 @@ def _gcp_labels(value: str) -> str:
 
 def _gcp_credit(value: str) -> str:
     """The amount of the first credit in a list that is written in JSON or as a Python literal."""
-    listed = json_value(rf"regexp_replace({value}, '\\b(None|True|False)\\b', 'null')", "array<struct<amount:double>>", True)
+    listed = json_value(
+        rf"regexp_replace({value}, '\\b(None|True|False)\\b', 'null')", "array<struct<amount:double>>", True
+    )
     return amount(f"get({listed}, 0).amount")
 
 
@@ -109,6 +111,7 @@ class _Dialect:
 
 
 _CLUSTER_COLUMNS = {name: kind for columns in CLUSTER_REPORT_COLUMNS.values() for name, kind in columns.items()}
+_COUNTER_POSITIONS = "transform(header, (name, position) -> IF(name RLIKE '_(seconds|bytes)$', position, NULL))"
 
 _DIALECTS = {
     "AWS": _Dialect(
@@ -145,7 +148,7 @@ _DIALECTS = {
         ("report_type", "report_month", "report_day"),
         {name: _cluster_labels(name) for name in _CLUSTER_COLUMNS if name.endswith("_labels")},
         loose_headers=False,
-        per_file={"counters": "array_compact(transform(header, (name, position) -> IF(name RLIKE '_(seconds|bytes)$', position, NULL)))"},
+        per_file={"counters": f"array_compact({_COUNTER_POSITIONS})"},
         is_anomalous=(
             "report_type IN ('pod', 'storage') AND"
             f" exists(counters, position -> {csv_text.number('cells[position]')} > {ANOMALY_THRESHOLD})"
@@ -169,7 +172,11 @@ def parse_records(files: DataFrame, provider: str) -> DataFrame:
         "content",
         width="size(header)",
         **dialect.per_file,
-        **{f"at_{name}": f"int(array_position(names, '{spell(name)}')) - 1" for names in headers.values() for name in names},
+        **{
+            f"at_{name}": f"int(array_position(names, '{spell(name)}')) - 1"
+            for names in headers.values()
+            for name in names
+        },
     )
     lines = located.selectExpr("*", f"posexplode({csv_text.records('content')}) AS (record_no, record)")
     written = project(
@@ -184,13 +191,17 @@ def parse_records(files: DataFrame, provider: str) -> DataFrame:
     readers = {"string": str, "double": csv_text.number, "timestamp": dialect.read_time}
     typed = {name: readers[kind](name) for name, kind in dialect.columns.items() if name not in dialect.converted}
     is_malformed = f"size(cells) <> width OR {next(iter(typed.values()))} IS NULL"
-    outcome = f"CASE WHEN {is_malformed} THEN 'malformed' WHEN {dialect.is_anomalous} THEN 'anomalous' ELSE 'landed' END"
+    outcome = (
+        f"CASE WHEN {is_malformed} THEN 'malformed' WHEN {dialect.is_anomalous} THEN 'anomalous' ELSE 'landed' END"
+    )
     return project(written, *carried, outcome=outcome, **typed, **dialect.converted)
 
 
 def record_counts(records: DataFrame) -> DataFrame:
     """How many records of each file had each outcome."""
-    counts = {f"{outcome}_records": f"count_if(outcome = '{outcome}')" for outcome in ("landed", "malformed", "anomalous")}
+    counts = {
+        f"{outcome}_records": f"count_if(outcome = '{outcome}')" for outcome in ("landed", "malformed", "anomalous")
+    }
     return aggregate(records, ["file_id"], **counts)
 
 
@@ -205,7 +216,9 @@ def cluster_lines(records: DataFrame, report_type: str) -> DataFrame:
     if report_type != "pod":
         return lines
     units = ("cpu_core_seconds", "memory_byte_seconds")
-    return extend(lines, **{f"pod_effective_{unit}": f"greatest(pod_usage_{unit}, pod_request_{unit})" for unit in units})
+    return extend(
+        lines, **{f"pod_effective_{unit}": f"greatest(pod_usage_{unit}, pod_request_{unit})" for unit in units}
+    )
 
 
 def lines_by_day(hourly: DataFrame, time: str) -> DataFrame:

@@ -11,13 +11,17 @@ from spendloom.functions.sql import settled, total
 from spendloom.operators.reports.selection import Period
 
 
-def beside_previous(daily: DataFrame, period: Period, groups: Sequence[str], measures: Sequence[str], compared: str) -> DataFrame:
+def beside_previous(
+    daily: DataFrame, period: Period, groups: Sequence[str], measures: Sequence[str], compared: str
+) -> DataFrame:
     """Per day of the period and group: the measures, and in `previous` what `compared` was on the earlier day.
 
     Earlier rows are moved to the day they are compared with and grouped together with the current ones,
     which needs no join and lets null keys meet. `is_current` is false for groups that have vanished.
     """
-    roles = daily.selectExpr("*", f"stack(2, true, usage_date, false, {period.counterpart('usage_date')}) AS (is_current, day)")
+    roles = daily.selectExpr(
+        "*", f"stack(2, true, usage_date, false, {period.counterpart('usage_date')}) AS (is_current, day)"
+    )
     return aggregate(
         roles.where(period.scope.covers_day("day")),
         ["day AS usage_date", *groups],

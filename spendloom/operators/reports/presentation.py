@@ -23,7 +23,9 @@ def in_dollars(rows: DataFrame, cost_sources: DataFrame, cost: str = "cost", cre
 
 def currency_rates(cost_sources: DataFrame) -> DataFrame:
     """The known currencies, each with its greatest rate in units per dollar."""
-    return aggregate(cost_sources.where("currency <> '' AND exchange_rate > 0"), ["currency"], rate="max(exchange_rate)")
+    return aggregate(
+        cost_sources.where("currency <> '' AND exchange_rate > 0"), ["currency"], rate="max(exchange_rate)"
+    )
 
 
 def in_every_currency(rows: DataFrame, cost_sources: DataFrame) -> DataFrame:
@@ -49,7 +51,11 @@ def nest(rows: DataFrame, keys: Sequence[str], levels: Mapping[str, str], measur
     nested, content = aggregate(rows, [*keys, *columns], **totals(measure)), measure
     for name, column in reversed(levels.items()):
         columns.pop()
-        sortable = f"sort_array(collect_list(struct(lower({column}) AS position, struct({column}, {content}) AS entry)))"
-        nested = aggregate(nested, [*keys, *columns], **{measure: settled(f"sum({measure})"), name: f"{sortable}.entry"})
+        sortable = (
+            f"sort_array(collect_list(struct(lower({column}) AS position, struct({column}, {content}) AS entry)))"
+        )
+        nested = aggregate(
+            nested, [*keys, *columns], **{measure: settled(f"sum({measure})"), name: f"{sortable}.entry"}
+        )
         content = name
     return nested

@@ -12,9 +12,11 @@ from spendloom.functions.dates import month_end, month_start
 from spendloom.functions.sql import all_of, any_of, identifier, literal, one_of, text
 from spendloom.sources.scope import Scope
 
-TAG_PREFIX = "tag:"
 ANYTHING = "*"
 
+# Fields of the form `<prefix>:KEY` name an entry of one of these sets.
+_SET_COLUMNS = {"tag": "tag_set", "category": "category_set"}
+
 Access = Mapping[str, Sequence[object] | DataFrame]
 
 
@@ -55,6 +57,7 @@ class Match:
     """A test on one field: it has one of `contains` or is one of `exactly`, and it has all of `contains_all`.
 
     Containment ignores case, and null contains nothing. `*` accepts any value; for a tag it asks for the key.
+    A field written `a|b`, such as an id and its alias, passes if either column does.
     """
 
     contains: Sequence[str] = ()
@@ -62,25 +65,43 @@ class Match:
     contains_all: Sequence[str] = ()
 
     def condition(self, field: str) -> str:
+        is_entry = _set_entry(field) is not None
+        if "|" in field and not is_entry:
+            return any_of(map(self.condition, field.split("|")))
         value = field_value(field)
 
         def has(fragment: str) -> str:
             if fragment == ANYTHING:
-                return f"{value} IS NOT NULL" if field.startswith(TAG_PREFIX) else "true"
+                return f"{value} IS NOT NULL" if is_entry else "true"
             return f"contains(lower({value}), lower({literal(fragment)}))"
 
-        alternatives = [any_of([*map(has, self.contains), one_of(value, self.exactly)])] if self.contains or self.exactly else []
-        return all_of([*alternatives, *map(has, self.contains_all)])
+        required = [has(fragment) for fragment in self.contains_all]
+        if self.contains or self.exactly:
+            required.append(any_of([*map(has, self.contains), one_of(value, self.exactly)]))
+        return all_of(required)
+
+
+def _set_entry(field: str) -> tuple[str, str] | None:
+    """The set column and the key that the field names, unless it names a plain column."""
+    prefix, colon, key = field.partition(":")
+    return (_SET_COLUMNS[prefix], key) if colon and prefix in _SET_COLUMNS else None
+
+
+def field_columns(field: str) -> list[str]:
+    """The columns that a field is read from."""
+    entry = _set_entry(field)
+    return [entry[0]] if entry else field.split("|")
 
 
 def field_value(field: str) -> str:
-    """A field is a column, or `tag:KEY` for an entry of the row's `tag_set`."""
-    return f"tag_set[{literal(field.removeprefix(TAG_PREFIX))}]" if field.startswith(TAG_PREFIX) else identifier(field)
+    """A field is a column, `tag:KEY` for a tag or label, or `category:KEY` for an AWS cost category."""
+    entry = _set_entry(field)
+    return f"{entry[0]}[{literal(entry[1])}]" if entry else identifier(field)
 
 
 def group_label(field: str, name: str | None = None) -> str:
     """The field's value as a report shows it: 'No-<name>' if there is none."""
-    placeholder = literal(f"No-{name or field.removeprefix(TAG_PREFIX)}")
+    placeholder = literal(f"No-{name or field.split(':', 1)[-1]}")
     return f"coalesce({text(f'string({field_value(field)})')}, {placeholder})"
 
 

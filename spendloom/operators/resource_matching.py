@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import DAYS_IN_MONTH
 from spendloom.functions.frames import aggregate, extend, over, project, union_all
-from spendloom.functions.sql import literal, round_half_up, stack
+from spendloom.functions.sql import literal, one_of, round_half_up, stack
 from spendloom.operators.containment import contained_fragments
 
 CLOUD_DAY = ["provider_type", "cloud_source_id", "usage_date"]
+RESOURCE = ["provider_type", "cloud_source_id", "resource"]
 RESOURCE_DAY = [*CLOUD_DAY, "resource"]
 
 # The aggregates of cloud lines that `resource_matches` expects in the billed days.
@@ -50,11 +51,14 @@ _RULES = (
     _Rule("GCP", "node", "resource", "contains", "node"),
     _Rule("GCP", "volume", "resource", "contains", "csi_volume_handle"),
 )
+_IS_HOST_RULE = one_of("rule", [number for number, rule in enumerate(_RULES) if rule.kind == "host"])
 
 
 def _names(rows: DataFrame, target: str, identifier: str, kinds: set[str]) -> DataFrame:
     seen = aggregate(rows, ["source_id AS cluster_source_id", "usage_date", target, identifier])
-    rules = [(number, literal(rule.kind), rule.cluster_text) for number, rule in enumerate(_RULES) if rule.kind in kinds]
+    rules = [
+        (number, literal(rule.kind), rule.cluster_text) for number, rule in enumerate(_RULES) if rule.kind in kinds
+    ]
     names = project(seen, "cluster_source_id", "usage_date", stack(rules, "rule, kind, fragment"), target=target)
     return names.where("fragment <> ''")
 
@@ -70,13 +74,16 @@ def volume_names(volumes: DataFrame) -> DataFrame:
 
 
 def resource_fragments(billed: DataFrame, names: DataFrame) -> DataFrame:
-    """Per cloud source, resource and rule, each `fragment` under which a cluster could know the resource."""
-    resources = aggregate(billed.where("resource IS NOT NULL"), ["provider_type", "cloud_source_id", "resource"])
-    rules = [(number, literal(rule.provider), literal(rule.relation), rule.cloud_text) for number, rule in enumerate(_RULES)]
+    """Per cloud source, resource and rule, each `fragment` under which some cluster knows the resource."""
+    resources = aggregate(billed.where("resource IS NOT NULL"), RESOURCE)
+    rules = [
+        (number, literal(rule.provider), literal(rule.relation), rule.cloud_text) for number, rule in enumerate(_RULES)
+    ]
     shown = resources.selectExpr("*", stack(rules, "rule, provider, relation, text")).where("provider = provider_type")
     searched = shown.where("relation = 'contains'")
     found = searched.join(contained_fragments(searched, names), "text")
-    whole = extend(shown.where("relation = 'equals'"), fragment="text")
+    compared = extend(shown.where("relation = 'equals'"), fragment="text")
+    whole = compared.join(aggregate(names.where("fragment <> ''"), ["fragment"]), "fragment", "semi")
     return project(union_all([found, whole]), *resources.columns, "rule", "fragment")
 
 
@@ -95,13 +102,13 @@ def resource_matches(billed: DataFrame, fragments: DataFrame, names: DataFrame)
     """
     # AWS states no size, but an hour of a disk costs its size * monthly rate / hours in the month.
     implied_gib = round_half_up(f"try_divide(max(peak_cost), max(peak_rate)) * 24 * {DAYS_IN_MONTH}")
-    days = aggregate(
-        billed.where("resource IS NOT NULL"),
-        RESOURCE_DAY,
+    # Most resources have nothing to do with a cluster, and drop out before anything is added up.
+    shown = aggregate(
+        billed.join(fragments.where(f"NOT {_IS_HOST_RULE}"), RESOURCE),
+        [*RESOURCE_DAY, "rule", "fragment"],
         line_count="sum(line_count)",
         disk_gib=f"coalesce(max(disk_gib), {implied_gib})",
     )
-    shown = days.join(fragments, ["provider_type", "cloud_source_id", "resource"])
     found = shown.join(names.where("kind <> 'host' AND target IS NOT NULL"), ["usage_date", "rule", "fragment"])
     capacity = "IF(kind = 'volume' AND disk_gib > 0, disk_gib, NULL) AS capacity_gib"
     matches = aggregate(found, [*RESOURCE_DAY, "cluster_source_id", "kind", "target", "line_count", capacity])

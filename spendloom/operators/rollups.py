@@ -15,8 +15,23 @@ from spendloom.operators.projects import NETWORK_UNATTRIBUTED
 
 # The services that count as network or database spend in each cloud.
 AWS_NETWORK = ("AmazonVPC", "AmazonCloudFront", "AmazonRoute53", "AmazonAPIGateway")
-AWS_DATABASE = ("AmazonRDS", "AmazonDynamoDB", "AmazonElastiCache", "AmazonNeptune", "AmazonRedshift", "AmazonDocumentDB")
-AZURE_NETWORK = ("Virtual Network", "VPN", "DNS", "Traffic Manager", "ExpressRoute", "Load Balancer", "Application Gateway")
+AWS_DATABASE = (
+    "AmazonRDS",
+    "AmazonDynamoDB",
+    "AmazonElastiCache",
+    "AmazonNeptune",
+    "AmazonRedshift",
+    "AmazonDocumentDB",
+)
+AZURE_NETWORK = (
+    "Virtual Network",
+    "VPN",
+    "DNS",
+    "Traffic Manager",
+    "ExpressRoute",
+    "Load Balancer",
+    "Application Gateway",
+)
 AZURE_DATABASE = ("Cosmos DB", "Cache for Redis")
 
 # The words that mark a GCP service as database or network spend, and its storage services.
@@ -113,7 +128,9 @@ def roll_up(summary: DataFrame, family: RollupFamily) -> DataFrame:
         resources = where_used("resource_ids", lambda rollup: rollup.subject.counts_resources)
         rows = rows.selectExpr("*", f"posexplode_outer({resources}) AS (resource_no, resource)")
         values = {name: f"IF(resource_no > 0, NULL, {value})" for name, value in values.items()}
-        counts["resource_count"] = where_used("count(DISTINCT resource)", lambda rollup: rollup.subject.counts_resources)
+        counts["resource_count"] = where_used(
+            "count(DISTINCT resource)", lambda rollup: rollup.subject.counts_resources
+        )
     return aggregate(
         rows,
         ["rollup_name", *family.grain, *keys],
@@ -162,11 +179,18 @@ AZURE_ROLLUPS = RollupFamily(
     "azure_rollups",
     ("source_id", "usage_date"),
     (
-        Subject("cost", "true", {"": (), "_by_account": _ACCOUNT, "_by_service": _SERVICE, "_by_location": _REGION}, _AZURE),
+        Subject(
+            "cost", "true", {"": (), "_by_account": _ACCOUNT, "_by_service": _SERVICE, "_by_location": _REGION}, _AZURE
+        ),
         Subject("compute", "instance_type IS NOT NULL AND unit = 'Hrs'", {"": ("account_id", "instance_type")}, _AZURE),
         Subject("storage", "contains(service, 'Storage') AND unit = 'GB-Mo'", {"": _SERVICE}, _AZURE),
         Subject("network", one_of("service", AZURE_NETWORK), {"": _SERVICE}, _AZURE),
-        Subject("database", f"{one_of('service', AZURE_DATABASE)} OR contains(lower(service), 'database')", {"": _SERVICE}, _AZURE),
+        Subject(
+            "database",
+            f"{one_of('service', AZURE_DATABASE)} OR contains(lower(service), 'database')",
+            {"": _SERVICE},
+            _AZURE,
+        ),
     ),
     described=("currency",),
 )
@@ -202,7 +226,12 @@ CLOUD_ON_CLUSTER_ROLLUPS = RollupFamily(
     "cloud_on_cluster_rollups",
     ("provider_type", "cloud_source_id", "cluster_source_id", "usage_date"),
     (
-        Subject("cost", "true", {"": (), "_by_account": _ACCOUNT, "_by_region": _REGION, "_by_service": _SERVICE}, _ATTRIBUTED),
+        Subject(
+            "cost",
+            "true",
+            {"": (), "_by_account": _ACCOUNT, "_by_region": _REGION, "_by_service": _SERVICE},
+            _ATTRIBUTED,
+        ),
         Subject("compute", "instance_type IS NOT NULL", {"": (*_SERVICE, "instance_type")}, _ATTRIBUTED),
         Subject("storage", _ATTRIBUTED_STORAGE, {"": _SERVICE}, _ATTRIBUTED),
         Subject("database", _ATTRIBUTED_DATABASE, {"": _SERVICE}, _ATTRIBUTED),
@@ -225,7 +254,9 @@ CLUSTER_ROLLUPS = RollupFamily(
             "pod",
             "row_kind = 'pod'",
             _CLUSTER_GROUPINGS,
-            tuple(f"{resource}_{kind}_hours" for resource in ("cpu", "memory") for kind in ("usage", "request", "limit")),
+            tuple(
+                f"{resource}_{kind}_hours" for resource in ("cpu", "memory") for kind in ("usage", "request", "limit")
+            ),
         ),
         Subject(
             "network",

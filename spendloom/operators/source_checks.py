@@ -44,8 +44,9 @@ def unpriced_months(pods: DataFrame, cost_sources: DataFrame, periods: DataFrame
     """
     months = aggregate(pods, ["source_id", f"{USAGE_MONTH} AS usage_month"], **totals(*_EFFECTIVE_HOURS))
     on_cloud = aggregate(hosted, ["cluster_source_id AS source_id"], is_hosted="true")
+    unpriced = without_rates(months, periods).join(_active_clusters(cost_sources), "source_id")
     return project(
-        without_rates(months, periods).join(_active_clusters(cost_sources), "source_id").join(on_cloud, "source_id", "left"),
+        unpriced.join(on_cloud, "source_id", "left"),
         "source_id",
         "source_name",
         "usage_month",

@@ -6,12 +6,15 @@ any other rows. Values are gathered into lists only by the listings at the end.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import USAGE_MONTH
 from spendloom.functions.frames import aggregate, extend, extend_once, project, sorted_set, union_all
 from spendloom.functions.labels import label_rows, label_text, parse_labels
 from spendloom.functions.sql import literal
+from spendloom.operators.cluster_usage import POD_LABELS, VOLUME_LABELS, with_inherited_labels, with_label_set
 from spendloom.operators.numbering import with_row_numbers
 from spendloom.operators.tag_register import TagRegister
 
@@ -31,11 +34,21 @@ def cloud_values(lines: DataFrame, register: TagRegister) -> DataFrame:
     return _tags_and_categories(written, register, *account_month).distinct()
 
 
-def cluster_values(pods: DataFrame, storage: DataFrame, register: TagRegister) -> DataFrame:
-    """The enabled labels in the pod and storage summaries, per month, project and node."""
-    rows = union_all([extend(pods, kind="'pod'"), extend(storage, kind="'volume'")])
-    place = ["'Cluster' AS provider_type", "source_id", f"{USAGE_MONTH} AS usage_month", "kind", "namespace", "node"]
-    return label_rows(rows, "label_set", *place).join(register.enabled, _KEY, "semi").distinct()
+def cluster_values(pods: DataFrame, mounts: DataFrame, labels: DataFrame, register: TagRegister) -> DataFrame:
+    """The enabled labels of pods and of mounted volumes, inherited ones included, per month, project and node.
+
+    Labels seldom change, so they are merged once per combination in a month and not once per day.
+    """
+    place = ["source_id", "usage_month", "namespace", "node"]
+
+    def label_sets(rows: DataFrame, kind: str, own: Sequence[str]) -> DataFrame:
+        days = extend(with_inherited_labels(rows, labels), usage_month=USAGE_MONTH)
+        months = aggregate(days, [*place, "node_labels", "namespace_labels", *own], kind=literal(kind))
+        return with_label_set(months, register, own)
+
+    sets = union_all([label_sets(pods, "pod", POD_LABELS), label_sets(mounts, "volume", VOLUME_LABELS)])
+    values = label_rows(sets, "label_set", "'Cluster' AS provider_type", "kind", *place)
+    return values.join(register.enabled, _KEY, "semi").distinct()
 
 
 def attributed_values(lines: DataFrame, shares: DataFrame, register: TagRegister) -> DataFrame:
@@ -47,12 +60,25 @@ def attributed_values(lines: DataFrame, shares: DataFrame, register: TagRegister
     days = "bit_or(shiftleft(1L, day(usage_date)))"
     written = aggregate(lines, [*match, "tags_json", "categories_json"], line_days=days)
     entries = aggregate(
-        _tags_and_categories(written, register, *match, "line_days"), [*match, "kind", "tag_key", "tag_value"], line_days="bit_or(line_days)"
+        _tags_and_categories(written, register, *match, "line_days"),
+        [*match, "kind", "tag_key", "tag_value"],
+        line_days="bit_or(line_days)",
+    )
+    holders = aggregate(
+        extend(shares, usage_month=USAGE_MONTH), [*match, "cluster_source_id", "namespace"], share_days=days
     )
-    holders = aggregate(extend(shares, usage_month=USAGE_MONTH), [*match, "cluster_source_id", "namespace"], share_days=days)
     return aggregate(
         entries.join(holders, match).where("(line_days & share_days) <> 0"),
-        ["provider_type", "cloud_source_id", "cluster_source_id", "usage_month", "namespace", "kind", "tag_key", "tag_value"],
+        [
+            "provider_type",
+            "cloud_source_id",
+            "cluster_source_id",
+            "usage_month",
+            "namespace",
+            "kind",
+            "tag_key",
+            "tag_value",
+        ],
     )
 
 
@@ -63,7 +89,9 @@ def disabled_entries(values: DataFrame, register: TagRegister) -> DataFrame:
 
 def value_lists(values: DataFrame) -> DataFrame:
     """A catalog with each key's values as one sorted list."""
-    return aggregate(values, [name for name in values.columns if name != "tag_value"], tag_values=sorted_set("tag_value"))
+    return aggregate(
+        values, [name for name in values.columns if name != "tag_value"], tag_values=sorted_set("tag_value")
+    )
 
 
 def value_places(cloud: DataFrame, cluster: DataFrame) -> DataFrame:
@@ -97,7 +125,9 @@ def key_listing(values: DataFrame, register: TagRegister) -> DataFrame:
 def search_values(values: DataFrame, fragment: str) -> DataFrame:
     """The values that contain the fragment in any case, numbered per key with those that start with it first."""
     typed = f"lower({literal(fragment)})"
-    found = extend(values.where(f"contains(lower(tag_value), {typed})"), is_prefix=f"startswith(lower(tag_value), {typed})")
+    found = extend(
+        values.where(f"contains(lower(tag_value), {typed})"), is_prefix=f"startswith(lower(tag_value), {typed})"
+    )
     numbered = with_row_numbers(found, _KEY, ["NOT is_prefix", "lower(tag_value)", "tag_value"], "match_no")
     return project(numbered, *_PAIR, "is_prefix", match_no="int(match_no)")
 
@@ -106,4 +136,6 @@ def label_set_hashes(pod_usage: DataFrame) -> DataFrame:
     """Each source's distinct pod label sets, with a hash that ignores key order, spacing and escaping."""
     written = aggregate(pod_usage, ["source_id", "pod_labels"], row_count="count(*)")
     canonical = extend_once(written, label_text=label_text(parse_labels("pod_labels"), ":")).where("label_text <> ''")
-    return aggregate(canonical, ["source_id", "label_text"], label_hash="sha2(label_text, 256)", row_count="sum(row_count)")
+    return aggregate(
+        canonical, ["source_id", "label_text"], label_hash="sha2(label_text, 256)", row_count="sum(row_count)"
+    )

@@ -33,7 +33,7 @@ def _name_token(key: str, value: str) -> str:
 
 
 def cluster_tokens(pods: DataFrame, storage: DataFrame, cost_sources: DataFrame) -> DataFrame:
-    """The tokens that each row of the pod and storage summaries answers to."""
+    """The tokens that each labelled row of pods and of mounted volumes answers to."""
     rows = union_all([extend(pods, data_source="'Pod'"), extend(storage, data_source="'Storage'")])
     named = rows.join(project(cost_sources, "source_id", **texts("source_name", "cluster_id")), "source_id", "left")
     labels = f"transform(map_entries(label_set), label -> {_label_token('label.key', 'label.value')})"
@@ -94,7 +94,9 @@ def tag_shares(signatures: DataFrame, targets: DataFrame, hosted: DataFrame) ->
     group = [*CLOUD_DAY, "signature"]
     asked = extend(signatures, token=f"explode_outer(from_json(signature, 'array<{_TOKEN_TYPE}>'))")
     reachable = targets.join(hosted, "cluster_source_id")
-    matched = aggregate(asked.join(reachable, [*CLOUD_DAY, "token"]), [*group, "cluster_source_id", "namespace", "data_source"])
+    matched = aggregate(
+        asked.join(reachable, [*CLOUD_DAY, "token"]), [*group, "cluster_source_id", "namespace", "data_source"]
+    )
     clusters = aggregate(matched, [*group, "cluster_source_id"], projects="count(*)")
     fractions = extend(clusters, fraction=f"1 / (projects * count(*) {over(group)})").drop("projects")
     return matched.join(fractions, [*group, "cluster_source_id"])

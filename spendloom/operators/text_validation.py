@@ -12,12 +12,12 @@ from spendloom.functions.sql import literal
 
 # The columns that are checked, by their greatest length in characters.
 _COLUMNS_BY_LIMIT = {
-    253: "namespace pod node persistentvolumeclaim persistentvolume storageclass vm_name",
-    512: "resource_id csi_volume_handle",
-    256: "gpu_model_name",
-    128: "node_role vm_instance_type vm_os gpu_uuid gpu_vendor_name",
+    253: ["namespace", "pod", "node", "persistentvolumeclaim", "persistentvolume", "storageclass", "vm_name"],
+    512: ["resource_id", "csi_volume_handle"],
+    256: ["gpu_model_name"],
+    128: ["node_role", "vm_instance_type", "vm_os", "gpu_uuid", "gpu_vendor_name"],
 }
-LENGTH_LIMITS = {column: limit for limit, columns in _COLUMNS_BY_LIMIT.items() for column in columns.split()}
+LENGTH_LIMITS = {column: limit for limit, columns in _COLUMNS_BY_LIMIT.items() for column in columns}
 
 # Signs of SQL injection, then of script injection. They are searched for in any case.
 SUSPICIOUS_PATTERNS = (
@@ -44,7 +44,9 @@ _REPLACEMENTS = {"\0": "", "&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"
 
 
 def _sanitized(column: str) -> str:
-    return reduce(lambda sql, pair: f"replace({sql}, {literal(pair[0])}, {literal(pair[1])})", _REPLACEMENTS.items(), column)
+    return reduce(
+        lambda sql, pair: f"replace({sql}, {literal(pair[0])}, {literal(pair[1])})", _REPLACEMENTS.items(), column
+    )
 
 
 def _checked_columns(rows: DataFrame) -> list[str]:
@@ -62,7 +64,9 @@ def text_issues(tables: Mapping[str, DataFrame]) -> DataFrame:
     def cells(table: str, rows: DataFrame) -> DataFrame:
         columns = _checked_columns(rows)
         stacked = ", ".join(f"'{column}', {LENGTH_LIMITS[column]}, {column}" for column in columns)
-        return project(rows, f"stack({len(columns)}, {stacked}) AS (column_name, max_length, raw_value)", table_name=literal(table))
+        return project(
+            rows, f"stack({len(columns)}, {stacked}) AS (column_name, max_length, raw_value)", table_name=literal(table)
+        )
 
     values = aggregate(
         union_all(cells(table, rows) for table, rows in tables.items()).where("raw_value IS NOT NULL"),

@@ -38,8 +38,16 @@ def node_evidence(pod_usage: DataFrame, cluster_labels: DataFrame) -> DataFrame:
 
 
 def combine_evidence(evidence: DataFrame) -> DataFrame:
-    greatest = "resource_id reported_role cpu_cores runs_api_server labelled_infra architecture last_seen"
-    return aggregate(evidence, ["source_id", "node"], first_seen="min(first_seen)", **maxima(*greatest.split()))
+    greatest = [
+        "resource_id",
+        "reported_role",
+        "cpu_cores",
+        "runs_api_server",
+        "labelled_infra",
+        "architecture",
+        "last_seen",
+    ]
+    return aggregate(evidence, ["source_id", "node"], first_seen="min(first_seen)", **maxima(*greatest))
 
 
 def node_topology(evidence: DataFrame) -> DataFrame:

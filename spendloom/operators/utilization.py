@@ -46,7 +46,11 @@ def capacity_report(nodes: DataFrame) -> DataFrame:
 
 def efficiency_report(pods: DataFrame, card: DataFrame) -> DataFrame:
     """Each project's monthly usage as a percentage of its requests, and the cost of the part it leaves unused."""
-    months = aggregate(pods.where("node IS NOT NULL"), ["source_id", f"{USAGE_MONTH} AS usage_date", "namespace"], **sums(*ALLOCATED_HOURS))
+    months = aggregate(
+        pods.where("node IS NOT NULL"),
+        ["source_id", f"{USAGE_MONTH} AS usage_date", "namespace"],
+        **sums(*ALLOCATED_HOURS),
+    )
     keys = ["source_id", "usage_date AS usage_month", "namespace"]
     costs = project(
         with_plain_rates(months, card, COMPUTE_METRICS),

@@ -57,7 +57,9 @@ def _azure_lines(lines: DataFrame, vendor: Vendor) -> DataFrame:
 
 
 def _gcp_lines(lines: DataFrame, vendor: Vendor) -> DataFrame:
-    named = any_of(f"contains({column}, {literal(vendor.name)})" for column in ("sku_description", "service_description"))
+    named = any_of(
+        f"contains({column}, {literal(vendor.name)})" for column in ("sku_description", "service_description")
+    )
     return conform("GCP", lines.where(named), vendor_cost="coalesce(cost, 0D)")
 
 
@@ -67,7 +69,15 @@ def vendor_lines(provider: str, lines: DataFrame, vendor: Vendor, as_of: date) -
     final = f"last_day(usage_date) + {FINALIZATION_DAY}"
     return project(
         select(lines, vendor),
-        *"provider_type source_id usage_month usage_date usage_time account_id service resource_id line_type".split(),
+        "provider_type",
+        "source_id",
+        "usage_month",
+        "usage_date",
+        "usage_time",
+        "account_id",
+        "service",
+        "resource_id",
+        "line_type",
         "quantity AS usage_amount",
         "vendor_cost",
         "currency",

@@ -16,7 +16,7 @@ from spendloom.functions.frames import (
     union_all,
     with_group_totals,
 )
-from spendloom.functions.labels import label_rows, parse_labels
+from spendloom.functions.labels import label_rows, label_value, may_hold
 from spendloom.functions.sql import GIB, amount, greatest_at_latest, settled, switch, text, total
 from spendloom.operators.cluster_usage import PROJECT_DAY, VM_LABEL, WEIGHT
 from spendloom.operators.pricing import COMPUTE_METRICS
@@ -66,10 +66,14 @@ def _machine_pods(pods: DataFrame) -> DataFrame:
 
 
 def machine_costs(versions: DataFrame, pods: DataFrame, card: DataFrame) -> DataFrame:
-    """Daily charges per machine: plain rates, and those of the labels on its rows in the pod summary."""
-    days = aggregate(versions, _MACHINE_DAY, hours="sum(hours)", cores="max(cores)", node=greatest_at_latest("node", "last_seen"))
+    """Daily charges per machine: plain rates, and those of the labels on its pods."""
+    days = aggregate(
+        versions, _MACHINE_DAY, hours="sum(hours)", cores="max(cores)", node=greatest_at_latest("node", "last_seen")
+    )
     labels = aggregate(
-        label_rows(_machine_pods(pods), "label_set", *_MACHINE_DAY), [*_MACHINE_DAY, "tag_key"], tag_value="max(tag_value)"
+        label_rows(_machine_pods(pods), "label_set", *_MACHINE_DAY),
+        [*_MACHINE_DAY, "tag_key"],
+        tag_value="max(tag_value)",
     )
     priced = with_rates(union_all([days, days.join(labels, _MACHINE_DAY)]), card, MACHINE_METRICS)
     columns = [*_MACHINE_DAY, "cost_type", "metric", "tag_key", "node"]
@@ -121,10 +125,11 @@ def machines_from_pods(pods: DataFrame, volumes: DataFrame) -> DataFrame:
     """
     scheduled = extend(pods.where("node IS NOT NULL"), usage_month=USAGE_MONTH)
     days = sorted_set("usage_date")
-    snapshots = aggregate(scheduled, _CLUSTER_MONTH, usage_date=f"coalesce(try_element_at({days}, -2), max(usage_date))")
-    # The key is in the JSON text as it is spelled, unless the text escapes characters.
-    possible = scheduled.where(rf"contains(pod_labels, '{VM_LABEL}') OR contains(pod_labels, '\\')")
-    machines = materialize(_machine_pods(extend_once(possible, label_set=parse_labels("pod_labels"))), "machine-pods")
+    snapshots = aggregate(
+        scheduled, _CLUSTER_MONTH, usage_date=f"coalesce(try_element_at({days}, -2), max(usage_date))"
+    )
+    named = extend_once(scheduled.where(may_hold("pod_labels", VM_LABEL)), vm_name=label_value("pod_labels", VM_LABEL))
+    machines = materialize(named.where("vm_name <> ''"), "machine-pods")
     sizes = aggregate(
         machines.join(snapshots, [*_CLUSTER_MONTH, "usage_date"], "semi"),
         [*_MACHINE_MONTH, "usage_date AS snapshot_date"],

@@ -6,17 +6,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from spendloom.functions.frames import aggregate, maxima, sums, union_all
+from spendloom.functions.frames import aggregate, extend, maxima, sums, union_all
+from spendloom.functions.labels import label_text
 from spendloom.functions.sql import all_of, one_of
 from spendloom.operators import cost_shares, resource_matching, tag_catalog, tag_matching
 from spendloom.operators.cloud_lines import CLOUDS, daily_lines
-from spendloom.operators.resource_matching import CLOUD_DAY
+from spendloom.operators.resource_matching import CLOUD_DAY, RESOURCE
 from spendloom.operators.rollups import CLOUD_ON_CLUSTER_ROLLUPS
 from spendloom.operators.source_terms import with_markup
 from spendloom.plans import tables
 from spendloom.plans.cloud_summaries import scoped_lines, store_rollups
-from spendloom.plans.cluster_days import ClusterDays
-from spendloom.plans.shared import for_each, in_parallel, stored
+from spendloom.plans.cluster_days import PODS_AND_LABELS, ClusterDays
+from spendloom.plans.shared import Plan, for_each, in_parallel, stored, stored_for_reuse
 from spendloom.plans.tags import store_catalog
 from spendloom.sources.inputs import Inputs
 from spendloom.sources.scope import EVERYTHING, Scope
@@ -34,30 +35,32 @@ _PAIR = ["cluster_source_id", "provider_type", "cloud_source_id"]
 _CLOUD_NAMES = {"source_id": "cloud_source_id", "resource_id": "resource"}
 
 
-class Attribution:
+class Attribution(Plan):
     """The way from the lines of the scope's cloud sources and days to their shares in clusters.
 
-    A line is compared with every cluster, since several can share it. With a warehouse, the clusters found
-    on each source are merged into its stored map, and pairs known from other days count as well.
-
-    `columns` are the line columns that results will be grouped by. Without `by_tags`, tags and labels are
-    not read, and only the shares by resource are available.
+    A line is compared with every cluster, since several can share it. `columns` are the line columns that
+    results will be grouped by. Without `by_tags`, tags and labels are not read, and only the shares by resource
+    are available. Set `reuse` if several summaries are wanted, and pass `clusters` if other work needs them too.
     """
 
     def __init__(
         self,
         inputs: Inputs,
         scope: Scope = EVERYTHING,
-        providers: Sequence[str] = CLOUDS,
         warehouse: Warehouse | None = None,
+        *,
+        providers: Sequence[str] = CLOUDS,
         columns: Sequence[str] = (),
         by_tags: bool = True,
+        reuse: bool = False,
+        clusters: ClusterDays | None = None,
     ) -> None:
-        self.spark = inputs.spark
+        super().__init__(inputs.spark, reuse)
         self.inputs = inputs
         self.scope = scope
         self.providers = tuple(providers)
-        self.clusters = ClusterDays(inputs, scope.all_sources(), reuse=by_tags)
+        read_twice = (*PODS_AND_LABELS, "volumes") if by_tags else ()
+        self.clusters = clusters or ClusterDays(inputs, scope.all_sources(), warehouse, reuse=read_twice)
         self._warehouse = warehouse
         self._columns = [*columns, "resource_id", "direction", *(["tags_json"] if by_tags else [])]
 
@@ -70,74 +73,99 @@ class Attribution:
 
     @stored
     def names(self) -> DataFrame:
-        pods, volumes = in_parallel(self.spark, lambda: self.clusters.pods("resource_id"), lambda: self.clusters.volumes)
+        """The texts by which a cloud would show each node and volume."""
+        pods, volumes = self.clusters.gather("pod_machines", "volumes")
         return union_all([resource_matching.node_names(pods), resource_matching.volume_names(volumes)])
 
     @stored
     def fragments(self) -> DataFrame:
-        return resource_matching.resource_fragments(*in_parallel(self.spark, lambda: self.billed, lambda: self.names))
-
-    @stored
-    def hosted(self) -> DataFrame:
-        found = resource_matching.hosted_clusters(self.fragments, self.names)
-        return found if self._warehouse is None else _merge_hosted(self._warehouse, found)
+        """The `names` that each billed resource shows."""
+        return resource_matching.resource_fragments(*self.gather("billed", "names"))
 
     @stored
     def matches(self) -> DataFrame:
-        fragments = self.fragments
-        return resource_matching.resource_matches(self.billed, fragments, self.names)
+        """The nodes or volumes that each resource backs, day by day."""
+        return resource_matching.resource_matches(*self.gather("billed", "fragments", "names"))
 
-    def tokens(self) -> DataFrame:
-        return tag_matching.cluster_tokens(*self.clusters.summaries(), self.inputs["cost_sources"])
+    @stored
+    def hosted(self) -> DataFrame:
+        """The clusters on each cloud source. Any day counts: the others come from the stored map, or are read."""
+        if self.scope == EVERYTHING or (self._warehouse and self._warehouse.exists(tables.HOSTED_CLUSTERS)):
+            found = resource_matching.hosted_clusters(*self.gather("fragments", "names"))
+        else:
+            found = find_hosted_clusters(self.inputs)
+        return _merge_hosted(self._warehouse, found) if self._warehouse else found
+
+    @property
+    def offered_tokens(self) -> DataFrame:
+        """The labels and names that each cluster project answers to."""
+        rows = self.clusters.gather("labelled_pods", "labelled_mounts")
+        return tag_matching.cluster_tokens(*rows, self.inputs["cost_sources"])
 
     @stored
-    def asked(self) -> DataFrame:
+    def asked_tokens(self) -> DataFrame:
+        """The labels and names that the tags of the lines ask for."""
         return tag_matching.asked_tokens(self.billed, self.clusters.register)
 
     @stored
-    def targets(self) -> DataFrame:
-        return tag_matching.tag_targets(*in_parallel(self.spark, self.tokens, lambda: self.asked))
+    def tag_targets(self) -> DataFrame:
+        return tag_matching.tag_targets(*self.gather("offered_tokens", "asked_tokens"))
 
+    @property
     def resource_lines(self) -> DataFrame:
-        matches = self.matches
-        return cost_shares.lines_by_resource(self.billed, matches)
+        return cost_shares.lines_by_resource(*self.gather("billed", "matches"))
 
     @stored
     def tag_lines(self) -> DataFrame:
-        matches, targets = in_parallel(self.spark, lambda: self.matches, lambda: self.targets)
-        return cost_shares.lines_by_tags(self.billed, matches, tag_matching.tag_signatures(self.asked, targets))
+        billed, matches, asked, targets = self.gather("billed", "matches", "asked_tokens", "tag_targets")
+        return cost_shares.lines_by_tags(billed, matches, tag_matching.tag_signatures(asked, targets))
+
+    @property
+    def lines(self) -> DataFrame:
+        """The lines that may have shares, each under its one match type and key."""
+        return union_all(self.gather("resource_lines", "tag_lines"))
 
+    @property
+    def lines_with_tags(self) -> DataFrame:
+        return extend(self.clusters.register.with_tag_set(self.lines), tags=label_text("tag_set"))
+
+    @property
     def node_shares(self) -> DataFrame:
-        parts = in_parallel(self.spark, lambda: self.matches, lambda: self.clusters.occupancy)
-        return cost_shares.as_shares("node", cost_shares.node_shares(*parts))
+        matches, occupancy = in_parallel(self.spark, lambda: self.matches, lambda: self.clusters.occupancy)
+        return cost_shares.as_shares("node", cost_shares.node_shares(matches, occupancy))
 
+    @property
     def volume_shares(self) -> DataFrame:
         return cost_shares.as_shares("volume", cost_shares.volume_shares(self.matches, self.clusters.volumes))
 
+    @property
     def network_shares(self) -> DataFrame:
         return cost_shares.as_shares("network", cost_shares.network_shares(self.matches))
 
+    @stored
+    def resource_shares(self) -> DataFrame:
+        return union_all(self.gather("node_shares", "volume_shares", "network_shares"))
+
+    @stored_for_reuse
     def tag_shares(self) -> DataFrame:
-        lines, hosted = in_parallel(self.spark, lambda: self.tag_lines, lambda: self.hosted)
+        lines, targets, hosted = self.gather("tag_lines", "tag_targets", "hosted")
         signatures = aggregate(lines, [*CLOUD_DAY, "match_key AS signature"])
-        return cost_shares.as_shares("tag", tag_matching.tag_shares(signatures, self.targets, hosted))
+        return cost_shares.as_shares("tag", tag_matching.tag_shares(signatures, targets, hosted))
 
-    @stored
+    @property
     def shares(self) -> DataFrame:
-        return union_all(in_parallel(self.spark, self.node_shares, self.volume_shares, self.network_shares, self.tag_shares))
-
-    def lines_and_shares(self) -> tuple[DataFrame, DataFrame]:
-        shares = self.shares
-        return union_all([self.resource_lines(), self.tag_lines]), shares
+        """The fractions of each day, match type and key, which add up to 1."""
+        return union_all(self.gather("resource_shares", "tag_shares"))
 
     def summary(self, keys: Sequence[str], measures: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
         """Attributed amounts per cloud source, cluster, day and `keys`, with the cloud source's markup."""
-        attributed = cost_shares.attribute(*self.lines_and_shares(), keys, measures, greatest)
+        lines, shares = self.gather("lines_with_tags" if "tags" in keys else "lines", "shares")
+        attributed = cost_shares.attribute(lines, shares, keys, measures, greatest)
         return with_markup(attributed, self.inputs["cost_sources"], "cloud_source_id", markup_cost="cost")
 
-    def common_summary(self) -> DataFrame:
+    def common_summary(self, *keys: str) -> DataFrame:
         """The attributed spend in the shape that all clouds share. The plan must carry `COMMON_COLUMNS`."""
-        return self.summary(["namespace", *COMMON_COLUMNS], _COMMON_MEASURES)
+        return self.summary(["namespace", *COMMON_COLUMNS, *keys], _COMMON_MEASURES)
 
     def covers(self, cluster_ids: Sequence[int] | None = None) -> str:
         """The stored rows that this attribution restates, optionally only those of some clusters."""
@@ -145,34 +173,46 @@ class Attribution:
         return all_of([one_of("provider_type", self.providers), self.scope.covers("cloud_source_id"), clusters])
 
 
+def find_hosted_clusters(inputs: Inputs, scope: Scope = EVERYTHING) -> DataFrame:
+    """The clusters whose machines the scope's cloud sources bill. Only the columns with names are read."""
+    resources = aggregate(scoped_lines(inputs, scope).withColumnsRenamed(_CLOUD_NAMES), RESOURCE)
+    pods = ClusterDays(inputs, scope.all_sources(), reuse=False).pod_machines
+    names = resource_matching.node_names(pods).where("kind = 'host'").drop("usage_date").distinct()
+    resources, names = for_each(inputs.spark, materialize, [resources, names])
+    return resource_matching.hosted_clusters(resource_matching.resource_fragments(resources, names), names)
+
+
 def _merge_hosted(warehouse: Warehouse, found: DataFrame) -> DataFrame:
     warehouse.merge(tables.HOSTED_CLUSTERS, found, lambda pairs: aggregate(pairs, _PAIR, **maxima("matched_ids")))
     return warehouse.read(tables.HOSTED_CLUSTERS)
 
 
 def refresh_hosted_clusters(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> DataFrame:
-    """Merge the clusters whose machines the scope's cloud sources bill into the stored map, and return the map."""
-    billed = scoped_lines(inputs, scope).withColumnsRenamed(_CLOUD_NAMES)
-    pods = ClusterDays(inputs, scope.all_sources(), reuse=False).pods("resource_id")
-    resources, names = for_each(
-        inputs.spark,
-        materialize,
-        [
-            aggregate(billed, ["provider_type", "cloud_source_id", "resource"]),
-            resource_matching.node_names(pods).where("kind = 'host'").drop("usage_date").distinct(),
-        ],
-    )
-    found = resource_matching.hosted_clusters(resource_matching.resource_fragments(resources, names), names)
-    return _merge_hosted(warehouse, found)
-
-
-def store_common_summary(attribution: Attribution, warehouse: Warehouse, cluster_ids: Sequence[int] | None = None) -> None:
+    """Merge the clusters found on the scope's cloud sources into the stored map, and return the map.
+
+    The first run reads everything, so that no later one has to look beyond its own days.
+    """
+    unread = scope if warehouse.exists(tables.HOSTED_CLUSTERS) else EVERYTHING
+    return _merge_hosted(warehouse, find_hosted_clusters(inputs, unread))
+
+
+def store_common_summary(
+    attribution: Attribution, warehouse: Warehouse, cluster_ids: Sequence[int] | None = None
+) -> None:
     """Replace the attribution's clouds and days, for all or some clusters, in the table of all clouds."""
     where = attribution.covers(cluster_ids)
     warehouse.replace(tables.ALL_CLOUDS_ON_CLUSTER, attribution.common_summary().where(where), where)
 
 
-def store_attributed_rollups(attribution: Attribution, warehouse: Warehouse, cluster_ids: Sequence[int] | None = None) -> None:
+def store_tagged_summary(attribution: Attribution, warehouse: Warehouse) -> None:
+    """Replace the attribution's clouds and days in the table that tells the attributed spend apart by its tags."""
+    summary = attribution.common_summary("tags", "tag_set")
+    warehouse.replace(tables.TAGGED_CLOUDS_ON_CLUSTER, summary, attribution.covers())
+
+
+def store_attributed_rollups(
+    attribution: Attribution, warehouse: Warehouse, cluster_ids: Sequence[int] | None = None
+) -> None:
     """Replace the attribution's clouds and days, for all or some clusters, in the report tables."""
     store_rollups(warehouse, CLOUD_ON_CLUSTER_ROLLUPS, attribution.common_summary(), attribution.covers(cluster_ids))
 
@@ -183,7 +223,7 @@ def store_attributed_tags(attribution: Attribution, warehouse: Warehouse) -> Non
     The plan must carry the column categories_json.
     """
     register = attribution.clusters.register
-    values = tag_catalog.attributed_values(*attribution.lines_and_shares(), register)
+    values = tag_catalog.attributed_values(*attribution.gather("lines", "shares"), register)
     store_catalog(warehouse, tables.ATTRIBUTED_TAG_VALUES, values, register)
 
 
@@ -192,20 +232,38 @@ def store_attribution(attribution: Attribution, warehouse: Warehouse) -> None:
 
     The plan must carry `ALL_COLUMNS`.
     """
-    keys, where = ["namespace", "match_type", *COMMON_COLUMNS, *_OWN_COLUMNS], attribution.covers()
-    summary = materialize(attribution.summary(keys, _MEASURES, greatest=["currency"]), "attributed")
+    spark, where = attribution.spark, attribution.covers()
+
+    def store_summaries() -> None:
+        keys = ["namespace", "match_type", *COMMON_COLUMNS, *_OWN_COLUMNS]
+        summary = materialize(attribution.summary(keys, _MEASURES, greatest=["currency"]), "attributed")
+
+        def store_cloud(provider: str) -> None:
+            rows = summary.where(one_of("provider_type", [provider]))
+            warehouse.replace(tables.CLOUD_ON_CLUSTER[provider], rows, where)
 
-    def store_cloud(provider: str) -> None:
-        warehouse.replace(tables.CLOUD_ON_CLUSTER[provider], summary.where(one_of("provider_type", [provider])), where)
+        in_parallel(
+            spark,
+            lambda: store_rollups(warehouse, CLOUD_ON_CLUSTER_ROLLUPS, summary, where),
+            lambda: for_each(spark, store_cloud, attribution.providers),
+        )
 
-    in_parallel(
-        attribution.spark,
-        lambda: for_each(attribution.spark, store_cloud, attribution.providers),
-        lambda: store_rollups(warehouse, CLOUD_ON_CLUSTER_ROLLUPS, summary, where),
-        lambda: store_attributed_tags(attribution, warehouse),
-    )
+    in_parallel(spark, store_summaries, lambda: store_attributed_tags(attribution, warehouse))
 
 
 def refresh_cloud_on_cluster(inputs: Inputs, warehouse: Warehouse, provider: str, scope: Scope = EVERYTHING) -> None:
     """Attribute one cloud's sources and days anew: the map of hosted clusters, its table, tags and roll-ups."""
-    store_attribution(Attribution(inputs, scope, [provider], warehouse, ALL_COLUMNS), warehouse)
+    attribution = Attribution(inputs, scope, warehouse, providers=[provider], columns=ALL_COLUMNS, reuse=True)
+    store_attribution(attribution, warehouse)
+
+
+def refresh_all_clouds_on_cluster(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    scope: Scope = EVERYTHING,
+    providers: Sequence[str] = CLOUDS,
+    cluster_ids: Sequence[int] | None = None,
+) -> None:
+    """Replace the days of some or all clouds and clusters in the common table of attributed spend."""
+    attribution = Attribution(inputs, scope, providers=providers, columns=COMMON_COLUMNS)
+    store_common_summary(attribution, warehouse, cluster_ids)

@@ -55,7 +55,11 @@ def _open_manifests(inputs: Inputs, warehouse: Warehouse, scope: Scope) -> DataF
     """
     kept = warehouse.read(tables.BILL_LOADS, f"kept AND {scope.covers_months('billing_month')}")
     current = aggregate(
-        kept, BILL, **maxima("provider_type", "manifest_id"), file_count="count(*)", rejected_files="count_if(status = 'rejected')"
+        kept,
+        BILL,
+        **maxima("provider_type", "manifest_id"),
+        file_count="count(*)",
+        rejected_files="count_if(status = 'rejected')",
     )
     earlier = []
     if warehouse.exists(tables.BILL_MANIFESTS):
@@ -68,7 +72,9 @@ def _open_manifests(inputs: Inputs, warehouse: Warehouse, scope: Scope) -> DataF
         earlier = [project(recorded.join(current, BILL, "semi"), *BILL, **still_due)]
     current = materialize(current, "open-bills")
     days = (
-        project(warehouse.read(table, current.select(*BILL)), *BILL, "usage_date", "line_count", cost=_COST_COLUMNS[cloud])
+        project(
+            warehouse.read(table, current.select(*BILL)), *BILL, "usage_date", "line_count", cost=_COST_COLUMNS[cloud]
+        )
         for cloud, table in tables.DAILY_BILL_LINES.items()
     )
     figures = aggregate(

@@ -33,6 +33,7 @@ _ACCOUNT_MARKUPS = {
 # The markup columns of each stored cloud table, and the cost that each is taken from.
 _MARKUPS = {
     tables.ACCOUNT_COSTS: _ACCOUNT_MARKUPS,
+    tables.AWS_CATEGORIES: {"markup_cost": "unblended_cost"},
     tables.AWS_INSTANCES: {"markup_cost": "unblended_cost"},
     **{
         table: {"markup_cost": "unblended_cost" if cloud == "AWS" else "cost"}
@@ -63,6 +64,13 @@ def refresh_summary(
     warehouse.replace(tables.CLOUD_SUMMARIES[provider], summary, f"{scope.covers()} AND {invoice}")
 
 
+def refresh_aws_categories(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
+    """Replace the scope's days in the AWS summary that also tells cost categories apart."""
+    lines, register = scoped_lines(inputs, scope, ("AWS",)), TagRegister(inputs["tag_keys"])
+    summary = aws_summary(lines, register, inputs["cost_sources"], inputs["org_units"], by_categories=True)
+    warehouse.replace(tables.AWS_CATEGORIES, summary, scope.covers())
+
+
 def store_rollups(warehouse: Warehouse, family: RollupFamily, summary: DataFrame, where: str = "true") -> None:
     """Replace the rows that meet the condition in all roll-ups of a family."""
     warehouse.replace(tables.ROLLUPS[family.name], roll_up(summary.where(where), family), where)
@@ -76,7 +84,9 @@ def refresh_rollups(warehouse: Warehouse, provider: str, scope: Scope = EVERYTHI
 def refresh_instances(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
     """Replace, each as a whole, the months of the EC2 instance table that the scope touches."""
     months = scope.whole_months()
-    instances = aws_instance_months(scoped_lines(inputs, months, ("AWS",)), TagRegister(inputs["tag_keys"]), inputs["cost_sources"])
+    instances = aws_instance_months(
+        scoped_lines(inputs, months, ("AWS",)), TagRegister(inputs["tag_keys"]), inputs["cost_sources"]
+    )
     warehouse.replace(tables.AWS_INSTANCES, instances, months.covers_months())
 
 

@@ -6,45 +6,67 @@ from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import USAGE_MONTH
 from spendloom.functions.frames import extend, union_all
-from spendloom.operators import cluster_usage, topology
+from spendloom.operators import cluster_usage, tag_catalog, topology
+from spendloom.operators.cluster_usage import POD_LABELS, VOLUME_LABELS, with_inherited_labels, with_label_set
 from spendloom.operators.gpus import gpu_days
 from spendloom.operators.source_terms import with_terms
 from spendloom.operators.tag_register import TagRegister
 from spendloom.operators.virtual_machines import machine_versions
 from spendloom.plans import tables
-from spendloom.plans.shared import in_parallel, stored, stored_for_reuse
+from spendloom.plans.shared import Plan, Reuse, once, stored, stored_for_reuse
 from spendloom.sources.inputs import Inputs
 from spendloom.sources.scope import EVERYTHING, Scope
 from spendloom.sources.warehouse import Warehouse
 
+# What a job reads twice if it goes through the pods and the volumes once each.
+PODS_AND_LABELS = ("detailed_pods", "labels")
 
-class ClusterDays:
+
+class ClusterDays(Plan):
     """The scope's cluster readings at daily grain.
 
     With `reuse`, each table is stored when it is first used, so that many results cost few scans. Without it,
     a single result is one lazy plan that reads only the columns it needs.
 
-    Node roles come from `node_roles`, or else from all days of the sources, so that a node's idle capacity
-    is booked the same way whichever days are asked for.
+    A node's role rests on all its days, so that its idle capacity is booked the same way whichever days are
+    asked for. With a warehouse the other days are known from its node dimension; otherwise they are read.
     """
 
     def __init__(
-        self, inputs: Inputs, scope: Scope = EVERYTHING, node_roles: DataFrame | None = None, reuse: bool = True
+        self, inputs: Inputs, scope: Scope = EVERYTHING, warehouse: Warehouse | None = None, reuse: Reuse = True
     ) -> None:
-        self.spark = inputs.spark
+        super().__init__(inputs.spark, reuse)
         self.inputs = inputs.within(scope)
         self.register = TagRegister(inputs["tag_keys"])
-        self.reuse = reuse
-        self._all_days = inputs.within(scope.all_days())
-        self._node_roles = node_roles
+        self._all_inputs = inputs
+        self.scope = scope
+        self._warehouse = warehouse
 
     @stored
-    def _detailed_pods(self) -> DataFrame:
-        return cluster_usage.pod_days(self.inputs["pod_usage"], "pod", "resource_id", "pod_labels")
+    def detailed_pods(self) -> DataFrame:
+        return cluster_usage.pod_days(self.inputs["pod_usage"], "pod", "resource_id", *POD_LABELS)
 
-    def pods(self, *details: str) -> DataFrame:
+    def _pods(self, *details: str) -> DataFrame:
         """Daily pod hours with at least the given details."""
-        return self._detailed_pods if self.reuse else cluster_usage.pod_days(self.inputs["pod_usage"], *details)
+        if self.reuses("detailed_pods"):
+            return self.detailed_pods
+        return cluster_usage.pod_days(self.inputs["pod_usage"], *details)
+
+    @property
+    def project_hours(self) -> DataFrame:
+        return self._pods()
+
+    @property
+    def pod_machines(self) -> DataFrame:
+        return self._pods("resource_id")
+
+    @property
+    def placements(self) -> DataFrame:
+        return self._pods("pod")
+
+    @property
+    def scheduled_pods(self) -> DataFrame:
+        return self._pods("resource_id", *POD_LABELS).where("node IS NOT NULL").drop("pod")
 
     @stored_for_reuse
     def volumes(self) -> DataFrame:
@@ -62,45 +84,60 @@ class ClusterDays:
     def machines(self) -> DataFrame:
         return machine_versions(self.inputs["vm_usage"])
 
+    @once
+    def node_roles(self) -> DataFrame:
+        if self._warehouse:
+            return refresh_nodes(self._all_inputs, self._warehouse, self.scope)
+        return topology.node_topology(_node_evidence(self._all_inputs.within(self.scope.all_days())))
+
     @stored
     def nodes(self) -> DataFrame:
-        roles = self._node_roles
-        if roles is None:
-            roles = topology.node_topology(_node_evidence(self._all_days))
-        days = cluster_usage.with_cluster_capacity(cluster_usage.node_days(self.inputs["pod_usage"]))
-        return with_terms(cluster_usage.with_idle_project(days, roles), self.inputs["cost_sources"], "by_memory")
+        """Each node's day: its capacity, what its pods use of it, and how and where the rest is booked."""
+        days = cluster_usage.with_idle_project(cluster_usage.node_days(self.inputs["pod_usage"]), self.node_roles)
+        return with_terms(days, self.inputs["cost_sources"], "by_memory")
 
     @stored_for_reuse
     def occupancy(self) -> DataFrame:
-        return cluster_usage.node_occupancy(*in_parallel(self.spark, self.pods, lambda: self.nodes))
+        return cluster_usage.node_occupancy(*self.gather("project_hours", "nodes"))
+
+    @property
+    def mounts(self) -> DataFrame:
+        return cluster_usage.mounted_volumes(*self.gather("volumes", "placements"))
 
     @stored_for_reuse
-    def pod_summary(self) -> DataFrame:
-        pods, labels = in_parallel(self.spark, lambda: self.pods("resource_id", "pod_labels"), lambda: self.labels)
-        return cluster_usage.pod_summary(pods, labels, self.register)
+    def labelled_pods(self) -> DataFrame:
+        """Pod hours with their `label_set`. Rows are not merged per set, which sums and listings do not need."""
+        inheriting = with_inherited_labels(*self.gather("scheduled_pods", "labels"))
+        return with_label_set(inheriting, self.register, POD_LABELS)
+
+    @stored_for_reuse
+    def labelled_mounts(self) -> DataFrame:
+        inheriting = with_inherited_labels(*self.gather("mounts", "labels"))
+        return with_label_set(inheriting, self.register, VOLUME_LABELS)
 
     @property
-    def mounts(self) -> DataFrame:
-        return cluster_usage.mounted_volumes(*in_parallel(self.spark, lambda: self.volumes, lambda: self.pods("pod")))
+    def pod_summary(self) -> DataFrame:
+        return cluster_usage.pod_summary(self.labelled_pods)
 
     @stored_for_reuse
     def storage_summary(self) -> DataFrame:
-        mounts, labels = in_parallel(self.spark, lambda: self.mounts, lambda: self.labels)
-        return cluster_usage.storage_summary(mounts, labels, self.register)
+        return cluster_usage.storage_summary(self.labelled_mounts)
 
     @property
     def storage_usage(self) -> DataFrame:
-        """Volume usage per project and node, with labels only if these are at hand anyway."""
-        return self.storage_summary if self.reuse else cluster_usage.shared_among_nodes(self.mounts)
-
-    def summaries(self) -> list[DataFrame]:
-        """The pod summary and the storage summary."""
-        return in_parallel(self.spark, lambda: self.pod_summary, lambda: self.storage_summary)
+        """Volume usage per claim and node, with labels only if these are at hand anyway."""
+        return self.storage_summary if self.reuses("storage_summary") else cluster_usage.storage_usage(self.mounts)
 
+    @property
     def facts(self) -> DataFrame:
         """The usage rows of the cluster fact table."""
-        summaries, nodes = in_parallel(self.spark, self.summaries, lambda: self.nodes)
-        return extend(cluster_usage.usage_facts(*summaries, nodes), usage_month=USAGE_MONTH)
+        rows = cluster_usage.usage_facts(*self.gather("pod_summary", "storage_summary", "nodes"))
+        return extend(rows, usage_month=USAGE_MONTH)
+
+    @property
+    def label_values(self) -> DataFrame:
+        """The rows of the catalog of pod and volume labels."""
+        return tag_catalog.cluster_values(*self.gather("scheduled_pods", "mounts", "labels"), self.register)
 
 
 def _node_evidence(inputs: Inputs) -> DataFrame:
@@ -108,8 +145,12 @@ def _node_evidence(inputs: Inputs) -> DataFrame:
 
 
 def refresh_nodes(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> DataFrame:
-    """Merge what the scope's readings say into the stored node dimension, and return the dimension."""
-    warehouse.merge(tables.NODES, _node_evidence(inputs.within(scope)), topology.combine_evidence)
+    """Merge what the scope's readings say into the stored node dimension, and return the dimension.
+
+    The first run reads everything, so that no later one has to look beyond its own days.
+    """
+    unread = inputs.within(scope) if warehouse.exists(tables.NODES) else inputs
+    warehouse.merge(tables.NODES, _node_evidence(unread), topology.combine_evidence)
     return topology.node_topology(warehouse.read(tables.NODES))
 
 
@@ -120,12 +161,17 @@ def refresh_inventory(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERY
     warehouse.merge(tables.INVENTORY, found, topology.combine_inventory)
 
 
+def store_cluster_usage(clusters: ClusterDays, warehouse: Warehouse) -> None:
+    """Replace the clusters' days among the usage rows of the cluster fact table."""
+    warehouse.replace(tables.CLUSTER_USAGE, clusters.facts, clusters.scope.covers())
+
+
 def refresh_cluster_usage(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
     """Update the node roles, then replace the scope's days among the usage rows of the cluster fact table."""
-    roles = refresh_nodes(inputs, warehouse, scope.all_days())
-    warehouse.replace(tables.CLUSTER_USAGE, ClusterDays(inputs, scope, roles).facts(), scope.covers())
+    store_cluster_usage(ClusterDays(inputs, scope, warehouse, reuse=PODS_AND_LABELS), warehouse)
 
 
 def read_cluster_facts(warehouse: Warehouse) -> DataFrame:
     """The whole cluster fact table: usage rows and, once they are priced, cost rows."""
-    return union_all(warehouse.read(table) for table in (tables.CLUSTER_USAGE, tables.CLUSTER_COSTS) if warehouse.exists(table))
+    parts = filter(warehouse.exists, (tables.CLUSTER_USAGE, tables.CLUSTER_COSTS))
+    return union_all(map(warehouse.read, parts))

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import USAGE_MONTH
 from spendloom.functions.frames import aggregate, amounts, extend, project, union_all
-from spendloom.functions.sql import literal, one_of, total
-from spendloom.operators import distribution, gpus, pricing, rates, virtual_machines
-from spendloom.operators.cluster_usage import PROJECT_DAY
+from spendloom.functions.sql import literal, one_of
+from spendloom.operators import cost_breakdown, distribution, gpus, pricing, rates, virtual_machines
+from spendloom.operators.cluster_usage import PLACE, PROJECT_DAY
 from spendloom.operators.cost_shares import infrastructure_costs
 from spendloom.operators.distribution import GPU_POOL, OVERHEAD_POOLS, UNATTRIBUTED_POOLS
 from spendloom.operators.rollups import CLUSTER_ROLLUPS
@@ -19,21 +19,48 @@ from spendloom.plans import tables
 from spendloom.plans.attribution import Attribution
 from spendloom.plans.cloud_summaries import store_rollups
 from spendloom.plans.cluster_days import ClusterDays
-from spendloom.plans.shared import in_parallel, stored, stored_for_reuse
+from spendloom.plans.shared import Plan, Reuse, in_parallel, once, stored, stored_for_reuse
 from spendloom.sources.inputs import Inputs
 from spendloom.sources.scope import EVERYTHING, Scope
 from spendloom.sources.warehouse import Warehouse
 
 CLOUD_RATE_TYPE = "cloud"
 
-_AMOUNTS = "raw_cost markup_cost infrastructure_cost supplementary_cost gpu_cost distributed_cost data_in_gb data_out_gb".split()
-
-
-class CostModel:
+# The kinds of charge. `CostModel` has the rows of each in its property `<rate type>_costs`.
+CHARGE_RATE_TYPES = (
+    "usage",
+    "label_usage",
+    "node_and_cluster",
+    "node_label",
+    "project_label",
+    "claim",
+    "virtual_machine",
+    "gpu_used",
+    "gpu_idle",
+)
+
+# What the GPU jobs read twice.
+GPU_TABLES = ("gpus", "gpu_idle_costs")
+
+_CHARGE = [*PLACE, "cost_type", "metric", "tag_key", "cost"]
+_AMOUNTS = [
+    "raw_cost",
+    "markup_cost",
+    "infrastructure_cost",
+    "supplementary_cost",
+    "gpu_cost",
+    "distributed_cost",
+    "data_in_gb",
+    "data_out_gb",
+]
+
+
+class CostModel(Plan):
     """Every cost of the scope's clusters and days. Each day is priced by the list in force for its month.
 
-    Turn `reuse` off when only a single charge is wanted; see `ClusterDays`. `line_columns` go to the
-    `attribution`, for callers that also summarize it.
+    Cloud spend can only be attributed with all clusters in view, so by default pricing shares the daily tables of
+    all clusters with the attribution. Turn `reuse` off, or name tables, when only a single charge is wanted.
+    `line_columns` go to the `attribution`, for callers that also summarize it.
     """
 
     def __init__(
@@ -41,123 +68,148 @@ class CostModel:
         inputs: Inputs,
         scope: Scope = EVERYTHING,
         warehouse: Warehouse | None = None,
-        reuse: bool = True,
+        reuse: Reuse = True,
         line_columns: Sequence[str] = (),
     ) -> None:
-        self.spark = inputs.spark
+        super().__init__(inputs.spark, reuse)
         self.inputs = inputs
         self.scope = scope
-        self.reuse = reuse
-        self.attribution = Attribution(inputs, scope.all_sources(), warehouse=warehouse, columns=line_columns)
-        same_days = reuse and scope.source_ids is None
-        self.clusters = self.attribution.clusters if same_days else ClusterDays(inputs, scope, reuse=reuse)
+        is_shared = reuse is True
+        self.clusters = ClusterDays(inputs, scope.all_sources() if is_shared else scope, warehouse, reuse)
+        self.attribution = Attribution(
+            inputs,
+            scope.all_sources(),
+            warehouse,
+            columns=line_columns,
+            reuse=bool(line_columns),
+            clusters=self.clusters if is_shared else None,
+        )
 
     @stored_for_reuse
     def card(self) -> DataFrame:
+        """The rates of the scope's sources. Other clusters have none, and so get no charges."""
         return rates.rate_card(rates.rate_periods(self.inputs["cost_sources"].where(self.scope.covers_source())))
 
     def _with_card(self, *daily_tables: str) -> list[DataFrame]:
         """The named tables of `ClusterDays`, followed by the rate card."""
-        steps = [lambda name=name: getattr(self.clusters, name) for name in daily_tables]
-        return in_parallel(self.spark, *steps, lambda: self.card)
+        days, card = in_parallel(self.spark, lambda: self.clusters.gather(*daily_tables), lambda: self.card)
+        return [*days, card]
 
+    @property
     def usage_costs(self) -> DataFrame:
         return pricing.usage_costs(*self._with_card("occupancy", "storage_usage"))
 
+    @property
     def label_usage_costs(self) -> DataFrame:
-        return pricing.label_usage_costs(*self._with_card("pod_summary", "storage_summary"))
+        return pricing.label_usage_charges(*self._with_card("labelled_pods", "storage_summary"))
 
+    @property
     def node_and_cluster_costs(self) -> DataFrame:
-        return pricing.node_and_cluster_costs(*self._with_card("occupancy"))
+        return pricing.node_and_cluster_costs(*self._with_card("occupancy", "nodes"))
 
+    @property
     def node_label_costs(self) -> DataFrame:
-        return pricing.node_label_costs(*self._with_card("pod_summary", "nodes"))
+        return pricing.node_label_costs(*self._with_card("labelled_pods", "nodes"))
 
+    @property
     def project_label_costs(self) -> DataFrame:
-        labels, card = self._with_card("labels")
-        return pricing.project_label_costs(labels, self.clusters.pods(), card)
+        return pricing.project_label_costs(*self._with_card("labels", "project_hours"))
 
+    @once
     def claim_costs(self) -> DataFrame:
         return pricing.claim_costs(*self._with_card("storage_summary"))
 
-    def machine_costs(self) -> DataFrame:
-        return virtual_machines.machine_costs(*self._with_card("machines", "pod_summary"))
+    @once
+    def virtual_machine_costs(self) -> DataFrame:
+        return virtual_machines.machine_costs(*self._with_card("machines", "labelled_pods"))
 
-    def used_gpu_costs(self) -> DataFrame:
+    @property
+    def gpu_used_costs(self) -> DataFrame:
         return gpus.used_costs(*self._with_card("gpus"))
 
     @stored_for_reuse
-    def idle_gpu_costs(self) -> DataFrame:
+    def gpu_idle_costs(self) -> DataFrame:
         days, labels, card = self._with_card("gpus", "labels")
         return gpus.idle_costs(days, labels, self.clusters.inputs["cluster_labels"], card)
 
+    @property
+    def charges(self) -> DataFrame:
+        """All charges of the price lists, with the kind of charge as rate type."""
+        kinds = self.gather(*(f"{rate_type}_costs" for rate_type in CHARGE_RATE_TYPES))
+
+        def narrow(rate_type: str, costs: DataFrame) -> DataFrame:
+            return project(costs, *(name for name in _CHARGE if name in costs.columns), rate_type=literal(rate_type))
+
+        return union_all(map(narrow, CHARGE_RATE_TYPES, kinds))
+
     @stored
     def priced(self) -> DataFrame:
-        """The fact rows of all charges of the price lists, with the kind of charge as rate type."""
-        charges = {
-            "usage": self.usage_costs,
-            "label_usage": self.label_usage_costs,
-            "node_and_cluster": self.node_and_cluster_costs,
-            "node_label": self.node_label_costs,
-            "project_label": self.project_label_costs,
-            "claim": lambda: extend(self.claim_costs(), node="string(NULL)"),
-            "virtual_machine": self.machine_costs,
-            "gpu_used": self.used_gpu_costs,
-            "gpu_idle": lambda: self.idle_gpu_costs,
-        }
-        rows = union_all(
-            project(costs, *PROJECT_DAY, "node", "cost_type", "cost", rate_type=literal(rate_type))
-            for rate_type, costs in zip(charges, in_parallel(self.spark, *charges.values()))
-        )
-        by_place = aggregate(
-            rows,
-            [*PROJECT_DAY, "node", "rate_type"],
-            infrastructure_cost=total("IF(cost_type = 'Infrastructure', cost, 0D)"),
-            supplementary_cost=total("IF(cost_type = 'Supplementary', cost, 0D)"),
-        )
+        """The fact rows of the `charges`."""
+        by_place = aggregate(self.charges, [*PLACE, "rate_type"], **pricing.COST_BY_TYPE)
         gpu_cost = "IF(startswith(rate_type, 'gpu_'), infrastructure_cost + supplementary_cost, 0D)"
         return _fact_rows(extend(by_place, gpu_cost=gpu_cost), "cost")
 
     @stored
     def cloud(self) -> DataFrame:
         """The fact rows of attributed cloud spend."""
-        costs = infrastructure_costs(*self.attribution.lines_and_shares(), self.inputs["cost_sources"])
-        return _fact_rows(extend(costs.where(self.scope.covers_source()), rate_type=literal(CLOUD_RATE_TYPE)), "cost")
+        costs = infrastructure_costs(*self.attribution.gather("lines", "shares"), self.inputs["cost_sources"])
+        return _fact_rows(extend(self._in_scope(costs), rate_type=literal(CLOUD_RATE_TYPE)), "cost")
 
+    @property
     def costs(self) -> DataFrame:
         """All cost rows, before any distribution."""
-        return union_all(in_parallel(self.spark, lambda: self.cloud, lambda: self.priced))
+        return union_all(self.gather("cloud", "priced"))
 
+    @property
     def distributed_overhead(self) -> DataFrame:
         """Platform and idle worker cost moved to user projects. GPU cost has a distribution of its own."""
-        return self._distribute(extend(self.costs(), cost="total_cost - gpu_cost"), OVERHEAD_POOLS)
+        return self._distribute(extend(self.costs, cost="total_cost - gpu_cost"), OVERHEAD_POOLS)
 
+    @property
     def distributed_unattributed(self) -> DataFrame:
         """Unclaimed cloud disks and node traffic moved to user projects."""
         return self._distribute(extend(self.cloud, cost="total_cost"), UNATTRIBUTED_POOLS)
 
     def distributed_gpus(self, as_of: date) -> DataFrame:
         """Idle GPU cost of finished months moved to the projects that used the GPUs."""
-        return _fact_rows(distribution.distribute_idle_gpus(self.idle_gpu_costs, self.clusters.gpus, as_of), "distributed")
+        moved = distribution.distribute_idle_gpus(self.gpu_idle_costs, self.clusters.gpus, as_of)
+        return _fact_rows(moved, "distributed")
+
+    def distributed(self, as_of: date) -> DataFrame:
+        by_usage = self.gather("distributed_overhead", "distributed_unattributed")
+        return union_all([*by_usage, self.distributed_gpus(as_of)])
 
     def facts(self, as_of: date) -> DataFrame:
         """The cost rows, and the distribution rows that follow from them."""
-        return union_all([self.costs(), self.distributed_overhead(), self.distributed_unattributed(), self.distributed_gpus(as_of)])
+        return union_all([self.costs, self.distributed(as_of)])
+
+    def costs_by_rate(self, as_of: date) -> DataFrame:
+        distributed = self.distributed(as_of)
+        return cost_breakdown.costs_by_rate(self.charges, self.cloud, distributed)
 
+    @property
+    def costs_by_labels(self) -> DataFrame:
+        costs = self.costs
+        pods, storage, card = self._with_card("labelled_pods", "storage_summary")
+        return cost_breakdown.costs_by_labels(costs, pods, storage, card, self.inputs["cost_sources"])
+
+    @property
+    def gpu_devices(self) -> DataFrame:
+        return self._in_scope(gpus.device_days(*self._with_card("gpus")))
+
+    @property
     def machine_totals(self) -> DataFrame:
-        overhead = self.distributed_overhead()
-        return virtual_machines.machine_totals(
-            self.clusters.machines,
-            self.clusters.pod_summary,
-            self.inputs["cost_sources"],
-            self.card,
-            self.machine_costs(),
-            self.claim_costs(),
-            overhead,
-        )
+        own, claims, overhead = self.gather("virtual_machine_costs", "claim_costs", "distributed_overhead")
+        machines, pods, card = self._with_card("machines", "labelled_pods")
+        sources = self.inputs["cost_sources"]
+        return self._in_scope(virtual_machines.machine_totals(machines, pods, sources, card, own, claims, overhead))
+
+    def _in_scope(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.scope.covers_source())
 
     def _distribute(self, costs: DataFrame, pools: dict[str, str]) -> DataFrame:
-        moved = distribution.distribute_by_usage(costs, pools, self.clusters.pods(), self.inputs["cost_sources"])
+        users = self._in_scope(self.clusters.project_hours)
+        moved = distribution.distribute_by_usage(costs, pools, users, self.inputs["cost_sources"])
         return _fact_rows(moved, "distributed")
 
 
@@ -183,43 +235,55 @@ def store_cost_rows(warehouse: Warehouse, scope: Scope, rate_types: Iterable[str
 
 def refresh_infrastructure_costs(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
     """Write the attributed cloud spend of the scope's clusters and days into the fact table."""
-    store_cost_rows(warehouse, scope, [CLOUD_RATE_TYPE], CostModel(inputs, scope, warehouse).cloud)
+    store_cost_rows(warehouse, scope, [CLOUD_RATE_TYPE], CostModel(inputs, scope, warehouse, reuse=False).cloud)
 
 
 def distribute_overhead(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
     """Replace the platform and worker distribution rows of the scope's clusters and days."""
-    store_cost_rows(warehouse, scope, OVERHEAD_POOLS, CostModel(inputs, scope, warehouse).distributed_overhead())
+    store_cost_rows(warehouse, scope, OVERHEAD_POOLS, CostModel(inputs, scope, warehouse).distributed_overhead)
 
 
 def distribute_unattributed(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
     """Replace the storage and network distribution rows of the scope's clusters and days."""
-    store_cost_rows(warehouse, scope, UNATTRIBUTED_POOLS, CostModel(inputs, scope, warehouse).distributed_unattributed())
+    model = CostModel(inputs, scope, warehouse, reuse=False)
+    store_cost_rows(warehouse, scope, UNATTRIBUTED_POOLS, model.distributed_unattributed)
 
 
 def distribute_gpus(inputs: Inputs, warehouse: Warehouse, as_of: date, scope: Scope = EVERYTHING) -> None:
     """Replace the GPU distribution rows of the scope's clusters and days, as is due once a month has ended."""
-    store_cost_rows(warehouse, scope, [GPU_POOL], CostModel(inputs, scope).distributed_gpus(as_of))
+    store_cost_rows(warehouse, scope, [GPU_POOL], CostModel(inputs, scope, reuse=GPU_TABLES).distributed_gpus(as_of))
 
 
 def store_cluster_rollups(model: CostModel, warehouse: Warehouse) -> None:
     """Replace the model's clusters and days in the cluster report tables."""
-    store_rollups(warehouse, CLUSTER_ROLLUPS, union_all([model.costs(), model.clusters.facts()]), model.scope.covers())
+    store_rollups(warehouse, CLUSTER_ROLLUPS, union_all([model.costs, model.clusters.facts]), model.scope.covers())
 
 
 def store_gpu_devices(model: CostModel, warehouse: Warehouse) -> None:
     """Replace the model's clusters and days in the GPU report table."""
-    warehouse.replace(tables.GPU_DEVICES, gpus.device_days(model.clusters.gpus, model.card), model.scope.covers())
+    warehouse.replace(tables.GPU_DEVICES, model.gpu_devices, model.scope.covers())
 
 
-def store_costs(model: CostModel, warehouse: Warehouse, as_of: date) -> None:
-    """Replace the model's clusters and days among the fact table's cost rows and in the report tables.
+def store_label_costs(model: CostModel, warehouse: Warehouse) -> None:
+    """Replace the model's clusters and days in the table that tells their cost apart by labels."""
+    rows = extend(model.costs_by_labels, row_kind="'cost'")
+    warehouse.replace(tables.CLUSTER_LABEL_COSTS, rows, model.scope.covers())
+
+
+def store_cost_facts(model: CostModel, warehouse: Warehouse, as_of: date) -> None:
+    """Replace the model's clusters and days among the fact table's cost and distribution rows.
 
     The rows of all rate types are replaced in one write, so no reader sees new costs beside an old distribution,
     and rates that were withdrawn leave nothing behind.
     """
+    warehouse.replace(tables.CLUSTER_COSTS, model.facts(as_of), model.scope.covers())
+
+
+def store_costs(model: CostModel, warehouse: Warehouse, as_of: date) -> None:
+    """Replace the model's clusters and days in the fact table and in the report tables."""
     in_parallel(
         model.spark,
-        lambda: warehouse.replace(tables.CLUSTER_COSTS, model.facts(as_of), model.scope.covers()),
+        lambda: store_cost_facts(model, warehouse, as_of),
         lambda: store_cluster_rollups(model, warehouse),
         lambda: store_gpu_devices(model, warehouse),
     )
@@ -232,7 +296,7 @@ def apply_cost_model(inputs: Inputs, warehouse: Warehouse, as_of: date, scope: S
 
 def store_machine_totals(model: CostModel, warehouse: Warehouse) -> None:
     """Replace the model's clusters and months, which must be whole, in the virtual machine summary."""
-    warehouse.replace(tables.VIRTUAL_MACHINES, model.machine_totals(), model.scope.covers_months())
+    warehouse.replace(tables.VIRTUAL_MACHINES, model.machine_totals, model.scope.covers_months())
 
 
 def refresh_machine_costs(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:

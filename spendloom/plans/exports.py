@@ -21,9 +21,13 @@ from spendloom.sources.scratch import materialize
 from spendloom.sources.warehouse import Table, Warehouse
 
 VENDOR_SPEND = csv_export("vendor_spend", ("provider_type", "source_id", "usage_month", "usage_date"))
-LINE_EXPORTS = {name: csv_export(f"lines/{name}", ("source_id", "usage_month", "usage_date"), compression="gzip") for name in LINE_TABLES}
+LINE_EXPORTS = {
+    name: csv_export(f"lines/{name}", ("source_id", "usage_month", "usage_date"), compression="gzip")
+    for name in LINE_TABLES
+}
 SANITIZED_REPORTS = {
-    name: Table(f"exports/sanitized/{name}", ("usage_month",)) for name in ("pod_usage", "storage_usage", "vm_usage", "gpu_usage")
+    name: Table(f"exports/sanitized/{name}", ("usage_month",))
+    for name in ("pod_usage", "storage_usage", "vm_usage", "gpu_usage")
 }
 
 
@@ -42,7 +46,7 @@ def export_vendor_spend(
     """Write the vendor's lines as CSV per source and day, in place of those days' earlier files."""
     scoped = inputs.within(scope, CLOUD_TABLES.values())
     lines = union_all(vendor_lines(cloud, scoped[CLOUD_TABLES[cloud]], vendor, as_of) for cloud in providers)
-    warehouse.overwrite(VENDOR_SPEND, lines)
+    warehouse.overwrite(VENDOR_SPEND, materialize(lines, "vendor-lines"))
 
 
 def export_lines(inputs: Inputs, warehouse: Warehouse, names: Sequence[str], scope: Scope = EVERYTHING) -> None:
@@ -56,7 +60,9 @@ def export_lines(inputs: Inputs, warehouse: Warehouse, names: Sequence[str], sco
     for_each(inputs.spark, export, names)
 
 
-def validate_cluster_text(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING, strict: bool = False) -> DataFrame:
+def validate_cluster_text(
+    inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING, strict: bool = False
+) -> DataFrame:
     """Deliver all cluster rows in the scope with their names sanitized, and return the issues found.
 
     With `strict`, an issue raises `InvalidTextError` before anything is written.

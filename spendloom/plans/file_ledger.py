@@ -51,7 +51,9 @@ class FileLedger:
 
 
 def bill_ledger(table: Table, is_rejected: str = "false") -> FileLedger:
-    return FileLedger(table, deliveries.BILL, deliveries.describe_cloud_files, deliveries.keep_newest_bills, is_rejected)
+    return FileLedger(
+        table, deliveries.BILL, deliveries.describe_cloud_files, deliveries.keep_newest_bills, is_rejected
+    )
 
 
 def cluster_report_ledger(table: Table) -> FileLedger:

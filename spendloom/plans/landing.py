@@ -37,7 +37,13 @@ def pending_records(review: DataFrame, files: DataFrame, provider: str) -> DataF
 
 
 def _store_lines(
-    warehouse: Warehouse, hourly: Table, daily: Table, time: str, lines: DataFrame, periods: DataFrame, review: DataFrame
+    warehouse: Warehouse,
+    hourly: Table,
+    daily: Table,
+    time: str,
+    lines: DataFrame,
+    periods: DataFrame,
+    review: DataFrame,
 ) -> None:
     """Bring the changed periods of both tables to the rows of their loaded files plus the new `lines`."""
     current, outdated = lines, "false"
@@ -57,7 +63,9 @@ def _record(warehouse: Warehouse, ledger: FileLedger, review: DataFrame, counts:
     ledger.record(warehouse, review.drop(*counts.columns[1:]).join(counts, "file_id", "left").fillna(0, counts.columns))
 
 
-def land_bills(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING, providers: Sequence[str] = CLOUDS) -> None:
+def land_bills(
+    inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING, providers: Sequence[str] = CLOUDS
+) -> None:
     """Load the current files of the cloud bills whose month is in the scope.
 
     Files that lack a required column are rejected. The ledger reports them, and each file's skipped records.
@@ -69,7 +77,9 @@ def land_bills(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING,
     def land(provider: str) -> DataFrame:
         records = materialize(pending_records(review, files, provider), "records")
         hourly, daily = tables.BILL_LINES[provider], tables.DAILY_BILL_LINES[provider]
-        _store_lines(warehouse, hourly, daily, TIME_COLUMNS[CLOUD_TABLES[provider]], landed_lines(records), periods, review)
+        _store_lines(
+            warehouse, hourly, daily, TIME_COLUMNS[CLOUD_TABLES[provider]], landed_lines(records), periods, review
+        )
         return record_counts(records)
 
     _record(warehouse, BILL_LEDGER, review, union_all(for_each(inputs.spark, land, providers)))
@@ -84,9 +94,10 @@ def land_cluster_reports(inputs: Inputs, warehouse: Warehouse, scope: Scope = EV
     files = inputs["report_files"].where(in_scope)
     review = REPORT_LEDGER.review(warehouse, files)
     records = materialize(pending_records(review, files, "Cluster"), "records")
+    changed = REPORT_LEDGER.changed_periods(review)
 
     def land(report_type: str) -> None:
-        periods = REPORT_LEDGER.changed_periods(review).where(f"report_type = {literal(report_type)}").drop("report_type")
+        periods = changed.where(f"report_type = {literal(report_type)}").drop("report_type")
         hourly, daily = tables.REPORT_LINES[report_type], tables.DAILY_REPORT_LINES[report_type]
         _store_lines(warehouse, hourly, daily, "interval_start", cluster_lines(records, report_type), periods, review)
 

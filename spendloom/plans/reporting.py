@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,108 +12,30 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import USAGE_MONTH, month_start
 from spendloom.functions.frames import aggregate, extend, project, totals
 from spendloom.functions.sql import identifier, literal
+from spendloom.operators.forecast import forecast, history
 from spendloom.operators.projects import CLASSIFICATION, CostGroupRule, cost_group
 from spendloom.operators.reports.deltas import beside_previous, with_delta
 from spendloom.operators.reports.presentation import currency_rates, with_grand_total
 from spendloom.operators.reports.ranking import ranked
-from spendloom.operators.reports.selection import TAG_PREFIX, Access, Match, Period, group_label, select_rows
-from spendloom.operators.rollups import CLOUD_ON_CLUSTER_ROLLUPS, CLUSTER_ROLLUPS, Rollup, RollupFamily
+from spendloom.operators.reports.selection import Access, Match, Period, field_columns, group_label, select_rows
+from spendloom.operators.rollups import Rollup
 from spendloom.operators.source_terms import with_terms
 from spendloom.plans import tables
-from spendloom.plans.cloud_summaries import CLOUD_ROLLUPS
+from spendloom.plans.report_types import AWS_COST_TYPES, REPORT_TYPES, ReportType
 from spendloom.sources.warehouse import Table, Warehouse
 
-AWS_COST_TYPES = ("unblended_cost", "blended_cost", "savingsplan_cost", "amortized_cost")
-
-# Fields that are worked out from the namespace rather than stored.
+# Fields that are not stored, but worked out from the namespace or looked up in the register of sources.
 _PROJECT_FIELDS = ("cost_group", "classification")
-
-
-@dataclass(frozen=True)
-class ReportType:
-    """Where a kind of report is read from, and its measures. The first measure is the one to order by.
-
-    `money` is in the source's currency and may use `markup` and, for AWS, the requested `{cost_type}`.
-    """
-
-    details: Table
-    family: RollupFamily | None = None
-    subject: str | None = None
-    money: Mapping[str, str] = field(default_factory=dict)
-    quantities: Mapping[str, str] = field(default_factory=dict)
-    source: str = "source_id"
-    is_monthly: bool = False
-
-
-_USAGE = {"usage_amount": "usage_amount"}
-
-
-def _cloud_money(cost: str, credit: str) -> dict[str, str]:
-    return {"total_cost": f"{cost} * (1 + markup) + {credit}", "raw_cost": cost, "markup_cost": f"{cost} * markup"}
-
-
-def _cloud_types(
-    details: Table, family: RollupFamily, cost: str, credit: str, source: str = "source_id"
-) -> dict[str, ReportType]:
-    money = _cloud_money(cost, credit)
-    with_usage = {"instance_types": "compute", "storage": "storage", "network": "network", "database": "database"}
-    return {
-        "costs": ReportType(details, family, "cost", money, source=source),
-        **{name: ReportType(details, family, subject, money, _USAGE, source) for name, subject in with_usage.items()},
-    }
-
-
-def _as_stored(*columns: str) -> dict[str, str]:
-    return {column: column for column in columns}
-
-
-def _pod_type(resource: str) -> ReportType:
-    hours = {f"{kind}_hours": f"{resource}_{kind}_hours" for kind in ("usage", "request", "limit")}
-    return ReportType(tables.CLUSTER_USAGE, CLUSTER_ROLLUPS, "pod", quantities=hours)
-
-
-_CLUSTER_COSTS = _as_stored("total_cost", "raw_cost", "markup_cost", "infrastructure_cost", "supplementary_cost")
-
-REPORT_TYPES: Mapping[str, Mapping[str, ReportType]] = {
-    "AWS": {
-        **_cloud_types(tables.CLOUD_SUMMARIES["AWS"], CLOUD_ROLLUPS["AWS"], "{cost_type}", "0"),
-        "instances": ReportType(
-            tables.AWS_INSTANCES, money=_cloud_money("{cost_type}", "0"), quantities=_USAGE, is_monthly=True
-        ),
-    },
-    "Azure": _cloud_types(tables.CLOUD_SUMMARIES["Azure"], CLOUD_ROLLUPS["Azure"], "cost", "0"),
-    "GCP": _cloud_types(tables.CLOUD_SUMMARIES["GCP"], CLOUD_ROLLUPS["GCP"], "cost", "credit_amount"),
-    "CloudOnCluster": _cloud_types(tables.ALL_CLOUDS_ON_CLUSTER, CLOUD_ON_CLUSTER_ROLLUPS, "cost", "credit_amount", "cloud_source_id"),
-    "Cluster": {
-        "costs": ReportType(tables.CLUSTER_COSTS, CLUSTER_ROLLUPS, "cost", _CLUSTER_COSTS),
-        "distributed_costs": ReportType(
-            tables.CLUSTER_COSTS,
-            money={**_CLUSTER_COSTS, "total_cost": "total_cost + distributed_cost", "distributed_cost": "distributed_cost"},
-        ),
-        "cpu": _pod_type("cpu"),
-        "memory": _pod_type("memory"),
-        "volumes": ReportType(
-            tables.CLUSTER_USAGE,
-            CLUSTER_ROLLUPS,
-            "volume",
-            quantities=_as_stored("usage_gib_months", "request_gib_months", "capacity_gib_months"),
-        ),
-        "network": ReportType(tables.CLUSTER_COSTS, CLUSTER_ROLLUPS, "network", quantities=_as_stored("data_out_gb", "data_in_gb")),
-        "gpus": ReportType(tables.GPU_DEVICES, money={"total_cost": "cost"}, quantities=_as_stored("uptime_hours")),
-        "virtual_machines": ReportType(
-            tables.VIRTUAL_MACHINES,
-            money=_as_stored("total_cost", "machine_cost", "overhead_cost", "usage_cost", "storage_cost"),
-            is_monthly=True,
-        ),
-    },
-}
+_SOURCE_FIELDS = ("source_name", "cluster_id")
 
 
 @dataclass(frozen=True)
 class ReportRequest:
     """A question about cost or usage.
 
-    Fields are columns of the report type's table, `tag:KEY`, or for clusters `cost_group` and `classification`.
+    Fields are columns of the report type's table, `tag:KEY`, `category:KEY` for AWS, the `cost_group` and
+    `classification` of a namespace, and the `source_name` and `cluster_id` of the source or hosted cluster.
+
     `order_by` names a measure or a grouped field. `limit` keeps the leading groups and adds the rest up as
     'Others'; with `offset` it gives a page instead. `delta` names a measure to compare with the previous period,
     or with the measure `delta_against` of the same row. `with_total` adds a last row that sums all others.
@@ -158,11 +81,27 @@ class ReportRequest:
     def measures(self) -> list[str]:
         return [*self.kind.money, *self.kind.quantities]
 
+    @property
+    def columns(self) -> set[str]:
+        """The columns that the request groups or selects by."""
+        fields = [*self.group_by, *self.filters, *self.exclusions, *self.access]
+        return {column for name in fields for column in field_columns(name)}
+
+    @property
+    def named_source(self) -> str:
+        return "cluster_source_id" if self.provider == "CloudOnCluster" else "source_id"
+
     @property
     def stored_fields(self) -> set[str]:
         """What a table must have to answer the request."""
-        fields = {*self.group_by, *self.filters, *self.exclusions, *self.access}
-        return {"namespace" if name in _PROJECT_FIELDS else "tag_set" if name.startswith(TAG_PREFIX) else name for name in fields}
+        origins = {**dict.fromkeys(_PROJECT_FIELDS, "namespace"), **dict.fromkeys(_SOURCE_FIELDS, self.named_source)}
+        return {origins.get(column, column) for column in self.columns}
+
+    @property
+    def details(self) -> Table:
+        """The table that answers the request if no roll-up does."""
+        finer = (table for column, table in self.kind.finer.items() if column in self.columns)
+        return next(finer, self.kind.details)
 
     @property
     def rollup(self) -> Rollup | None:
@@ -172,7 +111,7 @@ class ReportRequest:
     @property
     def table(self) -> Table:
         """The table that answers the request at the least cost."""
-        return tables.ROLLUPS[self.kind.family.name] if self.rollup else self.kind.details
+        return tables.ROLLUPS[self.kind.family.name] if self.rollup else self.details
 
     @property
     def looks_back(self) -> bool:
@@ -189,7 +128,7 @@ def choose_table(request: ReportRequest, warehouse: Warehouse) -> tuple[Table, s
     kind = request.kind
     if request.rollup and warehouse.exists(request.table):
         return request.table, f"rollup_name = {literal(request.rollup.name)}"
-    return kind.details, kind.family.subject(kind.subject).where if kind.family else "true"
+    return request.details, kind.family.subject(kind.subject).where if kind.family else "true"
 
 
 def answer(request: ReportRequest, warehouse: Warehouse, cost_sources: DataFrame) -> DataFrame:
@@ -217,17 +156,31 @@ def answer(request: ReportRequest, warehouse: Warehouse, cost_sources: DataFrame
         report, extras = with_grand_total(report, measures), [*extras, "is_total"]
 
     named = (f"{group} AS {identifier(name)}" for group, name in zip(groups, request.group_by))
-    report = project(report.orderBy(F.asc_nulls_last("period_start"), *order), "period_start", *named, *extras, *measures)
+    report = project(
+        report.orderBy(F.asc_nulls_last("period_start"), *order), "period_start", *named, *extras, *measures
+    )
     return with_delta(report, request.delta) if request.delta else report
 
 
+def answer_forecast(request: ReportRequest, warehouse: Warehouse, cost_sources: DataFrame, today: date) -> DataFrame:
+    """The request's first measure per group, under its filters and access lists, forecast to the month's end."""
+    past = history(today)
+    plain = {"limit": None, "offset": None, "delta": None, "delta_against": None, "with_total": False}
+    daily = replace(request, period=Period(past.start, past.end), resolution="daily", **plain)
+    series = [identifier(name) for name in request.group_by]
+    days = project(answer(daily, warehouse, cost_sources), *series, usage_date="period_start", cost=daily.measures[0])
+    return forecast(days, series, today)
+
+
 def _days(request: ReportRequest) -> Period:
     """The request's period; a monthly table dates its rows on the month's first day."""
     period = request.period
     return Period(month_start(period.start), period.end) if request.kind.is_monthly else period
 
 
-def _measured_rows(request: ReportRequest, warehouse: Warehouse, cost_sources: DataFrame, groups: list[str]) -> DataFrame:
+def _measured_rows(
+    request: ReportRequest, warehouse: Warehouse, cost_sources: DataFrame, groups: list[str]
+) -> DataFrame:
     """The rows that the request covers, reduced to their day, group labels and measures in the display currency."""
     kind = request.kind
     rows = warehouse.read(*choose_table(request, warehouse)).withColumnRenamed("label_set", "tag_set")
@@ -237,11 +190,16 @@ def _measured_rows(request: ReportRequest, warehouse: Warehouse, cost_sources: D
         rows = extend(rows, usage_date="usage_month")
     if "namespace" in request.stored_fields:
         rows = extend(rows, cost_group=cost_group(request.cost_groups), classification=CLASSIFICATION)
+    if not request.columns.isdisjoint(_SOURCE_FIELDS):
+        names = project(cost_sources, *_SOURCE_FIELDS, **{request.named_source: "source_id"})
+        rows = rows.join(names, request.named_source, "left")
     days = _days(request).scope_with_previous if request.looks_back else _days(request).scope
     rows = select_rows(rows.where(days.covers()), request.filters, request.exclusions, request.access)
 
     rate = literal(_display_rate(cost_sources, request.currency))
-    money = {name: f"({sql.format(cost_type=request.cost_type)}) / per_dollar * {rate}" for name, sql in kind.money.items()}
+    money = {
+        name: f"({sql.format(cost_type=request.cost_type)}) / per_dollar * {rate}" for name, sql in kind.money.items()
+    }
     labels = {group: group_label(name) for group, name in zip(groups, request.group_by)}
     priced = with_terms(rows, cost_sources, "markup", "per_dollar", source=kind.source) if money else rows
     return project(priced, "usage_date", **labels, **money, **kind.quantities)

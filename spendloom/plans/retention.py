@@ -41,7 +41,9 @@ def store_copies(inputs: Inputs, warehouse: Warehouse, names: Iterable[str]) ->
     for_each(inputs.spark, copy, names)
 
 
-def remove_expired(warehouse: Warehouse, as_of: date, months_to_keep: int = MONTHS_TO_KEEP, simulate: bool = False) -> DataFrame:
+def remove_expired(
+    warehouse: Warehouse, as_of: date, months_to_keep: int = MONTHS_TO_KEEP, simulate: bool = False
+) -> DataFrame:
     """Drop from every monthly table what is older than `months_to_keep` months before that of `as_of`.
 
     Returns per table, source and stored_month the rows_before, whether they are `removed`, and the rows_left.
@@ -103,4 +105,6 @@ def _remove(
         return extend(before, rows_left="rows_before")
     for_each(warehouse.spark, lambda table: warehouse.delete(table, conditions[table]), conditions)
     counts = union_all([before, census("rows_left")])
-    return aggregate(counts, before.columns[:-1], rows_before="sum(rows_before)", rows_left="coalesce(sum(rows_left), 0)")
+    return aggregate(
+        counts, before.columns[:-1], rows_before="sum(rows_before)", rows_left="coalesce(sum(rows_left), 0)"
+    )

@@ -17,8 +17,8 @@ from spendloom.sources.warehouse import Table
 ALL: list[Table] = []
 
 
-def _table(name: str, *partition_by: str) -> Table:
-    ALL.append(Table(name, partition_by))
+def _table(name: str, *partition_by: str, small_partitions: bool = False) -> Table:
+    ALL.append(Table(name, partition_by, small_partitions=small_partitions))
     return ALL[-1]
 
 
@@ -40,7 +40,7 @@ BILL_LINES = {cloud: _bill_table(f"landed/{CLOUD_TABLES[cloud]}", cloud) for clo
 DAILY_BILL_LINES = {cloud: _bill_table(f"landed/{CLOUD_TABLES[cloud]}_daily", cloud) for cloud in CLOUDS}
 REPORT_LOADS = _table("landed/cluster_report_loads", "report_month")
 REPORT_LINES = {kind: _table(f"landed/{kind}_lines", "source_id", "report_month") for kind in REPORT_TYPE_COLUMNS}
-DAILY_REPORT_LINES = {kind: _table(f"landed/{kind}_lines_daily", "source_id", "report_month") for kind in REPORT_TYPE_COLUMNS}
+DAILY_REPORT_LINES = {kind: _table(f"landed/{kind}_lines_daily", "report_month") for kind in REPORT_TYPE_COLUMNS}
 
 # The warehouse's own copy of the input tables.
 LINE_COPIES = {name: _table(f"copies/{name}", "source_id", "stored_month") for name in LINE_TABLES}
@@ -51,26 +51,35 @@ CLOUD_SUMMARIES = {
     "Azure": _table("summaries/azure_daily", "source_id", "usage_month"),
     "GCP": _table("summaries/gcp_daily", "source_id", "invoice_month"),
 }
+AWS_CATEGORIES = _table("summaries/aws_daily_by_category", "source_id", "usage_month")
 AWS_INSTANCES = _table("summaries/aws_instances", "source_id", "usage_month")
 ACCOUNT_COSTS = _table("summaries/account_costs", "source_id", "usage_month")
-SERVICE_COSTS = _table("summaries/service_costs", "provider_type", "source_id", "usage_month", "usage_date")
+SERVICE_COSTS = _table(
+    "summaries/service_costs", "provider_type", "source_id", "usage_month", "usage_date", small_partitions=True
+)
 TAGGED_AMOUNTS = _table("summaries/tagged_amounts", "source_id", "usage_month")
 
 # The cluster fact table is stored in two parts, so that pricing never rewrites usage.
 CLUSTER_USAGE = _table("cluster_facts/usage", "source_id", "usage_month", "usage_date")
 CLUSTER_COSTS = _table("cluster_facts/costs", "source_id", "usage_month")
+CLUSTER_LABEL_COSTS = _table("summaries/cluster_costs_by_labels", "source_id", "usage_month")
 VIRTUAL_MACHINES = _table("summaries/virtual_machines", "source_id", "usage_month")
 GPU_DEVICES = _table("summaries/gpu_devices", "usage_month")
 
 CLOUD_ON_CLUSTER = {
-    cloud: _table(f"summaries/{cloud.lower()}_on_cluster", "cloud_source_id", "cluster_source_id", "usage_month", "usage_date")
+    cloud: _table(
+        f"summaries/{cloud.lower()}_on_cluster", "cloud_source_id", "cluster_source_id", "usage_month", "usage_date"
+    )
     for cloud in CLOUDS
 }
 ALL_CLOUDS_ON_CLUSTER = _table("summaries/all_clouds_on_cluster", "provider_type", "usage_month")
+TAGGED_CLOUDS_ON_CLUSTER = _table("summaries/all_clouds_on_cluster_by_tags", "provider_type", "usage_month")
 
 # Each roll-up is a table of its own, in the folder `rollup_name=<name>` of its family.
 ROLLUPS = {
-    family.name: _table(f"rollups/{family.name}", "rollup_name", "invoice_month" if family is GCP_ROLLUPS else "usage_month")
+    family.name: _table(
+        f"rollups/{family.name}", "rollup_name", "invoice_month" if family is GCP_ROLLUPS else "usage_month"
+    )
     for family in (AWS_ROLLUPS, AZURE_ROLLUPS, GCP_ROLLUPS, CLUSTER_ROLLUPS, CLOUD_ON_CLUSTER_ROLLUPS)
 }
 
@@ -93,6 +102,7 @@ LIVE_AWS_LINES = _table("live/aws_daily_lines", "source_id", "usage_month")
 LIVE_PROJECT_USAGE = _table("live/project_daily_usage", "source_id", "usage_month")
 LIVE_INVOICE_CROSSOVER = _table("live/invoice_crossover", "source_id", "invoice_month")
 STREAM_PARTIALS = {
-    result: _table(f"{result.name}_partials", result.partition_by[1], "batch_id")
-    for result in (LIVE_AWS_LINES, LIVE_PROJECT_USAGE, LIVE_INVOICE_CROSSOVER)
+    LIVE_AWS_LINES: _table("live/aws_daily_lines_partials", "usage_month", "usage_date", "batch_id"),
+    LIVE_PROJECT_USAGE: _table("live/project_daily_usage_partials", "usage_month", "usage_date", "batch_id"),
+    LIVE_INVOICE_CROSSOVER: _table("live/invoice_crossover_partials", "invoice_month", "batch_id"),
 }

@@ -24,7 +24,10 @@ from spendloom.sources.warehouse import Table, Warehouse
 # The stored summaries that carry tags: their provider type, and their columns for the set and for its text.
 _TAGGED_TABLES = {
     tables.TAGGED_AMOUNTS: ("provider_type", "tag_set", "tags"),
+    tables.TAGGED_CLOUDS_ON_CLUSTER: ("provider_type", "tag_set", "tags"),
     tables.CLUSTER_USAGE: ("'Cluster'", "label_set", "labels"),
+    tables.CLUSTER_LABEL_COSTS: ("'Cluster'", "label_set", "labels"),
+    tables.AWS_CATEGORIES: ("'AWS'", "tag_set", "tags"),
     **{table: (literal(cloud), "tag_set", "tags") for cloud, table in tables.CLOUD_SUMMARIES.items()},
 }
 
@@ -47,9 +50,15 @@ def amounts_by_tags(rows: DataFrame) -> DataFrame:
 
 def refresh_tagged_amounts(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
     """Replace the scope's days in the summary by enabled tags: cost for clouds, CPU hours for clusters."""
-    clusters = ClusterDays(inputs, scope)
+    clusters = ClusterDays(inputs, scope, reuse=False)
     used = project(
-        clusters.pod_summary, "source_id", "usage_date", provider_type="'Cluster'", tags="labels", tag_set="label_set", amount="cpu_usage_hours"
+        clusters.labelled_pods,
+        "source_id",
+        "usage_date",
+        provider_type="'Cluster'",
+        tags=label_text("label_set"),
+        tag_set="label_set",
+        amount="cpu_usage_hours",
     )
     amounts = amounts_by_tags(union_all([_cloud_amounts(inputs, scope, clusters.register), used]))
     warehouse.replace(tables.TAGGED_AMOUNTS, amounts, scope.covers())
@@ -71,12 +80,14 @@ def apply_tag_mapping(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERY
             renamed = register.with_parent_keys(rows, labels, provider)
             return extend(renamed, is_renamed="true", **{text: label_text(labels)})
 
-        rows = warehouse.read(table, scope.covers())
-        keys = [name for name in (*table.partition_by, "provider_type", "usage_date", text, "is_renamed") if name in rows.columns]
+        source = "cloud_source_id" if table is tables.TAGGED_CLOUDS_ON_CLUSTER else "source_id"
+        rows = warehouse.read(table, scope.covers(source))
+        identifying = {*table.partition_by, source, "provider_type", "usage_date", text, "is_renamed"}
+        keys = [name for name in rows.columns if name in identifying]
         fresh = rows.where("is_renamed IS NULL") if "is_renamed" in keys else rows
-        keys = list(dict.fromkeys(keys))
         entries = extend(label_rows(fresh, labels, *keys), provider_type=provider)
-        warehouse.update(table, rename, materialize(aggregate(entries.join(children, ["provider_type", "tag_key"], "semi"), keys)))
+        with_children = aggregate(entries.join(children, ["provider_type", "tag_key"], "semi"), keys)
+        warehouse.update(table, rename, materialize(with_children))
 
     for_each(inputs.spark, rename_in, filter(warehouse.exists, _TAGGED_TABLES))
 
@@ -97,10 +108,14 @@ def resummarize_after_tag_change(inputs: Inputs, warehouse: Warehouse, as_of: da
     scope = Scope(sorted({source for _, source in affected}), month.start, month.end)
 
     register = TagRegister(inputs["tag_keys"])
-    renamed = extend(register.with_parent_keys(_cloud_amounts(inputs, scope, register), "tag_set"), tags=label_text("tag_set"))
+    renamed = extend(
+        register.with_parent_keys(_cloud_amounts(inputs, scope, register), "tag_set"), tags=label_text("tag_set")
+    )
     warehouse.replace(tables.TAGGED_AMOUNTS, extend(amounts_by_tags(renamed), is_renamed="true"), scope.covers())
 
-    summarized = [cloud for cloud in sorted({cloud for cloud, _ in affected}) if warehouse.exists(tables.CLOUD_SUMMARIES[cloud])]
+    summarized = [
+        cloud for cloud in sorted({cloud for cloud, _ in affected}) if warehouse.exists(tables.CLOUD_SUMMARIES[cloud])
+    ]
     if summarized:
         for_each(inputs.spark, lambda cloud: refresh_summary(inputs, warehouse, cloud, scope), summarized)
         apply_tag_mapping(inputs, warehouse, scope)

@@ -11,7 +11,7 @@ from spendloom.functions.sql import literal
 from spendloom.operators import org_units
 from spendloom.operators.cloud_lines import cloud_lines, daily_costs
 from spendloom.plans import cloud_summaries, tables
-from spendloom.queries import LAST_USAGE_DAY, columns, scratch_run
+from spendloom.queries import LAST_USAGE_DAY, scratch_run
 from spendloom.sources.inputs import Inputs
 from spendloom.sources.scratch import materialize
 
@@ -24,29 +24,73 @@ def _stored_summary(spark: SparkSession, data_dir: str, provider: str) -> DataFr
 
 def aws_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """AWS usage and cost per day, account, product and enabled tags, with markup and organizational unit."""
-    return columns(
-        _stored_summary(spark, data_dir, "AWS"),
-        """source_id usage_date account_id service product_family region availability_zone instance_type unit tags
-        usage_amount unblended_cost blended_cost savingsplan_cost amortized_cost markup_cost currency resource_ids
-        org_unit_id account_alias""",
+    return _stored_summary(spark, data_dir, "AWS").select(
+        "source_id",
+        "usage_date",
+        "account_id",
+        "service",
+        "product_family",
+        "region",
+        "availability_zone",
+        "instance_type",
+        "unit",
+        "tags",
+        "usage_amount",
+        "unblended_cost",
+        "blended_cost",
+        "savingsplan_cost",
+        "amortized_cost",
+        "markup_cost",
+        "currency",
+        "resource_ids",
+        "org_unit_id",
+        "account_alias",
     )
 
 
 def azure_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Azure usage, in single units, and cost per day, subscription, service and enabled tags."""
-    return columns(
-        _stored_summary(spark, data_dir, "Azure"),
-        """source_id usage_date account_id account_name region service instance_type tags usage_amount cost
-        markup_cost unit currency resource_count""",
+    return _stored_summary(spark, data_dir, "Azure").select(
+        "source_id",
+        "usage_date",
+        "account_id",
+        "account_name",
+        "region",
+        "service",
+        "instance_type",
+        "tags",
+        "usage_amount",
+        "cost",
+        "markup_cost",
+        "unit",
+        "currency",
+        "resource_count",
     )
 
 
 def gcp_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """GCP usage, cost and credits per invoice and day, including the days that cross the invoice month's edges."""
-    return columns(
-        _stored_summary(spark, data_dir, "GCP"),
-        """source_id invoice_month usage_date account_id project_id service_id sku_id region instance_type cost_type
-        tags project_name service sku unit currency usage_amount cost credit_amount markup_cost""",
+    return _stored_summary(spark, data_dir, "GCP").select(
+        "source_id",
+        "invoice_month",
+        "usage_date",
+        "account_id",
+        "project_id",
+        "service_id",
+        "sku_id",
+        "region",
+        "instance_type",
+        "cost_type",
+        "tags",
+        "project_name",
+        "service",
+        "sku",
+        "unit",
+        "currency",
+        "usage_amount",
+        "cost",
+        "credit_amount",
+        "markup_cost",
     )
 
 
@@ -54,10 +98,23 @@ def aws_instance_monthly_summary(spark: SparkSession, data_dir: str) -> DataFram
     """Each EC2 instance's monthly usage and cost, with its latest name, size and tags."""
     inputs, warehouse = scratch_run(spark, data_dir)
     cloud_summaries.refresh_instances(inputs, warehouse)
-    return columns(
-        warehouse.read(tables.AWS_INSTANCES),
-        """source_id usage_month resource_id first_day last_day account_id region operating_system usage_amount
-        unblended_cost markup_cost amortized_cost instance_type instance_name vcpu tags""",
+    return warehouse.read(tables.AWS_INSTANCES).select(
+        "source_id",
+        "usage_month",
+        "resource_id",
+        "first_day",
+        "last_day",
+        "account_id",
+        "region",
+        "operating_system",
+        "usage_amount",
+        "unblended_cost",
+        "markup_cost",
+        "amortized_cost",
+        "instance_type",
+        "instance_name",
+        "vcpu",
+        "tags",
     )
 
 
@@ -66,9 +123,16 @@ def cloud_markup_update(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = scratch_run(spark, data_dir)
     cloud_summaries.refresh_account_costs(inputs, warehouse)
     cloud_summaries.apply_markup(inputs, warehouse)
-    return columns(
-        warehouse.read(tables.ACCOUNT_COSTS),
-        "provider_type source_id usage_date account_id cost markup_cost markup_blended markup_savingsplan markup_amortized",
+    return warehouse.read(tables.ACCOUNT_COSTS).select(
+        "provider_type",
+        "source_id",
+        "usage_date",
+        "account_id",
+        "cost",
+        "markup_cost",
+        "markup_blended",
+        "markup_savingsplan",
+        "markup_amortized",
     )
 
 
@@ -81,11 +145,14 @@ def late_lines_slice_refresh(spark: SparkSession, data_dir: str, cutoff: datetim
     cloud_summaries.refresh_service_costs(inputs, warehouse, landed_since=cutoff)
 
     after = extend(warehouse.read(tables.SERVICE_COSTS), is_late=f"last_landed >= {literal(cutoff)}")
-    rows = materialize(aggregate(union_all([after, before]), row, is_late="max(is_late)", **sums("line_count", "cost", "previous_cost")))
+    rows = materialize(
+        aggregate(
+            union_all([after, before]), row, is_late="max(is_late)", **sums("line_count", "cost", "previous_cost")
+        )
+    )
     state = "CASE WHEN NOT max(is_late) THEN 'kept' WHEN count(previous_cost) = 0 THEN 'added' ELSE 'replaced' END"
-    return columns(
-        with_group_totals(rows, cloud_summaries.SLICE, slice_state=state),
-        "provider_type source_id usage_date service line_count cost slice_state previous_cost",
+    return with_group_totals(rows, cloud_summaries.SLICE, slice_state=state).select(
+        "provider_type", "source_id", "usage_date", "service", "line_count", "cost", "slice_state", "previous_cost"
     )
 
 

@@ -12,8 +12,9 @@ from spendloom.operators import cluster_usage, gpus, topology, virtual_machines
 from spendloom.operators.projects import CostGroupRule, cost_groups
 from spendloom.plans import cluster_days, tables
 from spendloom.plans.cluster_days import ClusterDays
-from spendloom.queries import columns, scratch_run
+from spendloom.queries import scratch_run
 from spendloom.sources.inputs import Inputs
+from spendloom.sources.scratch import materialize
 
 COST_GROUP_RULES = (
     CostGroupRule("%-billing-%", "Finance"),
@@ -26,27 +27,43 @@ COST_GROUP_RULES = (
 
 def cluster_pod_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Core-hours and GiB-hours per day, project, node and label set; pods inherit node and namespace labels."""
-    return columns(
-        ClusterDays(Inputs(spark, data_dir), reuse=False).pod_summary,
-        f"source_id usage_date namespace node labels {' '.join(cluster_usage.POD_HOURS)} resource_id category",
+    return ClusterDays(Inputs(spark, data_dir), reuse=False).pod_summary.select(
+        "source_id", "usage_date", "namespace", "node", "labels", *cluster_usage.POD_HOURS, "resource_id", "category"
     )
 
 
 def cluster_storage_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume capacity, request and usage in GiB-months per day, claim and the nodes that mount it."""
-    return columns(
-        ClusterDays(Inputs(spark, data_dir), reuse=False).storage_summary,
-        """source_id usage_date namespace node claim volume storageclass labels capacity_gib capacity_gib_months
-        request_gib_months usage_gib_months""",
+    return ClusterDays(Inputs(spark, data_dir), reuse=False).storage_summary.select(
+        "source_id",
+        "usage_date",
+        "namespace",
+        "node",
+        "claim",
+        "volume",
+        "storageclass",
+        "labels",
+        "capacity_gib",
+        "capacity_gib_months",
+        "request_gib_months",
+        "usage_gib_months",
     )
 
 
 def cluster_daily_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's daily size and capacity, beside that of its whole cluster."""
-    return columns(
-        cluster_usage.with_cluster_capacity(cluster_usage.node_days(Inputs(spark, data_dir)["pod_usage"])),
-        """source_id usage_date node cpu_cores memory_gib cpu_capacity_hours memory_capacity_hours
-        cluster_cpu_capacity_hours cluster_memory_capacity_hours""",
+    days = cluster_usage.node_days(Inputs(spark, data_dir)["pod_usage"])
+    nodes = materialize(days.drop(*cluster_usage.POD_HOURS), "nodes")
+    return nodes.join(cluster_usage.cluster_capacity(nodes), cluster_usage.CLUSTER_DAY).select(
+        "source_id",
+        "usage_date",
+        "node",
+        "cpu_cores",
+        "memory_gib",
+        "cpu_capacity_hours",
+        "memory_capacity_hours",
+        "cluster_cpu_capacity_hours",
+        "cluster_memory_capacity_hours",
     )
 
 
@@ -54,7 +71,9 @@ def cluster_unallocated_capacity(spark: SparkSession, data_dir: str) -> DataFram
     """Each node's idle daily capacity, booked to the platform's or the workers' pseudo-project."""
     inputs = Inputs(spark, data_dir)
     roles = topology.node_topology(topology.node_evidence(inputs["pod_usage"], inputs["cluster_labels"]))
-    return cluster_usage.unallocated(cluster_usage.with_idle_project(cluster_usage.node_days(inputs["pod_usage"]), roles))
+    return cluster_usage.unallocated(
+        cluster_usage.with_idle_project(cluster_usage.node_days(inputs["pod_usage"]), roles)
+    )
 
 
 def cluster_node_topology(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +103,9 @@ def topology_inventory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.INVENTORY)
 
 
-def cost_group_listing(spark: SparkSession, data_dir: str, rules: Sequence[CostGroupRule] = COST_GROUP_RULES) -> DataFrame:
+def cost_group_listing(
+    spark: SparkSession, data_dir: str, rules: Sequence[CostGroupRule] = COST_GROUP_RULES
+) -> DataFrame:
     """Every project with the cost group of the first rule that fits its name, and the clusters it runs in."""
     inputs = Inputs(spark, data_dir)
     return cost_groups(inputs["pod_usage"], inputs["cost_sources"], rules)

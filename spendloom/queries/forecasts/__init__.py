@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.functions.frames import aggregate, extend, totals
-from spendloom.functions.sql import total
+from spendloom.functions.sql import literal, stack, total
 from spendloom.operators.cloud_lines import cloud_lines
 from spendloom.operators.forecast import forecast, history, with_fences
 from spendloom.operators.source_terms import with_terms
@@ -42,8 +42,8 @@ def cloud_cost_forecast(spark: SparkSession, data_dir: str, today: date = TODAY)
 
 def cluster_cost_forecast(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Each cluster's infrastructure, supplementary and total cost to month end, with a 95% prediction band."""
-    kinds = ", ".join(f"'{kind}', {cost}" for kind, cost in _COST_KINDS.items())
-    costs = CostModel(Inputs(spark, data_dir)).costs().selectExpr("*", f"stack({len(_COST_KINDS)}, {kinds}) AS (cost_kind, cost)")
+    kinds = stack(((literal(kind), cost) for kind, cost in _COST_KINDS.items()), "cost_kind, cost")
+    costs = CostModel(Inputs(spark, data_dir), history(today)).costs.selectExpr("*", kinds)
     series = ["source_id", "cost_kind"]
     daily = aggregate(costs, [*series, "usage_date"], **totals("cost"))
     return forecast(daily, series, today).drop("r_squared", "slope_p_value")
@@ -51,7 +51,7 @@ def cluster_cost_forecast(spark: SparkSession, data_dir: str, today: date = TODA
 
 def cloud_on_cluster_forecast(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The spend that each cluster causes in each cloud, with markup and after credits, forecast to month end."""
-    attributed = Attribution(Inputs(spark, data_dir)).summary([], ["cost", "credit_amount"])
+    attributed = Attribution(Inputs(spark, data_dir), history(today)).summary([], ["cost", "credit_amount"])
     series = ["provider_type", "cluster_source_id"]
     daily = aggregate(attributed, [*series, "usage_date"], cost=total("cost + markup_cost + credit_amount"))
     return forecast(daily, series, today)

@@ -13,7 +13,7 @@ from spendloom.operators.report_records import cluster_lines, lines_by_day
 from spendloom.plans import landing, tables
 from spendloom.plans.cloud_processing import process_cloud_sources
 from spendloom.plans.file_ledger import archive_current_bills
-from spendloom.queries import columns, scratch_run
+from spendloom.queries import scratch_run
 from spendloom.sources.inputs import Inputs
 from spendloom.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ def _as_text(json: str) -> str:
 def cluster_file_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster file's report type, going by its header alone; 'unknown' if it is no report."""
     described = deliveries.describe_cluster_files(Inputs(spark, data_dir)["report_files"])
-    return columns(described, "file_id source_id report_type column_count")
+    return described.select("file_id", "source_id", "report_type", "column_count")
 
 
 def report_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,14 @@ def gcp_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the current GCP bills; returns the landed lines per invoice, day, SKU, resource and labels."""
     lines = project(
         _landed(spark, data_dir, "GCP").read(tables.DAILY_BILL_LINES["GCP"]),
-        *"source_id invoice_month usage_date billing_account_id project_id service_id sku_id cost_type".split(),
+        "source_id",
+        "invoice_month",
+        "usage_date",
+        "billing_account_id",
+        "project_id",
+        "service_id",
+        "sku_id",
+        "cost_type",
         region="location_region",
         resource_name="resource_name",
         labels=_as_text("labels"),
@@ -144,7 +151,7 @@ def pod_report_daily_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     pod_reports = landing.REPORT_LEDGER.review(warehouse, files).where("report_type = 'pod'")
     lines = project(
         lines_by_day(cluster_lines(landing.pending_records(pod_reports, files, "Cluster"), "pod"), "interval_start"),
-        *"source_id usage_date namespace node pod line_count node_role".split(),
+        "source_id", "usage_date", "namespace", "node", "pod", "line_count", "node_role",
         labels=_as_text("pod_labels"),
         cpu_usage_seconds="pod_usage_cpu_core_seconds",
         cpu_request_seconds="pod_request_cpu_core_seconds",
@@ -159,9 +166,16 @@ def cloud_source_processing_run(spark: SparkSession, data_dir: str) -> DataFrame
     """Take all cloud bills from files to roll-ups; returns the figures of each completed manifest."""
     inputs, warehouse = scratch_run(spark, data_dir)
     process_cloud_sources(inputs, warehouse)
-    return columns(
-        warehouse.read(tables.BILL_MANIFESTS, "state = 'complete'"),
-        "source_id billing_month manifest_id rejected_files line_count first_day last_day cost markup_cost",
+    return warehouse.read(tables.BILL_MANIFESTS, "state = 'complete'").select(
+        "source_id",
+        "billing_month",
+        "manifest_id",
+        "rejected_files",
+        "line_count",
+        "first_day",
+        "last_day",
+        "cost",
+        "markup_cost",
     )
 
 

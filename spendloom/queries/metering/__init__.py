@@ -41,21 +41,26 @@ def metering_incremental_extract(spark: SparkSession, data_dir: str) -> DataFram
     return warehouse.read(tables.METERING_RUNS)
 
 
-def _exported_spend(spark: SparkSession, data_dir: str, providers: Sequence[str], vendor: Vendor, as_of: date, keys: str) -> DataFrame:
+def _exported_spend(
+    spark: SparkSession, data_dir: str, providers: Sequence[str], vendor: Vendor, as_of: date, keys: list[str]
+) -> DataFrame:
     inputs, warehouse = scratch_run(spark, data_dir)
     exports.export_vendor_spend(inputs, warehouse, vendor, as_of, providers=providers)
     measures = {"line_count": "count(*)", **totals("usage_amount", "vendor_cost"), **maxima("finalized_on")}
-    return aggregate(warehouse.read(exports.VENDOR_SPEND), keys.split(), **measures)
+    return aggregate(warehouse.read(exports.VENDOR_SPEND), keys, **measures)
 
 
-def aws_vendor_spend_export(spark: SparkSession, data_dir: str, vendor: Vendor = VENDOR, as_of: date = LAST_USAGE_DAY) -> DataFrame:
+def aws_vendor_spend_export(
+    spark: SparkSession, data_dir: str, vendor: Vendor = VENDOR, as_of: date = LAST_USAGE_DAY
+) -> DataFrame:
     """Export the AWS lines that count toward the vendor's committed spend; returns their daily sums."""
-    return _exported_spend(spark, data_dir, ["AWS"], vendor, as_of, "source_id usage_date account_id resource_id line_type")
+    keys = ["source_id", "usage_date", "account_id", "resource_id", "line_type"]
+    return _exported_spend(spark, data_dir, ["AWS"], vendor, as_of, keys)
 
 
 def azure_gcp_vendor_spend_export(
     spark: SparkSession, data_dir: str, vendor: Vendor = VENDOR, as_of: date = LAST_USAGE_DAY
 ) -> DataFrame:
     """Export the Azure and GCP lines that count toward the vendor's committed spend; returns their daily sums."""
-    keys = "provider_type source_id usage_date account_id service resource_id"
+    keys = ["provider_type", "source_id", "usage_date", "account_id", "service", "resource_id"]
     return _exported_spend(spark, data_dir, ["Azure", "GCP"], vendor, as_of, keys)

@@ -4,7 +4,7 @@ WITH usage_rows AS (
     UNION ALL BY NAME SELECT * FROM labelled_volume_days
     UNION ALL BY NAME SELECT *, date_trunc('month', usage_date)::DATE AS usage_month FROM cluster_unallocated_capacity
 ), measured AS (
-    SELECT source_id, usage_date, usage_month, namespace, node, label_list,
+    SELECT source_id, usage_date, usage_month, namespace, node, labels, label_list,
         unnest(['cpu_core_usage_per_hour', 'cpu_core_request_per_hour', 'cpu_core_effective_usage_per_hour',
             'memory_gb_usage_per_hour', 'memory_gb_request_per_hour', 'memory_gb_effective_usage_per_hour',
             'storage_gb_usage_per_month', 'storage_gb_request_per_month']) AS metric,

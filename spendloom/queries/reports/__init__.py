@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.functions.frames import aggregate, extend, extend_once, project, sums, totals, union_all
-from spendloom.functions.labels import parse_labels
+from spendloom.functions.labels import label_value
 from spendloom.functions.sql import identifier, literal, settled, total
 from spendloom.operators import cluster_usage, gpus, org_units, rates, utilization, virtual_machines
 from spendloom.operators.cloud_lines import cloud_lines, daily_costs, daily_lines, tagged_daily_lines
@@ -24,7 +24,7 @@ from spendloom.plans.cluster_days import ClusterDays
 from spendloom.plans.cost_model import CostModel
 from spendloom.plans.daily_run import refresh_report_tables
 from spendloom.plans.reporting import ReportRequest, answer
-from spendloom.queries import LAST_USAGE_DAY, TODAY, columns, scratch_run
+from spendloom.queries import LAST_USAGE_DAY, TODAY, scratch_run
 from spendloom.sources.inputs import Inputs
 from spendloom.sources.scratch import materialize
 
@@ -72,7 +72,10 @@ def report_filtered_costs(spark: SparkSession, data_dir: str, today: date = LAST
     inputs = Inputs(spark, data_dir)
     lines = select_rows(
         scoped_lines(inputs, Period.last_days(30, today).scope, ("AWS",)),
-        filters={"service": Match(contains=["ec2", "rds"], exactly=["AmazonS3"]), "region": Match(contains_all=["th", "1"])},
+        filters={
+            "service": Match(contains=["ec2", "rds"], exactly=["AmazonS3"]),
+            "region": Match(contains_all=["th", "1"]),
+        },
         exclusions={"product_family": Match(contains=["snapshot", "transfer"])},
         access={"account_id": org_units.rows_valid_on(inputs["org_units"], today)},
     )
@@ -102,19 +105,31 @@ def report_top_with_others(spark: SparkSession, data_dir: str, limit: int = 5) -
     inputs = Inputs(spark, data_dir)
     daily = in_dollars(daily_costs(cloud_lines(inputs), "service"), inputs["cost_sources"])
     services = materialize(project(daily, "provider_type", "usage_date", "total_cost", service=group_label("service")))
-    return ranked(services, "usage_date", ["service"], ["total_cost"], "round(total_cost, 6) DESC", limit, within=["provider_type"])
+    return ranked(
+        services,
+        "usage_date",
+        ["service"],
+        ["total_cost"],
+        "round(total_cost, 6) DESC",
+        limit,
+        within=["provider_type"],
+    )
 
 
 def report_ranked_account_page(spark: SparkSession, data_dir: str, offset: int = 5, limit: int = 10) -> DataFrame:
     """One page of the AWS accounts in order of their alias, with monthly amortized cost in dollars."""
     inputs = Inputs(spark, data_dir)
-    months = aggregate(cloud_lines(inputs, ["AWS"]), ["source_id", "account_id", "usage_month"], **sums("amortized_cost"))
+    months = aggregate(
+        cloud_lines(inputs, ["AWS"]), ["source_id", "account_id", "usage_month"], **sums("amortized_cost")
+    )
     named = in_dollars(months, inputs["cost_sources"], "amortized_cost").join(
         org_units.account_aliases(inputs["org_units"]), "account_id", "left"
     )
     accounts = materialize(extend(named, account_alias="coalesce(account_alias, account_id)"))
-    page = ranked(accounts, "usage_month", ["account_id", "account_alias"], ["total_cost"], "lower(account_alias)", limit, offset)
-    return columns(page, "account_id usage_month rank_no account_alias total_cost")
+    page = ranked(
+        accounts, "usage_month", ["account_id", "account_alias"], ["total_cost"], "lower(account_alias)", limit, offset
+    )
+    return page.select("account_id", "usage_month", "rank_no", "account_alias", "total_cost")
 
 
 def report_period_delta(spark: SparkSession, data_dir: str, today: date = LAST_USAGE_DAY) -> DataFrame:
@@ -123,9 +138,17 @@ def report_period_delta(spark: SparkSession, data_dir: str, today: date = LAST_U
     daily = daily_costs(scoped_lines(inputs, period.scope_with_previous), "account_id", "service")
     groups = ["provider_type", "account_id", "service"]
     compared = beside_previous(in_dollars(daily, inputs["cost_sources"]), period, groups, ["total_cost"], "total_cost")
-    return columns(
-        delta_report(compared, ["provider_type"], "total_cost").withColumnRenamed("previous", "previous_cost"),
-        "provider_type is_total usage_date account_id service total_cost previous_cost delta_value delta_percent",
+    report = delta_report(compared, ["provider_type"], "total_cost").withColumnRenamed("previous", "previous_cost")
+    return report.select(
+        "provider_type",
+        "is_total",
+        "usage_date",
+        "account_id",
+        "service",
+        "total_cost",
+        "previous_cost",
+        "delta_value",
+        "delta_percent",
     )
 
 
@@ -136,9 +159,8 @@ def report_currency_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     billed = aggregate(cloud_lines(inputs), [*keys, "source_id", "currency"], **sums("cost"))
     marked_up = with_terms(billed, inputs["cost_sources"], "markup")
     months = aggregate(marked_up, [*keys, "currency AS billing_currency"], billed_cost=total("cost * (1 + markup)"))
-    return columns(
-        in_every_currency(months, inputs["cost_sources"]),
-        "provider_type usage_month billing_currency display_currency factor billed_cost total_cost",
+    return in_every_currency(months, inputs["cost_sources"]).select(
+        "provider_type", "usage_month", "billing_currency", "display_currency", "factor", "billed_cost", "total_cost"
     )
 
 
@@ -146,7 +168,9 @@ def report_nested_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """GCP cost after credits, in dollars, nested by invoice month, account, project and service."""
     inputs = Inputs(spark, data_dir)
     keys = ["invoice_month", "account_id"]
-    billed = aggregate(cloud_lines(inputs, ["GCP"]), [*keys, "source_id", "project_id", "service"], **sums("cost", "credit_amount"))
+    billed = aggregate(
+        cloud_lines(inputs, ["GCP"]), [*keys, "source_id", "project_id", "service"], **sums("cost", "credit_amount")
+    )
     labelled = extend(
         in_dollars(billed, inputs["cost_sources"], credit="credit_amount"),
         project_id=group_label("project_id", "project"),
@@ -222,7 +246,7 @@ def report_cost_categories(spark: SparkSession, data_dir: str, category: str = "
     """Monthly amortized AWS cost in dollars per account and value of one cost category."""
     inputs, keys = Inputs(spark, data_dir), ["usage_month", "account_id"]
     written = aggregate(cloud_lines(inputs, ["AWS"]), [*keys, "source_id", "categories_json"], **sums("amortized_cost"))
-    valued = extend(written, category=f"{parse_labels('categories_json')}[{literal(category)}]")
+    valued = extend(written, category=label_value("categories_json", category))
     return aggregate(
         in_dollars(valued, inputs["cost_sources"], "amortized_cost"),
         [*keys, f"{group_label('category', category)} AS category_value"],

@@ -10,7 +10,7 @@ from spendloom.functions.frames import aggregate, totals
 from spendloom.operators import tag_catalog
 from spendloom.operators.tag_register import TagRegister
 from spendloom.plans import tables, tag_mapping, tags
-from spendloom.queries import TODAY, columns, scratch_run
+from spendloom.queries import TODAY, scratch_run
 from spendloom.sources.inputs import Inputs
 
 
@@ -26,7 +26,9 @@ def cluster_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = scratch_run(spark, data_dir)
     tags.refresh_cluster_label_values(inputs, warehouse)
     values = warehouse.read(tables.CLUSTER_LABEL_VALUES)
-    return tag_catalog.value_lists(columns(values, "source_id usage_month kind namespace node tag_key tag_value"))
+    return tag_catalog.value_lists(
+        values.select("source_id", "usage_month", "kind", "namespace", "node", "tag_key", "tag_value")
+    )
 
 
 def tag_value_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,17 +41,21 @@ def tag_value_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_key_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tag keys that a user can report on, with child keys and their values folded into the parent."""
     inputs = Inputs(spark, data_dir)
-    return tag_catalog.key_listing(tag_catalog.distinct_values(*tags.values_in_use(inputs)), TagRegister(inputs["tag_keys"]))
+    return tag_catalog.key_listing(
+        tag_catalog.distinct_values(*tags.values_in_use(inputs)), TagRegister(inputs["tag_keys"])
+    )
 
 
 def tag_value_search(spark: SparkSession, data_dir: str, fragment: str = "prod") -> DataFrame:
     """The tag values that contain a typed fragment, with those that start with it first."""
-    return tag_catalog.search_values(tag_catalog.distinct_values(*tags.values_in_use(Inputs(spark, data_dir))), fragment)
+    return tag_catalog.search_values(
+        tag_catalog.distinct_values(*tags.values_in_use(Inputs(spark, data_dir))), fragment
+    )
 
 
 def tag_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register of tag keys after the keys seen for the first time have been added."""
-    return columns(tags.discover_tag_keys(*scratch_run(spark, data_dir)), "provider_type tag_key enabled is_new")
+    return tags.discover_tag_keys(*scratch_run(spark, data_dir)).select("provider_type", "tag_key", "enabled", "is_new")
 
 
 def label_set_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +68,9 @@ def tag_mapping_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = scratch_run(spark, data_dir)
     tag_mapping.refresh_tagged_amounts(inputs, warehouse)
     tag_mapping.apply_tag_mapping(inputs, warehouse)
-    return aggregate(warehouse.read(tables.TAGGED_AMOUNTS), ["provider_type", "source_id", "usage_date", "tags"], **totals("amount"))
+    return aggregate(
+        warehouse.read(tables.TAGGED_AMOUNTS), ["provider_type", "source_id", "usage_date", "tags"], **totals("amount")
+    )
 
 
 def tag_change_resummarize(
@@ -72,4 +80,4 @@ def tag_change_resummarize(
     inputs, warehouse = scratch_run(spark, data_dir)
     tag_mapping.resummarize_after_tag_change(inputs, warehouse, today, changed_since)
     stored = warehouse.read(tables.TAGGED_AMOUNTS).withColumnRenamed("amount", "cost")
-    return columns(stored, "provider_type source_id usage_date tags line_count cost")
+    return stored.select("provider_type", "source_id", "usage_date", "tags", "line_count", "cost")

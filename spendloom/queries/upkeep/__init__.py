@@ -11,9 +11,10 @@ from spendloom.functions.sql import amount, literal
 from spendloom.operators import profiling, source_checks
 from spendloom.operators.cloud_lines import CLOUD_TABLES, cloud_lines, daily_costs
 from spendloom.operators.cluster_usage import pod_days
+from spendloom.operators.gpus import gpu_days
 from spendloom.operators.rates import rate_periods
 from spendloom.plans import exports, retention, tables
-from spendloom.plans.attribution import refresh_hosted_clusters
+from spendloom.plans.attribution import find_hosted_clusters
 from spendloom.plans.shared import for_each
 from spendloom.queries import TODAY, scratch_run
 from spendloom.sources.inputs import Inputs
@@ -34,7 +35,9 @@ def source_data_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.coverage({name: inputs[name] for name in (*CLOUD_TABLES.values(), "pod_usage")})
 
 
-def daily_cost_reconciliation(spark: SparkSession, data_dir: str, summarized_at: datetime = datetime(2024, 3, 10)) -> DataFrame:
+def daily_cost_reconciliation(
+    spark: SparkSession, data_dir: str, summarized_at: datetime = datetime(2024, 3, 10)
+) -> DataFrame:
     """The source-days that a summary made at `summarized_at` lacks, or has wrong by over one currency unit."""
     lines = cloud_lines(Inputs(spark, data_dir))
     return profiling.reconcile(lines, daily_costs(lines.where(f"landed_at < {literal(summarized_at)}")))
@@ -48,9 +51,9 @@ def stale_cluster_sources(spark: SparkSession, data_dir: str, today: date = TODA
 
 def unpriced_cluster_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which a cluster was used with no price list in force, and whether a cloud bill covers it."""
-    inputs, warehouse = scratch_run(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
     pods, sources = pod_days(inputs["pod_usage"]), inputs["cost_sources"]
-    return source_checks.unpriced_months(pods, sources, rate_periods(sources), refresh_hosted_clusters(inputs, warehouse))
+    return source_checks.unpriced_months(pods, sources, rate_periods(sources), find_hosted_clusters(inputs))
 
 
 def resource_type_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +62,13 @@ def resource_type_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.pick_lists(cloud_lines(inputs), inputs["pod_usage"], inputs["vm_usage"])
 
 
+def equipment_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pick lists of EC2 instances, operating systems, GPU vendors and models, and storage classes."""
+    inputs = Inputs(spark, data_dir)
+    lines, gpus = cloud_lines(inputs, ["AWS"]), gpu_days(inputs["gpu_usage"])
+    return profiling.equipment_lists(lines, gpus, inputs["storage_usage"])
+
+
 def approx_resource_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct billed resources per service, by day and by month."""
     return profiling.resource_estimates(cloud_lines(Inputs(spark, data_dir)))
@@ -95,11 +105,15 @@ def expired_data_removal(
     inputs, warehouse = scratch_run(spark, data_dir)
     retention.store_copies(inputs, warehouse, tables.LINE_COPIES)
     account = retention.remove_expired(warehouse, as_of, months_to_keep)
-    return account.selectExpr(_COPIED_TABLE, "source_id", "stored_month", "rows_before AS row_count", "removed AS expired", "rows_left")
+    return account.selectExpr(
+        _COPIED_TABLE, "source_id", "stored_month", "rows_before AS row_count", "removed AS expired", "rows_left"
+    )
 
 
 def source_data_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the sources marked for deletion from a stored copy of the tables; returns an account of every row."""
     inputs, warehouse = scratch_run(spark, data_dir)
     retention.store_copies(inputs, warehouse, tables.COPIES)
-    return retention.remove_sources(inputs, warehouse).selectExpr(_COPIED_TABLE, "source_id", "rows_before", "removed", "rows_left")
+    return retention.remove_sources(inputs, warehouse).selectExpr(
+        _COPIED_TABLE, "source_id", "rows_before", "removed", "rows_left"
+    )

@@ -17,6 +17,13 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the aggregate after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Daily tables shrink a hundredfold on disk, so a broadcast should mostly rest on a size measured at run time.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # Cut a ranking within each task even for a page far down the list.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
+    # One job runs more stages side by side than the default cache holds compiled classes for.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 _MOST_FILES_TO_MEASURE = 200
@@ -40,6 +44,18 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+@contextmanager
+def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name below `parent`, and remove that folder again after the block."""
+    folder = f"{parent}/run-{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def reads_at_most(frame: DataFrame, mebibytes: int) -> bool:
     """Whether the frame comes from a few files that together are no larger than this."""
     spark, names = frame.sparkSession, frame.inputFiles()

@@ -1,27 +1,51 @@
 """Intermediate results in the cluster's shared checkpoint folder.
 
 A result that several steps read is written once as Parquet. Unlike a cache it outlives lost executors,
-and its exact size lets Spark decide whether it may be broadcast.
+and each reader gets only the columns that it needs.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendloom.sources import files
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that no run has used, below `spark.checkpoint.dir`."""
+_enclosing_space: ContextVar[str | None] = ContextVar("scratch space", default=None)
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    if enclosing := _enclosing_space.get():
+        return enclosing
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="spendloom-"))
-        root = context.getCheckpointDir()
-    return f"{root}/spendloom-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+        shared = context.getCheckpointDir()
+    return f"{shared}/spendloom-{context.applicationId}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path that no run has used, below `spark.checkpoint.dir`."""
+    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Discard the block's intermediate results when it ends. Frames made in the block must be used in it."""
+    with files.own_folder(spark, _scratch_root(spark)) as folder:
+        outer = _enclosing_space.set(folder)
+        try:
+            yield
+        finally:
+            _enclosing_space.reset(outer)
 
 
 def materialize(frame: DataFrame, purpose: str = "rows") -> DataFrame:

@@ -1,8 +1,9 @@
 """Stored tables: partitioned folders that jobs replace slice by slice.
 
 Every change goes through Spark's writer, as an append or as a dynamic partition overwrite, so partitions
-that a change does not concern are not written and the library never deletes a path itself. A dynamic
-overwrite cannot empty a partition; one that loses all its rows gets a single placeholder row, which
+that a change does not concern are not written and no stored path is ever deleted by hand. A dynamic
+overwrite swaps partitions only once all new files are complete, so it may read the rows that it replaces.
+It cannot empty a partition; one that loses all its rows gets a single placeholder row, which
 `Warehouse.read` skips.
 
 A table takes one writer at a time.
@@ -11,13 +12,13 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spendloom.functions.frames import extend, join_null_safe, union_all
+from spendloom.functions.frames import aggregate, extend, join_null_safe, union_all
 from spendloom.functions.sql import one_of
 from spendloom.sources import files
 from spendloom.sources.scratch import materialize, scratch_folder
@@ -31,12 +32,16 @@ Selection = str | DataFrame
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its folder below the warehouse root, partition columns and file format."""
+    """A stored table: its folder below the warehouse root, partition columns and file format.
+
+    `small_partitions` promises that a partition stays small however large the input is.
+    """
 
     name: str
     partition_by: tuple[str, ...]
     format: str = "parquet"
     options: Mapping[str, object] = field(default_factory=dict, hash=False)
+    small_partitions: bool = False
 
 
 class Warehouse:
@@ -72,8 +77,9 @@ class Warehouse:
         else:
             stored = reader.schema(schema).load(self.path(table))
         rows = stored.selectExpr(*schema.names)
-        if isinstance(where, DataFrame) and (shared := [name for name in table.partition_by if name in where.columns]):
-            rows = rows.where(_in_partitions_of(where, shared))
+        if isinstance(where, DataFrame):
+            shared = [name for name in table.partition_by if name in where.columns]
+            rows = rows.where(_is_in(_partitions_of(where, shared), shared)) if shared else rows
         return rows if where is None else _select(rows, where)
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -85,11 +91,13 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame, where: Selection) -> None:
         """Put `rows` in place of the selected stored rows."""
-        if not self.exists(table) or (outdated := self.read(table, where)).isEmpty():
+        outdated = self._partitions_with(table, where)
+        if not outdated:
             self.append(table, rows)
             return
         rows = materialize(rows)
-        self._rewrite(table, [rows, outdated], lambda stored: union_all([_reject(stored, where), rows]))
+        stored = self._read_partitions(table, outdated | _partitions_of(rows, table.partition_by))
+        self._swap(table, stored, union_all([_reject(stored, where), rows]))
 
     def merge(self, table: Table, rows: DataFrame, combine: Change) -> None:
         """Upsert `rows`: `combine` reduces them, stacked on the stored rows, to one row per key again."""
@@ -97,40 +105,40 @@ class Warehouse:
             self.append(table, rows)
             return
         rows = materialize(rows)
-        self._rewrite(table, [rows], lambda stored: combine(union_all([stored, rows])))
+        stored = self._read_partitions(table, _partitions_of(rows, table.partition_by))
+        self.overwrite(table, combine(union_all([stored, rows])))
 
     def insert_new(self, table: Table, rows: DataFrame, keys: list[str]) -> None:
         """Append the rows whose keys are not stored yet."""
         self.append(table, join_null_safe(rows, self.read(table), keys, "anti") if self.exists(table) else rows)
 
     def update(self, table: Table, change: Change, where: Selection) -> None:
-        """Apply `change` to the selected stored rows."""
-
-        def changed(stored: DataFrame) -> DataFrame:
-            return union_all([_reject(stored, where), change(_select(stored, where))])
-
-        if self.exists(table):
-            self._rewrite(table, [self.read(table, where)], changed)
+        """Apply `change`, which must leave every row in its partition, to the selected stored rows."""
+        if partitions := self._partitions_with(table, where):
+            stored = self._read_partitions(table, partitions)
+            self.overwrite(table, union_all([_reject(stored, where), change(_select(stored, where))]))
 
     def delete(self, table: Table, where: Selection) -> None:
         """Remove the selected stored rows."""
-        if self.exists(table):
-            self._rewrite(table, [self.read(table, where)], lambda stored: _reject(stored, where))
-
-    def _rewrite(self, table: Table, touched: list[DataFrame], change: Change) -> None:
-        """Overwrite the partitions that hold a `touched` row with the result of `change` on their rows."""
-        columns = list(table.partition_by)
-        partitions = materialize(union_all(rows.selectExpr(*columns) for rows in touched).distinct())
-        condition = _in_partitions_of(partitions, columns)
-        if condition == "false":
-            return
-        result = materialize(change(self.read(table, condition)))
-        emptied = extend(join_null_safe(partitions, result, columns, "anti"), **{_PLACEHOLDER: "true"})
-        self.overwrite(table, union_all([result, emptied]))
+        if partitions := self._partitions_with(table, where):
+            stored = self._read_partitions(table, partitions)
+            self._swap(table, stored, _reject(stored, where))
+
+    def _partitions_with(self, table: Table, where: Selection) -> set[str]:
+        return _partitions_of(self.read(table, where), table.partition_by) if self.exists(table) else set()
+
+    def _read_partitions(self, table: Table, partitions: set[str]) -> DataFrame:
+        return self.read(table, _is_in(partitions, table.partition_by))
+
+    def _swap(self, table: Table, stored: DataFrame, result: DataFrame) -> None:
+        """Put `result` in place of `stored`, which are whole partitions, even where it has no row for one."""
+        columns = table.partition_by
+        emptied = join_null_safe(aggregate(stored, columns), aggregate(result, columns), columns, "anti")
+        self.overwrite(table, union_all([result, extend(emptied, **{_PLACEHOLDER: "true"})]))
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         self._record_schema(table, rows.drop(_PLACEHOLDER).schema)
-        if table.partition_by and files.reads_at_most(rows, mebibytes=16):
+        if table.small_partitions or (table.partition_by and files.reads_at_most(rows, mebibytes=16)):
             # Here the time goes into creating files, all of which a rebalance would leave to a single task.
             arranged = rows.repartition(self.spark.sparkContext.defaultParallelism, *table.partition_by)
         else:
@@ -155,10 +163,18 @@ class Warehouse:
         files.write_text(self.spark, self._schema_file(table), schema.json())
 
 
-def _in_partitions_of(rows: DataFrame, columns: list[str]) -> str:
-    """A literal condition, so that it prunes a scan. It has one short text per folder, as a file listing does."""
-    name = f"to_json(struct({', '.join(f'string({column}) AS {column}' for column in columns)}))"
-    return one_of(name, [row[0] for row in rows.selectExpr(*columns).distinct().selectExpr(name).collect()])
+def _partition_name(columns: Sequence[str]) -> str:
+    return f"to_json(array({', '.join(f'string({column})' for column in columns)}))"
+
+
+def _partitions_of(rows: DataFrame, columns: Sequence[str]) -> set[str]:
+    """One short text per folder, which is less than the file listing that Spark keeps for any read."""
+    return {row[0] for row in aggregate(rows, columns).selectExpr(_partition_name(columns)).collect()}
+
+
+def _is_in(partitions: set[str], columns: Sequence[str]) -> str:
+    """A literal condition, so that it prunes a scan."""
+    return one_of(_partition_name(columns), sorted(partitions))
 
 
 def _select(rows: DataFrame, where: Selection) -> DataFrame:

@@ -16,8 +16,8 @@ def follow_cluster_reports(inputs: Inputs, warehouse: Warehouse, pace: Pace = CA
     """Keep the fullest report of each source, type and day; one with no more hours is only noted as superseded."""
     ledger = cluster_report_ledger(tables.REPORT_FILE_STATUS)
 
-    def upsert(batch: DataFrame, _batch_id: int) -> None:
-        store = Warehouse(batch.sparkSession, warehouse.root)
+    def upsert(store: Warehouse, batch: DataFrame, _batch_id: int) -> None:
         archive_current_files(store, ledger, tables.REPORT_FILES, batch, inputs["report_files"])
 
-    return follow(inputs, "report_files", warehouse, tables.REPORT_FILES.name, upsert, pace)
+    arriving = inputs.stream("report_files", pace.files_per_batch).where("provider_type = 'Cluster'")
+    return follow(arriving, warehouse, tables.REPORT_FILES.name, upsert, pace)

@@ -8,9 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spendloom.sources.inputs import Inputs
+from spendloom.sources.scratch import scratch_space
 from spendloom.sources.warehouse import Warehouse
 
+BatchJob = Callable[[Warehouse, DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -23,13 +25,17 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def follow(
-    inputs: Inputs, table: str, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, int], None], pace: Pace
-) -> StreamingQuery:
+def follow(stream: DataFrame, warehouse: Warehouse, name: str, apply: BatchJob, pace: Pace) -> StreamingQuery:
     """Start the stream. Its progress is kept in the warehouse, so it resumes where it stopped.
 
     After a failure Spark gives the last batch to `apply` again, with the same rows and the same id.
+    A batch leaves no intermediate results behind, so a stream can run without end.
     """
-    writer = inputs.stream(table, pace.files_per_batch).writeStream.foreachBatch(apply)
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_space(batch.sparkSession):
+            apply(Warehouse(batch.sparkSession, warehouse.root), batch, batch_id)
+
+    writer = stream.writeStream.foreachBatch(run_batch)
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{warehouse.root}/streams/{name}").start()

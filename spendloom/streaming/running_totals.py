@@ -2,7 +2,7 @@
 
 Bills are corrected weeks afterwards and every line must count, so no watermark could ever release the state
 of a streaming aggregate. The state is therefore a table instead: each micro-batch stores its own partial
-aggregates under its id, and the months that it touches are combined again from all their partials. A replayed
+aggregates under its id, and the slices that it touches are combined again from all their partials. A replayed
 batch overwrites its own partials, so nothing is counted twice, and executors hold nothing between batches.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.functions.dates import USAGE_MONTH, utc_day
-from spendloom.functions.frames import aggregate, extend, maxima, sums, texts, totals
+from spendloom.functions.frames import aggregate, extend, maxima, project, sums, texts, totals
 from spendloom.operators.cloud_lines import conform, invoice_placement
 from spendloom.operators.cluster_usage import POD_HOUR_SUMS
 from spendloom.plans import tables
@@ -24,69 +24,115 @@ from spendloom.sources.scratch import materialize
 from spendloom.sources.warehouse import Table, Warehouse
 from spendloom.streaming.micro_batches import CATCH_UP, Pace, follow
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class RunningTotal:
-    """An aggregate of the input table `lines` in two steps: `reduce` a batch, then `combine` the batches."""
+    """An aggregate of the input table `lines`, kept in `result` and restated slice by slice.
+
+    `select` picks the columns on the stream itself, where that still prunes the scan. `reduce` aggregates one
+    batch, and `combine` merges the partial aggregates of all batches.
+    """
 
     lines: str
     result: Table
-    reduce: Callable[[DataFrame], DataFrame]
-    combine: Callable[[DataFrame], DataFrame]
+    slice_keys: tuple[str, ...]
+    select: Step
+    reduce: Step
+    combine: Step
 
     def apply_batch(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         partials = tables.STREAM_PARTIALS[self.result]
-        warehouse.overwrite(partials, extend(self.reduce(batch), batch_id=f"{batch_id}L"))
-        touched = materialize(aggregate(warehouse.read(partials, f"batch_id = {batch_id}"), self.result.partition_by))
-        warehouse.overwrite(self.result, self.combine(warehouse.read(partials, touched)))
+        reduced = materialize(self.reduce(batch), "partials")
+        warehouse.overwrite(partials, extend(reduced, batch_id=f"{batch_id}L"))
+        touched = aggregate(reduced, self.slice_keys)
+        warehouse.replace(self.result, self.combine(warehouse.read(partials, touched)), touched)
 
     def start(self, inputs: Inputs, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Follow the input table and keep the result table current."""
+        stream = self.select(inputs.stream(self.lines, pace.files_per_batch))
+        return follow(stream, warehouse, self.result.name, self.apply_batch, pace)
+
 
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            self.apply_batch(Warehouse(batch.sparkSession, warehouse.root), batch, batch_id)
+_SOURCE_DAY = ("source_id", "usage_month", "usage_date")
 
-        return follow(inputs, self.lines, warehouse, self.result.name, apply, pace)
+_AWS_KEYS = [*_SOURCE_DAY, "account_id", "resource_id", "product_code", "line_type", "usage_type"]
+_AWS_AMOUNTS = {
+    "usage_amount": "quantity",
+    "unblended_cost": "cost",
+    "blended_cost": "blended_cost",
+    "savingsplan_cost": "savingsplan_cost",
+}
 
 
-_AWS_KEYS = ["source_id", "usage_month", "usage_date", "account_id", "resource_id", "product_code", "line_type", "usage_type"]
-_AWS_SUMS = {"usage_amount": "quantity", "unblended_cost": "cost", "blended_cost": "blended_cost", "savingsplan_cost": "savingsplan_cost"}
+def _select_aws(lines: DataFrame) -> DataFrame:
+    return project(conform("AWS", lines), *_AWS_KEYS, "currency", "unblended_rate", **_AWS_AMOUNTS)
 
 
 def _reduce_aws(batch: DataFrame) -> DataFrame:
-    amounts = {name: f"sum({column})" for name, column in _AWS_SUMS.items()}
-    return aggregate(conform("AWS", batch), [*_AWS_KEYS, "currency"], line_count="count(*)", **amounts, **maxima("unblended_rate"))
+    measures = {"line_count": "count(*)", **sums(*_AWS_AMOUNTS), **maxima("unblended_rate")}
+    return aggregate(batch, [*_AWS_KEYS, "currency"], **measures)
 
 
 def _combine_aws(partials: DataFrame) -> DataFrame:
-    return aggregate(partials, _AWS_KEYS, **sums("line_count"), **totals(*_AWS_SUMS), **maxima("unblended_rate", "currency"))
+    measures = {**sums("line_count"), **totals(*_AWS_AMOUNTS), **maxima("unblended_rate", "currency")}
+    return aggregate(partials, _AWS_KEYS, **measures)
 
 
-_POD_KEYS = ["source_id", "usage_month", "usage_date", "namespace", "node"]
+AWS_DAILY_LINES = RunningTotal(
+    "aws_line_items", tables.LIVE_AWS_LINES, _SOURCE_DAY, _select_aws, _reduce_aws, _combine_aws
+)
+
+_POD_KEYS = [*_SOURCE_DAY, "namespace", "node"]
 _POD_HOURS = ["cpu_usage_hours", "memory_usage_hours", "cpu_effective_hours", "memory_effective_hours"]
 
 
+def _select_pods(readings: DataFrame) -> DataFrame:
+    return project(
+        readings,
+        "source_id",
+        "interval_start",
+        "pod_usage_cpu_core_seconds",
+        "pod_request_cpu_core_seconds",
+        "pod_usage_memory_byte_seconds",
+        "pod_request_memory_byte_seconds",
+        **texts("namespace", "node", "pod"),
+        usage_date=utc_day("interval_start"),
+        usage_month=USAGE_MONTH,
+    )
+
+
 def _reduce_pods(batch: DataFrame) -> DataFrame:
     """Partials keep the pod, so that pods can be counted exactly across batches."""
-    readings = extend(extend(batch, usage_date=utc_day("interval_start"), **texts("namespace", "node", "pod")), usage_month=USAGE_MONTH)
     hours = {name: POD_HOUR_SUMS[name] for name in _POD_HOURS}
-    return aggregate(readings, [*_POD_KEYS, "pod"], line_count="count(*)", **hours, last_interval="max(interval_start)")
+    return aggregate(batch, [*_POD_KEYS, "pod"], line_count="count(*)", **hours, last_interval="max(interval_start)")
 
 
 def _combine_pods(partials: DataFrame) -> DataFrame:
-    measures = {**sums("line_count"), "pod_count": "count(DISTINCT pod)", **totals(*_POD_HOURS), **maxima("last_interval")}
-    return aggregate(partials, _POD_KEYS, **measures)
+    counts = {**sums("line_count"), "pod_count": "count(DISTINCT pod)"}
+    return aggregate(partials, _POD_KEYS, **counts, **totals(*_POD_HOURS), **maxima("last_interval"))
+
+
+PROJECT_DAILY_USAGE = RunningTotal(
+    "pod_usage", tables.LIVE_PROJECT_USAGE, _SOURCE_DAY, _select_pods, _reduce_pods, _combine_pods
+)
+
+_INVOICE = ("source_id", "invoice_month")
+
+
+def _select_invoices(lines: DataFrame) -> DataFrame:
+    return conform("GCP", lines).select(*_INVOICE, "usage_date", "cost", "credit_amount")
 
 
 def _reduce_invoices(batch: DataFrame) -> DataFrame:
-    keys = ["source_id", "invoice_month", "usage_date"]
-    return aggregate(conform("GCP", batch), keys, line_count="count(*)", **sums("cost", "credit_amount"))
+    return aggregate(batch, [*_INVOICE, "usage_date"], line_count="count(*)", **sums("cost", "credit_amount"))
 
 
 def _combine_invoices(partials: DataFrame) -> DataFrame:
     return aggregate(
         partials,
-        ["source_id", "invoice_month", f"{invoice_placement()} AS placement"],
+        [*_INVOICE, f"{invoice_placement()} AS placement"],
         **sums("line_count"),
         **totals("cost", "credit_amount"),
         first_day="min(usage_date)",
@@ -94,6 +140,6 @@ def _combine_invoices(partials: DataFrame) -> DataFrame:
     )
 
 
-AWS_DAILY_LINES = RunningTotal("aws_line_items", tables.LIVE_AWS_LINES, _reduce_aws, _combine_aws)
-PROJECT_DAILY_USAGE = RunningTotal("pod_usage", tables.LIVE_PROJECT_USAGE, _reduce_pods, _combine_pods)
-INVOICE_CROSSOVER = RunningTotal("gcp_line_items", tables.LIVE_INVOICE_CROSSOVER, _reduce_invoices, _combine_invoices)
+INVOICE_CROSSOVER = RunningTotal(
+    "gcp_line_items", tables.LIVE_INVOICE_CROSSOVER, _INVOICE, _select_invoices, _reduce_invoices, _combine_invoices
+)

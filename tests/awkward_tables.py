@@ -80,7 +80,8 @@ class _Dice(random.Random):
         keys = self.choices(list(vocabulary), k=self.randint(0, most))
         pairs = [*((key, self.choice(vocabulary[key])) for key in keys), *always.items()]
         escaped, colon = self.random() < 0.5, self.choice([":", ": "])
-        return "{" + ",".join(json.dumps(key) + colon + json.dumps(value, ensure_ascii=escaped) for key, value in pairs) + "}"
+        entries = (json.dumps(key) + colon + json.dumps(value, ensure_ascii=escaped) for key, value in pairs)
+        return "{" + ",".join(entries) + "}"
 
     def landed(self, row: dict) -> dict:
         return {**row, "landed_at": row["landed_at"] + timedelta(days=self.choice([0, 0, 1, 2, 40]))}
@@ -96,7 +97,9 @@ def _aws_line(dice: _Dice) -> dict:
         lineitem_usageaccountid=f"{dice.randrange(9):03}",
         lineitem_legalentity=dice.maybe("Amazon Web Services", "Quillfern Ltd", "aws"),
         lineitem_lineitemdescription=dice.maybe("QFOS hour", "Linux hour", "quillfern"),
-        lineitem_lineitemtype=dice.choice(["Usage", "Usage", "SavingsPlanCoveredUsage", "SavingsPlanNegation", "RIFee"]),
+        lineitem_lineitemtype=dice.choice(
+            ["Usage", "Usage", "SavingsPlanCoveredUsage", "SavingsPlanNegation", "RIFee"]
+        ),
         lineitem_productcode=dice.maybe(*["AmazonEC2"] * 6, "AmazonS3", "AmazonRDS", "AmazonVPC", "amazons3"),
         lineitem_usagetype=dice.maybe("Box", "Box", "Box", "Data-In-Bytes", "Data-Out-Bytes"),
         lineitem_availabilityzone=dice.maybe("a", "b"),
@@ -130,7 +133,9 @@ def _azure_line(dice: _Dice) -> dict:
         subscriptionname=dice.maybe("Main"),
         resourcegroup=dice.maybe("group"),
         resourcelocation=dice.maybe("north", "West"),
-        resourceid=dice.maybe("node-1", *(f"/subscriptions/s/resourceGroups/g/providers/p/kind/{name}" for name in names)),
+        resourceid=dice.maybe(
+            "node-1", *(f"/subscriptions/s/resourceGroups/g/providers/p/kind/{name}" for name in names)
+        ),
         servicename=dice.maybe("Storage", "SQL Database", "VPN", "Cosmos DB", ""),
         metercategory=dice.maybe("Virtual Machines", "Virtual Machines", "Storage"),
         metersubcategory=dice.maybe("Quillfern Linux", "General"),
@@ -147,7 +152,14 @@ def _azure_line(dice: _Dice) -> dict:
 
 
 def _gcp_line(dice: _Dice) -> dict:
-    skus = ("Instance Core running", "SSD PD Capacity", "Snapshot", "Data Transfer In", "Data Transfer Out", "Quillfern")
+    skus = (
+        "Instance Core running",
+        "SSD PD Capacity",
+        "Snapshot",
+        "Data Transfer In",
+        "Data Transfer Out",
+        "Quillfern",
+    )
     return rows.gcp_line(
         dice.time(),
         dice.number(3, -0.3),
@@ -257,7 +269,9 @@ def _gpu_hour(dice: _Dice) -> dict:
 
 
 def _price_lists(dice: _Dice) -> list[dict]:
-    others = "cluster_cost_per_month cluster_cost_per_hour cluster_core_cost_per_hour pvc_cost_per_month project_per_month"
+    others = (
+        "cluster_cost_per_month cluster_cost_per_hour cluster_core_cost_per_hour pvc_cost_per_month project_per_month"
+    )
     metrics = [*USAGE_METRICS, *NODE_METRICS, *MACHINE_METRICS, *others.split(), *["gpu_cost_per_month"] * 2]
 
     def any_rate() -> dict:
@@ -267,7 +281,14 @@ def _price_lists(dice: _Dice) -> list[dict]:
         else:
             key, value = dice.maybe("app", "env", ""), dice.maybe("shop", "prod")
         cost_type = dice.maybe("Infrastructure", "Supplementary")
-        return rows.rate(metric, dice.number(9), cost_type=cost_type, tag_key=key, tag_value=value, is_default=dice.maybe(True, False))
+        return rows.rate(
+            metric,
+            dice.number(9),
+            cost_type=cost_type,
+            tag_key=key,
+            tag_value=value,
+            is_default=dice.maybe(True, False),
+        )
 
     terms = [
         {"priority": None},
@@ -310,7 +331,9 @@ def _report_file(dice: _Dice) -> dict:
             "line_item_usage_start_date": (*["2024-02-01T23:00:00Z"] * 6, "2024-02-30T00:00:00Z", "2024-02-01"),
             **{f"lineItem/{name}": texts for name in described},
             **{f"lineItem/{name}": numbers for name in "UsageAmount UnblendedRate UnblendedCost BlendedCost".split()},
-            **dict.fromkeys(["resourceTags/user:b", "resourceTags/user:A b", "resourceTags/aws:x", "costCategory/c"], texts),
+            **dict.fromkeys(
+                ["resourceTags/user:b", "resourceTags/user:A b", "resourceTags/aws:x", "costCategory/c"], texts
+            ),
         }
     elif provider == "Azure":
         described = ["SubscriptionId", "meterCategory", "UnitOfMeasure", "ResourceGroupName", "BillingCurrency"]
@@ -334,7 +357,9 @@ def _report_file(dice: _Dice) -> dict:
         labels = ("label_a:1|label_b:|label_a:2", "x_label_y:1|a:b:c|bare", "")
         choices = {"string": texts, "double": (*numbers * 6, "2e18")}
         columns = {
-            name: labels if name.endswith("labels") else choices.get(kind, (*["2024-02-01 23:00:00 +0000 UTC"] * 6, "soon"))
+            name: labels
+            if name.endswith("labels")
+            else choices.get(kind, (*["2024-02-01 23:00:00 +0000 UTC"] * 6, "soon"))
             for name, kind in CLUSTER_REPORT_COLUMNS[dice.choice([*CLUSTER_REPORT_COLUMNS, "pod", "pod"])].items()
         }
 
@@ -389,7 +414,12 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         ],
         "tag_keys": [
             rows.tag_key(provider, key, key != "disabled", parent_key=parents.get(key), changed_at=changed)
-            for provider, changed in (("AWS", at("03-01")), ("Azure", at("02-29 23:59")), ("GCP", None), ("Cluster", None))
+            for provider, changed in (
+                ("AWS", at("03-01")),
+                ("Azure", at("02-29 23:59")),
+                ("GCP", None),
+                ("Cluster", None),
+            )
             for key in registered
         ],
         "org_units": _org_units(dice),

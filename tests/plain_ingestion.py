@@ -82,7 +82,9 @@ def _files(folder: str, sql: str) -> Iterator[tuple[dict, list[Record]]]:
     columns, rows = run_sql(sql, folder)
     for file in (dict(zip(columns, row)) for row in rows):
         lines = [cells for cells in csv.reader(io.StringIO(file["content"] or "", newline="")) if cells]
-        yield file, [] if file.get("rejected") else [Record(file["provider_type"], lines[0], cells) for cells in lines[1:]]
+        yield file, [] if file.get("rejected") else [
+            Record(file["provider_type"], lines[0], cells) for cells in lines[1:]
+        ]
 
 
 def _bills(folder: str) -> Iterator[tuple[dict, list[Record]]]:
@@ -107,7 +109,8 @@ def _cluster_reports(folder: str) -> Iterator[tuple[dict, list[Record]]]:
         folder,
         f"""SELECT f.*, report_type FROM report_files f
         JOIN ({reference_sql("cluster_file_classification")}) USING (file_id, source_id)
-        JOIN ({reference_sql("cluster_report_upsert_stream")}) USING (source_id, report_type, report_day, manifest_id)""",
+        JOIN ({reference_sql("cluster_report_upsert_stream")})
+        USING (source_id, report_type, report_day, manifest_id)""",
     )
 
 
@@ -191,7 +194,9 @@ def cluster_report_ingest(folder: str) -> list[tuple]:
             elif record.is_anomalous(file["report_type"]):
                 rows.append((*report, 0, 1, 0, None, None, 0.0))
             else:
-                rows.append((*report, 0, 0, 1, record.time, record.time, record.number(_TOTALS.get(file["report_type"]))))
+                rows.append(
+                    (*report, 0, 0, 1, record.time, record.time, record.number(_TOTALS.get(file["report_type"])))
+                )
     return _grouped(rows, sum, sum, sum, min, max, sum)
 
 
@@ -200,7 +205,9 @@ def pod_report_daily_lines(folder: str) -> list[tuple]:
     for file, records in _cluster_reports(folder):
         for record in records:
             if file["report_type"] == "pod" and record.time and not record.is_anomalous("pod"):
-                pieces = [piece.split(":") for piece in (record.text("podlabels") or "").split("|") if piece.count(":") == 1]
+                pieces = [
+                    piece.split(":") for piece in (record.text("podlabels") or "").split("|") if piece.count(":") == 1
+                ]
                 labels = _tag_text((key.replace("label_", ""), value) for key, value in pieces)
                 cpu = [record.number(f"pod{kind}cpucoreseconds") for kind in ("usage", "request")]
                 memory = [record.number(f"pod{kind}memorybyteseconds") for kind in ("usage", "request")]

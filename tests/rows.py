@@ -163,13 +163,17 @@ def aws_bill(*charges: tuple[str, float], **columns: object) -> dict:
     """A complete AWS file with one record per (day, cost)."""
     names = "UsageAccountId LineItemType ProductCode ResourceId UsageAmount UnblendedRate BlendedCost CurrencyCode"
     header = [f"lineItem/{name}" for name in ["UsageStartDate", "UnblendedCost", *names.split()]]
-    records = ([f"2024-{on}T00:00:00Z", cost, "007", "Usage", "AmazonS3", "bucket", 1, 1, 1, "USD"] for on, cost in charges)
+    records = (
+        [f"2024-{on}T00:00:00Z", cost, "007", "Usage", "AmazonS3", "bucket", 1, 1, 1, "USD"] for on, cost in charges
+    )
     return report_file(csv_text(header, *records), **columns)
 
 
 def pod_report(hours: int | None, pod: str = "web", **columns: object) -> dict:
     """A pod report of 1 February with one record per hour, each of one core."""
     header = "interval_start namespace pod node pod_usage_cpu_core_seconds pod_usage_memory_byte_seconds pod_labels"
-    records = ([f"2024-02-01 {hour:02}:00:00 +0000 UTC", "shop", pod, "node-a", 3600, 0, ""] for hour in range(hours or 1))
+    records = (
+        [f"2024-02-01 {hour:02}:00:00 +0000 UTC", "shop", pod, "node-a", 3600, 0, ""] for hour in range(hours or 1)
+    )
     cluster = {"source_id": CLUSTER, "provider_type": "Cluster", "report_day": day("02-01"), "report_hours": hours}
     return report_file(csv_text(header.split(), *records), **{**cluster, **columns})

@@ -39,9 +39,14 @@ def test_one_invoice_is_replaced_without_its_neighbour_on_the_same_day(inputs_of
 
 def test_instances_are_replaced_by_whole_months(inputs_of, warehouse):
     instance = {"lineitem_resourceid": "i-1", "product_productfamily": "Compute Instance"}
-    lines = [aws_line("02-01", product_instancetype="small", **instance), aws_line("02-20", product_instancetype="large", **instance)]
+    lines = [
+        aws_line("02-01", product_instancetype="small", **instance),
+        aws_line("02-20", product_instancetype="large", **instance),
+    ]
     cloud_summaries.refresh_instances(inputs_of(aws_line_items=lines[:1]), warehouse)
-    cloud_summaries.refresh_instances(inputs_of(aws_line_items=lines), warehouse, Scope([AWS], day("02-20"), day("02-20")))
+    cloud_summaries.refresh_instances(
+        inputs_of(aws_line_items=lines), warehouse, Scope([AWS], day("02-20"), day("02-20"))
+    )
     assert_rows(warehouse.read(tables.AWS_INSTANCES).select("instance_type", "unblended_cost"), [("large", 2.0)])
 
 
@@ -55,11 +60,16 @@ def test_markup_never_compounds_and_stays_within_its_days(inputs_of, warehouse):
     cloud_summaries.apply_markup(marked_up(10.0), warehouse)
     cloud_summaries.apply_markup(marked_up(-5.0), warehouse, Scope([AWS], start=day("02-02")))
     for table in (tables.ACCOUNT_COSTS, tables.CLOUD_SUMMARIES["AWS"]):
-        assert_rows(warehouse.read(table).selectExpr("day(usage_date)", "amortized_cost", "markup_cost"), [(1, 100, 10), (2, 100, -5)])
+        assert_rows(
+            warehouse.read(table).selectExpr("day(usage_date)", "amortized_cost", "markup_cost"),
+            [(1, 100, 10), (2, 100, -5)],
+        )
 
 
 def test_late_lines_rewrite_only_their_own_days(inputs_of, warehouse):
-    inputs = inputs_of(aws_line_items=[aws_line("02-01"), aws_line("02-02"), aws_line("02-02", 5.0, landed_at=at("03-04"))])
+    inputs = inputs_of(
+        aws_line_items=[aws_line("02-01"), aws_line("02-02"), aws_line("02-02", 5.0, landed_at=at("03-04"))]
+    )
     cloud_summaries.refresh_service_costs(inputs, warehouse, landed_before=at("03-01"))
     kept = data_files(warehouse, tables.SERVICE_COSTS, "usage_date=2024-02-01")
     for since in ("03-01", "03-01", "03-20"):
@@ -72,4 +82,7 @@ def test_a_very_deep_organization_is_resolved_and_a_cycle_is_left_out(inputs_of)
     chain = [org_row(f"u{level}", parent_unit_id=f"u{level - 1}" if level else None) for level in range(150)]
     cycle = [org_row(unit, parent_unit_id=parent) for unit, parent in ("ab", "bc", "ca", "da", "ee")]
     paths = unit_paths(inputs_of(org_units=chain + cycle)["org_units"], day("03-14"))
-    assert_rows(paths.select("org_unit_id", "path"), [(f"u{level}", [f"u{n}" for n in range(level + 1)]) for level in range(150)])
+    assert_rows(
+        paths.select("org_unit_id", "path"),
+        [(f"u{level}", [f"u{n}" for n in range(level + 1)]) for level in range(150)],
+    )

@@ -12,8 +12,8 @@ from spendloom import Inputs, Scope, Warehouse
 from spendloom.functions.frames import aggregate
 from spendloom.operators.cost_shares import MATCH
 from spendloom.plans import attribution, cluster_days, cost_model, tables
-from tests.comparing import assert_rows, assert_same_tables, data_files
-from tests.rows import AWS, CLUSTER, OTHER_CLUSTER, aws_line, day, pod_hour, price_list, rate, source
+from tests.comparing import assert_rows, assert_same_tables, data_files, rows_of
+from tests.rows import AWS, CLUSTER, OTHER_CLUSTER, aws_line, day, pod_hour, price_list, rate, source, tag_key
 
 pytestmark = pytest.mark.slow
 
@@ -30,7 +30,10 @@ def test_refreshing_month_by_month_gives_the_same_tables_as_at_once(spark, input
     # Only February shows that the node is a master, which also decides where January's idle capacity goes.
     inputs = inputs_of(pod_usage=[*pods("01-31"), pod_hour("02-01", namespace="platform-apiserver")])
     at_once = Warehouse.scratch(spark)
-    for store, scopes in ((at_once, [Scope()]), (warehouse, [Scope(end=day("01-31")), *[Scope(start=day("02-01"))] * 2])):
+    for store, scopes in (
+        (at_once, [Scope()]),
+        (warehouse, [Scope(end=day("01-31")), *[Scope(start=day("02-01"))] * 2]),
+    ):
         for scope in scopes:
             cluster_days.refresh_cluster_usage(inputs, store, scope)
             cluster_days.refresh_inventory(inputs, store, scope)
@@ -41,7 +44,10 @@ def test_refreshing_month_by_month_gives_the_same_tables_as_at_once(spark, input
 
 
 def test_nodes_and_hosting_stay_known_when_they_no_longer_report(inputs_of, warehouse):
-    for inputs in (inputs_of(pod_usage=pods(), aws_line_items=[machine()]), inputs_of(pod_usage=[pod_hour(node="node-b")])):
+    for inputs in (
+        inputs_of(pod_usage=pods(), aws_line_items=[machine()]),
+        inputs_of(pod_usage=[pod_hour(node="node-b")]),
+    ):
         nodes = cluster_days.refresh_nodes(inputs, warehouse)
         hosted = attribution.refresh_hosted_clusters(inputs, warehouse)
     assert_rows(nodes.select("node"), [("node-a",), ("node-b",)])
@@ -50,7 +56,9 @@ def test_nodes_and_hosting_stay_known_when_they_no_longer_report(inputs_of, ware
 
 def test_attribution_replaces_only_the_days_asked_for(inputs_of, warehouse):
     def billed(cost: float) -> Inputs:
-        return inputs_of(pod_usage=pods("02-01") + pods("02-02"), aws_line_items=[machine("02-01", cost), machine("02-02", cost)])
+        return inputs_of(
+            pod_usage=pods("02-01") + pods("02-02"), aws_line_items=[machine("02-01", cost), machine("02-02", cost)]
+        )
 
     attribution.refresh_cloud_on_cluster(billed(8.0), warehouse, "AWS")
     attribution.refresh_cloud_on_cluster(billed(16.0), warehouse, "AWS", Scope([AWS], day("02-02"), day("02-02")))
@@ -61,9 +69,21 @@ def test_attribution_replaces_only_the_days_asked_for(inputs_of, warehouse):
     assert_rows(totals.selectExpr("day(usage_date)", "cost"), [(1, 8.0), (2, 16.0)])
 
 
+def test_a_cluster_found_on_another_day_shares_in_the_tagged_lines_of_a_range(inputs_of):
+    inputs = inputs_of(
+        pod_usage=pods("02-01") + pods("02-09"),
+        aws_line_items=[machine("02-01"), aws_line("02-09", 5.0, resourcetags={"cluster_project": "shop"})],
+        tag_keys=[tag_key("AWS", "cluster_project")],
+    )
+    later = attribution.Attribution(inputs, Scope(start=day("02-05")))
+    assert_rows(later.summary(["namespace"], ["cost"]).select("namespace", "cost"), [("shop", 5.0)])
+
+
 def test_a_new_cost_model_leaves_only_its_own_rows_and_no_usage_row_is_rewritten(inputs_of, warehouse):
     def priced(*rates: dict) -> Inputs:
-        clusters = [source(cluster, "Cluster", price_lists=[price_list(*rates)]) for cluster in (CLUSTER, OTHER_CLUSTER)]
+        clusters = [
+            source(cluster, "Cluster", price_lists=[price_list(*rates)]) for cluster in (CLUSTER, OTHER_CLUSTER)
+        ]
         other = pod_hour(source_id=OTHER_CLUSTER, resource_id="elsewhere")
         return inputs_of(pod_usage=[*pods(), other], aws_line_items=[machine()], cost_sources=clusters)
 
@@ -101,7 +121,7 @@ def test_any_month_is_priced_by_the_list_that_covers_its_first_day(inputs_of):
         pod_usage=[pod_hour(f"{month}-15") for month in (10, 11, 12)],
         cost_sources=[source(CLUSTER, "Cluster", price_lists=lists)],
     )
-    costs = cost_model.CostModel(inputs, reuse=False).usage_costs().where("namespace = 'shop'")
+    costs = cost_model.CostModel(inputs, reuse=False).usage_costs.where("namespace = 'shop'")
     assert_rows(costs.selectExpr("month(usage_date)", "cost"), [(10, 1.0), (11, 5.0), (12, 1.0)])
 
 
@@ -112,6 +132,10 @@ def test_no_cost_is_made_or_lost_by_sharing_and_distributing(spark, awkward_dir)
     rate_types = [*cost_model.OVERHEAD_POOLS, *cost_model.UNATTRIBUTED_POOLS, cost_model.GPU_POOL]
     assert_rows(aggregate(pools, ["rate_type"], worst="max(abs(balance))"), [(name, 0.0) for name in rate_types])
 
+    whole = rows_of(aggregate(model.costs, ["source_id"], cost="sum(total_cost)"))
+    assert_rows(aggregate(model.costs_by_labels, ["source_id"], cost="sum(total_cost)"), whole)
+    assert_rows(aggregate(model.costs_by_rate(day("03-15")), ["source_id"], cost="sum(cost)"), whole)
+
     lines = aggregate(model.attribution.shares, MATCH, whole="sum(fraction)")
     extremes = aggregate(lines, ["match_type"], least="min(whole)", most="max(whole)")
     assert_rows(extremes, [(match_type, 1.0, 1.0) for match_type in ("node", "volume", "network", "tag")])

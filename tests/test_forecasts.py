@@ -99,10 +99,16 @@ def test_account_forecasts(spark, inputs_of, sample_dir):
 
 @pytest.fixture
 def growing_cluster(inputs_of) -> str:
-    rates = price_list(rate("cpu_core_usage_per_hour", 2.0, cost_type="Supplementary"), rate("node_cost_per_month", 9.0))
+    rates = price_list(
+        rate("cpu_core_usage_per_hour", 2.0, cost_type="Supplementary"), rate("node_cost_per_month", 9.0)
+    )
     return inputs_of(
-        pod_usage=[pod_hour(f"{on} {hour:02}:00") for ago, on in days_before_today(20) for hour in range(22 - ago + ago % 2)],
-        aws_line_items=[aws_line(on, 40 - ago + math.sin(ago), lineitem_resourceid="i-aaa") for ago, on in days_before_today(20)],
+        pod_usage=[
+            pod_hour(f"{on} {hour:02}:00") for ago, on in days_before_today(20) for hour in range(22 - ago + ago % 2)
+        ],
+        aws_line_items=[
+            aws_line(on, 40 - ago + math.sin(ago), lineitem_resourceid="i-aaa") for ago, on in days_before_today(20)
+        ],
         cost_sources=[source(CLUSTER, "Cluster", price_lists=[rates]), source(AWS, "AWS", markup_percent=10.0)],
     ).folder
 

@@ -12,7 +12,7 @@ import pytest
 
 from spendloom.functions import csv_text
 from spendloom.functions.dates import month_end, month_start, utc_day
-from spendloom.functions.labels import fold_case, label_text, merge_labels, parse_labels
+from spendloom.functions.labels import fold_case, label_text, label_value, merge_labels, parse_labels
 from spendloom.functions.sql import literal, round_half_up, total
 from spendloom.functions.student_t import central_probability, critical_value
 from tests.rows import at
@@ -31,7 +31,8 @@ def test_any_text_survives_as_a_literal(spark):
 
 
 def test_days_are_utc_days(spark):
-    assert evaluate(spark, utc_day("value"), [at("03-01 00:00"), at("02-29 23:59")]) == [date(2024, 3, 1), date(2024, 2, 29)]
+    days = evaluate(spark, utc_day("value"), [at("03-01 00:00"), at("02-29 23:59")])
+    assert days == [date(2024, 3, 1), date(2024, 2, 29)]
 
 
 def test_month_arithmetic_crosses_years():
@@ -54,11 +55,22 @@ def test_only_a_whole_json_object_holds_labels(spark):
         '{"a": "first", "a": "last"}': "a=last",
         '{"a": "first", "a": null, "b": ""}': "b=",
         '{"\\u0061": "caf\\u00e9", "B": 2}': "B=2|a=café",
-        **dict.fromkeys([None, "", "null", '{"a": "1"', '{"a": "1"} x', '{"a": "1"},{}', "{'a': '1'}", '[{"a": "1"}]'], ""),
+        **dict.fromkeys(
+            [None, "", "null", '{"a": "1"', '{"a": "1"} x', '{"a": "1"},{}', "{'a': '1'}", '[{"a": "1"}]'], ""
+        ),
     }
     assert evaluate(spark, label_text(parse_labels("value")), list(expected)) == list(expected.values())
 
 
+def test_one_value_is_read_as_the_whole_set_would_give_it(spark):
+    # The damaged texts are made up.
+    whole = ['{"a": "1", "a": "2"}', '{"a": "1", "a": null}', '{"A": "1"}', '{"\\u0061": 7}', '{"b": {"a": "1"}}']
+    damaged = [None, "", '{"a": "1"', '{"a": "1", "b": x}', '{"a": "1"} x', '{"a": "1"},{}', '[{"a": "1"}]']
+    from_the_set = evaluate(spark, f"{parse_labels('value')}['a']", whole + damaged)
+    assert from_the_set == ["2", None, None, "7", None, *[None] * len(damaged)]
+    assert evaluate(spark, label_value("value", "a"), whole + damaged) == from_the_set
+
+
 def test_later_label_sets_override_earlier_ones_but_null_values_do_not(spark):
     merged = merge_labels("map('a', 'node', 'b', 'node')", "CAST(NULL AS map<string,string>)", parse_labels("value"))
     assert evaluate(spark, label_text(merged), ['{"a": "pod", "b": null}']) == ["a=pod|b=node"]
@@ -73,7 +85,9 @@ def test_csv_text_is_cut_like_the_csv_module_cuts_it(spark):
     contents = []
     for _ in range(60):
         text = io.StringIO()
-        records = [["".join(dice.choices('a,"\n\\ ', k=dice.randrange(4))) for _ in range(dice.randrange(4))] for _ in range(4)]
+        records = [
+            ["".join(dice.choices('a,"\n\\ ', k=dice.randrange(4))) for _ in range(dice.randrange(4))] for _ in range(4)
+        ]
         csv.writer(text, lineterminator=dice.choice(["\n", "\r\n"])).writerows(records)
         contents.append(text.getvalue())
     contents += ['size,5" disk\nnext,row', 'a,"cut off\nin a field']

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
+import io
+import random
 
 import pytest
 
@@ -17,7 +20,7 @@ from spendloom.queries import ingestion
 from spendloom.sources.report_folder import read_report_folder
 from tests import plain_ingestion
 from tests.comparing import assert_rows, data_files
-from tests.rows import AWS, CLUSTER, at, aws_bill, day, pod_report, report_file, source
+from tests.rows import AWS, CLUSTER, at, aws_bill, csv_text, day, pod_report, report_file, source
 from tests.stopping import stopped_before_writing
 
 pytestmark = pytest.mark.slow
@@ -86,7 +89,9 @@ def test_a_restated_bill_reaches_the_rollups_even_if_the_run_is_stopped(inputs_o
 
     assert_rows(warehouse.read(tables.BILL_MANIFESTS).select("manifest_id", "state", "cost"), [(2, "complete", 4.0)])
     totals = warehouse.read(tables.ROLLUPS["aws_rollups"], "rollup_name = 'cost'")
-    assert_rows(totals.select("source_id", "usage_date", "unblended_cost", "markup_cost"), [(AWS, day("02-01"), 4.0, 0.4)])
+    assert_rows(
+        totals.select("source_id", "usage_date", "unblended_cost", "markup_cost"), [(AWS, day("02-01"), 4.0, 0.4)]
+    )
 
 
 def test_a_fuller_cluster_report_replaces_the_landed_day_and_feeds_the_summaries(inputs_of, warehouse):
@@ -111,3 +116,27 @@ def test_files_in_a_drop_folder_are_landed(spark, inputs_of, warehouse, tmp_path
     assert files.dtypes == inputs_of()["report_files"].dtypes
     land_bills(inputs_of().with_tables(report_files=files), warehouse, providers=["AWS"])
     assert_rows(warehouse.read(HOURLY).select("manifest_id", "lineitem_unblendedcost"), [(4, 1.0), (4, 2.0)])
+
+
+def test_large_files_are_cut_between_records_however_the_scan_is_split(spark, tmp_path):
+    def records_of(content: str) -> list[list[str]]:
+        return [record for record in csv.reader(io.StringIO(content, newline="")) if record]
+
+    dice = random.Random(7)
+    header = ["number", "two\nlines"]
+    records = [[str(n), "".join(dice.choices(["x", '"', ",", "\n", "\r\n", "é"], k=n % 30))] for n in range(200)]
+    (tmp_path / "plain.csv").write_bytes(csv_text([], header, *records[:50], [], *records[50:]).encode())
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(csv_text(header, *records, line_end="\r\n").encode()))
+    (tmp_path / "bare.csv").write_text(csv_text(header))
+
+    def parts(split_bytes: int) -> dict[int, tuple]:
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        rows = read_report_folder(session, str(tmp_path), large_bytes=1, records_per_part=8).collect()
+        return {row.file_id: (row.file_name, records_of(row.content)) for row in rows}
+
+    in_small_splits = parts(500)
+    eights = [[header, *records[start : start + 8]] for start in range(0, len(records), 8)]
+    expected = [("bare.csv", [header]), *((name, part) for name in ("plain.csv", "packed.csv.gz") for part in eights)]
+    assert sorted(in_small_splits.values()) == sorted(expected)
+    assert parts(2**27) == in_small_splits

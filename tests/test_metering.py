@@ -53,6 +53,10 @@ def test_daily_runs_resume_from_their_marks_after_a_stop(inputs_of, warehouse):
     for _ in range(2):
         metering.extract_new_aws_hours(inputs, warehouse)
 
-    assert_rows(warehouse.read(metering.NEW_AWS_HOURS).select("start_time"), [(at("02-01 05:00"),), (at("02-01 09:00"),)])
-    runs = warehouse.read(tables.METERING_RUNS).selectExpr("day(run_date)", "extracted_lines", "skipped_lines", "high_water_mark")
+    assert_rows(
+        warehouse.read(metering.NEW_AWS_HOURS).select("start_time"), [(at("02-01 05:00"),), (at("02-01 09:00"),)]
+    )
+    runs = warehouse.read(tables.METERING_RUNS).selectExpr(
+        "day(run_date)", "extracted_lines", "skipped_lines", "high_water_mark"
+    )
     assert_rows(runs, [(2, 1, 0, at("02-01 05:00")), (3, 1, 1, at("02-01 09:00")), (4, 0, 1, at("02-01 09:00"))])

@@ -6,14 +6,17 @@ import pytest
 
 from spendloom import Inputs, Warehouse
 from spendloom.cli import main
+from spendloom.operators.org_units import units_below
 from spendloom.operators.projects import CostGroupRule
 from spendloom.operators.reports.selection import Match, Period
 from spendloom.plans import tables
-from spendloom.plans.reporting import REPORT_TYPES, ReportRequest, answer, choose_table
+from spendloom.plans.reconciliation import reconcile_cloud_costs, reconcile_cluster_usage
+from spendloom.plans.report_types import REPORT_TYPES
+from spendloom.plans.reporting import ReportRequest, answer, answer_forecast, choose_table
 from spendloom.plans.shared import for_each
 from spendloom.queries.reports import report_request
 from tests.comparing import assert_rows, rows_of
-from tests.rows import AWS, CLUSTER, aws_line, day, pod_hour, source, tag_key, write_tables
+from tests.rows import AWS, CLUSTER, aws_line, day, gcp_line, org_row, pod_hour, source, tag_key, write_tables
 
 pytestmark = pytest.mark.slow
 
@@ -28,15 +31,20 @@ def folder(tmp_path_factory) -> str:
     lines = [
         charge("02-01", "AmazonEC2", 2.0),
         charge("03-01", "AmazonEC2", 4.0, lineitem_resourceid="i-aaa", resourcetags={"env": "prod"}),
-        charge("03-01", "AmazonS3", 1.0, product_region="west"),
+        charge("03-01", "AmazonS3", 1.0, product_region="west", costcategory={"team": "data"}),
         charge("03-02", "AmazonRDS", 2.0, lineitem_usageaccountid="008"),
     ]
     return write_tables(
         tmp_path_factory.mktemp("inputs"),
         aws_line_items=lines,
-        pod_usage=[pod_hour("03-01", pod_request_cpu_core_seconds=7200.0), pod_hour("03-01", namespace="kube-dns")],
+        gcp_line_items=[gcp_line(f"03-{n:02}", float(n), labels={"app": "shop"}) for n in range(1, 15)],
+        pod_usage=[
+            pod_hour("03-01", pod_request_cpu_core_seconds=7200.0, pod_labels={"app": "web"}),
+            pod_hour("03-01", namespace="kube-dns"),
+        ],
+        org_units=[org_row("root"), org_row("labs", parent_unit_id="root"), org_row("labs", account_id="008")],
         cost_sources=[source(AWS, "AWS", currency="EUR", exchange_rate=0.5), source(CLUSTER, "Cluster")],
-        tag_keys=[tag_key("AWS", "env", parent_key="environment")],
+        tag_keys=[tag_key("AWS", "env", parent_key="environment"), tag_key("GCP", "app"), tag_key("Cluster", "app")],
     )
 
 
@@ -50,7 +58,9 @@ def filled(spark, folder, tmp_path_factory) -> Warehouse:
 @pytest.fixture
 def report(spark, folder, filled):
     def rows(columns: str, provider: str = "AWS", report_type: str = "costs", **request: object) -> list[tuple]:
-        result = answer(ReportRequest(provider, report_type, MARCH, **request), filled, Inputs(spark, folder)["cost_sources"])
+        result = answer(
+            ReportRequest(provider, report_type, MARCH, **request), filled, Inputs(spark, folder)["cost_sources"]
+        )
         return rows_of(result.selectExpr(*columns.split()))
 
     return rows
@@ -97,16 +107,66 @@ def test_tags_are_reported_under_their_parent_key(report):
     assert rows == [("prod", 8), ("No-environment", 6)]
 
 
+@pytest.mark.parametrize(
+    ("provider", "field", "expected"),
+    [
+        ("AWS", "category:team", [("No-team", 12), ("data", 2)]),
+        ("CloudOnCluster", "tag:environment", [("prod", 8)]),
+        ("CloudOnCluster", "source_name", [(f"source-{CLUSTER}", 8)]),
+        ("Cluster", "tag:app", [("No-app", 2), ("web", 2)]),
+    ],
+)
+def test_costs_by_fields_that_the_detailed_table_lacks(report, provider, field, expected):
+    assert report(f"`{field}` total_cost", provider, resolution="monthly", group_by=[field]) == expected
+
+
+def test_a_filter_on_two_columns_passes_if_either_does(report):
+    either = {"service|region": Match(contains=["rds", "west"])}
+    assert report("total_cost", resolution="monthly", filters=either) == [(6,)]
+
+
+def test_access_to_a_unit_includes_the_units_below_it(spark, folder, report):
+    units = units_below(Inputs(spark, folder)["org_units"], ["root"], day("03-14"))
+    assert report("account_id", group_by=["account_id"], access={"org_unit_id": units}) == [("008",)]
+
+
+def test_a_request_can_be_forecast(spark, folder, filled):
+    request = ReportRequest("GCP", "costs", MARCH, group_by=["tag:app"])
+    predicted = answer_forecast(request, filled, Inputs(spark, folder)["cost_sources"], day("03-15"))
+    assert_rows(
+        predicted.selectExpr("`tag:app`", "day(forecast_date)", "predicted_cost"),
+        [("shop", n, float(n)) for n in range(15, 32)],
+    )
+
+
+def test_lines_that_landed_after_the_run_show_in_the_reconciliation(spark, folder, filled, inputs_of):
+    inputs = Inputs(spark, folder)
+    late = inputs_of(aws_line_items=[aws_line("03-01", 5.0), aws_line("03-09")], pod_usage=[pod_hour("03-01", 2.0)])
+    now = inputs.with_tables(**{name: inputs[name].union(late[name]) for name in ("aws_line_items", "pod_usage")})
+
+    costs = reconcile_cloud_costs(now, filled).selectExpr("day(usage_date)", "problem", "cost_gap")
+    assert_rows(costs, [(1, "differs", 5.0), (9, "missing", None)])
+    assert_rows(reconcile_cluster_usage(now, filled).select("cpu_effective_hours_gap"), [(2.0,)])
+
+
 def test_deltas_compare_with_the_previous_month_or_with_another_measure(report):
     rows = report("service delta_value delta_percent", resolution="monthly", group_by=["service"], delta="total_cost")
     assert rows == [("AmazonEC2", 4, 100), ("AmazonRDS", 4, None), ("AmazonS3", 2, None)]
-    against_request = {"delta": "usage_hours", "delta_against": "request_hours", "filters": {"namespace": Match(["shop"])}}
+    against_request = {
+        "delta": "usage_hours",
+        "delta_against": "request_hours",
+        "filters": {"namespace": Match(["shop"])},
+    }
     assert report("delta_value delta_percent", "Cluster", "cpu", **against_request) == [(-1, -50)]
 
 
 def test_cluster_cost_by_cost_group_before_and_after_distribution(report):
     by_group = {"group_by": ["cost_group"], "cost_groups": [CostGroupRule("sh%", "Sales")]}
-    assert report("cost_group total_cost", "Cluster", **by_group) == [("Sales", 2), ("No-cost_group", 1), ("Platform", 1)]
+    assert report("cost_group total_cost", "Cluster", **by_group) == [
+        ("Sales", 2),
+        ("No-cost_group", 1),
+        ("Platform", 1),
+    ]
     assert report("cost_group total_cost", "Cluster", "distributed_costs", **by_group)[0] == ("Sales", 4)
 
 
@@ -130,7 +190,9 @@ def test_named_requests_build_the_tables_they_need(spark, folder):
 def test_the_command_line_writes_a_report(spark, folder, filled, tmp_path):
     options = f"--end 2024-03-14 --group-by service --filter service=ec2 service=s3 --output {tmp_path}/report"
     main(["report", "AWS", "costs", "--data", folder, "--warehouse", filled.root, *options.split()], spark)
-    assert_rows(spark.read.parquet(f"{tmp_path}/report").select("service", "total_cost"), [("AmazonEC2", 8), ("AmazonS3", 2)])
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/report").select("service", "total_cost"), [("AmazonEC2", 8), ("AmazonS3", 2)]
+    )
 
 
 @pytest.mark.parametrize("job", ["cloud-summary", "remove-sources --source 1", "nodes --strict", "daily --source 1"])
@@ -139,7 +201,9 @@ def test_the_command_line_refuses_missing_and_ignored_options(job, tmp_path):
         main(["run", *job.split(), "--data", str(tmp_path), "--warehouse", str(tmp_path)])
 
 
-@pytest.mark.parametrize("mistake", [{"limit": 3}, {"offset": 1}, {"delta": "price"}, {"order_by": "region"}, {"resolution": "hourly"}])
+@pytest.mark.parametrize(
+    "mistake", [{"limit": 3}, {"offset": 1}, {"delta": "price"}, {"order_by": "region"}, {"resolution": "hourly"}]
+)
 def test_a_request_that_makes_no_sense_is_refused(mistake):
     with pytest.raises(ValueError):
         ReportRequest("AWS", "costs", MARCH, **mistake)

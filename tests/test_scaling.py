@@ -28,11 +28,16 @@ def test_a_scope_reaches_the_scan_and_only_used_columns_are_read(spark, sample_d
     daily_costs(scoped_lines(Inputs(spark, sample_dir), scope, ("AWS",))).explain("formatted")
     plan = capsys.readouterr().out
     pushed = re.search("PushedFilters: (.*)", plan)[1]
-    assert all(part in pushed for part in ("EqualTo(source_id,5)", "GreaterThanOrEqual(lineitem_", "LessThan(lineitem_"))
-    assert "ReadSchema: struct<source_id:bigint,lineitem_usagestartdate:timestamp,lineitem_unblendedcost:double>" in plan
+    assert all(
+        part in pushed for part in ("EqualTo(source_id,5)", "GreaterThanOrEqual(lineitem_", "LessThan(lineitem_")
+    )
+    read = re.search("ReadSchema: (.*)", plan)[1]
+    assert read == "struct<source_id:bigint,lineitem_usagestartdate:timestamp,lineitem_unblendedcost:double>"
 
 
-@pytest.mark.parametrize("query", [reports.report_costs_by_tag, clusters.cluster_pod_daily_summary, tags.label_set_hashes])
+@pytest.mark.parametrize(
+    "query", [reports.report_costs_by_tag, clusters.cluster_pod_daily_summary, tags.label_set_hashes]
+)
 def test_labels_are_parsed_after_the_hourly_rows_are_aggregated(spark, sample_dir, query):
     steps = plan_of(query(spark, sample_dir)).split("Aggregate")
     assert any("from_json" in step for step in steps)
@@ -63,7 +68,7 @@ def test_lines_that_differ_only_in_unmatched_tags_share_one_set_of_fractions(inp
             tag_keys=[tag_key("AWS", "app"), tag_key("AWS", "Name"), tag_key("Cluster", "app")],
         )
     )
-    assert_rows(plan.tag_shares().select("fraction"), [(0.2,)] * 5)
+    assert_rows(plan.tag_shares.select("fraction"), [(0.2,)] * 5)
     assert plan.tag_lines.count() == 200
 
 

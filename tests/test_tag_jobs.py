@@ -23,13 +23,19 @@ def test_a_register_too_large_to_inline_gives_the_same_tags(spark, awkward_dir):
         renamed = register.with_parent_keys(register.with_tag_set(cloud_lines(inputs)), "tag_set")
         return renamed.selectExpr("provider_type", "tags_json", label_text("tag_set"))
 
-    assert_rows(reported(TagRegister(inputs["tag_keys"], inline_limit=3)), rows_of(reported(TagRegister(inputs["tag_keys"]))))
+    assert_rows(
+        reported(TagRegister(inputs["tag_keys"], inline_limit=3)), rows_of(reported(TagRegister(inputs["tag_keys"])))
+    )
 
 
 def test_the_catalog_gains_values_and_loses_disabled_keys(inputs_of, warehouse):
     first = aws_line(resourcetags={"app": "shop", "env": "prod"}, costcategory={"env": "kept"})
-    tags.refresh_cloud_tag_values(inputs_of(aws_line_items=[first], tag_keys=[tag_key("AWS", "app"), tag_key("AWS", "env")]), warehouse)
-    later = inputs_of(aws_line_items=[aws_line("02-02", resourcetags={"app": "Search"})], tag_keys=[tag_key("AWS", "app")])
+    tags.refresh_cloud_tag_values(
+        inputs_of(aws_line_items=[first], tag_keys=[tag_key("AWS", "app"), tag_key("AWS", "env")]), warehouse
+    )
+    later = inputs_of(
+        aws_line_items=[aws_line("02-02", resourcetags={"app": "Search"})], tag_keys=[tag_key("AWS", "app")]
+    )
     for _ in range(2):
         tags.refresh_cloud_tag_values(later, warehouse)
 
@@ -46,7 +52,9 @@ def test_discovery_enables_keys_up_to_the_limit_and_finds_them_only_once(inputs_
         gcp_line_items=[gcp_line(labels={"a": "1"})],
         tag_keys=[tag_key("AWS", "off", enabled=False), tag_key("GCP", "on")],
     )
-    new = tags.discover_tag_keys(inputs, warehouse, limit=3).where("is_new").select("provider_type", "tag_key", "enabled")
+    new = tags.discover_tag_keys(inputs, warehouse, limit=3).where("is_new").select(
+        "provider_type", "tag_key", "enabled"
+    )
     assert_rows(new, [("AWS", "z", True), ("Azure", "B", True), ("Azure", "a", False), ("GCP", "a", False)])
     assert_rows(tags.discover_tag_keys(inputs, warehouse, limit=3).select("is_new"), [(False,)] * 6)
 
@@ -55,7 +63,11 @@ def test_mapping_twice_follows_no_chain_and_skips_sources_without_child_keys(inp
     summary = tables.CLOUD_SUMMARIES["Azure"]
     inputs = inputs_of(
         azure_line_items=[azure_line(tags={"env": "prod"}), azure_line(tags={"tier": "web"}, source_id=77)],
-        tag_keys=[tag_key("Azure", "env", parent_key="stage"), tag_key("Azure", "stage", parent_key="tier"), tag_key("Azure", "tier")],
+        tag_keys=[
+            tag_key("Azure", "env", parent_key="stage"),
+            tag_key("Azure", "stage", parent_key="tier"),
+            tag_key("Azure", "tier"),
+        ],
     )
     cloud_summaries.refresh_summary(inputs, warehouse, "Azure")
     untouched = data_files(warehouse, summary, "source_id=77")
@@ -72,7 +84,9 @@ def test_a_changed_key_restates_only_the_current_month_of_its_sources(inputs_of,
 
     cloud_summaries.refresh_summary(inputs_of(azure_line_items=lines(1.0)), warehouse, "Azure")
     tag_mapping.refresh_tagged_amounts(inputs_of(azure_line_items=lines(1.0)), warehouse)
-    changed = inputs_of(azure_line_items=lines(2.0), tag_keys=[tag_key("Azure", "env", parent_key="stage", changed_at=at("03-02"))])
+    changed = inputs_of(
+        azure_line_items=lines(2.0), tag_keys=[tag_key("Azure", "env", parent_key="stage", changed_at=at("03-02"))]
+    )
     scope = tag_mapping.resummarize_after_tag_change(changed, warehouse, day("03-15"), at("03-01"))
 
     assert scope.source_ids == [1]

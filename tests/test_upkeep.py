@@ -19,11 +19,27 @@ from tests.stopping import stopped_before_writing
 pytestmark = pytest.mark.slow
 
 # Made-up names that are hard on CSV or hostile to web pages.
-NAMES = ['a,"b"', '""', "back\\", '\\"', " pad ", "two\nlines", "cr\r\nlf", "cr\r", "nul\0in", "\0", "#note", "é\U0001f600", "<b>"]
+NAMES = [
+    'a,"b"',
+    '""',
+    "back\\",
+    '\\"',
+    " pad ",
+    "two\nlines",
+    "cr\r\nlf",
+    "cr\r",
+    "nul\0in",
+    "\0",
+    "#note",
+    "é\U0001f600",
+    "<b>",
+]
 
 
 def test_an_exported_table_reads_back_whole(inputs_of, warehouse):
-    inputs = inputs_of(pod_usage=[pod_hour("02-01 23:59:59.123456", 1 / 3, pod=name, pod_labels=name) for name in NAMES])
+    inputs = inputs_of(
+        pod_usage=[pod_hour("02-01 23:59:59.123456", 1 / 3, pod=name, pod_labels=name) for name in NAMES]
+    )
     for _ in range(2):
         exports.export_lines(inputs, warehouse, ["pod_usage"])
     exported = warehouse.read(exports.LINE_EXPORTS["pod_usage"]).drop("usage_date", "usage_month")
@@ -50,12 +66,14 @@ def test_strict_validation_writes_nothing_and_lenient_validation_drops_no_row(in
 
 
 def test_expired_months_are_listed_then_removed_and_kept_months_stay_unwritten(inputs_of, warehouse):
-    inputs, copy = inputs_of(aws_line_items=[aws_line("01-31 23:00"), aws_line("02-01")]), tables.COPIES["aws_line_items"]
+    inputs = inputs_of(aws_line_items=[aws_line("01-31 23:00"), aws_line("02-01")])
+    copy = tables.COPIES["aws_line_items"]
     retention.store_copies(inputs, warehouse, ["aws_line_items"])
     everything, kept = data_files(warehouse, copy), data_files(warehouse, copy, "202402")
 
     def removal(**options: bool):
-        return retention.remove_expired(warehouse, date(2024, 6, 10), **options).select("stored_month", "removed", "rows_left")
+        account = retention.remove_expired(warehouse, date(2024, 6, 10), **options)
+        return account.select("stored_month", "removed", "rows_left")
 
     assert_rows(removal(simulate=True), [("202401", True, 1), ("202402", False, 1)])
     assert data_files(warehouse, copy) == everything

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from spendloom.functions.frames import aggregate, extend, sums
-from spendloom.sources.scratch import materialize
+from spendloom.plans.shared import for_each
+from spendloom.sources.scratch import materialize, scratch_space
 from spendloom.sources.warehouse import Table
 from tests.comparing import assert_rows, data_files
 
@@ -51,7 +53,9 @@ def test_null_keys_select_rows(warehouse, frame):
 
 
 def test_merge_combines_new_rows_with_stored_ones(warehouse, frame):
-    warehouse.merge(TABLE, frame(("01", None, 5), ("03", "b", 6)), lambda rows: aggregate(rows, ["month", "name"], **sums("amount")))
+    warehouse.merge(
+        TABLE, frame(("01", None, 5), ("03", "b", 6)), lambda rows: aggregate(rows, ["month", "name"], **sums("amount"))
+    )
     assert_rows(warehouse.read(TABLE), [STORED[0], ("01", None, 7), *STORED[2:], ("03", "b", 6)])
 
 
@@ -83,3 +87,22 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark, frame):
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = materialize(frame(*STORED)).inputFiles()
     assert files and all(folder.removeprefix("file:") in name for name in files)
+
+
+def test_a_scratch_space_discards_its_own_results_and_no_others(spark, frame):
+    def files_of(result) -> list[Path]:
+        return [Path(urlparse(name).path) for name in result.inputFiles()]
+
+    earlier = materialize(frame(*STORED))
+    with scratch_space(spark):
+        (in_another_thread,) = for_each(spark, materialize, [earlier])
+        made = files_of(in_another_thread)
+        assert made and all(path.exists() for path in made)
+    assert not any(path.exists() for path in made)
+    assert_rows(earlier, STORED)
+
+
+def test_a_failed_change_leaves_the_stored_rows_as_they_were(warehouse):
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.update(TABLE, lambda rows: extend(rows, amount="raise_error('made-up failure')"), "amount = 1")
+    assert_rows(warehouse.read(TABLE), STORED)
