@@ -1,8 +1,9 @@
 """Sharing cloud cost among cluster projects.
 
-Fractions are worked out apart from the money. Every line gets one `match_type` and `match_key`, and the
-shares of a type and key add up to 1 each day, so no line can be billed twice. Any amount, at any grain, is
-then attributed by summing the lines per key and joining the shares once.
+Fractions are worked out apart from the money. A line goes to a `match_key`, which stands for a node, a disk or
+a tag signature; only a machine behind several nodes goes to several, an equal `part` to each. The shares of a
+`match_type` and key add up to 1 each day, so no line can be billed twice. Any amount, at any grain, is then
+attributed by summing the lines per key and joining the shares once, so lines are never paired with projects.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import USAGE_MONTH
-from spendloom.functions.frames import aggregate, extend, join_null_safe, maxima, over, project, sums
+from spendloom.functions.frames import aggregate, extend, join_null_safe, maxima, over, project
 from spendloom.functions.sql import EPSILON, total
 from spendloom.operators.cluster_usage import NODE_CAPACITY, WEIGHT
 from spendloom.operators.projects import NETWORK_UNATTRIBUTED, STORAGE_UNATTRIBUTED
@@ -22,32 +23,32 @@ from spendloom.operators.source_terms import with_markup, with_terms
 MATCH = [*CLOUD_DAY, "match_type", "match_key"]
 
 _TARGET = ["cluster_source_id", "usage_date", "target"]
+_RESOURCE_KEY = "IF(kind = 'node', concat(cluster_source_id, '/', target), resource) AS match_key"
 
 
-def _node_parts(matches: DataFrame) -> DataFrame:
-    """The nodes of each machine, which share it equally."""
-    return extend(matches.where("kind = 'node'"), node="target", node_part=f"1 / count(*) {over(RESOURCE_DAY)}")
+def _billed_nodes(matches: DataFrame) -> DataFrame:
+    nodes = aggregate(matches.where("kind = 'node'"), [*CLOUD_DAY, "cluster_source_id", "target", _RESOURCE_KEY])
+    return extend(nodes, node="target")
 
 
 def node_shares(matches: DataFrame, occupancy: DataFrame) -> DataFrame:
-    """A machine goes to the holders of its node by their part of its capacity; without capacity it is all idle."""
+    """A node's cost goes to its holders by their part of its capacity; without capacity it is all idle."""
     holders = project(
         occupancy,
         "usage_date",
         "namespace",
         cluster_source_id="source_id",
         target="node",
-        node_fraction=f"IF({NODE_CAPACITY} = 0, double(is_idle), {WEIGHT} / {NODE_CAPACITY})",
+        match_type="'node'",
+        fraction=f"IF({NODE_CAPACITY} = 0, double(is_idle), {WEIGHT} / {NODE_CAPACITY})",
     )
-    held = _node_parts(matches).join(holders, _TARGET)
-    columns = ["cluster_source_id", "node", "namespace", "node_fraction"]
-    return project(held, *RESOURCE_DAY, *columns, fraction="node_part * node_fraction")
+    return _billed_nodes(matches).join(holders, _TARGET).drop("target")
 
 
 def network_shares(matches: DataFrame) -> DataFrame:
     """A machine's traffic cannot be traced to pods, so it stays with the node, under a pseudo-project."""
-    columns = [*RESOURCE_DAY, "cluster_source_id", "node"]
-    return project(_node_parts(matches), *columns, namespace=f"'{NETWORK_UNATTRIBUTED}'", fraction="node_part")
+    nodes = _billed_nodes(matches).drop("target")
+    return extend(nodes, namespace=f"'{NETWORK_UNATTRIBUTED}'", match_type="'network'", fraction="1D")
 
 
 def volume_shares(matches: DataFrame, volumes: DataFrame) -> DataFrame:
@@ -74,27 +75,25 @@ def volume_shares(matches: DataFrame, volumes: DataFrame) -> DataFrame:
         "capacity",
         f"stack(2, namespace, size, '{STORAGE_UNATTRIBUTED}', {rest}) AS (namespace, part)",
     )
-    keys = [*RESOURCE_DAY, "cluster_source_id", "namespace"]
-    return aggregate(parts.where("part IS NOT NULL"), keys, fraction=total("part / capacity"))
-
-
-def as_shares(match_type: str, shares: DataFrame) -> DataFrame:
-    """Shares under the key that all match types have in common: a resource, or a tag signature."""
-    keyed = shares.withColumnRenamed("signature" if match_type == "tag" else "resource", "match_key")
-    return extend(keyed, match_type=f"'{match_type}'")
+    keys = [*CLOUD_DAY, "resource AS match_key", "cluster_source_id", "namespace"]
+    return aggregate(parts.where("part IS NOT NULL"), keys, match_type="'volume'", fraction=total("part / capacity"))
 
 
 def lines_by_resource(billed: DataFrame, matches: DataFrame) -> DataFrame:
-    """The lines of matched resources, with match_type and match_key. The traffic of a disk is not shared."""
-    kinds = aggregate(matches, [*RESOURCE_DAY, "kind"])
-    matched = billed.join(kinds, RESOURCE_DAY).where("direction IS NULL OR kind = 'node'")
-    return extend(matched, match_type="IF(direction IS NULL, kind, 'network')", match_key="resource").drop("kind")
+    """The lines of matched resources, with match_type, match_key and part. The traffic of a disk is not shared."""
+    routes = aggregate(matches, [*RESOURCE_DAY, "kind", _RESOURCE_KEY, "IF(kind = 'node', 1 / node_count, 1D) AS part"])
+    matched = billed.join(routes, RESOURCE_DAY).where("direction IS NULL OR kind = 'node'")
+    return extend(matched, match_type="IF(direction IS NULL, kind, 'network')").drop("kind")
 
 
 def lines_by_tags(billed: DataFrame, matches: DataFrame, signatures: DataFrame) -> DataFrame:
     """The lines with a tag signature whose resource backs no node or volume that day."""
     signed = join_null_safe(billed, signatures, ["provider_type", "tags_json"]).join(matches, RESOURCE_DAY, "anti")
-    return extend(signed, match_type="'tag'").withColumnRenamed("signature", "match_key")
+    return extend(signed, match_type="'tag'", part="1D").withColumnRenamed("signature", "match_key")
+
+
+def _amounts_per_key(lines: DataFrame, measures: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
+    return aggregate(lines, [*MATCH, *columns], **{measure: f"sum(part * {measure})" for measure in measures})
 
 
 def attribute(
@@ -102,7 +101,7 @@ def attribute(
 ) -> DataFrame:
     """Sum fraction * measure per cloud source, cluster, day and `keys`, which may be of lines or of shares."""
     of_lines = [name for name in (*keys, *greatest) if name not in shares.columns]
-    amounts = aggregate(lines, [*MATCH, *of_lines], **sums(*measures))
+    amounts = _amounts_per_key(lines, measures, of_lines)
     attributed = aggregate(
         amounts.join(shares, MATCH),
         [*CLOUD_DAY, "cluster_source_id", *keys],
@@ -122,7 +121,7 @@ def infrastructure_costs(lines: DataFrame, shares: DataFrame, cost_sources: Data
     )
     measures = ["raw_cost", "data_in_gb", "data_out_gb"]
     costs = aggregate(
-        aggregate(charged, MATCH, **sums(*measures)).join(shares, MATCH),
+        _amounts_per_key(charged, measures).join(shares, MATCH),
         ["cluster_source_id AS source_id", "usage_date", "namespace", "node"],
         **{measure: total(f"fraction * {measure}") for measure in measures},
     )

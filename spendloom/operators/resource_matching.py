@@ -96,7 +96,7 @@ def hosted_clusters(fragments: DataFrame, names: DataFrame) -> DataFrame:
 
 
 def resource_matches(billed: DataFrame, fragments: DataFrame, names: DataFrame) -> DataFrame:
-    """Each billed resource's nodes or volumes (`kind`, `target`) per day, with its line count and disk size.
+    """Each billed resource's nodes or volumes (`kind`, `target`) per day, with its counts and disk size.
 
     A disk's name often holds that of its machine, so a resource that backs a volume backs no node.
     """
@@ -112,5 +112,9 @@ def resource_matches(billed: DataFrame, fragments: DataFrame, names: DataFrame)
     found = shown.join(names.where("kind <> 'host' AND target IS NOT NULL"), ["usage_date", "rule", "fragment"])
     capacity = "IF(kind = 'volume' AND disk_gib > 0, disk_gib, NULL) AS capacity_gib"
     matches = aggregate(found, [*RESOURCE_DAY, "cluster_source_id", "kind", "target", "line_count", capacity])
-    flagged = extend(matches, backs_volume=f"max(kind = 'volume') {over(RESOURCE_DAY)}")
+    flagged = extend(
+        matches,
+        backs_volume=f"max(kind = 'volume') {over(RESOURCE_DAY)}",
+        node_count=f"count_if(kind = 'node') {over(RESOURCE_DAY)}",
+    )
     return flagged.where("kind = 'volume' OR NOT backs_volume").drop("backs_volume")

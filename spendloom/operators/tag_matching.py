@@ -99,4 +99,5 @@ def tag_shares(signatures: DataFrame, targets: DataFrame, hosted: DataFrame) ->
     )
     clusters = aggregate(matched, [*group, "cluster_source_id"], projects="count(*)")
     fractions = extend(clusters, fraction=f"1 / (projects * count(*) {over(group)})").drop("projects")
-    return matched.join(fractions, [*group, "cluster_source_id"])
+    shares = matched.join(fractions, [*group, "cluster_source_id"])
+    return extend(shares, match_type="'tag'").withColumnRenamed("signature", "match_key")

@@ -122,7 +122,7 @@ class Attribution(Plan):
 
     @property
     def lines(self) -> DataFrame:
-        """The lines that may have shares, each under its one match type and key."""
+        """The lines that may have shares, under their match type and key."""
         return union_all(self.gather("resource_lines", "tag_lines"))
 
     @property
@@ -132,15 +132,15 @@ class Attribution(Plan):
     @property
     def node_shares(self) -> DataFrame:
         matches, occupancy = in_parallel(self.spark, lambda: self.matches, lambda: self.clusters.occupancy)
-        return cost_shares.as_shares("node", cost_shares.node_shares(matches, occupancy))
+        return cost_shares.node_shares(matches, occupancy)
 
     @property
     def volume_shares(self) -> DataFrame:
-        return cost_shares.as_shares("volume", cost_shares.volume_shares(self.matches, self.clusters.volumes))
+        return cost_shares.volume_shares(self.matches, self.clusters.volumes)
 
     @property
     def network_shares(self) -> DataFrame:
-        return cost_shares.as_shares("network", cost_shares.network_shares(self.matches))
+        return cost_shares.network_shares(self.matches)
 
     @stored
     def resource_shares(self) -> DataFrame:
@@ -150,7 +150,7 @@ class Attribution(Plan):
     def tag_shares(self) -> DataFrame:
         lines, targets, hosted = self.gather("tag_lines", "tag_targets", "hosted")
         signatures = aggregate(lines, [*CLOUD_DAY, "match_key AS signature"])
-        return cost_shares.as_shares("tag", tag_matching.tag_shares(signatures, targets, hosted))
+        return tag_matching.tag_shares(signatures, targets, hosted)
 
     @property
     def shares(self) -> DataFrame:

@@ -60,8 +60,8 @@ def cloud_disk_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
 def cloud_node_cost_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's daily machine cost, split among its projects and its idle rest by their part of its capacity."""
     lines, shares = _by_resource(spark, data_dir).gather("resource_lines", "node_shares")
-    split = attribute(lines, shares, ["node", "namespace"], ["cost"], greatest=["node_fraction"])
-    return split.withColumnRenamed("node_fraction", "fraction").select(*_SHARE, "node", "namespace", "fraction", "cost")
+    split = attribute(lines, shares, ["node", "namespace", "fraction"], ["cost"])
+    return split.select(*_SHARE, "node", "namespace", "fraction", "cost")
 
 
 def cloud_volume_cost_split(spark: SparkSession, data_dir: str) -> DataFrame:

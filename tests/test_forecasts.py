@@ -68,7 +68,8 @@ def assert_forecast(result, daily_sql: str, folder: str) -> None:
     found, expected = {row[:width]: row[width:] for row in rows_of(result)}, plain_forecast(daily_sql, folder)
     assert expected and found.keys() == expected.keys()
     for key, figures in found.items():
-        assert figures == pytest.approx(expected[key][: len(figures)], rel=1e-8, abs=1e-8), key
+        wanted = [None if value is None else pytest.approx(value, rel=1e-8, abs=1e-8) for value in expected[key]]
+        assert list(figures) == wanted[: len(figures)], key
 
 
 def days_before_today(count: int) -> list[tuple[int, str]]:

@@ -38,10 +38,12 @@ def test_a_scope_reaches_the_scan_and_only_used_columns_are_read(spark, sample_d
 @pytest.mark.parametrize(
     "query", [reports.report_costs_by_tag, clusters.cluster_pod_daily_summary, tags.label_set_hashes]
 )
-def test_labels_are_parsed_after_the_hourly_rows_are_aggregated(spark, sample_dir, query):
-    steps = plan_of(query(spark, sample_dir)).split("Aggregate")
-    assert any("from_json" in step for step in steps)
-    assert not any("from_json" in step.split("FileScan")[0] for step in steps if "FileScan" in step)
+def test_labels_are_parsed_after_the_hourly_rows_are_aggregated(spark, sample_dir, query, capsys):
+    query(spark, sample_dir).explain("formatted")
+    plan = capsys.readouterr().out
+    from_scan_to_shuffle = re.findall(r"^\(\d+\) Scan parquet.*?^\(\d+\) \w*Exchange", plan, re.MULTILINE | re.DOTALL)
+    assert "from_json" in plan and from_scan_to_shuffle
+    assert not any("from_json" in steps for steps in from_scan_to_shuffle)
 
 
 @pytest.mark.slow
@@ -72,6 +74,18 @@ def test_lines_that_differ_only_in_unmatched_tags_share_one_set_of_fractions(inp
     assert plan.tag_lines.count() == 200
 
 
+@pytest.mark.slow
+def test_the_resources_of_one_node_are_not_paired_with_its_projects(inputs_of):
+    inputs = inputs_of(
+        aws_line_items=[aws_line(lineitem_resourceid=f"i-aaa/part-{number}") for number in range(40)],
+        pod_usage=[pod_hour(cores=0.1, namespace=f"team-{number}") for number in range(30)],
+    )
+    plan = Attribution(inputs)
+    assert plan.node_shares.count() == 31
+    expected = [("Worker unallocated", 10.0), *((f"team-{number}", 1.0) for number in range(30))]
+    assert_rows(plan.summary(["namespace"], ["cost"]).select("namespace", "cost"), expected)
+
+
 @pytest.mark.parametrize("shortest", [0, 3, 20])
 def test_the_substring_join_agrees_with_comparing_all_pairs(spark, shortest):
     dice = random.Random(shortest)
