@@ -15,17 +15,28 @@ _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _NOT_ALPHANUMERIC = "[^a-z0-9]"
 
+_WITHIN_QUOTES = """substring(field, 2, length(field) - IF(endswith(field, '"'), 2, 1))"""
+_UNQUOTED = f"""IF(startswith(field, '"'), replace({_WITHIN_QUOTES}, '""', '"'), field)"""
+
 
 def records(content: str) -> str:
     """The records of a file, header first. Blank lines are none, and quoted fields may span lines."""
     return f"regexp_extract_all({content}, {literal(_RECORD)}, 0)"
 
 
+def _each_field(record: str, value: str) -> str:
+    written = f"regexp_extract_all(concat(',', {record}), {literal(f',({_FIELD})')}, 1)"
+    return f"transform({written}, field -> {value})"
+
+
 def fields(record: str) -> str:
     """The fields of a record, without their quoting."""
-    written = f"regexp_extract_all(concat(',', {record}), {literal(f',({_FIELD})')}, 1)"
-    unquoted = """replace(substring(field, 2, length(field) - IF(endswith(field, '"'), 2, 1)), '""', '"')"""
-    return f"""transform({written}, field -> IF(startswith(field, '"'), {unquoted}, field))"""
+    return _each_field(record, _UNQUOTED)
+
+
+def cells(record: str) -> str:
+    """`fields` with null for the empty ones."""
+    return _each_field(record, f"""IF(field IN ('', '""'), NULL, {_UNQUOTED})""")
 
 
 def header(content: str) -> str:

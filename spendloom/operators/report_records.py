@@ -16,7 +16,7 @@ from spendloom.functions import csv_text
 from spendloom.functions.dates import utc_day
 from spendloom.functions.frames import aggregate, extend, extend_once, maxima, project, sums
 from spendloom.functions.labels import entry, json_value, label_set, parse_labels
-from spendloom.functions.sql import amount, first_text, literal, matches
+from spendloom.functions.sql import amount, first_true, literal, matches
 from spendloom.operators.deliveries import ALTERNATE_NAMES
 from spendloom.sources.schemas import LINE_TABLES
 
@@ -93,12 +93,18 @@ def _gcp_credit(value: str) -> str:
 def _cluster_labels(value: str) -> str:
     pieces = f"filter(transform(split({value}, '[|]'), piece -> split(piece, ':')), halves -> size(halves) = 2)"
     label = entry("replace(halves[0], 'label_')", "halves[1]")
-    return f"to_json({label_set(f'transform({pieces}, halves -> {label})')})"
+    labels = label_set(f"transform({pieces}, halves -> {label})")
+    # A record has at most two of the six label columns, so most of these are null.
+    return f"IF({value} IS NULL, '{{}}', to_json({labels}))"
 
 
 @dataclass(frozen=True)
 class _Dialect:
-    """How one provider type writes its files."""
+    """How one provider type writes its files.
+
+    `columns` are the typed columns to deliver, the line's time first; those in `converted` need more than a cast.
+    `file_columns` are copied from the file's row, and `per_file` expressions are worked out once from its header.
+    """
 
     columns: Mapping[str, str]
     read_time: Callable[[str], str]
@@ -109,6 +115,9 @@ class _Dialect:
     per_file: Mapping[str, str] = field(default_factory=dict)
     is_anomalous: str = "false"
 
+    def names_of(self, column: str) -> tuple[str, ...]:
+        return self.header_names.get(column, (column,))
+
 
 _CLUSTER_COLUMNS = {name: kind for columns in CLUSTER_REPORT_COLUMNS.values() for name, kind in columns.items()}
 _COUNTER_POSITIONS = "transform(header, (name, position) -> IF(name RLIKE '_(seconds|bytes)$', position, NULL))"
@@ -157,44 +166,41 @@ _DIALECTS = {
 }
 
 
+def _with_column_positions(files: DataFrame, dialect: _Dialect) -> DataFrame:
+    """Add the header's `width` and `at_<name>` for every known column name; -1 if the header lacks it."""
+    spell = csv_text.loose_name if dialect.loose_headers else str
+    with_header = extend_once(files, header=csv_text.header("content"))
+    named = extend_once(with_header, names=csv_text.loose_names("header") if dialect.loose_headers else "header")
+    positions = {
+        f"at_{name}": f"int(array_position(names, '{spell(name)}')) - 1"
+        for column in dialect.columns
+        for name in dialect.names_of(column)
+    }
+    return extend(named, width="size(header)", **dialect.per_file, **positions)
+
+
 def parse_records(files: DataFrame, provider: str) -> DataFrame:
-    """The records of one provider type's described files, which must also have `content` and `landed_at`."""
+    """The records of one provider type's described files, which must also have `content` and `landed_at`.
+
+    Columns are located once per file, so that a record needs only array look-ups.
+    """
     dialect = _DIALECTS[provider]
-    carried = [*_FILE, *dialect.file_columns]
-    headers = {name: dialect.header_names.get(name, (name,)) for name in dialect.columns}
-    spell = csv_text.loose_name if dialect.loose_headers else str
+    located = _with_column_positions(files, dialect)
+    records = located.selectExpr("*", f"posexplode({csv_text.records('content')}) AS (record_no, record)")
 
-    # Columns are located once per file, so that a record needs only array look-ups.
-    with_header = extend_once(files, header=csv_text.header("content"))
-    located = project(
-        extend_once(with_header, names=csv_text.loose_names("header") if dialect.loose_headers else "header"),
-        *carried,
-        "content",
-        width="size(header)",
-        **dialect.per_file,
-        **{
-            f"at_{name}": f"int(array_position(names, '{spell(name)}')) - 1"
-            for names in headers.values()
-            for name in names
-        },
-    )
-    lines = located.selectExpr("*", f"posexplode({csv_text.records('content')}) AS (record_no, record)")
-    written = project(
-        extend_once(lines.where("record_no > 0"), cells=csv_text.fields("record")),
-        *carried,
-        *dialect.per_file,
-        "width",
-        "cells",
-        **{column: first_text(*(f"get(cells, at_{name})" for name in names)) for column, names in headers.items()},
-    )
+    def cell(column: str) -> str:
+        return f"coalesce({', '.join(f'get(cells, at_{name})' for name in dialect.names_of(column))})"
+
+    cut = extend_once(records.where("record_no > 0"), cells=csv_text.cells("record"))
+    written = extend(cut, **{column: cell(column) for column in dialect.columns})
 
     readers = {"string": str, "double": csv_text.number, "timestamp": dialect.read_time}
     typed = {name: readers[kind](name) for name, kind in dialect.columns.items() if name not in dialect.converted}
-    is_malformed = f"size(cells) <> width OR {next(iter(typed.values()))} IS NULL"
-    outcome = (
-        f"CASE WHEN {is_malformed} THEN 'malformed' WHEN {dialect.is_anomalous} THEN 'anomalous' ELSE 'landed' END"
+    line_time = next(iter(typed.values()))
+    outcomes = [(f"size(cells) <> width OR {line_time} IS NULL", "'malformed'"), (dialect.is_anomalous, "'anomalous'")]
+    return project(
+        written, *_FILE, *dialect.file_columns, outcome=first_true(outcomes, "'landed'"), **typed, **dialect.converted
     )
-    return project(written, *carried, outcome=outcome, **typed, **dialect.converted)
 
 
 def record_counts(records: DataFrame) -> DataFrame:

@@ -88,6 +88,9 @@ class RollupFamily:
             for suffix, keys in subject.groupings.items()
         ]
 
+    def rollup(self, name: str) -> Rollup:
+        return {rollup.name: rollup for rollup in self.rollups}[name]
+
     def subject(self, name: str) -> Subject:
         return {subject.name: subject for subject in self.subjects}[name]
 

@@ -76,6 +76,14 @@ def store_rollups(warehouse: Warehouse, family: RollupFamily, summary: DataFrame
     warehouse.replace(tables.ROLLUPS[family.name], roll_up(summary.where(where), family), where)
 
 
+def read_rollup(warehouse: Warehouse, family: RollupFamily, name: str) -> DataFrame:
+    """One report table of a family, with only its own keys and measures. No other roll-up's files are opened."""
+    rollup = family.rollup(name)
+    counts = ["resource_count"] if rollup.subject.counts_resources else []
+    rows = warehouse.read(tables.ROLLUPS[family.name], f"rollup_name = {literal(name)}")
+    return rows.select(*family.grain, *rollup.keys, *rollup.subject.measures, *counts, *family.described)
+
+
 def refresh_rollups(warehouse: Warehouse, provider: str, scope: Scope = EVERYTHING) -> None:
     """Rebuild the scope's days of a cloud's report tables from its stored daily summary."""
     store_rollups(warehouse, CLOUD_ROLLUPS[provider], warehouse.read(tables.CLOUD_SUMMARIES[provider]), scope.covers())

@@ -18,7 +18,7 @@ from spendloom.sources.inputs import Inputs
 from spendloom.sources.schemas import LINE_TABLES, TIME_COLUMNS
 from spendloom.sources.scope import EVERYTHING, Scope
 from spendloom.sources.scratch import materialize
-from spendloom.sources.warehouse import Table, Warehouse
+from spendloom.sources.warehouse import Shuffle, Table, Warehouse
 
 VENDOR_SPEND = csv_export("vendor_spend", ("provider_type", "source_id", "usage_month", "usage_date"))
 LINE_EXPORTS = {
@@ -26,7 +26,7 @@ LINE_EXPORTS = {
     for name in LINE_TABLES
 }
 SANITIZED_REPORTS = {
-    name: Table(f"exports/sanitized/{name}", ("usage_month",))
+    name: Table(f"exports/sanitized/{name}", ("usage_month",), shuffle=Shuffle.NONE)
     for name in ("pod_usage", "storage_usage", "vm_usage", "gpu_usage")
 }
 

@@ -12,13 +12,13 @@ from spendloom.operators.rollups import (
     GCP_ROLLUPS,
 )
 from spendloom.sources.schemas import LINE_TABLES
-from spendloom.sources.warehouse import Table
+from spendloom.sources.warehouse import Shuffle, Table
 
 ALL: list[Table] = []
 
 
-def _table(name: str, *partition_by: str, small_partitions: bool = False) -> Table:
-    ALL.append(Table(name, partition_by, small_partitions=small_partitions))
+def _table(name: str, *partition_by: str, shuffle: Shuffle = Shuffle.BY_SIZE) -> Table:
+    ALL.append(Table(name, partition_by, shuffle=shuffle))
     return ALL[-1]
 
 
@@ -55,7 +55,7 @@ AWS_CATEGORIES = _table("summaries/aws_daily_by_category", "source_id", "usage_m
 AWS_INSTANCES = _table("summaries/aws_instances", "source_id", "usage_month")
 ACCOUNT_COSTS = _table("summaries/account_costs", "source_id", "usage_month")
 SERVICE_COSTS = _table(
-    "summaries/service_costs", "provider_type", "source_id", "usage_month", "usage_date", small_partitions=True
+    "summaries/service_costs", "provider_type", "source_id", "usage_month", "usage_date", shuffle=Shuffle.BY_PARTITION
 )
 TAGGED_AMOUNTS = _table("summaries/tagged_amounts", "source_id", "usage_month")
 

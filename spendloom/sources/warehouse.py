@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,18 +31,26 @@ Change = Callable[[DataFrame], DataFrame]
 Selection = str | DataFrame
 
 
+class Shuffle(Enum):
+    """How rows are brought together before they are written."""
+
+    # A small partition gets one file, and a large one is split over many tasks.
+    BY_SIZE = auto()
+    # One file per partition, from as many tasks as possible. For partitions that stay small whatever the input.
+    BY_PARTITION = auto()
+    # Each task writes its own rows. For tables as large as their input that have only a few partitions.
+    NONE = auto()
+
+
 @dataclass(frozen=True)
 class Table:
-    """A stored table: its folder below the warehouse root, partition columns and file format.
-
-    `small_partitions` promises that a partition stays small however large the input is.
-    """
+    """A stored table: its folder below the warehouse root, partition columns and file format."""
 
     name: str
     partition_by: tuple[str, ...]
     format: str = "parquet"
     options: Mapping[str, object] = field(default_factory=dict, hash=False)
-    small_partitions: bool = False
+    shuffle: Shuffle = Shuffle.BY_SIZE
 
 
 class Warehouse:
@@ -138,13 +147,7 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         self._record_schema(table, rows.drop(_PLACEHOLDER).schema)
-        if table.small_partitions or (table.partition_by and files.reads_at_most(rows, mebibytes=16)):
-            # Here the time goes into creating files, all of which a rebalance would leave to a single task.
-            arranged = rows.repartition(self.spark.sparkContext.defaultParallelism, *table.partition_by)
-        else:
-            # A small partition gets one file, and a large one is split over many tasks.
-            arranged = rows.hint("rebalance", *table.partition_by)
-        writer = arranged.write.format(table.format).mode(mode).partitionBy(*table.partition_by)
+        writer = _arranged(table, rows).write.format(table.format).mode(mode).partitionBy(*table.partition_by)
         writer.options(partitionOverwriteMode="dynamic", **table.options).save(self.path(table))
 
     def _schema_file(self, table: Table) -> str:
@@ -163,6 +166,15 @@ class Warehouse:
         files.write_text(self.spark, self._schema_file(table), schema.json())
 
 
+def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+    if table.shuffle is Shuffle.NONE or not table.partition_by:
+        return rows
+    # With few rows the time goes into creating files, all of which a rebalance would leave to a single task.
+    if table.shuffle is Shuffle.BY_PARTITION or files.reads_at_most(rows, mebibytes=16):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *table.partition_by)
+    return rows.hint("rebalance", *table.partition_by)
+
+
 def _partition_name(columns: Sequence[str]) -> str:
     return f"to_json(array({', '.join(f'string({column})' for column in columns)}))"
 

@@ -6,6 +6,7 @@ import pytest
 
 from spendloom import Scope
 from spendloom.operators.org_units import unit_paths
+from spendloom.operators.rollups import AWS_ROLLUPS
 from spendloom.plans import cloud_summaries, tables
 from tests.comparing import assert_rows, data_files
 from tests.rows import AWS, at, aws_line, azure_line, day, gcp_line, org_row, source
@@ -27,6 +28,18 @@ def test_summary_and_rollups_replace_only_the_source_and_days_asked_for(inputs_o
         assert_rows(stored.selectExpr("source_id", "day(usage_date)", "cost"), expected)
 
 
+def test_each_rollup_is_a_table_in_a_folder_of_its_own(spark, inputs_of, warehouse):
+    lines = [aws_line(cost=2.0, product_instancetype="m5", lineitem_resourceid=name) for name in ("i-a", "i-a", "i-b")]
+    cloud_summaries.refresh_summary(inputs_of(aws_line_items=[*lines, aws_line()]), warehouse, "AWS")
+    cloud_summaries.refresh_rollups(warehouse, "AWS")
+
+    compute = cloud_summaries.read_rollup(warehouse, AWS_ROLLUPS, "compute")
+    assert "account_id" not in compute.columns
+    folder = f"{warehouse.path(tables.ROLLUPS[AWS_ROLLUPS.name])}/rollup_name=compute"
+    for rows in (compute, spark.read.parquet(folder)):
+        assert_rows(rows.select("instance_type", "unblended_cost", "resource_count"), [("m5", 6.0, 2)])
+
+
 def test_one_invoice_is_replaced_without_its_neighbour_on_the_same_day(inputs_of, warehouse):
     def lines(cost: float) -> list[dict]:
         return [gcp_line("02-01", cost, invoice_month=invoice) for invoice in ("202401", "202402")]
