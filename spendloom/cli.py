@@ -100,7 +100,7 @@ _JOB_OPTIONS: dict[str, dict[str, object]] = {
     "cluster_ids": {"type": int, "nargs": "+", "metavar": "SOURCE_ID"},
     "names": {"choices": list(TABLES), "nargs": "+", "metavar": "TABLE"},
     "as_of": {"type": date.fromisoformat, "help": "default: today"},
-    "through": {"type": date.fromisoformat},
+    "through": {"type": date.fromisoformat, "help": "last landing day; default: yesterday"},
     "invoice_month": {"metavar": "YYYYMM"},
     "changed_since": {"type": datetime.fromisoformat},
     "landed_since": {"type": datetime.fromisoformat},
@@ -164,8 +164,10 @@ def _job_arguments(options: argparse.Namespace) -> dict[str, object]:
         given.update(start=options.start, end=options.end, source=options.source)
     elif (scope := Scope(options.source, options.start, options.end)) != EVERYTHING:
         given["scope"] = scope
-    if "as_of" in parameters:
-        given["as_of"] = options.as_of or datetime.now(UTC).date()
+    today = datetime.now(UTC).date()
+    for name, default in (("as_of", today), ("through", today - timedelta(days=1))):
+        if name in parameters:
+            given[name] = given[name] or default
     given = {name: value for name, value in given.items() if value is not None}
 
     required = {name for name, parameter in parameters.items() if parameter.default is parameter.empty}
@@ -233,6 +235,7 @@ def _print_catalog() -> None:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command. Intermediate results are discarded when it ends."""
     parser = _parser()
     options = parser.parse_args(argv)
     if options.command == "list":

@@ -9,6 +9,7 @@ DAYS_IN_MONTH = "day(last_day(usage_date))"
 
 
 def utc_day(timestamp: str) -> str:
+    """The UTC date of a timestamp column."""
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
 
 
@@ -18,6 +19,7 @@ def utc_hour(day: str, hour: str = "0") -> str:
 
 
 def midnight(day: date) -> datetime:
+    """The moment at which the UTC day starts."""
     return datetime.combine(day, time(), UTC)
 
 
@@ -28,4 +30,5 @@ def month_start(day: date, offset: int = 0) -> date:
 
 
 def month_end(day: date) -> date:
+    """The last day of the day's month."""
     return month_start(day, 1) - timedelta(days=1)

@@ -42,6 +42,7 @@ def aggregate(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> Data
 
 
 def sums(*columns: str) -> dict[str, str]:
+    """Measures that sum each column under its own name."""
     return {column: f"sum({column})" for column in columns}
 
 
@@ -51,14 +52,17 @@ def totals(*columns: str) -> dict[str, str]:
 
 
 def maxima(*columns: str) -> dict[str, str]:
+    """Measures that take each column's greatest value under its own name."""
     return {column: f"max({column})" for column in columns}
 
 
 def texts(*columns: str) -> dict[str, str]:
+    """The columns with null for empty text."""
     return {column: text(column) for column in columns}
 
 
 def amounts(*columns: str) -> dict[str, str]:
+    """The columns with 0 for null."""
     return {column: amount(column) for column in columns}
 
 

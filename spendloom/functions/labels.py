@@ -23,10 +23,12 @@ def json_value(json: str, schema: str, single_quotes: bool = False) -> str:
 
 
 def entry(key: str, value: str) -> str:
+    """One (key, value) of a set."""
     return f"named_struct('key', {key}, 'value', {value})"
 
 
 def entries_of(labels: str) -> str:
+    """The entries of a set; none if it is null."""
     return f"coalesce(map_entries({labels}), {NO_ENTRIES})"
 
 
@@ -67,6 +69,7 @@ def fold_case(labels: str) -> str:
 
 
 def label_text(labels: str, separator: str = "=") -> str:
+    """The set as `key=value` pairs joined by `|`; '' if it is empty."""
     pairs = f"transform(map_entries({labels}), pair -> concat(pair.key, '{separator}', pair.value))"
     return f"array_join({pairs}, '|')"
 

@@ -41,23 +41,28 @@ def identifier(name: str) -> str:
 
 
 def array_of(values: Iterable[object]) -> str:
+    """An array literal of Python values."""
     return f"array({', '.join(map(literal, values))})"
 
 
 def one_of(column: str, values: Iterable[object]) -> str:
+    """Whether the column has one of the Python values; false if there are none."""
     listed = ", ".join(map(literal, values))
     return f"{column} IN ({listed})" if listed else "false"
 
 
 def any_of(conditions: Iterable[str]) -> str:
+    """Whether any of the conditions holds; false if there are none."""
     return "(" + (" OR ".join(f"({condition})" for condition in conditions) or "false") + ")"
 
 
 def all_of(conditions: Iterable[str]) -> str:
+    """Whether all of the conditions hold; true if there are none."""
     return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "true") + ")"
 
 
 def contains_any(column: str, fragments: Iterable[str]) -> str:
+    """Whether the text contains one of the fragments, in the same case."""
     return any_of(f"contains({column}, {literal(fragment)})" for fragment in fragments)
 
 
@@ -100,6 +105,7 @@ def text(column: str) -> str:
 
 
 def first_text(*columns: str) -> str:
+    """The first of the columns that is neither null nor empty."""
     return f"coalesce({', '.join(map(text, columns))})"
 
 

@@ -117,6 +117,7 @@ def with_label_set(rows: DataFrame, register: TagRegister, own: Sequence[str]) -
 
 
 def with_label_text(rows: DataFrame) -> DataFrame:
+    """Add `labels`, the text form of `label_set`."""
     return extend(rows, labels=label_text("label_set"))
 
 

@@ -27,6 +27,7 @@ def _is_valid(day: str) -> str:
 
 
 def rows_valid_on(org_units: DataFrame, day: date) -> DataFrame:
+    """The unit and account rows that had been created and not yet deleted on the day."""
     return _history(org_units).where(_is_valid(literal(day)))
 
 

@@ -109,4 +109,5 @@ def with_rates(
 
 
 def with_plain_rates(usage: DataFrame, card: DataFrame, metrics: Iterable[str]) -> DataFrame:
+    """`with_rates` for usage without labels."""
     return with_rates(usage, card, metrics, key_fits="rate_key IS NULL", value="string(NULL)")

@@ -212,6 +212,7 @@ def record_counts(records: DataFrame) -> DataFrame:
 
 
 def landed_lines(records: DataFrame) -> DataFrame:
+    """The records that are neither malformed nor anomalous."""
     return records.where("outcome = 'landed'").drop("outcome")
 
 

@@ -36,9 +36,13 @@ def in_every_currency(rows: DataFrame, cost_sources: DataFrame) -> DataFrame:
     return project(displayed, *rows.columns, "display_currency", factor=factor, total_cost="billed_cost * factor")
 
 
-def with_grand_total(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The rows, and one more with `is_total` set and null keys that sums them, even if there are none."""
-    overall = aggregate(rows, [], is_total="true", **{measure: amount(total(measure)) for measure in measures})
+def with_grand_total(rows: DataFrame, measures: Sequence[str], whole: DataFrame | None = None) -> DataFrame:
+    """The rows, and one more with `is_total` set and null keys that sums them, even if there are none.
+
+    If the rows show only a part of a report, `whole` is what the total sums.
+    """
+    summed = {measure: amount(total(measure)) for measure in measures}
+    overall = aggregate(rows if whole is None else whole, [], is_total="true", **summed)
     return union_all([project(rows, "false AS is_total", "*"), overall])
 
 

@@ -29,7 +29,10 @@ RESOURCE_FACTS = {
 
 
 class _Rule(NamedTuple):
-    """How one cloud shows a node or a volume, or (`host`) that a cluster runs on it."""
+    """How one cloud shows a node or a volume, or (`host`) that a cluster runs on it.
+
+    Rows refer to a rule by its position in `_RULES`.
+    """
 
     provider: str
     kind: str

@@ -66,6 +66,8 @@ class Subject:
 
 
 class Rollup(NamedTuple):
+    """One report table: the rows of its subject, added up by its keys."""
+
     name: str
     keys: tuple[str, ...]
     subject: Subject

@@ -38,6 +38,7 @@ def node_evidence(pod_usage: DataFrame, cluster_labels: DataFrame) -> DataFrame:
 
 
 def combine_evidence(evidence: DataFrame) -> DataFrame:
+    """One row per node from any number of `node_evidence` rows."""
     greatest = [
         "resource_id",
         "reported_role",
@@ -86,4 +87,5 @@ def inventory(pod_usage: DataFrame, storage_usage: DataFrame, gcp_line_items: Da
 
 
 def combine_inventory(entries: DataFrame) -> DataFrame:
+    """One row per entry from any number of `inventory` rows."""
     return aggregate(entries, _INVENTORY_KEYS, first_day="min(first_day)", last_day="max(last_day)")

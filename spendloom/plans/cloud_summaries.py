@@ -44,6 +44,7 @@ _MARKUPS = {
 
 
 def scoped_lines(inputs: Inputs, scope: Scope, providers: tuple[str, ...] = CLOUDS) -> DataFrame:
+    """The scope's cloud lines in the common shape, filtered at the scan."""
     return cloud_lines(inputs.within(scope, [CLOUD_TABLES[provider] for provider in providers]), providers)
 
 

@@ -51,12 +51,14 @@ class FileLedger:
 
 
 def bill_ledger(table: Table, is_rejected: str = "false") -> FileLedger:
+    """A ledger of cloud bills, of which each month's newest delivery counts."""
     return FileLedger(
         table, deliveries.BILL, deliveries.describe_cloud_files, deliveries.keep_newest_bills, is_rejected
     )
 
 
 def cluster_report_ledger(table: Table) -> FileLedger:
+    """A ledger of cluster reports, of which each day's fullest delivery counts."""
     return FileLedger(
         table,
         [*deliveries.CLUSTER_REPORT, "report_month"],

@@ -36,9 +36,10 @@ class ReportRequest:
     Fields are columns of the report type's table, `tag:KEY`, `category:KEY` for AWS, the `cost_group` and
     `classification` of a namespace, and the `source_name` and `cluster_id` of the source or hosted cluster.
 
-    `order_by` names a measure or a grouped field. `limit` keeps the leading groups and adds the rest up as
-    'Others'; with `offset` it gives a page instead. `delta` names a measure to compare with the previous period,
-    or with the measure `delta_against` of the same row. `with_total` adds a last row that sums all others.
+    `order_by` names a measure, a grouped field or 'delta', the relative change. `limit` keeps the leading groups
+    and adds the rest up as 'Others'; with `offset` it gives a page instead. `delta` names a measure to compare with
+    the previous period, or with the measure `delta_against` of the same row. `with_total` adds a last row that
+    sums all groups, also those on other pages and those that only the previous period had.
     """
 
     provider: str
@@ -67,7 +68,7 @@ class ReportRequest:
         _require("cost_type", self.cost_type, AWS_COST_TYPES)
         _require("delta", self.delta, [None, *self.measures])
         _require("delta_against", self.delta_against, [None, *self.measures] if self.delta else [None])
-        _require("order_by", self.order_by, [None, *self.measures, *self.group_by])
+        _require("order_by", self.order_by, [None, *self.measures, *self.group_by, *(["delta"] if self.delta else [])])
         if self.limit is not None and (self.limit < 1 or not self.group_by):
             raise ValueError("limit must be positive and needs group_by")
         if self.offset is not None and (self.offset < 0 or self.limit is None):
@@ -145,15 +146,14 @@ def answer(request: ReportRequest, warehouse: Warehouse, cost_sources: DataFrame
     grouped = aggregate(rows, [period_start, *groups], is_current="max(is_current)", **totals(*measures))
     report, extras = grouped.where("is_current"), []
 
-    by = request.order_by or measures[0]
-    key = by if by in measures else f"lower({groups[request.group_by.index(by)]})"
+    key = _sort_key(request, groups)
     order = [F.expr(key).desc() if request.descending else F.expr(key), *groups]
     if request.limit:
         direction = "DESC" if request.descending else "ASC"
         report = ranked(report, "period_start", groups, measures, f"{key} {direction}", request.limit, request.offset)
         order, extras = ["rank_no"], ["rank_no"]
     if request.with_total:
-        report, extras = with_grand_total(report, measures), [*extras, "is_total"]
+        report, extras = with_grand_total(report, measures, whole=grouped), [*extras, "is_total"]
 
     named = (f"{group} AS {identifier(name)}" for group, name in zip(groups, request.group_by))
     report = project(
@@ -172,6 +172,14 @@ def answer_forecast(request: ReportRequest, warehouse: Warehouse, cost_sources:
     return forecast(days, series, today)
 
 
+def _sort_key(request: ReportRequest, groups: list[str]) -> str:
+    if request.order_by in request.group_by:
+        return f"lower({groups[request.group_by.index(request.order_by)]})"
+    if request.order_by == "delta":
+        return f"try_divide({request.delta} - previous, previous)"
+    return request.order_by or request.measures[0]
+
+
 def _days(request: ReportRequest) -> Period:
     """The request's period; a monthly table dates its rows on the month's first day."""
     period = request.period

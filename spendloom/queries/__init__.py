@@ -20,4 +20,5 @@ TODAY = date(2024, 3, 15)
 
 
 def scratch_run(spark: SparkSession, data_dir: str) -> tuple[Inputs, Warehouse]:
+    """The inputs in a folder, and a new warehouse to run a job on."""
     return Inputs(spark, data_dir), Warehouse.scratch(spark)

@@ -1,163 +1,41 @@
 """Cloud spend attributed to clusters: the matches, the four ways of splitting cost, and their summaries."""
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from spendloom.functions.frames import aggregate, extend, maxima, totals
-from spendloom.functions.sql import total
-from spendloom.operators import tag_catalog, tag_matching
-from spendloom.operators.cost_shares import attribute
-from spendloom.operators.reports.selection import group_label
-from spendloom.operators.resource_matching import RESOURCE_DAY
-from spendloom.operators.source_terms import with_terms
-from spendloom.plans import attribution as jobs
-from spendloom.plans import tables
-from spendloom.plans.attribution import Attribution
-from spendloom.plans.cost_model import refresh_infrastructure_costs
-from spendloom.queries import scratch_run
-from spendloom.sources.inputs import Inputs
-
-_SHARE = ["provider_type", "cloud_source_id", "cluster_source_id", "usage_date"]
-
-
-def _by_resource(spark: SparkSession, data_dir: str) -> Attribution:
-    return Attribution(Inputs(spark, data_dir), by_tags=False)
-
-
-def cluster_infrastructure_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cloud sources that each cluster runs on, found by its nodes among the billed resources."""
-    return jobs.refresh_hosted_clusters(*scratch_run(spark, data_dir))
-
-
-def cloud_resource_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nodes or volumes that each billed resource backs, day by day."""
-    matches = _by_resource(spark, data_dir).matches
-    return matches.select(
-        "provider_type",
-        "cloud_source_id",
-        "usage_date",
-        "resource",
-        "cluster_source_id",
-        "kind",
-        "target",
-        "line_count",
-    )
-
-
-def cloud_cluster_matched_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cloud tags that are also labels, or name a project, node or cluster, in a cluster on their source."""
-    plan = Attribution(Inputs(spark, data_dir))
-    return tag_matching.matched_tags(*plan.gather("billed", "asked_tokens", "hosted", "offered_tokens"))
-
-
-def cloud_disk_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each cloud disk behind cluster volumes, as far as its billing lines reveal it."""
-    matches = _by_resource(spark, data_dir).matches
-    return aggregate(matches.where("capacity_gib IS NOT NULL"), [*RESOURCE_DAY, "capacity_gib"])
-
-
-def cloud_node_cost_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each node's daily machine cost, split among its projects and its idle rest by their part of its capacity."""
-    lines, shares = _by_resource(spark, data_dir).gather("resource_lines", "node_shares")
-    split = attribute(lines, shares, ["node", "namespace", "fraction"], ["cost"])
-    return split.select(*_SHARE, "node", "namespace", "fraction", "cost")
-
-
-def cloud_volume_cost_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each disk's daily cost, split among its volumes' projects by size; the rest is unattributed storage."""
-    lines, shares = _by_resource(spark, data_dir).gather("resource_lines", "volume_shares")
-    split = attribute(lines, shares, ["match_key", "namespace", "fraction"], ["cost"])
-    return split.withColumnRenamed("match_key", "resource").select(*_SHARE, "resource", "namespace", "fraction", "cost")
-
-
-def cloud_tag_cost_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cost of tagged services, split evenly among the clusters and projects whose labels or names they match."""
-    lines, shares = Attribution(Inputs(spark, data_dir)).gather("tag_lines", "tag_shares")
-    split = attribute(lines, shares, ["namespace", "data_source"], ["cost"])
-    return split.select(*_SHARE, "namespace", "data_source", "cost")
-
-
-def cloud_network_unattributed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data transfer of cluster nodes and its cost, per node and direction."""
-    lines, shares = _by_resource(spark, data_dir).gather("resource_lines", "network_shares")
-    split = attribute(lines, shares, ["node", "direction", "namespace"], ["quantity", "cost"])
-    return split.withColumnRenamed("quantity", "gigabytes").select(
-        *_SHARE, "node", "direction", "namespace", "gigabytes", "cost"
-    )
-
-
-def _stored_attribution(
-    spark: SparkSession, data_dir: str, provider: str, keys: list[str], **measures: str
-) -> DataFrame:
-    inputs, warehouse = scratch_run(spark, data_dir)
-    jobs.refresh_cloud_on_cluster(inputs, warehouse, provider)
-    stored = warehouse.read(tables.CLOUD_ON_CLUSTER[provider])
-    return aggregate(stored, ["cloud_source_id", "cluster_source_id", "usage_date", *keys], **measures)
-
-
-def aws_on_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AWS spend per cluster project, way of matching and account, in every cost flavour."""
-    costs = {"unblended_cost": total("cost"), **totals("blended_cost", "amortized_cost", "markup_cost")}
-    return _stored_attribution(spark, data_dir, "AWS", ["namespace", "match_type", "account_id"], **costs)
-
-
-def azure_on_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Azure spend per cluster project, way of matching, subscription and service."""
-    costs = {**totals("cost", "markup_cost"), **maxima("currency")}
-    return _stored_attribution(spark, data_dir, "Azure", ["namespace", "match_type", "account_id", "service"], **costs)
-
-
-def gcp_on_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """GCP spend and credits per invoice, cluster project, way of matching and GCP project, on the usage day."""
-    costs = totals("cost", "credit_amount", "markup_cost")
-    return _stored_attribution(
-        spark, data_dir, "GCP", ["invoice_month", "namespace", "match_type", "project_id"], **costs
-    )
-
-
-def all_clouds_on_cluster_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attributed spend of all three clouds in one daily table."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    jobs.refresh_all_clouds_on_cluster(inputs, warehouse)
-    return warehouse.read(tables.ALL_CLOUDS_ON_CLUSTER).select(
-        *_SHARE,
-        "namespace",
-        "account_id",
-        "service",
-        "region",
-        "instance_type",
-        "product_family",
-        "unit",
-        "cost",
-        "markup_cost",
-    )
-
-
-def cluster_infrastructure_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attributed cloud spend as it is written into the cluster fact table, with the cluster's own markup."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    refresh_infrastructure_costs(inputs, warehouse)
-    return warehouse.read(tables.CLUSTER_COSTS).select(
-        "source_id", "usage_date", "namespace", "node", "raw_cost", "markup_cost", "data_in_gb", "data_out_gb"
-    )
-
-
-def cloud_on_cluster_tag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tag and cost-category values on the cloud spend of each cluster project, per month."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    jobs.store_attributed_tags(Attribution(inputs, columns=["categories_json"]), warehouse)
-    return tag_catalog.value_lists(warehouse.read(tables.ATTRIBUTED_TAG_VALUES))
-
-
-def cloud_on_cluster_tag_costs(spark: SparkSession, data_dir: str, tag_key: str = "environment") -> DataFrame:
-    """Each cluster project's monthly cloud spend in dollars, with markup and after credits, per value of a tag."""
-    inputs = Inputs(spark, data_dir)
-    lines, shares = Attribution(inputs).gather("lines_with_tags", "shares")
-    valued = extend(lines, tag_value=group_label(f"tag:{tag_key}"))
-    split = attribute(valued, shares, ["namespace", "tag_value"], ["cost", "credit_amount"])
-    return aggregate(
-        with_terms(split, inputs["cost_sources"], "markup", "per_dollar", source="cloud_source_id"),
-        ["provider_type", "cluster_source_id", "usage_month", "namespace", "tag_value"],
-        total_cost=total("(cost * (1 + markup) + credit_amount) / per_dollar"),
-    )
+from spendloom.queries.attribution.matches import (
+    cloud_cluster_matched_tags,
+    cloud_disk_capacity,
+    cloud_resource_match,
+    cluster_infrastructure_map,
+)
+from spendloom.queries.attribution.splits import (
+    cloud_network_unattributed,
+    cloud_node_cost_split,
+    cloud_tag_cost_split,
+    cloud_volume_cost_split,
+)
+from spendloom.queries.attribution.summaries import (
+    all_clouds_on_cluster_summary,
+    aws_on_cluster_summary,
+    azure_on_cluster_summary,
+    cloud_on_cluster_tag_costs,
+    cloud_on_cluster_tag_summary,
+    cluster_infrastructure_costs,
+    gcp_on_cluster_summary,
+)
+
+__all__ = [
+    "all_clouds_on_cluster_summary",
+    "aws_on_cluster_summary",
+    "azure_on_cluster_summary",
+    "cloud_cluster_matched_tags",
+    "cloud_disk_capacity",
+    "cloud_network_unattributed",
+    "cloud_node_cost_split",
+    "cloud_on_cluster_tag_costs",
+    "cloud_on_cluster_tag_summary",
+    "cloud_resource_match",
+    "cloud_tag_cost_split",
+    "cloud_volume_cost_split",
+    "cluster_infrastructure_costs",
+    "cluster_infrastructure_map",
+    "gcp_on_cluster_summary",
+]

@@ -2,24 +2,43 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom import queries
+from spendloom.queries import (
+    attribution,
+    cloud,
+    clusters,
+    forecasts,
+    ingestion,
+    metering,
+    pricing,
+    reports,
+    rollups,
+    streams,
+    tags,
+    upkeep,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = (
+    attribution,
+    cloud,
+    clusters,
+    forecasts,
+    ingestion,
+    metering,
+    pricing,
+    reports,
+    rollups,
+    streams,
+    tags,
+    upkeep,
+)
+
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of the packages below `spendloom.queries`."""
-    packages = (found.name for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.") if found.ispkg)
-    return {
-        name: function
-        for package in packages
-        for name, function in inspect.getmembers(importlib.import_module(package), inspect.isfunction)
-        if function.__module__ == package and not name.startswith("_")
-    }
+    """Every query that the packages export."""
+    return {name: getattr(package, name) for package in _PACKAGES for name in package.__all__}

@@ -1,167 +1,21 @@
 """Summaries of cloud bills, and the AWS organization that they are reported by."""
 
-from __future__ import annotations
-
-from datetime import date, datetime
-
-from pyspark.sql import DataFrame, SparkSession
-
-from spendloom.functions.frames import aggregate, extend, project, sums, union_all, with_group_totals
-from spendloom.functions.sql import literal
-from spendloom.operators import org_units
-from spendloom.operators.cloud_lines import cloud_lines, daily_costs
-from spendloom.plans import cloud_summaries, tables
-from spendloom.queries import LAST_USAGE_DAY, scratch_run
-from spendloom.sources.inputs import Inputs
-from spendloom.sources.scratch import materialize
-
-
-def _stored_summary(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
-    inputs, warehouse = scratch_run(spark, data_dir)
-    cloud_summaries.refresh_summary(inputs, warehouse, provider)
-    return warehouse.read(tables.CLOUD_SUMMARIES[provider])
-
-
-def aws_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """AWS usage and cost per day, account, product and enabled tags, with markup and organizational unit."""
-    return _stored_summary(spark, data_dir, "AWS").select(
-        "source_id",
-        "usage_date",
-        "account_id",
-        "service",
-        "product_family",
-        "region",
-        "availability_zone",
-        "instance_type",
-        "unit",
-        "tags",
-        "usage_amount",
-        "unblended_cost",
-        "blended_cost",
-        "savingsplan_cost",
-        "amortized_cost",
-        "markup_cost",
-        "currency",
-        "resource_ids",
-        "org_unit_id",
-        "account_alias",
-    )
-
-
-def azure_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Azure usage, in single units, and cost per day, subscription, service and enabled tags."""
-    return _stored_summary(spark, data_dir, "Azure").select(
-        "source_id",
-        "usage_date",
-        "account_id",
-        "account_name",
-        "region",
-        "service",
-        "instance_type",
-        "tags",
-        "usage_amount",
-        "cost",
-        "markup_cost",
-        "unit",
-        "currency",
-        "resource_count",
-    )
-
-
-def gcp_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """GCP usage, cost and credits per invoice and day, including the days that cross the invoice month's edges."""
-    return _stored_summary(spark, data_dir, "GCP").select(
-        "source_id",
-        "invoice_month",
-        "usage_date",
-        "account_id",
-        "project_id",
-        "service_id",
-        "sku_id",
-        "region",
-        "instance_type",
-        "cost_type",
-        "tags",
-        "project_name",
-        "service",
-        "sku",
-        "unit",
-        "currency",
-        "usage_amount",
-        "cost",
-        "credit_amount",
-        "markup_cost",
-    )
-
-
-def aws_instance_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each EC2 instance's monthly usage and cost, with its latest name, size and tags."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    cloud_summaries.refresh_instances(inputs, warehouse)
-    return warehouse.read(tables.AWS_INSTANCES).select(
-        "source_id",
-        "usage_month",
-        "resource_id",
-        "first_day",
-        "last_day",
-        "account_id",
-        "region",
-        "operating_system",
-        "usage_amount",
-        "unblended_cost",
-        "markup_cost",
-        "amortized_cost",
-        "instance_type",
-        "instance_name",
-        "vcpu",
-        "tags",
-    )
-
-
-def cloud_markup_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily cost of each account after the sources' current markup has been applied to it."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    cloud_summaries.refresh_account_costs(inputs, warehouse)
-    cloud_summaries.apply_markup(inputs, warehouse)
-    return warehouse.read(tables.ACCOUNT_COSTS).select(
-        "provider_type",
-        "source_id",
-        "usage_date",
-        "account_id",
-        "cost",
-        "markup_cost",
-        "markup_blended",
-        "markup_savingsplan",
-        "markup_amortized",
-    )
-
-
-def late_lines_slice_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 3, 1)) -> DataFrame:
-    """Daily cost per service, stored as of `cutoff` and then refreshed; shows what that did to each source-day."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    row = [*cloud_summaries.SLICE, "service"]
-    cloud_summaries.refresh_service_costs(inputs, warehouse, landed_before=cutoff)
-    before = materialize(project(warehouse.read(tables.SERVICE_COSTS), *row, previous_cost="cost"))
-    cloud_summaries.refresh_service_costs(inputs, warehouse, landed_since=cutoff)
-
-    after = extend(warehouse.read(tables.SERVICE_COSTS), is_late=f"last_landed >= {literal(cutoff)}")
-    rows = materialize(
-        aggregate(
-            union_all([after, before]), row, is_late="max(is_late)", **sums("line_count", "cost", "previous_cost")
-        )
-    )
-    state = "CASE WHEN NOT max(is_late) THEN 'kept' WHEN count(previous_cost) = 0 THEN 'added' ELSE 'replaced' END"
-    return with_group_totals(rows, cloud_summaries.SLICE, slice_state=state).select(
-        "provider_type", "source_id", "usage_date", "service", "line_count", "cost", "slice_state", "previous_cost"
-    )
-
-
-def org_unit_tree(spark: SparkSession, data_dir: str, as_of: date = LAST_USAGE_DAY) -> DataFrame:
-    """Each AWS organization's units on a day, with their path, level, sub-units and accounts."""
-    return org_units.unit_tree(Inputs(spark, data_dir)["org_units"], as_of)
-
-
-def org_unit_cost_rollup(spark: SparkSession, data_dir: str, as_of: date = LAST_USAGE_DAY) -> DataFrame:
-    """Monthly AWS cost per organizational unit: its own, and that with all units below it."""
-    inputs = Inputs(spark, data_dir)
-    return org_units.subtree_costs(daily_costs(cloud_lines(inputs, ["AWS"]), "account_id"), inputs["org_units"], as_of)
+from spendloom.queries.cloud.organizations import org_unit_cost_rollup, org_unit_tree
+from spendloom.queries.cloud.summaries import (
+    aws_daily_summary,
+    aws_instance_monthly_summary,
+    azure_daily_summary,
+    gcp_daily_summary,
+)
+from spendloom.queries.cloud.updates import cloud_markup_update, late_lines_slice_refresh
+
+__all__ = [
+    "aws_daily_summary",
+    "aws_instance_monthly_summary",
+    "azure_daily_summary",
+    "cloud_markup_update",
+    "gcp_daily_summary",
+    "late_lines_slice_refresh",
+    "org_unit_cost_rollup",
+    "org_unit_tree",
+]

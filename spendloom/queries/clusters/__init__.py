@@ -1,123 +1,29 @@
 """What runs in clusters: daily usage and capacity, nodes, projects, GPUs and virtual machines."""
 
-from __future__ import annotations
-
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-
-from spendloom.functions.frames import aggregate
-from spendloom.functions.sql import amount, total
-from spendloom.operators import cluster_usage, gpus, topology, virtual_machines
-from spendloom.operators.projects import CostGroupRule, cost_groups
-from spendloom.plans import cluster_days, tables
-from spendloom.plans.cluster_days import ClusterDays
-from spendloom.queries import scratch_run
-from spendloom.sources.inputs import Inputs
-from spendloom.sources.scratch import materialize
-
-COST_GROUP_RULES = (
-    CostGroupRule("%-billing-%", "Finance"),
-    CostGroupRule("%-ledger-%", "Finance"),
-    CostGroupRule("log-%", "Operations"),
-    CostGroupRule("%-monitoring", "Operations"),
-    CostGroupRule("amber-%", "Operations"),
+from spendloom.queries.clusters.inventory import (
+    cluster_node_topology,
+    cost_group_listing,
+    topology_inventory_upsert,
+    vm_attributes_from_pods,
+)
+from spendloom.queries.clusters.usage import (
+    cluster_daily_capacity,
+    cluster_pod_daily_summary,
+    cluster_storage_daily_summary,
+    cluster_summary_refresh,
+    cluster_unallocated_capacity,
+    gpu_daily_usage,
 )
 
-
-def cluster_pod_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Core-hours and GiB-hours per day, project, node and label set; pods inherit node and namespace labels."""
-    return ClusterDays(Inputs(spark, data_dir), reuse=False).pod_summary.select(
-        "source_id", "usage_date", "namespace", "node", "labels", *cluster_usage.POD_HOURS, "resource_id", "category"
-    )
-
-
-def cluster_storage_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume capacity, request and usage in GiB-months per day, claim and the nodes that mount it."""
-    return ClusterDays(Inputs(spark, data_dir), reuse=False).storage_summary.select(
-        "source_id",
-        "usage_date",
-        "namespace",
-        "node",
-        "claim",
-        "volume",
-        "storageclass",
-        "labels",
-        "capacity_gib",
-        "capacity_gib_months",
-        "request_gib_months",
-        "usage_gib_months",
-    )
-
-
-def cluster_daily_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each node's daily size and capacity, beside that of its whole cluster."""
-    days = cluster_usage.node_days(Inputs(spark, data_dir)["pod_usage"])
-    nodes = materialize(days.drop(*cluster_usage.POD_HOURS), "nodes")
-    return nodes.join(cluster_usage.cluster_capacity(nodes), cluster_usage.CLUSTER_DAY).select(
-        "source_id",
-        "usage_date",
-        "node",
-        "cpu_cores",
-        "memory_gib",
-        "cpu_capacity_hours",
-        "memory_capacity_hours",
-        "cluster_cpu_capacity_hours",
-        "cluster_memory_capacity_hours",
-    )
-
-
-def cluster_unallocated_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each node's idle daily capacity, booked to the platform's or the workers' pseudo-project."""
-    inputs = Inputs(spark, data_dir)
-    roles = topology.node_topology(topology.node_evidence(inputs["pod_usage"], inputs["cluster_labels"]))
-    return cluster_usage.unallocated(
-        cluster_usage.with_idle_project(cluster_usage.node_days(inputs["pod_usage"]), roles)
-    )
-
-
-def cluster_node_topology(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The node dimension: machine id, size, role, architecture and when each node was seen."""
-    return cluster_days.refresh_nodes(*scratch_run(spark, data_dir))
-
-
-def cluster_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the usage rows of the cluster fact table; returns control figures per source, day and kind of row."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    cluster_days.refresh_cluster_usage(inputs, warehouse)
-    return aggregate(
-        cluster_days.read_cluster_facts(warehouse),
-        ["source_id", "usage_date", "row_kind"],
-        row_count="count(*)",
-        namespace_count="count(DISTINCT namespace)",
-        node_count="count(DISTINCT node)",
-        labelled_rows="count_if(labels <> '')",
-        **{name: total(amount(name)) for name in ("cpu_effective_hours", "memory_effective_hours", "usage_gib_months")},
-    )
-
-
-def topology_inventory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inventory of cluster projects, cluster volumes and GCP project-service-region combinations."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    cluster_days.refresh_inventory(inputs, warehouse)
-    return warehouse.read(tables.INVENTORY)
-
-
-def cost_group_listing(
-    spark: SparkSession, data_dir: str, rules: Sequence[CostGroupRule] = COST_GROUP_RULES
-) -> DataFrame:
-    """Every project with the cost group of the first rule that fits its name, and the clusters it runs in."""
-    inputs = Inputs(spark, data_dir)
-    return cost_groups(inputs["pod_usage"], inputs["cost_sources"], rules)
-
-
-def gpu_daily_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """GPU hours per day, pod and device or slice, with clean model names and slice sizes."""
-    return gpus.gpu_days(Inputs(spark, data_dir)["gpu_usage"])
-
-
-def vm_attributes_from_pods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each virtual machine's node, requests and claims per month, worked out from its pods alone."""
-    inputs = Inputs(spark, data_dir)
-    pods = cluster_usage.pod_days(inputs["pod_usage"], "pod", "pod_labels")
-    return virtual_machines.machines_from_pods(pods, cluster_usage.volume_days(inputs["storage_usage"]))
+__all__ = [
+    "cluster_daily_capacity",
+    "cluster_node_topology",
+    "cluster_pod_daily_summary",
+    "cluster_storage_daily_summary",
+    "cluster_summary_refresh",
+    "cluster_unallocated_capacity",
+    "cost_group_listing",
+    "gpu_daily_usage",
+    "topology_inventory_upsert",
+    "vm_attributes_from_pods",
+]

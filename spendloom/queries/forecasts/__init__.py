@@ -1,57 +1,10 @@
 """Unusual days, and forecasts to the end of the month."""
 
-from __future__ import annotations
-
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
-
-from spendloom.functions.frames import aggregate, extend, totals
-from spendloom.functions.sql import literal, stack, total
-from spendloom.operators.cloud_lines import cloud_lines
-from spendloom.operators.forecast import forecast, history, with_fences
-from spendloom.operators.source_terms import with_terms
-from spendloom.plans.attribution import Attribution
-from spendloom.plans.cloud_summaries import scoped_lines
-from spendloom.plans.cost_model import CostModel
-from spendloom.queries import TODAY
-from spendloom.sources.inputs import Inputs
-
-_ACCOUNT = ["provider_type", "source_id", "account_id"]
-
-_COST_KINDS = {
-    "infrastructure": "raw_cost + markup_cost + infrastructure_cost",
-    "supplementary": "supplementary_cost",
-    "total": "total_cost",
-}
-
-
-def cost_outlier_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cloud account's daily cost, flagged where it lies outside the account's box-plot fences."""
-    daily = aggregate(cloud_lines(Inputs(spark, data_dir)), [*_ACCOUNT, "usage_date"], **totals("cost"))
-    return with_fences(daily, _ACCOUNT)
-
-
-def cloud_cost_forecast(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """Each cloud account's daily cost with markup to month end, with a 95% prediction band and fit quality."""
-    inputs = Inputs(spark, data_dir)
-    daily = aggregate(scoped_lines(inputs, history(today)), [*_ACCOUNT, "usage_date"], **totals("cost"))
-    marked_up = extend(with_terms(daily, inputs["cost_sources"], "markup"), cost="cost * (1 + markup)")
-    return forecast(marked_up, _ACCOUNT, today)
-
-
-def cluster_cost_forecast(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """Each cluster's infrastructure, supplementary and total cost to month end, with a 95% prediction band."""
-    kinds = stack(((literal(kind), cost) for kind, cost in _COST_KINDS.items()), "cost_kind, cost")
-    costs = CostModel(Inputs(spark, data_dir), history(today)).costs.selectExpr("*", kinds)
-    series = ["source_id", "cost_kind"]
-    daily = aggregate(costs, [*series, "usage_date"], **totals("cost"))
-    return forecast(daily, series, today).drop("r_squared", "slope_p_value")
-
-
-def cloud_on_cluster_forecast(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """The spend that each cluster causes in each cloud, with markup and after credits, forecast to month end."""
-    attributed = Attribution(Inputs(spark, data_dir), history(today)).summary([], ["cost", "credit_amount"])
-    series = ["provider_type", "cluster_source_id"]
-    daily = aggregate(attributed, [*series, "usage_date"], cost=total("cost + markup_cost + credit_amount"))
-    return forecast(daily, series, today)
+from spendloom.queries.forecasts.daily_costs import (
+    cloud_cost_forecast,
+    cloud_on_cluster_forecast,
+    cluster_cost_forecast,
+    cost_outlier_days,
+)
+
+__all__ = ["cloud_cost_forecast", "cloud_on_cluster_forecast", "cluster_cost_forecast", "cost_outlier_days"]

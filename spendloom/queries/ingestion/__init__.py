@@ -1,184 +1,27 @@
 """Checking, choosing and loading delivered CSV files."""
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from spendloom.functions.dates import utc_day
-from spendloom.functions.frames import aggregate, maxima, project, sums, totals, union_all
-from spendloom.functions.labels import label_text, parse_labels
-from spendloom.functions.sql import amount, literal, total
-from spendloom.operators import deliveries
-from spendloom.operators.report_records import cluster_lines, lines_by_day
-from spendloom.plans import landing, tables
-from spendloom.plans.cloud_processing import process_cloud_sources
-from spendloom.plans.file_ledger import archive_current_bills
-from spendloom.queries import scratch_run
-from spendloom.sources.inputs import Inputs
-from spendloom.sources.warehouse import Warehouse
-
-# The reading that each cluster report type is mainly about.
-_MAIN_READINGS = {
-    "pod": "pod_usage_cpu_core_seconds",
-    "storage": "persistentvolumeclaim_usage_byte_seconds",
-    "vm": "vm_uptime_total_seconds",
-    "gpu": "gpu_pod_uptime",
-}
-
-
-def _as_text(json: str) -> str:
-    return label_text(parse_labels(json))
-
-
-def cluster_file_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cluster file's report type, going by its header alone; 'unknown' if it is no report."""
-    described = deliveries.describe_cluster_files(Inputs(spark, data_dir)["report_files"])
-    return described.select("file_id", "source_id", "report_type", "column_count")
-
-
-def report_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The required columns that each cloud bill file lacks, in whatever dialect its header is written."""
-    described = deliveries.describe_cloud_files(Inputs(spark, data_dir)["report_files"])
-    return described.selectExpr("file_id", "explode(missing_columns) AS missing_column", "source_id", "provider_type")
-
-
-def cloud_manifest_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the newest delivery of each monthly bill; returns what was kept and dropped per bill."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    archive_current_bills(inputs, warehouse)
-    return deliveries.bill_outcomes(warehouse.read(tables.BILL_FILE_STATUS))
-
-
-def _landed(spark: SparkSession, data_dir: str, provider: str) -> Warehouse:
-    inputs, warehouse = scratch_run(spark, data_dir)
-    landing.land_bills(inputs, warehouse, providers=[provider])
-    return warehouse
-
-
-def aws_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the current AWS bills; returns the landed lines per day, resource, tags and cost category."""
-    lines = project(
-        _landed(spark, data_dir, "AWS").read(tables.DAILY_BILL_LINES["AWS"]),
-        "source_id",
-        "billing_month",
-        "usage_date",
-        account_id="lineitem_usageaccountid",
-        resource_id="lineitem_resourceid",
-        product_code="lineitem_productcode",
-        line_type="lineitem_lineitemtype",
-        tags=_as_text("resourcetags"),
-        cost_category=_as_text("costcategory"),
-        line_count="line_count",
-        usage_amount="lineitem_usageamount",
-        unblended_cost="lineitem_unblendedcost",
-        unblended_rate="lineitem_unblendedrate",
-    )
-    return _regroup(lines, **sums("line_count"), **totals("usage_amount", "unblended_cost"), **maxima("unblended_rate"))
-
-
-def azure_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the current Azure bills; returns every landed line."""
-    return project(
-        _landed(spark, data_dir, "Azure").read(tables.BILL_LINES["Azure"]),
-        "source_id",
-        "billing_month",
-        usage_date=utc_day("usage_time"),
-        subscription_id="subscriptionid",
-        resource_group="resourcegroup",
-        resource_id="resourceid",
-        meter_category="metercategory",
-        currency="billingcurrencycode",
-        quantity="quantity",
-        cost="costinbillingcurrency",
-        tags=_as_text("tags"),
-    )
-
-
-def gcp_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the current GCP bills; returns the landed lines per invoice, day, SKU, resource and labels."""
-    lines = project(
-        _landed(spark, data_dir, "GCP").read(tables.DAILY_BILL_LINES["GCP"]),
-        "source_id",
-        "invoice_month",
-        "usage_date",
-        "billing_account_id",
-        "project_id",
-        "service_id",
-        "sku_id",
-        "cost_type",
-        region="location_region",
-        resource_name="resource_name",
-        labels=_as_text("labels"),
-        line_count="line_count",
-        usage_amount="usage_amount_in_pricing_units",
-        cost="cost",
-        credit_amount="credit_amount",
-    )
-    return _regroup(lines, **sums("line_count"), **totals("usage_amount", "cost", "credit_amount"))
-
-
-def cluster_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the winning cluster reports; returns per report what became of its records and what they add up to."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    landing.land_cluster_reports(inputs, warehouse)
-    landed = (
-        project(
-            warehouse.read(table),
-            "source_id",
-            "report_day",
-            "first_time",
-            "last_time",
-            report_type=literal(report_type),
-            reading=_MAIN_READINGS.get(report_type, "0D"),
-        )
-        for report_type, table in tables.DAILY_REPORT_LINES.items()
-    )
-    return aggregate(
-        union_all([warehouse.read(tables.REPORT_LOADS, "status = 'loaded'"), *landed]),
-        deliveries.CLUSTER_REPORT,
-        bad_records="sum(malformed_records)",
-        **sums("anomalous_records", "landed_records"),
-        first_interval="min(first_time)",
-        last_interval="max(last_time)",
-        total=total(amount("reading")),
-    )
-
-
-def pod_report_daily_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The winning pod reports as one line per day, pod and label set, with effective usage."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    files = inputs["report_files"]
-    pod_reports = landing.REPORT_LEDGER.review(warehouse, files).where("report_type = 'pod'")
-    lines = project(
-        lines_by_day(cluster_lines(landing.pending_records(pod_reports, files, "Cluster"), "pod"), "interval_start"),
-        "source_id", "usage_date", "namespace", "node", "pod", "line_count", "node_role",
-        labels=_as_text("pod_labels"),
-        cpu_usage_seconds="pod_usage_cpu_core_seconds",
-        cpu_request_seconds="pod_request_cpu_core_seconds",
-        cpu_effective_seconds="pod_effective_cpu_core_seconds",
-        memory_effective_byte_seconds="pod_effective_memory_byte_seconds",
-    )
-    seconds = (name for name in lines.columns if name.endswith("_seconds"))
-    return _regroup(lines, **sums("line_count"), **totals(*seconds), **maxima("node_role"))
-
-
-def cloud_source_processing_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take all cloud bills from files to roll-ups; returns the figures of each completed manifest."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    process_cloud_sources(inputs, warehouse)
-    return warehouse.read(tables.BILL_MANIFESTS, "state = 'complete'").select(
-        "source_id",
-        "billing_month",
-        "manifest_id",
-        "rejected_files",
-        "line_count",
-        "first_day",
-        "last_day",
-        "cost",
-        "markup_cost",
-    )
-
-
-def _regroup(lines: DataFrame, **measures: str) -> DataFrame:
-    """Aggregate by all columns that are no measure."""
-    return aggregate(lines, [name for name in lines.columns if name not in measures], **measures)
+from spendloom.queries.ingestion.deliveries import (
+    cloud_manifest_replacement,
+    cluster_file_classification,
+    report_missing_columns,
+)
+from spendloom.queries.ingestion.loads import (
+    aws_report_ingest,
+    azure_report_ingest,
+    cloud_source_processing_run,
+    cluster_report_ingest,
+    gcp_report_ingest,
+    pod_report_daily_lines,
+)
+
+__all__ = [
+    "aws_report_ingest",
+    "azure_report_ingest",
+    "cloud_manifest_replacement",
+    "cloud_source_processing_run",
+    "cluster_file_classification",
+    "cluster_report_ingest",
+    "gcp_report_ingest",
+    "pod_report_daily_lines",
+    "report_missing_columns",
+]

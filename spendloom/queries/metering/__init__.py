@@ -1,66 +1,18 @@
 """What is handed to software vendors: subscription metering records and committed-spend exports."""
 
-from __future__ import annotations
-
-from collections.abc import Sequence
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
-
-from spendloom.functions.frames import aggregate, maxima, totals
-from spendloom.operators.vendor_spend import Vendor
-from spendloom.plans import exports, metering, tables
-from spendloom.queries import LAST_USAGE_DAY, scratch_run
-
-VENDOR = Vendor("Quillfern", ("Quillfern", "QFOS"), vcpu_hour_prices=((8, 0.0144), (127, 0.0108)), largest_price=0.0096)
-
-
-def metering_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cloud machines to meter, with each account given to the source that delivered it first."""
-    return metering.find_metering_candidates(*scratch_run(spark, data_dir))
-
-
-def aws_metered_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export a record for each tagged AWS instance hour; returns the records as they read back."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    metering.export_aws_hours(inputs, warehouse)
-    return warehouse.read(metering.AWS_HOURS).drop("usage_month")
-
-
-def azure_metered_hourly_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send an event for each hour of a tagged Azure machine; returns the events as they read back."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    metering.send_azure_events(inputs, warehouse)
-    return warehouse.read(metering.AZURE_EVENTS).drop("usage_month")
-
-
-def metering_incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each daily run extracted and skipped per machine and month, and the high-water mark that it left."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    metering.extract_new_aws_hours(inputs, warehouse)
-    return warehouse.read(tables.METERING_RUNS)
-
-
-def _exported_spend(
-    spark: SparkSession, data_dir: str, providers: Sequence[str], vendor: Vendor, as_of: date, keys: list[str]
-) -> DataFrame:
-    inputs, warehouse = scratch_run(spark, data_dir)
-    exports.export_vendor_spend(inputs, warehouse, vendor, as_of, providers=providers)
-    measures = {"line_count": "count(*)", **totals("usage_amount", "vendor_cost"), **maxima("finalized_on")}
-    return aggregate(warehouse.read(exports.VENDOR_SPEND), keys, **measures)
-
-
-def aws_vendor_spend_export(
-    spark: SparkSession, data_dir: str, vendor: Vendor = VENDOR, as_of: date = LAST_USAGE_DAY
-) -> DataFrame:
-    """Export the AWS lines that count toward the vendor's committed spend; returns their daily sums."""
-    keys = ["source_id", "usage_date", "account_id", "resource_id", "line_type"]
-    return _exported_spend(spark, data_dir, ["AWS"], vendor, as_of, keys)
-
-
-def azure_gcp_vendor_spend_export(
-    spark: SparkSession, data_dir: str, vendor: Vendor = VENDOR, as_of: date = LAST_USAGE_DAY
-) -> DataFrame:
-    """Export the Azure and GCP lines that count toward the vendor's committed spend; returns their daily sums."""
-    keys = ["provider_type", "source_id", "usage_date", "account_id", "service", "resource_id"]
-    return _exported_spend(spark, data_dir, ["Azure", "GCP"], vendor, as_of, keys)
+from spendloom.queries.metering.subscriptions import (
+    aws_metered_hours,
+    azure_metered_hourly_events,
+    metering_candidates,
+    metering_incremental_extract,
+)
+from spendloom.queries.metering.vendor_spend import aws_vendor_spend_export, azure_gcp_vendor_spend_export
+
+__all__ = [
+    "aws_metered_hours",
+    "aws_vendor_spend_export",
+    "azure_gcp_vendor_spend_export",
+    "azure_metered_hourly_events",
+    "metering_candidates",
+    "metering_incremental_extract",
+]

@@ -1,123 +1,45 @@
 """Cluster cost models: rates, the single charges, the whole run and the distribution of shared cost."""
 
-from __future__ import annotations
-
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
-
-from spendloom.functions.frames import aggregate, totals
-from spendloom.operators import pricing, rates
-from spendloom.plans import cost_model, tables
-from spendloom.plans.cost_model import GPU_TABLES, CostModel
-from spendloom.queries import LAST_USAGE_DAY, TODAY, scratch_run
-from spendloom.sources.inputs import Inputs
-
-_DISTRIBUTION = ["source_id", "usage_date", "rate_type", "namespace", "distributed_cost"]
-
-
-def _one_charge(spark: SparkSession, data_dir: str) -> CostModel:
-    return CostModel(Inputs(spark, data_dir), reuse=False)
-
-
-def effective_rates(
-    spark: SparkSession, data_dir: str, first: date = date(2024, 1, 1), last: date = LAST_USAGE_DAY
-) -> DataFrame:
-    """The plain, tag and default rates of the price list that holds for each source and month."""
-    monthly = rates.monthly_rates(rates.rate_periods(Inputs(spark, data_dir)["cost_sources"]), first, last)
-    return monthly.select(
-        "source_id", "usage_month", "metric", "cost_type", "rate_kind", "tag_key", "tag_value", "rate", "list_name"
-    )
-
-
-def cluster_usage_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CPU, memory and storage usage, including idle capacity, at the plain rates."""
-    return _one_charge(spark, data_dir).usage_costs
-
-
-def node_cluster_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly and hourly node, core and cluster charges, spread over projects by their part of capacity."""
-    return _one_charge(spark, data_dir).node_and_cluster_costs
-
-
-def claim_monthly_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly claim rate per day, plain and by label, shared among a project's claims."""
-    return _one_charge(spark, data_dir).claim_costs.drop("metric")
-
-
-def tag_usage_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CPU, memory and storage usage at the rate of each label value, or else at the key's default."""
-    return pricing.per_label(_one_charge(spark, data_dir).label_usage_costs)
-
-
-def node_tag_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Node rates that depend on a label; projects pay their part and idle capacity the rest."""
-    return _one_charge(spark, data_dir).node_label_costs
-
-
-def project_tag_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly fee per project by its namespace labels, spread over the nodes that it uses."""
-    return _one_charge(spark, data_dir).project_label_costs.drop("metric")
-
-
-def vm_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Virtual machines charged per hour, month, core-hour and core-month, at plain and label rates."""
-    return _one_charge(spark, data_dir).virtual_machine_costs
-
-
-def gpu_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """GPU time charged to projects at the model's monthly rate, scaled to the slice in use."""
-    return _one_charge(spark, data_dir).gpu_used_costs.drop("metric")
-
-
-def gpu_unallocated_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cost of the GPU slices that stand idle on each node."""
-    return _one_charge(spark, data_dir).gpu_idle_costs.drop("metric")
-
-
-def gpu_cost_distribution(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
-    """Idle GPU cost of finished months, moved onto the projects that used the node's GPUs."""
-    moved = CostModel(Inputs(spark, data_dir), reuse=GPU_TABLES).distributed_gpus(as_of)
-    return moved.select("source_id", "usage_date", "node", "namespace", "distributed_cost")
-
-
-def cluster_cost_model_run(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
-    """Apply every cluster's whole cost model; returns the stored cost per project and node before distribution."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    cost_model.apply_cost_model(inputs, warehouse, as_of)
-    return aggregate(
-        warehouse.read(tables.CLUSTER_COSTS, "row_kind = 'cost'"),
-        ["source_id", "usage_date", "namespace", "node"],
-        **totals("raw_cost", "markup_cost", "infrastructure_cost", "supplementary_cost", "gpu_cost", "total_cost"),
-    )
-
-
-def platform_worker_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Platform cost and idle worker cost, moved onto the user projects in proportion to their usage."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    cost_model.distribute_overhead(inputs, warehouse)
-    return warehouse.read(tables.CLUSTER_COSTS).select(*_DISTRIBUTION)
-
-
-def unattributed_cost_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unattributed cloud storage and network cost, moved onto the user projects in proportion to their usage."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    cost_model.distribute_unattributed(inputs, warehouse)
-    return warehouse.read(tables.CLUSTER_COSTS).select(*_DISTRIBUTION)
-
-
-def vm_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each virtual machine's monthly cost: own charges, its part of overhead, its pods' usage and its claims."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    cost_model.refresh_machine_costs(inputs, warehouse)
-    return warehouse.read(tables.VIRTUAL_MACHINES)
-
-
-def cluster_costs_by_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole daily cost of each project and node, told apart by the labels of its pods and volumes."""
-    return CostModel(Inputs(spark, data_dir)).costs_by_labels.drop("label_set", "usage_month")
-
-
-def cluster_costs_by_rate(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
-    """Each project's month as an itemized bill: cloud spend, markup, every rate and every share of overhead."""
-    return CostModel(Inputs(spark, data_dir)).costs_by_rate(as_of)
+from spendloom.queries.pricing.charges import (
+    claim_monthly_costs,
+    cluster_usage_costs,
+    effective_rates,
+    gpu_costs,
+    gpu_unallocated_costs,
+    node_cluster_costs,
+    node_tag_costs,
+    project_tag_costs,
+    tag_usage_costs,
+    vm_costs,
+)
+from spendloom.queries.pricing.distributions import (
+    gpu_cost_distribution,
+    platform_worker_distribution,
+    unattributed_cost_distribution,
+)
+from spendloom.queries.pricing.totals import (
+    cluster_cost_model_run,
+    cluster_costs_by_labels,
+    cluster_costs_by_rate,
+    vm_cost_summary,
+)
+
+__all__ = [
+    "claim_monthly_costs",
+    "cluster_cost_model_run",
+    "cluster_costs_by_labels",
+    "cluster_costs_by_rate",
+    "cluster_usage_costs",
+    "effective_rates",
+    "gpu_cost_distribution",
+    "gpu_costs",
+    "gpu_unallocated_costs",
+    "node_cluster_costs",
+    "node_tag_costs",
+    "platform_worker_distribution",
+    "project_tag_costs",
+    "tag_usage_costs",
+    "unattributed_cost_distribution",
+    "vm_cost_summary",
+    "vm_costs",
+]

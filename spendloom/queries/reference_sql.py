@@ -19,6 +19,7 @@ def _statements() -> dict[str, str]:
 
 
 def has_reference_sql(name: str) -> bool:
+    """Whether there is a statement for the named query."""
     return name in _statements()
 
 

@@ -1,254 +1,43 @@
 """Cost and usage reports."""
 
-from __future__ import annotations
-
-from collections.abc import Mapping
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
-
-from spendloom.functions.frames import aggregate, extend, extend_once, project, sums, totals, union_all
-from spendloom.functions.labels import label_value
-from spendloom.functions.sql import identifier, literal, settled, total
-from spendloom.operators import cluster_usage, gpus, org_units, rates, utilization, virtual_machines
-from spendloom.operators.cloud_lines import cloud_lines, daily_costs, daily_lines, tagged_daily_lines
-from spendloom.operators.projects import CLASSIFICATION
-from spendloom.operators.reports.deltas import beside_previous, delta_report
-from spendloom.operators.reports.presentation import in_dollars, in_every_currency, nest, with_grand_total
-from spendloom.operators.reports.ranking import ranked
-from spendloom.operators.reports.selection import ANYTHING, Match, Period, group_label, select_rows
-from spendloom.operators.source_terms import with_terms
-from spendloom.operators.tag_register import TagRegister
-from spendloom.plans.cloud_summaries import scoped_lines
-from spendloom.plans.cluster_days import ClusterDays
-from spendloom.plans.cost_model import CostModel
-from spendloom.plans.daily_run import refresh_report_tables
-from spendloom.plans.reporting import ReportRequest, answer
-from spendloom.queries import LAST_USAGE_DAY, TODAY, scratch_run
-from spendloom.sources.inputs import Inputs
-from spendloom.sources.scratch import materialize
-
-_THIS_MONTH = Period.month(LAST_USAGE_DAY)
-_QUARTER = Period.last_days(90, LAST_USAGE_DAY)
-
-DASHBOARD = {
-    "AWS services against last month": ReportRequest(
-        "AWS", "costs", _THIS_MONTH, group_by=["service"], limit=5, delta="total_cost", cost_type="amortized_cost"
-    ),
-    "AWS environments": ReportRequest("AWS", "costs", _QUARTER, "monthly", group_by=["tag:environment"]),
-    "Azure regions outside the west": ReportRequest(
-        "Azure", "costs", _QUARTER, group_by=["region"], exclusions={"region": Match(contains=["west"])}
-    ),
-    "GCP storage by project": ReportRequest("GCP", "storage", _QUARTER, "monthly", group_by=["project_id"]),
-    "Cluster projects": ReportRequest("Cluster", "costs", _QUARTER, "monthly", group_by=["namespace"], limit=10),
-}
-
-
-def report_request(spark: SparkSession, data_dir: str, requests: Mapping[str, ReportRequest] = DASHBOARD) -> DataFrame:
-    """Build the report tables that the named requests need, and answer each from the smallest one that fits.
-
-    The answers share one shape: `value` is the report's first measure and `group` holds the group's labels.
-    """
-    inputs, warehouse = scratch_run(spark, data_dir)
-    refresh_report_tables(inputs, warehouse, TODAY, requests.values())
-
-    def in_common_shape(name: str, request: ReportRequest) -> DataFrame:
-        return project(
-            answer(request, warehouse, inputs["cost_sources"]),
-            request=literal(name),
-            period_start="period_start",
-            group=f"concat_ws(' / ', array({', '.join(map(identifier, request.group_by))}))",
-            rank_no="rank_no" if request.limit else "int(NULL)",
-            measure=literal(request.measures[0]),
-            value=request.measures[0],
-            **{column: column if request.delta else "double(NULL)" for column in ("delta_value", "delta_percent")},
-        )
-
-    return union_all(in_common_shape(name, request) for name, request in requests.items())
-
-
-def report_filtered_costs(spark: SparkSession, data_dir: str, today: date = LAST_USAGE_DAY) -> DataFrame:
-    """Thirty days of AWS cost in dollars under filters, exclusions and an access list, with a grand total."""
-    inputs = Inputs(spark, data_dir)
-    lines = select_rows(
-        scoped_lines(inputs, Period.last_days(30, today).scope, ("AWS",)),
-        filters={
-            "service": Match(contains=["ec2", "rds"], exactly=["AmazonS3"]),
-            "region": Match(contains_all=["th", "1"]),
-        },
-        exclusions={"product_family": Match(contains=["snapshot", "transfer"])},
-        access={"account_id": org_units.rows_valid_on(inputs["org_units"], today)},
-    )
-    measures = ["raw_cost", "markup_cost", "total_cost"]
-    daily = in_dollars(daily_costs(lines, "account_id", "service"), inputs["cost_sources"])
-    return with_grand_total(aggregate(daily, ["usage_date", "account_id", "service"], **totals(*measures)), measures)
-
-
-def report_costs_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly cloud cost per environment, for lines that have an app tag and belong to neither retail nor search."""
-    inputs = Inputs(spark, data_dir)
-    tagged = select_rows(
-        tagged_daily_lines(cloud_lines(inputs), TagRegister(inputs["tag_keys"]), [], **sums("cost")),
-        filters={"tag:app": Match(contains=[ANYTHING])},
-        exclusions={"tag:owner_team": Match(contains=["retail", "search"])},
-    )
-    return aggregate(
-        in_dollars(tagged, inputs["cost_sources"]),
-        ["provider_type", "usage_month", f"{group_label('tag:environment')} AS environment"],
-        **totals("total_cost"),
-        app_count="count(DISTINCT tag_set['app'])",
-    )
-
-
-def report_top_with_others(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
-    """Each cloud's costliest services on every day, zero-filled, with all other services as a last row."""
-    inputs = Inputs(spark, data_dir)
-    daily = in_dollars(daily_costs(cloud_lines(inputs), "service"), inputs["cost_sources"])
-    services = materialize(project(daily, "provider_type", "usage_date", "total_cost", service=group_label("service")))
-    return ranked(
-        services,
-        "usage_date",
-        ["service"],
-        ["total_cost"],
-        "round(total_cost, 6) DESC",
-        limit,
-        within=["provider_type"],
-    )
-
-
-def report_ranked_account_page(spark: SparkSession, data_dir: str, offset: int = 5, limit: int = 10) -> DataFrame:
-    """One page of the AWS accounts in order of their alias, with monthly amortized cost in dollars."""
-    inputs = Inputs(spark, data_dir)
-    months = aggregate(
-        cloud_lines(inputs, ["AWS"]), ["source_id", "account_id", "usage_month"], **sums("amortized_cost")
-    )
-    named = in_dollars(months, inputs["cost_sources"], "amortized_cost").join(
-        org_units.account_aliases(inputs["org_units"]), "account_id", "left"
-    )
-    accounts = materialize(extend(named, account_alias="coalesce(account_alias, account_id)"))
-    page = ranked(
-        accounts, "usage_month", ["account_id", "account_alias"], ["total_cost"], "lower(account_alias)", limit, offset
-    )
-    return page.select("account_id", "usage_month", "rank_no", "account_alias", "total_cost")
-
-
-def report_period_delta(spark: SparkSession, data_dir: str, today: date = LAST_USAGE_DAY) -> DataFrame:
-    """This month's daily cloud cost per account and service against the same days of last month, with totals."""
-    inputs, period = Inputs(spark, data_dir), Period.month(today)
-    daily = daily_costs(scoped_lines(inputs, period.scope_with_previous), "account_id", "service")
-    groups = ["provider_type", "account_id", "service"]
-    compared = beside_previous(in_dollars(daily, inputs["cost_sources"]), period, groups, ["total_cost"], "total_cost")
-    report = delta_report(compared, ["provider_type"], "total_cost").withColumnRenamed("previous", "previous_cost")
-    return report.select(
-        "provider_type",
-        "is_total",
-        "usage_date",
-        "account_id",
-        "service",
-        "total_cost",
-        "previous_cost",
-        "delta_value",
-        "delta_percent",
-    )
-
-
-def report_currency_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly cloud cost with markup, from each billing currency into every known currency."""
-    inputs = Inputs(spark, data_dir)
-    keys = ["provider_type", "usage_month"]
-    billed = aggregate(cloud_lines(inputs), [*keys, "source_id", "currency"], **sums("cost"))
-    marked_up = with_terms(billed, inputs["cost_sources"], "markup")
-    months = aggregate(marked_up, [*keys, "currency AS billing_currency"], billed_cost=total("cost * (1 + markup)"))
-    return in_every_currency(months, inputs["cost_sources"]).select(
-        "provider_type", "usage_month", "billing_currency", "display_currency", "factor", "billed_cost", "total_cost"
-    )
-
-
-def report_nested_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """GCP cost after credits, in dollars, nested by invoice month, account, project and service."""
-    inputs = Inputs(spark, data_dir)
-    keys = ["invoice_month", "account_id"]
-    billed = aggregate(
-        cloud_lines(inputs, ["GCP"]), [*keys, "source_id", "project_id", "service"], **sums("cost", "credit_amount")
-    )
-    labelled = extend(
-        in_dollars(billed, inputs["cost_sources"], credit="credit_amount"),
-        project_id=group_label("project_id", "project"),
-        service=group_label("service"),
-    )
-    return nest(labelled, keys, {"projects": "project_id", "services": "service"}, "total_cost")
-
-
-def report_project_costs(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
-    """Each project's full monthly cost in dollars across clusters, before and after overhead is distributed."""
-    inputs = Inputs(spark, data_dir)
-    return aggregate(
-        with_terms(CostModel(inputs).facts(as_of), inputs["cost_sources"], "per_dollar"),
-        ["usage_month", "namespace"],
-        classification=CLASSIFICATION,
-        infra_total=total("(raw_cost + markup_cost + infrastructure_cost) / per_dollar"),
-        supplementary_total=total("supplementary_cost / per_dollar"),
-        cost_total=total("total_cost / per_dollar"),
-        distributed_total=settled("sum((total_cost + distributed_cost) / per_dollar)", tolerance=1e-6),
-        cluster_count="count(DISTINCT source_id)",
-    )
-
-
-def report_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly CPU and memory usage, requests and unused capacity for each node and each whole cluster."""
-    return utilization.capacity_report(cluster_usage.node_days(Inputs(spark, data_dir)["pod_usage"]))
-
-
-def report_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of its CPU and memory requests each project uses per month, and what the rest costs."""
-    inputs = Inputs(spark, data_dir)
-    card = rates.rate_card(rates.rate_periods(inputs["cost_sources"]))
-    return utilization.efficiency_report(cluster_usage.pod_days(inputs["pod_usage"]), card)
-
-
-def report_gpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each node's GPUs per month: devices, slices, memory and hours by model and mode."""
-    return gpus.gpu_months(gpus.gpu_days(Inputs(spark, data_dir)["gpu_usage"]))
-
-
-def report_virtual_machines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each virtual machine per month, with its latest node and size, its uptime and its storage."""
-    inputs = Inputs(spark, data_dir)
-    versions = materialize(virtual_machines.machine_versions(inputs["vm_usage"]))
-    return virtual_machines.machine_months(versions, cluster_usage.volume_days(inputs["storage_usage"]))
-
-
-def report_mig_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each node's GPUs were cut into slices per month: each profile's size, instances and hours."""
-    return gpus.profile_months(gpus.gpu_days(Inputs(spark, data_dir)["gpu_usage"]))
-
-
-def report_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each volume claim's monthly usage against its request."""
-    return utilization.volume_report(ClusterDays(Inputs(spark, data_dir), reuse=False).storage_usage)
-
-
-def report_instance_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly usage, number of machines and cost in dollars per instance type and unit, in all clouds."""
-    inputs = Inputs(spark, data_dir)
-    measures = sums("usage_amount", "cost", "credit_amount")
-    days = daily_lines(cloud_lines(inputs), ["instance_type", "unit", "resource_id"], **measures)
-    typed = extend_once(days, is_machine="instance_type IS NOT NULL").where("is_machine")
-    return aggregate(
-        in_dollars(typed, inputs["cost_sources"], credit="credit_amount"),
-        ["provider_type", "usage_month", "instance_type", "unit"],
-        resource_count="count(DISTINCT resource_id)",
-        **totals("usage_amount", "total_cost"),
-    )
-
-
-def report_cost_categories(spark: SparkSession, data_dir: str, category: str = "business_unit") -> DataFrame:
-    """Monthly amortized AWS cost in dollars per account and value of one cost category."""
-    inputs, keys = Inputs(spark, data_dir), ["usage_month", "account_id"]
-    written = aggregate(cloud_lines(inputs, ["AWS"]), [*keys, "source_id", "categories_json"], **sums("amortized_cost"))
-    valued = extend(written, category=label_value("categories_json", category))
-    return aggregate(
-        in_dollars(valued, inputs["cost_sources"], "amortized_cost"),
-        [*keys, f"{group_label('category', category)} AS category_value"],
-        **totals("total_cost"),
-    )
+from spendloom.queries.reports.cloud_reports import (
+    report_cost_categories,
+    report_costs_by_tag,
+    report_currency_conversion,
+    report_filtered_costs,
+    report_instance_types,
+    report_nested_costs,
+    report_period_delta,
+    report_ranked_account_page,
+    report_top_with_others,
+)
+from spendloom.queries.reports.cluster_reports import (
+    report_capacity,
+    report_efficiency,
+    report_gpus,
+    report_mig_profiles,
+    report_project_costs,
+    report_virtual_machines,
+    report_volumes,
+)
+from spendloom.queries.reports.requests import report_request
+
+__all__ = [
+    "report_capacity",
+    "report_cost_categories",
+    "report_costs_by_tag",
+    "report_currency_conversion",
+    "report_efficiency",
+    "report_filtered_costs",
+    "report_gpus",
+    "report_instance_types",
+    "report_mig_profiles",
+    "report_nested_costs",
+    "report_period_delta",
+    "report_project_costs",
+    "report_ranked_account_page",
+    "report_request",
+    "report_top_with_others",
+    "report_virtual_machines",
+    "report_volumes",
+]

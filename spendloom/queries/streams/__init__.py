@@ -1,39 +1,15 @@
 """The streaming jobs, each run until it has caught up with its input."""
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
-
-from spendloom.operators.deliveries import report_outcomes
-from spendloom.plans import tables
-from spendloom.queries import scratch_run
-from spendloom.streaming.cluster_reports import follow_cluster_reports
-from spendloom.streaming.running_totals import AWS_DAILY_LINES, INVOICE_CROSSOVER, PROJECT_DAILY_USAGE, RunningTotal
-
-
-def _caught_up(spark: SparkSession, data_dir: str, running_total: RunningTotal) -> DataFrame:
-    inputs, warehouse = scratch_run(spark, data_dir)
-    running_total.start(inputs, warehouse).awaitTermination()
-    return warehouse.read(running_total.result).drop("usage_month")
-
-
-def aws_daily_lines_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily AWS lines per resource, in which every hourly line counts however late it lands."""
-    return _caught_up(spark, data_dir, AWS_DAILY_LINES)
-
-
-def pod_usage_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily usage and the exact number of pods per project and node."""
-    return _caught_up(spark, data_dir, PROJECT_DAILY_USAGE)
-
-
-def gcp_invoice_crossover_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that each GCP invoice reaches, and its cost inside, just around and far outside its month."""
-    return _caught_up(spark, data_dir, INVOICE_CROSSOVER)
-
-
-def cluster_report_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivery that is stored for each cluster, report type and day once all reports have arrived."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    follow_cluster_reports(inputs, warehouse).awaitTermination()
-    return report_outcomes(warehouse.read(tables.REPORT_FILE_STATUS))
+from spendloom.queries.streams.catching_up import (
+    aws_daily_lines_stream,
+    cluster_report_upsert_stream,
+    gcp_invoice_crossover_stream,
+    pod_usage_daily_stream,
+)
+
+__all__ = [
+    "aws_daily_lines_stream",
+    "cluster_report_upsert_stream",
+    "gcp_invoice_crossover_stream",
+    "pod_usage_daily_stream",
+]

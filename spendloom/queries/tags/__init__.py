@@ -1,83 +1,23 @@
 """Tags and labels: their catalogs, the register of keys, and renaming child keys to their parents."""
 
-from __future__ import annotations
-
-from datetime import date, datetime
-
-from pyspark.sql import DataFrame, SparkSession
-
-from spendloom.functions.frames import aggregate, totals
-from spendloom.operators import tag_catalog
-from spendloom.operators.tag_register import TagRegister
-from spendloom.plans import tables, tag_mapping, tags
-from spendloom.queries import TODAY, scratch_run
-from spendloom.sources.inputs import Inputs
-
-
-def cloud_tag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values of each enabled tag and each cost category, per cloud account and month."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    tags.refresh_cloud_tag_values(inputs, warehouse)
-    return tag_catalog.value_lists(warehouse.read(tables.CLOUD_TAG_VALUES))
-
-
-def cluster_label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values of each enabled pod and volume label, per project, node and month."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    tags.refresh_cluster_label_values(inputs, warehouse)
-    values = warehouse.read(tables.CLUSTER_LABEL_VALUES)
-    return tag_catalog.value_lists(
-        values.select("source_id", "usage_month", "kind", "namespace", "node", "tag_key", "tag_value")
-    )
-
-
-def tag_value_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each tag value is used: in how many sources, and in which accounts, projects and nodes."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    tags.refresh_value_index(inputs, warehouse)
-    return tag_catalog.value_index(warehouse.read(tables.TAG_VALUE_PLACES))
-
-
-def tag_key_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tag keys that a user can report on, with child keys and their values folded into the parent."""
-    inputs = Inputs(spark, data_dir)
-    return tag_catalog.key_listing(
-        tag_catalog.distinct_values(*tags.values_in_use(inputs)), TagRegister(inputs["tag_keys"])
-    )
-
-
-def tag_value_search(spark: SparkSession, data_dir: str, fragment: str = "prod") -> DataFrame:
-    """The tag values that contain a typed fragment, with those that start with it first."""
-    return tag_catalog.search_values(
-        tag_catalog.distinct_values(*tags.values_in_use(Inputs(spark, data_dir))), fragment
-    )
-
-
-def tag_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The register of tag keys after the keys seen for the first time have been added."""
-    return tags.discover_tag_keys(*scratch_run(spark, data_dir)).select("provider_type", "tag_key", "enabled", "is_new")
-
-
-def label_set_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stable SHA-256 hash for each distinct pod label set, and how many readings carry it."""
-    return tag_catalog.label_set_hashes(Inputs(spark, data_dir)["pod_usage"])
-
-
-def tag_mapping_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily cloud cost and cluster CPU hours by tags, after child keys were renamed in the stored summary."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    tag_mapping.refresh_tagged_amounts(inputs, warehouse)
-    tag_mapping.apply_tag_mapping(inputs, warehouse)
-    return aggregate(
-        warehouse.read(tables.TAGGED_AMOUNTS), ["provider_type", "source_id", "usage_date", "tags"], **totals("amount")
-    )
-
-
-def tag_change_resummarize(
-    spark: SparkSession, data_dir: str, today: date = TODAY, changed_since: datetime = datetime(2024, 3, 1)
-) -> DataFrame:
-    """The current month's daily cost by tags, summarized again for the sources that use a changed key."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    tag_mapping.resummarize_after_tag_change(inputs, warehouse, today, changed_since)
-    stored = warehouse.read(tables.TAGGED_AMOUNTS).withColumnRenamed("amount", "cost")
-    return stored.select("provider_type", "source_id", "usage_date", "tags", "line_count", "cost")
+from spendloom.queries.tags.catalogs import (
+    cloud_tag_summary,
+    cluster_label_summary,
+    label_set_hashes,
+    tag_key_listing,
+    tag_value_index,
+    tag_value_search,
+)
+from spendloom.queries.tags.settings import tag_change_resummarize, tag_key_discovery, tag_mapping_apply
+
+__all__ = [
+    "cloud_tag_summary",
+    "cluster_label_summary",
+    "label_set_hashes",
+    "tag_change_resummarize",
+    "tag_key_discovery",
+    "tag_key_listing",
+    "tag_mapping_apply",
+    "tag_value_index",
+    "tag_value_search",
+]

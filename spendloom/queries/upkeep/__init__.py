@@ -1,119 +1,25 @@
 """Looking after the data: coverage, reconciliation, validation, export and removal."""
 
-from __future__ import annotations
-
-from datetime import date, datetime
-
-from pyspark.sql import DataFrame, SparkSession
-
-from spendloom.functions.frames import aggregate, project, totals, union_all
-from spendloom.functions.sql import amount, literal
-from spendloom.operators import profiling, source_checks
-from spendloom.operators.cloud_lines import CLOUD_TABLES, cloud_lines, daily_costs
-from spendloom.operators.cluster_usage import pod_days
-from spendloom.operators.gpus import gpu_days
-from spendloom.operators.rates import rate_periods
-from spendloom.plans import exports, retention, tables
-from spendloom.plans.attribution import find_hosted_clusters
-from spendloom.plans.shared import for_each
-from spendloom.queries import TODAY, scratch_run
-from spendloom.sources.inputs import Inputs
-
-# Per exported table, an amount and a label column whose totals show that the export is whole.
-_CONTROL_COLUMNS = {
-    "aws_line_items": ("lineitem_unblendedcost", "resourcetags"),
-    "pod_usage": ("pod_usage_cpu_core_seconds", "pod_labels"),
-    "storage_usage": ("persistentvolumeclaim_usage_byte_seconds", "persistentvolumeclaim_labels"),
-}
-
-_COPIED_TABLE = "substring_index(table_name, '/', -1) AS table_name"
-
-
-def source_data_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time span that each source has delivered per month, and the days missing within it."""
-    inputs = Inputs(spark, data_dir)
-    return profiling.coverage({name: inputs[name] for name in (*CLOUD_TABLES.values(), "pod_usage")})
-
-
-def daily_cost_reconciliation(
-    spark: SparkSession, data_dir: str, summarized_at: datetime = datetime(2024, 3, 10)
-) -> DataFrame:
-    """The source-days that a summary made at `summarized_at` lacks, or has wrong by over one currency unit."""
-    lines = cloud_lines(Inputs(spark, data_dir))
-    return profiling.reconcile(lines, daily_costs(lines.where(f"landed_at < {literal(summarized_at)}")))
-
-
-def stale_cluster_sources(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """The registered clusters that have delivered no report for more than three days, or never."""
-    inputs = Inputs(spark, data_dir)
-    return source_checks.stale_clusters(inputs["cost_sources"], inputs["report_files"], today)
-
-
-def unpriced_cluster_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months in which a cluster was used with no price list in force, and whether a cloud bill covers it."""
-    inputs = Inputs(spark, data_dir)
-    pods, sources = pod_days(inputs["pod_usage"]), inputs["cost_sources"]
-    return source_checks.unpriced_months(pods, sources, rate_periods(sources), find_hosted_clusters(inputs))
-
-
-def resource_type_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pick lists of accounts, regions, services, projects, nodes and virtual machines."""
-    inputs = Inputs(spark, data_dir)
-    return profiling.pick_lists(cloud_lines(inputs), inputs["pod_usage"], inputs["vm_usage"])
-
-
-def equipment_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pick lists of EC2 instances, operating systems, GPU vendors and models, and storage classes."""
-    inputs = Inputs(spark, data_dir)
-    lines, gpus = cloud_lines(inputs, ["AWS"]), gpu_days(inputs["gpu_usage"])
-    return profiling.equipment_lists(lines, gpus, inputs["storage_usage"])
-
-
-def approx_resource_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated number of distinct billed resources per service, by day and by month."""
-    return profiling.resource_estimates(cloud_lines(Inputs(spark, data_dir)))
-
-
-def cluster_text_validation(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Deliver the cluster rows sanitized; returns the hostile, overlong or escaped names among them."""
-    return exports.validate_cluster_text(*scratch_run(spark, data_dir), strict=strict)
-
-
-def line_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export raw line tables as CSV; returns control totals per source and day from the files as they read back."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    exports.export_lines(inputs, warehouse, list(_CONTROL_COLUMNS))
-
-    def read_back(name: str) -> DataFrame:
-        measure, labels = _CONTROL_COLUMNS[name]
-        rows = warehouse.read(exports.LINE_EXPORTS[name])
-        return project(rows, "source_id", "usage_date", table_name=literal(name), total=amount(measure), labels=labels)
-
-    return aggregate(
-        union_all(for_each(spark, read_back, _CONTROL_COLUMNS)),
-        ["table_name", "source_id", "usage_date"],
-        row_count="count(*)",
-        **totals("total"),
-        label_chars="sum(coalesce(length(labels), 0))",
-    )
-
-
-def expired_data_removal(
-    spark: SparkSession, data_dir: str, as_of: date = date(2024, 6, 10), months_to_keep: int = retention.MONTHS_TO_KEEP
-) -> DataFrame:
-    """Drop expired months from a stored copy of the line tables; returns what went and what stayed."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    retention.store_copies(inputs, warehouse, tables.LINE_COPIES)
-    account = retention.remove_expired(warehouse, as_of, months_to_keep)
-    return account.selectExpr(
-        _COPIED_TABLE, "source_id", "stored_month", "rows_before AS row_count", "removed AS expired", "rows_left"
-    )
-
-
-def source_data_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the sources marked for deletion from a stored copy of the tables; returns an account of every row."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    retention.store_copies(inputs, warehouse, tables.COPIES)
-    return retention.remove_sources(inputs, warehouse).selectExpr(
-        _COPIED_TABLE, "source_id", "rows_before", "removed", "rows_left"
-    )
+from spendloom.queries.upkeep.checks import (
+    cluster_text_validation,
+    daily_cost_reconciliation,
+    source_data_coverage,
+    stale_cluster_sources,
+    unpriced_cluster_months,
+)
+from spendloom.queries.upkeep.lifecycle import expired_data_removal, line_table_export, source_data_removal
+from spendloom.queries.upkeep.lookups import approx_resource_counts, equipment_lookup, resource_type_lookup
+
+__all__ = [
+    "approx_resource_counts",
+    "cluster_text_validation",
+    "daily_cost_reconciliation",
+    "equipment_lookup",
+    "expired_data_removal",
+    "line_table_export",
+    "resource_type_lookup",
+    "source_data_coverage",
+    "source_data_removal",
+    "stale_cluster_sources",
+    "unpriced_cluster_months",
+]

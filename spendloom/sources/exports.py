@@ -18,8 +18,10 @@ _LOSSLESS_CSV = {
 
 
 def csv_export(name: str, partition_by: tuple[str, ...], **options: object) -> Table:
+    """A table of CSV files with headers, which read back without loss."""
     return Table(f"exports/{name}", partition_by, "csv", {**_LOSSLESS_CSV, **_TIMES, **options})
 
 
 def json_export(name: str, partition_by: tuple[str, ...], **options: object) -> Table:
+    """A table of files with one JSON object per line."""
     return Table(f"exports/{name}", partition_by, "json", {**_TIMES, **options})

@@ -111,4 +111,5 @@ TABLES = {
 
 
 def ddl(table: str) -> str:
+    """The table's schema as a DDL string."""
     return ", ".join(f"{column} {kind}" for column, kind in TABLES[table].items())

@@ -14,6 +14,7 @@ from spendloom.plans.reconciliation import reconcile_cloud_costs, reconcile_clus
 from spendloom.plans.report_types import REPORT_TYPES
 from spendloom.plans.reporting import ReportRequest, answer, answer_forecast, choose_table
 from spendloom.plans.shared import for_each
+from spendloom.plans.tags import list_tags
 from spendloom.queries.reports import report_request
 from tests.comparing import assert_rows, rows_of
 from tests.rows import AWS, CLUSTER, aws_line, day, gcp_line, org_row, pod_hour, source, tag_key, write_tables
@@ -89,6 +90,27 @@ def test_a_page_in_order_of_name_has_no_others(report):
     assert report("service rank_no", resolution="monthly", **page) == [("AmazonRDS", 2)]
 
 
+def test_the_total_of_a_page_covers_all_pages(report):
+    page = {"resolution": "monthly", "group_by": ["service"], "limit": 1, "offset": 1, "with_total": True}
+    assert report("service total_cost", **page) == [("AmazonRDS", 4), (None, 14)]
+
+
+def test_groups_can_be_ordered_by_their_change(report):
+    by_change = {"resolution": "monthly", "group_by": ["service"], "delta": "total_cost", "order_by": "delta"}
+    assert report("service delta_percent", descending=False, **by_change)[-1] == ("AmazonEC2", 100)
+    assert report("service delta_percent", limit=1, **by_change) == [("AmazonEC2", 100), ("Others", None)]
+
+
+def test_tags_are_listed_from_the_stored_catalogs_within_an_access_list(spark, folder, filled):
+    def listed(provider: str, **access: list[str]) -> list[tuple]:
+        keys = list_tags(Inputs(spark, folder), filled, provider, access=access)
+        return rows_of(keys.select("tag_key", "tag_values"))
+
+    assert listed("AWS") == listed("CloudOnCluster") == [("environment", ("prod",))]
+    assert listed("Cluster", namespace=["shop"]) == [("app", ("web",))]
+    assert listed("Cluster", namespace=["kube-dns"]) == []
+
+
 def test_filters_exclusions_and_access_lists_combine(report):
     rows = report(
         "service total_cost",

@@ -9,7 +9,7 @@ import pytest
 
 from spendloom import Scope
 from spendloom.plans import exports, retention, tables
-from spendloom.queries.metering import VENDOR
+from spendloom.queries.metering.vendor_spend import VENDOR
 from spendloom.queries.reference_sql import reference_sql
 from spendloom.queries.upkeep import approx_resource_counts
 from tests.comparing import assert_rows, data_files, rows_of, run_sql
