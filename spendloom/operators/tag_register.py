@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from spendloom.functions.frames import aggregate, extend, extend_once, project, union_all
 from spendloom.functions.labels import entry, label_set, parse_labels
-from spendloom.functions.sql import literal, one_of, switch, text
+from spendloom.functions.sql import bind, literal, one_of, switch, text
 
 ENABLED_KEY_LIMIT = 200
 _ENABLED_ON_SIGHT = ("AWS", "Azure")
@@ -51,9 +51,11 @@ class TagRegister:
             none = _parent_map({})
             parents = switch(provider, {kind: _parent_map(keys) for kind, keys in self._inline.items()}, none)
         parent = f"({parents})[tag.key]"
-        children = f"transform(reverse(map_entries({column})), tag -> {entry(parent, 'tag.value')})"
+        children = f"filter(map_entries({column}), tag -> {parent} IS NOT NULL)"
         others = f"filter(map_entries({column}), tag -> {parent} IS NULL)"
-        return _replace_once(frame, column, label_set(f"concat({children}, {others})")).drop("parents")
+        renamed = label_set(f"concat(transform(reverse(children), tag -> {entry(parent, 'tag.value')}), {others})")
+        mapped = bind(children, "children", f"IF(size(children) = 0, {column}, {renamed})")
+        return _replace_once(frame, column, mapped).drop("parents")
 
     @cached_property
     def _inline(self) -> dict[str, dict[str, str | None]] | None:

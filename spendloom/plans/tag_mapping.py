@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -21,14 +23,24 @@ from spendloom.sources.scope import EVERYTHING, Scope
 from spendloom.sources.scratch import materialize
 from spendloom.sources.warehouse import Table, Warehouse
 
-# The stored summaries that carry tags: their provider type, and their columns for the set and for its text.
+
+class _TagColumns(NamedTuple):
+    """Where a stored summary has its tags. `provider` is an expression."""
+
+    provider: str
+    tag_set: str = "tag_set"
+    text: str = "tags"
+    source: str = "source_id"
+
+
+_CLUSTER_LABELS = _TagColumns("'Cluster'", "label_set", "labels")
 _TAGGED_TABLES = {
-    tables.TAGGED_AMOUNTS: ("provider_type", "tag_set", "tags"),
-    tables.TAGGED_CLOUDS_ON_CLUSTER: ("provider_type", "tag_set", "tags"),
-    tables.CLUSTER_USAGE: ("'Cluster'", "label_set", "labels"),
-    tables.CLUSTER_LABEL_COSTS: ("'Cluster'", "label_set", "labels"),
-    tables.AWS_CATEGORIES: ("'AWS'", "tag_set", "tags"),
-    **{table: (literal(cloud), "tag_set", "tags") for cloud, table in tables.CLOUD_SUMMARIES.items()},
+    **{table: _TagColumns(literal(cloud)) for cloud, table in tables.CLOUD_SUMMARIES.items()},
+    tables.AWS_CATEGORIES: _TagColumns("'AWS'"),
+    tables.TAGGED_AMOUNTS: _TagColumns("provider_type"),
+    tables.TAGGED_CLOUDS_ON_CLUSTER: _TagColumns("provider_type", source="cloud_source_id"),
+    tables.CLUSTER_USAGE: _CLUSTER_LABELS,
+    tables.CLUSTER_LABEL_COSTS: _CLUSTER_LABELS,
 }
 
 
@@ -64,31 +76,31 @@ def refresh_tagged_amounts(inputs: Inputs, warehouse: Warehouse, scope: Scope =
     warehouse.replace(tables.TAGGED_AMOUNTS, amounts, scope.covers())
 
 
+def _rename_in(warehouse: Warehouse, register: TagRegister, scope: Scope, table: Table) -> None:
+    provider, tag_set, text, source = _TAGGED_TABLES[table]
+    was_renamed = "is_renamed IS TRUE" if "is_renamed" in warehouse.schema(table).names else "false"
+    is_due = f"({scope.covers(source)} AND NOT {was_renamed})"
+
+    def rename(rows: DataFrame) -> DataFrame:
+        mapped = register.with_parent_keys(rows.where(is_due), tag_set, provider)
+        spelled = extend(mapped, new_text=label_text(tag_set))
+        marked = extend(spelled, is_renamed=f"new_text <> {text}", **{text: "new_text"}).drop("new_text")
+        return union_all([rows.where(f"NOT {is_due}"), marked])
+
+    due = warehouse.read(table, is_due)
+    keys = label_rows(due, tag_set, *table.partition_by, f"{provider} AS key_provider")
+    children = project(register.enabled.where("parent_key IS NOT NULL"), "tag_key", key_provider="provider_type")
+    partitions = aggregate(keys.join(children, ["key_provider", "tag_key"], "semi"), table.partition_by)
+    warehouse.update(table, rename, materialize(partitions, "partitions"))
+
+
 def apply_tag_mapping(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
     """Rename child keys to their parents in the scope's rows of every stored summary that carries tags.
 
     Only rows with a child key change, and only their partitions are written. A renamed row is marked in
     `is_renamed` and left alone from then on, so a rerun does not follow a chain of parents.
     """
-    register = TagRegister(inputs["tag_keys"])
-    children = register.enabled.where("parent_key IS NOT NULL")
-
-    def rename_in(table: Table) -> None:
-        provider, labels, text = _TAGGED_TABLES[table]
-
-        def rename(rows: DataFrame) -> DataFrame:
-            renamed = register.with_parent_keys(rows, labels, provider)
-            return extend(renamed, is_renamed="true", **{text: label_text(labels)})
-
-        source = "cloud_source_id" if table is tables.TAGGED_CLOUDS_ON_CLUSTER else "source_id"
-        rows = warehouse.read(table, scope.covers(source))
-        identifying = {*table.partition_by, source, "provider_type", "usage_date", text, "is_renamed"}
-        keys = [name for name in rows.columns if name in identifying]
-        fresh = rows.where("is_renamed IS NULL") if "is_renamed" in keys else rows
-        entries = extend(label_rows(fresh, labels, *keys), provider_type=provider)
-        with_children = aggregate(entries.join(children, ["provider_type", "tag_key"], "semi"), keys)
-        warehouse.update(table, rename, materialize(with_children))
-
+    rename_in = partial(_rename_in, warehouse, TagRegister(inputs["tag_keys"]), scope)
     for_each(inputs.spark, rename_in, filter(warehouse.exists, _TAGGED_TABLES))
 
 

@@ -3,7 +3,8 @@ WITH layers AS (
     SELECT DISTINCT p.source_id, p.usage_date, coalesce(p.namespace, '') AS project, p.node, p.pod_labels,
         unnest([n.json, s.json, p.pod_labels]) AS json, unnest([1, 2, 3]) AS layer
     FROM pod_lines p
-    LEFT JOIN day_labels n ON (n.source_id, n.usage_date, n.kind, n.entity) = (p.source_id, p.usage_date, 'node', p.node)
+    LEFT JOIN day_labels n
+        ON (n.source_id, n.usage_date, n.kind, n.entity) = (p.source_id, p.usage_date, 'node', p.node)
     LEFT JOIN day_labels s
         ON (s.source_id, s.usage_date, s.kind, s.entity) = (p.source_id, p.usage_date, 'namespace', p.namespace)
 ), entries AS (

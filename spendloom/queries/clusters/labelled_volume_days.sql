@@ -9,11 +9,13 @@ WITH placed AS MATERIALIZED (
     SELECT placed_id, unnest([n.json, s.json, persistentvolume_labels, persistentvolumeclaim_labels]) AS json,
         unnest([1, 2, 3, 4]) AS layer
     FROM placed p
-    LEFT JOIN day_labels n ON (n.source_id, n.usage_date, n.kind, n.entity) = (p.source_id, p.usage_date, 'node', p.node)
+    LEFT JOIN day_labels n
+        ON (n.source_id, n.usage_date, n.kind, n.entity) = (p.source_id, p.usage_date, 'node', p.node)
     LEFT JOIN day_labels s
         ON (s.source_id, s.usage_date, s.kind, s.entity) = (p.source_id, p.usage_date, 'namespace', p.namespace)
 ), entries AS (
-    SELECT placed_id, key, arg_max(value, layer) AS value FROM layers JOIN cluster_label_entries USING (json) GROUP BY ALL
+    SELECT placed_id, key, arg_max(value, layer) AS value FROM layers JOIN cluster_label_entries USING (json)
+    GROUP BY ALL
 ), merged AS (
     SELECT placed_id, list({'key': key, 'value': value} ORDER BY key) AS entry_list,
         string_agg(key || '=' || value, '|' ORDER BY key) AS entry_text

@@ -4,7 +4,8 @@ WITH required (provider_type, missing_column) AS (
         'lineitem_unblendedcost', 'lineitem_blendedcost', 'lineitem_currencycode'])
     UNION ALL SELECT 'Azure', unnest(['date', 'subscriptionid', 'metercategory', 'unitofmeasure', 'quantity',
         'costinbillingcurrency', 'tags', 'resourceid', 'billingcurrencycode', 'resourcegroup'])
-    UNION ALL SELECT 'GCP', unnest(['usage_start_time', 'invoice_month', 'billing_account_id', 'project_id', 'service_id',
+    UNION ALL SELECT 'GCP',
+        unnest(['usage_start_time', 'invoice_month', 'billing_account_id', 'project_id', 'service_id',
         'sku_id', 'cost_type', 'cost', 'currency', 'credits', 'usage_amount_in_pricing_units'])
 )
 SELECT file_id, missing_column, source_id, provider_type

@@ -8,7 +8,8 @@ SELECT source_id, usage_date, nullif(lineitem_usageaccountid, '') AS account_id,
     nullif(lineitem_resourceid, '') AS resource_id, nullif(lineitem_lineitemtype, '') AS line_type,
     count(*) AS line_count, coalesce(sum(lineitem_usageamount), 0) AS usage_amount,
     coalesce(sum(CASE WHEN licensed AND vcpus IS NOT NULL
-        THEN lineitem_usageamount * vcpus * CASE WHEN vcpus <= 8 THEN 0.0144 WHEN vcpus <= 127 THEN 0.0108 ELSE 0.0096 END
+        THEN lineitem_usageamount * vcpus * CASE WHEN vcpus <= 8 THEN 0.0144 WHEN vcpus <= 127 THEN 0.0108
+            ELSE 0.0096 END
         ELSE lineitem_unblendedcost END), 0) AS vendor_cost,
     CASE WHEN last_day(usage_date) + 15 <= '2024-03-14' THEN last_day(usage_date) + 15 END AS finalized_on
 FROM lines

@@ -25,7 +25,11 @@ WITH own_charges AS (
     FROM weights WHERE weight > 0
 ), parts AS (
     SELECT * FROM own
-    UNION ALL BY NAME SELECT * FROM rest LEFT JOIN portions USING (source_id, usage_date, namespace, node)
+    UNION ALL BY NAME
+    SELECT r.*, p.labels, p.portion
+    FROM rest r
+    LEFT JOIN portions p ON p.source_id = r.source_id AND p.usage_date = r.usage_date AND p.node = r.node
+        AND p.namespace IS NOT DISTINCT FROM r.namespace
 ), labelled AS (
     SELECT source_id, usage_date, namespace, node, coalesce(labels, '') AS labels,
         coalesce(sum(raw_cost * coalesce(portion, 1)), 0) AS raw_cost,

@@ -1,5 +1,6 @@
 WITH lists AS (
-    SELECT source_id, generate_subscripts(price_lists, 1) AS place, unnest(price_lists, max_depth := 2) FROM cost_sources
+    SELECT source_id, generate_subscripts(price_lists, 1) AS place, unnest(price_lists, max_depth := 2)
+    FROM cost_sources
 ), winners AS (
     SELECT * FROM lists
     JOIN (VALUES (DATE '2024-01-01'), (DATE '2024-02-01'), (DATE '2024-03-01')) months (usage_month)

@@ -8,7 +8,8 @@ WITH nodes AS (
     SELECT source_id, usage_date, date_trunc('month', usage_date)::DATE AS usage_month, node, coalesce(most, 1) AS m,
         nullif(trim(regexp_replace(label['nvidia_com_gpu_product'], '[^A-Za-z0-9]+', ' ', 'g')), '') AS model,
         hours * try_cast(label['nvidia_com_gpu_count'] AS INTEGER)
-            * if(lower(trim(label['nvidia_com_mig_strategy'])) = 'single', 1, m) - coalesce(used_hours, 0) AS idle_slice_hours
+            * if(lower(trim(label['nvidia_com_mig_strategy'])) = 'single', 1, m) - coalesce(used_hours,
+                0) AS idle_slice_hours
     FROM nodes LEFT JOIN used USING (source_id, usage_date, node)
     WHERE label['nvidia_com_gpu_present'] = 'True' AND regexp_full_match(label['nvidia_com_gpu_count'], '\d+')
 )

@@ -15,7 +15,8 @@ WITH priced AS (
 ), charges AS (
     SELECT * EXCLUDE (price, share), price * share AS cost FROM priced
     UNION ALL
-    SELECT source_id, usage_date, u.namespace, node, cost_type, metric, tag_key, tag_value, max(price) * (1 - sum(share))
+    SELECT source_id, usage_date, u.namespace, node, cost_type, metric, tag_key, tag_value,
+        max(price) * (1 - sum(share))
     FROM priced JOIN cluster_unallocated_capacity u USING (source_id, usage_date, node)
     GROUP BY ALL
 )

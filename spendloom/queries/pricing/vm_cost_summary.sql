@@ -1,5 +1,6 @@
 WITH shares AS (
-    SELECT source_id, usage_date, usage_month, namespace, map_from_entries(label_list)['vm_kubevirt_io_name'] AS vm_name,
+    SELECT source_id, usage_date, usage_month, namespace,
+        map_from_entries(label_list)['vm_kubevirt_io_name'] AS vm_name,
         if(distribution = 'memory', memory_effective_hours, cpu_effective_hours) AS weight,
         weight / nullif(sum(weight) OVER (PARTITION BY source_id, usage_date, namespace), 0) AS share
     FROM labelled_pod_days LEFT JOIN cost_sources USING (source_id)
@@ -9,7 +10,8 @@ WITH shares AS (
     SELECT source_id, usage_month, namespace, vm_name, 'overhead', share * distributed_cost
     FROM shares JOIN platform_worker_distribution USING (source_id, usage_date, namespace)
     UNION ALL
-    SELECT source_id, usage_month, namespace, map_from_entries(label_list)['vm_kubevirt_io_name'], 'usage', measure * rate
+    SELECT source_id, usage_month, namespace, map_from_entries(label_list)['vm_kubevirt_io_name'], 'usage',
+        measure * rate
     FROM metered_quantities JOIN effective_rates USING (source_id, usage_month, metric)
     WHERE rate_kind = 'plain' AND metric NOT LIKE 'storage%'
     UNION ALL

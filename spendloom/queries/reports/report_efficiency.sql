@@ -15,6 +15,7 @@ WITH used AS (
     FROM used LEFT JOIN effective_rates USING (source_id, usage_month)
     GROUP BY ALL
 )
-SELECT *, if(request_hours = 0, 0, floor(100 * usage_hours / request_hours + 0.5 + 1e-10))::BIGINT AS efficiency_percent,
+SELECT *, if(request_hours = 0, 0,
+    floor(100 * usage_hours / request_hours + 0.5 + 1e-10))::BIGINT AS efficiency_percent,
     if(request_hours = 0, 0, greatest(cost * (1 - usage_hours / request_hours), 0)) AS wasted_cost
 FROM priced

@@ -1,5 +1,6 @@
 WITH by_service AS (
-    SELECT invoice_month, account_id, coalesce(project_id, 'No-project') AS project, coalesce(service, 'No-service') AS name,
+    SELECT invoice_month, account_id, coalesce(project_id, 'No-project') AS project,
+        coalesce(service, 'No-service') AS name,
         sum((cost * (1 + markup) + credit) / per_dollar) AS total
     FROM billed_lines WHERE provider_type = 'GCP' GROUP BY ALL
 ), by_project AS (

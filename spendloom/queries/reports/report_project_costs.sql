@@ -4,7 +4,8 @@ WITH amounts AS (
     UNION ALL BY NAME SELECT * FROM unattributed_cost_distribution
     UNION ALL BY NAME SELECT * FROM gpu_cost_distribution
 ), converted AS (
-    SELECT *, if(exchange_rate > 0, exchange_rate, 1) AS per_dollar FROM amounts LEFT JOIN cost_sources USING (source_id)
+    SELECT *, if(exchange_rate > 0, exchange_rate, 1) AS per_dollar FROM amounts LEFT JOIN cost_sources
+        USING (source_id)
 )
 SELECT date_trunc('month', usage_date)::DATE AS usage_month, namespace,
     CASE WHEN regexp_matches(namespace, '^(platform$|platform-|kube-)') THEN 'default'

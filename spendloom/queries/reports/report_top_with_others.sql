@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT provider_type, usage_date, coalesce(service, 'No-service') AS name, sum(cost * (1 + markup) / per_dollar) AS total
+    SELECT provider_type, usage_date, coalesce(service, 'No-service') AS name,
+        sum(cost * (1 + markup) / per_dollar) AS total
     FROM billed_lines GROUP BY ALL
 ), ranks AS (
     SELECT provider_type, name, count(*) OVER (PARTITION BY provider_type) AS services,

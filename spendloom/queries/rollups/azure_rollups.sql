@@ -4,7 +4,8 @@ WITH members AS (
         || if(contains(service, 'Storage') AND unit = 'GB-Mo', ['storage'], [])
         || if(service IN ('Virtual Network', 'VPN', 'DNS', 'Traffic Manager', 'ExpressRoute', 'Load Balancer',
             'Application Gateway'), ['network'], [])
-        || if(service IN ('Cosmos DB', 'Cache for Redis') OR service ILIKE '%database%', ['database'], [])) AS rollup_name
+        || if(service IN ('Cosmos DB', 'Cache for Redis') OR service ILIKE '%database%', ['database'],
+            [])) AS rollup_name
     FROM azure_daily_summary
 )
 SELECT rollup_name, source_id, usage_date, if(rollup_name <> 'cost', account_id, NULL) AS account_id,

@@ -5,7 +5,8 @@ WITH members AS (
             OR contains(service, 'Storage') OR service IN ('Filestore', 'Data Transfer')), ['storage'], [])
         || if(contains(service, 'Database') OR service IN ('AmazonRDS', 'AmazonDynamoDB', 'AmazonElastiCache',
             'AmazonNeptune', 'AmazonRedshift', 'AmazonDocumentDB', 'Cosmos DB', 'Cache for Redis'), ['database'], [])
-        || if(service IN ('AmazonVPC', 'AmazonCloudFront', 'AmazonRoute53', 'AmazonAPIGateway', 'Virtual Network', 'VPN',
+        || if(service IN ('AmazonVPC', 'AmazonCloudFront', 'AmazonRoute53', 'AmazonAPIGateway', 'Virtual Network',
+            'VPN',
             'DNS', 'Traffic Manager', 'ExpressRoute', 'Load Balancer', 'Application Gateway'), ['network'], []))
         AS rollup_name
     FROM all_clouds_on_cluster_summary

@@ -7,11 +7,13 @@ WITH members AS (
         cpu_usage_hours, cpu_request_hours, memory_usage_hours, memory_request_hours
     FROM cluster_pod_daily_summary
     UNION ALL BY NAME
-    SELECT unnest(['network', 'network_by_project', 'network_by_node']) AS rollup_name, source_id, usage_date, namespace,
+    SELECT unnest(['network', 'network_by_project', 'network_by_node']) AS rollup_name, source_id, usage_date,
+        namespace,
         node, data_in_gb, data_out_gb
     FROM cluster_infrastructure_costs WHERE namespace = 'Network unattributed'
     UNION ALL BY NAME
-    SELECT unnest(['volume', 'volume_by_project']) AS rollup_name, source_id, usage_date, namespace, claim, storageclass,
+    SELECT unnest(['volume', 'volume_by_project']) AS rollup_name, source_id, usage_date, namespace, claim,
+        storageclass,
         usage_gib_months, request_gib_months
     FROM cluster_storage_daily_summary WHERE claim IS NOT NULL
 )

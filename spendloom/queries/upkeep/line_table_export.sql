@@ -1,5 +1,6 @@
 WITH lines (table_name, source_id, moment, amount, labels) AS (
-    SELECT 'aws_line_items', source_id, lineitem_usagestartdate, lineitem_unblendedcost, resourcetags FROM aws_line_items
+    SELECT 'aws_line_items', source_id, lineitem_usagestartdate, lineitem_unblendedcost, resourcetags
+    FROM aws_line_items
     UNION ALL SELECT 'pod_usage', source_id, interval_start, pod_usage_cpu_core_seconds, pod_labels FROM pod_usage
     UNION ALL SELECT 'storage_usage', source_id, interval_start, persistentvolumeclaim_usage_byte_seconds,
         persistentvolumeclaim_labels FROM storage_usage

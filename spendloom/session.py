@@ -18,7 +18,7 @@ _SETTINGS = {
     # Split a hot join key even where the aggregate after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Daily tables shrink a hundredfold on disk, so a broadcast should mostly rest on a size measured at run time.
-    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # Cut a ranking within each task even for a page far down the list.
     "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
