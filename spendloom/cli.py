@@ -39,7 +39,7 @@ from spendloom.sources.report_folder import read_report_folder
 from spendloom.sources.schemas import TABLES
 from spendloom.sources.scope import EVERYTHING, Scope
 from spendloom.sources.scratch import scratch_space
-from spendloom.sources.warehouse import Warehouse
+from spendloom.sources.warehouse import MissingTableError, Warehouse
 from spendloom.streaming import cluster_reports, running_totals
 from spendloom.streaming.micro_batches import Pace
 
@@ -87,9 +87,9 @@ JOBS: dict[str, Callable[..., object]] = {
     "store-copies": retention.store_copies,
     "remove-expired": retention.remove_expired,
     "remove-sources": retention.remove_sources,
-    "follow-aws-lines": running_totals.AWS_DAILY_LINES.start,
-    "follow-pod-usage": running_totals.PROJECT_DAILY_USAGE.start,
-    "follow-gcp-invoices": running_totals.INVOICE_CROSSOVER.start,
+    "follow-aws-lines": running_totals.follow_aws_lines,
+    "follow-pod-usage": running_totals.follow_pod_usage,
+    "follow-gcp-invoices": running_totals.follow_gcp_invoices,
     "follow-cluster-reports": cluster_reports.follow_cluster_reports,
 }
 
@@ -213,9 +213,12 @@ def _run_job(options: argparse.Namespace, arguments: dict[str, object], inputs:
 
 def _answer(options: argparse.Namespace, request: reporting.ReportRequest, inputs: Inputs) -> DataFrame:
     warehouse, sources = Warehouse(inputs.spark, options.warehouse), inputs["cost_sources"]
-    if options.forecast:
-        return reporting.answer_forecast(request, warehouse, sources, request.period.end + timedelta(days=1))
-    return reporting.answer(request, warehouse, sources)
+    try:
+        if options.forecast:
+            return reporting.answer_forecast(request, warehouse, sources, request.period.end + timedelta(days=1))
+        return reporting.answer(request, warehouse, sources)
+    except (ValueError, MissingTableError) as error:
+        raise SystemExit(f"spendloom: {error}") from error
 
 
 def _deliver(result: object, output: str | None) -> None:

@@ -15,7 +15,7 @@ from spendloom.plans.shared import for_each
 from spendloom.sources.inputs import Inputs
 from spendloom.sources.schemas import TIME_COLUMNS
 from spendloom.sources.scratch import materialize
-from spendloom.sources.warehouse import Table, Warehouse
+from spendloom.sources.warehouse import MissingTableError, Table, Warehouse
 
 MONTHS_TO_KEEP = 4
 
@@ -85,7 +85,7 @@ def _remove(
 ) -> DataFrame:
     """Delete the rows that meet their table's condition, and count the stored rows before and afterwards."""
     if not conditions:
-        raise LookupError(f"no job has written a table below {warehouse.root} yet")
+        raise MissingTableError(f"no job has written a table below {warehouse.root} yet")
 
     def census(count: str) -> DataFrame:
         def rows(table: Table) -> DataFrame:

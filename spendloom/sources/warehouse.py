@@ -31,6 +31,10 @@ Change = Callable[[DataFrame], DataFrame]
 Selection = str | DataFrame
 
 
+class MissingTableError(LookupError):
+    """A table is read before any job has written it."""
+
+
 class Shuffle(Enum):
     """How rows are brought together before they are written."""
 
@@ -73,7 +77,7 @@ class Warehouse:
 
     def schema(self, table: Table) -> StructType:
         if not self.exists(table):
-            raise LookupError(f"no job has written table {table.name} below {self.root} yet")
+            raise MissingTableError(f"no job has written table {table.name} below {self.root} yet")
         return StructType.fromJson(json.loads(files.read_text(self.spark, self._schema_file(table))))
 
     def read(self, table: Table, where: Selection | None = None) -> DataFrame:

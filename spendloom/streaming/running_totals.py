@@ -143,3 +143,18 @@ def _combine_invoices(partials: DataFrame) -> DataFrame:
 INVOICE_CROSSOVER = RunningTotal(
     "gcp_line_items", tables.LIVE_INVOICE_CROSSOVER, _INVOICE, _select_invoices, _reduce_invoices, _combine_invoices
 )
+
+
+def follow_aws_lines(inputs: Inputs, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep the daily AWS lines per resource current while hourly lines arrive."""
+    return AWS_DAILY_LINES.start(inputs, warehouse, pace)
+
+
+def follow_pod_usage(inputs: Inputs, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep the daily usage per project and node current while pod readings arrive."""
+    return PROJECT_DAILY_USAGE.start(inputs, warehouse, pace)
+
+
+def follow_gcp_invoices(inputs: Inputs, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Track the days that each GCP invoice reaches, and its cost outside its month, while lines arrive."""
+    return INVOICE_CROSSOVER.start(inputs, warehouse, pace)

@@ -217,6 +217,11 @@ def test_the_command_line_writes_a_report(spark, folder, filled, tmp_path):
     )
 
 
+def test_the_command_line_names_an_unknown_field(spark, folder, filled):
+    with pytest.raises(SystemExit, match="colour"):
+        main(["report", "AWS", "costs", "--data", folder, "--warehouse", filled.root, "--group-by", "colour"], spark)
+
+
 @pytest.mark.parametrize("job", ["cloud-summary", "remove-sources --source 1", "nodes --strict", "daily --source 1"])
 def test_the_command_line_refuses_missing_and_ignored_options(job, tmp_path):
     with pytest.raises(SystemExit):
