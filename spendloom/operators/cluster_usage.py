@@ -103,6 +103,11 @@ def labels_of(labels: DataFrame, kind: str, name: str = "label_set") -> DataFram
     return project(labels.where(f"kind = {literal(kind)}"), *CLUSTER_DAY, **{kind: "entity", name: "label_set"})
 
 
+def only_enabled(rows: DataFrame, register: TagRegister) -> DataFrame:
+    """Reduce `label_set` to the enabled keys and the one that names a virtual machine."""
+    return register.keep_enabled(rows, "label_set", provider="'Cluster'", also=(VM_LABEL,))
+
+
 def with_inherited_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add node_labels and namespace_labels, the `day_labels` of the row's node and namespace."""
     on_node = rows.join(labels_of(labels, "node", "node_labels"), NODE_DAY, "left")
@@ -113,7 +118,7 @@ def with_label_set(rows: DataFrame, register: TagRegister, own: Sequence[str]) -
     """Merge into one `label_set` the enabled labels of the node, the namespace and the `own` JSON columns."""
     layers = ["node_labels", "namespace_labels"]
     merged = extend(rows, label_set=merge_labels(*layers, *map(parse_labels, own))).drop(*layers, *own)
-    return register.keep_enabled(merged, "label_set", provider="'Cluster'", also=(VM_LABEL,))
+    return only_enabled(merged, register)
 
 
 def with_label_text(rows: DataFrame) -> DataFrame:
@@ -184,6 +189,15 @@ def node_days(pod_usage: DataFrame) -> DataFrame:
     )
 
 
+def with_hours_of(nodes: DataFrame, pods: DataFrame) -> DataFrame:
+    """`node_days` with the pod hours taken from `pod_days` that are at hand.
+
+    The scan for capacity then skips the usage columns, which hardly compress and are most of the table's bytes.
+    """
+    used = aggregate(pods.where("node IS NOT NULL"), NODE_DAY, **sums(*POD_HOURS))
+    return nodes.drop(*POD_HOURS).join(used, NODE_DAY)
+
+
 def cluster_capacity(nodes: DataFrame) -> DataFrame:
     """Each cluster's daily capacity, from its `node_days`."""
     return aggregate(nodes, CLUSTER_DAY, **{f"cluster_{name}": f"sum({name})" for name in CAPACITY_HOURS})

@@ -88,15 +88,27 @@ def owned_candidates(candidates: DataFrame, owners: DataFrame) -> DataFrame:
     return join_null_safe(machines, others, ACCOUNT)
 
 
-def aws_hours(aws_line_items: DataFrame) -> DataFrame:
-    """One metering record per tagged instance hour, with the subscription attributes that its tags state."""
+def _subscription_attributes() -> dict[str, str]:
+    """What a machine's tags say about its subscription."""
 
     def product(name: str) -> str:
         return f"IF({_tag()} = '7', '{PRODUCT_IDS[name][0]}', '{PRODUCT_IDS[name][1]}')"
 
-    sap = f"IF(os_role = 'SAP', {product('SAP')}, NULL)"
+    role = lookup(_tag("_variant"), ROLES, "Server")
+    sap = f"IF({role} = 'SAP', {product('SAP')}, NULL)"
     addon = f"IF({_tag('_addon')} = 'els', '{EXTENDED_LIFE_PRODUCT_ID}', NULL)"
     bundle = f"concat_ws('-', {sap}, {product('base')}, {addon})"
+    return {
+        "os_role": role,
+        "usage_kind": lookup(_tag("_usage"), USAGE_KINDS, "Production"),
+        "sla": lookup(_tag("_sla"), SERVICE_LEVELS, "Premium"),
+        "converted": f"{_tag('_conversion')} <=> 'true'",
+        "product_ids": f"IF({role} = 'Compute Node', {product('Compute Node')}, {bundle})",
+    }
+
+
+def aws_hours(aws_line_items: DataFrame) -> DataFrame:
+    """One metering record per tagged instance hour, with the subscription attributes that its tags state."""
     usage = aws_line_items.where(f"{one_of('lineitem_lineitemtype', _USAGE_LINE_TYPES)} AND product_vcpu <> ''")
     return project(
         _tagged(_aws_machines(usage)),
@@ -106,11 +118,7 @@ def aws_hours(aws_line_items: DataFrame) -> DataFrame:
         "usage_time AS start_time",
         "end_time",
         "vcpu",
-        os_role=lookup(_tag("_variant"), ROLES, "Server"),
-        usage_kind=lookup(_tag("_usage"), USAGE_KINDS, "Production"),
-        sla=lookup(_tag("_sla"), SERVICE_LEVELS, "Premium"),
-        converted=f"{_tag('_conversion')} <=> 'true'",
-        product_ids=f"IF(os_role = 'Compute Node', {product('Compute Node')}, {bundle})",
+        **_subscription_attributes(),
         usage_month="usage_month",
         run_date=utc_day("landed_at"),
     )
@@ -142,14 +150,19 @@ def run_results(marked: DataFrame) -> DataFrame:
 
 
 def azure_hours(azure_line_items: DataFrame) -> DataFrame:
-    """One event per hour of each tagged machine's day. Azure bills by the day, sometimes in several lines."""
+    """One event per hour of each tagged machine's day.
+
+    Azure bills by the day, sometimes in several lines. The line that landed last gives the subscription attributes.
+    """
     lines = _with_vcpus(_tagged(_azure_machines(azure_line_items.where("quantity > 0"))))
-    name = "coalesce(details['vmname'], substring_index(resource_id, '/', -1))"
-    instance = f"concat_ws(':', coalesce(account_id, ''), coalesce(resource_group, ''), {name}) AS instance_key"
+    machine = "coalesce(details['vmname'], substring_index(resource_id, '/', -1))"
+    instance = f"concat_ws(':', coalesce(account_id, ''), coalesce(resource_group, ''), {machine}) AS instance_key"
+    attributes = _subscription_attributes()
     days = aggregate(
-        lines,
+        extend(lines, **attributes),
         ["source_id", instance, "usage_month", "usage_date"],
         hours="int(sum(ceil(quantity)))",
+        **{name: f"max(struct(landed_at, {', '.join(attributes)})).{name}" for name in attributes},
         vcpu=f"""max({whole_number("details['vcpus']")})""",
     )
     # Expanding in blocks keeps every array short, even if one machine has a large part of all lines.
@@ -161,6 +174,7 @@ def azure_hours(azure_line_items: DataFrame) -> DataFrame:
         "instance_key",
         "usage_date",
         "hour_no",
+        *attributes,
         event_start=utc_hour("usage_date", "hour_no"),
         event_end=utc_hour("usage_date", "hour_no + 1"),
         vcpu="vcpu",

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from spendloom.functions.frames import aggregate, extend, extend_once, project, union_all
-from spendloom.functions.sql import literal
+from spendloom.functions.sql import literal, stack
 
 # The columns that are checked, by their greatest length in characters.
 _COLUMNS_BY_LIMIT = {
@@ -63,15 +63,15 @@ def text_issues(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def cells(table: str, rows: DataFrame) -> DataFrame:
         columns = _checked_columns(rows)
-        stacked = ", ".join(f"'{column}', {LENGTH_LIMITS[column]}, {column}" for column in columns)
-        return project(
-            rows, f"stack({len(columns)}, {stacked}) AS (column_name, max_length, raw_value)", table_name=literal(table)
-        )
+        combinations = aggregate(rows, columns, row_count="count(*)")
+        each = ((literal(column), LENGTH_LIMITS[column], column) for column in columns)
+        stacked = stack(each, "column_name, max_length, raw_value")
+        return project(combinations, "row_count", stacked, table_name=literal(table))
 
     values = aggregate(
         union_all(cells(table, rows) for table, rows in tables.items()).where("raw_value IS NOT NULL"),
         ["table_name", "column_name", "max_length", "raw_value"],
-        row_count="count(*)",
+        row_count="sum(row_count)",
     )
     examined = extend_once(
         values,

@@ -76,6 +76,11 @@ class ClusterDays(Plan):
     def labels(self) -> DataFrame:
         return cluster_usage.day_labels(self.inputs["cluster_labels"])
 
+    @once
+    def enabled_labels(self) -> DataFrame:
+        """What pods and volumes can inherit. Most labels of a node are not enabled, and need not be joined."""
+        return cluster_usage.only_enabled(self.labels, self.register)
+
     @stored_for_reuse
     def gpus(self) -> DataFrame:
         return gpu_days(self.inputs["gpu_usage"])
@@ -93,8 +98,10 @@ class ClusterDays(Plan):
     @stored
     def nodes(self) -> DataFrame:
         """Each node's day: its capacity, what its pods use of it, and how and where the rest is booked."""
-        days = cluster_usage.with_idle_project(cluster_usage.node_days(self.inputs["pod_usage"]), self.node_roles)
-        return with_terms(days, self.inputs["cost_sources"], "by_memory")
+        roles, days = self.node_roles, cluster_usage.node_days(self.inputs["pod_usage"])
+        if self.reuses("detailed_pods"):
+            days = cluster_usage.with_hours_of(days, self.detailed_pods)
+        return with_terms(cluster_usage.with_idle_project(days, roles), self.inputs["cost_sources"], "by_memory")
 
     @stored_for_reuse
     def occupancy(self) -> DataFrame:
@@ -107,12 +114,12 @@ class ClusterDays(Plan):
     @stored_for_reuse
     def labelled_pods(self) -> DataFrame:
         """Pod hours with their `label_set`. Rows are not merged per set, which sums and listings do not need."""
-        inheriting = with_inherited_labels(*self.gather("scheduled_pods", "labels"))
+        inheriting = with_inherited_labels(*self.gather("scheduled_pods", "enabled_labels"))
         return with_label_set(inheriting, self.register, POD_LABELS)
 
     @stored_for_reuse
     def labelled_mounts(self) -> DataFrame:
-        inheriting = with_inherited_labels(*self.gather("mounts", "labels"))
+        inheriting = with_inherited_labels(*self.gather("mounts", "enabled_labels"))
         return with_label_set(inheriting, self.register, VOLUME_LABELS)
 
     @property
@@ -137,7 +144,7 @@ class ClusterDays(Plan):
     @property
     def label_values(self) -> DataFrame:
         """The rows of the catalog of pod and volume labels."""
-        return tag_catalog.cluster_values(*self.gather("scheduled_pods", "mounts", "labels"), self.register)
+        return tag_catalog.cluster_values(*self.gather("scheduled_pods", "mounts", "enabled_labels"), self.register)
 
 
 def _node_evidence(inputs: Inputs) -> DataFrame:

@@ -20,7 +20,9 @@ def cluster_file_classification(spark: SparkSession, data_dir: str) -> DataFrame
 def report_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The required columns that each cloud bill file lacks, in whatever dialect its header is written."""
     described = deliveries.describe_cloud_files(Inputs(spark, data_dir)["report_files"])
-    return described.selectExpr("file_id", "explode(missing_columns) AS missing_column", "source_id", "provider_type")
+    # A plain explode makes the optimizer infer filters that would check each header three times.
+    each = "explode_outer(missing_columns) AS missing_column"
+    return described.selectExpr("file_id", each, "source_id", "provider_type").where("missing_column IS NOT NULL")
 
 
 def cloud_manifest_replacement(spark: SparkSession, data_dir: str) -> DataFrame:

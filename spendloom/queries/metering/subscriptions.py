@@ -24,7 +24,8 @@ def azure_metered_hourly_events(spark: SparkSession, data_dir: str) -> DataFrame
     """Send an event for each hour of a tagged Azure machine; returns the events as they read back."""
     inputs, warehouse = scratch_run(spark, data_dir)
     metering.send_azure_events(inputs, warehouse)
-    return warehouse.read(metering.AZURE_EVENTS).drop("usage_month")
+    events = warehouse.read(metering.AZURE_EVENTS)
+    return events.select("source_id", "instance_key", "usage_date", "hour_no", "event_start", "event_end", "vcpu")
 
 
 def metering_incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendloom.functions.frames import project, union_all
 from spendloom.sources.csv_parts import cut_into_parts
 from spendloom.sources.schemas import TABLES
+from spendloom.sources.scratch import materialize
 
 _FROM_PATH = ("source_id", "provider_type", "manifest_id", "billing_month", "report_day", "report_hours")
 _FILE = "struct(_metadata.file_path AS path, _metadata.file_name AS name, _metadata.file_modification_time AS changed)"
@@ -23,7 +24,8 @@ def read_report_folder(
     What is known about a delivery is in folder names of the form `name=value`, in any order: source_id,
     provider_type, manifest_id, billing_month, created (seconds since 1970), and for clusters report_day and
     report_hours. A file with more than `large_bytes` of text becomes several rows, each with the header.
-    The ids of such parts depend on both sizes, so keep these the same for one warehouse.
+    The ids of such parts depend on both sizes, so keep these the same for one warehouse. Large files are cut on
+    every call, so name the deepest folder that holds the new deliveries.
     """
 
     def read(condition: str, **options: object) -> DataFrame:
@@ -43,5 +45,5 @@ def read_report_folder(
         "content": "content",
         "landed_at": "file.changed",
     }
-    files = union_all([whole, cut_into_parts(lines, records_per_part)])
+    files = union_all([whole, materialize(cut_into_parts(lines, records_per_part), "csv-parts")])
     return project(files, **{name: columns[name] for name in TABLES["report_files"]})

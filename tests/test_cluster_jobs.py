@@ -69,6 +69,21 @@ def test_attribution_replaces_only_the_days_asked_for(inputs_of, warehouse):
     assert_rows(totals.selectExpr("day(usage_date)", "cost"), [(1, 8.0), (2, 16.0)])
 
 
+def test_one_cluster_is_replaced_without_the_other_on_the_same_machine(inputs_of, warehouse):
+    def store(cost: float, cluster_ids: list[int] | None) -> None:
+        both = [pod_hour(), pod_hour(source_id=OTHER_CLUSTER)]
+        inputs = inputs_of(pod_usage=both, aws_line_items=[machine(cost=cost)])
+        plan = attribution.Attribution(inputs, columns=attribution.COMMON_COLUMNS, reuse=True)
+        attribution.store_common_summary(plan, warehouse, cluster_ids)
+        attribution.store_attributed_rollups(plan, warehouse, cluster_ids)
+
+    store(8.0, None)
+    store(20.0, [OTHER_CLUSTER])
+    rollup = warehouse.read(tables.ROLLUPS["cloud_on_cluster_rollups"], "rollup_name = 'cost'")
+    for rows in (warehouse.read(tables.ALL_CLOUDS_ON_CLUSTER), rollup):
+        assert_rows(aggregate(rows, ["cluster_source_id"], cost="sum(cost)"), [(CLUSTER, 4.0), (OTHER_CLUSTER, 10.0)])
+
+
 def test_a_cluster_found_on_another_day_shares_in_the_tagged_lines_of_a_range(inputs_of):
     inputs = inputs_of(
         pod_usage=pods("02-01") + pods("02-09"),

@@ -60,3 +60,11 @@ def test_daily_runs_resume_from_their_marks_after_a_stop(inputs_of, warehouse):
         "day(run_date)", "extracted_lines", "skipped_lines", "high_water_mark"
     )
     assert_rows(runs, [(2, 1, 0, at("02-01 05:00")), (3, 1, 1, at("02-01 09:00")), (4, 0, 1, at("02-01 09:00"))])
+
+
+def test_azure_events_carry_the_subscription_that_the_tags_state(inputs_of, warehouse):
+    tags = {"com_vendor_os": "7", "com_vendor_os_variant": "SAP", "com_vendor_os_sla": "standard"}
+    machine = {"metercategory": "Virtual Machines", "resourceid": "/vms/a", "additionalinfo": {"VCPUs": 2}}
+    metering.send_azure_events(inputs_of(azure_line_items=[azure_line(quantity=2.0, tags=tags, **machine)]), warehouse)
+    sent = warehouse.read(metering.AZURE_EVENTS).select("hour_no", "os_role", "sla", "product_ids")
+    assert_rows(sent, [(hour, "SAP", "Standard", "146-69") for hour in (0, 1)])
