@@ -1,9 +1,9 @@
 """Sharing cloud cost among cluster projects.
 
-Fractions are worked out apart from the money. A line goes to a `match_key`, which stands for a node, a disk or
-a tag signature; only a machine behind several nodes goes to several, an equal `part` to each. The shares of a
-`match_type` and key add up to 1 each day, so no line can be billed twice. Any amount, at any grain, is then
-attributed by summing the lines per key and joining the shares once, so lines are never paired with projects.
+Cost travels in two steps. First a `part` of each line goes to a `match_key`, which stands for a node, a disk or a
+group of projects that match its tags. Then each share of that `match_type` and key takes its `fraction` of what
+has arrived there that day. For every line, part times fraction adds up to 1, so nothing is billed twice. Amounts
+are summed between the two steps, so lines are never paired with projects.
 """
 
 from __future__ import annotations
@@ -86,10 +86,9 @@ def lines_by_resource(billed: DataFrame, matches: DataFrame) -> DataFrame:
     return extend(matched, match_type="IF(direction IS NULL, kind, 'network')").drop("kind")
 
 
-def lines_by_tags(billed: DataFrame, matches: DataFrame, signatures: DataFrame) -> DataFrame:
+def signed_lines(billed: DataFrame, matches: DataFrame, signatures: DataFrame) -> DataFrame:
     """The lines with a tag signature whose resource backs no node or volume that day."""
-    signed = join_null_safe(billed, signatures, ["provider_type", "tags_json"]).join(matches, RESOURCE_DAY, "anti")
-    return extend(signed, match_type="'tag'", part="1D").withColumnRenamed("signature", "match_key")
+    return join_null_safe(billed, signatures, ["provider_type", "tags_json"]).join(matches, RESOURCE_DAY, "anti")
 
 
 def _amounts_per_key(lines: DataFrame, measures: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:

@@ -82,20 +82,20 @@ IS_CLUSTER_REPORT = "report_type <> 'unknown' AND report_day IS NOT NULL"
 _FILE = ["file_id", "source_id", "provider_type", "manifest_id", "manifest_created_at"]
 
 
-def describe_cloud_files(report_files: DataFrame) -> DataFrame:
-    """The cloud bill files without their content, each with the required columns that its header lacks."""
+def _lacking(columns: list[str]) -> str:
+    """Those of the columns that the header's loose `names` have under no spelling."""
+
+    def if_absent(column: str) -> str:
+        spellings = sorted({csv_text.loose_name(column), csv_text.loose_name(ALTERNATE_NAMES.get(column, column))})
+        return f"IF(arrays_overlap(names, {array_of(spellings)}), NULL, {literal(column)})"
 
-    def lacking(columns: list[str]) -> str:
-        names = {
-            column: array_of([column, ALTERNATE_NAMES.get(column, csv_text.loose_name(column))]) for column in columns
-        }
-        checks = (
-            f"IF(arrays_overlap(names, {spellings}), NULL, {literal(column)})" for column, spellings in names.items()
-        )
-        return f"array_compact(array({', '.join(checks)}))"
+    return f"array_compact(array({', '.join(map(if_absent, columns))}))"
 
+
+def describe_cloud_files(report_files: DataFrame) -> DataFrame:
+    """The cloud bill files without their content, each with the required columns that its header lacks."""
     bills = report_files.where(one_of("provider_type", REQUIRED_COLUMNS))
-    missing = switch("provider_type", {provider: lacking(columns) for provider, columns in REQUIRED_COLUMNS.items()})
+    missing = switch("provider_type", {provider: _lacking(columns) for provider, columns in REQUIRED_COLUMNS.items()})
     named = extend_once(bills, names=csv_text.loose_names(csv_text.header("content")))
     return project(named, *_FILE, "billing_month", missing_columns=missing)
 

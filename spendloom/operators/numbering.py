@@ -23,7 +23,6 @@ def with_row_numbers(frame: DataFrame, keys: Sequence[str], order: Sequence[str]
     part = [*keys, "range_no"]
     sizes = aggregate(placed, part, range_rows="count(*)")
     offsets = extend(sizes, rows_before=f"sum(range_rows) {over(keys, 'range_no')} - range_rows")
-    numbered = extend(
-        join_null_safe(placed, offsets, part), **{name: f"rows_before + row_number() {over(part, ', '.join(order))}"}
-    )
+    number = f"rows_before + row_number() {over(part, ', '.join(order))}"
+    numbered = extend(join_null_safe(placed, offsets, part), **{name: number})
     return numbered.drop("range_no", "range_rows", "rows_before")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from spendloom.functions.frames import aggregate, extend, project, totals, union_all
-from spendloom.functions.sql import settled, total
+from spendloom.functions.sql import settled, stack, total
 from spendloom.operators.reports.selection import Period
 
 
@@ -19,9 +19,8 @@ def beside_previous(
     Earlier rows are moved to the day they are compared with and grouped together with the current ones,
     which needs no join and lets null keys meet. `is_current` is false for groups that have vanished.
     """
-    roles = daily.selectExpr(
-        "*", f"stack(2, true, usage_date, false, {period.counterpart('usage_date')}) AS (is_current, day)"
-    )
+    both_roles = [("true", "usage_date"), ("false", period.counterpart("usage_date"))]
+    roles = daily.selectExpr("*", stack(both_roles, "is_current, day"))
     return aggregate(
         roles.where(period.scope.covers_day("day")),
         ["day AS usage_date", *groups],

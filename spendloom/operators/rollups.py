@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -72,6 +72,12 @@ class Rollup(NamedTuple):
     keys: tuple[str, ...]
     subject: Subject
 
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """Its own keys and measures."""
+        counts = ("resource_count",) if self.subject.counts_resources else ()
+        return (*self.keys, *self.subject.measures, *counts)
+
 
 @dataclass(frozen=True)
 class RollupFamily:
@@ -103,42 +109,35 @@ class RollupFamily:
         return min(fitting, key=lambda rollup: len(rollup.keys), default=None)
 
 
+def _only_in(family: RollupFamily, column: str, value: str) -> str:
+    """The value in the rows of the roll-ups that have the column, and null in all others."""
+    names = [rollup.name for rollup in family.rollups if column in rollup.columns]
+    return value if len(names) == len(family.rollups) else f"IF({one_of('rollup_name', names)}, {value}, NULL)"
+
+
 def roll_up(summary: DataFrame, family: RollupFamily) -> DataFrame:
     """All roll-ups of the family, told apart by `rollup_name`; keys and measures that one lacks are null.
 
     Each row is tagged with the roll-ups that take it. The copies collapse in the map-side aggregate, so
     the whole family costs one scan and one small shuffle.
     """
-
-    def where_used(value: str, uses: Callable[[Rollup], bool]) -> str:
-        names = [rollup.name for rollup in family.rollups if uses(rollup)]
-        return value if len(names) == len(family.rollups) else f"IF({one_of('rollup_name', names)}, {value}, NULL)"
-
     taken_by = ", ".join(
         f"IF({subject.where}, {array_of(subject.name + suffix for suffix in subject.groupings)}, array())"
         for subject in family.subjects
     )
     rows = extend(summary, rollup_name=f"explode(concat({taken_by}))")
-    keys = [
-        f"{where_used(key, lambda rollup: key in rollup.keys)} AS {key}"
-        for key in dict.fromkeys(key for rollup in family.rollups for key in rollup.keys)
-    ]
-    values = {
-        name: where_used(name, lambda rollup: name in rollup.subject.measures)
-        for subject in family.subjects
-        for name in subject.measures
-    }
+    keys = {key: _only_in(family, key, key) for rollup in family.rollups for key in rollup.keys}
+    values = {name: _only_in(family, name, name) for subject in family.subjects for name in subject.measures}
     counts = {}
     if any(subject.counts_resources for subject in family.subjects):
-        resources = where_used("resource_ids", lambda rollup: rollup.subject.counts_resources)
+        # A row is repeated per resource, and only its first copy keeps the amounts.
+        resources = _only_in(family, "resource_count", "resource_ids")
         rows = rows.selectExpr("*", f"posexplode_outer({resources}) AS (resource_no, resource)")
         values = {name: f"IF(resource_no > 0, NULL, {value})" for name, value in values.items()}
-        counts["resource_count"] = where_used(
-            "count(DISTINCT resource)", lambda rollup: rollup.subject.counts_resources
-        )
+        counts["resource_count"] = _only_in(family, "resource_count", "count(DISTINCT resource)")
     return aggregate(
         rows,
-        ["rollup_name", *family.grain, *keys],
+        ["rollup_name", *family.grain, *(f"{value} AS {key}" for key, value in keys.items())],
         **{name: total(value) for name, value in values.items()},
         **counts,
         **maxima(*family.described),

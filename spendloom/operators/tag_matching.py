@@ -1,6 +1,12 @@
 """Matching the tags of cloud lines to the labels and names in clusters.
 
 Both sides are turned into tokens, so that the several ways to match become one equi-join.
+
+A line goes to every project that answers to one of its tokens. Pairing the two outright would be quadratic: a
+million lines tagged `environment=prod`, each with an `app` of its own, would each meet all production projects.
+So a line's tokens are put in order from the broadest to the narrowest, and each prefix of that list stands for
+a group: the projects that answer to its last token and to none before it. The groups of a line do not overlap,
+and all those lines share the one large group of `environment=prod`.
 """
 
 from __future__ import annotations
@@ -8,7 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import USAGE_MONTH
-from spendloom.functions.frames import aggregate, extend, over, project, sorted_set, texts, union_all
+from spendloom.functions.frames import (
+    aggregate,
+    extend,
+    over,
+    project,
+    sorted_set,
+    texts,
+    union_all,
+    with_distinct_count,
+)
 from spendloom.functions.labels import label_rows
 from spendloom.functions.sql import literal, one_of
 from spendloom.operators.resource_matching import CLOUD_DAY
@@ -21,6 +36,8 @@ _NAMING_TAGS = {
     "cluster_name": ["source_name", "cluster_id"],
 }
 _TAGS = ["provider_type", "tags_json"]
+_PROJECT = ["cluster_source_id", "namespace", "data_source"]
+_GROUP_KEY = "concat(cluster_source_id, '/', prefix)"
 _TOKEN_TYPE = "struct<kind:string,key:string,value:string>"
 
 
@@ -80,24 +97,48 @@ def tag_targets(tokens: DataFrame, asked: DataFrame) -> DataFrame:
 
 
 def tag_signatures(asked: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each tag set's `signature`: those of its tokens that any project answers to.
+    """Each tag set's `signature`: those of its tokens that any project answers to, the broadest first."""
+    answered = asked.join(aggregate(targets, ["token"], narrowness="-count(*)"), "token")
+    return aggregate(answered, _TAGS, signature=f"to_json({sorted_set('struct(narrowness, token)')}.token)")
 
-    Lines with one signature are split alike. A million resources that share `environment=prod` and differ
-    in their `Name` are thus paired with the projects once, not a million times.
-    """
-    answered = asked.join(aggregate(targets, ["token"]), "token", "semi")
-    return aggregate(answered, _TAGS, signature=f"to_json({sorted_set('token')})")
+
+def _prefixes(signed_lines: DataFrame) -> DataFrame:
+    """Every `prefix` of each day's signatures, with its last `token` and the `broader` ones before that."""
+    signatures = aggregate(signed_lines, [*CLOUD_DAY, "signature"])
+    listed = extend(signatures, tokens=f"from_json(signature, 'array<{_TOKEN_TYPE}>')")
+    each = listed.selectExpr("*", "posexplode_outer(tokens) AS (position, token)")
+    return extend(each, broader="slice(tokens, 1, position)", prefix="to_json(slice(tokens, 1, position + 1))")
+
+
+def tag_groups(signed_lines: DataFrame, targets: DataFrame, hosted: DataFrame) -> DataFrame:
+    """The projects in the group of each prefix, per cloud source and day, among the clusters on that source."""
+    prefixes = aggregate(_prefixes(signed_lines), [*CLOUD_DAY, "prefix", "token", "broader"])
+    answering = prefixes.join(targets.join(hosted, "cluster_source_id"), [*CLOUD_DAY, "token"])
+    against_broader = extend(answering, token="explode_outer(broader)")
+    checked = against_broader.join(extend(targets, is_taken="true"), ["usage_date", *_PROJECT, "token"], "left")
+    members = aggregate(checked, [*CLOUD_DAY, "prefix", *_PROJECT], taken="count(is_taken)")
+    return members.where("taken = 0").drop("taken")
 
 
-def tag_shares(signatures: DataFrame, targets: DataFrame, hosted: DataFrame) -> DataFrame:
-    """Fractions for each day's `signature`: equal among matching clusters, then among their matching projects."""
-    group = [*CLOUD_DAY, "signature"]
-    asked = extend(signatures, token=f"explode_outer(from_json(signature, 'array<{_TOKEN_TYPE}>'))")
-    reachable = targets.join(hosted, "cluster_source_id")
-    matched = aggregate(
-        asked.join(reachable, [*CLOUD_DAY, "token"]), [*group, "cluster_source_id", "namespace", "data_source"]
+def tag_shares(groups: DataFrame) -> DataFrame:
+    """Every project of a group in a cluster gets the whole `part` that a line sets aside for each of them."""
+    return project(groups, *CLOUD_DAY, *_PROJECT, match_type="'tag'", match_key=_GROUP_KEY, fraction="1D")
+
+
+def lines_by_group(signed_lines: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each line once per cluster and group that it goes to, with the `part` for one project there.
+
+    A line is split equally among its clusters, and within each equally among the projects of all its groups.
+    """
+    signature = [*CLOUD_DAY, "signature"]
+    sizes = aggregate(groups, [*CLOUD_DAY, "prefix", "cluster_source_id"], projects="count(*)")
+    reached = project(_prefixes(signed_lines), *signature, "prefix").join(sizes, [*CLOUD_DAY, "prefix"])
+    in_cluster = over(signature, "cluster_source_id NULLS LAST RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
+    parts = project(
+        with_distinct_count(reached, signature, "cluster_source_id", "clusters"),
+        *signature,
+        match_type="'tag'",
+        match_key=_GROUP_KEY,
+        part=f"1 / (clusters * sum(projects) {in_cluster})",
     )
-    clusters = aggregate(matched, [*group, "cluster_source_id"], projects="count(*)")
-    fractions = extend(clusters, fraction=f"1 / (projects * count(*) {over(group)})").drop("projects")
-    shares = matched.join(fractions, [*group, "cluster_source_id"])
-    return extend(shares, match_type="'tag'").withColumnRenamed("signature", "match_key")
+    return signed_lines.join(parts, signature).drop("signature")

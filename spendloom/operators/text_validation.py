@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -43,10 +42,10 @@ SUSPICIOUS_PATTERNS = (
 _REPLACEMENTS = {"\0": "", "&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&#x27;"}
 
 
-def _sanitized(column: str) -> str:
-    return reduce(
-        lambda sql, pair: f"replace({sql}, {literal(pair[0])}, {literal(pair[1])})", _REPLACEMENTS.items(), column
-    )
+def _sanitized(value: str) -> str:
+    for character, replacement in _REPLACEMENTS.items():
+        value = f"replace({value}, {literal(character)}, {literal(replacement)})"
+    return value
 
 
 def _checked_columns(rows: DataFrame) -> list[str]:

@@ -11,7 +11,7 @@ from spendloom.functions.labels import label_text
 from spendloom.functions.sql import all_of, one_of
 from spendloom.operators import cost_shares, resource_matching, tag_catalog, tag_matching
 from spendloom.operators.cloud_lines import CLOUDS, daily_lines
-from spendloom.operators.resource_matching import CLOUD_DAY, RESOURCE
+from spendloom.operators.resource_matching import RESOURCE
 from spendloom.operators.rollups import CLOUD_ON_CLUSTER_ROLLUPS
 from spendloom.operators.source_terms import with_markup
 from spendloom.plans import tables
@@ -116,9 +116,18 @@ class Attribution(Plan):
         return cost_shares.lines_by_resource(*self.gather("billed", "matches"))
 
     @stored
-    def tag_lines(self) -> DataFrame:
+    def signed_lines(self) -> DataFrame:
+        """The lines that only their tags can tie to a cluster."""
         billed, matches, asked, targets = self.gather("billed", "matches", "asked_tokens", "tag_targets")
-        return cost_shares.lines_by_tags(billed, matches, tag_matching.tag_signatures(asked, targets))
+        return cost_shares.signed_lines(billed, matches, tag_matching.tag_signatures(asked, targets))
+
+    @stored
+    def tag_groups(self) -> DataFrame:
+        return tag_matching.tag_groups(*self.gather("signed_lines", "tag_targets", "hosted"))
+
+    @stored_for_reuse
+    def tag_lines(self) -> DataFrame:
+        return tag_matching.lines_by_group(*self.gather("signed_lines", "tag_groups"))
 
     @property
     def lines(self) -> DataFrame:
@@ -146,15 +155,13 @@ class Attribution(Plan):
     def resource_shares(self) -> DataFrame:
         return union_all(self.gather("node_shares", "volume_shares", "network_shares"))
 
-    @stored_for_reuse
+    @property
     def tag_shares(self) -> DataFrame:
-        lines, targets, hosted = self.gather("tag_lines", "tag_targets", "hosted")
-        signatures = aggregate(lines, [*CLOUD_DAY, "match_key AS signature"])
-        return tag_matching.tag_shares(signatures, targets, hosted)
+        return tag_matching.tag_shares(self.tag_groups)
 
     @property
     def shares(self) -> DataFrame:
-        """The fractions of each day, match type and key, which add up to 1."""
+        """The projects behind each day, match type and key, with their fractions."""
         return union_all(self.gather("resource_shares", "tag_shares"))
 
     def summary(self, keys: Sequence[str], measures: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:

@@ -48,6 +48,14 @@ def process_cloud_sources(inputs: Inputs, warehouse: Warehouse, scope: Scope = E
     warehouse.replace(tables.BILL_MANIFESTS, extend(manifests, state="'complete'"), manifests.select(*BILL))
 
 
+def _landed_days(warehouse: Warehouse, bills: DataFrame) -> DataFrame:
+    def of_cloud(provider: str) -> DataFrame:
+        lines = warehouse.read(tables.DAILY_BILL_LINES[provider], bills)
+        return project(lines, *BILL, "usage_date", "line_count", cost=_COST_COLUMNS[provider])
+
+    return union_all(for_each(warehouse.spark, of_cloud, _COST_COLUMNS))
+
+
 def _open_manifests(inputs: Inputs, warehouse: Warehouse, scope: Scope) -> DataFrame:
     """The current manifests that are not complete, with figures of their landed lines and the days to summarize.
 
@@ -71,14 +79,9 @@ def _open_manifests(inputs: Inputs, warehouse: Warehouse, scope: Scope) -> DataF
         }
         earlier = [project(recorded.join(current, BILL, "semi"), *BILL, **still_due)]
     current = materialize(current, "open-bills")
-    days = (
-        project(
-            warehouse.read(table, current.select(*BILL)), *BILL, "usage_date", "line_count", cost=_COST_COLUMNS[cloud]
-        )
-        for cloud, table in tables.DAILY_BILL_LINES.items()
-    )
+    days = _landed_days(warehouse, current.select(*BILL))
     figures = aggregate(
-        union_all([current, extend(union_all(days), due_from="usage_date", due_until="usage_date"), *earlier]),
+        union_all([current, extend(days, due_from="usage_date", due_until="usage_date"), *earlier]),
         BILL,
         **maxima("provider_type", "manifest_id", "file_count", "rejected_files", "due_until"),
         due_from="min(due_from)",

@@ -79,10 +79,8 @@ def store_rollups(warehouse: Warehouse, family: RollupFamily, summary: DataFrame
 
 def read_rollup(warehouse: Warehouse, family: RollupFamily, name: str) -> DataFrame:
     """One report table of a family, with only its own keys and measures. No other roll-up's files are opened."""
-    rollup = family.rollup(name)
-    counts = ["resource_count"] if rollup.subject.counts_resources else []
     rows = warehouse.read(tables.ROLLUPS[family.name], f"rollup_name = {literal(name)}")
-    return rows.select(*family.grain, *rollup.keys, *rollup.subject.measures, *counts, *family.described)
+    return rows.select(*family.grain, *family.rollup(name).columns, *family.described)
 
 
 def refresh_rollups(warehouse: Warehouse, provider: str, scope: Scope = EVERYTHING) -> None:
@@ -93,9 +91,8 @@ def refresh_rollups(warehouse: Warehouse, provider: str, scope: Scope = EVERYTHI
 def refresh_instances(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
     """Replace, each as a whole, the months of the EC2 instance table that the scope touches."""
     months = scope.whole_months()
-    instances = aws_instance_months(
-        scoped_lines(inputs, months, ("AWS",)), TagRegister(inputs["tag_keys"]), inputs["cost_sources"]
-    )
+    lines = scoped_lines(inputs, months, ("AWS",))
+    instances = aws_instance_months(lines, TagRegister(inputs["tag_keys"]), inputs["cost_sources"])
     warehouse.replace(tables.AWS_INSTANCES, instances, months.covers_months())
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from spendloom import Inputs, Scope, Warehouse
-from spendloom.functions.frames import aggregate
+from spendloom.functions.frames import aggregate, extend, join_null_safe
 from spendloom.operators.cost_shares import MATCH
 from spendloom.plans import attribution, cluster_days, cost_model, tables
 from tests.comparing import assert_rows, assert_same_tables, data_files, rows_of
@@ -151,6 +151,11 @@ def test_no_cost_is_made_or_lost_by_sharing_and_distributing(spark, awkward_dir)
     assert_rows(aggregate(model.costs_by_labels, ["source_id"], cost="sum(total_cost)"), whole)
     assert_rows(aggregate(model.costs_by_rate(day("03-15")), ["source_id"], cost="sum(cost)"), whole)
 
-    lines = aggregate(model.attribution.shares, MATCH, whole="sum(fraction)")
+    # Billed rows that agree in all their columns are counted, so that each is checked as a line of its own.
+    line = model.attribution.billed.columns
+    shared = model.attribution.lines.join(model.attribution.shares, MATCH)
+    given = aggregate(shared, [*line, "match_type"], given="sum(part * fraction)")
+    copies = aggregate(model.attribution.billed, line, copies="count(*)")
+    lines = extend(join_null_safe(given, copies, line), whole="given / copies")
     extremes = aggregate(lines, ["match_type"], least="min(whole)", most="max(whole)")
     assert_rows(extremes, [(match_type, 1.0, 1.0) for match_type in ("node", "volume", "network", "tag")])

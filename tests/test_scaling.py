@@ -70,8 +70,28 @@ def test_lines_that_differ_only_in_unmatched_tags_share_one_set_of_fractions(inp
             tag_keys=[tag_key("AWS", "app"), tag_key("AWS", "Name"), tag_key("Cluster", "app")],
         )
     )
-    assert_rows(plan.tag_shares.select("fraction"), [(0.2,)] * 5)
-    assert plan.tag_lines.count() == 200
+    assert_rows(plan.tag_shares.select("fraction"), [(1.0,)] * 5)
+    assert_rows(plan.tag_lines.select("part"), [(0.2,)] * 200)
+
+
+@pytest.mark.slow
+def test_lines_with_a_common_tag_share_its_projects_whatever_else_they_match(inputs_of):
+    count = 60
+    tagged = [aws_line(cost=count + 1, resourcetags={"env": "prod", "app": f"app-{n}"}) for n in range(count)]
+    production = [pod_hour(namespace=f"prod-{n}", pod_labels={"env": "prod", "app": f"app-{n}"}) for n in range(count)]
+    staging = [pod_hour(namespace=f"stage-{n}", pod_labels={"app": f"app-{n}"}) for n in range(count)]
+    plan = Attribution(
+        inputs_of(
+            aws_line_items=[aws_line(cost=0.0, lineitem_resourceid="i-aaa"), *tagged],
+            pod_usage=production + staging,
+            tag_keys=[tag_key(provider, key) for provider in ("AWS", "Cluster") for key in ("env", "app")],
+        )
+    )
+    assert plan.tag_shares.count() == 2 * count
+    expected = [
+        (f"{stage}-{n}", cost) for stage, cost in (("prod", float(count)), ("stage", 1.0)) for n in range(count)
+    ]
+    assert_rows(plan.summary(["namespace"], ["cost"]).where("cost > 0").select("namespace", "cost"), expected)
 
 
 @pytest.mark.slow
