@@ -72,6 +72,7 @@ def aws_instance_months(lines: DataFrame, register: TagRegister, cost_sources: D
     """Each EC2 instance's monthly usage and cost, with the name, size and tags of its latest hour."""
     instance = ["source_id", "usage_month", "resource_id"]
     described = ["account_id", "region", "operating_system"]
+    measures = ["usage_amount", "blended_cost", "savingsplan_cost", "amortized_cost"]
     # An instance has few versions in a month, so its tags are parsed once per version rather than per hour.
     versions = aggregate(
         lines.where(IS_EC2_INSTANCE),
@@ -80,18 +81,19 @@ def aws_instance_months(lines: DataFrame, register: TagRegister, cost_sources: D
         last_day="max(usage_date)",
         last_time="max(usage_time)",
         unblended_cost="sum(IF(line_type = 'SavingsPlanCoveredUsage', 0D, cost))",
-        **sums("usage_amount", "amortized_cost"),
+        **sums(*measures),
     )
     named = extend(extend_once(versions, tag_set=parse_labels("tags_json")), name_tag=text("tag_set['Name']"))
     months = aggregate(
-        register.keep_enabled(named, "tag_set", provider="'AWS'"),
+        extend(register.keep_enabled(named, "tag_set", provider="'AWS'"), tags=label_text("tag_set")),
         instance,
         first_day="min(first_day)",
         **maxima("last_day", *described),
-        **totals("usage_amount", "unblended_cost", "amortized_cost"),
+        **totals("unblended_cost", *measures),
         instance_type=greatest_at_latest("stated_instance_type", "last_time"),
         instance_name=greatest_at_latest("name_tag", "last_time"),
         vcpu=greatest_at_latest(whole_number("vcpu"), "last_time"),
-        tags=greatest_at_latest(label_text("tag_set"), "last_time"),
+        tags=greatest_at_latest("tags", "last_time"),
+        tag_set="max_by(tag_set, struct(last_time, tags))",
     )
     return with_markup(months, cost_sources, markup_cost="unblended_cost")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
+from spendloom.functions.sql import one_of
 from spendloom.operators.rollups import (
     AWS_ROLLUPS,
     AZURE_ROLLUPS,
@@ -58,6 +59,21 @@ def _pod_type(resource: str) -> ReportType:
     return ReportType(tables.CLUSTER_USAGE, CLUSTER_ROLLUPS, "pod", quantities=hours)
 
 
+def _capacity_type(resource: str) -> ReportType:
+    """Use against capacity, for nodes and clusters. The pod rows and the idle row of a node add up to its capacity."""
+
+    def hours(kind: str, *row_kinds: str) -> str:
+        return f"IF({one_of('row_kind', row_kinds)}, {resource}_{kind}_hours, 0D)"
+
+    quantities = {
+        "capacity_hours": hours("effective", "pod", "unallocated"),
+        "usage_hours": hours("usage", "pod"),
+        "request_hours": hours("request", "pod"),
+        "idle_hours": hours("effective", "unallocated"),
+    }
+    return ReportType(tables.CLUSTER_USAGE, quantities=quantities)
+
+
 _AWS_MONEY = _cloud_money("{cost_type}")
 _CREDITED_MONEY = _cloud_money("cost", "credit_amount")
 _CLUSTER_MONEY = _as_stored("total_cost", "raw_cost", "markup_cost", "infrastructure_cost", "supplementary_cost")
@@ -92,6 +108,8 @@ REPORT_TYPES: Mapping[str, Mapping[str, ReportType]] = {
         ),
         "cpu": _pod_type("cpu"),
         "memory": _pod_type("memory"),
+        "cpu_capacity": _capacity_type("cpu"),
+        "memory_capacity": _capacity_type("memory"),
         "volumes": ReportType(
             tables.CLUSTER_USAGE,
             CLUSTER_ROLLUPS,

@@ -31,12 +31,14 @@ class _TagColumns(NamedTuple):
     tag_set: str = "tag_set"
     text: str = "tags"
     source: str = "source_id"
+    is_monthly: bool = False
 
 
 _CLUSTER_LABELS = _TagColumns("'Cluster'", "label_set", "labels")
 _TAGGED_TABLES = {
     **{table: _TagColumns(literal(cloud)) for cloud, table in tables.CLOUD_SUMMARIES.items()},
     tables.AWS_CATEGORIES: _TagColumns("'AWS'"),
+    tables.AWS_INSTANCES: _TagColumns("'AWS'", is_monthly=True),
     tables.TAGGED_AMOUNTS: _TagColumns("provider_type"),
     tables.TAGGED_CLOUDS_ON_CLUSTER: _TagColumns("provider_type", source="cloud_source_id"),
     tables.CLUSTER_USAGE: _CLUSTER_LABELS,
@@ -77,9 +79,10 @@ def refresh_tagged_amounts(inputs: Inputs, warehouse: Warehouse, scope: Scope =
 
 
 def _rename_in(warehouse: Warehouse, register: TagRegister, scope: Scope, table: Table) -> None:
-    provider, tag_set, text, source = _TAGGED_TABLES[table]
+    provider, tag_set, text, source, is_monthly = _TAGGED_TABLES[table]
+    in_scope = scope.covers_months(source=source) if is_monthly else scope.covers(source)
     was_renamed = "is_renamed IS TRUE" if "is_renamed" in warehouse.schema(table).names else "false"
-    is_due = f"({scope.covers(source)} AND NOT {was_renamed})"
+    is_due = f"({in_scope} AND NOT {was_renamed})"
 
     def rename(rows: DataFrame) -> DataFrame:
         mapped = register.with_parent_keys(rows.where(is_due), tag_set, provider)

@@ -29,9 +29,10 @@ def folder(tmp_path_factory) -> str:
     def charge(time: str, service: str, euros: float, **columns: object) -> dict:
         return aws_line(time, euros, lineitem_productcode=service, **columns)
 
+    machine = {"lineitem_resourceid": "i-aaa", "product_productfamily": "Compute Instance"}
     lines = [
         charge("02-01", "AmazonEC2", 2.0),
-        charge("03-01", "AmazonEC2", 4.0, lineitem_resourceid="i-aaa", resourcetags={"env": "prod"}),
+        charge("03-01", "AmazonEC2", 4.0, resourcetags={"env": "prod"}, lineitem_blendedcost=3.0, **machine),
         charge("03-01", "AmazonS3", 1.0, product_region="west", costcategory={"team": "data"}),
         charge("03-02", "AmazonRDS", 2.0, lineitem_usageaccountid="008"),
     ]
@@ -152,6 +153,16 @@ def test_access_to_a_unit_includes_the_units_below_it(spark, folder, report):
     assert report("account_id", group_by=["account_id"], access={"org_unit_id": units}) == [("008",)]
 
 
+def test_instances_by_tag_in_another_cost_flavour(report):
+    request = {"resolution": "monthly", "group_by": ["resource_id", "tag:environment"], "cost_type": "blended_cost"}
+    assert report("resource_id `tag:environment` total_cost", "AWS", "instances", **request) == [("i-aaa", "prod", 6)]
+
+
+def test_use_against_the_capacity_of_each_node(report):
+    columns = "node capacity_hours usage_hours request_hours idle_hours"
+    assert report(columns, "Cluster", "cpu_capacity", group_by=["node"]) == [("node-a", 4, 2, 2, 1)]
+
+
 def test_a_request_can_be_forecast(spark, folder, filled):
     request = ReportRequest("GCP", "costs", MARCH, group_by=["tag:app"])
     predicted = answer_forecast(request, filled, Inputs(spark, folder)["cost_sources"], day("03-15"))
