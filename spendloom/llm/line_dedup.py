@@ -5,15 +5,16 @@ threshold with it. Lines are ordered by `doc_id`, then by their place in the tex
 
 1. Words are counted over the whole corpus, and each line's words are ordered from the rarest.
 2. Lines with equal sets collapse into the earliest, so no group of copies ever reaches the join.
-3. Each set is compared with the earliest set of its family. That settles nearly all of a group of near copies with
-   one comparison each. Settled sets can still be found by others, but do not search.
-4. All other sets search by their prefix, the rarest words of which any match must share one. Pairs pass the length,
+3. Sets meet by their prefix, the rarest words of which any match must share one. Candidates pass the length,
    positional and bitmap filters, none of which loses a match, and are verified on the lines' real words.
+4. One match is enough, so a set first tries only its best candidate per word, within one cell of bounded size. That
+   settles a group of near copies in linear time. The sets that are still undecided then try all their candidates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
@@ -23,8 +24,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.frames import aggregate, extend, project
+from spendloom.functions.frames import aggregate, extend, project, union_all
 from spendloom.llm.documents import WORD, unused_name, whole_text, words_of
+from spendloom.llm.prefilter import probably_among
 from spendloom.llm.staging import store, store_outcome
 from spendloom.llm.word_exchange import (
     WORDS_PER_BLOCK,
@@ -34,6 +36,7 @@ from spendloom.llm.word_exchange import (
     binary_parts,
     exchange_words,
     offsets_of,
+    runs_within,
 )
 
 POSTINGS_PER_CELL = 2048
@@ -41,6 +44,7 @@ POSTINGS_PER_CELL = 2048
 # A token is one number per distinct word: its count in the corpus, up to a ceiling, above a serial number.
 _SERIAL_BITS = 40
 _COUNT_CEILING = 2**23 - 1
+_TOKEN_COUNT = f"shiftright(token, {_SERIAL_BITS})"
 
 # `line` holds a hash of the text above the line's number, which tells apart texts that share a `doc_id`.
 _LINE = ("doc_id", "line")
@@ -49,9 +53,16 @@ _BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
 _SKETCH = (*_LINE, "size", *_BITMAP)
 _SETS = (
     f"doc_id long, line long, size int, {', '.join(f'{name} long' for name in _BITMAP)}, "
-    "first_position int, prefix array<long>, family long, digest_0 long, digest_1 long"
+    "first_position int, prefix array<long>, digest_0 long, digest_1 long"
 )
+_PAIR = (*_LINE, "earlier_doc_id", "earlier_line")
+_PAIRS = f"{', '.join(f'{name} long' for name in _PAIR)}, has_more boolean"
+_PAIRS_PER_STEP = 2**17
+
+# What an entry does in its bucket, and which cells of a posting list it goes to.
 _SEARCHES, _LISTED = 1, 2
+_OWN_CELL = "pmod(xxhash64(token, doc_id, line), cells)"
+_EVERY_CELL = "explode(sequence(0L, cells - 1))"
 
 
 def _text_id() -> tuple[Column, Column]:
@@ -85,6 +96,12 @@ def _scrambled(numbers: np.ndarray) -> np.ndarray:
     return (mixed ^ mixed >> 31).view(np.int64)
 
 
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each start, laid end to end."""
+    offsets = offsets_of(counts)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
+
+
 def _token_sets(threshold: Fraction, block: Sequences) -> Iterator[pa.RecordBatch]:
     """Rows of `_SETS` for the lines of a block."""
     tokens, rank_of_slot = np.unique(binary_parts(block.values)[0].view(np.int64), return_inverse=True)
@@ -107,18 +124,15 @@ def _token_sets(threshold: Fraction, block: Sequences) -> Iterator[pa.RecordBatc
         prefix_ends = bounds[1:] - least_overlap + 1
         # A word that occurs once in the corpus finds nothing, so the prefix is listed from the first shared word.
         prefix_starts = np.minimum(np.searchsorted(ordered, rows[:-1] | first_shared), prefix_ends)
-        listed = offsets_of(prefix_ends - prefix_starts)
-        places = np.arange(listed[-1]) + np.repeat(prefix_starts - listed[:-1], np.diff(listed))
-        # Near copies differ in their rarest words, but mostly agree in the two words at the end of the prefix.
-        family = _scrambled(hashes[ranks[prefix_ends - 1]]) + hashes[ranks[np.minimum(prefix_ends, bounds[1:] - 1)]]
+        listed = prefix_ends - prefix_starts
+        prefixes = tokens[ranks[_ranges(prefix_starts, listed)]]
         yield pa.record_batch(
             {
                 **{name: lines.keys[name] for name in _LINE},
                 "size": sizes.astype(np.int32),
                 **dict(zip(_BITMAP, bitmap)),
                 "first_position": (prefix_starts - starts).astype(np.int32),
-                "prefix": pa.ListArray.from_arrays(listed.astype(np.int32), tokens[ranks[places]]),
-                "family": family,
+                "prefix": pa.ListArray.from_arrays(offsets_of(listed).astype(np.int32), prefixes),
                 "digest_0": digest_0,
                 "digest_1": digest_1,
             }
@@ -128,58 +142,106 @@ def _token_sets(threshold: Fraction, block: Sequences) -> Iterator[pa.RecordBatc
 def _distinct_sets(texts: DataFrame, threshold: Fraction, words_per_block: int) -> DataFrame:
     """The earliest line of each distinct set of words."""
     lines = exchange_words(texts, _split_lines, _tokens, partial(_token_sets, threshold), _SETS, words_per_block)
-    earliest = f"min(struct({', '.join(_SKETCH)}, first_position, prefix, family))"
+    earliest = f"min(struct({', '.join(_SKETCH)}, first_position, prefix))"
     return aggregate(lines, ["digest_0", "digest_1"], earliest=earliest).select("earliest.*")
 
 
-def _enough(overlap: str, threshold: Fraction) -> str:
-    """Whether so many common words bring `later` and `earlier` to the threshold, in whole numbers."""
-    above, below = threshold.as_integer_ratio()
-    return f"({overlap}) * {above + below}L >= (later.size + earlier.size) * {above}L"
-
-
-def _may_match(threshold: Fraction) -> str:
-    """The length filter, the bitmap filter and the order. Each differing bit proves a word that only one set has."""
-    differing = " + ".join(f"bit_count(later.{name} ^ earlier.{name})" for name in _BITMAP)
-    return f"""{_enough("least(later.size, earlier.size)", threshold)}
-        AND {_enough(f"shiftright(later.size + earlier.size - ({differing}), 1)", threshold)}
-        AND (earlier.doc_id < later.doc_id OR earlier.doc_id = later.doc_id AND earlier.line < later.line)"""
-
-
-def _pairs(later: DataFrame, earlier: DataFrame, condition: str) -> DataFrame:
-    joined = later.alias("later").join(earlier.alias("earlier"), F.expr(condition))
-    return project(joined, "later.doc_id", "later.line", earlier_doc_id="earlier.doc_id", earlier_line="earlier.line")
-
-
-def _family_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    families = aggregate(sets, ["family"], earliest=f"min(struct({', '.join(_SKETCH)}))", members="count(*)")
-    founders = families.where("members > 1").select("family", "earliest.*")
-    return _pairs(sets, founders, f"later.family <=> earlier.family AND {_may_match(threshold)}")
-
-
-def _prefix_pairs(sets: DataFrame, threshold: Fraction, postings_per_cell: int) -> DataFrame:
-    """Join the prefixes. A long posting list is cut into cells, and a searching set visits each of them."""
-    listed = sets.selectExpr(*_SKETCH, "searches", "first_position", "posexplode(prefix) AS (place, token)")
-    postings = project(listed, *_SKETCH, "searches", "token", words_left="size - first_position - place")
-    is_common = f"shiftright(token, {_SERIAL_BITS}) > {postings_per_cell}"
-    common = postings.where(is_common)
-    cells = aggregate(common, ["token AS cut_token"], cells=f"ceil(count(*) / {postings_per_cell})")
-    homes = extend(common.join(cells, F.expr("token <=> cut_token")), home="pmod(xxhash64(doc_id, line), cells)")
-    visits = extend(homes, cell="explode(IF(searches, sequence(0L, cells - 1), array(home)))")
-    placed = extend(postings.where(f"NOT {is_common}"), home="0L", cell="0L")
-    entries = project(
-        placed.unionByName(visits.select(placed.columns)),
-        *_SKETCH,
-        "words_left",
-        bucket=f"token ^ shiftleft(cell, {_SERIAL_BITS})",
-        roles=f"IF(searches, {_SEARCHES}, 0) + IF(cell = home, {_LISTED}, 0)",
-    ).hint("merge")
-    # One term tests the roles of both sides. Neither side is then filtered early, and they share one shuffle.
-    condition = f"""later.bucket = earlier.bucket
-        AND {_enough("least(later.words_left, earlier.words_left)", threshold)}
-        AND (later.roles & {_SEARCHES}) + (earlier.roles & {_LISTED}) = {_SEARCHES + _LISTED}
-        AND {_may_match(threshold)}"""
-    return _pairs(entries, entries, condition).distinct()
+def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by `bucket`, cut anew so that no bucket spans two."""
+    held = []
+    for batch in filter(len, batches):
+        buckets = batch["bucket"].to_numpy()
+        if last_bucket := np.searchsorted(buckets, buckets[-1]):
+            yield pa.concat_batches([*held, batch[:last_bucket]])
+            held = []
+        held.append(batch[last_bucket:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _filtered_pairs(entries: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple[np.ndarray, ...]]:
+    """The rows of a later and an earlier entry of one bucket that pass all filters, and their margin in the last.
+
+    Two sets match if their overlap times `weight` reaches the sum of their `needs`.
+    """
+    doc_id, line, sizes, words_left, bucket, roles = (
+        entries[name].to_numpy().astype(np.int64) for name in (*_LINE, "size", "words_left", "bucket", "roles")
+    )
+    bitmap = [entries[name].to_numpy().view(np.uint64) for name in _BITMAP]
+    weight, needs = threshold.numerator + threshold.denominator, threshold.numerator * sizes
+
+    # The length filter, and the positional filter of the smaller set, leave each entry one range of larger sets.
+    buckets = np.cumsum(np.diff(bucket, prepend=bucket[0]) != 0) << 32
+    by_size = np.argsort(buckets | sizes)
+    largest = np.clip((weight * words_left - needs) // threshold.numerator, 0, 2**31)
+    ends = np.searchsorted((buckets | sizes)[by_size], (buckets | largest)[by_size], side="right")
+    partners = np.maximum(ends - np.arange(len(ends)) - 1, 0)
+
+    for first, last in runs_within(partners, _PAIRS_PER_STEP):
+        small = np.repeat(by_size[first:last], partners[first:last])
+        large = by_size[_ranges(np.arange(first, last) + 1, partners[first:last])]
+        passes = weight * words_left[large] >= needs[small] + needs[large]
+        small, large = small[passes], large[passes]
+        # Each bit in which the bitmaps differ proves a word that only one of the sets has.
+        differing = sum(np.bitwise_count(bits[small] ^ bits[large]).astype(np.int16) for bits in bitmap)
+        margin = weight * (sizes[small] + sizes[large] - differing >> 1) - needs[small] - needs[large]
+        small, large, margin = (values[margin >= 0] for values in (small, large, margin))
+        for later, earlier in ((small, large), (large, small)):
+            same_text = doc_id[earlier] == doc_id[later]
+            passes = np.where(same_text, line[earlier] < line[later], doc_id[earlier] < doc_id[later])
+            passes &= (roles[later] & _SEARCHES > 0) & (roles[earlier] & _LISTED > 0)
+            yield later[passes], earlier[passes], margin[passes]
+
+
+def _candidates(threshold: Fraction, best_only: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of `_PAIRS`: all candidates of each searching entry, or its best one and whether it `has_more`."""
+    for entries in _whole_buckets(batches):
+        found = _filtered_pairs(entries, threshold)
+        best, counts = np.zeros((2, len(entries)), np.int64)
+        if best_only:
+            for later, earlier, margin in found:
+                np.maximum.at(best, later, np.minimum(margin, 2**30) << 32 | earlier)
+                np.add.at(counts, later, 1)
+            found = [(np.flatnonzero(counts), best[counts > 0] & 0xFFFFFFFF)]
+        for later, earlier, *_ in found:
+            ends = [entries[name].take(rows) for rows in (later, earlier) for name in _LINE]
+            yield pa.record_batch([*ends, counts[later] > 1], [*_PAIR, "has_more"])
+
+
+def _postings(sets: DataFrame) -> DataFrame:
+    listed = sets.selectExpr(*_SKETCH, "first_position", "posexplode(prefix) AS (place, token)")
+    return project(listed, *_SKETCH, "token", words_left="size - first_position - place")
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """The posting lists of more than `size` entries, each cut into `cells` of about that size."""
+
+    size: int
+    cut: DataFrame
+
+    @classmethod
+    def of(cls, postings: DataFrame, size: int) -> _Cells:
+        lists = aggregate(
+            postings.where(f"{_TOKEN_COUNT} > {size}"),
+            ["token"],
+            cells=f"ceil(count(*) / {size})",
+            earliest=f"min(struct({', '.join(_SKETCH)}, words_left))",
+        )
+        return cls(size, store(lists.where("cells > 1"), "long-posting-lists"))
+
+    def entries(self, postings: DataFrame, cell: str, roles: int) -> DataFrame:
+        """The postings in the buckets of their token and `cell`. Those of rare words need no look-up."""
+        common = postings.where(f"{_TOKEN_COUNT} > {self.size}").join(self.cut.drop("earliest"), "token", "left")
+        counted = union_all([common, postings.where(f"{_TOKEN_COUNT} <= {self.size}")]).fillna({"cells": 1})
+        bucket = f"token ^ shiftleft(cell, {_SERIAL_BITS})"
+        return project(extend(counted, cell=cell), *_SKETCH, "words_left", bucket=bucket, roles=str(roles))
+
+
+def _search(entries: DataFrame, threshold: Fraction, best_only: bool) -> DataFrame:
+    in_buckets = entries.repartition("bucket").sortWithinPartitions("bucket")
+    pairs = in_buckets.mapInArrow(partial(_candidates, threshold, best_only), _PAIRS)
+    return store(aggregate(pairs, _PAIR, has_more="max(has_more)"), "line-pairs")
 
 
 def _numbers_per_text(lines: DataFrame) -> DataFrame:
@@ -190,7 +252,6 @@ def _numbers_per_text(lines: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFrame:
     """The later lines of those pairs whose words reach the threshold."""
-    pairs = store(pairs, "line-pairs")
     if pairs.isEmpty():
         return pairs.select(*_LINE)
     wanted = _numbers_per_text(pairs.select(*_LINE).union(pairs.select("earlier_doc_id", "earlier_line")))
@@ -201,22 +262,32 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFr
     sets = extend(store(found, "line-words"), size="size(words)")
     with_later = pairs.join(sets.alias("later"), list(_LINE))
     same_line = "earlier.doc_id = earlier_doc_id AND earlier.line = earlier_line"
-    similar = _enough("size(array_intersect(later.words, earlier.words))", threshold)
+    above, below = threshold.as_integer_ratio()
+    overlap = "size(array_intersect(later.words, earlier.words))"
+    similar = f"{overlap} * {above + below}L >= (later.size + earlier.size) * {above}L"
     matched = with_later.join(sets.alias("earlier"), F.expr(f"{same_line} AND {similar}"), "left_semi")
     return store(matched.select(*_LINE).distinct(), "matched-lines")
 
 
 def _surviving_lines(texts: DataFrame, threshold: Fraction, postings_per_cell: int, words_per_block: int) -> DataFrame:
-    spark = texts.sparkSession
-
-    def with_families_settled() -> DataFrame:
-        sets = store_outcome(spark, lambda: _distinct_sets(texts, threshold, words_per_block), "line-sets")
-        settled = extend(_verified(_family_pairs(sets, threshold), texts, threshold), searches="false")
-        return sets.drop("family").join(settled.hint("shuffle_hash"), list(_LINE), "left").fillna({"searches": True})
-
-    sets = store_outcome(spark, with_families_settled, "searching-sets")
-    matched = _verified(_prefix_pairs(sets, threshold, postings_per_cell), texts, threshold)
-    return _numbers_per_text(sets.where("searches").join(matched, list(_LINE), "left_anti"))
+    sets = store_outcome(texts.sparkSession, lambda: _distinct_sets(texts, threshold, words_per_block), "line-sets")
+    postings = _postings(sets)
+    cells = _Cells.of(postings, postings_per_cell)
+
+    # The earliest set of a cut list is in all its cells, so that the first of each cell has something to match too.
+    earliest = cells.entries(cells.cut.select("token", "earliest.*"), _EVERY_CELL, _LISTED)
+    best = _search(cells.entries(postings, _OWN_CELL, _SEARCHES | _LISTED).union(earliest), threshold, best_only=True)
+    matched = _verified(best, texts, threshold)
+
+    in_cut_lists = postings.where(f"{_TOKEN_COUNT} > {cells.size}").join(cells.cut, "token", "left_semi")
+    unfinished = aggregate(union_all([best.where("has_more"), in_cut_lists]), _LINE)
+    undecided = store(unfinished.join(matched, list(_LINE), "left_anti"), "undecided-lines")
+    if not undecided.isEmpty():
+        asked = store(_postings(sets.join(undecided.hint("shuffle_hash"), list(_LINE), "left_semi")), "postings")
+        listed = cells.entries(probably_among(postings, asked, "token"), _OWN_CELL, _LISTED)
+        rest = _search(listed.union(cells.entries(asked, _EVERY_CELL, _SEARCHES)), threshold, best_only=False)
+        matched = matched.union(_verified(rest, texts, threshold))
+    return _numbers_per_text(sets.join(matched, list(_LINE), "left_anti"))
 
 
 def _with_kept_lines(

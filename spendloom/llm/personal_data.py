@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.frames import aggregate, extend, join_null_safe, project
 from spendloom.llm.documents import KEY, keyed
+from spendloom.llm.prefilter import probably_among
 from spendloom.llm.staging import store, store_outcome
 
 SEED_KINDS = ("email", "ip", "card", "phone")
@@ -45,7 +46,6 @@ _FORMATS = {
 _KINDS = f"array({', '.join(map(repr, _FORMATS))})"
 _CONTEXT_CHARS = 80
 _PATTERN = ("side", "phrase")
-_FILTER_SLOTS = 2**21
 
 
 @dataclass(frozen=True)
@@ -115,16 +115,11 @@ def _mentions(texts: DataFrame) -> DataFrame:
 
 
 def _phrase_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """How often phrases of one or two words occur in the corpus; all `wanted` phrases are among them.
-
-    A filter with a fixed number of slots is broadcast, so that most other phrases are dropped before they are counted.
-    """
+    """How often phrases of one or two words occur in the corpus; all `wanted` phrases are among them."""
     words = texts.select(F.explode(F.array(_context_words(F.col("text")))).alias("words"))
     pairs = words.selectExpr("inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, next)")
     phrases = pairs.selectExpr("stack(2, xxhash64(word), xxhash64(word, coalesce(next, ' '))) AS phrase")
-    slot = f"phrase & {_FILTER_SLOTS - 1}"
-    slots = F.broadcast(aggregate(wanted, [f"{slot} AS slot"]))
-    return aggregate(phrases.join(slots, F.expr(f"{slot} = slot"), "left_semi"), ["phrase"], occurrences="count(*)")
+    return aggregate(probably_among(phrases, wanted, "phrase"), ["phrase"], occurrences="count(*)")
 
 
 def _graph(texts: DataFrame, mentions: DataFrame, settings: Bootstrap) -> DataFrame:
