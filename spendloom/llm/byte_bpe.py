@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import Broadcast
@@ -92,40 +93,44 @@ def encode(
     return exchange_words(texts, partial(_pre_tokens, pattern), merge, _in_position_order, schema, words_per_block)
 
 
-def _concatenate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Glue together the bytes from each `head` up to the next one, which may come in a later batch."""
-    open_head, pieces = None, []
+def _whole_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut anew, so that each starts with a `head` and has all the tokens that follow its heads."""
+    held = []
     for batch in batches:
-        data, lengths = binary_parts(batch["bytes"])
-        starts = np.flatnonzero(batch["head"].is_valid().to_numpy(zero_copy_only=False))
-        continued, *begun = np.split(data, offsets_of(lengths)[starts])
-        pieces.append(continued.tobytes())
-        if begun:
-            heads, texts = batch["head"].take(starts), [piece.tobytes() for piece in begun]
-            if open_head is not None:
-                heads, texts = pa.concat_arrays([open_head, heads]), [b"".join(pieces), *texts]
-            open_head, pieces = heads[-1:], texts[-1:]
-            yield pa.record_batch({"head": heads[:-1], "decoded": pa.array(texts[:-1], pa.binary())})
-    if open_head is not None:
-        yield pa.record_batch({"head": open_head, "decoded": pa.array([b"".join(pieces)], pa.binary())})
+        heads = pc.indices_nonzero(batch["head"].is_valid())
+        last_head = heads[-1].as_py() if len(heads) else 0
+        if len(heads) and (held or last_head):
+            yield pa.concat_batches([*held, batch[:last_head]])
+            held = []
+        held.append(batch[last_head:])
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _spell_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tokens in _whole_rows(batches):
+        others, ids = tokens["head"].drop_null().flatten()
+        pieces = tokens["bytes"].take(pc.index_in(ids.flatten(), tokens["id"])).fill_null("\ufffd".encode())
+        data, lengths = binary_parts(pieces)
+        bounds = offsets_of(lengths)[offsets_of(ids.value_lengths().fill_null(0).to_numpy())]
+        yield pa.record_batch({"others": others, "decoded": binary_array(data, np.diff(bounds))})
 
 
 def decode(encoded: DataFrame, ranks: Ranks, ids: str = "ids") -> DataFrame:
     """Replace the column `ids` by `decoded`, the bytes that the ids stand for. All rows and other columns stay.
 
-    A null or empty list decodes to no bytes, and a null or unknown id to U+FFFD. An existing `decoded` column is
-    replaced. The token table is broadcast, so the tokens of a row stay together and in order without a shuffle.
+    A row's distinct ids are joined with the token table, and the bytes then go to the positions of their ids. The table
+    is broadcast, so the tokens of a row stay together without a shuffle.
+
+    A null or empty list decodes to no bytes, and a null or unknown id to U+FFFD. A `decoded` column is replaced.
     """
     _check(ranks)
     table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks.keys(), pa.binary())})
     token_bytes = F.broadcast(encoded.sparkSession.createDataFrame(table))
-    others = encoded.drop(ids, "decoded")
-    head = F.struct(others["*"]) if others.columns else F.lit(True)
-    tokens = encoded.select(head.alias("head"), F.col(ids).alias("ids")).selectExpr(
-        "head", "posexplode_outer(ids) AS (position, id)"
-    )
-    pieces = tokens.join(token_bytes, "id", "left").selectExpr(
-        "IF(position > 0, NULL, head) AS head", "coalesce(bytes, IF(position IS NULL, X'', X'EFBFBD')) AS bytes"
-    )
-    glued = pieces.mapInArrow(_concatenate, pieces.withColumnRenamed("bytes", "decoded").schema)
-    return glued.select(*(["head.*"] if others.columns else []), "decoded")
+    kept = encoded.drop(ids, "decoded")
+    others = F.struct(kept["*"]) if kept.columns else F.lit(True)
+    rows = encoded.select(others.alias("others"), F.col(ids).cast("array<int>").alias("ids"))
+    tokens = rows.selectExpr("struct(others, ids) AS head", "posexplode_outer(array_distinct(ids)) AS (number, id)")
+    joined = tokens.join(token_bytes, "id", "left").selectExpr("IF(number > 0, NULL, head) AS head", "id", "bytes")
+    decoded = joined.mapInArrow(_spell_out, rows.selectExpr("others", "binary(NULL) AS decoded").schema)
+    return decoded.select(*(["others.*"] if kept.columns else []), "decoded")
