@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from spendloom.llm.documents import keyed
 from spendloom.llm.word_exchange import (
     WORDS_PER_BLOCK,
-    Sequences,
+    Page,
     Shard,
     binary_array,
     binary_parts,
@@ -38,6 +38,7 @@ from spendloom.llm.word_exchange import (
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MOST_TOKENS = 1_000_000
 _ID_BYTES = 4
+_COMPRESSION_LEVEL = 9
 
 Ranks = Mapping[bytes, int]
 
@@ -71,9 +72,9 @@ def _merge_words(ranks: Broadcast, shard: Shard) -> pa.BinaryArray:
     return binary_array(np.frombuffer(ids, np.uint8), np.diff(ends) * _ID_BYTES)
 
 
-def _in_position_order(block: Sequences) -> Iterator[pa.RecordBatch]:
-    for texts in block.steps():
-        data, lengths = binary_parts(texts.values.take(texts.slots))
+def _in_position_order(ids_of_slots: pa.BinaryArray, pages: Iterable[Page]) -> Iterator[pa.RecordBatch]:
+    for texts in pages:
+        data, lengths = binary_parts(ids_of_slots.take(texts.slots))
         bounds = offsets_of(lengths)[offsets_of(texts.sizes)] // _ID_BYTES
         yield texts.keys.append_column("ids", pa.ListArray.from_arrays(bounds.astype(np.int32), data.view(np.int32)))
 
@@ -89,8 +90,8 @@ def encode(
     _check(ranks)
     texts = keyed(docs).select("doc_id", F.col("text").cast("binary"))
     merge = partial(_merge_words, docs.sparkSession.sparkContext.broadcast(dict(ranks)))
-    schema = "doc_id long, ids array<int>"
-    return exchange_words(texts, partial(_pre_tokens, pattern), merge, _in_position_order, schema, words_per_block)
+    split, schema = partial(_pre_tokens, pattern), "doc_id long, ids array<int>"
+    return exchange_words(texts, split, merge, _in_position_order, schema, words_per_block, _COMPRESSION_LEVEL)
 
 
 def _whole_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

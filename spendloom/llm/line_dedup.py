@@ -30,7 +30,7 @@ from spendloom.llm.prefilter import probably_among
 from spendloom.llm.staging import store, store_outcome
 from spendloom.llm.word_exchange import (
     WORDS_PER_BLOCK,
-    Sequences,
+    Page,
     Shard,
     binary_array,
     binary_parts,
@@ -102,9 +102,9 @@ def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
 
 
-def _token_sets(threshold: Fraction, block: Sequences) -> Iterator[pa.RecordBatch]:
+def _token_sets(threshold: Fraction, values: pa.BinaryArray, pages: Iterable[Page]) -> Iterator[pa.RecordBatch]:
     """Rows of `_SETS` for the lines of a block."""
-    tokens, rank_of_slot = np.unique(binary_parts(block.values)[0].view(np.int64), return_inverse=True)
+    tokens, rank_of_slot = np.unique(binary_parts(values)[0].view(np.int64), return_inverse=True)
     # The XOR of these over a set gives its bitmap and a 128-bit digest.
     marks = np.zeros((len(tokens), len(_BITMAP) + 2), np.int64)
     marks[:, -2] = hashes = _scrambled(tokens)
@@ -112,7 +112,7 @@ def _token_sets(threshold: Fraction, block: Sequences) -> Iterator[pa.RecordBatc
     marks[np.arange(len(tokens)), (hashes >> 6) % len(_BITMAP)] = 1 << (hashes & 63)
     first_shared = np.searchsorted(tokens, 2 << _SERIAL_BITS)
 
-    for lines in block.steps():
+    for lines in pages:
         rows = np.arange(len(lines.sizes) + 1) << 32
         ordered = np.sort(np.repeat(rows[:-1], lines.sizes) | rank_of_slot[lines.slots])
         ordered = ordered[np.diff(ordered, prepend=-1) != 0]

@@ -16,7 +16,7 @@ import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,34 +24,30 @@ import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from spendloom.functions.frames import aggregate
 from spendloom.llm.staging import store
 
-WORDS_PER_BLOCK = 6_000_000
+WORDS_PER_BLOCK = 8_000_000
 WORDS_PER_SHARD = 250_000
-_BYTES_PER_STEP = 2**20
-_WORDS_PER_STEP = 2**18
+_BYTES_PER_PAGE = 2**20
 _SHORT_SLOTS = 255
 
-_WORDS = ("data", "lengths", "counts")
-_LAYOUT = ("keys", "sizes", "short_slots", "long_slots")
+_PAGE = pa.struct(dict.fromkeys(["keys", "sizes", "short_slots", "long_slots"], pa.binary()))
+_BLOCK = pa.schema(
+    dict.fromkeys(["block", "data", "lengths", "counts"], pa.binary())
+    | {"word_count": pa.int64(), "pages": pa.list_(_PAGE)}
+)
+_PARCEL = "block binary, shard long, data binary, lengths binary"
 
 
-class Sequences(NamedTuple):
-    """Word sequences in which `values[slots[position]]` stands for the word at each position."""
+class Page(NamedTuple):
+    """A few word sequences of a block, laid end to end, with the slot of the word at each position."""
 
     keys: pa.RecordBatch
     sizes: np.ndarray
     slots: np.ndarray
-    values: pa.BinaryArray
-
-    def steps(self) -> Iterator[Sequences]:
-        """The same sequences, a few at a time."""
-        starts = offsets_of(self.sizes)
-        for first, last in runs_within(self.sizes, _WORDS_PER_STEP):
-            slots = self.slots[starts[first] : starts[last]]
-            yield self._replace(keys=self.keys[first:last], sizes=self.sizes[first:last], slots=slots)
 
 
 class Shard(NamedTuple):
@@ -64,6 +60,8 @@ class Shard(NamedTuple):
 
 
 Split = Callable[[pa.RecordBatch], tuple[pa.RecordBatch, pa.ListArray]]
+Resolve = Callable[[Shard], pa.BinaryArray]
+Assemble = Callable[[pa.BinaryArray, Iterable[Page]], Iterable[pa.RecordBatch]]
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -95,10 +93,12 @@ def binary_parts(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], np.diff(bounds)
 
 
-def _pack(numbers: np.ndarray, kind: type = np.int32) -> bytes:
+def _pack(numbers: np.ndarray, level: int, kind: type = np.int32) -> bytes:
     """Compress numbers with their first bytes together, then their second bytes, and so on."""
     planes = np.ascontiguousarray(numbers, kind).view(np.uint8).reshape(-1, np.dtype(kind).itemsize).T
-    return zstandard.compress(planes.tobytes(), 1)
+    stream = zstandard.ZstdCompressor(level).compressobj(planes.size)
+    parts = [stream.compress(plane.copy()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    return b"".join([*parts, stream.flush()])
 
 
 def _unpack(packed: bytes, kind: type = np.int32) -> np.ndarray:
@@ -106,17 +106,37 @@ def _unpack(packed: bytes, kind: type = np.int32) -> np.ndarray:
     return np.stack(list(planes), axis=1).view(kind).ravel()
 
 
-def _pack_values(values: pa.BinaryArray) -> dict[str, bytes]:
+def _pack_values(values: pa.BinaryArray, level: int) -> dict[str, bytes]:
     data, lengths = binary_parts(values)
-    return {"data": _pack(data, np.uint8), "lengths": _pack(lengths)}
+    return {"data": _pack(data, level, np.uint8), "lengths": _pack(lengths, level)}
 
 
 def _unpack_values(parcel: dict) -> pa.BinaryArray:
     return binary_array(_unpack(parcel["data"], np.uint8), _unpack(parcel["lengths"]))
 
 
+def _pack_page(page: Page, level: int) -> dict[str, bytes]:
+    keys = pa.BufferOutputStream()
+    with pa.ipc.new_stream(keys, page.keys.schema) as writer:
+        writer.write_batch(page.keys)
+    return {
+        "keys": zstandard.compress(keys.getvalue(), level),
+        "sizes": _pack(page.sizes, level),
+        "short_slots": _pack(np.minimum(page.slots, _SHORT_SLOTS), level, np.uint8),
+        "long_slots": _pack(page.slots.compress(page.slots >= _SHORT_SLOTS), level),
+    }
+
+
+def _unpack_page(packed: dict) -> Page:
+    slots = _unpack(packed["short_slots"], np.uint8).astype(np.int32)
+    slots[np.flatnonzero(slots == _SHORT_SLOTS)] = _unpack(packed["long_slots"])
+    keys = pa.ipc.open_stream(zstandard.decompress(packed["keys"])).read_next_batch()
+    return Page(keys, _unpack(packed["sizes"]), slots)
+
+
 def _hashes(words: pa.BinaryArray) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh32_intdigest, words.to_numpy(zero_copy_only=False)), np.int64, len(words))
+    some_at_a_time = (words[start : start + 2**14].to_numpy(False) for start in range(0, len(words), 2**14))
+    return np.fromiter(map(xxhash.xxh32_intdigest, chain.from_iterable(some_at_a_time)), np.int64, len(words))
 
 
 def _commonest_first(counts: np.ndarray) -> np.ndarray:
@@ -125,69 +145,70 @@ def _commonest_first(counts: np.ndarray) -> np.ndarray:
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Large rows one at a time. A worker outlives its task, so it hands back the memory that each one took."""
     for batch in batches:
         for row in range(len(batch)):
             yield batch.slice(row, 1).to_pylist()[0]
+            pa.default_memory_pool().release_unused()
 
 
-def _block(keys: list[pa.RecordBatch], sizes: list[np.ndarray], chunks: list[pa.DictionaryArray]) -> pa.RecordBatch:
-    """One row for a block. Its words are in hash order, so every shard gets one run of them."""
-    numbered = pa.chunked_array(chunks).unify_dictionaries().combine_chunks()
-    words, numbers = numbered.dictionary.cast(pa.binary()), numbered.indices.to_numpy()
+def _block(pages: list[Page], words_of_pages: list[pa.Array], level: int) -> pa.RecordBatch:
+    """A row of `_BLOCK` from pages that each number their own words. Words are in hash order, to be cut into shards."""
+    numbered = pa.chunked_array(words_of_pages).dictionary_encode().combine_chunks()
+    words = numbered.dictionary.cast(pa.binary())
+    numbers = np.split(numbered.indices.to_numpy(), np.cumsum(list(map(len, words_of_pages)))[:-1])
+    counts = np.zeros(len(words), np.int64)
+    for page, own in zip(pages, numbers):
+        counts[own] += np.bincount(page.slots, minlength=len(own))
+
     by_hash = np.argsort(_hashes(words))
-    counts = np.zeros(len(words), np.int32)
-    np.add.at(counts, numbers, np.int32(1))
     slot_of = np.empty(len(words), np.int32)
     slot_of[by_hash[_commonest_first(counts[by_hash])]] = np.arange(len(words))
-    slots = slot_of[numbers]
-
-    stream = pa.BufferOutputStream()
-    with pa.ipc.new_stream(stream, keys[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_batch(pa.concat_batches(keys))
+    renumbered = (page._replace(slots=slot_of[own].take(page.slots)) for page, own in zip(pages, numbers))
     row = {
         "block": uuid.uuid4().bytes,
         "word_count": len(words),
-        **_pack_values(words.take(by_hash)),
-        "counts": _pack(counts[by_hash]),
-        "keys": stream.getvalue().to_pybytes(),
-        "sizes": _pack(np.concatenate(sizes)),
-        "short_slots": _pack(np.minimum(slots, _SHORT_SLOTS), np.uint8),
-        "long_slots": _pack(slots[slots >= _SHORT_SLOTS]),
+        **_pack_values(words.take(by_hash), level),
+        "counts": _pack(counts[by_hash], level),
+        "pages": [_pack_page(page, level) for page in renumbered],
     }
-    return pa.RecordBatch.from_pylist([row])
+    return pa.RecordBatch.from_pylist([row], _BLOCK)
 
 
-def _blocks(split: Split, words_per_block: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys, sizes, chunks, held = [], [], [], 0
+def _blocks(split: Split, size: int, level: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pages, words_of_pages, held = [], [], 0
     for batch in batches:
-        for first, last in runs_within(binary_parts(batch["text"])[1], min(_BYTES_PER_STEP, words_per_block)):
-            sequence_keys, words = split(batch[first:last])
-            keys.append(pa.concat_batches([sequence_keys]))
-            sizes.append(words.value_lengths().to_numpy())
-            chunks.append(words.flatten().dictionary_encode())
-            held += len(chunks[-1]) + len(words)
-            if held >= words_per_block:
-                yield _block(keys, sizes, chunks)
-                keys, sizes, chunks, held = [], [], [], 0
+        for first, last in runs_within(binary_parts(batch["text"])[1], min(_BYTES_PER_PAGE, size)):
+            keys, words = split(batch[first:last])
+            numbered = words.flatten().dictionary_encode()
+            # Copied keys do not keep the texts of their batch in memory.
+            pages.append(Page(pa.concat_batches([keys]), words.value_lengths().to_numpy(), numbered.indices.to_numpy()))
+            words_of_pages.append(numbered.dictionary)
+            held += len(numbered) + len(words)
+            if held >= size:
+                yield _block(pages, words_of_pages, level)
+                pages, words_of_pages, held = [], [], 0
     if held:
-        yield _block(keys, sizes, chunks)
+        yield _block(pages, words_of_pages, level)
+    del pages, words_of_pages
+    pa.default_memory_pool().release_unused()
 
 
-def _requests(shard_count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _requests(shard_count: int, level: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
         words, counts = _unpack_values(row), _unpack(row["counts"])
         shards = _hashes(words) * shard_count >> 32
         parcels = [
             {"block": row["block"], "shard": int(shards[first])}
-            | _pack_values(words[first:last])
-            | {"counts": _pack(counts[first:last])}
+            | _pack_values(words[first:last], level)
+            | {"counts": _pack(counts[first:last], level)}
             for first, last in equal_runs(shards)
         ]
         if parcels:
             yield pa.RecordBatch.from_pylist(parcels)
 
 
-def _answers(resolve: Callable[[Shard], pa.BinaryArray], shard_count: int, requests: pa.Table) -> pa.Table:
+def _answers(resolve: Resolve, shard_count: int, level: int, requests: pa.Table) -> pa.Table:
     parcels = requests.sort_by("block").to_pylist()
     shard, asked = parcels[0]["shard"], [_unpack_values(parcel) for parcel in parcels]
     numbered = pa.concat_arrays(asked).dictionary_encode()
@@ -196,47 +217,40 @@ def _answers(resolve: Callable[[Shard], pa.BinaryArray], shard_count: int, reque
     bounds = pairwise(offsets_of(np.array([len(words) for words in asked])))
     return pa.Table.from_pylist(
         [
-            {"block": parcel["block"], "shard": shard} | _pack_values(values[first:last])
+            {"block": parcel["block"], "shard": shard} | _pack_values(values[first:last], level)
             for parcel, (first, last) in zip(parcels, bounds)
         ]
     )
 
 
-def _resolved(row: dict) -> Sequences:
-    slots = _unpack(row["short_slots"], np.uint8).astype(np.int32)
-    slots[slots == _SHORT_SLOTS] = _unpack(row["long_slots"])
-    values = pa.concat_arrays([pa.array([], pa.binary()), *map(_unpack_values, row["answers"] or [])])
-    keys = pa.ipc.open_stream(row["keys"]).read_next_batch()
-    return Sequences(keys, _unpack(row["sizes"]), slots, values.take(_commonest_first(_unpack(row["counts"]))))
+def _reassemble(assemble: Assemble, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        values = pa.concat_arrays([pa.array([], pa.binary()), *map(_unpack_values, row["answers"] or [])])
+        values = values.take(_commonest_first(_unpack(row["counts"])))
+        yield from assemble(values, map(_unpack_page, row["pages"]))
 
 
 def exchange_words(
     texts: DataFrame,
     split: Split,
-    resolve: Callable[[Shard], pa.BinaryArray],
-    assemble: Callable[[Sequences], Iterable[pa.RecordBatch]],
+    resolve: Resolve,
+    assemble: Assemble,
     schema: str,
     words_per_block: int = WORDS_PER_BLOCK,
+    level: int = 1,
 ) -> DataFrame:
-    """Run the exchange over a frame with a non-null `text` column.
+    """Run the exchange over a frame with a non-null `text` column, compressing at the given zstandard `level`.
 
     `split` turns rows into sequences, as their keys and their words. `resolve` gives one value for each word of a
-    shard. `assemble` turns a block's resolved sequences into rows of `schema`.
+    shard. `assemble` turns the values of a block, by slot, and its pages into rows of `schema`.
     """
-    columns = ", ".join(f"{name} binary" for name in (*_WORDS, *_LAYOUT))
-    exploded = texts.mapInArrow(partial(_blocks, split, words_per_block), f"block binary, word_count long, {columns}")
+    exploded = texts.mapInArrow(partial(_blocks, split, words_per_block, level), from_arrow_schema(_BLOCK))
     blocks = store(exploded, "word-blocks", compression="none", maxRecordsPerFile=1)
     travelling = blocks.selectExpr("coalesce(sum(word_count), 0)").first()[0]
     shard_count = max(1, math.ceil(travelling / min(WORDS_PER_SHARD, words_per_block)))
 
-    parcel = "block binary, shard long, data binary, lengths binary"
-    requests = blocks.select("block", *_WORDS).mapInArrow(partial(_requests, shard_count), f"{parcel}, counts binary")
-    answers = requests.groupBy("shard").applyInArrow(lambda group: _answers(resolve, shard_count, group), parcel)
-    per_block = aggregate(answers, ["block"], answers="sort_array(collect_list(struct(shard, data, lengths)))")
-    joined = blocks.select("block", "counts", *_LAYOUT).join(per_block.hint("merge"), "block", "left")
-
-    def reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            yield from assemble(_resolved(row))
-
-    return joined.mapInArrow(reassemble, schema)
+    requests = blocks.drop("pages").mapInArrow(partial(_requests, shard_count, level), f"{_PARCEL}, counts binary")
+    shards = requests.groupBy("shard").applyInArrow(lambda group: _answers(resolve, shard_count, level, group), _PARCEL)
+    answers = aggregate(shards, ["block"], answers="sort_array(collect_list(struct(shard, data, lengths)))")
+    joined = blocks.select("block", "counts", "pages").join(answers.hint("merge"), "block", "left")
+    return joined.mapInArrow(partial(_reassemble, assemble), schema)
