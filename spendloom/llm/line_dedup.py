@@ -49,12 +49,12 @@ _TOKEN_COUNT = f"shiftright(token, {_SERIAL_BITS})"
 # `line` holds a hash of the text above the line's number, which tells apart texts that share a `doc_id`.
 _LINE = ("doc_id", "line")
 _NUMBER_BITS = 32
-_BITMAP = ("bits_0", "bits_1", "bits_2", "bits_3")
-_SKETCH = (*_LINE, "size", *_BITMAP)
-_SETS = (
-    f"doc_id long, line long, size int, {', '.join(f'{name} long' for name in _BITMAP)}, "
-    "first_position int, prefix array<long>, digest_0 long, digest_1 long"
-)
+_SETS = "doc_id long, line long, sketch binary, words_left int, prefix array<long>, digest_0 long, digest_1 long"
+
+# What the filters need to know of a set. It travels with every posting, as one value.
+_BITMAP_WORDS = 4
+_SKETCH = np.dtype([("doc_id", "<i8"), ("line", "<i8"), ("size", "<i8"), ("bitmap", "<u8", _BITMAP_WORDS)])
+
 _PAIR = (*_LINE, "earlier_doc_id", "earlier_line")
 _PAIRS = f"{', '.join(f'{name} long' for name in _PAIR)}, has_more boolean"
 _PAIRS_PER_STEP = 2**17
@@ -106,10 +106,10 @@ def _token_sets(threshold: Fraction, values: pa.BinaryArray, pages: Iterable[Pag
     """Rows of `_SETS` for the lines of a block."""
     tokens, rank_of_slot = np.unique(binary_parts(values)[0].view(np.int64), return_inverse=True)
     # The XOR of these over a set gives its bitmap and a 128-bit digest.
-    marks = np.zeros((len(tokens), len(_BITMAP) + 2), np.int64)
+    marks = np.zeros((len(tokens), _BITMAP_WORDS + 2), np.int64)
     marks[:, -2] = hashes = _scrambled(tokens)
     marks[:, -1] = _scrambled(hashes)
-    marks[np.arange(len(tokens)), (hashes >> 6) % len(_BITMAP)] = 1 << (hashes & 63)
+    marks[np.arange(len(tokens)), (hashes >> 6) % _BITMAP_WORDS] = 1 << (hashes & 63)
     first_shared = np.searchsorted(tokens, 2 << _SERIAL_BITS)
 
     for lines in pages:
@@ -118,7 +118,8 @@ def _token_sets(threshold: Fraction, values: pa.BinaryArray, pages: Iterable[Pag
         ordered = ordered[np.diff(ordered, prepend=-1) != 0]
         bounds, ranks = np.searchsorted(ordered, rows), ordered & 0xFFFFFFFF
         starts, sizes = bounds[:-1], np.diff(bounds)
-        *bitmap, digest_0, digest_1 = np.bitwise_xor.reduceat(marks.take(ranks, axis=0), starts).T
+        combined = np.bitwise_xor.reduceat(marks.take(ranks, axis=0), starts)
+        sketches = np.column_stack([*(lines.keys[name] for name in _LINE), sizes, combined[:, :_BITMAP_WORDS]])
 
         least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
         prefix_ends = bounds[1:] - least_overlap + 1
@@ -129,12 +130,11 @@ def _token_sets(threshold: Fraction, values: pa.BinaryArray, pages: Iterable[Pag
         yield pa.record_batch(
             {
                 **{name: lines.keys[name] for name in _LINE},
-                "size": sizes.astype(np.int32),
-                **dict(zip(_BITMAP, bitmap)),
-                "first_position": (prefix_starts - starts).astype(np.int32),
+                "sketch": binary_array(sketches.ravel(), np.full(len(sizes), _SKETCH.itemsize)),
+                "words_left": (bounds[1:] - prefix_starts).astype(np.int32),
                 "prefix": pa.ListArray.from_arrays(offsets_of(listed).astype(np.int32), prefixes),
-                "digest_0": digest_0,
-                "digest_1": digest_1,
+                "digest_0": combined[:, -2],
+                "digest_1": combined[:, -1],
             }
         )
 
@@ -142,7 +142,7 @@ def _token_sets(threshold: Fraction, values: pa.BinaryArray, pages: Iterable[Pag
 def _distinct_sets(texts: DataFrame, threshold: Fraction, words_per_block: int) -> DataFrame:
     """The earliest line of each distinct set of words."""
     lines = exchange_words(texts, _split_lines, _tokens, partial(_token_sets, threshold), _SETS, words_per_block)
-    earliest = f"min(struct({', '.join(_SKETCH)}, first_position, prefix))"
+    earliest = "min(struct(doc_id, line, sketch, words_left, prefix))"
     return aggregate(lines, ["digest_0", "digest_1"], earliest=earliest).select("earliest.*")
 
 
@@ -159,15 +159,13 @@ def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.concat_batches(held)
 
 
-def _filtered_pairs(entries: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple[np.ndarray, ...]]:
+def _filtered_pairs(entries: pa.RecordBatch, sketches: np.ndarray, threshold: Fraction) -> Iterator[tuple]:
     """The rows of a later and an earlier entry of one bucket that pass all filters, and their margin in the last.
 
     Two sets match if their overlap times `weight` reaches the sum of their `needs`.
     """
-    doc_id, line, sizes, words_left, bucket, roles = (
-        entries[name].to_numpy().astype(np.int64) for name in (*_LINE, "size", "words_left", "bucket", "roles")
-    )
-    bitmap = [entries[name].to_numpy().view(np.uint64) for name in _BITMAP]
+    doc_id, line, sizes, bitmap = (sketches[name].T.copy() for name in _SKETCH.names)
+    words_left, bucket, roles = (np.asarray(entries[name], np.int64) for name in ("words_left", "bucket", "roles"))
     weight, needs = threshold.numerator + threshold.denominator, threshold.numerator * sizes
 
     # The length filter, and the positional filter of the smaller set, leave each entry one range of larger sets.
@@ -196,7 +194,8 @@ def _filtered_pairs(entries: pa.RecordBatch, threshold: Fraction) -> Iterator[tu
 def _candidates(threshold: Fraction, best_only: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows of `_PAIRS`: all candidates of each searching entry, or its best one and whether it `has_more`."""
     for entries in _whole_buckets(batches):
-        found = _filtered_pairs(entries, threshold)
+        sketches = binary_parts(entries["sketch"])[0].view(_SKETCH)
+        found = _filtered_pairs(entries, sketches, threshold)
         best, counts = np.zeros((2, len(entries)), np.int64)
         if best_only:
             for later, earlier, margin in found:
@@ -204,13 +203,14 @@ def _candidates(threshold: Fraction, best_only: bool, batches: Iterable[pa.Recor
                 np.add.at(counts, later, 1)
             found = [(np.flatnonzero(counts), best[counts > 0] & 0xFFFFFFFF)]
         for later, earlier, *_ in found:
-            ends = [entries[name].take(rows) for rows in (later, earlier) for name in _LINE]
+            ends = [sketches[name][rows] for rows in (later, earlier) for name in _LINE]
             yield pa.record_batch([*ends, counts[later] > 1], [*_PAIR, "has_more"])
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    listed = sets.selectExpr(*_SKETCH, "first_position", "posexplode(prefix) AS (place, token)")
-    return project(listed, *_SKETCH, "token", words_left="size - first_position - place")
+    """One row per `token` of each prefix, with the number of `words_left` in the set from that one on."""
+    listed = sets.selectExpr(*_LINE, "sketch", "words_left", "posexplode(prefix) AS (place, token)")
+    return project(listed, *_LINE, "sketch", "token", words_left="words_left - place")
 
 
 @dataclass(frozen=True)
@@ -226,7 +226,7 @@ class _Cells:
             postings.where(f"{_TOKEN_COUNT} > {size}"),
             ["token"],
             cells=f"ceil(count(*) / {size})",
-            earliest=f"min(struct({', '.join(_SKETCH)}, words_left))",
+            earliest="min(struct(doc_id, line, sketch, words_left))",
         )
         return cls(size, store(lists.where("cells > 1"), "long-posting-lists"))
 
@@ -235,7 +235,7 @@ class _Cells:
         common = postings.where(f"{_TOKEN_COUNT} > {self.size}").join(self.cut.drop("earliest"), "token", "left")
         counted = union_all([common, postings.where(f"{_TOKEN_COUNT} <= {self.size}")]).fillna({"cells": 1})
         bucket = f"token ^ shiftleft(cell, {_SERIAL_BITS})"
-        return project(extend(counted, cell=cell), *_SKETCH, "words_left", bucket=bucket, roles=str(roles))
+        return project(extend(counted, cell=cell), "sketch", "words_left", bucket=bucket, roles=str(roles))
 
 
 def _search(entries: DataFrame, threshold: Fraction, best_only: bool) -> DataFrame:
@@ -255,7 +255,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFr
     if pairs.isEmpty():
         return pairs.select(*_LINE)
     wanted = _numbers_per_text(pairs.select(*_LINE).union(pairs.select("earlier_doc_id", "earlier_line")))
-    split = texts.join(wanted.hint("shuffle_hash"), list(_LINE)).withColumn("lines", F.split("text", "\n"))
+    fetched = probably_among(texts, wanted, "doc_id").join(wanted.hint("shuffle_hash"), list(_LINE))
+    split = fetched.withColumn("lines", F.split("text", "\n"))
     lines = split.selectExpr("doc_id", "line", "lines", "explode(numbers) AS number")
     words = F.array_distinct(words_of(F.get("lines", "number")))
     found = lines.select("doc_id", F.expr("line + number AS line"), words.alias("words"))
