@@ -54,6 +54,8 @@ _SETS = "doc_id long, line long, sketch binary, words_left int, prefix array<lon
 # What the filters need to know of a set. It travels with every posting, as one value.
 _BITMAP_WORDS = 4
 _SKETCH = np.dtype([("doc_id", "<i8"), ("line", "<i8"), ("size", "<i8"), ("bitmap", "<u8", _BITMAP_WORDS)])
+_ENTRY = np.dtype([("bucket", "<i8"), ("sketch", _SKETCH), ("words_left", "<i4"), ("roles", "<i4")])
+_ENTRIES_PER_SHARD = 2**16
 
 _PAIR = (*_LINE, "earlier_doc_id", "earlier_line")
 _PAIRS = f"{', '.join(f'{name} long' for name in _PAIR)}, has_more boolean"
@@ -146,30 +148,34 @@ def _distinct_sets(texts: DataFrame, threshold: Fraction, words_per_block: int)
     return aggregate(lines, ["digest_0", "digest_1"], earliest=earliest).select("earliest.*")
 
 
-def _whole_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches that are sorted by `bucket`, cut anew so that no bucket spans two."""
-    held = []
-    for batch in filter(len, batches):
-        buckets = batch["bucket"].to_numpy()
-        if last_bucket := np.searchsorted(buckets, buckets[-1]):
-            yield pa.concat_batches([*held, batch[:last_bucket]])
-            held = []
-        held.append(batch[last_bucket:])
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _filtered_pairs(entries: pa.RecordBatch, sketches: np.ndarray, threshold: Fraction) -> Iterator[tuple]:
+def _parcels(shard_count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make an entry of each of a row's `buckets`, and pack the entries of a batch that go to one shard together."""
+    for batch in batches:
+        buckets, counts = batch["buckets"].flatten().to_numpy(), batch["buckets"].value_lengths().to_numpy()
+        places, rows = _ranges(np.zeros_like(counts), counts), np.repeat(np.arange(len(batch)), counts)
+        shards = _scrambled(buckets) % shard_count
+        order = np.argsort(shards)
+        entries = np.empty(len(order), _ENTRY)
+        entries["bucket"] = buckets[order]
+        entries["sketch"] = binary_parts(batch["sketch"])[0].view(_SKETCH).take(rows[order])
+        entries["words_left"] = (batch["words_left"].to_numpy()[rows] - places)[order]
+        entries["roles"] = batch["roles"].to_numpy()[rows[order]]
+        numbers, sizes = np.unique(shards, return_counts=True)
+        parcels = binary_array(entries.view(np.uint8), sizes * _ENTRY.itemsize)
+        yield pa.record_batch({"shard": numbers, "entries": parcels})
+
+
+def _filtered_pairs(entries: np.ndarray, threshold: Fraction) -> Iterator[tuple[np.ndarray, ...]]:
     """The rows of a later and an earlier entry of one bucket that pass all filters, and their margin in the last.
 
     Two sets match if their overlap times `weight` reaches the sum of their `needs`.
     """
-    doc_id, line, sizes, bitmap = (sketches[name].T.copy() for name in _SKETCH.names)
-    words_left, bucket, roles = (np.asarray(entries[name], np.int64) for name in ("words_left", "bucket", "roles"))
+    doc_id, line, sizes, bitmap = (entries["sketch"][name].T.copy() for name in _SKETCH.names)
+    words_left, roles = entries["words_left"].astype(np.int64), entries["roles"]
     weight, needs = threshold.numerator + threshold.denominator, threshold.numerator * sizes
 
     # The length filter, and the positional filter of the smaller set, leave each entry one range of larger sets.
-    buckets = np.cumsum(np.diff(bucket, prepend=bucket[0]) != 0) << 32
+    buckets = np.unique(entries["bucket"], return_inverse=True)[1] << 32
     by_size = np.argsort(buckets | sizes)
     largest = np.clip((weight * words_left - needs) // threshold.numerator, 0, 2**31)
     ends = np.searchsorted((buckets | sizes)[by_size], (buckets | largest)[by_size], side="right")
@@ -191,20 +197,18 @@ def _filtered_pairs(entries: pa.RecordBatch, sketches: np.ndarray, threshold: Fr
             yield later[passes], earlier[passes], margin[passes]
 
 
-def _candidates(threshold: Fraction, best_only: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidates(entries: np.ndarray, threshold: Fraction, best_only: bool) -> Iterator[pa.RecordBatch]:
     """Rows of `_PAIRS`: all candidates of each searching entry, or its best one and whether it `has_more`."""
-    for entries in _whole_buckets(batches):
-        sketches = binary_parts(entries["sketch"])[0].view(_SKETCH)
-        found = _filtered_pairs(entries, sketches, threshold)
-        best, counts = np.zeros((2, len(entries)), np.int64)
-        if best_only:
-            for later, earlier, margin in found:
-                np.maximum.at(best, later, np.minimum(margin, 2**30) << 32 | earlier)
-                np.add.at(counts, later, 1)
-            found = [(np.flatnonzero(counts), best[counts > 0] & 0xFFFFFFFF)]
-        for later, earlier, *_ in found:
-            ends = [sketches[name][rows] for rows in (later, earlier) for name in _LINE]
-            yield pa.record_batch([*ends, counts[later] > 1], [*_PAIR, "has_more"])
+    found = _filtered_pairs(entries, threshold)
+    best, counts = np.zeros((2, len(entries)), np.int64)
+    if best_only:
+        for later, earlier, margin in found:
+            np.maximum.at(best, later, np.minimum(margin, 2**30) << 32 | earlier)
+            np.add.at(counts, later, 1)
+        found = [(np.flatnonzero(counts), best[counts > 0] & 0xFFFFFFFF)]
+    for later, earlier, *_ in found:
+        ends = [entries["sketch"][name][rows] for rows in (later, earlier) for name in _LINE]
+        yield pa.record_batch([*ends, counts[later] > 1], [*_PAIR, "has_more"])
 
 
 def _postings(sets: DataFrame) -> DataFrame:
@@ -221,29 +225,61 @@ class _Cells:
     cut: DataFrame
 
     @classmethod
-    def of(cls, postings: DataFrame, size: int) -> _Cells:
+    def of(cls, sets: DataFrame, size: int) -> _Cells:
         lists = aggregate(
-            postings.where(f"{_TOKEN_COUNT} > {size}"),
+            _postings(sets).where(f"{_TOKEN_COUNT} > {size}"),
             ["token"],
             cells=f"ceil(count(*) / {size})",
             earliest="min(struct(doc_id, line, sketch, words_left))",
         )
         return cls(size, store(lists.where("cells > 1"), "long-posting-lists"))
 
-    def entries(self, postings: DataFrame, cell: str, roles: int) -> DataFrame:
-        """The postings in the buckets of their token and `cell`. Those of rare words need no look-up."""
-        common = postings.where(f"{_TOKEN_COUNT} > {self.size}").join(self.cut.drop("earliest"), "token", "left")
-        counted = union_all([common, postings.where(f"{_TOKEN_COUNT} <= {self.size}")]).fillna({"cells": 1})
+    def common_postings(self, sets: DataFrame) -> DataFrame:
+        """The postings of the words that are common enough to have a cut list."""
+        return _postings(sets).where(f"{_TOKEN_COUNT} > {self.size}")
+
+    def in_whole_lists(self, sets: DataFrame, roles: int) -> DataFrame:
+        """All other postings, which start each prefix. Their bucket is their token."""
+        rare = f"filter(prefix, token -> {_TOKEN_COUNT} <= {self.size})"
+        return project(sets, "sketch", "words_left", buckets=rare, roles=str(roles))
+
+    def in_cells(self, postings: DataFrame, cell: str, roles: int) -> DataFrame:
+        """The postings in the buckets of their token and `cell`."""
+        placed = extend(postings.join(self.cut.drop("earliest"), "token", "left").fillna({"cells": 1}), cell=cell)
         bucket = f"token ^ shiftleft(cell, {_SERIAL_BITS})"
-        return project(extend(counted, cell=cell), "sketch", "words_left", bucket=bucket, roles=str(roles))
+        return project(placed, "sketch", "words_left", buckets=f"array({bucket})", roles=str(roles))
+
 
+def _search(rows: DataFrame, entry_count: int, threshold: Fraction, best_only: bool) -> DataFrame:
+    def search_shard(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = np.concatenate([binary_parts(batch["entries"])[0] for batch in parcels]).view(_ENTRY)
+        yield from _candidates(entries, threshold, best_only)
 
-def _search(entries: DataFrame, threshold: Fraction, best_only: bool) -> DataFrame:
-    in_buckets = entries.repartition("bucket").sortWithinPartitions("bucket")
-    pairs = in_buckets.mapInArrow(partial(_candidates, threshold, best_only), _PAIRS)
+    dealt = rows.mapInArrow(partial(_parcels, entry_count // _ENTRIES_PER_SHARD + 1), "shard long, entries binary")
+    pairs = dealt.groupBy("shard").applyInArrow(search_shard, _PAIRS)
     return store(aggregate(pairs, _PAIR, has_more="max(has_more)"), "line-pairs")
 
 
+def _best_candidates(sets: DataFrame, cells: _Cells, threshold: Fraction) -> DataFrame:
+    """Every set searches the cells that list it. The earliest set of a cut list is in all its cells."""
+    rows = [
+        cells.in_whole_lists(sets, _SEARCHES | _LISTED),
+        cells.in_cells(cells.common_postings(sets), _OWN_CELL, _SEARCHES | _LISTED),
+        cells.in_cells(cells.cut.select("token", "earliest.*"), _EVERY_CELL, _LISTED),
+    ]
+    entry_count = sets.selectExpr("coalesce(sum(size(prefix)), 0)").first()[0]
+    return _search(union_all(rows), entry_count, threshold, best_only=True)
+
+
+def _all_candidates(lines: DataFrame, sets: DataFrame, cells: _Cells, threshold: Fraction) -> DataFrame:
+    """The sets of the given lines search every cell of their lists."""
+    own_sets = probably_among(sets, lines, "doc_id").join(lines.hint("shuffle_hash"), list(_LINE), "left_semi")
+    asked = store(_postings(own_sets), "postings")
+    listed = cells.in_cells(probably_among(_postings(sets), asked, "token"), _OWN_CELL, _LISTED)
+    rows = store(listed.union(cells.in_cells(asked, _EVERY_CELL, _SEARCHES)), "postings")
+    return _search(rows, rows.count(), threshold, best_only=False)
+
+
 def _numbers_per_text(lines: DataFrame) -> DataFrame:
     first_line = f"shiftleft(shiftright(line, {_NUMBER_BITS}), {_NUMBER_BITS})"
     numbered = project(lines, "doc_id", number=f"int(line - {first_line})", line=first_line)
@@ -272,22 +308,15 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: Fraction) -> DataFr
 
 def _surviving_lines(texts: DataFrame, threshold: Fraction, postings_per_cell: int, words_per_block: int) -> DataFrame:
     sets = store_outcome(texts.sparkSession, lambda: _distinct_sets(texts, threshold, words_per_block), "line-sets")
-    postings = _postings(sets)
-    cells = _Cells.of(postings, postings_per_cell)
-
-    # The earliest set of a cut list is in all its cells, so that the first of each cell has something to match too.
-    earliest = cells.entries(cells.cut.select("token", "earliest.*"), _EVERY_CELL, _LISTED)
-    best = _search(cells.entries(postings, _OWN_CELL, _SEARCHES | _LISTED).union(earliest), threshold, best_only=True)
+    cells = _Cells.of(sets, postings_per_cell)
+    best = _best_candidates(sets, cells, threshold)
     matched = _verified(best, texts, threshold)
 
-    in_cut_lists = postings.where(f"{_TOKEN_COUNT} > {cells.size}").join(cells.cut, "token", "left_semi")
+    in_cut_lists = cells.common_postings(sets).join(cells.cut, "token", "left_semi")
     unfinished = aggregate(union_all([best.where("has_more"), in_cut_lists]), _LINE)
     undecided = store(unfinished.join(matched, list(_LINE), "left_anti"), "undecided-lines")
     if not undecided.isEmpty():
-        asked = store(_postings(sets.join(undecided.hint("shuffle_hash"), list(_LINE), "left_semi")), "postings")
-        listed = cells.entries(probably_among(postings, asked, "token"), _OWN_CELL, _LISTED)
-        rest = _search(listed.union(cells.entries(asked, _EVERY_CELL, _SEARCHES)), threshold, best_only=False)
-        matched = matched.union(_verified(rest, texts, threshold))
+        matched = matched.union(_verified(_all_candidates(undecided, sets, cells, threshold), texts, threshold))
     return _numbers_per_text(sets.join(matched, list(_LINE), "left_anti"))
 
 
