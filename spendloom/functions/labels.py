@@ -19,7 +19,9 @@ def json_value(json: str, schema: str, single_quotes: bool = False) -> str:
     options = f"map('allowSingleQuotes', '{single_quotes}', 'allowNonNumericNumbers', 'false')"
     # On its own, from_json stops after the first value and would accept trailing text.
     parsed = f"from_json(concat('[', {json}, ']'), {literal(f'array<{schema}>')}, {options})"
-    return bind(parsed, "found", "IF(size(found) = 1, found[0], NULL)")
+    # Trailing text could also close that bracket itself. Within braces the same text is an error.
+    is_whole = f"""NOT contains({json}, ']') OR json_object_keys(concat('{{"":', {json}, '}}')) IS NOT NULL"""
+    return bind(parsed, "found", f"IF(size(found) = 1 AND ({is_whole}), found[0], NULL)")
 
 
 def entry(key: str, value: str) -> str:

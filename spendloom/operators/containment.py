@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from spendloom.functions.frames import aggregate, extend, project
+from spendloom.functions.frames import aggregate, extend, project, union_all
+from spendloom.functions.sql import first_true
 
-_LONGEST_PREFIX = 16
+# A fragment is looked up by the longest of these prefixes that it has.
+_PREFIX_WIDTHS = (16, 8, 4, 2, 1)
 
 
 def contained_fragments(texts: DataFrame, fragments: DataFrame) -> DataFrame:
@@ -15,12 +17,19 @@ def contained_fragments(texts: DataFrame, fragments: DataFrame) -> DataFrame:
     Two equi-joins do it. The first looks up every position of a text among the fragments' prefixes, which
     tells how long a fragment starting there could be. The second looks up exactly those substrings. However
     many fragments share a prefix, a position meets each length only once, so the work is linear in the texts.
+    Each width of prefix has its own joins, so a short fragment does not blunt the search for the long ones.
     """
-    fragments = aggregate(fragments.where("fragment <> ''"), ["fragment"])
-    width = fragments.selectExpr(f"least(min(length(fragment)), {_LONGEST_PREFIX})").first()[0]
-    lengths = aggregate(fragments, [f"left(fragment, {width}) AS prefix", "length(fragment) AS fragment_length"])
-    long_enough = aggregate(texts.where(f"length(text) >= {width}"), ["text"])
-    positions = extend(long_enough, start=f"explode(sequence(1, length(text) - {width} + 1))")
-    possible = extend(positions, prefix=f"substring(text, start, {width})").join(lengths, "prefix")
-    pieces = project(possible, "text", fragment="substring(text, start, fragment_length)")
-    return pieces.join(fragments, "fragment", "semi").distinct()
+    widths = first_true((f"length(fragment) >= {width}", str(width)) for width in _PREFIX_WIDTHS)
+    banded = project(fragments.where("fragment <> ''"), "fragment", width=widths)
+
+    def search(width: int) -> DataFrame:
+        band = aggregate(banded.where(f"width = {width}"), ["fragment"])
+        lengths = aggregate(band, [f"left(fragment, {width}) AS prefix", "length(fragment) AS fragment_length"])
+        long_enough = aggregate(texts.where(f"length(text) >= {width}"), ["text"])
+        positions = extend(long_enough, start=f"explode(sequence(1, length(text) - {width} + 1))")
+        possible = extend(positions, prefix=f"substring(text, start, {width})").join(lengths, "prefix")
+        pieces = project(possible, "text", fragment="substring(text, start, fragment_length)")
+        return pieces.join(band, "fragment", "semi")
+
+    in_use = [row.width for row in aggregate(banded, ["width"]).collect()]
+    return union_all(map(search, in_use or _PREFIX_WIDTHS[:1])).distinct()

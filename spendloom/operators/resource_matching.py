@@ -55,6 +55,7 @@ _RULES = (
     _Rule("GCP", "volume", "resource", "contains", "csi_volume_handle"),
 )
 _IS_HOST_RULE = one_of("rule", [number for number, rule in enumerate(_RULES) if rule.kind == "host"])
+_IS_SEARCH_RULE = one_of("rule", [number for number, rule in enumerate(_RULES) if rule.relation == "contains"])
 
 
 def _names(rows: DataFrame, target: str, identifier: str, kinds: set[str]) -> DataFrame:
@@ -84,7 +85,7 @@ def resource_fragments(billed: DataFrame, names: DataFrame) -> DataFrame:
     ]
     shown = resources.selectExpr("*", stack(rules, "rule, provider, relation, text")).where("provider = provider_type")
     searched = shown.where("relation = 'contains'")
-    found = searched.join(contained_fragments(searched, names), "text")
+    found = searched.join(contained_fragments(searched, names.where(_IS_SEARCH_RULE)), "text")
     compared = extend(shown.where("relation = 'equals'"), fragment="text")
     whole = compared.join(aggregate(names.where("fragment <> ''"), ["fragment"]), "fragment", "semi")
     return project(union_all([found, whole]), *resources.columns, "rule", "fragment")
@@ -98,6 +99,13 @@ def hosted_clusters(fragments: DataFrame, names: DataFrame) -> DataFrame:
     return aggregate(billed.join(machines, ["rule", "fragment"]), pair, matched_ids="count(*)")
 
 
+def linked_sources(fragments: DataFrame, names: DataFrame) -> DataFrame:
+    """Every cloud source and cluster between which cost can flow: one bills a machine or disk of the other."""
+    known = aggregate(names, ["cluster_source_id", "rule", "fragment"])
+    billed = aggregate(fragments, ["cloud_source_id", "rule", "fragment"])
+    return aggregate(billed.join(known, ["rule", "fragment"]), ["cloud_source_id", "cluster_source_id"])
+
+
 def resource_matches(billed: DataFrame, fragments: DataFrame, names: DataFrame) -> DataFrame:
     """Each billed resource's nodes or volumes (`kind`, `target`) per day, with its counts and disk size.
 

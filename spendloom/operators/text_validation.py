@@ -18,23 +18,31 @@ _COLUMNS_BY_LIMIT = {
 }
 LENGTH_LIMITS = {column: limit for limit, columns in _COLUMNS_BY_LIMIT.items() for column in columns}
 
-# Signs of SQL injection, then of script injection. They are searched for in any case.
+
+def _clause(opening: str, closing: str) -> str:
+    r"""What `opening\s+.+\s+closing` finds, in linear time. Only a line's first and last opening need a search."""
+    start = rf"(?:(?m:^)(?>.*?{opening}(?=\s))|{opening}(?=[^\S\n]*+\n))"
+    return rf"{start}\s++.*?(?<=\S)\s++{closing}|{opening}\s\n*+[^\S\n]\s++{closing}"
+
+
+# Signs of SQL injection, then of script injection. They are searched for in any case. Where a sign has an open-ended
+# middle, only its earliest possible start is tried, so that no value takes more than linear time.
 SUSPICIOUS_PATTERNS = (
     r"""['"]\s*(OR|AND|UNION|SELECT|INSERT|UPDATE|DELETE|DROP|;|--)""",
     r"UNION\s+(ALL\s+)?SELECT",
-    r"SELECT\s+.+\s+FROM",
+    _clause("SELECT", "FROM"),
     r"INSERT\s+INTO",
-    r"UPDATE\s+.+\s+SET",
+    _clause("UPDATE", "SET"),
     r"DELETE\s+FROM",
     r"DROP\s+(TABLE|DATABASE|INDEX)",
     r";\s*(SELECT|INSERT|UPDATE|DELETE|DROP)",
     r"(--|#)\s*$",
-    r"/\*.*\*/",
-    r"<(script|iframe|object|embed)[^>]*>",
+    r"(?m:^)(?>.*?/\*).*\*/",
+    r"(?<![^>])(?>[^>]*?<(script|iframe|object|embed))[^>]*+>",
     r"</script>",
     r"javascript:",
-    r"on\w+\s*=",
-    r"<svg[^>]*onload",
+    r"(?<!\w)(?>\w*?on)\w++\s*+=",
+    r"(?<![^>])(?>[^>]*?<svg)[^>]*onload",
     r"data:\s*text/html",
     r"expression\s*\(",
 )

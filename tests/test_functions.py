@@ -55,6 +55,8 @@ def test_only_a_whole_json_object_holds_labels(spark):
         '{"a": "first", "a": "last"}': "a=last",
         '{"a": "first", "a": null, "b": ""}': "b=",
         '{"\\u0061": "caf\\u00e9", "B": 2}': "B=2|a=café",
+        '{"a": "[1]"}': "a=[1]",
+        **dict.fromkeys(['{"a": "b"}] junk', '{"a": "b"}]', '{"a": "b"}], [{}'], ""),
         **dict.fromkeys(
             [None, "", "null", '{"a": "1"', '{"a": "1"} x', '{"a": "1"},{}', "{'a': '1'}", '[{"a": "1"}]'], ""
         ),
