@@ -2,6 +2,7 @@
 
 `from_csv` needs one schema for all rows and one record per row, so the text is cut with regular
 expressions instead. They are possessive throughout: linear in time and free of recursion on long fields.
+A quote opens a quoted field only at the start of a field; anywhere else it is a plain character.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from spendloom.functions.sql import literal, matches
 
 _FIELD = r'(?:"[^"]*+(?:"|\z))*+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_CLOSED_QUOTES = r'(?:"[^"]*+")*+'
+_OPEN_LINE = rf'(?:{_CLOSED_QUOTES}(?!")[^,\r]*+[,\r])*+{_CLOSED_QUOTES}"[^"]*+'
 _DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _NOT_ALPHANUMERIC = "[^a-z0-9]"
 
@@ -24,6 +27,17 @@ def records(content: str) -> str:
     return f"regexp_extract_all({content}, {literal(_RECORD)}, 0)"
 
 
+def parts(content: str, records_per_part: int) -> str:
+    """The text of a file cut after every so many records. The first part starts with the header."""
+    some_records = rf"(?:{_RECORD}[\r\n]*+){{1,{records_per_part}}}+"
+    return f"regexp_extract_all({content}, {literal(some_records)}, 0)"
+
+
+def ends_in_quotes(line: str, starts_in_quotes: bool) -> str:
+    """Whether the line feed after one line of a file is part of a quoted field."""
+    return matches(f"""concat('"', {line})""" if starts_in_quotes else line, _OPEN_LINE)
+
+
 def _each_field(record: str, value: str) -> str:
     written = f"regexp_extract_all(concat(',', {record}), {literal(f',({_FIELD})')}, 1)"
     return f"transform({written}, field -> {value})"

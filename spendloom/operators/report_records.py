@@ -23,6 +23,8 @@ from spendloom.sources.schemas import LINE_TABLES
 # A reading above this is a counter overflow in the collector.
 ANOMALY_THRESHOLD = 1e18
 
+RECORDS_PER_PART = 1000
+
 # Numbers that state a level rather than an amount; a day takes their greatest value, not their sum.
 _LEVELS = {
     "lineitem_unblendedrate",
@@ -166,11 +168,17 @@ _DIALECTS = {
 }
 
 
-def _with_column_positions(files: DataFrame, dialect: _Dialect) -> DataFrame:
+def _spread_in_parts(files: DataFrame, records_per_part: int) -> DataFrame:
+    """The files cut between records and dealt to all tasks, each `part` beside its file's `header`."""
+    with_header = extend_once(files, header=csv_text.header("content"))
+    parts = with_header.selectExpr("*", f"posexplode({csv_text.parts('content', records_per_part)}) AS (part_no, part)")
+    return parts.drop("content").hint("rebalance", "file_id", "part_no")
+
+
+def _with_column_positions(parts: DataFrame, dialect: _Dialect) -> DataFrame:
     """Add the header's `width` and `at_<name>` for every known column name; -1 if the header lacks it."""
     spell = csv_text.loose_name if dialect.loose_headers else str
-    with_header = extend_once(files, header=csv_text.header("content"))
-    named = extend_once(with_header, names=csv_text.loose_names("header") if dialect.loose_headers else "header")
+    named = extend_once(parts, names=csv_text.loose_names("header") if dialect.loose_headers else "header")
     positions = {
         f"at_{name}": f"int(array_position(names, '{spell(name)}')) - 1"
         for column in dialect.columns
@@ -179,19 +187,19 @@ def _with_column_positions(files: DataFrame, dialect: _Dialect) -> DataFrame:
     return extend(named, width="size(header)", **dialect.per_file, **positions)
 
 
-def parse_records(files: DataFrame, provider: str) -> DataFrame:
+def parse_records(files: DataFrame, provider: str, records_per_part: int = RECORDS_PER_PART) -> DataFrame:
     """The records of one provider type's described files, which must also have `content` and `landed_at`.
 
-    Columns are located once per file, so that a record needs only array look-ups.
+    Columns are located once per part, so that a record needs only array look-ups.
     """
     dialect = _DIALECTS[provider]
-    located = _with_column_positions(files, dialect)
-    records = located.selectExpr("*", f"posexplode({csv_text.records('content')}) AS (record_no, record)")
+    located = _with_column_positions(_spread_in_parts(files, records_per_part), dialect)
+    records = located.selectExpr("*", f"posexplode({csv_text.records('part')}) AS (record_no, record)")
 
     def cell(column: str) -> str:
         return f"coalesce({', '.join(f'get(cells, at_{name})' for name in dialect.names_of(column))})"
 
-    cut = extend_once(records.where("record_no > 0"), cells=csv_text.cells("record"))
+    cut = extend_once(records.where("part_no > 0 OR record_no > 0"), cells=csv_text.cells("record"))
     written = extend(cut, **{column: cell(column) for column in dialect.columns})
 
     readers = {"string": str, "double": csv_text.number, "timestamp": dialect.read_time}
@@ -203,12 +211,13 @@ def parse_records(files: DataFrame, provider: str) -> DataFrame:
     )
 
 
-def record_counts(records: DataFrame) -> DataFrame:
-    """How many records of each file had each outcome."""
+def record_counts(records: DataFrame, time: str) -> DataFrame:
+    """How many records of each file had each outcome, and the first and last day that its records speak of."""
     counts = {
         f"{outcome}_records": f"count_if(outcome = '{outcome}')" for outcome in ("landed", "malformed", "anomalous")
     }
-    return aggregate(records, ["file_id"], **counts)
+    days = {"first_day": utc_day(f"min({time})"), "last_day": utc_day(f"max({time})")}
+    return aggregate(records, ["file_id"], **counts, **days)
 
 
 def landed_lines(records: DataFrame) -> DataFrame:

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from spendloom.functions.frames import aggregate, project, union_all
+from spendloom.functions.frames import aggregate, extend, project, union_all
+from spendloom.functions.labels import label_text, parse_labels
 from spendloom.functions.sql import literal, one_of
 from spendloom.operators.cloud_lines import CLOUD_TABLES, CLOUDS
 from spendloom.operators.report_records import cluster_lines, landed_lines, lines_by_day, parse_records, record_counts
 from spendloom.plans import tables
 from spendloom.plans.file_ledger import FileLedger, bill_ledger, cluster_report_ledger, with_content
 from spendloom.plans.shared import for_each, in_parallel
-from spendloom.sources.files import reads_at_most
 from spendloom.sources.inputs import Inputs
 from spendloom.sources.schemas import LINE_TABLES, TIME_COLUMNS
 from spendloom.sources.scope import EVERYTHING, Scope
@@ -30,9 +31,6 @@ def pending_records(review: DataFrame, files: DataFrame, provider: str) -> DataF
     """The records of the provider type's reviewed files that still have to be loaded."""
     is_own = f"provider_type = {literal(provider)}"
     pending = with_content(review.where(f"status = 'pending' AND {is_own}"), files.where(is_own))
-    if reads_at_most(files, mebibytes=128):
-        # CSV text compresses so well that a single small input file can hold all the parsing work.
-        pending = pending.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
     return parse_records(pending, provider)
 
 
@@ -60,7 +58,11 @@ def _store_lines(
 
 
 def _record(warehouse: Warehouse, ledger: FileLedger, review: DataFrame, counts: DataFrame) -> None:
-    ledger.record(warehouse, review.drop(*counts.columns[1:]).join(counts, "file_id", "left").fillna(0, counts.columns))
+    """A file that is superseded keeps its figures, which tell the days that lose its lines."""
+    figures = counts.columns[1:]
+    counted = review.join(counts.toDF("file_id", *(f"new_{name}" for name in figures)), "file_id", "left")
+    latest = {name: f"coalesce(new_{name}, {name if name in review.columns else 'NULL'})" for name in figures}
+    ledger.record(warehouse, extend(counted, **latest).drop(*(f"new_{name}" for name in figures)).fillna(0, figures))
 
 
 def land_bills(
@@ -77,10 +79,9 @@ def land_bills(
     def land(provider: str) -> DataFrame:
         records = materialize(pending_records(review, files, provider), "records")
         hourly, daily = tables.BILL_LINES[provider], tables.DAILY_BILL_LINES[provider]
-        _store_lines(
-            warehouse, hourly, daily, TIME_COLUMNS[CLOUD_TABLES[provider]], landed_lines(records), periods, review
-        )
-        return record_counts(records)
+        time = TIME_COLUMNS[CLOUD_TABLES[provider]]
+        _store_lines(warehouse, hourly, daily, time, landed_lines(records), periods, review)
+        return record_counts(records, time)
 
     _record(warehouse, BILL_LEDGER, review, union_all(for_each(inputs.spark, land, providers)))
 
@@ -102,21 +103,38 @@ def land_cluster_reports(inputs: Inputs, warehouse: Warehouse, scope: Scope = EV
         _store_lines(warehouse, hourly, daily, "interval_start", cluster_lines(records, report_type), periods, review)
 
     for_each(inputs.spark, land, tables.REPORT_LINES)
-    _record(warehouse, REPORT_LEDGER, review, record_counts(records))
+    _record(warehouse, REPORT_LEDGER, review, record_counts(records, "interval_start"))
+
+
+def _read_landed(warehouse: Warehouse, table: Table, ledger: Table, scope: Scope) -> DataFrame:
+    """The table's months that hold a line of the scope's days. A line need not lie in the month of its file."""
+    if not (scope.start or scope.end) or not warehouse.exists(ledger):
+        return warehouse.read(table)
+    month = table.partition_by[-1]
+    files = warehouse.read(ledger, f"{scope.covers_source()} AND {scope.meets('first_day', 'last_day')}")
+    return warehouse.read(table, one_of(month, (row[0] for row in aggregate(files, [month]).collect())))
+
+
+def _landed_labels(warehouse: Warehouse, scope: Scope) -> DataFrame:
+    def of_kind(kind: str) -> DataFrame:
+        lines = _read_landed(warehouse, tables.REPORT_LINES[f"{kind}_labels"], tables.REPORT_LOADS, scope)
+        return extend(lines, kind=literal(kind), entity=kind, labels=f"{kind}_labels")
+
+    labels = union_all(map(of_kind, ("node", "namespace")))
+    return project(labels, *LINE_TABLES["cluster_labels"], precedence=label_text(parse_labels("labels")))
 
 
 def landed_inputs(inputs: Inputs, warehouse: Warehouse) -> Inputs:
     """The inputs with each line table that has been landed read from the warehouse, for any job to run on."""
     stored = {
-        **{CLOUD_TABLES[cloud]: table for cloud, table in tables.BILL_LINES.items()},
-        **{name: tables.REPORT_LINES[report_type] for report_type, name in _REPORT_TABLES.items()},
+        **{CLOUD_TABLES[cloud]: (table, tables.BILL_LOADS) for cloud, table in tables.BILL_LINES.items()},
+        **{name: (tables.REPORT_LINES[kind], tables.REPORT_LOADS) for kind, name in _REPORT_TABLES.items()},
     }
-    landed = {name: warehouse.read(table) for name, table in stored.items() if warehouse.exists(table)}
-    labels = [
-        project(warehouse.read(table), "*", kind=literal(kind), entity=kind, labels=f"{kind}_labels")
-        for kind in ("node", "namespace")
-        if warehouse.exists(table := tables.REPORT_LINES[f"{kind}_labels"])
-    ]
-    if labels:
-        landed["cluster_labels"] = union_all(labels)
-    return inputs.with_tables(**{name: project(lines, *LINE_TABLES[name]) for name, lines in landed.items()})
+
+    def read(name: str, scope: Scope) -> DataFrame:
+        return project(_read_landed(warehouse, *stored[name], scope), *LINE_TABLES[name])
+
+    readers = {name: partial(read, name) for name, (table, _) in stored.items() if warehouse.exists(table)}
+    if warehouse.exists(tables.REPORT_LOADS):
+        readers["cluster_labels"] = partial(_landed_labels, warehouse)
+    return inputs.with_tables(**readers)

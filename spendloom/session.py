@@ -20,6 +20,8 @@ _SETTINGS = {
     # Daily tables shrink a hundredfold on disk, so a broadcast should mostly rest on a size measured at run time.
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # A few kilobytes of daily rows can stand for hundreds of files, which should not all be left to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Cut a ranking within each task even for a page far down the list.
     "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     # One job runs more stages side by side than the default cache holds compiled classes for.

@@ -1,49 +1,56 @@
 """Cutting CSV files of any size into parts that are complete CSV files themselves.
 
-A line break ends a record only after an even number of quotes, which is why Spark's CSV reader gives a whole
-multi-line file to one task. Here each batch of lines counts its record ends twice: as if it began outside a
-quoted field, and as if it began inside one. Running sums over the batches then tell which is true, so the
-lines of one file are spread over all tasks. Quotes must be balanced, as RFC 4180 has them.
+Whether a line break ends a record depends on all the text before it, which is why Spark's CSV reader gives a whole
+multi-line file to one task. Here each batch of lines is read twice: as if it began outside a quoted field, and as if
+it began inside one. Following the batches in order then tells which is true, so the lines of one file are spread
+over all tasks. Quotes mean what they mean to `csv_text`, so the parts hold exactly the records of the whole file.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from spendloom.functions import csv_text
 from spendloom.functions.frames import aggregate, extend, over, project, sums
 from spendloom.sources.scratch import materialize
 
 _BATCH = ["file", "block_start", "batch"]
+_BATCH_ORDER = "block_start, batch"
 _IN_FILE_ORDER = r"array_join(sort_array(collect_list(struct(block_start, line_id, line))).line, '\n')"
 
+# A state is 1 within quotes and 0 outside. `after_<state>` is the state in which a piece ends if it starts in that.
+_STATES = (0, 1)
+
 
 def _sum_before(value: str, keys: list[str], order: str) -> str:
     return f"(sum({value}) {over(keys, order)} - {value})"
 
 
+def _chained(pieces: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Make `after_<state>` count from the start of the group. A piece keeps, flips or fixes the state."""
+    flipped = extend(pieces, flips=f"count_if(after_0 > after_1) {over(keys, order)} % 2")
+    fixed = extend(flipped, fixed=f"last(IF(after_0 = after_1, after_0 ^ flips, NULL), true) {over(keys, order)}")
+    chained = extend(fixed, **{f"after_{state}": f"coalesce(fixed, {state}) ^ flips" for state in _STATES})
+    return chained.drop("flips", "fixed")
+
+
 def _with_record_numbers(lines: DataFrame, batch_size: int) -> DataFrame:
     """Add the number of the record that each line belongs to. The header is record 0."""
-    numbered = extend(lines, line_id="monotonically_increasing_id()")
     batched = extend(
-        numbered,
+        extend(lines, line_id="monotonically_increasing_id()"),
         batch=f"line_id div {batch_size}",
-        quotes="""octet_length(line) - octet_length(replace(line, '"'))""",
-        has_text=r"line NOT IN ('', '\r')",
-    )
-    counted = extend(batched, is_even=f"sum(quotes) {over(_BATCH, 'line_id')} % 2 = 0")
-    ends = extend(counted, ends_outside="int(has_text AND is_even)", ends_inside="int(has_text AND NOT is_even)")
-    both_ways = materialize(
-        extend(
-            ends, **{f"before_{side}": _sum_before(f"ends_{side}", _BATCH, "line_id") for side in ("outside", "inside")}
-        ),
-        "csv-lines",
+        **{f"after_{state}": f"int({csv_text.ends_in_quotes('line', state == 1)})" for state in _STATES},
     )
+    ends = {f"ends_{state}": rf"int(after_{state} = 0 AND line RLIKE '[^\r]')" for state in _STATES}
+    before = {f"before_{state}": _sum_before(f"ends_{state}", _BATCH, "line_id") for state in _STATES}
+    both_ways = materialize(extend(extend(_chained(batched, _BATCH, "line_id"), **ends), **before), "csv-lines")
 
-    batches = aggregate(both_ways, _BATCH, **sums("quotes", "ends_outside", "ends_inside"))
-    decided = extend(batches, is_inside=f"{_sum_before('quotes', ['file'], 'block_start, batch')} % 2 = 1")
-    first_record = _sum_before("IF(is_inside, ends_inside, ends_outside)", ["file"], "block_start, batch")
+    last_states = {f"after_{state}": f"max_by(after_{state}, line_id)" for state in _STATES}
+    batches = _chained(aggregate(both_ways, _BATCH, **sums(*ends), **last_states), ["file"], _BATCH_ORDER)
+    decided = extend(batches, is_inside=f"lag(after_0, 1, 0) {over(['file'], _BATCH_ORDER)} = 1")
+    first_record = _sum_before("IF(is_inside, ends_1, ends_0)", ["file"], _BATCH_ORDER)
     placed = both_ways.join(project(decided, *_BATCH, "is_inside", first_record=first_record), _BATCH)
-    return extend(placed, record_no="first_record + IF(is_inside, before_inside, before_outside)")
+    return extend(placed, record_no="first_record + IF(is_inside, before_1, before_0)")
 
 
 def cut_into_parts(lines: DataFrame, records_per_part: int) -> DataFrame:
@@ -52,14 +59,13 @@ def cut_into_parts(lines: DataFrame, records_per_part: int) -> DataFrame:
     `lines` comes straight from a text scan, with `file`, the `block_start` of its split, and `line`. A part
     holds the same records however the scan was split.
     """
-    records = _with_record_numbers(lines, records_per_part)
-    headers = aggregate(records.where("record_no = 0"), ["file"], header=_IN_FILE_ORDER)
-    part = f"(record_no - 1) div {records_per_part} AS part"
-    bodies = aggregate(records.where("record_no > 0"), ["file", part], body=_IN_FILE_ORDER)
+    part = f"greatest(record_no - 1, 0) div {records_per_part}"
+    records = extend(_with_record_numbers(lines, records_per_part), part=part)
+    bodies = aggregate(records, ["file", "part"], body=_IN_FILE_ORDER)
+    headers = aggregate(records.where("record_no = 0"), ["file"], header=f"get({csv_text.records(_IN_FILE_ORDER)}, 0)")
     # Headers are repeated per part beforehand, so that the join does not bring a whole file together again.
-    last_part = f"greatest(max(record_no) - 1, 0) div {records_per_part}"
-    sizes = aggregate(records, ["file"], last_part=last_part)
-    heads = extend(headers.join(sizes, "file"), part="explode(sequence(0, last_part))")
+    sizes = aggregate(records, ["file"], last_part="max(part)").where("last_part > 0")
+    heads = extend(headers.join(sizes, "file"), part="explode(sequence(1, last_part))")
     return project(
-        heads.join(bodies, ["file", "part"], "left"), "file", "part", content=r"concat_ws('\n', header, body)"
+        bodies.join(heads, ["file", "part"], "left"), "file", "part", content=r"concat_ws('\n', header, body)"
     )

@@ -6,9 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-
-_MOST_FILES_TO_MEASURE = 200
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, location: str):
@@ -56,11 +54,9 @@ def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
-def reads_at_most(frame: DataFrame, mebibytes: int) -> bool:
-    """Whether the frame comes from a few files that together are no larger than this."""
-    spark, names = frame.sparkSession, frame.inputFiles()
-    if not 0 < len(names) <= _MOST_FILES_TO_MEASURE:
-        return False
-    path_of, uri_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path"), getattr(spark._jvm, "java.net.URI")
-    settings, paths = spark._jsc.hadoopConfiguration(), (path_of(uri_of(name)) for name in names)
-    return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths) <= mebibytes * 2**20
+def remove_own_file(spark: SparkSession, uri: str) -> None:
+    """Remove a file that this run has just written to a new folder, and that folder if nothing else is in it."""
+    file_system, path = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
+    file_system.delete(path, False)
+    if len(file_system.listStatus(path.getParent())) == 0:
+        file_system.delete(path.getParent(), False)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from spendloom.sources.schemas import LINE_TABLES, TIME_COLUMNS, ddl
 from spendloom.sources.scope import EVERYTHING, Scope
 
+# A table, or a function that reads at least a scope's rows of it and can so skip whole partitions.
+Source = DataFrame | Callable[[Scope], DataFrame]
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -21,14 +24,18 @@ class Inputs:
 
     spark: SparkSession
     folder: str
-    overrides: Mapping[str, DataFrame] = field(default_factory=dict)
+    overrides: Mapping[str, Source] = field(default_factory=dict)
 
     def __getitem__(self, table: str) -> DataFrame:
-        if table in self.overrides:
-            return self.overrides[table]
-        return self.spark.read.schema(ddl(table)).parquet(f"{self.folder}/{table}.parquet")
+        return self._read(table, EVERYTHING)
+
+    def _read(self, table: str, scope: Scope) -> DataFrame:
+        source = self.overrides.get(table)
+        if source is None:
+            return self.spark.read.schema(ddl(table)).parquet(f"{self.folder}/{table}.parquet")
+        return source if isinstance(source, DataFrame) else source(scope)
 
-    def with_tables(self, **tables: DataFrame) -> Inputs:
+    def with_tables(self, **tables: Source) -> Inputs:
         return replace(self, overrides={**self.overrides, **tables})
 
     def within(self, scope: Scope, tables: Iterable[str] = LINE_TABLES) -> Inputs:
@@ -36,12 +43,20 @@ class Inputs:
         if scope == EVERYTHING:
             return self
         return self.with_tables(
-            **{
-                table: self[table].where(f"{scope.covers_source()} AND {scope.covers_time(TIME_COLUMNS[table])}")
-                for table in tables
-            }
+            **{table: self._read(table, scope).where(scope.covers_lines(TIME_COLUMNS[table])) for table in tables}
         )
 
+    def where(self, condition: str) -> Inputs:
+        """The same inputs with only those rows of the line tables that meet the condition."""
+        return self.with_tables(**{table: self[table].where(condition) for table in LINE_TABLES})
+
+    def without_lines(self) -> Inputs:
+        """The same inputs with empty line tables, for which the folder then needs no files."""
+        return self.with_tables(**{table: self._empty(table) for table in LINE_TABLES})
+
+    def _empty(self, table: str) -> DataFrame:
+        return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{ddl(table)}>>))").where("false")
+
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table's files as a stream, including those that arrive later."""
         reader = self.spark.readStream.schema(ddl(table))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.functions.frames import project, union_all
+from spendloom.functions.frames import project
 from spendloom.sources.csv_parts import cut_into_parts
 from spendloom.sources.schemas import TABLES
 from spendloom.sources.scratch import materialize
@@ -12,31 +12,22 @@ from spendloom.sources.scratch import materialize
 _FROM_PATH = ("source_id", "provider_type", "manifest_id", "billing_month", "report_day", "report_hours")
 _FILE = "struct(_metadata.file_path AS path, _metadata.file_name AS name, _metadata.file_modification_time AS changed)"
 
-# Bills shrink to about a twentieth under gzip.
-_TEXT_BYTES = "_metadata.file_size * IF(endswith(_metadata.file_name, '.gz'), 20, 1)"
 
-
-def read_report_folder(
-    spark: SparkSession, folder: str, large_bytes: int = 32 * 2**20, records_per_part: int = 5000
-) -> DataFrame:
+def read_report_folder(spark: SparkSession, folder: str, records_per_part: int = 5000) -> DataFrame:
     """The `.csv` and `.csv.gz` files below the folder, as rows of the input table `report_files`.
 
     What is known about a delivery is in folder names of the form `name=value`, in any order: source_id,
     provider_type, manifest_id, billing_month, created (seconds since 1970), and for clusters report_day and
-    report_hours. A file with more than `large_bytes` of text becomes several rows, each with the header.
-    The ids of such parts depend on both sizes, so keep these the same for one warehouse. Large files are cut on
-    every call, so name the deepest folder that holds the new deliveries.
+    report_hours. A file becomes one row for every `records_per_part` records, each with the header. The ids of
+    the parts depend on that number, so keep it the same for one warehouse. Files are cut on every call, so name
+    the deepest folder that holds the new deliveries.
     """
 
-    def read(condition: str, **options: object) -> DataFrame:
-        text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}", **options)
-        return project(text.where(condition), "value", file=_FILE, block_start="_metadata.file_block_start")
-
     def stated(name: str, kind: str) -> str:
         return f"try_cast(regexp_substr(file.path, '(?<=/{name}=)[^/]+') AS {kind})"
 
-    whole = project(read(f"{_TEXT_BYTES} <= {large_bytes}", wholetext=True), "file", part="0L", content="value")
-    lines = read(f"{_TEXT_BYTES} > {large_bytes}", lineSep="\n").withColumnRenamed("value", "line")
+    text = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz}", lineSep="\n")
+    lines = project(text, line="value", file=_FILE, block_start="_metadata.file_block_start")
     columns = {
         "file_id": "xxhash64(file.path, part)",
         **{name: stated(name, TABLES["report_files"][name]) for name in _FROM_PATH},
@@ -45,5 +36,5 @@ def read_report_folder(
         "content": "content",
         "landed_at": "file.changed",
     }
-    files = union_all([whole, materialize(cut_into_parts(lines, records_per_part), "csv-parts")])
+    files = materialize(cut_into_parts(lines, records_per_part), "csv-parts")
     return project(files, **{name: columns[name] for name in TABLES["report_files"]})

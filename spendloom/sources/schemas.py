@@ -67,6 +67,7 @@ LINE_TABLES = {
 }
 
 TIME_COLUMNS = {name: list(columns)[1] for name, columns in LINE_TABLES.items()}
+CLUSTER_TABLES = ("pod_usage", "storage_usage", "cluster_labels", "vm_usage", "gpu_usage")
 
 _RATE = "metric:string,cost_type:string,tag_key:string,tag_value:string,is_default:boolean,rate:double"
 _PRICE_LIST = f"list_name:string,priority:int,valid_from:date,valid_to:date,rates:array<struct<{_RATE}>>"
@@ -107,6 +108,12 @@ TABLES = {
         **_typed("string", "org_unit_id org_unit_name parent_unit_id account_id account_alias"),
         **_typed("date", "created_on deleted_on"),
     },
+    "rate_names": {
+        **_typed("bigint", "rate_name_id source_id"),
+        **_typed("string", "list_name metric cost_type tag_key"),
+        "entry_no": "int",
+        "custom_name": "string",
+    },
 }
 
 

@@ -2,34 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from spendloom.functions.dates import midnight, month_end, month_start
-from spendloom.functions.sql import all_of, literal, one_of
+from spendloom.functions.sql import all_of, any_of, literal, one_of
+
+# A source with a first and a last day.
+Span = tuple[int, date, date]
 
 
 @dataclass(frozen=True)
 class Scope:
-    """Sources and an inclusive range of usage days. Whatever is left out is not restricted."""
+    """Sources and an inclusive range of usage days. Whatever is left out is not restricted.
+
+    A scope with `parts` covers only what one of them covers, so that each source can have days of its own.
+    """
 
     source_ids: Sequence[int] | None = None
     start: date | None = None
     end: date | None = None
+    parts: tuple[Scope, ...] = ()
 
     def __post_init__(self) -> None:
         if self.start and self.end and self.start > self.end:
             raise ValueError(f"the range starts on {self.start}, after its end on {self.end}")
 
+    @classmethod
+    def of_spans(cls, spans: Iterable[Span]) -> Scope:
+        """Exactly the given days of each source."""
+        sources = defaultdict(set)
+        for source_id, start, end in spans:
+            sources[start, end].add(source_id)
+        if not sources:
+            return cls([])
+        parts = tuple(cls(sorted(ids), start, end) for (start, end), ids in sorted(sources.items()))
+        return cls(sorted(set().union(*sources.values())), parts[0].start, max(part.end for part in parts), parts)
+
     def all_sources(self) -> Scope:
-        return replace(self, source_ids=None)
+        return replace(self, source_ids=None, parts=tuple(part.all_sources() for part in self.parts))
 
     def all_days(self) -> Scope:
-        return replace(self, start=None, end=None)
+        return Scope(self.source_ids)
 
     def whole_months(self) -> Scope:
-        return replace(self, start=self.start and month_start(self.start), end=self.end and month_end(self.end))
+        parts = tuple(part.whole_months() for part in self.parts)
+        return Scope(self.source_ids, self.start and month_start(self.start), self.end and month_end(self.end), parts)
+
+    def _in_a_part(self, condition: Callable[[Scope], str]) -> list[str]:
+        return [any_of(map(condition, self.parts))] if self.parts else []
 
     def covers_source(self, column: str = "source_id") -> str:
         return "true" if self.source_ids is None else one_of(column, self.source_ids)
@@ -40,6 +63,15 @@ class Scope:
         upper = [f"{column} < {literal(midnight(self.end + timedelta(days=1)))}"] if self.end else []
         return all_of(lower + upper)
 
+    def covers_lines(self, time: str) -> str:
+        """A condition on a line table with this timestamp column."""
+        own = [self.covers_source(), self.covers_time(time)]
+        return all_of(own + self._in_a_part(lambda part: part.covers_lines(time)))
+
+    def meets(self, first_day: str, last_day: str) -> str:
+        """Whether the range between two date columns has a day in the scope's range."""
+        return all_of([Scope(start=self.start).covers_day(last_day), Scope(end=self.end).covers_day(first_day)])
+
     def covers_day(self, column: str = "usage_date") -> str:
         lower = [f"{column} >= {literal(self.start)}"] if self.start else []
         upper = [f"{column} <= {literal(self.end)}"] if self.end else []
@@ -47,11 +79,18 @@ class Scope:
 
     def covers_months(self, month: str = "usage_month", source: str = "source_id") -> str:
         """A condition on a monthly table: the scope's sources, in the months that have a day in its range."""
-        return all_of([self.covers_source(source), self.whole_months().covers_day(month)])
+        own = [self.covers_source(source), self.whole_months().covers_day(month)]
+        return all_of(own + self._in_a_part(lambda part: part.covers_months(month, source)))
 
     def covers(self, source: str = "source_id") -> str:
         """A condition on a stored daily table that also prunes its month partitions."""
-        return all_of([self.covers_months(source=source), self.covers_day()])
+        own = [self.covers_months(source=source), self.covers_day()]
+        return all_of(own + self._in_a_part(lambda part: f"{part.covers_source(source)} AND {part.covers_day()}"))
+
+    def covers_table(self, columns: Sequence[str]) -> str:
+        """The condition that fits a stored daily or monthly table. Attributed spend goes by its cloud source."""
+        source = "source_id" if "source_id" in columns else "cloud_source_id"
+        return self.covers(source) if "usage_date" in columns else self.covers_months(source=source)
 
 
 EVERYTHING = Scope()

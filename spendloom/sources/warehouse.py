@@ -3,15 +3,16 @@
 Every change goes through Spark's writer, as an append or as a dynamic partition overwrite, so partitions
 that a change does not concern are not written and no stored path is ever deleted by hand. A dynamic
 overwrite swaps partitions only once all new files are complete, so it may read the rows that it replaces.
-It cannot empty a partition; one that loses all its rows gets a single placeholder row, which
-`Warehouse.read` skips.
+It needs something to write, so a partition that loses all its rows is overwritten with a marker file, and
+the same run then takes its own marker away.
 
-A table takes one writer at a time.
+A partition takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import Enum, auto
@@ -19,13 +20,11 @@ from enum import Enum, auto
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spendloom.functions.frames import aggregate, extend, join_null_safe, union_all
-from spendloom.functions.sql import one_of
+from spendloom.functions.frames import aggregate, join_null_safe, project, union_all
+from spendloom.functions.sql import literal, one_of
 from spendloom.sources import files
 from spendloom.sources.scratch import materialize, scratch_folder
 
-_PLACEHOLDER = "is_placeholder"
-
 Change = Callable[[DataFrame], DataFrame]
 # A SQL condition, or a frame whose rows are the keys to select; null keys match.
 Selection = str | DataFrame
@@ -83,13 +82,8 @@ class Warehouse:
     def read(self, table: Table, where: Selection | None = None) -> DataFrame:
         """The stored rows, or those that meet a condition or match a frame of keys."""
         schema = self.schema(table)
-        reader = self.spark.read.format(table.format).options(**table.options)
-        if table.format == "parquet":
-            reader = reader.schema(StructType(list(schema)).add(_PLACEHOLDER, "boolean"))
-            stored = reader.load(self.path(table)).where(f"{_PLACEHOLDER} IS NULL")
-        else:
-            stored = reader.schema(schema).load(self.path(table))
-        rows = stored.selectExpr(*schema.names)
+        reader = self.spark.read.format(table.format).options(**table.options, pathGlobFilter=f"*.{table.format}*")
+        rows = reader.schema(schema).load(self.path(table)).selectExpr(*schema.names)
         if isinstance(where, DataFrame):
             shared = [name for name in table.partition_by if name in where.columns]
             rows = rows.where(_is_in(_partitions_of(where, shared), shared)) if shared else rows
@@ -109,8 +103,9 @@ class Warehouse:
             self.append(table, rows)
             return
         rows = materialize(rows)
-        stored = self._read_partitions(table, outdated | _partitions_of(rows, table.partition_by))
-        self._swap(table, stored, union_all([_reject(stored, where), rows]))
+        filled = _partitions_of(rows, table.partition_by)
+        stored = self._read_partitions(table, outdated | filled)
+        self._swap(table, stored, union_all([_reject(stored, where), rows]), outdated - filled)
 
     def merge(self, table: Table, rows: DataFrame, combine: Change) -> None:
         """Upsert `rows`: `combine` reduces them, stacked on the stored rows, to one row per key again."""
@@ -122,8 +117,12 @@ class Warehouse:
         self.overwrite(table, combine(union_all([stored, rows])))
 
     def insert_new(self, table: Table, rows: DataFrame, keys: list[str]) -> None:
-        """Append the rows whose keys are not stored yet."""
-        self.append(table, join_null_safe(rows, self.read(table), keys, "anti") if self.exists(table) else rows)
+        """Append the rows whose keys are not yet stored in their partition. No other partition is read."""
+        if self.exists(table):
+            rows = materialize(rows)
+            stored = self._read_partitions(table, _partitions_of(rows, table.partition_by))
+            rows = join_null_safe(rows, stored, keys, "anti")
+        self.append(table, rows)
 
     def update(self, table: Table, change: Change, where: Selection) -> None:
         """Apply `change`, which must leave every row in its partition, to the selected stored rows."""
@@ -135,7 +134,15 @@ class Warehouse:
         """Remove the selected stored rows."""
         if partitions := self._partitions_with(table, where):
             stored = self._read_partitions(table, partitions)
-            self._swap(table, stored, _reject(stored, where))
+            self._swap(table, stored, _reject(stored, where), partitions)
+
+    def note(self, table: Table) -> str | None:
+        """The short text that a job has left beside the table."""
+        location = self._note_file(table)
+        return files.read_text(self.spark, location) if files.exists(self.spark, location) else None
+
+    def leave_note(self, table: Table, text: str) -> None:
+        files.write_text(self.spark, self._note_file(table), text)
 
     def _partitions_with(self, table: Table, where: Selection) -> set[str]:
         return _partitions_of(self.read(table, where), table.partition_by) if self.exists(table) else set()
@@ -143,20 +150,35 @@ class Warehouse:
     def _read_partitions(self, table: Table, partitions: set[str]) -> DataFrame:
         return self.read(table, _is_in(partitions, table.partition_by))
 
-    def _swap(self, table: Table, stored: DataFrame, result: DataFrame) -> None:
-        """Put `result` in place of `stored`, which are whole partitions, even where it has no row for one."""
+    def _swap(self, table: Table, stored: DataFrame, result: DataFrame, shrinking: set[str]) -> None:
+        """Put `result` in place of `stored`, which are whole partitions. The `shrinking` ones may be left no row."""
         columns = table.partition_by
-        emptied = join_null_safe(aggregate(stored, columns), aggregate(result, columns), columns, "anti")
-        self.overwrite(table, union_all([result, extend(emptied, **{_PLACEHOLDER: "true"})]))
+        emptied = shrinking and shrinking - _partitions_of(result, columns)
+        keys = materialize(aggregate(stored.where(_is_in(emptied, columns)), columns)) if emptied else None
+        self.overwrite(table, result)
+        if emptied:
+            self._empty(table, keys)
+
+    def _empty(self, table: Table, partitions: DataFrame) -> None:
+        mark = literal(uuid.uuid4().hex)
+        markers = project(partitions, "*", value=mark)
+        writer = markers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*table.partition_by).text(self.path(table), compression="none")
+        written = self.spark.read.schema(markers.schema).text(self.path(table), pathGlobFilter="*.txt")
+        for (marker,) in written.where(f"value = {mark}").select("_metadata.file_path").collect():
+            files.remove_own_file(self.spark, marker)
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
-        self._record_schema(table, rows.drop(_PLACEHOLDER).schema)
+        self._record_schema(table, rows.schema)
         writer = _arranged(table, rows).write.format(table.format).mode(mode).partitionBy(*table.partition_by)
         writer.options(partitionOverwriteMode="dynamic", **table.options).save(self.path(table))
 
     def _schema_file(self, table: Table) -> str:
         return f"{self.path(table)}/_schema.json"
 
+    def _note_file(self, table: Table) -> str:
+        return f"{self.path(table)}/_note"
+
     def _record_schema(self, table: Table, schema: StructType) -> None:
         """Keep the schema beside the data, where it types the partitions and marks the folder as a table."""
         if self.exists(table):
@@ -173,8 +195,7 @@ class Warehouse:
 def _arranged(table: Table, rows: DataFrame) -> DataFrame:
     if table.shuffle is Shuffle.NONE or not table.partition_by:
         return rows
-    # With few rows the time goes into creating files, all of which a rebalance would leave to a single task.
-    if table.shuffle is Shuffle.BY_PARTITION or files.reads_at_most(rows, mebibytes=16):
+    if table.shuffle is Shuffle.BY_PARTITION:
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *table.partition_by)
     return rows.hint("rebalance", *table.partition_by)
 

@@ -10,6 +10,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from spendloom.plans.shared import for_each
+from spendloom.plans.tables import ALL
 from spendloom.sources.schemas import TABLES
 from spendloom.sources.warehouse import Table, Warehouse
 
@@ -74,3 +76,23 @@ def data_files(warehouse: Warehouse, table: Table, folder: str = "") -> set[Path
     found = {path for path in Path(warehouse.path(table)).rglob("part-*") if folder in str(path)}
     assert found, f"{table.name} has no files in {folder!r}"
     return found
+
+
+def make_unreadable(files: Iterable[Path]) -> None:
+    """Overwrite files with made-up bytes, so that any job that opens them fails."""
+    for path in files:
+        path.write_bytes(b"not a table")
+
+
+def assert_same_warehouse(actual: Warehouse, expected: Warehouse) -> None:
+    """Every table of `expected` has the same rows in `actual`."""
+    written = [table for table in ALL if expected.exists(table)]
+    assert len(written) > 20
+
+    def compare(table: Table) -> None:
+        try:
+            assert_same_tables(actual, expected, table)
+        except AssertionError as error:
+            raise AssertionError(f"{table.name}: {error}") from error
+
+    for_each(actual.spark, compare, written)

@@ -115,6 +115,36 @@ def pod_hour(time: str = "02-01", cores: float = 1.0, **columns: object) -> dict
     return reading(time, **{**pod, **columns})
 
 
+def volume_hour(claim: str, gib: float = 1.0, labels: dict | None = None, **columns: object) -> dict:
+    volume = {
+        "namespace": "shop",
+        "persistentvolumeclaim": claim,
+        "persistentvolume": f"volume-{claim}",
+        "persistentvolumeclaim_labels": labels,
+        "persistentvolumeclaim_capacity_bytes": gib * GIB,
+        "persistentvolumeclaim_capacity_byte_seconds": gib * GIB * 3600,
+    }
+    return reading(**{**volume, **columns})
+
+
+def machine_hour(time: str = "02-01", **columns: object) -> dict:
+    """A virtual machine with four cores that runs for an hour."""
+    machine = {"namespace": "shop", "vm_name": "vm", "node": "node-a", "vm_cpu_request_cores": 4.0}
+    return reading(time, vm_uptime_total_seconds=3600.0, **{**machine, **columns})
+
+
+def gpu_hour(namespace: str, profile: str, time: str = "02-01") -> dict:
+    device = {"node": "node-a", "gpu_uuid": "gpu-1", "gpu_vendor_name": "nvidia", "gpu_model_name": "A100"}
+    share = {"mig_profile": profile, "mig_instance_id": profile, "gpu_pod_uptime": 3600.0}
+    return reading(time, namespace=namespace, pod="trainer", **device, **share)
+
+
+def gpu_node(time: str = "02-01") -> dict:
+    """The labels of a node with one GPU."""
+    labels = {"nvidia_com_gpu_present": "True", "nvidia_com_gpu_count": "1", "nvidia_com_gpu_product": "A100"}
+    return reading(time, kind="node", entity="node-a", labels=labels)
+
+
 def source(source_id: int, provider_type: str, **columns: object) -> dict:
     named = {"source_id": source_id, "provider_type": provider_type, "source_name": f"source-{source_id}"}
     return {**named, "pending_delete": False, **columns}

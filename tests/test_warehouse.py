@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -11,7 +12,7 @@ from spendloom.functions.frames import aggregate, extend, sums
 from spendloom.plans.shared import for_each
 from spendloom.sources.scratch import materialize, scratch_space
 from spendloom.sources.warehouse import Table
-from tests.comparing import assert_rows, data_files
+from tests.comparing import assert_rows, data_files, make_unreadable
 
 TABLE = Table("amounts", ("month",))
 STORED = [("01", "a", 1), ("01", None, 2), ("02", "a", 3), (None, "a", 4)]
@@ -42,11 +43,31 @@ def test_replace_keeps_other_rows_and_leaves_other_partitions_unwritten(warehous
 def test_an_emptied_partition_holds_no_data_and_can_be_filled_again(spark, warehouse, frame):
     warehouse.replace(TABLE, frame(), "month = '01' OR month IS NULL")
     assert_rows(warehouse.read(TABLE), [STORED[2]])
-    assert_rows(spark.read.parquet(warehouse.path(TABLE)).where("amount IS NOT NULL").select("amount"), [(3,)])
+    assert_rows(spark.read.parquet(warehouse.path(TABLE)).select("amount"), [(3,)])
+    assert [folder.name for folder in Path(warehouse.path(TABLE)).glob("month=*")] == ["month=02"]
     warehouse.replace(TABLE, frame(STORED[0]), "month = '01'")
     assert_rows(warehouse.read(TABLE), [STORED[0], STORED[2]])
 
 
+def test_partitions_with_any_name_are_emptied_without_their_neighbours(warehouse, frame):
+    # Made-up values that would be dangerous as parts of a path.
+    warehouse.append(TABLE, frame(*((month, "odd", 0) for month in ("..", "../month=02", "a b%20*", "0"))))
+    warehouse.delete(TABLE, "name = 'odd'")
+    assert_rows(warehouse.read(TABLE), STORED)
+
+
+def test_a_stop_before_a_marker_is_taken_away_leaves_no_rows(warehouse):
+    with patch("spendloom.sources.files.remove_own_file", side_effect=OSError), pytest.raises(OSError):
+        warehouse.delete(TABLE, "month = '01'")
+    assert_rows(warehouse.read(TABLE), STORED[2:])
+
+
+def test_insert_new_reads_no_other_partition(warehouse, frame):
+    make_unreadable(data_files(warehouse, TABLE, "month=02"))
+    warehouse.insert_new(TABLE, frame(("01", "b", 5)), ["month", "name"])
+    assert warehouse.read(TABLE, "month = '01'").count() == 3
+
+
 def test_null_keys_select_rows(warehouse, frame):
     warehouse.delete(TABLE, frame(STORED[1], STORED[3]).drop("amount"))
     assert_rows(warehouse.read(TABLE), [STORED[0], STORED[2]])
