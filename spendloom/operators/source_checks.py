@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import USAGE_MONTH, utc_day
-from spendloom.functions.frames import aggregate, project, totals
+from spendloom.functions.frames import aggregate, project, totals, union_all
 from spendloom.functions.sql import literal
 from spendloom.operators.rates import without_rates
 
@@ -20,12 +21,11 @@ def _active_clusters(cost_sources: DataFrame) -> DataFrame:
     return cost_sources.where("provider_type = 'Cluster' AND NOT pending_delete")
 
 
-def stale_clusters(cost_sources: DataFrame, report_files: DataFrame, today: date) -> DataFrame:
-    """The registered clusters that have not delivered a report for more than three days, or never."""
+def stale_clusters(cost_sources: DataFrame, delivered: Iterable[DataFrame], today: date) -> DataFrame:
+    """The registered clusters from which nothing has landed in any of the tables for more than three days, or ever."""
+    arrivals = union_all(rows.select("source_id", "landed_at") for rows in delivered)
     deliveries = aggregate(
-        report_files.where(f"{utc_day('manifest_created_at')} <= {literal(today)}"),
-        ["source_id"],
-        last_delivery="max(manifest_created_at)",
+        arrivals.where(f"{utc_day('landed_at')} <= {literal(today)}"), ["source_id"], last_delivery="max(landed_at)"
     )
     checked = project(
         _active_clusters(cost_sources).join(deliveries, "source_id", "left"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import USAGE_MONTH, utc_day
 from spendloom.functions.frames import extend, project, union_all
+from spendloom.functions.sql import one_of
 from spendloom.operators.cloud_lines import CLOUD_TABLES, CLOUDS
 from spendloom.operators.text_validation import sanitize, text_issues
 from spendloom.operators.vendor_spend import Vendor, vendor_lines
@@ -46,16 +47,16 @@ def export_vendor_spend(
     """Write the vendor's lines as CSV per source and day, in place of those days' earlier files."""
     scoped = inputs.within(scope, CLOUD_TABLES.values())
     lines = union_all(vendor_lines(cloud, scoped[CLOUD_TABLES[cloud]], vendor, as_of) for cloud in providers)
-    warehouse.overwrite(VENDOR_SPEND, materialize(lines, "vendor-lines"))
+    warehouse.replace(VENDOR_SPEND, lines, f"{one_of('provider_type', providers)} AND {scope.covers()}")
 
 
 def export_lines(inputs: Inputs, warehouse: Warehouse, names: Sequence[str], scope: Scope = EVERYTHING) -> None:
-    """Write every row and column of the line tables as compressed CSV per source and day."""
+    """Write every row and column of the line tables as compressed CSV, in place of the scope's earlier files."""
     scoped = inputs.within(scope, names)
 
     def export(name: str) -> None:
         dated = project(scoped[name], "*", usage_date=utc_day(TIME_COLUMNS[name]), usage_month=USAGE_MONTH)
-        warehouse.overwrite(LINE_EXPORTS[name], dated)
+        warehouse.replace(LINE_EXPORTS[name], dated, scope.covers())
 
     for_each(inputs.spark, export, names)
 
@@ -74,7 +75,7 @@ def validate_cluster_text(
 
     def deliver(name: str) -> None:
         rows = extend(sanitize(scoped[name]), usage_month=f"trunc({utc_day('interval_start')}, 'month')")
-        where = f"{scope.covers_months()} AND {scope.covers_time('interval_start')}"
+        where = f"{scope.covers_months()} AND {scope.covers_lines('interval_start')}"
         warehouse.replace(SANITIZED_REPORTS[name], rows, where)
 
     for_each(inputs.spark, deliver, SANITIZED_REPORTS)

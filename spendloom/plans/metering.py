@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -32,7 +32,7 @@ def find_metering_candidates(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
 def export_aws_hours(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
     """Write all AWS metering records of the months that the scope touches, in place of their earlier files."""
     lines = inputs.within(scope.whole_months(), ["aws_line_items"])["aws_line_items"]
-    warehouse.overwrite(AWS_HOURS, metering.aws_hours(lines).drop("run_date"))
+    warehouse.replace(AWS_HOURS, metering.aws_hours(lines).drop("run_date"), scope.covers_months())
 
 
 def send_azure_events(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
@@ -42,22 +42,25 @@ def send_azure_events(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERY
 
 
 def extract_new_aws_hours(inputs: Inputs, warehouse: Warehouse, through: date | None = None) -> None:
-    """Do the daily metering runs that are due, up to the landing day `through`, on which no more lines may land.
+    """Do the daily metering runs that are due, up to the landing day `through`.
 
-    The output is written first, then the marks, then the day reached. Until that last step a restart sees
-    the old marks and writes the same output folders again.
+    More lines may have landed on the last day reached, so its run is taken up again. Only records that the output
+    still lacks are appended to it; the marks and the day reached follow afterwards, so a restart adds nothing twice.
     """
     reached = None
     if warehouse.exists(tables.METERING_PROGRESS):
         reached = warehouse.read(tables.METERING_PROGRESS).selectExpr("max(run_date)").first()[0]
-    if reached and through and reached >= through:
+    if reached and through and reached > through:
         return
-    due = Scope(start=reached and reached + timedelta(days=1), end=through)
+    due = Scope(start=reached, end=through)
 
     arrived = inputs["aws_line_items"].where(f"lineitem_resourceid <> '' AND {due.covers_time('landed_at')}")
-    marks = warehouse.read(tables.METERING_RUNS, f"run_date <= {literal(reached)}") if reached else None
+    marks = warehouse.read(tables.METERING_RUNS, f"run_date < {literal(reached)}") if reached else None
     marked = materialize(metering.with_marks(materialize(metering.aws_hours(arrived), "hours"), marks), "marked-hours")
 
-    warehouse.overwrite(NEW_AWS_HOURS, marked.where("is_new").drop("mark", "is_new"))
+    extracted = marked.where("is_new").drop("mark", "is_new")
+    if warehouse.exists(NEW_AWS_HOURS):
+        extracted = extracted.exceptAll(warehouse.read(NEW_AWS_HOURS, due.covers_day("run_date")))
+    warehouse.append(NEW_AWS_HOURS, extracted)
     warehouse.replace(tables.METERING_RUNS, metering.run_results(marked), due.covers_day("run_date"))
     warehouse.append(tables.METERING_PROGRESS, marked.selectExpr("max(run_date) AS run_date"))

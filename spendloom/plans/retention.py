@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from spendloom.functions.dates import month_start, utc_day
 from spendloom.functions.frames import aggregate, extend, project, union_all
 from spendloom.functions.sql import any_of, literal, one_of
-from spendloom.plans import tables
+from spendloom.plans import exports, metering, tables
 from spendloom.plans.shared import for_each
 from spendloom.sources.inputs import Inputs
 from spendloom.sources.schemas import TIME_COLUMNS
@@ -19,6 +19,16 @@ from spendloom.sources.warehouse import MissingTableError, Table, Warehouse
 
 MONTHS_TO_KEEP = 4
 
+_TABLES = (
+    *tables.ALL,
+    exports.VENDOR_SPEND,
+    *exports.LINE_EXPORTS.values(),
+    *exports.SANITIZED_REPORTS.values(),
+    metering.AWS_HOURS,
+    metering.NEW_AWS_HOURS,
+    metering.AZURE_EVENTS,
+)
+
 _SOURCE_COLUMNS = ("source_id", "cloud_source_id", "cluster_source_id", "owner_id")
 
 # The partition columns that date a table, in order of precedence, each read as 'YYYYMM'.
@@ -54,7 +64,9 @@ def remove_expired(
     cutoff = literal(f"{month_start(as_of, -months_to_keep):%Y%m}")
     months = {
         table: month
-        for table in filter(warehouse.exists, tables.ALL)
+        for table in filter(warehouse.exists, _TABLES)
+        # The sent events are also the record that keeps an hour from being sent again.
+        if table is not metering.AZURE_EVENTS
         if (month := next((sql for column, sql in _MONTHS.items() if column in table.partition_by), None))
     }
     conditions = {table: f"{month} < {cutoff}" for table, month in months.items()}
@@ -62,7 +74,7 @@ def remove_expired(
 
 
 def remove_sources(inputs: Inputs, warehouse: Warehouse, simulate: bool = False) -> DataFrame:
-    """Drop from every table the rows of the sources that are marked for deletion.
+    """Drop from every table and export the rows of the sources that are marked for deletion.
 
     Returns per table and source the rows_before, whether they are `removed`, and the rows_left.
     """
@@ -70,7 +82,7 @@ def remove_sources(inputs: Inputs, warehouse: Warehouse, simulate: bool = False)
     marked = [row.source_id for row in inputs["cost_sources"].where("pending_delete").select("source_id").collect()]
     conditions = {
         table: any_of(one_of(column, marked) for column in columns)
-        for table in filter(warehouse.exists, tables.ALL)
+        for table in filter(warehouse.exists, _TABLES)
         if (columns := _source_columns(warehouse, table))
     }
     return _remove(warehouse, conditions, {}, simulate)

@@ -15,6 +15,7 @@ from spendloom.plans import exports
 from spendloom.plans.attribution import find_hosted_clusters
 from spendloom.queries import TODAY, scratch_run
 from spendloom.sources.inputs import Inputs
+from spendloom.sources.schemas import CLUSTER_TABLES
 
 
 def source_data_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,8 @@ def daily_cost_reconciliation(
 def stale_cluster_sources(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The registered clusters that have delivered no report for more than three days, or never."""
     inputs = Inputs(spark, data_dir)
-    return source_checks.stale_clusters(inputs["cost_sources"], inputs["report_files"], today)
+    delivered = (inputs[table] for table in ("report_files", *CLUSTER_TABLES))
+    return source_checks.stale_clusters(inputs["cost_sources"], delivered, today)
 
 
 def unpriced_cluster_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -401,6 +401,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             rows.source(AWS, "AWS", markup_percent=10.0, currency="EUR", exchange_rate=0.8),
             rows.source(AZURE, "Azure", markup_percent=-5.0, currency="USD", exchange_rate=1.0, pending_delete=True),
             rows.source(GCP, "GCP", currency="XXX", exchange_rate=0.0),
+            rows.source(77, "Cluster", cluster_id="silent"),
             rows.source(CLUSTER, "Cluster", markup_percent=20.0, cluster_id="", price_lists=_price_lists(dice)),
             rows.source(
                 OTHER_CLUSTER,

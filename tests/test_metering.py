@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from spendloom.plans import metering, tables
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, data_files
 from tests.rows import at, aws_line, azure_line, day
 from tests.stopping import stopped_before_writing
 
@@ -68,3 +68,25 @@ def test_azure_events_carry_the_subscription_that_the_tags_state(inputs_of, ware
     metering.send_azure_events(inputs_of(azure_line_items=[azure_line(quantity=2.0, tags=tags, **machine)]), warehouse)
     sent = warehouse.read(metering.AZURE_EVENTS).select("hour_no", "os_role", "sla", "product_ids")
     assert_rows(sent, [(hour, "SAP", "Standard", "146-69") for hour in (0, 1)])
+
+
+def test_a_line_that_lands_later_on_the_day_of_a_run_is_still_extracted_once(inputs_of, warehouse):
+    lines = [instance_hour("02-01 05:00", "02-02"), instance_hour("02-01 07:00", "02-03 01:00")]
+    metering.extract_new_aws_hours(inputs_of(aws_line_items=lines), warehouse)
+    handed_over = data_files(warehouse, metering.NEW_AWS_HOURS)
+    late = [instance_hour(f"02-01 {hour}:00", "02-03 22:00") for hour in ("04", "06", "07")]
+    for _ in range(2):
+        metering.extract_new_aws_hours(inputs_of(aws_line_items=lines + late), warehouse)
+
+    assert handed_over < data_files(warehouse, metering.NEW_AWS_HOURS)
+    extracted = warehouse.read(metering.NEW_AWS_HOURS).select("start_time")
+    assert_rows(extracted, [(at(f"02-01 0{hour}:00"),) for hour in (5, 6, 7, 7)])
+    runs = warehouse.read(tables.METERING_RUNS).selectExpr("day(run_date)", "extracted_lines", "skipped_lines")
+    assert_rows(runs, [(2, 1, 0), (3, 3, 1)])
+
+
+def test_a_month_whose_hours_were_withdrawn_leaves_the_extract(inputs_of, warehouse):
+    lines = [instance_hour("01-31", "02-02"), instance_hour("02-01", "02-02")]
+    for restated in (lines, lines[:1]):
+        metering.export_aws_hours(inputs_of(aws_line_items=restated), warehouse)
+    assert_rows(warehouse.read(metering.AWS_HOURS).select("start_time"), [(at("01-31"),)])

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import random
+import re
+import time
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from spendloom import Scope
+from spendloom.operators.text_validation import text_issues
 from spendloom.plans import exports, retention, tables
 from spendloom.queries.metering.vendor_spend import VENDOR
 from spendloom.queries.reference_sql import reference_sql
-from spendloom.queries.upkeep import approx_resource_counts
+from spendloom.queries.upkeep import approx_resource_counts, stale_cluster_sources
 from tests.comparing import assert_rows, data_files, rows_of, run_sql
-from tests.rows import AWS, CLUSTER, aws_line, day, gcp_line, pod_hour, source
+from tests.rows import AWS, CLUSTER, OTHER_CLUSTER, at, aws_line, day, gcp_line, pod_hour, pod_report, source
 from tests.stopping import stopped_before_writing
 
 pytestmark = pytest.mark.slow
@@ -110,3 +114,67 @@ def test_resource_estimates_are_close_to_the_exact_counts(spark, inputs_of, awkw
         exact = {row[:5]: row[5] for row in run_sql(exact_counts, folder)[1]}
         estimated = {row[:5]: row[5] for row in rows_of(approx_resource_counts(spark, folder))}
         assert estimated == pytest.approx(exact, rel=0.05)
+
+
+def test_a_day_that_a_restated_bill_has_lost_leaves_the_exports(inputs_of, warehouse):
+    lines = [gcp_line(on, sku_description="Quillfern seat") for on in ("01-29", "01-30", "01-31")]
+    for restated, scope in ((lines, Scope()), (lines[2:], Scope(start=day("01-30")))):
+        exports.export_vendor_spend(inputs_of(gcp_line_items=restated), warehouse, VENDOR, day("02-14"), scope)
+        exports.export_lines(inputs_of(gcp_line_items=restated), warehouse, ["gcp_line_items"], scope)
+    for table in (exports.VENDOR_SPEND, exports.LINE_EXPORTS["gcp_line_items"]):
+        assert {path.parent.name[-5:] for path in data_files(warehouse, table)} == {"01-29", "01-31"}
+
+
+def test_a_deleted_source_leaves_the_sanitized_copies_and_exports(spark, inputs_of, warehouse):
+    inputs = inputs_of(
+        pod_usage=[pod_hour(), pod_hour("03-01"), pod_hour(source_id=OTHER_CLUSTER)],
+        cost_sources=[source(CLUSTER, "Cluster", pending_delete=True)],
+    )
+    exports.validate_cluster_text(inputs, warehouse)
+    exports.export_lines(inputs, warehouse, ["pod_usage"])
+    retention.remove_sources(inputs, warehouse)
+    sanitized = spark.read.parquet(warehouse.path(exports.SANITIZED_REPORTS["pod_usage"]))
+    exported = spark.read.csv(warehouse.path(exports.LINE_EXPORTS["pod_usage"]), header=True)
+    for rows in (sanitized, exported):
+        assert_rows(rows.select("source_id"), [(OTHER_CLUSTER,)])
+
+
+def test_a_cluster_is_stale_only_if_neither_lines_nor_files_have_landed_lately(spark, inputs_of):
+    inputs = inputs_of(
+        pod_usage=[pod_hour(source_id=1, landed_at=at("03-12")), pod_hour(source_id=2, landed_at=at("03-11"))],
+        report_files=[pod_report(1, source_id=3, created="03-14")],
+        cost_sources=[source(number, "Cluster") for number in (1, 2, 3, 4)],
+    )
+    assert_rows(stale_cluster_sources(spark, inputs.folder).select("source_id", "silent_days"), [(2, 4), (4, None)])
+
+
+def suspicious_among(spark, values: list[str]) -> set[str]:
+    issues = text_issues({"pods": spark.createDataFrame([(value,) for value in values], "pod string")})
+    return {row.raw_value for row in issues.where("suspicious").collect()}
+
+
+@pytest.mark.parametrize(
+    ("plain", "pieces"),
+    [
+        (r"SELECT\s+.+\s+FROM", ["select", "FROM", " ", " ", "\n", "\t", "x"]),
+        (r"/\*.*\*/", ["/", "*", "/*", "\n", "x"]),
+        (r"<(script|embed)[^>]*>|<svg[^>]*onload", ["<script", "<Embed", "<svg", "onload", ">", "\n", "x"]),
+        (r"on\w+\s*=", ["on", "o", "N", "=", " ", "_", "é"]),
+    ],
+)
+def test_the_linear_patterns_find_what_the_plain_ones_find(spark, plain, pieces):
+    # Made-up fragments of attacks.
+    dice = random.Random(0)
+    values = ["".join(dice.choices(pieces, k=dice.randrange(12))) for _ in range(8000)]
+    expected = set(filter(re.compile(plain, re.IGNORECASE | re.ASCII).search, values))
+    assert len(expected) > 100 and suspicious_among(spark, values) == expected
+
+
+def test_long_hostile_names_are_judged_whole_within_seconds(spark):
+    # Made-up values that make a backtracking search take hours.
+    runs = [" ", " select", " select\n", "\n", "/* ", "<script", "<svg", "on", "update x "]
+    harmless = ["select" + run * (100_000 // len(run)) + "." for run in runs]
+    attack = f"select{' ' * 100_000}* from"
+    started = time.perf_counter()
+    assert suspicious_among(spark, [*harmless, attack]) == {attack}
+    assert time.perf_counter() - started < 30
