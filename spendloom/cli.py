@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import re
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
@@ -19,17 +20,20 @@ from spendloom.plans import (
     cloud_processing,
     cloud_summaries,
     cluster_days,
+    cluster_processing,
     cost_model,
     daily_run,
     exports,
     file_ledger,
     landing,
+    markup,
     metering,
     reconciliation,
     reporting,
     retention,
     tag_mapping,
     tags,
+    updates,
 )
 from spendloom.plans.report_types import REPORT_TYPES
 from spendloom.queries.catalog import all_queries
@@ -45,17 +49,20 @@ from spendloom.streaming.micro_batches import Pace
 
 JOBS: dict[str, Callable[..., object]] = {
     "daily": daily_run.run_daily,
+    "update": updates.run_update,
     "archive-bills": file_ledger.archive_current_bills,
     "land-bills": landing.land_bills,
     "land-cluster-reports": landing.land_cluster_reports,
     "process-cloud-sources": cloud_processing.process_cloud_sources,
+    "process-cluster-sources": cluster_processing.process_cluster_sources,
     "cloud-summary": cloud_summaries.refresh_summary,
     "cloud-rollups": cloud_summaries.refresh_rollups,
     "aws-categories": cloud_summaries.refresh_aws_categories,
     "aws-instances": cloud_summaries.refresh_instances,
     "account-costs": cloud_summaries.refresh_account_costs,
     "service-costs": cloud_summaries.refresh_service_costs,
-    "markup": cloud_summaries.apply_markup,
+    "org-tree": cloud_summaries.refresh_org_tree,
+    "markup": markup.apply_markup,
     "nodes": cluster_days.refresh_nodes,
     "inventory": cluster_days.refresh_inventory,
     "cluster-usage": cluster_days.refresh_cluster_usage,
@@ -67,9 +74,11 @@ JOBS: dict[str, Callable[..., object]] = {
     "distribute-overhead": cost_model.distribute_overhead,
     "distribute-unattributed": cost_model.distribute_unattributed,
     "distribute-gpus": cost_model.distribute_gpus,
+    "redistribute": cost_model.redistribute,
     "virtual-machines": cost_model.refresh_machine_costs,
     "discover-tag-keys": tags.discover_tag_keys,
     "cloud-tags": tags.refresh_cloud_tag_values,
+    "category-keys": tags.refresh_category_keys,
     "cluster-labels": tags.refresh_cluster_label_values,
     "tag-index": tags.refresh_value_index,
     "tagged-amounts": tag_mapping.refresh_tagged_amounts,
@@ -109,6 +118,10 @@ _JOB_OPTIONS: dict[str, dict[str, object]] = {
     "simulate": {"action": "store_const", "const": True},
     "strict": {"action": "store_const", "const": True},
     "vendor": {"type": lambda text: Vendor(**json.loads(text)), "metavar": "JSON"},
+    "platform_patterns": {"nargs": "+", "metavar": "PATTERN"},
+    "pools": {"type": json.loads, "metavar": "JSON", "help": 'such as {"gpu": "false", "worker": "source_id <> 7"}'},
+    "enable": {"nargs": "+", "metavar": "KEY"},
+    "disable": {"nargs": "+", "metavar": "KEY"},
     "pace": {"type": Pace, "metavar": "INTERVAL", "help": "keep a stream running, such as '5 minutes'"},
 }
 
@@ -117,6 +130,11 @@ def _flag(name: str) -> str:
     return "--source, --start or --end" if name == "scope" else "--" + name.replace("_", "-")
 
 
+def _order(term: str) -> str | reporting.Order:
+    key, day, direction = re.fullmatch(r"(.*?)(?:@([0-9-]{10}))?(?:/(asc|desc))?", term, re.DOTALL).groups()
+    return reporting.Order(key, direction != "asc", day and date.fromisoformat(day)) if day or direction else key
+
+
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--data", required=True, help="folder of the input tables")
@@ -146,11 +164,14 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--group-by", nargs="+", metavar="FIELD")
     for name in ("filter", "exact", "exclude"):
         report.add_argument(f"--{name}", nargs="+", default=[], metavar="FIELD=TEXT")
-    for name in ("resolution", "order_by", "delta", "delta_against", "currency", "cost_type"):
+    report.add_argument("--show", nargs="+", metavar="MEASURE")
+    report.add_argument("--order-by", nargs="+", type=_order, metavar="KEY[@DAY][/asc|/desc]")
+    for name in ("resolution", "delta", "delta_against", "currency", "cost_type"):
         report.add_argument(_flag(name))
     for name in ("limit", "offset"):
         report.add_argument(_flag(name), type=int)
     report.add_argument("--ascending", dest="descending", action="store_false")
+    report.add_argument("--numbered", action="store_true")
     report.add_argument("--with-total", action="store_true")
     report.add_argument("--forecast", action="store_true", help="forecast the rest of the month after --end")
     return parser

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.sql import all_of, amount, identifier, text, total
@@ -77,6 +77,14 @@ def over(keys: Sequence[str], order: str = "") -> str:
     return f"OVER ({' '.join(clauses)})"
 
 
+def sort_column(term: str) -> Column:
+    """An expression to sort by, which may end in `ASC NULLS LAST` or `DESC NULLS LAST`."""
+    for ending, direction in ((" ASC NULLS LAST", F.asc_nulls_last), (" DESC NULLS LAST", F.desc_nulls_last)):
+        if term.endswith(ending):
+            return direction(F.expr(term.removesuffix(ending)))
+    return F.expr(term)
+
+
 def with_distinct_count(frame: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """Add the number of distinct non-null values of `column` in each row's window group."""
     position = f"IF({column} IS NULL, 0, dense_rank() {over(keys, f'{column} NULLS LAST')})"

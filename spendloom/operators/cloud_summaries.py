@@ -12,6 +12,9 @@ from spendloom.operators.org_units import with_org_unit
 from spendloom.operators.source_terms import with_markup
 from spendloom.operators.tag_register import TagRegister
 
+# What describes a row of the GCP summary without being one of its keys.
+GCP_NAMES = ("project_name", "service", "sku", "unit", "currency")
+
 _DAY = ["source_id", "usage_month", "usage_date"]
 _TAG_SET = {"tag_set": "any_value(tag_set)"}
 
@@ -60,11 +63,10 @@ def azure_summary(lines: DataFrame, register: TagRegister, cost_sources: DataFra
 def gcp_summary(lines: DataFrame, register: TagRegister, cost_sources: DataFrame) -> DataFrame:
     """GCP cost and credits per invoice, day, project, SKU and enabled tags, for the days near the invoice's month."""
     keys = ["invoice_month", "account_id", "project_id", "service_id", "sku_id", "region", "instance_type", "cost_type"]
-    names = ["project_name", "service", "sku", "unit", "currency"]
     measures = ["usage_amount", "cost", "credit_amount"]
-    days = tagged_daily_lines(lines, register, keys + names, **sums(*measures))
+    days = tagged_daily_lines(lines, register, [*keys, *GCP_NAMES], **sums(*measures))
     invoiced = extend_once(days, placement=invoice_placement()).where("placement <> 'outside'")
-    summary = aggregate(invoiced, [*_DAY, *keys, "tags"], **maxima(*names), **totals(*measures), **_TAG_SET)
+    summary = aggregate(invoiced, [*_DAY, *keys, "tags"], **maxima(*GCP_NAMES), **totals(*measures), **_TAG_SET)
     return with_markup(summary, cost_sources, markup_cost="cost")
 
 

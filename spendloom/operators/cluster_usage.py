@@ -37,6 +37,7 @@ CLUSTER_DAY = ["source_id", "usage_date"]
 NODE_DAY = [*CLUSTER_DAY, "node"]
 PROJECT_DAY = [*CLUSTER_DAY, "namespace"]
 PLACE = [*PROJECT_DAY, "node"]
+_ENTITY_DAY = [*CLUSTER_DAY, "kind", "entity"]
 
 
 def _hour_sums(resource: str, unit: str, seconds_per_hour: float) -> dict[str, str]:
@@ -90,14 +91,25 @@ def volume_days(storage_usage: DataFrame) -> DataFrame:
 
 
 def day_labels(cluster_labels: DataFrame) -> DataFrame:
-    """The `label_set` of each node and namespace per day: that of the day's latest reading."""
-    entity_day = [*CLUSTER_DAY, "kind", "entity"]
+    """The `label_set` of each node and namespace per day: that of the day's latest reading.
+
+    A tie goes to the greatest `precedence`, if the readings have one, and then to the greatest text.
+    """
+    ties = {"precedence"}.intersection(cluster_labels.columns)
     readings = _dated(cluster_labels.where("entity <> ''"))
-    versions = aggregate(readings, [*entity_day, "labels"], last_seen="max(interval_start)")
-    latest = aggregate(versions, entity_day, labels=greatest_at_latest("labels", "last_seen"))
+    versions = aggregate(readings, [*_ENTITY_DAY, "labels", *ties], last_seen="max(interval_start)")
+    order = f"struct({', '.join(['last_seen', *ties])})"
+    latest = aggregate(versions, _ENTITY_DAY, labels=greatest_at_latest("labels", order))
     return extend_once(latest, label_set=parse_labels("labels")).drop("labels")
 
 
+def with_running_hours(labels: DataFrame, cluster_labels: DataFrame) -> DataFrame:
+    """Add to the `day_labels` of nodes the number of hours in which they were read."""
+    nodes = _dated(cluster_labels.where("kind = 'node'"))
+    hours = aggregate(nodes, _ENTITY_DAY, running_hours="count(DISTINCT interval_start)")
+    return labels.join(hours, _ENTITY_DAY, "left")
+
+
 def labels_of(labels: DataFrame, kind: str, name: str = "label_set") -> DataFrame:
     """The `day_labels` of one kind, with the entity in a column named after the kind."""
     return project(labels.where(f"kind = {literal(kind)}"), *CLUSTER_DAY, **{kind: "entity", name: "label_set"})
@@ -126,6 +138,14 @@ def with_label_text(rows: DataFrame) -> DataFrame:
     return extend(rows, labels=label_text("label_set"))
 
 
+def with_pod_labels(rows: DataFrame, pods: DataFrame, labels: DataFrame, register: TagRegister) -> DataFrame:
+    """Add the `label_set` of each row's pod, or the greatest of several that day. `pods` has pod and pod_labels."""
+    pod = [*PLACE, "pod"]
+    labelled = with_label_set(with_inherited_labels(pods.join(rows, pod, "semi"), labels), register, POD_LABELS)
+    sets = aggregate(with_label_text(labelled), pod, label_set="max_by(label_set, labels)")
+    return extend(rows.join(sets, pod, "left"), label_set=f"coalesce(label_set, {NO_LABELS})")
+
+
 def pod_summary(labelled_pods: DataFrame) -> DataFrame:
     """Pod usage per day, project, node and label set."""
     summary = aggregate(

@@ -18,23 +18,60 @@ from spendloom.functions.frames import (
 )
 from spendloom.functions.labels import NO_LABELS
 from spendloom.functions.sql import one_of, switch
-from spendloom.operators.cluster_usage import PLACE, PROJECT_DAY, WEIGHT, with_label_text
+from spendloom.operators.cluster_usage import NODE_DAY, PLACE, PROJECT_DAY, VM_LABEL, WEIGHT, with_label_text
+from spendloom.operators.gpus import IDLE_VENDOR
 from spendloom.operators.pricing import COST_BY_TYPE, COST_TYPES, USAGE_METRICS
-from spendloom.operators.rates import PLAIN_AND_LABELS, with_rates
+from spendloom.operators.rates import PLAIN_AND_LABELS, under_rate_names, with_rates
 from spendloom.operators.source_terms import with_terms
+from spendloom.operators.virtual_machines import machine_pods
+from spendloom.sources.scratch import materialize
 
 _COSTS = ["raw_cost", "markup_cost", *COST_BY_TYPE]
+_LABEL = ["tag_key", "tag_value"]
 
 
-def costs_by_labels(
-    costs: DataFrame, pods: DataFrame, storage: DataFrame, card: DataFrame, cost_sources: DataFrame
-) -> DataFrame:
+def usage_by_labels(pods: DataFrame, storage: DataFrame, card: DataFrame) -> DataFrame:
+    """Each label set pays for its own CPU, memory and storage, at the plain rates and at those of its labels."""
+    usage = union_all([pods, storage]).where("namespace IS NOT NULL")
+    keyed = project(usage, *PLACE, "label_set", *USAGE_METRICS.values(), PLAIN_AND_LABELS)
+    charges = extend(with_rates(keyed, card, USAGE_METRICS), cost=f"rate * {switch('metric', USAGE_METRICS)}")
+    return charges.where("cost IS NOT NULL")
+
+
+def nodes_by_labels(shares: DataFrame) -> DataFrame:
+    """The pods of `node_label_shares` pay their own share. The idle rest of the node stays on the priced label."""
+    rate = [*NODE_DAY, "idle_project AS namespace", "cost_type", "metric", *_LABEL]
+    idle = aggregate(shares, rate, cost="max(price) * (1 - sum(share))", label_set="map(tag_key, tag_value)")
+    return union_all([extend(shares, cost="price * share"), idle])
+
+
+def _among_bearers(fees: DataFrame, holders: DataFrame, owner: list[str], otherwise: str) -> DataFrame:
+    """Split each fee equally among its owner's label sets that have the fee's label, if it has one."""
+    sets = aggregate(with_label_text(holders), [*owner, "labels"], label_set="any_value(label_set)")
+    keyed, keys = project(sets, *owner, "label_set", PLAIN_AND_LABELS), [*owner, *_LABEL]
+    split = join_null_safe(fees, with_group_totals(keyed, keys, bearers="count(*)"), keys, "left")
+    return extend(split, cost="cost / coalesce(bearers, 1)", label_set=f"coalesce(label_set, {otherwise})")
+
+
+def machines_by_labels(fees: DataFrame, pods: DataFrame) -> DataFrame:
+    """A machine's fees go to its own pods, or just to its name if it had none that day."""
+    return _among_bearers(fees, machine_pods(pods), [*PROJECT_DAY, "vm_name"], f"map('{VM_LABEL}', vm_name)")
+
+
+def claims_by_labels(fees: DataFrame, storage: DataFrame) -> DataFrame:
+    """A claim's fees, which lie on no node, go to the labels of its volumes."""
+    volumes = storage.where("capacity_gib_months <> 0")
+    return extend(_among_bearers(fees, volumes, [*PROJECT_DAY, "claim"], NO_LABELS), node="string(NULL)")
+
+
+def costs_by_labels(costs: DataFrame, charges: list[DataFrame], pods: DataFrame, cost_sources: DataFrame) -> DataFrame:
     """The cost rows of the fact table per day, project, node and label set. The totals stay the same.
 
-    Each label set pays for its own CPU, memory and storage at the usage rates. Whatever else a project costs on
+    `charges` are those among the costs that have a `label_set` of their own. Whatever else a project costs on
     a node is shared among its pods there by their effective hours, and has no labels if there are none.
     """
-    own = _own_usage_costs(union_all([pods, storage]).where("namespace IS NOT NULL"), card)
+    listed = with_label_text(union_all(project(rows, *PLACE, "label_set", "cost_type", "cost") for rows in charges))
+    own = materialize(aggregate(listed, [*PLACE, "labels"], **COST_BY_TYPE, label_set="any_value(label_set)"))
     paid = project(own, *PLACE, **{name: f"-{name}" for name in COST_BY_TYPE})
     rest = aggregate(union_all([project(costs, *PLACE, *_COSTS), paid]), PLACE, **sums(*_COSTS))
 
@@ -51,12 +88,6 @@ def costs_by_labels(
     return extend(labelled, total_cost=" + ".join(_COSTS), usage_month=USAGE_MONTH)
 
 
-def _own_usage_costs(usage: DataFrame, card: DataFrame) -> DataFrame:
-    keyed = project(usage, *PLACE, "label_set", *USAGE_METRICS.values(), PLAIN_AND_LABELS)
-    charges = extend(with_rates(keyed, card, USAGE_METRICS), cost=f"rate * {switch('metric', USAGE_METRICS)}")
-    return aggregate(charges.where("cost IS NOT NULL"), [*PLACE, "label_set"], **COST_BY_TYPE)
-
-
 def costs_by_rate(charges: DataFrame, cloud: DataFrame, distributed: DataFrame) -> DataFrame:
     """Each project's month as an itemized bill, whose items add up to its cost after distribution.
 
@@ -74,3 +105,11 @@ def costs_by_rate(charges: DataFrame, cloud: DataFrame, distributed: DataFrame)
     project_month = ["source_id", f"{USAGE_MONTH} AS usage_month", "namespace"]
     item = ["category", "rate_type", "metric", "cost_type", "tag_key"]
     return aggregate(items, [*project_month, *item], **totals("cost"))
+
+
+def costs_by_rate_name(charges: DataFrame, names: DataFrame) -> DataFrame:
+    """Each project's monthly charges under the names that users gave to the rates. Rates of one name add up."""
+    keyed = extend(charges, usage_month=USAGE_MONTH, tag_key=f"IF(rate_type = 'gpu_idle', '{IDLE_VENDOR}', tag_key)")
+    project_month = ["source_id", "usage_month", "namespace"]
+    months = aggregate(keyed, [*project_month, "metric", "cost_type", "tag_key"], **sums("cost"))
+    return aggregate(under_rate_names(months, names), [*project_month, "rate_name"], **COST_BY_TYPE)

@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import USAGE_MONTH
-from spendloom.functions.frames import aggregate, extend, join_null_safe, maxima, over, project
+from spendloom.functions.frames import aggregate, extend, join_null_safe, maxima, over, project, totals
 from spendloom.functions.sql import EPSILON, total
-from spendloom.operators.cluster_usage import NODE_CAPACITY, WEIGHT
+from spendloom.operators.cluster_usage import NODE_CAPACITY, PLACE, WEIGHT
 from spendloom.operators.projects import NETWORK_UNATTRIBUTED, STORAGE_UNATTRIBUTED
 from spendloom.operators.resource_matching import CLOUD_DAY, RESOURCE_DAY
 from spendloom.operators.source_terms import with_markup, with_terms
@@ -110,18 +110,29 @@ def attribute(
     return extend(attributed, usage_month=USAGE_MONTH)
 
 
-def infrastructure_costs(lines: DataFrame, shares: DataFrame, cost_sources: DataFrame) -> DataFrame:
-    """What each cluster project and node costs in the clouds: amortized, marked up there, and after credits."""
+def cloud_spend(lines: DataFrame, shares: DataFrame) -> DataFrame:
+    """What each cluster project and node causes in each cloud source: amortized cost, credits and traffic."""
     charged = extend(
-        with_terms(lines, cost_sources, "markup", source="cloud_source_id"),
-        raw_cost="coalesce(amortized_cost, cost) * (1 + markup) + credit_amount",
+        lines,
+        cost="coalesce(amortized_cost, cost)",
         data_in_gb="IF(match_type = 'network' AND direction = 'IN', quantity, 0D)",
         data_out_gb="IF(match_type = 'network' AND direction = 'OUT', quantity, 0D)",
     )
-    measures = ["raw_cost", "data_in_gb", "data_out_gb"]
-    costs = aggregate(
+    measures = ["cost", "credit_amount", "data_in_gb", "data_out_gb"]
+    return aggregate(
         _amounts_per_key(charged, measures).join(shares, MATCH),
-        ["cluster_source_id AS source_id", "usage_date", "namespace", "node"],
-        **{measure: total(f"fraction * {measure}") for measure in measures},
+        ["cluster_source_id AS source_id", "usage_date", "namespace", "node", "cloud_source_id"],
+        **{measure: f"sum(fraction * {measure})" for measure in measures},
+        usage_month=USAGE_MONTH,
+    )
+
+
+def infrastructure_costs(spend: DataFrame, cost_sources: DataFrame) -> DataFrame:
+    """The `cloud_spend` of each project and node: marked up in the cloud, after credits, and marked up again."""
+    costs = aggregate(
+        with_terms(spend, cost_sources, "markup", source="cloud_source_id"),
+        PLACE,
+        raw_cost=total("cost * (1 + markup) + credit_amount"),
+        **totals("data_in_gb", "data_out_gb"),
     )
     return with_markup(costs, cost_sources, markup_cost="raw_cost")

@@ -3,33 +3,94 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import month_start
 from spendloom.functions.frames import aggregate, extend, project, union_all
-from spendloom.functions.sql import EPSILON, any_of, first_true, literal
+from spendloom.functions.sql import EPSILON, any_of, first_true, literal, settled
 from spendloom.operators.cluster_usage import CLUSTER_DAY, NODE_DAY, PROJECT_DAY, WEIGHT
 from spendloom.operators.projects import (
     IS_SYSTEM,
     NETWORK_UNATTRIBUTED,
+    PLATFORM_GROUP,
     PLATFORM_UNALLOCATED,
     STORAGE_UNATTRIBUTED,
     WORKER_UNALLOCATED,
+    CostGroupRule,
 )
 from spendloom.operators.source_terms import with_terms
 
-# Pools by rate type, and the namespaces whose cost they hold.
-OVERHEAD_POOLS = {
-    "platform_distributed": f"{IS_SYSTEM} OR namespace = '{PLATFORM_UNALLOCATED}'",
-    "worker_distributed": f"namespace = '{WORKER_UNALLOCATED}'",
+# The rate type under which each pool of shared cost is distributed.
+POOLS = {
+    "platform": "platform_distributed",
+    "worker": "worker_distributed",
+    "storage": "unattributed_storage",
+    "network": "unattributed_network",
+    "gpu": "gpu_distributed",
 }
-UNATTRIBUTED_POOLS = {
-    "unattributed_storage": f"namespace = '{STORAGE_UNATTRIBUTED}'",
-    "unattributed_network": f"namespace = '{NETWORK_UNATTRIBUTED}'",
+OVERHEAD_POOLS = (POOLS["platform"], POOLS["worker"])
+UNATTRIBUTED_POOLS = (POOLS["storage"], POOLS["network"])
+GPU_POOL = POOLS["gpu"]
+
+# The part of a fact row's distributed_cost that comes from each pool.
+POOL_AMOUNTS = {
+    f"{name}_distributed": f"IF(rate_type = '{rate_type}', distributed_cost, 0D)" for name, rate_type in POOLS.items()
 }
-GPU_POOL = "gpu_distributed"
+
+# The cost of fact rows after distribution, as an aggregate. Large amounts cancel here, hence the wider tolerance.
+DISTRIBUTED_TOTAL = settled("coalesce(sum(total_cost + distributed_cost), 0D)", tolerance=1e-6)
+
+
+@dataclass(frozen=True)
+class Overhead:
+    """The user's say in distribution.
+
+    Projects that fit one of `platform_patterns`, where % stands for any text, count as part of the platform.
+    `switches` has a source_id, a pool's rate_type and `is_on`; a null source_id speaks for all sources without a row.
+    A pool is on unless it is switched off, and then it keeps its cost.
+    """
+
+    platform_patterns: Sequence[str] = ()
+    switches: DataFrame | None = None
+
+    @property
+    def platform_rules(self) -> list[CostGroupRule]:
+        return [CostGroupRule(pattern, PLATFORM_GROUP) for pattern in self.platform_patterns]
+
+    @property
+    def is_platform(self) -> str:
+        return any_of([IS_SYSTEM, *(rule.condition for rule in self.platform_rules)])
+
+    @property
+    def members(self) -> dict[str, str]:
+        """The namespaces whose cost each pool holds, for the pools that go by usage."""
+        return {
+            POOLS["platform"]: f"{self.is_platform} OR namespace = '{PLATFORM_UNALLOCATED}'",
+            POOLS["worker"]: f"namespace = '{WORKER_UNALLOCATED}'",
+            POOLS["storage"]: f"namespace = '{STORAGE_UNATTRIBUTED}'",
+            POOLS["network"]: f"namespace = '{NETWORK_UNATTRIBUTED}'",
+        }
+
+    def switched_on(self, rows: DataFrame) -> DataFrame:
+        """The rows whose rate_type is on for their source."""
+        if self.switches is None:
+            return rows
+        own = aggregate(self.switches, ["source_id", "rate_type"], own_switch="min(is_on)")
+        general = aggregate(self.switches.where("source_id IS NULL"), ["rate_type"], general_switch="min(is_on)")
+        switched = rows.join(own, ["source_id", "rate_type"], "left").join(general, "rate_type", "left")
+        return switched.where("coalesce(own_switch, general_switch, true)").select(rows.columns)
+
+
+def pool_switches(cost_sources: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
+    """`Overhead.switches` from a SQL condition on cost_sources per named pool. An unknown source has only nulls."""
+    if not conditions or not conditions.keys() <= POOLS.keys():
+        raise ValueError(f"name one or more of the pools {list(POOLS)}")
+    unknown = cost_sources.sparkSession.sql("SELECT bigint(NULL) AS source_id")
+    each = (f"struct('{POOLS[name]}' AS rate_type, ({sql}) IS TRUE AS is_on)" for name, sql in conditions.items())
+    return project(union_all([cost_sources, unknown]), "source_id", f"inline(array({', '.join(each)}))")
 
 
 def distribute(members: DataFrame, users: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,21 +113,23 @@ def distribute(members: DataFrame, users: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def distribute_by_usage(
-    costs: DataFrame, pools: Mapping[str, str], pods: DataFrame, cost_sources: DataFrame
+    costs: DataFrame, rate_types: Sequence[str], pods: DataFrame, cost_sources: DataFrame, overhead: Overhead
 ) -> DataFrame:
     """Spread the pools within `costs` over each day's user projects by effective CPU or memory hours."""
+    pools = {name: overhead.members[name] for name in rate_types}
     rate_type = first_true((condition, literal(name)) for name, condition in pools.items())
     pooled = extend(costs, rate_type=rate_type).where("rate_type IS NOT NULL")
     members = aggregate(pooled, [*PROJECT_DAY, "rate_type"], cost="sum(cost)")
-    user_pods = pods.where(f"node IS NOT NULL AND NOT {any_of([IS_SYSTEM, *pools.values()])}")
+    user_pods = pods.where(f"node IS NOT NULL AND NOT {any_of([overhead.is_platform, *pools.values()])}")
     users = aggregate(with_terms(user_pods, cost_sources, "by_memory"), PROJECT_DAY, weight=f"sum({WEIGHT})")
-    return distribute(members, users, CLUSTER_DAY)
+    return overhead.switched_on(distribute(members, users, CLUSTER_DAY))
 
 
-def distribute_idle_gpus(idle_costs: DataFrame, gpu_days: DataFrame, as_of: date) -> DataFrame:
+def distribute_idle_gpus(idle_costs: DataFrame, gpu_days: DataFrame, as_of: date, overhead: Overhead) -> DataFrame:
     """Spread each node's idle GPU cost over its GPU users by slice time, in months finished before `as_of`."""
     finished = f"usage_date < {literal(month_start(as_of))}"
     users = aggregate(
         gpu_days.where(finished), [*NODE_DAY, "namespace"], weight="sum(uptime_hours * coalesce(slices, max_slices, 1))"
     )
-    return distribute(extend(idle_costs.where(finished), rate_type=literal(GPU_POOL)), users, NODE_DAY)
+    members = extend(idle_costs.where(finished), rate_type=literal(GPU_POOL))
+    return overhead.switched_on(distribute(members, users, NODE_DAY))

@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame
 from spendloom.functions.dates import DAYS_IN_MONTH, USAGE_MONTH, utc_day
 from spendloom.functions.frames import aggregate, extend, maxima, project, sorted_set, sums, texts, totals, union_all
 from spendloom.functions.sql import EPSILON, amount, first_true, literal, text, total, whole_number
-from spendloom.operators.cluster_usage import NODE_DAY, labels_of
+from spendloom.operators.cluster_usage import CLUSTER_DAY, NODE_DAY
 from spendloom.operators.projects import GPU_UNALLOCATED
 from spendloom.operators.rates import with_rates
 
 # The number of slices that each GPU model can be cut into.
 MODEL_SLICES = {"A30": 4, "A100": 7, "H100": 7, "H200": 7, "B200": 7, "RTX PRO 6000": 4, "RTX PRO 5000": 2}
 
+# Idle GPUs are known from the node labels of this vendor, and are priced at its rates.
+IDLE_VENDOR = "nvidia"
+
 GB_PER_MIB = 0.001048576
 
 _METRIC = ["gpu_cost_per_month"]
@@ -65,10 +68,10 @@ def _priced(days: DataFrame, card: DataFrame) -> DataFrame:
     return extend(rated.where("rate IS NOT NULL"), cost=cost)
 
 
-def used_costs(days: DataFrame, card: DataFrame) -> DataFrame:
+def used_costs(days: DataFrame, card: DataFrame, *details: str) -> DataFrame:
     """The model's monthly rate, scaled to the time and the part of the device that a project used."""
     keys = ["source_id", "usage_date", "namespace", "node", "model", "cost_type", "metric", "rate_key AS tag_key"]
-    return aggregate(_priced(days, card), keys, **totals("uptime_hours", "cost"))
+    return aggregate(_priced(days, card), [*keys, *details], **totals("uptime_hours", "cost"))
 
 
 def device_days(days: DataFrame, card: DataFrame) -> DataFrame:
@@ -85,30 +88,28 @@ def device_days(days: DataFrame, card: DataFrame) -> DataFrame:
     )
 
 
-def idle_costs(days: DataFrame, labels: DataFrame, cluster_labels: DataFrame, card: DataFrame) -> DataFrame:
-    """The cost of the slice-hours that a node offered, going by its labels, and that no pod used."""
+def idle_costs(days: DataFrame, labels: DataFrame, card: DataFrame) -> DataFrame:
+    """The cost of the slice-hours that a node offered, going by its labels and their running hours, and no pod used."""
     equipped = project(
-        labels_of(labels, "node").where("label_set['nvidia_com_gpu_present'] = 'True'"),
-        *NODE_DAY,
+        labels.where("kind = 'node' AND label_set['nvidia_com_gpu_present'] = 'True'"),
+        *CLUSTER_DAY,
+        "entity AS node",
+        "running_hours",
         devices=whole_number("label_set['nvidia_com_gpu_count']"),
         model=_model_name("label_set['nvidia_com_gpu_product']"),
         counts_slices="lower(trim(label_set['nvidia_com_mig_strategy'])) <=> 'single'",
     )
-    running = aggregate(
-        cluster_labels.where("kind = 'node'"),
-        ["source_id", f"{utc_day('interval_start')} AS usage_date", "entity AS node"],
-        running_hours="count(DISTINCT interval_start)",
-    )
     used = aggregate(days, NODE_DAY, max_slices="max(max_slices)", used_hours="sum(uptime_hours * coalesce(slices, 1))")
     idle = project(
-        equipped.join(running, NODE_DAY).join(used, NODE_DAY, "left"),
+        equipped.join(used, NODE_DAY, "left"),
         *NODE_DAY,
         "model",
         device_slices="coalesce(max_slices, 1)",
         idle_slice_hours=f"running_hours * devices * IF(counts_slices, 1, device_slices) - {amount('used_hours')}",
     ).where(f"idle_slice_hours > {EPSILON}")
+    rated = with_rates(idle, card, _METRIC, key_fits=f"rate_key = '{IDLE_VENDOR}'", value="model")
     return project(
-        with_rates(idle, card, _METRIC, key_fits="rate_key = 'nvidia'", value="model").where("rate IS NOT NULL"),
+        rated.where("rate IS NOT NULL"),
         *NODE_DAY,
         "cost_type",
         "metric",

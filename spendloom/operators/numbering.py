@@ -5,19 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from spendloom.functions.frames import aggregate, extend, join_null_safe, over
+from spendloom.functions.frames import aggregate, extend, join_null_safe, over, sort_column
 from spendloom.sources.scratch import materialize
 
 
 def with_row_numbers(frame: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each group from 1, ascending by the `order` expressions.
+    """Number the rows of each group from 1 by the terms of `order`, which are written as after ORDER BY.
 
     A window would sort each group in one task. Here the rows are cut into ranges of even size, numbered
     within their range, and shifted by the size of the group's earlier ranges.
     """
-    ranges = materialize(frame).repartitionByRange(*map(F.expr, [*keys, *order]))
+    ranges = materialize(frame).repartitionByRange(*map(sort_column, [*keys, *order]))
     # The bounds come from a sample, so the ranges are stored before two steps rely on them.
     placed = materialize(extend(ranges, range_no="spark_partition_id()"))
     part = [*keys, "range_no"]

@@ -131,3 +131,22 @@ def subtree_costs(account_days: DataFrame, org_units: DataFrame, as_of: date) ->
         subtree_cost=total("cost"),
         account_count="count(DISTINCT account_id)",
     )
+
+
+def by_unit_entries(rows: DataFrame, tree: DataFrame) -> DataFrame:
+    """Repeat each placed account row for its own `org_unit` and each one above it in the `unit_paths` of `tree`.
+
+    Its own unit lists the row under the account, and every other unit under the sub-unit that leads to it:
+    `entity_type`, `entity_id` and `entity_name`. Rows outside the tree are left out.
+    """
+    steps = project(tree, *_UNIT, "path", "posexplode(path) AS (level, org_unit)")
+    names = project(tree, "source_id", sub_unit="org_unit_id", sub_unit_name="org_unit_name")
+    entries = project(steps, *_UNIT, "org_unit", sub_unit="get(path, level + 1)").join(
+        names, ["source_id", "sub_unit"], "left"
+    )
+    return extend(
+        rows.join(entries, _UNIT),
+        entity_type="IF(sub_unit IS NULL, 'account', 'organizational_unit')",
+        entity_id="coalesce(sub_unit, account_id)",
+        entity_name="IF(sub_unit IS NULL, coalesce(account_alias, account_id), sub_unit_name)",
+    ).drop("sub_unit", "sub_unit_name")

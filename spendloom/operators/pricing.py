@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import DAYS_IN_MONTH
-from spendloom.functions.frames import aggregate, extend, over, project, sums, totals, union_all, with_group_totals
+from spendloom.functions.frames import aggregate, extend, project, sums, totals, union_all, with_group_totals
 from spendloom.functions.labels import label_rows
 from spendloom.functions.sql import settled, switch, total
 from spendloom.operators.cluster_usage import (
@@ -97,19 +97,23 @@ def node_and_cluster_costs(occupancy: DataFrame, nodes: DataFrame, card: DataFra
     return project(with_plain_rates(shares, card, units), *_CHARGE, cost=f"rate * {switch('metric', units)}")
 
 
-def node_label_costs(pods: DataFrame, nodes: DataFrame, card: DataFrame) -> DataFrame:
-    """Node charges that depend on a label: projects with the label pay for their part, idle capacity the rest."""
-    labelled = label_rows(pods, "label_set", *PLACE, "cpu_effective_hours", "memory_effective_hours")
+def node_label_shares(pods: DataFrame, nodes: DataFrame, card: DataFrame) -> DataFrame:
+    """Per pod row and label with a node rate: the `price` of the whole node, and the row's `share` of the node."""
+    labelled = label_rows(pods, "label_set", *PLACE, "label_set", "cpu_effective_hours", "memory_effective_hours")
     priced = with_rates(labelled, card, NODE_METRICS).where("rate IS NOT NULL").join(nodes.drop(*POD_HOURS), NODE_DAY)
     charged = extend(
         priced,
         by_memory="by_memory AND endswith(metric, '_per_month')",
         price=f"rate * {switch('metric', NODE_METRICS)}",
-    ).where(f"{NODE_CAPACITY} <> 0")
+    )
+    return extend(charged.where(f"{NODE_CAPACITY} <> 0"), share=f"{WEIGHT} / {NODE_CAPACITY}")
+
+
+def node_label_costs(pods: DataFrame, nodes: DataFrame, card: DataFrame) -> DataFrame:
+    """Node charges that depend on a label: projects with the label pay for their part, idle capacity the rest."""
     # Each share is booked twice: to its project, and against the whole node that idle capacity starts with.
-    share = f"{WEIGHT} / {NODE_CAPACITY}"
-    bookings = f"stack(2, namespace, 0, {share}, idle_project, 1, -{share}) AS (namespace, opening, share)"
-    booked = project(charged, *NODE_DAY, "cost_type", "metric", *_LABEL, "price", bookings)
+    bookings = "stack(2, namespace, 0, share, idle_project, 1, -share) AS (namespace, opening, share)"
+    booked = project(node_label_shares(pods, nodes, card), *NODE_DAY, "cost_type", "metric", *_LABEL, "price", bookings)
     return aggregate(booked, [*_CHARGE, *_LABEL], cost=settled("max(price) * (max(opening) + sum(share))"))
 
 
@@ -118,7 +122,7 @@ def project_label_costs(labels: DataFrame, pods: DataFrame, card: DataFrame) ->
     labelled = label_rows(labels_of(labels, "namespace").where(f"NOT {IS_SYSTEM}"), "label_set", *PROJECT_DAY)
     fees = with_rates(labelled, card, ["project_per_month"]).where("rate IS NOT NULL")
     places = aggregate(pods.where("node IS NOT NULL AND namespace IS NOT NULL"), PLACE)
-    nodes = extend(places, node_count=f"count(*) {over(PROJECT_DAY)}")
+    nodes = with_group_totals(places, PROJECT_DAY, node_count="count(*)")
     spread = fees.join(nodes, PROJECT_DAY, "left")
     return project(spread, *_CHARGE, *_LABEL, cost=f"rate / {DAYS_IN_MONTH} / coalesce(node_count, 1)")
 
@@ -134,5 +138,5 @@ def claim_costs(storage: DataFrame, card: DataFrame) -> DataFrame:
     counted = with_group_totals(keyed, [*PROJECT_DAY, "tag_key"], claim_count="count(*)")
     priced = with_rates(counted, card, ["pvc_cost_per_month"]).where("rate IS NOT NULL")
     return project(
-        priced, *PROJECT_DAY, "claim", "cost_type", "metric", "tag_key", cost=f"rate / {DAYS_IN_MONTH} / claim_count"
+        priced, *PROJECT_DAY, "claim", "cost_type", "metric", *_LABEL, cost=f"rate / {DAYS_IN_MONTH} / claim_count"
     )

@@ -31,7 +31,8 @@ class CostGroupRule(NamedTuple):
 
 
 # The system namespaces, in which the platform itself runs.
-PLATFORM_RULES = tuple(CostGroupRule(pattern, "Platform", True) for pattern in ("platform-%", "kube-%", "platform"))
+PLATFORM_GROUP = "Platform"
+PLATFORM_RULES = tuple(CostGroupRule(pattern, PLATFORM_GROUP, True) for pattern in ("platform-%", "kube-%", "platform"))
 
 IS_SYSTEM = any_of(rule.condition for rule in PLATFORM_RULES)
 

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.dates import USAGE_MONTH, month_start
-from spendloom.functions.frames import aggregate, extend, project, texts, totals
+from spendloom.functions.frames import aggregate, extend, join_null_safe, over, project, texts, totals
 from spendloom.functions.labels import entry
-from spendloom.functions.sql import literal, one_of, text
+from spendloom.functions.sql import EPSILON, literal, one_of
 
 # A generator that prepares a row for `with_rates`: once per entry of its label_set, and once for the plain rates.
 PLAIN_AND_LABELS = (
@@ -25,12 +25,11 @@ def _prices(month: str) -> str:
     return f"{month} >= priced_from AND {month} < priced_until"
 
 
-def rate_periods(cost_sources: DataFrame) -> DataFrame:
-    """Each source's rates over periods that do not overlap. A month is priced by the period of its first day.
+def _rate_entries(cost_sources: DataFrame) -> DataFrame:
+    """The entries of the list that wins each period, with their `position` in it.
 
     The dates on which a list starts or ends cut time into periods, each won by the covering list of lowest
-    priority number. So the result does not depend on which months have usage, and an open-ended list is one row.
-    A rate is 'plain', for one label value ('tag'), or the 'default' for a key's other values.
+    priority number. So the result does not depend on which months have usage, and an open-ended list is one period.
     """
     complete = "list.priority IS NOT NULL AND list.valid_from IS NOT NULL AND list.valid_to IS NOT NULL"
     lists = project(cost_sources, "source_id", lists=f"filter(price_lists, list -> {complete})")
@@ -45,10 +44,19 @@ def rate_periods(cost_sources: DataFrame) -> DataFrame:
         covering=covering,
         winner="get(covering, int(array_position(covering.priority, array_min(covering.priority))) - 1)",
     )
-    entries = extend(
-        project(winners, *_PERIOD, "inline(winner.rates)", list_name=text("winner.list_name")),
-        **texts("metric", "cost_type", "tag_key", "tag_value"),
+    listed = project(winners, *_PERIOD, "winner.list_name", "posexplode(winner.rates) AS (position, entry)")
+    return extend(
+        listed.select(*_PERIOD, "list_name", "position", "entry.*"),
+        **texts("list_name", "metric", "cost_type", "tag_key", "tag_value"),
     ).where("metric IS NOT NULL AND cost_type IS NOT NULL AND rate IS NOT NULL")
+
+
+def rate_periods(cost_sources: DataFrame) -> DataFrame:
+    """Each source's rates over periods that do not overlap. A month is priced by the period of its first day.
+
+    A rate is 'plain', for one label value ('tag'), or the 'default' for a key's other values.
+    """
+    entries = _rate_entries(cost_sources)
     keyed_kinds = "array(IF(tag_value IS NULL, NULL, 'tag'), IF(is_default, 'default', NULL))"
     kinds = f"IF(tag_key IS NULL, array('plain'), {keyed_kinds})"
     return aggregate(
@@ -66,6 +74,30 @@ def rate_periods(cost_sources: DataFrame) -> DataFrame:
     )
 
 
+def named_rates(cost_sources: DataFrame, rate_names: DataFrame) -> DataFrame:
+    """Per period, the `rate_name` of each rate and its `share` of the charges of its metric, cost type and label key.
+
+    Each plain entry is a rate, and all entries of one label key are one. The latest name counts, else the metric's.
+    """
+    charge = [*_PERIOD, "list_name", "metric", "cost_type", "tag_key"]
+    entry_no = f"IF(tag_key IS NULL, row_number() {over(charge, 'position')}, 1)"
+    each = aggregate(extend(_rate_entries(cost_sources), entry_no=entry_no), [*charge, "entry_no"], **totals("rate"))
+    whole = f"sum(rate) {over(charge)}"
+    shares = extend(each, share=f"IF(abs({whole}) > {EPSILON}, rate / {whole}, 1 / count(*) {over(charge)})")
+
+    identity = ["source_id", "list_name", "metric", "cost_type", "tag_key", "entry_no"]
+    given = extend(rate_names, **texts("list_name", "tag_key", "custom_name"))
+    names = aggregate(given, identity, custom_name="max_by(custom_name, rate_name_id)")
+    named = join_null_safe(shares, names, identity, "left")
+    return project(named, *charge, "share", rate_name="coalesce(custom_name, metric)")
+
+
+def under_rate_names(months: DataFrame, names: DataFrame) -> DataFrame:
+    """Split the `cost` of monthly charges among the `named_rates` that they come from."""
+    named = join_null_safe(months, names, ["source_id", "metric", "cost_type", "tag_key"]).where(_prices("usage_month"))
+    return extend(named, cost="cost * share")
+
+
 def monthly_rates(periods: DataFrame, first: date, last: date) -> DataFrame:
     """`rate_periods` listed for each month from that of `first` to that of `last`."""
     months = f"explode(sequence({literal(month_start(first))}, {literal(last)}, INTERVAL 1 MONTH))"

@@ -7,25 +7,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from spendloom.functions.frames import aggregate, extend, project, totals, union_all
-from spendloom.functions.sql import settled, stack, total
+from spendloom.functions.sql import amount, settled, stack, total
 from spendloom.operators.reports.selection import Period
 
 
+def in_both_roles(daily: DataFrame, period: Period, measures: Sequence[str], compared: str) -> DataFrame:
+    """The period's rows (`is_current`), and the earlier rows moved to the day that they are compared with.
+
+    A moved row has no measures, but holds in `previous` what `compared` was. Grouping both together needs no join
+    and lets null keys meet.
+    """
+    both_roles = [("true", "usage_date"), ("false", period.counterpart("usage_date"))]
+    roles = daily.selectExpr("*", stack(both_roles, "is_current, day")).where(period.scope.covers_day("day"))
+    current = {measure: f"IF(is_current, {measure}, NULL)" for measure in measures}
+    moved = extend(extend(roles, previous=f"IF(is_current, NULL, {compared})"), **current, usage_date="day")
+    return moved.drop("day")
+
+
 def beside_previous(
     daily: DataFrame, period: Period, groups: Sequence[str], measures: Sequence[str], compared: str
 ) -> DataFrame:
     """Per day of the period and group: the measures, and in `previous` what `compared` was on the earlier day.
 
-    Earlier rows are moved to the day they are compared with and grouped together with the current ones,
-    which needs no join and lets null keys meet. `is_current` is false for groups that have vanished.
+    `is_current` is false for groups that have vanished.
     """
-    both_roles = [("true", "usage_date"), ("false", period.counterpart("usage_date"))]
-    roles = daily.selectExpr("*", stack(both_roles, "is_current, day"))
     return aggregate(
-        roles.where(period.scope.covers_day("day")),
-        ["day AS usage_date", *groups],
-        **{measure: total(f"IF(is_current, {measure}, 0D)") for measure in measures},
-        previous=total(f"IF(is_current, 0D, {compared})"),
+        in_both_roles(daily, period, measures, compared),
+        ["usage_date", *groups],
+        **{measure: total(amount(measure)) for measure in (*measures, "previous")},
         is_current="max(is_current)",
     )
 

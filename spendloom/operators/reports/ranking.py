@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from spendloom.functions.frames import aggregate, extend, join_null_safe, maxima, over, sums, union_all
 from spendloom.functions.sql import amount, total
 
+# Reduces rows to one per combination of the keys, with the measures.
+AddUp = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def ranked(
     rows: DataFrame,
@@ -19,21 +22,24 @@ def ranked(
     limit: int,
     offset: int | None = None,
     within: Sequence[str] = (),
+    add_up: AddUp | None = None,
 ) -> DataFrame:
     """Rank the groups by `order` over their totals, and give `limit` of them in every period, zero-filled.
 
     Without an offset these are the first, and all the rest follow as one group, 'Others' (or 'Other').
     With an offset the result is one page of the ranking. `within` keeps several rankings apart.
+    Measures are summed unless `add_up` says otherwise.
     """
     last = (offset or 0) + limit
-    group_totals = aggregate(rows, [*within, *groups], **sums(*measures))
+    add_up = add_up or (lambda some, keys: aggregate(some, keys, **sums(*measures)))
+    group_totals = add_up(rows, [*within, *groups])
     # Spark applies a limit on a rank within each task before it shuffles. Two more ranks tell 'Other' from 'Others'.
     leaders = extend(group_totals, rank_no=f"row_number() {over(within, ', '.join([order, *groups]))}")
-    leaders = leaders.where(f"rank_no <= {last + 2}").drop(*measures)
+    leaders = leaders.where(f"rank_no <= {last + 2}").select(*within, *groups, "rank_no")
 
     shown_rank = f"least(rank_no, {last + 1})"
     placed = join_null_safe(rows, leaders, [*within, *groups], "left")
-    cells = aggregate(placed, [*within, period, f"{shown_rank} AS rank_no"], **sums(*measures))
+    cells = add_up(extend(placed, rank_no=shown_rank), [*within, period, "rank_no"])
     rest = f"IF(rank_no = {last + 1}, 'Other', 'Others')"
     names = {} if offset is not None else {group: f"IF(rank_no > {last}, {rest}, {group})" for group in groups}
     headings = extend(leaders, rank_no=shown_rank, is_heading="true", **names)

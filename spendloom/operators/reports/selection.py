@@ -48,8 +48,10 @@ class Period:
         return Scope(start=start, end=self.end)
 
     def counterpart(self, earlier_day: str) -> str:
-        """The day that an earlier day is compared with."""
-        return f"date_add({earlier_day}, {self.lag_days})" if self.lag_days else f"add_months({earlier_day}, 1)"
+        """The day that an earlier day is compared with. Days pair off one to one, so 31 January has none."""
+        if self.lag_days:
+            return f"date_add({earlier_day}, {self.lag_days})"
+        return f"IF(day(add_months({earlier_day}, 1)) = day({earlier_day}), add_months({earlier_day}, 1), NULL)"
 
 
 @dataclass(frozen=True)
@@ -64,20 +66,24 @@ class Match:
     exactly: Sequence[object] = ()
     contains_all: Sequence[str] = ()
 
-    def condition(self, field: str) -> str:
+    def condition(self, field: str, is_list: bool = False) -> str:
+        """With `is_list`, the field has several values, and each text may be found in any of them."""
         is_entry = _set_entry(field) is not None
         if "|" in field and not is_entry:
             return any_of(map(self.condition, field.split("|")))
-        value = field_value(field)
+        value = "each" if is_list else field_value(field)
+
+        def found(test: str) -> str:
+            return f"exists({field_value(field)}, each -> {test})" if is_list else test
 
         def has(fragment: str) -> str:
             if fragment == ANYTHING:
-                return f"{value} IS NOT NULL" if is_entry else "true"
-            return f"contains(lower({value}), lower({literal(fragment)}))"
+                return f"{field_value(field)} IS NOT NULL" if is_entry else "true"
+            return found(f"contains(lower({value}), lower({literal(fragment)}))")
 
         required = [has(fragment) for fragment in self.contains_all]
         if self.contains or self.exactly:
-            required.append(any_of([*map(has, self.contains), one_of(value, self.exactly)]))
+            required.append(any_of([*map(has, self.contains), found(one_of(value, self.exactly))]))
         return all_of(required)
 
 
@@ -105,6 +111,18 @@ def group_label(field: str, name: str | None = None) -> str:
     return f"coalesce({text(f'string({field_value(field)})')}, {placeholder})"
 
 
+def _has_several_values(rows: DataFrame, field: str) -> bool:
+    return dict(rows.dtypes).get(field_columns(field)[0]) == "map<string,array<string>>"
+
+
+def group_value(rows: DataFrame, field: str) -> str:
+    """What to group the rows by: the `group_label`, or else an id or the list of a field's several values."""
+    kind = dict(rows.dtypes).get(field, "string")
+    if _has_several_values(rows, field) or kind.startswith("array"):
+        return f"coalesce({field_value(field)}, array())"
+    return field_value(field) if kind == "bigint" else group_label(field)
+
+
 def select_rows(
     rows: DataFrame,
     filters: Mapping[str, Match] | None = None,
@@ -115,8 +133,11 @@ def select_rows(
 
     An access list is a sequence of values, or a DataFrame with the column when it is too long for that.
     """
-    passes = all_of(match.condition(field) for field, match in (filters or {}).items())
-    excluded = any_of(match.condition(field) for field, match in (exclusions or {}).items())
+
+    def conditions(matches: Mapping[str, Match] | None) -> list[str]:
+        return [match.condition(field, _has_several_values(rows, field)) for field, match in (matches or {}).items()]
+
+    passes, excluded = all_of(conditions(filters)), any_of(conditions(exclusions))
     rows = rows.where(f"{passes} AND {excluded} IS NOT TRUE")
     for column, allowed in (access or {}).items():
         is_table = isinstance(allowed, DataFrame)

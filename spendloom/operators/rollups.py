@@ -244,16 +244,12 @@ CLOUD_ON_CLUSTER_ROLLUPS = RollupFamily(
 )
 
 _CLUSTER_GROUPINGS = {"": (), "_by_project": ("namespace",), "_by_node": ("node",)}
+_CLUSTER_COSTS = ("raw_cost", "markup_cost", "infrastructure_cost", "supplementary_cost", "total_cost")
 CLUSTER_ROLLUPS = RollupFamily(
     "cluster_rollups",
     ("source_id", "usage_date"),
     (
-        Subject(
-            "cost",
-            "row_kind = 'cost'",
-            _CLUSTER_GROUPINGS,
-            ("raw_cost", "markup_cost", "infrastructure_cost", "supplementary_cost", "total_cost"),
-        ),
+        Subject("cost", "row_kind = 'cost'", _CLUSTER_GROUPINGS, _CLUSTER_COSTS),
         Subject(
             "pod",
             "row_kind = 'pod'",
@@ -276,3 +272,10 @@ CLUSTER_ROLLUPS = RollupFamily(
         ),
     ),
 )
+
+# Rate types stay apart, so that each pool can be reported on its own.
+OVERHEAD_ROLLUPS = RollupFamily(
+    "overhead_rollups",
+    ("source_id", "usage_date", "rate_type"),
+    (Subject("distributed", "true", {"_by_project": ("namespace",)}, (*_CLUSTER_COSTS, "distributed_cost")),),
+)

@@ -24,8 +24,12 @@ def with_terms(frame: DataFrame, cost_sources: DataFrame, *terms: str, source: s
     return extend(joined, **{term: f"coalesce({term}, {_TERMS[term][1]})" for term in terms})
 
 
+def markup_on(cost: str) -> str:
+    """The term `markup` applied to a cost. Adding 0 turns the -0.0 of a discount on nothing into 0."""
+    return f"{cost} * markup + 0D"
+
+
 def with_markup(frame: DataFrame, cost_sources: DataFrame, source: str = "source_id", **markups: str) -> DataFrame:
     """Set each named column to the source's markup on the given cost. It never builds on an earlier markup."""
     marked = with_terms(frame, cost_sources, "markup", source=source)
-    # Adding 0 turns the -0.0 of a discount on nothing into 0.
-    return extend(marked, **{name: f"{cost} * markup + 0D" for name, cost in markups.items()}).drop("markup")
+    return extend(marked, **{name: markup_on(cost) for name, cost in markups.items()}).drop("markup")

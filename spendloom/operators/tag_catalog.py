@@ -94,10 +94,11 @@ def value_lists(values: DataFrame) -> DataFrame:
     )
 
 
-def value_places(cloud: DataFrame, cluster: DataFrame) -> DataFrame:
+def value_places(*catalogs: DataFrame) -> DataFrame:
     """One row per tag value, source and each account, namespace or node (`kind`, `place`) in which it occurs."""
-    values = union_all([cloud.where("kind = 'tag'"), cluster])
-    places = "stack(3, 'account', account_id, 'namespace', namespace, 'node', node) AS (kind, place)"
+    values = union_all(catalogs).where("kind <> 'cost_category'")
+    account = "account_id" if "account_id" in values.columns else "NULL"
+    places = f"stack(3, 'account', string({account}), 'namespace', namespace, 'node', node) AS (kind, place)"
     return aggregate(values, [*_PAIR, "source_id", places])
 
 

@@ -57,6 +57,17 @@ class TagRegister:
         mapped = bind(children, "children", f"IF(size(children) = 0, {column}, {renamed})")
         return _replace_once(frame, column, mapped).drop("parents")
 
+    @property
+    def may_rename(self) -> bool:
+        """False if it is known that no enabled key has a parent."""
+        return self._inline is None or any(parent for keys in self._inline.values() for parent in keys.values())
+
+    @cached_property
+    def digest(self) -> str:
+        """A short text that changes when a key is enabled or disabled."""
+        keys = aggregate(self.enabled, ["provider_type", "tag_key"])
+        return str(keys.selectExpr("bit_xor(xxhash64(provider_type, tag_key))").first()[0])
+
     @cached_property
     def _inline(self) -> dict[str, dict[str, str | None]] | None:
         """provider -> enabled key -> parent key, or None if the register is too large to inline."""

@@ -5,12 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import USAGE_MONTH
-from spendloom.functions.frames import aggregate, extend, maxima, project, sums, totals, union_all
+from spendloom.functions.frames import aggregate, extend, join_null_safe, maxima, project, sums, totals, union_all
 from spendloom.functions.sql import amount, round_half_up, settled, switch, total
-from spendloom.operators.cluster_usage import ALLOCATED_HOURS, CAPACITY_HOURS, POD_HOURS
+from spendloom.operators.cluster_usage import ALLOCATED_HOURS, CAPACITY_HOURS, NODE_DAY, PLACE, POD_HOURS
 from spendloom.operators.pricing import COMPUTE_METRICS
 from spendloom.operators.rates import with_plain_rates
 
+_WHOLE_CAPACITY = "IF(capacity_hours > 0, capacity_hours, 1)"
+
+# What follows from the summed usage_hours, request_hours and capacity_hours of one resource.
+UNUSED = {
+    "capacity_unused": settled("greatest(capacity_hours - greatest(usage_hours, request_hours), 0D)"),
+    "request_unused": settled("greatest(request_hours - usage_hours, 0D)"),
+    "capacity_unused_percent": f"100 * capacity_unused / {_WHOLE_CAPACITY}",
+    "request_unused_percent": f"100 * request_unused / {_WHOLE_CAPACITY}",
+}
+
+
+def efficiency(cost: str) -> dict[str, str]:
+    """Summed usage_hours as a percentage of request_hours, and the part of `cost` that pays for the rest."""
+    unused = settled("request_hours - usage_hours")
+    return {
+        "efficiency_percent": f"IF(request_hours = 0, 0, bigint({round_half_up('100 * usage_hours / request_hours')}))",
+        "wasted_cost": f"IF(request_hours = 0, 0D, greatest(0D, {cost} * {unused} / request_hours))",
+    }
+
 
 def _per_resource(kinds: list[str], **others: tuple[str, str]) -> str:
     """A generator of a 'cpu' and a 'memory' row, each with its own `<kind>_hours` and its side of `others`."""
@@ -33,15 +52,7 @@ def capacity_report(nodes: DataFrame) -> DataFrame:
         ["source_id", "usage_month", "resource", "node"],
         **totals("usage_hours", "request_hours", "limit_hours", "capacity_hours", "capacity_count"),
     )
-    divisor = "IF(capacity_hours > 0, capacity_hours, 1)"
-    return project(
-        levels,
-        "*",
-        capacity_unused=settled("greatest(capacity_hours - greatest(usage_hours, request_hours), 0D)"),
-        request_unused=settled("greatest(request_hours - usage_hours, 0D)"),
-        capacity_unused_percent=f"100 * capacity_unused / {divisor}",
-        request_unused_percent=f"100 * request_unused / {divisor}",
-    )
+    return project(levels, "*", **UNUSED)
 
 
 def efficiency_report(pods: DataFrame, card: DataFrame) -> DataFrame:
@@ -65,11 +76,17 @@ def efficiency_report(pods: DataFrame, card: DataFrame) -> DataFrame:
         delta_hours=total("usage_hours - request_hours"),
         cost=total(amount("cost")),
     )
-    return extend(
-        scored,
-        efficiency_percent=f"IF(request_hours = 0, 0, bigint({round_half_up('100 * usage_hours / request_hours')}))",
-        wasted_cost="IF(request_hours = 0, 0D, greatest(0D, cost * -delta_hours / request_hours))",
-    )
+    return extend(scored, **efficiency("cost"))
+
+
+def with_capacity_and_cost(pods: DataFrame, nodes: DataFrame, costs: DataFrame) -> DataFrame:
+    """Add to pod rows their node's whole capacity that day, and their project's cost there that bears on each resource.
+
+    Cloud spend counts in full for CPU and for memory alike.
+    """
+    spend = {f"{name}_cost": f"sum(raw_cost + markup_cost + {name}_cost)" for name in ("cpu", "memory")}
+    on_nodes = pods.join(nodes.select(*NODE_DAY, *CAPACITY_HOURS), NODE_DAY, "left")
+    return join_null_safe(on_nodes, aggregate(costs.where("node IS NOT NULL"), PLACE, **spend), PLACE, "left")
 
 
 def volume_report(storage: DataFrame) -> DataFrame:

@@ -61,7 +61,8 @@ def machine_versions(vm_usage: DataFrame) -> DataFrame:
     )
 
 
-def _machine_pods(pods: DataFrame) -> DataFrame:
+def machine_pods(pods: DataFrame) -> DataFrame:
+    """The labelled pod rows that belong to a machine, with its vm_name."""
     return extend(pods, vm_name=_MACHINE_NAME).where("vm_name IS NOT NULL")
 
 
@@ -71,12 +72,12 @@ def machine_costs(versions: DataFrame, pods: DataFrame, card: DataFrame) -> Data
         versions, _MACHINE_DAY, hours="sum(hours)", cores="max(cores)", node=greatest_at_latest("node", "last_seen")
     )
     labels = aggregate(
-        label_rows(_machine_pods(pods), "label_set", *_MACHINE_DAY),
+        label_rows(machine_pods(pods), "label_set", *_MACHINE_DAY),
         [*_MACHINE_DAY, "tag_key"],
         tag_value="max(tag_value)",
     )
     priced = with_rates(union_all([days, days.join(labels, _MACHINE_DAY)]), card, MACHINE_METRICS)
-    columns = [*_MACHINE_DAY, "cost_type", "metric", "tag_key", "node"]
+    columns = [*_MACHINE_DAY, "cost_type", "metric", "tag_key", "tag_value", "node"]
     return project(priced.where("rate IS NOT NULL"), *columns, cost=f"rate * {switch('metric', MACHINE_METRICS)}")
 
 
@@ -118,16 +119,32 @@ def machine_months(versions: DataFrame, volumes: DataFrame) -> DataFrame:
     )
 
 
-def machines_from_pods(pods: DataFrame, volumes: DataFrame) -> DataFrame:
-    """Machines as their pods show them, for clusters without a machine report. `pods` has pod and pod_labels.
+def _snapshot_days(scheduled_pods: DataFrame) -> DataFrame:
+    """The day that stands for each cluster's month: its second-latest, because the latest may be incomplete."""
+    second_latest = f"try_element_at({sorted_set('usage_date')}, -2)"
+    return aggregate(scheduled_pods, _CLUSTER_MONTH, usage_date=f"coalesce({second_latest}, max(usage_date))")
 
-    Sizes are read on each month's second-latest day, because the latest may be incomplete.
-    """
-    scheduled = extend(pods.where("node IS NOT NULL"), usage_month=USAGE_MONTH)
-    days = sorted_set("usage_date")
-    snapshots = aggregate(
-        scheduled, _CLUSTER_MONTH, usage_date=f"coalesce(try_element_at({days}, -2), max(usage_date))"
+
+def machine_tags(versions: DataFrame, pods: DataFrame, storage: DataFrame) -> DataFrame:
+    """Each machine's `tags` of a month: the labels of its pods on the snapshot day, and other keys from its claims."""
+    snapshots, snapshot = _snapshot_days(pods), [*_CLUSTER_MONTH, "usage_date"]
+    own = machine_pods(pods.join(snapshots, snapshot, "semi"))
+    mounted = storage.join(snapshots, snapshot, "semi").join(_machine_claims(versions), [*_PROJECT_MONTH, "claim"])
+    labels = union_all(
+        label_rows(rows, "label_set", *_MACHINE_MONTH, f"{origin} AS origin")
+        for origin, rows in enumerate([own, mounted])
     )
+    by_origin = aggregate(labels, [*_MACHINE_MONTH, "tag_key", "origin"], tag_values=sorted_set("tag_value"))
+    keys = aggregate(by_origin, [*_MACHINE_MONTH, "tag_key"], tag_values="min_by(tag_values, origin)")
+    tags = aggregate(keys, _MACHINE_MONTH, tags="sort_array(collect_list(struct(tag_key, tag_values)))")
+    machines = aggregate(versions, _MACHINE_MONTH)
+    return extend(machines.join(tags, _MACHINE_MONTH, "left"), tags="coalesce(tags, array())")
+
+
+def machines_from_pods(pods: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Machines as their pods show them, for clusters without a machine report. `pods` has pod and pod_labels."""
+    scheduled = extend(pods.where("node IS NOT NULL"), usage_month=USAGE_MONTH)
+    snapshots = _snapshot_days(scheduled)
     named = extend_once(scheduled.where(may_hold("pod_labels", VM_LABEL)), vm_name=label_value("pod_labels", VM_LABEL))
     machines = materialize(named.where("vm_name <> ''"), "machine-pods")
     sizes = aggregate(

@@ -18,6 +18,7 @@ from spendloom.plans import tables
 from spendloom.plans.cloud_summaries import scoped_lines, store_rollups
 from spendloom.plans.cluster_days import PODS_AND_LABELS, ClusterDays
 from spendloom.plans.shared import Plan, for_each, in_parallel, stored, stored_for_reuse
+from spendloom.plans.tagged_tables import replace_tagged
 from spendloom.plans.tags import store_catalog
 from spendloom.sources.inputs import Inputs
 from spendloom.sources.scope import EVERYTHING, Scope
@@ -31,7 +32,7 @@ ALL_COLUMNS = (*COMMON_COLUMNS, *_OWN_COLUMNS, "currency", "categories_json")
 
 _COMMON_MEASURES = ["usage_amount", "cost", "credit_amount"]
 _MEASURES = [*_COMMON_MEASURES, "blended_cost", "amortized_cost"]
-_PAIR = ["cluster_source_id", "provider_type", "cloud_source_id"]
+HOSTING = ["cluster_source_id", "provider_type", "cloud_source_id"]
 _CLOUD_NAMES = {"source_id": "cloud_source_id", "resource_id": "resource"}
 
 
@@ -94,7 +95,7 @@ class Attribution(Plan):
             found = resource_matching.hosted_clusters(*self.gather("fragments", "names"))
         else:
             found = find_hosted_clusters(self.inputs)
-        return _merge_hosted(self._warehouse, found) if self._warehouse else found
+        return merge_hosted(self._warehouse, found) if self._warehouse else found
 
     @property
     def offered_tokens(self) -> DataFrame:
@@ -164,6 +165,10 @@ class Attribution(Plan):
         """The projects behind each day, match type and key, with their fractions."""
         return union_all(self.gather("resource_shares", "tag_shares"))
 
+    @property
+    def cloud_spend(self) -> DataFrame:
+        return cost_shares.cloud_spend(*self.gather("lines", "shares"))
+
     def summary(self, keys: Sequence[str], measures: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
         """Attributed amounts per cloud source, cluster, day and `keys`, with the cloud source's markup."""
         lines, shares = self.gather("lines_with_tags" if "tags" in keys else "lines", "shares")
@@ -189,8 +194,9 @@ def find_hosted_clusters(inputs: Inputs, scope: Scope = EVERYTHING) -> DataFrame
     return resource_matching.hosted_clusters(resource_matching.resource_fragments(resources, names), names)
 
 
-def _merge_hosted(warehouse: Warehouse, found: DataFrame) -> DataFrame:
-    warehouse.merge(tables.HOSTED_CLUSTERS, found, lambda pairs: aggregate(pairs, _PAIR, **maxima("matched_ids")))
+def merge_hosted(warehouse: Warehouse, found: DataFrame) -> DataFrame:
+    """Add the found pairs to the stored map of hosted clusters, and return the map."""
+    warehouse.merge(tables.HOSTED_CLUSTERS, found, lambda pairs: aggregate(pairs, HOSTING, **maxima("matched_ids")))
     return warehouse.read(tables.HOSTED_CLUSTERS)
 
 
@@ -200,7 +206,7 @@ def refresh_hosted_clusters(inputs: Inputs, warehouse: Warehouse, scope: Scope =
     The first run reads everything, so that no later one has to look beyond its own days.
     """
     unread = scope if warehouse.exists(tables.HOSTED_CLUSTERS) else EVERYTHING
-    return _merge_hosted(warehouse, find_hosted_clusters(inputs, unread))
+    return merge_hosted(warehouse, find_hosted_clusters(inputs, unread))
 
 
 def store_common_summary(
@@ -213,8 +219,13 @@ def store_common_summary(
 
 def store_tagged_summary(attribution: Attribution, warehouse: Warehouse) -> None:
     """Replace the attribution's clouds and days in the table that tells the attributed spend apart by its tags."""
-    summary = attribution.common_summary("tags", "tag_set")
-    warehouse.replace(tables.TAGGED_CLOUDS_ON_CLUSTER, summary, attribution.covers())
+    summary, register = attribution.common_summary("tags", "tag_set"), attribution.clusters.register
+    replace_tagged(warehouse, tables.TAGGED_CLOUDS_ON_CLUSTER, summary, attribution.covers(), register)
+
+
+def store_cloud_spend(attribution: Attribution, warehouse: Warehouse) -> None:
+    """Replace the attribution's sources and days in the table from which cluster cost models take cloud spend."""
+    warehouse.replace(tables.CLOUD_SPEND, attribution.cloud_spend, attribution.scope.covers("cloud_source_id"))
 
 
 def store_attributed_rollups(

@@ -9,7 +9,7 @@ from spendloom.functions.sql import amount, total
 from spendloom.operators.deliveries import BILL
 from spendloom.operators.source_terms import with_markup
 from spendloom.plans import tables
-from spendloom.plans.cloud_summaries import refresh_rollups, refresh_summary, scoped_lines
+from spendloom.plans.cloud_summaries import refresh_rollups, refresh_stored_aws_details, refresh_summary, scoped_lines
 from spendloom.plans.landing import land_bills, landed_inputs
 from spendloom.plans.shared import for_each, in_parallel
 from spendloom.plans.tags import store_cloud_tag_values
@@ -38,6 +38,8 @@ def process_cloud_sources(inputs: Inputs, warehouse: Warehouse, scope: Scope = E
         def summarize(provider: str) -> None:
             refresh_summary(landed, warehouse, provider, affected[provider])
             refresh_rollups(warehouse, provider, affected[provider])
+            if provider == "AWS":
+                refresh_stored_aws_details(landed, warehouse, affected[provider])
 
         lines = union_all(scoped_lines(landed, days, (provider,)) for provider, days in affected.items())
         in_parallel(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -10,47 +10,36 @@ from spendloom.functions.frames import aggregate, extend, totals
 from spendloom.functions.sql import literal
 from spendloom.operators.cloud_lines import CLOUD_TABLES, CLOUDS, cloud_lines, daily_lines
 from spendloom.operators.cloud_summaries import aws_instance_months, aws_summary, azure_summary, gcp_summary
+from spendloom.operators.org_units import unit_paths
 from spendloom.operators.rollups import AWS_ROLLUPS, AZURE_ROLLUPS, GCP_ROLLUPS, RollupFamily, roll_up
-from spendloom.operators.source_terms import with_markup
 from spendloom.operators.tag_register import TagRegister
 from spendloom.plans import tables
-from spendloom.plans.shared import for_each
+from spendloom.plans.tagged_tables import replace_tagged
 from spendloom.sources.inputs import Inputs
 from spendloom.sources.scope import EVERYTHING, Scope
 from spendloom.sources.scratch import materialize
-from spendloom.sources.warehouse import Table, Warehouse
+from spendloom.sources.warehouse import Warehouse
 
 CLOUD_ROLLUPS = {"AWS": AWS_ROLLUPS, "Azure": AZURE_ROLLUPS, "GCP": GCP_ROLLUPS}
 SLICE = ["provider_type", "source_id", "usage_date"]
 
-_ACCOUNT_MARKUPS = {
+# The markup columns of the daily costs per account, and the cost that each is taken from.
+ACCOUNT_MARKUPS = {
     "markup_cost": "cost",
     "markup_blended": "blended_cost",
     "markup_savingsplan": "savingsplan_cost",
     "markup_amortized": "amortized_cost",
 }
 
-# The markup columns of each stored cloud table, and the cost that each is taken from.
-_MARKUPS = {
-    tables.ACCOUNT_COSTS: _ACCOUNT_MARKUPS,
-    tables.AWS_CATEGORIES: {"markup_cost": "unblended_cost"},
-    tables.AWS_INSTANCES: {"markup_cost": "unblended_cost"},
-    **{
-        table: {"markup_cost": "unblended_cost" if cloud == "AWS" else "cost"}
-        for cloud in CLOUDS
-        for table in (tables.CLOUD_SUMMARIES[cloud], tables.ROLLUPS[CLOUD_ROLLUPS[cloud].name])
-    },
-}
-
 
 def scoped_lines(inputs: Inputs, scope: Scope, providers: tuple[str, ...] = CLOUDS) -> DataFrame:
     """The scope's cloud lines in the common shape, filtered at the scan."""
     return cloud_lines(inputs.within(scope, [CLOUD_TABLES[provider] for provider in providers]), providers)
 
 
-def summarize(inputs: Inputs, provider: str, lines: DataFrame) -> DataFrame:
+def summarize(inputs: Inputs, provider: str, lines: DataFrame, register: TagRegister | None = None) -> DataFrame:
     """The provider's daily summary of the lines."""
-    register, cost_sources = TagRegister(inputs["tag_keys"]), inputs["cost_sources"]
+    register, cost_sources = register or TagRegister(inputs["tag_keys"]), inputs["cost_sources"]
     if provider == "AWS":
         return aws_summary(lines, register, cost_sources, inputs["org_units"])
     return {"Azure": azure_summary, "GCP": gcp_summary}[provider](lines, register, cost_sources)
@@ -61,15 +50,16 @@ def refresh_summary(
 ) -> None:
     """Replace the scope's days in a cloud's daily summary; for GCP optionally only those of one invoice."""
     invoice = f"invoice_month = {literal(invoice_month)}" if invoice_month else "true"
-    summary = summarize(inputs, provider, scoped_lines(inputs, scope, (provider,)).where(invoice))
-    warehouse.replace(tables.CLOUD_SUMMARIES[provider], summary, f"{scope.covers()} AND {invoice}")
+    lines, register = scoped_lines(inputs, scope, (provider,)).where(invoice), TagRegister(inputs["tag_keys"])
+    summary = summarize(inputs, provider, lines, register)
+    replace_tagged(warehouse, tables.CLOUD_SUMMARIES[provider], summary, f"{scope.covers()} AND {invoice}", register)
 
 
 def refresh_aws_categories(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
     """Replace the scope's days in the AWS summary that also tells cost categories apart."""
     lines, register = scoped_lines(inputs, scope, ("AWS",)), TagRegister(inputs["tag_keys"])
     summary = aws_summary(lines, register, inputs["cost_sources"], inputs["org_units"], by_categories=True)
-    warehouse.replace(tables.AWS_CATEGORIES, summary, scope.covers())
+    replace_tagged(warehouse, tables.AWS_CATEGORIES, summary, scope.covers(), register)
 
 
 def store_rollups(warehouse: Warehouse, family: RollupFamily, summary: DataFrame, where: str = "true") -> None:
@@ -91,27 +81,29 @@ def refresh_rollups(warehouse: Warehouse, provider: str, scope: Scope = EVERYTHI
 def refresh_instances(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
     """Replace, each as a whole, the months of the EC2 instance table that the scope touches."""
     months = scope.whole_months()
-    lines = scoped_lines(inputs, months, ("AWS",))
-    instances = aws_instance_months(lines, TagRegister(inputs["tag_keys"]), inputs["cost_sources"])
-    warehouse.replace(tables.AWS_INSTANCES, instances, months.covers_months())
+    lines, register = scoped_lines(inputs, months, ("AWS",)), TagRegister(inputs["tag_keys"])
+    instances = aws_instance_months(lines, register, inputs["cost_sources"])
+    replace_tagged(warehouse, tables.AWS_INSTANCES, instances, months.covers_months(), register)
 
 
-def refresh_account_costs(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
-    """Replace the scope's days in the daily costs per account. Their markup is null until `apply_markup` runs."""
-    costs = daily_lines(scoped_lines(inputs, scope), ["account_id"], **totals(*_ACCOUNT_MARKUPS.values()))
-    unmarked = extend(costs, **dict.fromkeys(_ACCOUNT_MARKUPS, "double(NULL)"))
-    warehouse.replace(tables.ACCOUNT_COSTS, unmarked, scope.covers())
+def refresh_stored_aws_details(inputs: Inputs, warehouse: Warehouse, scope: Scope) -> None:
+    """Keep the AWS tables by cost category and by instance in step with the summary, if the warehouse has them."""
+    for table, refresh in ((tables.AWS_CATEGORIES, refresh_aws_categories), (tables.AWS_INSTANCES, refresh_instances)):
+        if warehouse.exists(table):
+            refresh(inputs, warehouse, scope)
 
 
-def apply_markup(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
-    """Set the markup columns of the stored cloud costs from the current cost models, without reading any bill."""
+def refresh_org_tree(inputs: Inputs, warehouse: Warehouse, as_of: date, scope: Scope = EVERYTHING) -> None:
+    """Replace the stored tree of organizational units of the scope's sources by that of the day."""
+    own = scope.covers_source()
+    warehouse.replace(tables.ORG_TREE, unit_paths(inputs["org_units"].where(own), as_of), own)
 
-    def update(table: Table) -> None:
-        is_monthly = table is tables.AWS_INSTANCES
-        where = scope.covers_months() if is_monthly else scope.covers()
-        warehouse.update(table, lambda rows: with_markup(rows, inputs["cost_sources"], **_MARKUPS[table]), where)
 
-    for_each(inputs.spark, update, filter(warehouse.exists, _MARKUPS))
+def refresh_account_costs(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
+    """Replace the scope's days in the daily costs per account. Their markup is null until `apply_markup` runs."""
+    costs = daily_lines(scoped_lines(inputs, scope), ["account_id"], **totals(*ACCOUNT_MARKUPS.values()))
+    unmarked = extend(costs, **dict.fromkeys(ACCOUNT_MARKUPS, "double(NULL)"))
+    warehouse.replace(tables.ACCOUNT_COSTS, unmarked, scope.covers())
 
 
 def refresh_service_costs(

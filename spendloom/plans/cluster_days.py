@@ -4,23 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from spendloom.functions.dates import USAGE_MONTH
-from spendloom.functions.frames import extend, union_all
+from spendloom.functions.dates import USAGE_MONTH, utc_day
+from spendloom.functions.frames import extend, project, union_all
 from spendloom.operators import cluster_usage, tag_catalog, topology
-from spendloom.operators.cluster_usage import POD_LABELS, VOLUME_LABELS, with_inherited_labels, with_label_set
+from spendloom.operators.cluster_usage import (
+    PLACE,
+    POD_HOURS,
+    POD_LABELS,
+    STORAGE_MONTHS,
+    VOLUME_LABELS,
+    with_inherited_labels,
+    with_label_set,
+)
 from spendloom.operators.gpus import gpu_days
 from spendloom.operators.source_terms import with_terms
 from spendloom.operators.tag_register import TagRegister
+from spendloom.operators.tag_renaming import as_written
 from spendloom.operators.virtual_machines import machine_versions
 from spendloom.plans import tables
-from spendloom.plans.shared import Plan, Reuse, once, stored, stored_for_reuse
+from spendloom.plans.shared import Plan, Reuse, for_each, in_parallel, once, stored, stored_for_reuse
+from spendloom.plans.tagged_tables import replace_tagged
 from spendloom.sources.inputs import Inputs
 from spendloom.sources.scope import EVERYTHING, Scope
-from spendloom.sources.warehouse import Warehouse
+from spendloom.sources.warehouse import Table, Warehouse
 
 # What a job reads twice if it goes through the pods and the volumes once each.
 PODS_AND_LABELS = ("detailed_pods", "labels")
 
+# The tables that are stored beside the usage rows, and the frame of `ClusterDays` that each holds.
+_KEPT_FOR_PRICING = {
+    tables.NODE_DAYS: "nodes",
+    tables.LABEL_DAYS: "timed_labels",
+    tables.MACHINE_DAYS: "machines",
+    tables.GPU_DAYS: "labelled_gpus",
+}
+
 
 class ClusterDays(Plan):
     """The scope's cluster readings at daily grain.
@@ -76,6 +94,10 @@ class ClusterDays(Plan):
     def labels(self) -> DataFrame:
         return cluster_usage.day_labels(self.inputs["cluster_labels"])
 
+    @property
+    def timed_labels(self) -> DataFrame:
+        return cluster_usage.with_running_hours(self.labels, self.inputs["cluster_labels"])
+
     @once
     def enabled_labels(self) -> DataFrame:
         """What pods and volumes can inherit. Most labels of a node are not enabled, and need not be joined."""
@@ -85,6 +107,10 @@ class ClusterDays(Plan):
     def gpus(self) -> DataFrame:
         return gpu_days(self.inputs["gpu_usage"])
 
+    @property
+    def labelled_gpus(self) -> DataFrame:
+        return cluster_usage.with_pod_labels(*self.gather("gpus", "detailed_pods", "enabled_labels"), self.register)
+
     @stored
     def machines(self) -> DataFrame:
         return machine_versions(self.inputs["vm_usage"])
@@ -147,6 +173,55 @@ class ClusterDays(Plan):
         return tag_catalog.cluster_values(*self.gather("scheduled_pods", "mounts", "enabled_labels"), self.register)
 
 
+class StoredDays(Plan):
+    """What pricing needs of `ClusterDays`, read from the scope's partitions in a warehouse instead of from lines."""
+
+    def __init__(self, inputs: Inputs, scope: Scope, warehouse: Warehouse) -> None:
+        super().__init__(inputs.spark, reuse=True)
+        self.register = TagRegister(inputs["tag_keys"])
+        self.scope = scope
+        self._cost_sources = inputs["cost_sources"]
+        self._warehouse = warehouse
+
+    def _read(self, table: Table) -> DataFrame:
+        return self._warehouse.read(table, self.scope.covers())
+
+    @stored
+    def facts(self) -> DataFrame:
+        """Rates name labels as they were written, not as they are mapped."""
+        return as_written(self._read(tables.CLUSTER_USAGE))
+
+    @property
+    def labelled_pods(self) -> DataFrame:
+        return self.facts.where("row_kind = 'pod'").select(*PLACE, "label_set", *POD_HOURS)
+
+    @property
+    def storage_summary(self) -> DataFrame:
+        return self.facts.where("row_kind = 'storage'").select(*PLACE, "claim", "label_set", *STORAGE_MONTHS)
+
+    @once
+    def nodes(self) -> DataFrame:
+        return with_terms(self._read(tables.NODE_DAYS).drop("usage_month"), self._cost_sources, "by_memory")
+
+    @stored
+    def occupancy(self) -> DataFrame:
+        return cluster_usage.node_occupancy(self.labelled_pods, self.nodes)
+
+    @once
+    def labels(self) -> DataFrame:
+        return self._read(tables.LABEL_DAYS)
+
+    @once
+    def machines(self) -> DataFrame:
+        return self._read(tables.MACHINE_DAYS)
+
+    @once
+    def gpus(self) -> DataFrame:
+        return self._read(tables.GPU_DAYS)
+
+    project_hours, storage_usage, timed_labels, labelled_gpus = labelled_pods, storage_summary, labels, gpus
+
+
 def _node_evidence(inputs: Inputs) -> DataFrame:
     return topology.node_evidence(inputs["pod_usage"], inputs["cluster_labels"])
 
@@ -161,6 +236,16 @@ def refresh_nodes(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHIN
     return topology.node_topology(warehouse.read(tables.NODES))
 
 
+def days_with_new_roles(inputs: Inputs, warehouse: Warehouse, scope: Scope) -> DataFrame:
+    """Per stored node whose role the scope's readings would change: its source_id, first_day and last_day so far."""
+    known = warehouse.read(tables.NODES, scope.covers_source())
+    combined = topology.combine_evidence(union_all([known, _node_evidence(inputs.within(scope))]))
+    changed = topology.node_topology(known).join(
+        topology.node_topology(combined), ["source_id", "node", "node_role"], "anti"
+    )
+    return project(changed, "source_id", first_day=utc_day("first_seen"), last_day=utc_day("last_seen"))
+
+
 def refresh_inventory(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
     """Merge the projects, volumes and GCP service locations in the scope into the stored inventory."""
     scoped = inputs.within(scope)
@@ -170,12 +255,31 @@ def refresh_inventory(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERY
 
 def store_cluster_usage(clusters: ClusterDays, warehouse: Warehouse) -> None:
     """Replace the clusters' days among the usage rows of the cluster fact table."""
-    warehouse.replace(tables.CLUSTER_USAGE, clusters.facts, clusters.scope.covers())
+    replace_tagged(warehouse, tables.CLUSTER_USAGE, clusters.facts, clusters.scope.covers(), clusters.register)
+
+
+def store_cluster_days(clusters: ClusterDays, warehouse: Warehouse) -> None:
+    """Replace the clusters' days among the usage rows, and in the other tables that `StoredDays` reads."""
+
+    def store(table: Table) -> None:
+        # What goes by the cost model is looked up anew each time that the days are priced.
+        rows = getattr(clusters, _KEPT_FOR_PRICING[table]).drop("by_memory")
+        warehouse.replace(table, extend(rows, usage_month=USAGE_MONTH), clusters.scope.covers())
+
+    in_parallel(
+        clusters.spark,
+        lambda: store_cluster_usage(clusters, warehouse),
+        lambda: for_each(clusters.spark, store, _KEPT_FOR_PRICING),
+    )
+
+
+def has_stored_days(warehouse: Warehouse) -> bool:
+    return all(map(warehouse.exists, (tables.CLUSTER_USAGE, *_KEPT_FOR_PRICING)))
 
 
 def refresh_cluster_usage(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
     """Update the node roles, then replace the scope's days among the usage rows of the cluster fact table."""
-    store_cluster_usage(ClusterDays(inputs, scope, warehouse, reuse=PODS_AND_LABELS), warehouse)
+    store_cluster_days(ClusterDays(inputs, scope, warehouse, reuse=PODS_AND_LABELS), warehouse)
 
 
 def read_cluster_facts(warehouse: Warehouse) -> DataFrame:

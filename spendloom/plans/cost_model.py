@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from spendloom.functions.dates import USAGE_MONTH
-from spendloom.functions.frames import aggregate, amounts, extend, project, union_all
+from spendloom.functions.dates import USAGE_MONTH, month_end, month_start
+from spendloom.functions.frames import aggregate, amounts, extend, project, totals, union_all
 from spendloom.functions.sql import literal, one_of
 from spendloom.operators import cost_breakdown, distribution, gpus, pricing, rates, virtual_machines
-from spendloom.operators.cluster_usage import PLACE, PROJECT_DAY
+from spendloom.operators.cluster_usage import CLUSTER_DAY, PLACE, PROJECT_DAY
 from spendloom.operators.cost_shares import infrastructure_costs
-from spendloom.operators.distribution import GPU_POOL, OVERHEAD_POOLS, UNATTRIBUTED_POOLS
-from spendloom.operators.rollups import CLUSTER_ROLLUPS
+from spendloom.operators.distribution import GPU_POOL, OVERHEAD_POOLS, POOLS, UNATTRIBUTED_POOLS, Overhead
+from spendloom.operators.rollups import CLUSTER_ROLLUPS, OVERHEAD_ROLLUPS
+from spendloom.operators.source_terms import with_terms
 from spendloom.plans import tables
 from spendloom.plans.attribution import Attribution
 from spendloom.plans.cloud_summaries import store_rollups
-from spendloom.plans.cluster_days import ClusterDays
+from spendloom.plans.cluster_days import ClusterDays, StoredDays, has_stored_days
+from spendloom.plans.overhead_settings import store_overhead, stored_overhead
 from spendloom.plans.shared import Plan, Reuse, in_parallel, once, stored, stored_for_reuse
+from spendloom.plans.tagged_tables import replace_tagged
 from spendloom.sources.inputs import Inputs
 from spendloom.sources.scope import EVERYTHING, Scope
+from spendloom.sources.scratch import materialize
 from spendloom.sources.warehouse import Warehouse
 
 CLOUD_RATE_TYPE = "cloud"
@@ -48,6 +52,8 @@ _AMOUNTS = [
     "markup_cost",
     "infrastructure_cost",
     "supplementary_cost",
+    "cpu_cost",
+    "memory_cost",
     "gpu_cost",
     "distributed_cost",
     "data_in_gb",
@@ -56,7 +62,7 @@ _AMOUNTS = [
 
 
 class CostModel(Plan):
-    """Every cost of the scope's clusters and days. Each day is priced by the list in force for its month.
+    """Every cost of the scope's clusters and days, from their lines. A day is priced by the list of its month.
 
     Cloud spend can only be attributed with all clusters in view, so by default pricing shares the daily tables of
     all clusters with the attribution. Turn `reuse` off, or name tables, when only a single charge is wanted.
@@ -70,19 +76,26 @@ class CostModel(Plan):
         warehouse: Warehouse | None = None,
         reuse: Reuse = True,
         line_columns: Sequence[str] = (),
+        clusters: ClusterDays | StoredDays | None = None,
     ) -> None:
         super().__init__(inputs.spark, reuse)
         self.inputs = inputs
         self.scope = scope
-        is_shared = reuse is True
-        self.clusters = ClusterDays(inputs, scope.all_sources() if is_shared else scope, warehouse, reuse)
-        self.attribution = Attribution(
-            inputs,
-            scope.all_sources(),
-            warehouse,
-            columns=line_columns,
-            reuse=bool(line_columns),
-            clusters=self.clusters if is_shared else None,
+        self.warehouse = warehouse
+        self.overhead = stored_overhead(warehouse)
+        days_in_view = scope.all_sources() if reuse is True else scope
+        self.clusters = clusters or ClusterDays(inputs, days_in_view, warehouse, reuse)
+        self._line_columns = line_columns
+
+    @once
+    def attribution(self) -> Attribution:
+        return Attribution(
+            self.inputs,
+            self.scope.all_sources(),
+            self.warehouse,
+            columns=self._line_columns,
+            reuse=bool(self._line_columns),
+            clusters=self.clusters if self._reuse is True else None,
         )
 
     @stored_for_reuse
@@ -129,8 +142,7 @@ class CostModel(Plan):
 
     @stored_for_reuse
     def gpu_idle_costs(self) -> DataFrame:
-        days, labels, card = self._with_card("gpus", "labels")
-        return gpus.idle_costs(days, labels, self.clusters.inputs["cluster_labels"], card)
+        return gpus.idle_costs(*self._with_card("gpus", "timed_labels"))
 
     @property
     def charges(self) -> DataFrame:
@@ -144,16 +156,23 @@ class CostModel(Plan):
 
     @stored
     def priced(self) -> DataFrame:
-        """The fact rows of the `charges`."""
-        by_place = aggregate(self.charges, [*PLACE, "rate_type"], **pricing.COST_BY_TYPE)
+        """The fact rows of the `charges`. Node and cluster rates count for the resource by which they are shared."""
+        resource = "IF(rate_type = 'node_and_cluster', IF(by_memory, 'memory', 'cpu'), split_part(metric, '_', 1))"
+        parts = {f"{name}_cost": f"IF({resource} = '{name}', cost, 0D)" for name in ("cpu", "memory")}
+        charges = extend(with_terms(self.charges, self.inputs["cost_sources"], "by_memory"), **parts)
+        by_place = aggregate(charges, [*PLACE, "rate_type"], **pricing.COST_BY_TYPE, **totals(*parts))
         gpu_cost = "IF(startswith(rate_type, 'gpu_'), infrastructure_cost + supplementary_cost, 0D)"
         return _fact_rows(extend(by_place, gpu_cost=gpu_cost), "cost")
 
+    @property
+    def cloud_spend(self) -> DataFrame:
+        return self._in_scope(self.attribution.cloud_spend)
+
     @stored
     def cloud(self) -> DataFrame:
         """The fact rows of attributed cloud spend."""
-        costs = infrastructure_costs(*self.attribution.gather("lines", "shares"), self.inputs["cost_sources"])
-        return _fact_rows(extend(self._in_scope(costs), rate_type=literal(CLOUD_RATE_TYPE)), "cost")
+        costs = infrastructure_costs(self.cloud_spend, self.inputs["cost_sources"])
+        return _fact_rows(extend(costs, rate_type=literal(CLOUD_RATE_TYPE)), "cost")
 
     @property
     def costs(self) -> DataFrame:
@@ -172,7 +191,7 @@ class CostModel(Plan):
 
     def distributed_gpus(self, as_of: date) -> DataFrame:
         """Idle GPU cost of finished months moved to the projects that used the GPUs."""
-        moved = distribution.distribute_idle_gpus(self.gpu_idle_costs, self.clusters.gpus, as_of)
+        moved = distribution.distribute_idle_gpus(self.gpu_idle_costs, self.clusters.gpus, as_of, self.overhead)
         return _fact_rows(moved, "distributed")
 
     def distributed(self, as_of: date) -> DataFrame:
@@ -187,11 +206,24 @@ class CostModel(Plan):
         distributed = self.distributed(as_of)
         return cost_breakdown.costs_by_rate(self.charges, self.cloud, distributed)
 
+    @property
+    def costs_by_rate_name(self) -> DataFrame:
+        sources = self.inputs["cost_sources"].where(self.scope.covers_source())
+        return cost_breakdown.costs_by_rate_name(self.charges, rates.named_rates(sources, self.inputs["rate_names"]))
+
     @property
     def costs_by_labels(self) -> DataFrame:
-        costs = self.costs
-        pods, storage, card = self._with_card("labelled_pods", "storage_summary")
-        return cost_breakdown.costs_by_labels(costs, pods, storage, card, self.inputs["cost_sources"])
+        costs, machine_fees, claim_fees = self.gather("costs", "virtual_machine_costs", "claim_costs")
+        labelled = ("labelled_pods", "storage_summary", "labelled_gpus")
+        pods, storage, devices, nodes, card = self._with_card(*labelled, "nodes")
+        own = [
+            cost_breakdown.usage_by_labels(pods, storage, card),
+            cost_breakdown.nodes_by_labels(pricing.node_label_shares(pods, nodes, card)),
+            cost_breakdown.machines_by_labels(machine_fees, pods),
+            cost_breakdown.claims_by_labels(claim_fees, storage),
+            gpus.used_costs(devices, card, "label_set"),
+        ]
+        return cost_breakdown.costs_by_labels(costs, own, pods, self.inputs["cost_sources"])
 
     @property
     def gpu_devices(self) -> DataFrame:
@@ -207,12 +239,63 @@ class CostModel(Plan):
     def _in_scope(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.scope.covers_source())
 
-    def _distribute(self, costs: DataFrame, pools: dict[str, str]) -> DataFrame:
+    def _distribute(self, costs: DataFrame, pools: Sequence[str]) -> DataFrame:
         users = self._in_scope(self.clusters.project_hours)
-        moved = distribution.distribute_by_usage(costs, pools, users, self.inputs["cost_sources"])
+        moved = distribution.distribute_by_usage(costs, pools, users, self.inputs["cost_sources"], self.overhead)
         return _fact_rows(moved, "distributed")
 
 
+class WarehouseCostModel(CostModel):
+    """The cost model on a warehouse's stored cloud spend, and on its stored days unless `clusters` are at hand.
+
+    It reads no cloud line and no other cluster's rows.
+    """
+
+    def __init__(self, inputs: Inputs, scope: Scope, warehouse: Warehouse, clusters: ClusterDays | None = None) -> None:
+        super().__init__(inputs, scope, warehouse, clusters=clusters or StoredDays(inputs, scope, warehouse))
+
+    @property
+    def cloud_spend(self) -> DataFrame:
+        return self.warehouse.read(tables.CLOUD_SPEND, self.scope.covers())
+
+    @property
+    def cloud(self) -> DataFrame:
+        return super().cloud if self.warehouse.exists(tables.CLOUD_SPEND) else self.priced.limit(0)
+
+
+class StoredCosts(WarehouseCostModel):
+    """What follows from the cost rows as they are stored, whatever has become of the rates since."""
+
+    @stored
+    def costs(self) -> DataFrame:
+        return self.warehouse.read(tables.CLUSTER_COSTS, f"{self.scope.covers()} AND row_kind = 'cost'")
+
+    @property
+    def cloud(self) -> DataFrame:
+        return self.costs.where(f"rate_type = '{CLOUD_RATE_TYPE}'")
+
+    @property
+    def gpu_idle_costs(self) -> DataFrame:
+        idle = self.warehouse.read(tables.CLUSTER_COSTS, f"{self.scope.covers()} AND rate_type = 'gpu_idle'")
+        return project(idle, *PLACE, cost="total_cost")
+
+
+def model_for_pricing(inputs: Inputs, warehouse: Warehouse, scope: Scope) -> CostModel:
+    """The model on the warehouse's daily tables, or on the lines as long as it has none."""
+    if not has_stored_days(warehouse):
+        return CostModel(inputs, scope, warehouse)
+    if not warehouse.exists(tables.CLOUD_SPEND) and not warehouse.exists(tables.REPORT_MANIFESTS):
+        refresh_infrastructure_costs(inputs, warehouse)
+    return WarehouseCostModel(inputs, scope, warehouse)
+
+
+def model_after_pricing(inputs: Inputs, warehouse: Warehouse, scope: Scope, reuse: Reuse = True) -> CostModel:
+    """The model on the warehouse's cost rows and daily tables, or on the lines as long as it lacks either."""
+    if has_stored_days(warehouse) and warehouse.exists(tables.CLUSTER_COSTS):
+        return StoredCosts(inputs, scope, warehouse)
+    return CostModel(inputs, scope, warehouse, reuse)
+
+
 def _fact_rows(rows: DataFrame, row_kind: str) -> DataFrame:
     """Rows with a rate_type and some of the amounts, in the shape of the fact table's cost rows."""
     present = set(rows.columns)
@@ -228,30 +311,75 @@ def _fact_rows(rows: DataFrame, row_kind: str) -> DataFrame:
     )
 
 
+def _refresh_overhead_rollups(warehouse: Warehouse, scope: Scope) -> None:
+    store_rollups(warehouse, OVERHEAD_ROLLUPS, warehouse.read(tables.CLUSTER_COSTS), scope.covers())
+
+
 def store_cost_rows(warehouse: Warehouse, scope: Scope, rate_types: Iterable[str], rows: DataFrame) -> None:
     """Replace the scope's fact rows of the given rate types. Usage rows and other rate types stay."""
     warehouse.replace(tables.CLUSTER_COSTS, rows, f"{scope.covers()} AND {one_of('rate_type', rate_types)}")
+    if warehouse.exists(tables.ROLLUPS[OVERHEAD_ROLLUPS.name]):
+        _refresh_overhead_rollups(warehouse, scope)
 
 
 def refresh_infrastructure_costs(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
     """Write the attributed cloud spend of the scope's clusters and days into the fact table."""
-    store_cost_rows(warehouse, scope, [CLOUD_RATE_TYPE], CostModel(inputs, scope, warehouse, reuse=False).cloud)
+    warehouse.replace(tables.CLOUD_SPEND, CostModel(inputs, scope, warehouse, reuse=False).cloud_spend, scope.covers())
+    store_cost_rows(warehouse, scope, [CLOUD_RATE_TYPE], WarehouseCostModel(inputs, scope, warehouse).cloud)
 
 
 def distribute_overhead(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
     """Replace the platform and worker distribution rows of the scope's clusters and days."""
-    store_cost_rows(warehouse, scope, OVERHEAD_POOLS, CostModel(inputs, scope, warehouse).distributed_overhead)
+    model = model_after_pricing(inputs, warehouse, scope)
+    store_cost_rows(warehouse, scope, OVERHEAD_POOLS, model.distributed_overhead)
 
 
 def distribute_unattributed(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
     """Replace the storage and network distribution rows of the scope's clusters and days."""
-    model = CostModel(inputs, scope, warehouse, reuse=False)
+    model = model_after_pricing(inputs, warehouse, scope, reuse=False)
     store_cost_rows(warehouse, scope, UNATTRIBUTED_POOLS, model.distributed_unattributed)
 
 
 def distribute_gpus(inputs: Inputs, warehouse: Warehouse, as_of: date, scope: Scope = EVERYTHING) -> None:
     """Replace the GPU distribution rows of the scope's clusters and days, as is due once a month has ended."""
-    store_cost_rows(warehouse, scope, [GPU_POOL], CostModel(inputs, scope, reuse=GPU_TABLES).distributed_gpus(as_of))
+    model = model_after_pricing(inputs, warehouse, scope, reuse=GPU_TABLES)
+    store_cost_rows(warehouse, scope, [GPU_POOL], model.distributed_gpus(as_of))
+
+
+def close_gpu_months(inputs: Inputs, warehouse: Warehouse, as_of: date, since: date) -> None:
+    """Distribute the idle GPU cost that is still undistributed in the finished months from that of `since` on."""
+    if month_start(since) >= month_start(as_of):
+        return
+    finished = Scope(start=month_start(since), end=month_end(month_start(as_of, -1)))
+    rollup = f"{finished.covers()} AND rate_type = '{GPU_POOL}'"
+    # The roll-up is written last, so a day that it has is done.
+    done = warehouse.read(tables.ROLLUPS[OVERHEAD_ROLLUPS.name], rollup)
+    moved = materialize(StoredCosts(inputs, finished, warehouse).distributed_gpus(as_of), "gpu-shares")
+    days = {"first_day": "min(usage_date)", "last_day": "max(usage_date)"}
+    spans = aggregate(moved.join(done, CLUSTER_DAY, "anti"), ["source_id", "usage_month"], **days)
+    if open_days := spans.drop("usage_month").collect():
+        scope = Scope.of_spans(open_days)
+        store_cost_rows(warehouse, scope, [GPU_POOL], moved.where(scope.covers()))
+
+
+def redistribute(
+    inputs: Inputs,
+    warehouse: Warehouse,
+    as_of: date,
+    scope: Scope = EVERYTHING,
+    platform_patterns: Sequence[str] = (),
+    pools: Mapping[str, str] | None = None,
+) -> None:
+    """Store new settings for shared cost, and distribute the scope's stored costs by them without pricing again.
+
+    `pools` gives any of platform, worker, storage, network and gpu a SQL condition on cost_sources, which says for
+    which sources that pool is on. `platform_patterns` add projects to the platform group.
+    """
+    switches = distribution.pool_switches(inputs["cost_sources"], pools) if pools else None
+    store_overhead(warehouse, Overhead(platform_patterns, switches))
+    store_cost_rows(warehouse, scope, POOLS.values(), model_after_pricing(inputs, warehouse, scope).distributed(as_of))
+    if warehouse.exists(tables.VIRTUAL_MACHINES):
+        refresh_machine_costs(inputs, warehouse, scope)
 
 
 def store_cluster_rollups(model: CostModel, warehouse: Warehouse) -> None:
@@ -267,7 +395,7 @@ def store_gpu_devices(model: CostModel, warehouse: Warehouse) -> None:
 def store_label_costs(model: CostModel, warehouse: Warehouse) -> None:
     """Replace the model's clusters and days in the table that tells their cost apart by labels."""
     rows = extend(model.costs_by_labels, row_kind="'cost'")
-    warehouse.replace(tables.CLUSTER_LABEL_COSTS, rows, model.scope.covers())
+    replace_tagged(warehouse, tables.CLUSTER_LABEL_COSTS, rows, model.scope.covers(), model.clusters.register)
 
 
 def store_cost_facts(model: CostModel, warehouse: Warehouse, as_of: date) -> None:
@@ -277,6 +405,7 @@ def store_cost_facts(model: CostModel, warehouse: Warehouse, as_of: date) -> Non
     and rates that were withdrawn leave nothing behind.
     """
     warehouse.replace(tables.CLUSTER_COSTS, model.facts(as_of), model.scope.covers())
+    _refresh_overhead_rollups(warehouse, model.scope)
 
 
 def store_costs(model: CostModel, warehouse: Warehouse, as_of: date) -> None:
@@ -291,7 +420,17 @@ def store_costs(model: CostModel, warehouse: Warehouse, as_of: date) -> None:
 
 def apply_cost_model(inputs: Inputs, warehouse: Warehouse, as_of: date, scope: Scope = EVERYTHING) -> None:
     """Price and distribute the scope's clusters and days, and refresh their report tables."""
-    store_costs(CostModel(inputs, scope, warehouse), warehouse, as_of)
+    model = model_for_pricing(inputs, warehouse, scope)
+    store_costs(model, warehouse, as_of)
+    refresh_stored_breakdowns(model, warehouse)
+
+
+def refresh_stored_breakdowns(model: CostModel, warehouse: Warehouse) -> None:
+    """Keep the costs by label and by virtual machine in step with the fact table, if the warehouse has them."""
+    if warehouse.exists(tables.CLUSTER_LABEL_COSTS):
+        store_label_costs(model, warehouse)
+    if warehouse.exists(tables.VIRTUAL_MACHINES):
+        refresh_machine_costs(model.inputs, warehouse, model.scope)
 
 
 def store_machine_totals(model: CostModel, warehouse: Warehouse) -> None:
@@ -301,4 +440,4 @@ def store_machine_totals(model: CostModel, warehouse: Warehouse) -> None:
 
 def refresh_machine_costs(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
     """Replace, each as a whole, the months of the virtual machine summary that the scope touches."""
-    store_machine_totals(CostModel(inputs, scope.whole_months(), warehouse), warehouse)
+    store_machine_totals(model_after_pricing(inputs, warehouse, scope.whole_months()), warehouse)

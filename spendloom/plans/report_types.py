@@ -2,22 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
+from spendloom.functions.frames import extend, join_null_safe
 from spendloom.functions.sql import one_of
+from spendloom.operators import org_units, utilization, virtual_machines
+from spendloom.operators.cluster_usage import NODE_DAY, PLACE
+from spendloom.operators.distribution import POOL_AMOUNTS
 from spendloom.operators.rollups import (
     AWS_ROLLUPS,
     AZURE_ROLLUPS,
     CLOUD_ON_CLUSTER_ROLLUPS,
     CLUSTER_ROLLUPS,
     GCP_ROLLUPS,
+    OVERHEAD_ROLLUPS,
     RollupFamily,
 )
 from spendloom.plans import tables
 from spendloom.sources.warehouse import Table
 
 AWS_COST_TYPES = ("unblended_cost", "blended_cost", "savingsplan_cost", "amortized_cost")
+ORG_UNIT_FIELDS = frozenset(["org_unit", "entity_type", "entity_id", "entity_name"])
+
+
+class Extension(NamedTuple):
+    """Fields and measures that `join` adds to the detailed rows from other tables, for the requests that use them."""
+
+    offers: frozenset[str]
+    tables: tuple[Table, ...]
+    join: Callable[..., DataFrame]
 
 
 @dataclass(frozen=True)
@@ -27,6 +44,9 @@ class ReportType:
     It is read from the roll-ups of `subject` in `family`, else from `details`. `finer` names the tables that
     split the details further by a set column. `money` is in the currency of the source in the column `source`,
     and may use `markup` and, for AWS, the requested `{cost_type}`.
+
+    Money and quantities add up. Those in `counted_once` repeat on many rows and count once per combination of their
+    columns, which get coarser from each to the next. `derived` measures are worked out from the sums.
     """
 
     details: Table
@@ -34,17 +54,35 @@ class ReportType:
     subject: str | None = None
     money: Mapping[str, str] = field(default_factory=dict)
     quantities: Mapping[str, str] = field(default_factory=dict)
+    counted_once: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    derived: Mapping[str, str] = field(default_factory=dict)
     finer: Mapping[str, Table] = field(default_factory=dict)
+    extension: Extension | None = None
     source: str = "source_id"
     is_monthly: bool = False
+    is_about_usage: bool = False
+
+    @property
+    def measures(self) -> list[str]:
+        summed = [*self.quantities, *self.money] if self.is_about_usage else [*self.money, *self.quantities]
+        return [*summed, *self.derived]
 
 
 def _as_stored(*columns: str) -> dict[str, str]:
     return {column: column for column in columns}
 
 
-def _cloud_money(cost: str, credit: str = "0") -> dict[str, str]:
-    return {"total_cost": f"{cost} * (1 + markup) + {credit}", "raw_cost": cost, "markup_cost": f"{cost} * markup"}
+def _cloud_money(cost: str, credit: str = "0D") -> dict[str, str]:
+    """All of a cloud bill is infrastructure; supplementary cost comes only from the price lists of clusters."""
+    whole = f"{cost} * (1 + markup) + {credit}"
+    return {
+        "total_cost": whole,
+        "raw_cost": cost,
+        "markup_cost": f"{cost} * markup",
+        "credit_amount": credit,
+        "infrastructure_cost": whole,
+        "supplementary_cost": "0D",
+    }
 
 
 def _cloud_types(costs: ReportType) -> dict[str, ReportType]:
@@ -55,8 +93,28 @@ def _cloud_types(costs: ReportType) -> dict[str, ReportType]:
 
 
 def _pod_type(resource: str) -> ReportType:
-    hours = {f"{kind}_hours": f"{resource}_{kind}_hours" for kind in ("usage", "request", "limit")}
-    return ReportType(tables.CLUSTER_USAGE, CLUSTER_ROLLUPS, "pod", quantities=hours)
+    """Usage beside the capacity of the nodes that it ran on, its cost, and how much of both goes unused."""
+    hours = {f"{kind}_hours": f"{resource}_{kind}_hours" for kind in ("usage", "request", "limit", "capacity")}
+    counted_once = {"total_cost": PLACE, "capacity_hours": NODE_DAY}
+    derived = {**utilization.UNUSED, **utilization.efficiency("total_cost")}
+    joined = tables.NODE_DAYS, tables.CLUSTER_COSTS
+    return ReportType(
+        tables.CLUSTER_USAGE,
+        CLUSTER_ROLLUPS,
+        "pod",
+        money={"total_cost": f"{resource}_cost"},
+        quantities=hours,
+        counted_once=counted_once,
+        derived=derived,
+        extension=Extension(frozenset([*counted_once, *derived]), joined, utilization.with_capacity_and_cost),
+        is_about_usage=True,
+    )
+
+
+def _with_machine_tags(machines: DataFrame, versions: DataFrame, usage: DataFrame) -> DataFrame:
+    tags = virtual_machines.machine_tags(versions, usage.where("row_kind = 'pod'"), usage.where("row_kind = 'storage'"))
+    tagged = join_null_safe(machines, tags, tags.columns[:-1], "left")
+    return extend(tagged, tag_set="map_from_entries(tags)")
 
 
 def _capacity_type(resource: str) -> ReportType:
@@ -77,9 +135,20 @@ def _capacity_type(resource: str) -> ReportType:
 _AWS_MONEY = _cloud_money("{cost_type}")
 _CREDITED_MONEY = _cloud_money("cost", "credit_amount")
 _CLUSTER_MONEY = _as_stored("total_cost", "raw_cost", "markup_cost", "infrastructure_cost", "supplementary_cost")
+_DISTRIBUTED_MONEY = {
+    **_CLUSTER_MONEY,
+    "total_cost": "total_cost + distributed_cost",
+    "distributed_cost": "distributed_cost",
+    **POOL_AMOUNTS,
+}
 
 _AWS_COSTS = ReportType(
-    tables.CLOUD_SUMMARIES["AWS"], AWS_ROLLUPS, "cost", _AWS_MONEY, finer={"category_set": tables.AWS_CATEGORIES}
+    tables.CLOUD_SUMMARIES["AWS"],
+    AWS_ROLLUPS,
+    "cost",
+    _AWS_MONEY,
+    finer={"category_set": tables.AWS_CATEGORIES},
+    extension=Extension(ORG_UNIT_FIELDS, (tables.ORG_TREE,), org_units.by_unit_entries),
 )
 _AWS_INSTANCES = ReportType(
     tables.AWS_INSTANCES, money=_AWS_MONEY, quantities=_as_stored("usage_amount"), is_monthly=True
@@ -102,10 +171,7 @@ REPORT_TYPES: Mapping[str, Mapping[str, ReportType]] = {
         "costs": ReportType(
             tables.CLUSTER_COSTS, CLUSTER_ROLLUPS, "cost", _CLUSTER_MONEY, finer={"tag_set": tables.CLUSTER_LABEL_COSTS}
         ),
-        "distributed_costs": ReportType(
-            tables.CLUSTER_COSTS,
-            money={**_CLUSTER_MONEY, "total_cost": "total_cost + distributed_cost", **_as_stored("distributed_cost")},
-        ),
+        "distributed_costs": ReportType(tables.CLUSTER_COSTS, OVERHEAD_ROLLUPS, "distributed", _DISTRIBUTED_MONEY),
         "cpu": _pod_type("cpu"),
         "memory": _pod_type("memory"),
         "cpu_capacity": _capacity_type("cpu"),
@@ -123,6 +189,9 @@ REPORT_TYPES: Mapping[str, Mapping[str, ReportType]] = {
         "virtual_machines": ReportType(
             tables.VIRTUAL_MACHINES,
             money=_as_stored("total_cost", "machine_cost", "overhead_cost", "usage_cost", "storage_cost"),
+            extension=Extension(
+                frozenset(["tags", "tag_set"]), (tables.MACHINE_DAYS, tables.CLUSTER_USAGE), _with_machine_tags
+            ),
             is_monthly=True,
         ),
     },

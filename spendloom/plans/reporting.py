@@ -5,23 +5,36 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spendloom.functions.dates import USAGE_MONTH, month_start
-from spendloom.functions.frames import aggregate, extend, project, totals
-from spendloom.functions.sql import identifier, literal
+from spendloom.functions.frames import (
+    aggregate,
+    extend,
+    maxima,
+    project,
+    sort_column,
+    sums,
+    union_all,
+    with_group_totals,
+)
+from spendloom.functions.sql import amount, identifier, literal, one_of, total
 from spendloom.operators.forecast import forecast, history
+from spendloom.operators.numbering import with_row_numbers
 from spendloom.operators.projects import CLASSIFICATION, CostGroupRule, cost_group
-from spendloom.operators.reports.deltas import beside_previous, with_delta
-from spendloom.operators.reports.presentation import currency_rates, with_grand_total
+from spendloom.operators.reports.deltas import in_both_roles, with_delta
+from spendloom.operators.reports.presentation import currency_rates
 from spendloom.operators.reports.ranking import ranked
-from spendloom.operators.reports.selection import Access, Match, Period, field_columns, group_label, select_rows
+from spendloom.operators.reports.selection import Access, Match, Period, field_columns, group_value, select_rows
 from spendloom.operators.rollups import Rollup
 from spendloom.operators.source_terms import with_terms
 from spendloom.plans import tables
-from spendloom.plans.report_types import AWS_COST_TYPES, REPORT_TYPES, ReportType
+from spendloom.plans.overhead_settings import stored_overhead
+from spendloom.plans.report_types import AWS_COST_TYPES, ORG_UNIT_FIELDS, REPORT_TYPES, Extension, ReportType
+from spendloom.sources.scope import EVERYTHING, Scope
 from spendloom.sources.warehouse import Table, Warehouse
 
 # Fields that are not stored, but worked out from the namespace or looked up in the register of sources.
@@ -29,29 +42,46 @@ _PROJECT_FIELDS = ("cost_group", "classification")
 _SOURCE_FIELDS = ("source_name", "cluster_id")
 
 
+class Order(NamedTuple):
+    """One key of a report's order: a measure, a grouped field or 'delta', the relative change. Nulls come last.
+
+    With `on_day`, every row goes by its group's measure on that day, and groups without a row on it come last.
+    """
+
+    key: str
+    descending: bool = True
+    on_day: date | None = None
+
+
 @dataclass(frozen=True)
 class ReportRequest:
-    """A question about cost or usage.
+    """A question about cost or usage, in a period or else on all days.
 
     Fields are columns of the report type's table, `tag:KEY`, `category:KEY` for AWS, the `cost_group` and
-    `classification` of a namespace, and the `source_name` and `cluster_id` of the source or hosted cluster.
+    `classification` of a namespace, the `source_name` and `cluster_id` of the source or hosted cluster, and the `tags`
+    of a virtual machine. For AWS, `org_unit` is any unit that a cost lies in or below, and `entity_type`, `entity_id`
+    and `entity_name` split that unit into its own accounts and its direct sub-units.
 
-    `order_by` names a measure, a grouped field or 'delta', the relative change. `limit` keeps the leading groups
+    `show` picks measures; by default all are given. `order_by` is a key or several, each an `Order` or a name that
+    goes by `descending`. `numbered` gives the rows of each period their `rank_no`. `limit` keeps the leading groups
     and adds the rest up as 'Others'; with `offset` it gives a page instead. `delta` names a measure to compare with
     the previous period, or with the measure `delta_against` of the same row. `with_total` adds a last row that
-    sums all groups, also those on other pages and those that only the previous period had.
+    sums all groups, also those on other pages and those that only the previous period had. Days or months without
+    any current row are left out, also of what is compared.
     """
 
     provider: str
     report_type: str
-    period: Period
+    period: Period | None
     resolution: str = "daily"
     group_by: Sequence[str] = ()
     filters: Mapping[str, Match] = field(default_factory=dict)
     exclusions: Mapping[str, Match] = field(default_factory=dict)
     access: Access = field(default_factory=dict)
-    order_by: str | None = None
+    show: Sequence[str] = ()
+    order_by: str | Sequence[str | Order] = ()
     descending: bool = True
+    numbered: bool = False
     limit: int | None = None
     offset: int | None = None
     delta: str | None = None
@@ -66,9 +96,19 @@ class ReportRequest:
         _require("report_type", self.report_type, list(REPORT_TYPES[self.provider]))
         _require("resolution", self.resolution, ["monthly"] if self.kind.is_monthly else ["daily", "monthly"])
         _require("cost_type", self.cost_type, AWS_COST_TYPES)
-        _require("delta", self.delta, [None, *self.measures])
-        _require("delta_against", self.delta_against, [None, *self.measures] if self.delta else [None])
-        _require("order_by", self.order_by, [None, *self.measures, *self.group_by, *(["delta"] if self.delta else [])])
+        summed = [name for name in self.measures if name not in self.kind.derived]
+        _require("delta", self.delta, [None, *summed])
+        _require("delta_against", self.delta_against, [None, *summed] if self.delta else [None])
+        for name in self.show:
+            _require("show", name, self.kind.measures)
+        for order in self.orders:
+            of_one_day = [name for name in summed if name not in self.kind.counted_once]
+            any_key = [*self.measures, *self.group_by, *(["delta"] if self.delta else [])]
+            _require("order_by", order.key, of_one_day if order.on_day else any_key)
+        if self.looks_back and self.period is None:
+            raise ValueError("a comparison with the previous period needs a period")
+        if self.columns & ORG_UNIT_FIELDS and "org_unit" not in self.group_by:
+            raise ValueError("a cost counts for every unit above it, so group by org_unit too")
         if self.limit is not None and (self.limit < 1 or not self.group_by):
             raise ValueError("limit must be positive and needs group_by")
         if self.offset is not None and (self.offset < 0 or self.limit is None):
@@ -80,7 +120,18 @@ class ReportRequest:
 
     @property
     def measures(self) -> list[str]:
-        return [*self.kind.money, *self.kind.quantities]
+        return list(self.show) or self.kind.measures
+
+    @property
+    def summed(self) -> list[str]:
+        """The measures to add up: those shown, or all if any shown measure is derived from them."""
+        is_derived = not self.kind.derived.keys().isdisjoint(self.measures)
+        return [*self.kind.money, *self.kind.quantities] if is_derived else self.measures
+
+    @property
+    def orders(self) -> list[Order]:
+        keys = [self.order_by] if isinstance(self.order_by, str | Order) else self.order_by or self.measures[:1]
+        return [key if isinstance(key, Order) else Order(key, self.descending) for key in keys]
 
     @property
     def columns(self) -> set[str]:
@@ -104,16 +155,27 @@ class ReportRequest:
         finer = (table for column, table in self.kind.finer.items() if column in self.columns)
         return next(finer, self.kind.details)
 
+    @property
+    def extension(self) -> Extension | None:
+        """The report type's extension, if the request needs it."""
+        extension = self.kind.extension
+        return extension if extension and extension.offers & {*self.columns, *self.measures} else None
+
     @property
     def rollup(self) -> Rollup | None:
         """The smallest roll-up that can answer the request."""
-        return self.kind.family and self.kind.family.smallest_with(self.kind.subject, self.stored_fields)
+        family = None if self.extension else self.kind.family
+        return family and family.smallest_with(self.kind.subject, self.stored_fields)
 
     @property
     def table(self) -> Table:
         """The table that answers the request at the least cost."""
         return tables.ROLLUPS[self.kind.family.name] if self.rollup else self.details
 
+    @property
+    def tables(self) -> tuple[Table, ...]:
+        return (self.table, *(self.extension.tables if self.extension else ()))
+
     @property
     def looks_back(self) -> bool:
         return bool(self.delta) and not self.delta_against
@@ -134,50 +196,89 @@ def choose_table(request: ReportRequest, warehouse: Warehouse) -> tuple[Table, s
 
 def answer(request: ReportRequest, warehouse: Warehouse, cost_sources: DataFrame) -> DataFrame:
     """The report: one row per period_start and group, with the measures, in the order asked for."""
+
+    def months_of(table: Table) -> DataFrame:
+        is_dated = "usage_month" in table.partition_by
+        return warehouse.read(table, _days_read(request).covers_months() if is_dated else None)
+
+    rows = warehouse.read(*choose_table(request, warehouse))
+    if request.extension:
+        rows = request.extension.join(rows, *map(months_of, request.extension.tables))
+    if "cost_group" in request.columns:
+        request = replace(request, cost_groups=[*stored_overhead(warehouse).platform_rules, *request.cost_groups])
+    return answer_from(request, rows.limit(0) if _names_disabled_category(request, warehouse) else rows, cost_sources)
+
+
+def answer_from(request: ReportRequest, rows: DataFrame, cost_sources: DataFrame) -> DataFrame:
+    """`answer` from any daily rows that have the columns that the request reads."""
     groups = [f"group_{position}" for position in range(len(request.group_by))]
-    rows, measures = _measured_rows(request, warehouse, cost_sources, groups), request.measures
-    if request.looks_back:
-        rows = beside_previous(rows, _days(request), groups, measures, request.delta)
-    else:
-        rows = extend(rows, is_current="true", previous=request.delta_against or "NULL")
-    if request.delta:
-        measures = [*measures, "previous"]
-    period_start = f"{USAGE_MONTH if request.resolution == 'monthly' else 'usage_date'} AS period_start"
-    grouped = aggregate(rows, [period_start, *groups], is_current="max(is_current)", **totals(*measures))
-    report, extras = grouped.where("is_current"), []
-
-    key = _sort_key(request, groups)
-    order = [F.expr(key).desc() if request.descending else F.expr(key), *groups]
+    order, of_chosen_days = _sort_terms(request, groups), _chosen_day_measures(request)
+    rows = _compared_rows(request, _measured_rows(request, rows, cost_sources, groups))
+    add_up, previous = partial(_add_up, request), ["previous"] if request.delta else []
+
     if request.limit:
-        direction = "DESC" if request.descending else "ASC"
-        report = ranked(report, "period_start", groups, measures, f"{key} {direction}", request.limit, request.offset)
-        order, extras = ["rank_no"], ["rank_no"]
+        page = ", ".join(order), request.limit, request.offset
+        cells = ranked(rows, "period_start", groups, [*request.summed, *previous], *page, add_up=add_up)
+        report, order = _with_derived(request, cells), ["rank_no"]
+    else:
+        report, order = add_up(rows, ["period_start", *groups]).where("is_current"), [*order, *groups]
+        if of_chosen_days and groups:
+            hidden = report.withColumnsRenamed({name: f"own_{name}" for name in of_chosen_days})
+            report = with_group_totals(hidden, groups, **{name: f"sum(own_{name})" for name in of_chosen_days})
+        if request.numbered:
+            report = extend(with_row_numbers(report, ["period_start"], order, "rank_no"), rank_no="int(rank_no)")
+    extras = ["rank_no"] if request.limit or request.numbered else []
     if request.with_total:
-        report, extras = with_grand_total(report, measures, whole=grouped), [*extras, "is_total"]
+        report = union_all([extend(report, is_total="false"), extend(add_up(rows, []), is_total="true")])
+        extras.append("is_total")
 
     named = (f"{group} AS {identifier(name)}" for group, name in zip(groups, request.group_by))
-    report = project(
-        report.orderBy(F.asc_nulls_last("period_start"), *order), "period_start", *named, *extras, *measures
-    )
+    ordered = report.orderBy(*map(sort_column, ["period_start ASC NULLS LAST", *order]))
+    report = project(ordered, "period_start", *named, *extras, *request.measures, *previous)
     return with_delta(report, request.delta) if request.delta else report
 
 
 def answer_forecast(request: ReportRequest, warehouse: Warehouse, cost_sources: DataFrame, today: date) -> DataFrame:
     """The request's first measure per group, under its filters and access lists, forecast to the month's end."""
     past = history(today)
-    plain = {"limit": None, "offset": None, "delta": None, "delta_against": None, "with_total": False}
-    daily = replace(request, period=Period(past.start, past.end), resolution="daily", **plain)
+    plain = dict.fromkeys(["limit", "offset", "delta", "delta_against"]) | {"with_total": False, "numbered": False}
+    first_only = {"show": request.measures[:1], "order_by": ()}
+    daily = replace(request, period=Period(past.start, past.end), resolution="daily", **plain, **first_only)
     series = [identifier(name) for name in request.group_by]
     days = project(answer(daily, warehouse, cost_sources), *series, usage_date="period_start", cost=daily.measures[0])
     return forecast(days, series, today)
 
 
-def _sort_key(request: ReportRequest, groups: list[str]) -> str:
-    if request.order_by in request.group_by:
-        return f"lower({groups[request.group_by.index(request.order_by)]})"
-    if request.order_by == "delta":
-        return f"try_divide({request.delta} - previous, previous)"
-    return request.order_by or request.measures[0]
+def _names_disabled_category(request: ReportRequest, warehouse: Warehouse) -> bool:
+    fields = (*request.group_by, *request.filters, *request.exclusions)
+    keys = [name.removeprefix("category:") for name in fields if name.startswith("category:")]
+    if not keys or not warehouse.exists(tables.CATEGORY_KEYS):
+        return False
+    return not warehouse.read(tables.CATEGORY_KEYS, f"NOT enabled AND {one_of('tag_key', keys)}").isEmpty()
+
+
+def _chosen_day_measures(request: ReportRequest) -> dict[str, str]:
+    return {
+        f"order_{position}": f"IF(usage_date = {literal(order.on_day)}, {order.key}, NULL)"
+        for position, order in enumerate(request.orders)
+        if order.on_day
+    }
+
+
+def _sort_terms(request: ReportRequest, groups: list[str]) -> list[str]:
+    """Amounts are rounded, so that the order in which they were added up decides no tie."""
+
+    def value(position: int, order: Order) -> str:
+        if order.key in request.group_by:
+            return f"lower(string({groups[request.group_by.index(order.key)]}))"
+        if order.key == "delta":
+            return f"round(try_divide({request.delta} - previous, IF(round(previous, 2) = 0, NULL, previous)), 9)"
+        return f"round({f'order_{position}' if order.on_day else order.key}, 6)"
+
+    return [
+        f"{value(position, order)} {'DESC' if order.descending else 'ASC'} NULLS LAST"
+        for position, order in enumerate(request.orders)
+    ]
 
 
 def _days(request: ReportRequest) -> Period:
@@ -186,12 +287,15 @@ def _days(request: ReportRequest) -> Period:
     return Period(month_start(period.start), period.end) if request.kind.is_monthly else period
 
 
-def _measured_rows(
-    request: ReportRequest, warehouse: Warehouse, cost_sources: DataFrame, groups: list[str]
-) -> DataFrame:
+def _days_read(request: ReportRequest) -> Scope:
+    if request.period is None:
+        return EVERYTHING
+    return _days(request).scope_with_previous if request.looks_back else _days(request).scope
+
+
+def _measured_rows(request: ReportRequest, rows: DataFrame, cost_sources: DataFrame, groups: list[str]) -> DataFrame:
     """The rows that the request covers, reduced to their day, group labels and measures in the display currency."""
-    kind = request.kind
-    rows = warehouse.read(*choose_table(request, warehouse)).withColumnRenamed("label_set", "tag_set")
+    kind, rows = request.kind, rows.withColumnRenamed("label_set", "tag_set")
     if unknown := request.stored_fields.difference(rows.columns):
         raise ValueError(f"{request.provider} {request.report_type} reports have no field {sorted(unknown)}")
     if kind.is_monthly:
@@ -201,16 +305,48 @@ def _measured_rows(
     if not request.columns.isdisjoint(_SOURCE_FIELDS):
         names = project(cost_sources, *_SOURCE_FIELDS, **{request.named_source: "source_id"})
         rows = rows.join(names, request.named_source, "left")
-    days = _days(request).scope_with_previous if request.looks_back else _days(request).scope
-    rows = select_rows(rows.where(days.covers()), request.filters, request.exclusions, request.access)
+    rows = select_rows(rows.where(_days_read(request).covers()), request.filters, request.exclusions, request.access)
 
     rate = literal(_display_rate(cost_sources, request.currency))
     money = {
         name: f"({sql.format(cost_type=request.cost_type)}) / per_dollar * {rate}" for name, sql in kind.money.items()
     }
-    labels = {group: group_label(name) for group, name in zip(groups, request.group_by)}
-    priced = with_terms(rows, cost_sources, "markup", "per_dollar", source=kind.source) if money else rows
-    return project(priced, "usage_date", **labels, **money, **kind.quantities)
+    measures = {name: (money | kind.quantities)[name] for name in request.summed}
+    labels = {group: group_value(rows, name) for group, name in zip(groups, request.group_by)}
+    grain = {"usage_date"}.union(*(columns for name, columns in kind.counted_once.items() if name in measures))
+    if money.keys() & measures.keys():
+        rows = with_terms(rows, cost_sources, "markup", "per_dollar", source=kind.source)
+    return project(rows, *sorted(grain), **labels, **measures)
+
+
+def _compared_rows(request: ReportRequest, rows: DataFrame) -> DataFrame:
+    """The measured rows under their period_start, with what is to be compared and ordered by."""
+    if request.looks_back:
+        rows = in_both_roles(rows, _days(request), request.summed, request.delta)
+    else:
+        rows = extend(rows, is_current="true", previous=request.delta_against or "double(NULL)")
+    period_start = USAGE_MONTH if request.resolution == "monthly" else "usage_date"
+    rows = extend(rows, period_start=period_start, **_chosen_day_measures(request))
+    if not request.looks_back:
+        return rows
+    return rows.join(aggregate(rows.where("is_current"), ["period_start"]), "period_start", "semi")
+
+
+def _add_up(request: ReportRequest, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per `keys` with all measures. What repeats on many rows is reduced to its own columns first."""
+    origins = {**{name: name for name in request.summed}, "previous": request.delta_against or request.delta}
+    grains = {name: tuple(request.kind.counted_once.get(origin, ())) for name, origin in origins.items()}
+    carried = {"is_current": "max(is_current)", **sums(*_chosen_day_measures(request))}
+    for grain in sorted(filter(None, set(grains.values())), key=len, reverse=True):
+        repeated = [name for name, own in grains.items() if 0 < len(own) <= len(grain)]
+        rows = aggregate(rows, [*keys, *grain], **sums(*origins) | maxima(*repeated), **carried)
+    added = aggregate(rows, keys, **{name: amount(total(name)) for name in origins}, **carried)
+    return _with_derived(request, added)
+
+
+def _with_derived(request: ReportRequest, added: DataFrame) -> DataFrame:
+    derived = request.kind.derived
+    return added if derived.keys().isdisjoint(request.measures) else project(added, "*", **derived)
 
 
 def _display_rate(cost_sources: DataFrame, currency: str) -> float:

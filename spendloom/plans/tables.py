@@ -10,6 +10,7 @@ from spendloom.operators.rollups import (
     CLOUD_ON_CLUSTER_ROLLUPS,
     CLUSTER_ROLLUPS,
     GCP_ROLLUPS,
+    OVERHEAD_ROLLUPS,
 )
 from spendloom.sources.schemas import LINE_TABLES
 from spendloom.sources.warehouse import Shuffle, Table
@@ -39,8 +40,11 @@ BILL_MANIFESTS = _table("landed/bill_manifests", "billing_month")
 BILL_LINES = {cloud: _bill_table(f"landed/{CLOUD_TABLES[cloud]}", cloud) for cloud in CLOUDS}
 DAILY_BILL_LINES = {cloud: _bill_table(f"landed/{CLOUD_TABLES[cloud]}_daily", cloud) for cloud in CLOUDS}
 REPORT_LOADS = _table("landed/cluster_report_loads", "report_month")
+REPORT_MANIFESTS = _table("landed/cluster_report_manifests", "report_month")
 REPORT_LINES = {kind: _table(f"landed/{kind}_lines", "source_id", "report_month") for kind in REPORT_TYPE_COLUMNS}
-DAILY_REPORT_LINES = {kind: _table(f"landed/{kind}_lines_daily", "report_month") for kind in REPORT_TYPE_COLUMNS}
+DAILY_REPORT_LINES = {
+    kind: _table(f"landed/{kind}_lines_daily", "source_id", "report_month") for kind in REPORT_TYPE_COLUMNS
+}
 
 # The warehouse's own copy of the input tables.
 LINE_COPIES = {name: _table(f"copies/{name}", "source_id", "stored_month") for name in LINE_TABLES}
@@ -64,7 +68,18 @@ CLUSTER_USAGE = _table("cluster_facts/usage", "source_id", "usage_month", "usage
 CLUSTER_COSTS = _table("cluster_facts/costs", "source_id", "usage_month")
 CLUSTER_LABEL_COSTS = _table("summaries/cluster_costs_by_labels", "source_id", "usage_month")
 VIRTUAL_MACHINES = _table("summaries/virtual_machines", "source_id", "usage_month")
-GPU_DEVICES = _table("summaries/gpu_devices", "usage_month")
+GPU_DEVICES = _table("summaries/gpu_devices", "source_id", "usage_month")
+
+# What pricing needs besides the usage rows, so that it never has to go back to the lines.
+NODE_DAYS = _table("cluster_facts/nodes", "source_id", "usage_month")
+LABEL_DAYS = _table("cluster_facts/labels", "source_id", "usage_month")
+MACHINE_DAYS = _table("cluster_facts/virtual_machines", "source_id", "usage_month")
+GPU_DAYS = _table("cluster_facts/gpus", "source_id", "usage_month")
+CLOUD_SPEND = _table("cluster_facts/cloud_spend", "source_id", "usage_month")
+
+# How shared cost is distributed.
+POOL_SWITCHES = _table("settings/pool_switches", "rate_type")
+PLATFORM_PATTERNS = _table("settings/platform_patterns", "cost_group")
 
 CLOUD_ON_CLUSTER = {
     cloud: _table(
@@ -72,22 +87,34 @@ CLOUD_ON_CLUSTER = {
     )
     for cloud in CLOUDS
 }
-ALL_CLOUDS_ON_CLUSTER = _table("summaries/all_clouds_on_cluster", "provider_type", "usage_month")
-TAGGED_CLOUDS_ON_CLUSTER = _table("summaries/all_clouds_on_cluster_by_tags", "provider_type", "usage_month")
+_CLOUD_MONTH = ("provider_type", "usage_month", "cloud_source_id")
+ALL_CLOUDS_ON_CLUSTER = _table("summaries/all_clouds_on_cluster", *_CLOUD_MONTH)
+TAGGED_CLOUDS_ON_CLUSTER = _table("summaries/all_clouds_on_cluster_by_tags", *_CLOUD_MONTH)
 
 # Each roll-up is a table of its own, in the folder `rollup_name=<name>` of its family.
 ROLLUPS = {
     family.name: _table(
-        f"rollups/{family.name}", "rollup_name", "invoice_month" if family is GCP_ROLLUPS else "usage_month"
+        f"rollups/{family.name}",
+        "rollup_name",
+        "invoice_month" if family is GCP_ROLLUPS else "usage_month",
+        "cloud_source_id" if family is CLOUD_ON_CLUSTER_ROLLUPS else "source_id",
     )
-    for family in (AWS_ROLLUPS, AZURE_ROLLUPS, GCP_ROLLUPS, CLUSTER_ROLLUPS, CLOUD_ON_CLUSTER_ROLLUPS)
+    for family in (AWS_ROLLUPS, AZURE_ROLLUPS, GCP_ROLLUPS, CLUSTER_ROLLUPS, OVERHEAD_ROLLUPS, CLOUD_ON_CLUSTER_ROLLUPS)
 }
 
 NODES = _table("dimensions/nodes", "source_id")
-INVENTORY = _table("dimensions/inventory", "kind")
+INVENTORY = _table("dimensions/inventory", "source_id")
 HOSTED_CLUSTERS = _table("dimensions/hosted_clusters", "provider_type")
+CLOUD_RESOURCES = _table("dimensions/cloud_resources", "cloud_source_id")
+CLUSTER_NAMES = _table("dimensions/cluster_names", "cluster_source_id")
+ORG_TREE = _table("dimensions/org_tree", "source_id")
+
+# What the update run has seen, and the days that a started run still has to bring up to date.
+ARRIVALS = _table("runs/arrivals", "landed_month")
+DUE_DAYS = _table("runs/due_days", "job")
 
 TAG_KEYS = _table("tags/keys", "provider_type")
+CATEGORY_KEYS = _table("tags/category_keys", "provider_type")
 CLOUD_TAG_VALUES = _table("tags/cloud_values", "provider_type", "usage_month")
 CLUSTER_LABEL_VALUES = _table("tags/cluster_values", "kind", "usage_month")
 ATTRIBUTED_TAG_VALUES = _table("tags/attributed_values", "provider_type", "usage_month")
@@ -97,12 +124,11 @@ ACCOUNT_OWNERS = _table("metering/account_owners", "provider_type")
 METERING_RUNS = _table("metering/runs", "usage_month")
 METERING_PROGRESS = _table("metering/progress")
 
-# Results that streams keep current, each with the partial aggregates of its micro-batches.
-LIVE_AWS_LINES = _table("live/aws_daily_lines", "source_id", "usage_month")
-LIVE_PROJECT_USAGE = _table("live/project_daily_usage", "source_id", "usage_month")
+# Results that streams keep current, each with the partial aggregates that it is made of.
+LIVE_AWS_LINES = _table("live/aws_daily_lines", "usage_month", "usage_date")
+LIVE_PROJECT_USAGE = _table("live/project_daily_usage", "usage_month", "usage_date")
 LIVE_INVOICE_CROSSOVER = _table("live/invoice_crossover", "source_id", "invoice_month")
 STREAM_PARTIALS = {
-    LIVE_AWS_LINES: _table("live/aws_daily_lines_partials", "usage_month", "usage_date", "batch_id"),
-    LIVE_PROJECT_USAGE: _table("live/project_daily_usage_partials", "usage_month", "usage_date", "batch_id"),
-    LIVE_INVOICE_CROSSOVER: _table("live/invoice_crossover_partials", "invoice_month", "batch_id"),
+    result: _table(f"{result.name}_partials", *result.partition_by, "slot")
+    for result in (LIVE_AWS_LINES, LIVE_PROJECT_USAGE, LIVE_INVOICE_CROSSOVER)
 }

@@ -3,49 +3,29 @@
 from __future__ import annotations
 
 from datetime import date, datetime
-from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import USAGE_MONTH
-from spendloom.functions.frames import aggregate, extend, project, union_all
+from spendloom.functions.frames import aggregate, project, union_all
 from spendloom.functions.labels import label_rows, label_text, parse_labels
 from spendloom.functions.sql import literal, total
-from spendloom.operators.cloud_lines import tagged_daily_lines
+from spendloom.operators.cloud_lines import CLOUDS, tagged_daily_lines
 from spendloom.operators.tag_register import TagRegister
-from spendloom.plans import tables
-from spendloom.plans.cloud_summaries import refresh_summary, scoped_lines
+from spendloom.operators.tag_renaming import as_written, outdated_rows, under_parent_keys
+from spendloom.plans import cloud_summaries, tables
+from spendloom.plans.cloud_summaries import scoped_lines
 from spendloom.plans.cluster_days import ClusterDays
 from spendloom.plans.shared import for_each
+from spendloom.plans.tagged_tables import TAGGED_TABLES, replace_tagged
+from spendloom.plans.tags import written_tags
+from spendloom.plans.updates import restate
 from spendloom.sources.inputs import Inputs
 from spendloom.sources.scope import EVERYTHING, Scope
 from spendloom.sources.scratch import materialize
 from spendloom.sources.warehouse import Table, Warehouse
 
 
-class _TagColumns(NamedTuple):
-    """Where a stored summary has its tags. `provider` is an expression."""
-
-    provider: str
-    tag_set: str = "tag_set"
-    text: str = "tags"
-    source: str = "source_id"
-    is_monthly: bool = False
-
-
-_CLUSTER_LABELS = _TagColumns("'Cluster'", "label_set", "labels")
-_TAGGED_TABLES = {
-    **{table: _TagColumns(literal(cloud)) for cloud, table in tables.CLOUD_SUMMARIES.items()},
-    tables.AWS_CATEGORIES: _TagColumns("'AWS'"),
-    tables.AWS_INSTANCES: _TagColumns("'AWS'", is_monthly=True),
-    tables.TAGGED_AMOUNTS: _TagColumns("provider_type"),
-    tables.TAGGED_CLOUDS_ON_CLUSTER: _TagColumns("provider_type", source="cloud_source_id"),
-    tables.CLUSTER_USAGE: _CLUSTER_LABELS,
-    tables.CLUSTER_LABEL_COSTS: _CLUSTER_LABELS,
-}
-
-
 def _cloud_amounts(inputs: Inputs, scope: Scope, register: TagRegister) -> DataFrame:
     return tagged_daily_lines(scoped_lines(inputs, scope), register, [], line_count="count(*)", amount="sum(cost)")
 
@@ -75,63 +55,58 @@ def refresh_tagged_amounts(inputs: Inputs, warehouse: Warehouse, scope: Scope =
         amount="cpu_usage_hours",
     )
     amounts = amounts_by_tags(union_all([_cloud_amounts(inputs, scope, clusters.register), used]))
-    warehouse.replace(tables.TAGGED_AMOUNTS, amounts, scope.covers())
+    replace_tagged(warehouse, tables.TAGGED_AMOUNTS, amounts, scope.covers(), clusters.register)
 
 
-def _rename_in(warehouse: Warehouse, register: TagRegister, scope: Scope, table: Table) -> None:
-    provider, tag_set, text, source, is_monthly = _TAGGED_TABLES[table]
-    in_scope = scope.covers_months(source=source) if is_monthly else scope.covers(source)
-    was_renamed = "is_renamed IS TRUE" if "is_renamed" in warehouse.schema(table).names else "false"
-    is_due = f"({in_scope} AND NOT {was_renamed})"
+def apply_tag_mapping(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
+    """Show child keys under their current parents in the scope's rows of every stored summary that carries tags.
 
-    def rename(rows: DataFrame) -> DataFrame:
-        mapped = register.with_parent_keys(rows.where(is_due), tag_set, provider)
-        spelled = extend(mapped, new_text=label_text(tag_set))
-        marked = extend(spelled, is_renamed=f"new_text <> {text}", **{text: "new_text"}).drop("new_text")
-        return union_all([rows.where(f"NOT {is_due}"), marked])
+    Renaming starts from the tags as they were written, so it follows no chain of parents, and a mapping can be
+    changed or withdrawn. Only partitions in which a row changes are written.
+    """
+    register = TagRegister(inputs["tag_keys"])
 
-    due = warehouse.read(table, is_due)
-    keys = label_rows(due, tag_set, *table.partition_by, f"{provider} AS key_provider")
-    children = project(register.enabled.where("parent_key IS NOT NULL"), "tag_key", key_provider="provider_type")
-    partitions = aggregate(keys.join(children, ["key_provider", "tag_key"], "semi"), table.partition_by)
-    warehouse.update(table, rename, materialize(partitions, "partitions"))
+    def rename_in(table: Table) -> None:
+        shape, in_scope = TAGGED_TABLES[table], scope.covers_table(warehouse.schema(table).names)
 
+        def rename(rows: DataFrame) -> DataFrame:
+            renamed = under_parent_keys(as_written(rows.where(in_scope)), shape, register)
+            return union_all([rows.where(f"NOT {in_scope}"), renamed])
 
-def apply_tag_mapping(inputs: Inputs, warehouse: Warehouse, scope: Scope = EVERYTHING) -> None:
-    """Rename child keys to their parents in the scope's rows of every stored summary that carries tags.
+        partitions = aggregate(outdated_rows(warehouse.read(table, in_scope), shape, register), table.partition_by)
+        warehouse.update(table, rename, materialize(partitions, "partitions"))
 
-    Only rows with a child key change, and only their partitions are written. A renamed row is marked in
-    `is_renamed` and left alone from then on, so a rerun does not follow a chain of parents.
-    """
-    rename_in = partial(_rename_in, warehouse, TagRegister(inputs["tag_keys"]), scope)
-    for_each(inputs.spark, rename_in, filter(warehouse.exists, _TAGGED_TABLES))
+    for_each(inputs.spark, rename_in, filter(warehouse.exists, TAGGED_TABLES))
 
 
-def affected_sources(inputs: Inputs, month: Scope, changed_since: datetime) -> DataFrame:
-    """The cloud sources whose lines in the month carry a key whose settings have changed."""
-    written = aggregate(scoped_lines(inputs, month), ["provider_type", "source_id", "tags_json"])
+def affected_sources(inputs: Inputs, month: Scope, changed_since: datetime, with_clusters: bool = False) -> DataFrame:
+    """The cloud sources, and optionally the clusters, whose lines in the month carry a key with changed settings."""
+    written = written_tags(inputs.within(month)).where("true" if with_clusters else "provider_type <> 'Cluster'")
     keys = label_rows(written, parse_labels("tags_json"), "provider_type", "source_id")
     changed = inputs["tag_keys"].where(f"changed_at >= {literal(changed_since)}")
     return aggregate(keys.join(changed, ["provider_type", "tag_key"], "semi"), ["provider_type", "source_id"])
 
 
 def resummarize_after_tag_change(inputs: Inputs, warehouse: Warehouse, as_of: date, changed_since: datetime) -> Scope:
-    """Summarize the current month again for just the sources that use a changed key, and return that scope."""
-    month = Scope(start=as_of, end=as_of).whole_months()
+    """Summarize the current month again for just the sources that use a changed key, and return that scope.
+
+    Tags also tie cloud lines to projects and select rates, so where the warehouse holds priced clusters, those that
+    the change reaches are attributed and priced again too.
+    """
+    month, is_priced = Scope(start=as_of, end=as_of).whole_months(), warehouse.exists(tables.CLUSTER_COSTS)
     # The list is no longer than the register of sources; as a literal it prunes the second scan of the lines.
-    affected = affected_sources(inputs, month, changed_since).collect()
+    affected = affected_sources(inputs, month, changed_since, with_clusters=is_priced).collect()
     scope = Scope(sorted({source for _, source in affected}), month.start, month.end)
 
     register = TagRegister(inputs["tag_keys"])
-    renamed = extend(
-        register.with_parent_keys(_cloud_amounts(inputs, scope, register), "tag_set"), tags=label_text("tag_set")
-    )
-    warehouse.replace(tables.TAGGED_AMOUNTS, extend(amounts_by_tags(renamed), is_renamed="true"), scope.covers())
-
-    summarized = [
-        cloud for cloud in sorted({cloud for cloud, _ in affected}) if warehouse.exists(tables.CLOUD_SUMMARIES[cloud])
-    ]
-    if summarized:
-        for_each(inputs.spark, lambda cloud: refresh_summary(inputs, warehouse, cloud, scope), summarized)
-        apply_tag_mapping(inputs, warehouse, scope)
+    if is_priced:
+        refresh_tagged_amounts(inputs, warehouse, scope)
+        restate(inputs, warehouse, as_of, [(source, month.start, month.end) for source in scope.source_ids])
+        return scope
+
+    amounts = amounts_by_tags(_cloud_amounts(inputs, scope, register))
+    replace_tagged(warehouse, tables.TAGGED_AMOUNTS, amounts, scope.covers(), register)
+    summarized = (cloud for cloud in CLOUDS if warehouse.exists(tables.CLOUD_SUMMARIES[cloud]))
+    for_each(inputs.spark, lambda cloud: cloud_summaries.refresh_summary(inputs, warehouse, cloud, scope), summarized)
+    cloud_summaries.refresh_stored_aws_details(inputs, warehouse, scope)
     return scope

@@ -12,6 +12,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from spendloom.functions.frames import extend
 from spendloom.sources.inputs import Inputs
 from spendloom.sources.warehouse import Warehouse
 
@@ -19,6 +20,9 @@ LAST_USAGE_DAY = date(2024, 3, 14)
 TODAY = date(2024, 3, 15)
 
 
-def scratch_run(spark: SparkSession, data_dir: str) -> tuple[Inputs, Warehouse]:
-    """The inputs in a folder, and a new warehouse to run a job on."""
-    return Inputs(spark, data_dir), Warehouse.scratch(spark)
+def scratch_run(spark: SparkSession, data_dir: str, map_tags: bool = True) -> tuple[Inputs, Warehouse]:
+    """The inputs in a folder, and a new warehouse to run a job on. Without `map_tags`, no key has a parent."""
+    inputs = Inputs(spark, data_dir)
+    if not map_tags:
+        inputs = inputs.with_tables(tag_keys=extend(inputs["tag_keys"], parent_key="string(NULL)"))
+    return inputs, Warehouse.scratch(spark)

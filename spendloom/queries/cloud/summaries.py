@@ -9,7 +9,7 @@ from spendloom.queries import scratch_run
 
 
 def _stored_summary(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
-    inputs, warehouse = scratch_run(spark, data_dir)
+    inputs, warehouse = scratch_run(spark, data_dir, map_tags=False)
     cloud_summaries.refresh_summary(inputs, warehouse, provider)
     return warehouse.read(tables.CLOUD_SUMMARIES[provider])
 
@@ -88,7 +88,7 @@ def gcp_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aws_instance_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each EC2 instance's monthly usage and cost, with its latest name, size and tags."""
-    inputs, warehouse = scratch_run(spark, data_dir)
+    inputs, warehouse = scratch_run(spark, data_dir, map_tags=False)
     cloud_summaries.refresh_instances(inputs, warehouse)
     return warehouse.read(tables.AWS_INSTANCES).select(
         "source_id",

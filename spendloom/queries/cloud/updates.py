@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.functions.frames import aggregate, extend, project, sums, union_all, with_group_totals
 from spendloom.functions.sql import literal
-from spendloom.plans import cloud_summaries, tables
+from spendloom.plans import cloud_summaries, markup, tables
 from spendloom.queries import scratch_run
 from spendloom.sources.scratch import materialize
 
@@ -17,7 +17,7 @@ def cloud_markup_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily cost of each account after the sources' current markup has been applied to it."""
     inputs, warehouse = scratch_run(spark, data_dir)
     cloud_summaries.refresh_account_costs(inputs, warehouse)
-    cloud_summaries.apply_markup(inputs, warehouse)
+    markup.apply_markup(inputs, warehouse)
     return warehouse.read(tables.ACCOUNT_COSTS).select(
         "provider_type",
         "source_id",

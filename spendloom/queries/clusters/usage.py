@@ -67,7 +67,7 @@ def cluster_unallocated_capacity(spark: SparkSession, data_dir: str) -> DataFram
 
 def cluster_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the usage rows of the cluster fact table; returns control figures per source, day and kind of row."""
-    inputs, warehouse = scratch_run(spark, data_dir)
+    inputs, warehouse = scratch_run(spark, data_dir, map_tags=False)
     cluster_days.refresh_cluster_usage(inputs, warehouse)
     return aggregate(
         cluster_days.read_cluster_facts(warehouse),

@@ -14,13 +14,16 @@ from spendloom.queries.pricing.charges import (
 )
 from spendloom.queries.pricing.distributions import (
     gpu_cost_distribution,
+    overhead_settings_redistribution,
     platform_worker_distribution,
     unattributed_cost_distribution,
 )
+from spendloom.queries.pricing.runs import cluster_source_processing_run, daily_update_run
 from spendloom.queries.pricing.totals import (
     cluster_cost_model_run,
     cluster_costs_by_labels,
     cluster_costs_by_rate,
+    cluster_costs_by_rate_name,
     vm_cost_summary,
 )
 
@@ -29,13 +32,17 @@ __all__ = [
     "cluster_cost_model_run",
     "cluster_costs_by_labels",
     "cluster_costs_by_rate",
+    "cluster_costs_by_rate_name",
+    "cluster_source_processing_run",
     "cluster_usage_costs",
+    "daily_update_run",
     "effective_rates",
     "gpu_cost_distribution",
     "gpu_costs",
     "gpu_unallocated_costs",
     "node_cluster_costs",
     "node_tag_costs",
+    "overhead_settings_redistribution",
     "platform_worker_distribution",
     "project_tag_costs",
     "tag_usage_costs",

@@ -38,7 +38,7 @@ def node_cluster_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def claim_monthly_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly claim rate per day, plain and by label, shared among a project's claims."""
-    return _one_charge(spark, data_dir).claim_costs.drop("metric")
+    return _one_charge(spark, data_dir).claim_costs.drop("metric", "tag_value")
 
 
 def tag_usage_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def project_tag_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vm_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Virtual machines charged per hour, month, core-hour and core-month, at plain and label rates."""
-    return _one_charge(spark, data_dir).virtual_machine_costs
+    return _one_charge(spark, data_dir).virtual_machine_costs.drop("tag_value")
 
 
 def gpu_costs(spark: SparkSession, data_dir: str) -> DataFrame:

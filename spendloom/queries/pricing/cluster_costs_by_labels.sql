@@ -7,6 +7,7 @@ WITH own_charges AS (
         measure * coalesce(by_value[tag_value], default_rate)
     FROM (SELECT *, unnest(label_list).key AS tag_key, unnest(label_list).value AS tag_value FROM metered_quantities)
     JOIN label_rates USING (source_id, usage_month, metric, tag_key)
+    UNION ALL BY NAME SELECT * FROM labelled_fees
 ), own AS (
     SELECT source_id, usage_date, namespace, node, labels,
         if(cost_type = 'Infrastructure', cost, 0) AS infrastructure_cost,

@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendloom.functions.frames import aggregate, totals
+from spendloom.functions.sql import total
+from spendloom.operators.cluster_usage import PROJECT_DAY
+from spendloom.operators.distribution import DISTRIBUTED_TOTAL, POOL_AMOUNTS
 from spendloom.plans import cost_model, tables
+from spendloom.plans.cluster_days import store_cluster_days
 from spendloom.plans.cost_model import GPU_TABLES, CostModel
+from spendloom.plans.shared import in_parallel
 from spendloom.queries import TODAY, scratch_run
 from spendloom.sources.inputs import Inputs
 
 _DISTRIBUTION = ["source_id", "usage_date", "rate_type", "namespace", "distributed_cost"]
 
+# The sources for which each pool is on.
+_IS_PRICED = "coalesce(size(price_lists), 0) > 0"
+POOL_CONDITIONS = {
+    "platform": _IS_PRICED,
+    "worker": _IS_PRICED,
+    "storage": f"NOT {_IS_PRICED} OR distribution = 'memory'",
+    "network": f"NOT {_IS_PRICED} OR distribution = 'memory'",
+    "gpu": f"{_IS_PRICED} AND distribution = 'memory'",
+}
+
 
 def gpu_cost_distribution(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
     """Idle GPU cost of finished months, moved onto the projects that used the node's GPUs."""
@@ -32,3 +49,28 @@ def unattributed_cost_distribution(spark: SparkSession, data_dir: str) -> DataFr
     inputs, warehouse = scratch_run(spark, data_dir)
     cost_model.distribute_unattributed(inputs, warehouse)
     return warehouse.read(tables.CLUSTER_COSTS).select(*_DISTRIBUTION)
+
+
+def overhead_settings_redistribution(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = TODAY,
+    platform_patterns: Sequence[str] = ("log-agents", "%-gateway-%"),
+    pools: Mapping[str, str] = POOL_CONDITIONS,
+) -> DataFrame:
+    """Each project's daily cost and share of every pool, after stored overhead was distributed by new settings."""
+    inputs, warehouse = scratch_run(spark, data_dir)
+    model = CostModel(inputs, warehouse=warehouse)
+    in_parallel(
+        spark,
+        lambda: store_cluster_days(model.clusters, warehouse),
+        lambda: cost_model.store_cost_facts(model, warehouse, as_of),
+    )
+    cost_model.redistribute(inputs, warehouse, as_of, platform_patterns=platform_patterns, pools=pools)
+    return aggregate(
+        warehouse.read(tables.CLUSTER_COSTS),
+        PROJECT_DAY,
+        **totals("total_cost"),
+        **{name: total(part) for name, part in POOL_AMOUNTS.items()},
+        distributed_total=DISTRIBUTED_TOTAL,
+    )

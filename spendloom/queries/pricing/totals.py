@@ -39,3 +39,8 @@ def cluster_costs_by_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_costs_by_rate(spark: SparkSession, data_dir: str, as_of: date = TODAY) -> DataFrame:
     """Each project's month as an itemized bill: cloud spend, markup, every rate and every share of overhead."""
     return CostModel(Inputs(spark, data_dir)).costs_by_rate(as_of)
+
+
+def cluster_costs_by_rate_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each project's monthly charges under the names that users gave to the rates of their price lists."""
+    return CostModel(Inputs(spark, data_dir)).costs_by_rate_name

@@ -6,12 +6,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.functions.frames import aggregate
+from spendloom.functions.dates import USAGE_MONTH
+from spendloom.functions.frames import aggregate, extend
 from spendloom.functions.sql import settled, total
 from spendloom.operators import cluster_usage, gpus, rates, utilization, virtual_machines
 from spendloom.operators.projects import CLASSIFICATION
 from spendloom.operators.source_terms import with_terms
-from spendloom.plans.cluster_days import ClusterDays
+from spendloom.plans.cluster_days import PODS_AND_LABELS, ClusterDays
 from spendloom.plans.cost_model import CostModel
 from spendloom.queries import TODAY
 from spendloom.sources.inputs import Inputs
@@ -57,6 +58,14 @@ def report_virtual_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     return virtual_machines.machine_months(versions, cluster_usage.volume_days(inputs["storage_usage"]))
 
 
+def report_vm_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each virtual machine's tags per month, merged from the labels of its pods and claims."""
+    clusters = ClusterDays(Inputs(spark, data_dir), reuse=(*PODS_AND_LABELS, "labelled_pods"))
+    machines, *labelled = clusters.gather("machines", "labelled_pods", "labelled_mounts")
+    mapped = (clusters.register.with_parent_keys(rows, "label_set", "'Cluster'") for rows in labelled)
+    return virtual_machines.machine_tags(machines, *(extend(rows, usage_month=USAGE_MONTH) for rows in mapped))
+
+
 def report_mig_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each node's GPUs were cut into slices per month: each profile's size, instances and hours."""
     return gpus.profile_months(gpus.gpu_days(Inputs(spark, data_dir)["gpu_usage"]))

@@ -1,17 +1,28 @@
-"""Any set of report requests, answered from the report tables."""
+"""Any set of report requests, answered from the report tables, and the reports that explore cost."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.functions.frames import project, union_all
+from spendloom.functions.dates import USAGE_MONTH
+from spendloom.functions.frames import aggregate, extend, project, sums, totals, union_all
 from spendloom.functions.sql import identifier, literal
+from spendloom.operators import org_units, profiling, utilization
+from spendloom.operators.cloud_lines import CLOUDS, cloud_lines, daily_costs, daily_lines
+from spendloom.operators.reports.presentation import in_dollars
 from spendloom.operators.reports.selection import Match, Period
+from spendloom.plans import tables, tags
+from spendloom.plans.attribution import find_hosted_clusters
+from spendloom.plans.cost_model import CostModel
 from spendloom.plans.daily_run import refresh_report_tables
-from spendloom.plans.reporting import ReportRequest, answer
+from spendloom.plans.reporting import Order, ReportRequest, answer, answer_from
+from spendloom.plans.shared import for_each, in_parallel
 from spendloom.queries import LAST_USAGE_DAY, TODAY, scratch_run
+from spendloom.sources.inputs import Inputs
+from spendloom.sources.scratch import materialize
 
 _THIS_MONTH = Period.month(LAST_USAGE_DAY)
 _QUARTER = Period.last_days(90, LAST_USAGE_DAY)
@@ -50,3 +61,84 @@ def report_request(spark: SparkSession, data_dir: str, requests: Mapping[str, Re
         )
 
     return union_all(in_common_shape(name, request) for name, request in requests.items())
+
+
+def report_cost_explorer(spark: SparkSession, data_dir: str, chosen_day: date = date(2024, 3, 10)) -> DataFrame:
+    """Daily cloud cost per account and service in all its parts, ordered by what each cost on the chosen day."""
+    inputs = Inputs(spark, data_dir)
+    order = [Order("total_cost", on_day=chosen_day), Order("total_cost"), Order("service", descending=False)]
+    days = materialize(daily_lines(cloud_lines(inputs), ["account_id", "service"], **sums("cost", "credit_amount")))
+
+    def explore(cloud: str) -> DataFrame:
+        request = ReportRequest(cloud, "costs", None, group_by=["service", "account_id"], order_by=order, numbered=True)
+        own = days.where(f"provider_type = {literal(cloud)}")
+        rows = extend(own, unblended_cost="cost", account_id="coalesce(account_id, 'No-account')")
+        return project(
+            answer_from(request, rows, inputs["cost_sources"]),
+            f"{literal(cloud)} AS provider_type",
+            "period_start AS usage_date",
+            *("account_id", "service", "rank_no", "raw_cost", "markup_cost", "credit_amount"),
+            infra_total="infrastructure_cost",
+            supplementary_total="supplementary_cost",
+            cost_total="total_cost",
+        )
+
+    return union_all(for_each(spark, explore, CLOUDS))
+
+
+def report_compute_waste(
+    spark: SparkSession, data_dir: str, excluded: Sequence[str] = ("platform", "kube")
+) -> DataFrame:
+    """Each node's monthly CPU and memory use, capacity, cost and waste, for the sources that are not being deleted."""
+    inputs = Inputs(spark, data_dir)
+    model, sources = CostModel(inputs), inputs["cost_sources"]
+    costs, days = in_parallel(spark, lambda: model.costs, lambda: model.clusters.gather("scheduled_pods", "nodes"))
+    rows = extend(utilization.with_capacity_and_cost(*days, costs), usage_month=USAGE_MONTH)
+    hours = ["usage_hours", "request_hours", "capacity_hours", *utilization.UNUSED]
+
+    def of_resource(resource: str) -> DataFrame:
+        request = ReportRequest(
+            "Cluster",
+            resource,
+            None,
+            "monthly",
+            group_by=["source_id", "node"],
+            exclusions={"namespace": Match(contains=excluded)} if excluded else {},
+            access={"source_id": sources.where("NOT pending_delete")},
+            order_by=[Order("wasted_cost"), Order("efficiency_percent", descending=False)],
+            numbered=True,
+        )
+        return project(
+            answer_from(request, rows, sources),
+            *("source_id", "period_start AS usage_month", "node", f"{literal(resource)} AS resource", "rank_no"),
+            *(*hours, "total_cost AS cost", "efficiency_percent", "wasted_cost"),
+        )
+
+    return union_all(for_each(spark, of_resource, ("cpu", "memory")))
+
+
+def report_org_unit_drilldown(spark: SparkSession, data_dir: str, as_of: date = LAST_USAGE_DAY) -> DataFrame:
+    """Daily AWS cost of each organizational unit in dollars, split into its own accounts and its direct sub-units."""
+    inputs = Inputs(spark, data_dir)
+    placed = org_units.with_org_unit(daily_costs(cloud_lines(inputs, ["AWS"]), "account_id"), inputs["org_units"])
+    tree = org_units.unit_paths(inputs["org_units"], as_of)
+    return aggregate(
+        org_units.by_unit_entries(in_dollars(placed, inputs["cost_sources"]), tree),
+        ["source_id", "org_unit AS org_unit_id", "usage_date", "entity_type", "entity_id", "entity_name"],
+        **totals("raw_cost", "markup_cost", "total_cost"),
+    )
+
+
+def report_scope_pick_lists(
+    spark: SparkSession, data_dir: str, disabled: Sequence[str] = ("Budget Line",)
+) -> DataFrame:
+    """The pick lists of clusters, organizational units and enabled cost categories. New category keys are enabled."""
+    inputs, warehouse = scratch_run(spark, data_dir)
+    hosted, _ = in_parallel(
+        spark,
+        lambda: find_hosted_clusters(inputs),
+        lambda: tags.refresh_category_keys(inputs, warehouse, disable=disabled),
+    )
+    values = warehouse.read(tables.CLOUD_TAG_VALUES, "kind = 'cost_category'")
+    categories = values.join(warehouse.read(tables.CATEGORY_KEYS, "enabled"), "tag_key", "semi")
+    return profiling.scope_lists(inputs["cost_sources"], inputs["pod_usage"], hosted, inputs["org_units"], categories)

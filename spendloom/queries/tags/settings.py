@@ -6,9 +6,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.functions.frames import aggregate, totals
 from spendloom.plans import tables, tag_mapping, tags
 from spendloom.queries import TODAY, scratch_run
+from spendloom.sources.inputs import Inputs
 
 
 def tag_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,12 +18,10 @@ def tag_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_mapping_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily cloud cost and cluster CPU hours by tags, after child keys were renamed in the stored summary."""
-    inputs, warehouse = scratch_run(spark, data_dir)
-    tag_mapping.refresh_tagged_amounts(inputs, warehouse)
-    tag_mapping.apply_tag_mapping(inputs, warehouse)
-    return aggregate(
-        warehouse.read(tables.TAGGED_AMOUNTS), ["provider_type", "source_id", "usage_date", "tags"], **totals("amount")
-    )
+    unmapped, warehouse = scratch_run(spark, data_dir, map_tags=False)
+    tag_mapping.refresh_tagged_amounts(unmapped, warehouse)
+    tag_mapping.apply_tag_mapping(Inputs(spark, data_dir), warehouse)
+    return warehouse.read(tables.TAGGED_AMOUNTS).select("provider_type", "source_id", "usage_date", "tags", "amount")
 
 
 def tag_change_resummarize(

@@ -1,9 +1,10 @@
 """Aggregates that stay current while lines arrive late and out of order.
 
 Bills are corrected weeks afterwards and every line must count, so no watermark could ever release the state
-of a streaming aggregate. The state is therefore a table instead: each micro-batch stores its own partial
-aggregates under its id, and the slices that it touches are combined again from all their partials. A replayed
-batch overwrites its own partials, so nothing is counted twice, and executors hold nothing between batches.
+of a streaming aggregate. The state is therefore a table instead, with two slots for each slice, such as a day.
+A micro-batch folds its partial aggregates into those of the newest earlier batch and writes them to the other slot.
+A replayed batch finds the same earlier state, so nothing is counted twice. The state does not grow with the number
+of batches, and executors hold nothing between them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.functions.dates import USAGE_MONTH, utc_day
-from spendloom.functions.frames import aggregate, extend, maxima, project, sums, texts, totals
+from spendloom.functions.frames import aggregate, extend, join_null_safe, maxima, project, sums, texts, totals
 from spendloom.operators.cloud_lines import conform, invoice_placement
 from spendloom.operators.cluster_usage import POD_HOUR_SUMS
 from spendloom.plans import tables
@@ -31,23 +32,34 @@ Step = Callable[[DataFrame], DataFrame]
 class RunningTotal:
     """An aggregate of the input table `lines`, kept in `result` and restated slice by slice.
 
-    `select` picks the columns on the stream itself, where that still prunes the scan. `reduce` aggregates one
-    batch, and `combine` merges the partial aggregates of all batches.
+    `select` picks the columns on the stream itself, where that still prunes the scan. `reduce` turns one batch into
+    partial aggregates, which merge by adding up `summed` and taking the maximum of `greatest`. `combine` makes the
+    result from them.
     """
 
     lines: str
     result: Table
-    slice_keys: tuple[str, ...]
     select: Step
     reduce: Step
     combine: Step
+    summed: tuple[str, ...]
+    greatest: tuple[str, ...] = ()
 
     def apply_batch(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-        partials = tables.STREAM_PARTIALS[self.result]
+        partials, slice_keys = tables.STREAM_PARTIALS[self.result], self.result.partition_by
         reduced = materialize(self.reduce(batch), "partials")
-        warehouse.overwrite(partials, extend(reduced, batch_id=f"{batch_id}L"))
-        touched = aggregate(reduced, self.slice_keys)
-        warehouse.replace(self.result, self.combine(warehouse.read(partials, touched)), touched)
+        state = extend(reduced, slot="0")
+        if warehouse.exists(partials):
+            earlier = warehouse.read(partials, aggregate(reduced, slice_keys)).where(f"batch_id < {batch_id}")
+            newest = aggregate(earlier, slice_keys, batch_id="max(batch_id)", slot="1 - max_by(slot, batch_id)")
+            carried = join_null_safe(earlier, newest.drop("slot"), [*slice_keys, "batch_id"], "semi")
+            measures = {**sums("line_count", *self.summed), **maxima(*self.greatest)}
+            keys = [name for name in reduced.columns if name not in measures]
+            folded = aggregate(reduced.union(carried.select(reduced.columns)), keys, **measures)
+            placed = join_null_safe(folded, newest.drop("batch_id"), slice_keys, "left")
+            state = materialize(placed.fillna({"slot": 0}), "partials")
+        warehouse.overwrite(partials, extend(state, batch_id=f"{batch_id}L"))
+        warehouse.overwrite(self.result, self.combine(state))
 
     def start(self, inputs: Inputs, warehouse: Warehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Follow the input table and keep the result table current."""
@@ -81,7 +93,13 @@ def _combine_aws(partials: DataFrame) -> DataFrame:
 
 
 AWS_DAILY_LINES = RunningTotal(
-    "aws_line_items", tables.LIVE_AWS_LINES, _SOURCE_DAY, _select_aws, _reduce_aws, _combine_aws
+    "aws_line_items",
+    tables.LIVE_AWS_LINES,
+    _select_aws,
+    _reduce_aws,
+    _combine_aws,
+    summed=tuple(_AWS_AMOUNTS),
+    greatest=("unblended_rate",),
 )
 
 _POD_KEYS = [*_SOURCE_DAY, "namespace", "node"]
@@ -115,7 +133,13 @@ def _combine_pods(partials: DataFrame) -> DataFrame:
 
 
 PROJECT_DAILY_USAGE = RunningTotal(
-    "pod_usage", tables.LIVE_PROJECT_USAGE, _SOURCE_DAY, _select_pods, _reduce_pods, _combine_pods
+    "pod_usage",
+    tables.LIVE_PROJECT_USAGE,
+    _select_pods,
+    _reduce_pods,
+    _combine_pods,
+    summed=tuple(_POD_HOURS),
+    greatest=("last_interval",),
 )
 
 _INVOICE = ("source_id", "invoice_month")
@@ -141,7 +165,12 @@ def _combine_invoices(partials: DataFrame) -> DataFrame:
 
 
 INVOICE_CROSSOVER = RunningTotal(
-    "gcp_line_items", tables.LIVE_INVOICE_CROSSOVER, _INVOICE, _select_invoices, _reduce_invoices, _combine_invoices
+    "gcp_line_items",
+    tables.LIVE_INVOICE_CROSSOVER,
+    _select_invoices,
+    _reduce_invoices,
+    _combine_invoices,
+    summed=("cost", "credit_amount"),
 )
 
 

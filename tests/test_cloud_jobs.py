@@ -7,7 +7,7 @@ import pytest
 from spendloom import Scope
 from spendloom.operators.org_units import unit_paths
 from spendloom.operators.rollups import AWS_ROLLUPS
-from spendloom.plans import cloud_summaries, tables
+from spendloom.plans import cloud_summaries, markup, tables
 from tests.comparing import assert_rows, data_files
 from tests.rows import AWS, at, aws_line, azure_line, day, gcp_line, org_row, source
 
@@ -70,8 +70,8 @@ def test_markup_never_compounds_and_stays_within_its_days(inputs_of, warehouse):
 
     cloud_summaries.refresh_account_costs(marked_up(10.0), warehouse)
     cloud_summaries.refresh_summary(marked_up(10.0), warehouse, "AWS")
-    cloud_summaries.apply_markup(marked_up(10.0), warehouse)
-    cloud_summaries.apply_markup(marked_up(-5.0), warehouse, Scope([AWS], start=day("02-02")))
+    markup.apply_markup(marked_up(10.0), warehouse)
+    markup.apply_markup(marked_up(-5.0), warehouse, Scope([AWS], start=day("02-02")))
     for table in (tables.ACCOUNT_COSTS, tables.CLOUD_SUMMARIES["AWS"]):
         assert_rows(
             warehouse.read(table).selectExpr("day(usage_date)", "amortized_cost", "markup_cost"),

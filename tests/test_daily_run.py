@@ -1,21 +1,120 @@
-"""The daily run as a whole, on tables full of awkward rows."""
+"""Whole runs: in pieces, after new lines and after changed settings, they leave what a fresh build leaves."""
 
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
-from spendloom import Inputs, Warehouse
-from spendloom.plans import tables
+from spendloom import Inputs, Scope, Warehouse
+from spendloom.functions.frames import aggregate
+from spendloom.operators.reports.selection import Match
+from spendloom.plans import cost_model, tables
+from spendloom.plans.cluster_processing import process_cluster_sources
 from spendloom.plans.daily_run import run_daily
+from spendloom.plans.landing import land_cluster_reports, landed_inputs
+from spendloom.plans.markup import apply_markup
 from spendloom.plans.reconciliation import reconcile_cloud_costs, reconcile_cluster_usage
+from spendloom.plans.reporting import ReportRequest, answer
 from spendloom.plans.shared import for_each, in_parallel
-from spendloom.sources.warehouse import Table
-from tests.comparing import assert_rows, rows_of
-from tests.rows import day
+from spendloom.plans.tag_mapping import apply_tag_mapping, resummarize_after_tag_change
+from spendloom.plans.updates import run_update
+from spendloom.queries.pricing import cluster_source_processing_run, daily_update_run
+from spendloom.queries.reference_sql import reference_sql
+from spendloom.sources.schemas import LINE_TABLES, TABLES
+from tests.comparing import assert_rows, assert_same_warehouse, make_unreadable, rows_of, run_sql
+from tests.rows import (
+    AWS,
+    CLUSTER,
+    OTHER_CLUSTER,
+    at,
+    aws_line,
+    azure_line,
+    csv_text,
+    day,
+    gpu_hour,
+    gpu_node,
+    machine_hour,
+    pod_hour,
+    pod_report,
+    price_list,
+    rate,
+    source,
+    tag_key,
+    volume_hour,
+    write_tables,
+)
+from tests.stopping import stopped_before_writing
 
 pytestmark = pytest.mark.slow
 
 TODAY = day("03-15")
+LAST_OF_FEBRUARY = day("02-29")
+LONE_CLUSTER = 12
+
+
+def estate(markup: float = 10.0, cpu_rate: float = 1.0, **more: list[dict]) -> dict[str, list[dict]]:
+    """A cluster on AWS with a machine and a GPU, two clusters on no known cloud, and an Azure source."""
+    rates = [
+        rate("cpu_core_usage_per_hour", cpu_rate),
+        rate("cpu_core_usage_per_hour", 2.0, tag_key="env", tag_value="prod"),
+        rate("gpu_cost_per_month", 4872.0, tag_key="nvidia", tag_value="A100"),
+    ]
+    days, labels = ("01-31", "02-01"), {"env": "prod", "vm_kubevirt_io_name": "vm"}
+    pods = [
+        {"pod_labels": labels},
+        {"namespace": "kube-dns"},
+        {"namespace": "logs"},
+        {"source_id": OTHER_CLUSTER, "resource_id": "i-bbb", "pod_labels": {"env": "prod"}},
+        {"source_id": LONE_CLUSTER, "resource_id": "metal"},
+    ]
+    charges = [{"lineitem_resourceid": "i-aaa"}, {"resourcetags": {"env": "prod"}}]
+    rows = {
+        "aws_line_items": [aws_line(on, 8.0, **charge) for on in days for charge in charges],
+        "azure_line_items": [azure_line(on) for on in days],
+        "pod_usage": [pod_hour(on, **pod) for on in days for pod in pods],
+        "storage_usage": [volume_hour("disk", labels={"env": "test", "tier": "gold"})],
+        "vm_usage": [machine_hour(on, vm_persistentvolumeclaim_name="disk") for on in days],
+        "gpu_usage": [gpu_hour("shop", "3g.20gb", on) for on in days],
+        "cluster_labels": [gpu_node(on) for on in days],
+        "cost_sources": [
+            source(AWS, "AWS", markup_percent=markup),
+            source(CLUSTER, "Cluster", price_lists=[price_list(*rates)]),
+        ],
+    }
+    keys = [tag_key(kind, "env", parent_key="stage") for kind in ("AWS", "Cluster")] + [tag_key("Cluster", "tier")]
+    return {name: own + more.get(name, []) for name, own in rows.items()} | {"tag_keys": more.get("tag_keys", keys)}
+
+
+@pytest.fixture(scope="module")
+def first_build(spark, tmp_path_factory) -> Path:
+    root = tmp_path_factory.mktemp("built")
+    inputs = Inputs(spark, write_tables(tmp_path_factory.mktemp("inputs"), **estate()))
+    run_update(inputs, Warehouse(spark, str(root)), LAST_OF_FEBRUARY)
+    return root
+
+
+@pytest.fixture
+def built(warehouse, first_build) -> Warehouse:
+    shutil.copytree(first_build, warehouse.root)
+    return warehouse
+
+
+def files_of(warehouse: Warehouse, *folders: str) -> set[Path]:
+    return {path for path in Path(warehouse.root).rglob("part-*") if all(folder in str(path) for folder in folders)}
+
+
+def assert_leads_to_a_fresh_build(inputs: Inputs, warehouse: Warehouse, job, as_of=LAST_OF_FEBRUARY) -> None:
+    fresh = Warehouse.scratch(inputs.spark)
+    in_parallel(inputs.spark, job, lambda: run_update(inputs, fresh, as_of))
+    assert_same_warehouse(warehouse, fresh)
+
+
+def without_readable_lines(inputs: Inputs) -> Inputs:
+    make_unreadable(path for table in LINE_TABLES for path in Path(inputs.folder, f"{table}.parquet").iterdir())
+    return inputs
 
 
 def test_overlapping_ranges_of_days_leave_the_same_tables_as_one_run(spark, awkward_dir, warehouse):
@@ -26,14 +125,150 @@ def test_overlapping_ranges_of_days_leave_the_same_tables_as_one_run(spark, awkw
         run_daily(inputs, warehouse, TODAY, end=day("02-29"))
 
     in_parallel(spark, in_pieces, lambda: run_daily(inputs, at_once, TODAY))
-
-    def compare(table: Table) -> None:
-        # Whether a row is marked as not renamed, or not marked at all, depends on its neighbours.
-        expected = at_once.read(table).drop("is_renamed")
-        assert_rows(warehouse.read(table).select(*expected.columns), rows_of(expected))
-
-    written = [table for table in tables.ALL if at_once.exists(table)]
-    assert len(written) > 20
-    for_each(spark, compare, written)
+    assert_same_warehouse(warehouse, at_once)
     assert reconcile_cloud_costs(inputs, warehouse).isEmpty()
     assert reconcile_cluster_usage(inputs, warehouse).isEmpty()
+
+
+def test_a_stopped_update_reaches_earlier_days_through_a_new_host_and_a_new_role(inputs_of, built):
+    # In March, AWS bills the second cluster's machine for the first time, and the lone cluster's node is a master.
+    inputs = inputs_of(
+        **estate(
+            aws_line_items=[aws_line("03-02", lineitem_resourceid="i-bbb")],
+            pod_usage=[pod_hour("03-03", source_id=LONE_CLUSTER, resource_id="metal", node_role="master")],
+        )
+    )
+    azure = files_of(built, "source_id=2/")
+    with stopped_before_writing(tables.CLUSTER_COSTS):
+        run_update(inputs, built, TODAY)
+
+    assert_leads_to_a_fresh_build(inputs, built, lambda: run_update(inputs, built, TODAY), TODAY)
+    assert azure and files_of(built, "source_id=2/") == azure
+    everything = files_of(built)
+    run_update(inputs, built, TODAY)
+    assert files_of(built) == everything
+
+
+def test_a_late_line_rewrites_only_its_month_of_its_source_and_hosted_cluster(inputs_of, built):
+    before = files_of(built)
+    inputs = inputs_of(**estate(aws_line_items=[aws_line("02-01", 4.0, lineitem_resourceid="i-aaa")]))
+    run_update(inputs, built, LAST_OF_FEBRUARY)
+    folders = {folder for path in files_of(built) ^ before for folder in path.parts}
+    assert {name.split("=")[1] for name in folders if "source_id=" in name} == {str(AWS), str(CLUSTER)}
+    assert "usage_month=2024-01-01" not in folders
+    attributed = aggregate(built.read(tables.ALL_CLOUDS_ON_CLUSTER), ["month(usage_date)"], cost="sum(cost)")
+    assert_rows(attributed, [(1, 16.0), (2, 20.0)])
+
+
+def test_a_run_for_one_day_closes_the_gpu_cost_of_the_whole_last_month(inputs_of, built):
+    run_daily(inputs_of(**estate()), built, day("03-02"), day("03-01"), day("03-01"))
+    moved = built.read(tables.CLUSTER_COSTS, "rate_type = 'gpu_distributed' AND usage_date = '2024-02-01'")
+    assert_rows(moved.select("namespace", "distributed_cost"), [("shop", 4.0), ("GPU unallocated", -4.0)])
+
+
+def test_a_new_rate_is_applied_without_reading_any_line(inputs_of, built):
+    settings = without_readable_lines(inputs_of(**estate(cpu_rate=3.0)))
+    assert_leads_to_a_fresh_build(
+        inputs_of(**estate(cpu_rate=3.0)),
+        built,
+        lambda: cost_model.apply_cost_model(settings, built, LAST_OF_FEBRUARY, Scope([CLUSTER])),
+    )
+
+
+def test_a_new_markup_and_mapping_reach_every_table_without_reading_any_line(inputs_of, built):
+    keys = [tag_key("AWS", "env"), tag_key("Cluster", "env", parent_key="tier"), tag_key("Cluster", "tier")]
+    settings = without_readable_lines(inputs_of(**estate(markup=50.0, tag_keys=keys)))
+
+    def apply() -> None:
+        apply_markup(settings, built, Scope([AWS]))
+        apply_tag_mapping(settings, built)
+
+    assert_leads_to_a_fresh_build(inputs_of(**estate(markup=50.0, tag_keys=keys)), built, apply)
+
+
+def test_a_disabled_key_no_longer_ties_cloud_cost_to_a_project(inputs_of, built):
+    keys = [tag_key("AWS", "env", False, changed_at=at("02-20")), tag_key("Cluster", "env")]
+    resummarize_after_tag_change(inputs_of(**estate(tag_keys=keys)), built, LAST_OF_FEBRUARY, at("02-01"))
+    costs = aggregate(built.read(tables.CLUSTER_COSTS), ["month(usage_date)"], cost="sum(raw_cost)")
+    assert_rows(costs, [(1, 17.6), (2, 8.8)])
+
+
+def test_new_overhead_settings_move_only_distribution_rows_and_hold_for_later_runs(inputs_of, built):
+    def moved():
+        rows = built.read(tables.CLUSTER_COSTS, "row_kind = 'distributed' AND usage_date = '2024-01-31'")
+        return rows.select("rate_type", "namespace", "distributed_cost")
+
+    costs = rows_of(built.read(tables.CLUSTER_COSTS, "row_kind = 'cost'"))
+    settings = without_readable_lines(inputs_of(**estate(cpu_rate=99.0)))
+    switched_off = {"worker": "false", "gpu": "false"}
+    cost_model.redistribute(settings, built, TODAY, platform_patterns=["lo%"], pools=switched_off)
+
+    # Each project has one core: a quarter of the node's 8.8 in the cloud, and 1 at the hourly rate.
+    expected = [("platform_distributed", *row) for row in (("kube-dns", -3.2), ("logs", -3.2), ("shop", 6.4))]
+    assert_rows(moved(), expected)
+    assert_rows(built.read(tables.CLUSTER_COSTS, "row_kind = 'cost'"), costs)
+    cost_model.apply_cost_model(inputs_of(**estate()), built, TODAY)
+    assert_rows(moved(), expected)
+
+
+def test_machines_are_reported_and_filtered_by_the_tags_of_their_pods_and_claims(inputs_of, built):
+    def tags(**filters: Match) -> list[tuple]:
+        by_tags = {f"tag:{key}": match for key, match in filters.items()}
+        request = ReportRequest("Cluster", "virtual_machines", None, "monthly", ["vm_name", "tags"], by_tags)
+        return rows_of(answer(request, built, inputs_of()["cost_sources"]).select("tags"))
+
+    merged = (("stage", ("prod",)), ("tier", ("gold",)), ("vm_kubevirt_io_name", ("vm",)))
+    assert tags(tier=Match(contains=["GO"])) == [(merged,)]
+    assert tags(stage=Match(exactly=["test"])) == []
+
+
+def test_cluster_reports_are_complete_only_after_their_costs(inputs_of, warehouse):
+    def labels(*texts: str) -> dict:
+        records = (["2024-02-01 00:00:00 +0000 UTC", "node-a", text] for text in texts)
+        return pod_report(1) | {"content": csv_text(["interval_start", "node", "node_labels"], *records)}
+
+    priced = [source(CLUSTER, "Cluster", price_lists=[price_list(rate("cpu_core_usage_per_hour", 1.0))])]
+    settings = {"cost_sources": priced, "tag_keys": [tag_key("Cluster", "a"), tag_key("Cluster", "c")]}
+    first = [pod_report(2), labels("a:b|c:d", "a:bc")]
+    process_cluster_sources(inputs_of(report_files=first, **settings), warehouse, TODAY)
+
+    fuller = inputs_of(report_files=[*first, pod_report(5, manifest_id=2)], **settings)
+    with stopped_before_writing(tables.CLUSTER_COSTS):
+        process_cluster_sources(fuller, warehouse, TODAY, Scope([CLUSTER]))
+    manifests = warehouse.read(tables.REPORT_MANIFESTS).select("manifest_id", "state")
+    assert_rows(manifests, [(1, "complete"), (2, "landed")])
+    process_cluster_sources(fuller, warehouse, TODAY)
+
+    assert_rows(warehouse.read(tables.REPORT_MANIFESTS).select("state"), [("complete",)] * 2)
+    assert_rows(warehouse.read(tables.CLUSTER_USAGE, "row_kind = 'pod'").select("labels"), [("a=b|c=d",)])
+    # The report states no capacity, so the node is overdrawn by all that the project uses.
+    shop = warehouse.read(tables.CLUSTER_COSTS, "namespace = 'shop'")
+    assert_rows(shop.selectExpr("sum(total_cost)", "sum(distributed_cost)"), [(5.0, -5.0)])
+    everything = files_of(warehouse)
+    process_cluster_sources(fuller, warehouse, TODAY)
+    assert files_of(warehouse) == everything
+
+
+def stored_as_folder(inputs: Inputs, folder: Path) -> str:
+    def store(table: str) -> None:
+        pq.write_table(inputs[table].toArrow(), folder / f"{table}.parquet")
+
+    for_each(inputs.spark, store, TABLES)
+    return str(folder)
+
+
+def test_the_update_query_agrees_with_sql_before_and_after_the_new_lines(spark, sample_dir, tmp_path):
+    early = stored_as_folder(Inputs(spark, sample_dir).where("landed_at < '2024-03-01 00:00:00Z'"), tmp_path)
+    in_february = reference_sql("layer_costs").replace("usage_date < '2024-03-01'", "usage_date < '2024-02-01'")
+    before = {row[:4]: row[4] for row in run_sql(in_february, early)[1]}
+    expected = [(*row, before.get(row[:4])) for row in run_sql(reference_sql("layer_costs"), sample_dir)[1]]
+    assert_rows(daily_update_run(spark, sample_dir), expected)
+
+
+def test_the_cluster_run_agrees_with_sql_over_the_landed_lines(spark, sample_dir, warehouse, tmp_path):
+    land_cluster_reports(Inputs(spark, sample_dir), warehouse)
+    landed = stored_as_folder(landed_inputs(Inputs(spark, sample_dir).without_lines(), warehouse), tmp_path)
+    columns, expected = run_sql(reference_sql("project_day_totals"), landed)
+    result = cluster_source_processing_run(spark, sample_dir)
+    assert expected and result.columns == columns
+    assert_rows(result, expected)

@@ -10,6 +10,7 @@ import random
 import pytest
 
 from spendloom import Scope
+from spendloom.operators.report_records import parse_records
 from spendloom.plans import tables
 from spendloom.plans.cloud_processing import process_cloud_sources
 from spendloom.plans.cluster_days import ClusterDays
@@ -19,8 +20,8 @@ from spendloom.plans.shared import for_each
 from spendloom.queries import ingestion
 from spendloom.sources.report_folder import read_report_folder
 from tests import plain_ingestion
-from tests.comparing import assert_rows, data_files
-from tests.rows import AWS, CLUSTER, at, aws_bill, csv_text, day, pod_report, report_file, source
+from tests.comparing import assert_rows, data_files, make_unreadable, rows_of
+from tests.rows import AWS, CLUSTER, at, aws_bill, csv_text, day, pod_report, report_file, source, tag_key
 from tests.stopping import stopped_before_writing
 
 pytestmark = pytest.mark.slow
@@ -132,7 +133,7 @@ def test_large_files_are_cut_between_records_however_the_scan_is_split(spark, tm
     def parts(split_bytes: int) -> dict[int, tuple]:
         session = spark.newSession()
         session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
-        rows = read_report_folder(session, str(tmp_path), large_bytes=1, records_per_part=8).collect()
+        rows = read_report_folder(session, str(tmp_path), records_per_part=8).collect()
         return {row.file_id: (row.file_name, records_of(row.content)) for row in rows}
 
     in_small_splits = parts(500)
@@ -140,3 +141,56 @@ def test_large_files_are_cut_between_records_however_the_scan_is_split(spark, tm
     expected = [("bare.csv", [header]), *((name, part) for name in ("plain.csv", "packed.csv.gz") for part in eights)]
     assert sorted(in_small_splits.values()) == sorted(expected)
     assert parts(2**27) == in_small_splits
+
+
+@pytest.mark.parametrize("records_per_part", [1, 7, 5000])
+def test_stray_quotes_and_quoted_line_breaks_give_the_same_records_at_any_part_size(spark, tmp_path, records_per_part):
+    dice = random.Random(3)
+    # Made-up damaged CSV: quotes in the middle of a field, and random runs of CSV's special characters.
+    stray = "number,text\n" + "".join(f'{n},3.5" disk\n' if n % 9 == 0 else f'{n},"two\nlines"\n' for n in range(100))
+    contents = [stray, *("a,b\n" + "".join(dice.choices(['"', '"', ",", "x", "\n", "\r\n"], k=400)) for _ in range(8))]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+
+    def body(name: str, content: str) -> list[tuple]:
+        return [(name, *record) for record in csv.reader(io.StringIO(content, newline="")) if record][1:]
+
+    def ended(content: str) -> str:
+        return content.removesuffix("\n")
+
+    parts = read_report_folder(spark, str(tmp_path), records_per_part).collect()
+    expected = [record for number, content in enumerate(contents) for record in body(f"{number}.csv", ended(content))]
+    assert sorted(record for part in parts for record in body(part.file_name, part.content)) == sorted(expected)
+    assert sum(part.file_name == "0.csv" for part in parts) == -(-100 // records_per_part)
+
+
+def test_one_large_content_is_parsed_by_several_tasks(spark, inputs_of):
+    files = inputs_of(report_files=[aws_bill(*(("02-01", cost) for cost in range(500)))])["report_files"]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        parsed = rows_of(parse_records(files, "AWS", 10).selectExpr("lineitem_unblendedcost", "spark_partition_id()"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(cost for cost, _ in parsed) == list(range(500))
+    assert len({task for _, task in parsed}) > 1
+
+
+def test_a_range_of_landed_days_opens_only_the_months_that_hold_them(inputs_of, warehouse):
+    bills = [
+        aws_bill(("01-05", 1), billing_month=day("01-01")),
+        aws_bill(("02-05", 2)),
+        aws_bill(("02-05", 4), ("03-01", 8), billing_month=day("03-01")),
+    ]
+    inputs = inputs_of(report_files=bills)
+    land_bills(inputs, warehouse, providers=["AWS"])
+    make_unreadable(data_files(warehouse, HOURLY, "2024-01-01"))
+    lines = landed_inputs(inputs, warehouse).within(Scope(start=day("02-05"), end=day("02-05")))["aws_line_items"]
+    assert_rows(lines.select("lineitem_unblendedcost"), [(2.0,), (4.0,)])
+
+
+def test_a_new_bill_is_summarized_under_parent_keys(inputs_of, warehouse):
+    header, record = aws_bill(("02-01", 1))["content"].splitlines()
+    tagged = f"{header},resourceTags/user:env,resourceTags/user:stage\n{record},prod,\n{record},,prod\n"
+    keys = [tag_key("AWS", "env", parent_key="stage"), tag_key("AWS", "stage")]
+    process_cloud_sources(inputs_of(report_files=[report_file(tagged)], tag_keys=keys), warehouse)
+    assert_rows(warehouse.read(tables.CLOUD_SUMMARIES["AWS"]).select("tags", "unblended_cost"), [("stage=prod", 2.0)])

@@ -14,7 +14,7 @@ from spendloom.plans.reconciliation import reconcile_cloud_costs, reconcile_clus
 from spendloom.plans.report_types import REPORT_TYPES
 from spendloom.plans.reporting import ReportRequest, answer, answer_forecast, choose_table
 from spendloom.plans.shared import for_each
-from spendloom.plans.tags import list_tags
+from spendloom.plans.tags import list_tags, refresh_category_keys
 from spendloom.queries.reports import report_request
 from tests.comparing import assert_rows, rows_of
 from tests.rows import AWS, CLUSTER, aws_line, day, gcp_line, org_row, pod_hour, source, tag_key, write_tables
@@ -98,7 +98,7 @@ def test_the_total_of_a_page_covers_all_pages(report):
 
 def test_groups_can_be_ordered_by_their_change(report):
     by_change = {"resolution": "monthly", "group_by": ["service"], "delta": "total_cost", "order_by": "delta"}
-    assert report("service delta_percent", descending=False, **by_change)[-1] == ("AmazonEC2", 100)
+    assert report("service delta_percent", descending=False, **by_change)[0] == ("AmazonEC2", 100)
     assert report("service delta_percent", limit=1, **by_change) == [("AmazonEC2", 100), ("Others", None)]
 
 
@@ -163,6 +163,45 @@ def test_use_against_the_capacity_of_each_node(report):
     assert report(columns, "Cluster", "cpu_capacity", group_by=["node"]) == [("node-a", 4, 2, 2, 1)]
 
 
+def test_capacity_and_cost_count_once_however_the_rows_are_grouped(report):
+    columns = "usage_hours request_hours capacity_hours total_cost efficiency_percent wasted_cost capacity_unused"
+    by_project = {"group_by": ["namespace"], "order_by": "wasted_cost", "limit": 1, "with_total": True}
+    assert report(f"namespace {columns}", "Cluster", "cpu", **by_project) == [
+        ("shop", 1, 2, 4, 2, 50, 1, 2),
+        ("Other", 1, 0, 4, 1, 0, 0, 3),
+        (None, 2, 2, 4, 3, 100, 0, 2),
+    ]
+    assert report(columns, "Cluster", "cpu", filters={"tag:app": Match(["web"])}) == [(1, 2, 4, 2, 50, 1, 2)]
+    assert report("namespace", "Cluster", "cpu", **by_project, offset=1) == [("kube-dns",), (None,)]
+
+
+def test_plain_usage_is_still_read_from_a_rollup(filled):
+    request = ReportRequest("Cluster", "cpu", MARCH, show=["usage_hours"], group_by=["node"])
+    assert choose_table(request, filled)[1] == "rollup_name = 'pod_by_node'"
+
+
+def test_each_pool_is_a_measure(report):
+    pools = "platform_distributed worker_distributed storage_distributed"
+    shop = {"filters": {"namespace": Match(exactly=["shop"])}}
+    assert report(pools, "Cluster", "distributed_costs", **shop) == [(1, 1, 0)]
+
+
+def test_a_unit_is_split_into_its_accounts_and_sub_units(report):
+    fields = ["org_unit", "entity_type", "entity_name"]
+    rows = report(f"{' '.join(fields)} total_cost", group_by=fields)
+    assert rows == [("labs", "account", "008", 4), ("root", "organizational_unit", "Labs", 4)]
+    assert report("entity_name", group_by=fields, filters={"org_unit": Match(exactly=["root"])}) == [("Labs",)]
+    assert report("entity_name", group_by=fields, access={"account_id": ["007"]}) == []
+
+
+def test_a_disabled_category_key_gives_no_rows_and_stays_disabled(spark, folder, filled, report):
+    refresh_category_keys(Inputs(spark, folder), filled, disable=["team"])
+    refresh_category_keys(Inputs(spark, folder), filled)
+    assert report("total_cost", group_by=["category:team"]) == []
+    refresh_category_keys(Inputs(spark, folder), filled, enable=["team"])
+    assert len(report("total_cost", group_by=["category:team"])) == 3
+
+
 def test_a_request_can_be_forecast(spark, folder, filled):
     request = ReportRequest("GCP", "costs", MARCH, group_by=["tag:app"])
     predicted = answer_forecast(request, filled, Inputs(spark, folder)["cost_sources"], day("03-15"))
@@ -222,6 +261,7 @@ def test_named_requests_build_the_tables_they_need(spark, folder):
 
 def test_the_command_line_writes_a_report(spark, folder, filled, tmp_path):
     options = f"--end 2024-03-14 --group-by service --filter service=ec2 service=s3 --output {tmp_path}/report"
+    options += " --order-by total_cost@2024-03-01/asc service"
     main(["report", "AWS", "costs", "--data", folder, "--warehouse", filled.root, *options.split()], spark)
     assert_rows(
         spark.read.parquet(f"{tmp_path}/report").select("service", "total_cost"), [("AmazonEC2", 8), ("AmazonS3", 2)]

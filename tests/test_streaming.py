@@ -11,7 +11,7 @@ from spendloom.streaming.micro_batches import Pace
 from spendloom.streaming.running_totals import AWS_DAILY_LINES, INVOICE_CROSSOVER, PROJECT_DAILY_USAGE
 from tests.awkward_tables import awkward_tables
 from tests.comparing import assert_rows, data_files, run_sql
-from tests.rows import add_file, pod_report
+from tests.rows import add_file, aws_line, pod_report
 from tests.stopping import stopped_before_writing
 
 pytestmark = pytest.mark.slow
@@ -57,3 +57,18 @@ def test_a_stored_report_is_replaced_only_by_one_with_more_hours(inputs_of, ware
     assert_rows(warehouse.read(tables.REPORT_FILES).select("content"), [(as_full["content"],), (fuller["content"],)])
     statuses = warehouse.read(tables.REPORT_FILE_STATUS).select("manifest_id", "status")
     assert_rows(statuses, [(1, "superseded"), (2, "loaded"), (2, "loaded")])
+
+
+def test_many_batches_keep_two_folders_of_state_per_day_and_leave_other_days_unwritten(inputs_of, warehouse):
+    inputs = inputs_of(aws_line_items=[aws_line("02-01"), aws_line("02-02")])
+    AWS_DAILY_LINES.start(inputs, warehouse).awaitTermination()
+    untouched = data_files(warehouse, tables.LIVE_AWS_LINES, "usage_date=2024-02-01")
+    for _ in range(6):
+        add_file(inputs.folder, "aws_line_items", [aws_line("02-02")])
+    with stopped_before_writing(tables.LIVE_AWS_LINES):
+        AWS_DAILY_LINES.start(inputs, warehouse, Pace(files_per_batch=1)).awaitTermination()
+    AWS_DAILY_LINES.start(inputs, warehouse, Pace(files_per_batch=1)).awaitTermination()
+
+    assert_rows(warehouse.read(tables.LIVE_AWS_LINES).selectExpr("day(usage_date)", "line_count"), [(1, 1), (2, 7)])
+    assert data_files(warehouse, tables.LIVE_AWS_LINES, "usage_date=2024-02-01") == untouched
+    assert len({path.parent for path in data_files(warehouse, tables.STREAM_PARTIALS[tables.LIVE_AWS_LINES])}) == 3

@@ -10,7 +10,7 @@ from spendloom.operators.cloud_lines import cloud_lines
 from spendloom.operators.tag_catalog import value_lists
 from spendloom.operators.tag_register import TagRegister
 from spendloom.plans import cloud_summaries, tables, tag_mapping, tags
-from tests.comparing import assert_rows, data_files, rows_of
+from tests.comparing import assert_rows, data_files, make_unreadable, rows_of
 from tests.rows import at, aws_line, azure_line, day, gcp_line, tag_key
 
 pytestmark = pytest.mark.slow
@@ -93,3 +93,44 @@ def test_a_changed_key_restates_only_the_current_month_of_its_sources(inputs_of,
     for table, cost in ((tables.CLOUD_SUMMARIES["Azure"], "cost"), (tables.TAGGED_AMOUNTS, "amount")):
         stored = warehouse.read(table).selectExpr("source_id", "month(usage_date)", "tags", cost)
         assert_rows(stored, [(1, 2, "", 1.0), (1, 3, "stage=prod", 2.0), (2, 3, "", 1.0)])
+
+
+def test_a_mapping_can_be_extended_and_withdrawn_and_merges_the_rows_that_become_equal(inputs_of, warehouse):
+    lines = [
+        aws_line(cost=1.0, resourcetags={"env": "prod", "team": "x"}, lineitem_resourceid="i-b"),
+        aws_line(cost=2.0, resourcetags={"environment": "prod", "team": "x"}, lineitem_resourceid="i-a"),
+    ]
+
+    def summary_under(**parents: str):
+        keys = [tag_key("AWS", key, parent_key=parents.get(key)) for key in ("env", "environment", "team")]
+        if not warehouse.exists(tables.CLOUD_SUMMARIES["AWS"]):
+            cloud_summaries.refresh_summary(inputs_of(aws_line_items=lines, tag_keys=keys), warehouse, "AWS")
+        tag_mapping.apply_tag_mapping(inputs_of(tag_keys=keys), warehouse)
+        return warehouse.read(tables.CLOUD_SUMMARIES["AWS"]).select("tags", "unblended_cost", "resource_ids")
+
+    assert_rows(summary_under(env="environment"), [("environment=prod|team=x", 3.0, ["i-a", "i-b"])])
+    assert_rows(summary_under(env="environment", team="owner"), [("environment=prod|owner=x", 3.0, ["i-a", "i-b"])])
+    assert_rows(summary_under(), [("env=prod|team=x", 1.0, ["i-b"]), ("environment=prod|team=x", 2.0, ["i-a"])])
+
+
+def test_a_disabled_key_leaves_the_category_and_instance_tables_too(inputs_of, warehouse):
+    instance = {"lineitem_resourceid": "i-1", "product_productfamily": "Compute Instance"}
+    lines = [aws_line("03-01", resourcetags={"env": "prod"}, **instance)]
+    before = inputs_of(aws_line_items=lines, tag_keys=[tag_key("AWS", "env")])
+    cloud_summaries.refresh_aws_categories(before, warehouse)
+    cloud_summaries.refresh_instances(before, warehouse)
+    after = inputs_of(aws_line_items=lines, tag_keys=[tag_key("AWS", "env", False, changed_at=at("03-02"))])
+    tag_mapping.resummarize_after_tag_change(after, warehouse, day("03-15"), at("03-01"))
+    for table in (tables.AWS_CATEGORIES, tables.AWS_INSTANCES):
+        assert_rows(warehouse.read(table).select("tags"), [("",)])
+
+
+def test_old_months_of_a_catalog_stay_unread_while_the_keys_stay_the_same(inputs_of, warehouse):
+    def refresh(on: str) -> None:
+        lines = [aws_line(on, resourcetags={"app": "shop"})]
+        tags.refresh_cloud_tag_values(inputs_of(aws_line_items=lines, tag_keys=[tag_key("AWS", "app")]), warehouse)
+
+    refresh("01-31")
+    make_unreadable(data_files(warehouse, tables.CLOUD_TAG_VALUES))
+    refresh("02-01")
+    assert warehouse.read(tables.CLOUD_TAG_VALUES, "usage_month = '2024-02-01'").count() == 1
