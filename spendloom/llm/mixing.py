@@ -3,12 +3,13 @@
 A source that should give 1.4 times its size gives each document once, and once more with probability 0.4. Independent
 draws would miss the target by chance. The flight phase instead moves the probabilities at random along directions that
 change neither the expected words nor the expected documents, until all but two are 0 or 1. Flights run side by side in
-small groups, then among what those groups leave undecided. The landing rounds the last two documents of each source.
+small groups, then among what those groups leave undecided. Only large documents can make up for a large one, so the
+few largest of a source sit the flights out. The landing rounds them together with the last two.
 """
 
 from __future__ import annotations
 
-from itertools import product
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.frames import aggregate, extend, join_null_safe, project, union_all
+from spendloom.functions.sql import array_of
 from spendloom.llm.documents import KEY, attach, keyed, per_text
 from spendloom.llm.staging import store, store_outcome
 from spendloom.operators.numbering import with_row_numbers
@@ -25,6 +27,8 @@ UNITS_PER_FLIGHT = 2048
 _UNIT = (*KEY, "source")
 _UNITS = "doc_id long, text_hash long, source string, size long, repeats long, flight long, chance double"
 _DECIDED_WITHIN = 1e-9
+_MOST_HELD_BACK = 14
+_LANDING_TOLERANCE = 0.001
 
 
 def _null_direction(words: list[int], documents: list[int]) -> list[int]:
@@ -53,33 +57,53 @@ def fly(chances: list[float], words: list[int], documents: list[int], draws: lis
     return chances
 
 
-def land(chances: list[float], words: list[int], documents: list[int]) -> list[float]:
-    """Round the undecided units in the way that best keeps the words, and then the documents."""
-    undecided = [unit for unit, chance in enumerate(chances) if 0 < chance < 1]
-
-    def misses(outcome: tuple[float, ...]) -> list[float]:
-        changes = [(unit, taken - chances[unit]) for unit, taken in zip(undecided, outcome)]
-        return [abs(sum(change * amounts[unit] for unit, change in changes)) for amounts in (words, documents)]
-
-    best = dict(zip(undecided, min(product((0.0, 1.0), repeat=len(undecided)), key=misses)))
-    return [best.get(unit, chance) for unit, chance in enumerate(chances)]
+def land(chances: list[float], words: list[int], documents: list[int], draw: float = 0.0) -> list[float]:
+    """Round the few undecided units, by trying every way.
 
-
-def _flights(units: DataFrame, seed: int, level: int, lands: bool) -> DataFrame:
+    Among the ways that keep the documents within two units, those that best keep the words are drawn by likelihood.
+    """
+    undecided = [unit for unit, chance in enumerate(chances) if 0 < chance < 1]
+    misses, likelihoods = np.zeros((1, 2)), np.ones(1)
+    for unit in undecided:
+        chance, amounts = chances[unit], np.array([words[unit], documents[unit]])
+        misses = np.vstack([misses - chance * amounts, misses + (1 - chance) * amounts])
+        likelihoods = np.concatenate([likelihoods * (1 - chance), likelihoods * chance])
+
+    word_misses, document_misses = np.abs(misses).T
+    word_misses[document_misses > (2 - _DECIDED_WITHIN) * max(documents)] = np.inf
+    near_enough = max(word_misses.min(), _LANDING_TOLERANCE * sum(words[unit] for unit in undecided))
+    cumulative = np.cumsum(np.where(word_misses <= near_enough, likelihoods, 0))
+    way = int(np.searchsorted(cumulative, draw * cumulative[-1], side="right"))
+    rounded = {unit: float(way >> place & 1) for place, unit in enumerate(undecided)}
+    return [rounded.get(unit, chance) for unit, chance in enumerate(chances)]
+
+
+def _flights(units: DataFrame, seed: int, level: int, held_back: int, lands: bool) -> DataFrame:
     def run(group: pa.Table) -> pa.Table:
-        # Large documents go first, so that mostly small ones are left for the landing.
         group = group.sort_by([("size", "descending"), ("order", "ascending")])
-        documents = group["repeats"].to_numpy()
-        totals = (group["size"].to_numpy() * documents).tolist(), documents.tolist()
+        repeats, chances = group["repeats"].to_numpy(), group["chance"].to_pylist()
+        words, documents = (group["size"].to_numpy() * repeats).tolist(), repeats.tolist()
         draws = np.random.default_rng(abs(group["order"][0].as_py())).random(len(group)).tolist()
-        chances = fly(group["chance"].to_pylist(), *totals, draws)
-        chances = land(chances, *totals) if lands else chances
+        chances[held_back:] = fly(*(values[held_back:] for values in (chances, words, documents, draws)))
+        chances = land(chances, words, documents, draws[0]) if lands else chances
         return group.drop_columns(["order", "chance"]).append_column("chance", pa.array(chances, pa.float64()))
 
     shuffled = extend(units, order=f"xxhash64({seed}L, {level}, {', '.join(_UNIT)})")
     return store(shuffled.groupBy("source", "flight").applyInArrow(run, _UNITS), "flights")
 
 
+def _drawn(units: DataFrame, flights: int, per_flight: int, seed: int) -> DataFrame:
+    """The units whose chance ends at 1. Flights merge level by level until each source has a single one."""
+    held_back = min(_MOST_HELD_BACK, per_flight // 4)
+    merged, drawn = per_flight // (held_back + 2), []
+    while True:
+        flown = _flights(units.where("chance > 0 AND chance < 1"), seed, len(drawn), held_back, lands=flights == 1)
+        drawn.append(flown.where("chance = 1"))
+        if flights == 1:
+            return union_all(drawn)
+        units, flights = extend(flown, flight=f"flight DIV {merged}"), math.ceil(flights / merged)
+
+
 def _targets(sources: DataFrame, share: float, most_copies: float) -> DataFrame:
     """Add each source's `target`. What a source cannot give is shared among the others by weight."""
     ceiling = f"{float(most_copies)!r}D * source_size"
@@ -101,14 +125,15 @@ def _plan(
     docs: DataFrame, weights: DataFrame, share: float, most_copies: float, seed: int, per_flight: int
 ) -> DataFrame:
     """One row for each distinct document of each source, with its `repeats` in the input and its `copies`."""
-    if share < 0 or most_copies <= 0 or per_flight < 4:
-        raise ValueError("share may not be negative, most_copies must be positive, and a flight takes 4 units or more")
+    if share < 0 or most_copies <= 0 or per_flight < 8:
+        raise ValueError("share may not be negative, most_copies must be positive, and a flight takes 8 units or more")
     source = F.col("source").cast("string")
 
     def steps() -> DataFrame:
         size = per_text(lambda text: len(text.split()), "long")("text").alias("size")
         units = store(aggregate(keyed(docs, source, size), [*_UNIT, "size"], repeats="count(*)"), "sizes")
-        sizes = aggregate(units, ["source"], source_size="sum(size * repeats)", flights=f"ceil(count(*) / {per_flight})")
+        measures = {"source_size": "sum(size * repeats)", "flights": f"ceil(count(*) / {per_flight})"}
+        sizes = aggregate(units, ["source"], **measures)
         usable = weights.select(source, F.col("weight").cast("double")).where("weight > 0 AND weight < double('inf')")
         weighed = join_null_safe(sizes, aggregate(usable, ["source"], weight="sum(weight)"), ["source"], "left")
         sources = _targets(store(weighed.fillna({"weight": 0.0}), "sources"), share, most_copies)
@@ -117,14 +142,9 @@ def _plan(
         rated = extend(join_null_safe(units, sources, ["source"]), rate=rate)
         flight = f"pmod(xxhash64({', '.join(KEY)}, {seed}L), flights)"
         undecided = project(rated, *_UNIT, "size", "repeats", flight=flight, chance="rate - floor(rate)")
-        flights, merged, drawn = sources.selectExpr("coalesce(max(flights), 1)").first()[0], per_flight // 2, []
-        while True:
-            flown = _flights(undecided.where("chance > 0 AND chance < 1"), seed, len(drawn), lands=flights == 1)
-            drawn.append(project(flown.where("chance = 1"), *_UNIT, extra="1"))
-            if flights == 1:
-                break
-            undecided, flights = extend(flown, flight=f"flight DIV {merged}"), -(-flights // merged)
-        decided = join_null_safe(rated, union_all(drawn), _UNIT, "left")
+        most_flights = sources.selectExpr("coalesce(max(flights), 1)").first()[0]
+        drawn = project(_drawn(undecided, most_flights, per_flight, seed), *_UNIT, extra="1")
+        decided = join_null_safe(rated, drawn, _UNIT, "left")
         copies = "floor(rate) + coalesce(extra, 0)"
         return project(decided, *_UNIT, "size", "source_size", "target", "repeats", copies=copies)
 
@@ -135,7 +155,7 @@ def cycling_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> Da
     """A `weight` for each `source`: the cycle, repeated over the sources in code point order with null last."""
     sources = docs.select(F.col("source").cast("string")).distinct()
     numbered = with_row_numbers(sources, [], ["source IS NULL", "source"], "place")
-    return numbered.select("source", F.lit(list(cycle))[((F.col("place") - 1) % len(cycle)).cast("int")].alias("weight"))
+    return project(numbered, "source", weight=f"{array_of(cycle)}[int((place - 1) % {len(cycle)})]")
 
 
 def plan_mix(
