@@ -167,8 +167,8 @@ def _spans(docs: DataFrame, settings: Bootstrap) -> DataFrame:
     found = _discoveries(graph, seeds.select("instance", "confidence"), settings)
     spans = seeds.unionByName(mentions.where("NOT is_seed").join(found, "instance"))
     ordered = aggregate(spans, KEY, spans="sort_array(collect_list(struct(start, kind_no, end, confidence)))")
-    named = f"struct({_KINDS}[span.kind_no] AS kind, span.start AS start, span.end AS end, span.confidence AS confidence)"
-    return extend(ordered, spans=f"transform(spans, span -> {named})")
+    others = ", ".join(f"span.{name} AS {name}" for name in ("start", "end", "confidence"))
+    return extend(ordered, spans=f"transform(spans, span -> struct({_KINDS}[span.kind_no] AS kind, {others}))")
 
 
 def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> DataFrame:

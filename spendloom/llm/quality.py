@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 import zstandard
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from spendloom.llm.documents import per_text
+from spendloom.functions.frames import aggregate
+from spendloom.llm.documents import KEY, keyed, per_text
 
 
 class Band(NamedTuple):
@@ -86,6 +88,12 @@ def _repeated_words(words: list[bytes], window: int) -> int:
     return covered
 
 
+def _ratio_meter(level: int) -> Callable[[bytes], float]:
+    """Measures compressed size, without the fixed bytes of a frame, over original size."""
+    compress = zstandard.ZstdCompressor(level, write_content_size=False).compress
+    return lambda text: (len(compress(text)) - _FRAME_BYTES) / len(text) if text else 1.0
+
+
 def _judge(rules: QualityRules, text: bytes) -> tuple:
     words, lines = text.split(), [line for line in text.split(b"\n") if line.strip()]
     repeated = _repeated_words(words, rules.window)
@@ -97,11 +105,7 @@ def _judge(rules: QualityRules, text: bytes) -> tuple:
         repeated,
     )
 
-    compress, size = zstandard.ZstdCompressor(rules.level, write_content_size=False).compress, rules.chunk_bytes
-
-    def ratio_of(part: bytes) -> float:
-        return (len(compress(part)) - _FRAME_BYTES) / len(part) if part else 1.0
-
+    ratio_of, size = _ratio_meter(rules.level), rules.chunk_bytes
     # The last chunk ends with the text and overlaps the one before, so that all chunks have the same length.
     starts = [*range(0, len(text) - size, size), len(text) - size] if len(text) >= size else []
     ratio, chunks = ratio_of(text), [ratio_of(text[start : start + size]) for start in starts]
@@ -121,6 +125,35 @@ def _judge(rules: QualityRules, text: bytes) -> tuple:
     return *counts, any(base.values()), reason is None, reason, ratio, len(chunks), low, high
 
 
+def fitted_rules(
+    docs: DataFrame,
+    good: DataFrame,
+    rules: QualityRules = QualityRules(),
+    quantile: float = 0.02,
+    margin: float = 0.06,
+    least_texts: int = 50,
+) -> QualityRules:
+    """The rules with their lower limits raised to suit the documents whose `doc_id` is in `good`.
+
+    For each doubling of the length, the limit goes a `margin` below a low `quantile` of those documents' ratios. Copies
+    count once. A length with fewer than `least_texts` keeps its limit, and so does every length without any.
+    """
+    ratio = per_text(lambda text: round(_ratio_meter(rules.level)(text), 3), "double")("text").alias("ratio")
+    octave = F.floor(F.log2(F.greatest(F.octet_length("text"), F.lit(1)))).alias("octave")
+    measured = keyed(docs).select(*KEY, octave, ratio).join(good.select("doc_id"), "doc_id").drop("doc_id").distinct()
+    octaves = aggregate(measured, ["octave"], texts="count(*)", low=f"percentile(ratio, {quantile})")
+    limits = {row.octave: row.low * (1 - margin) for row in octaves.where(f"texts >= {least_texts}").collect()}
+    if not limits:
+        return rules
+
+    def band(octave: int) -> Band:
+        length = round(2 ** (octave + 0.5))
+        _, lowest, highest = rules.band(length)
+        return Band(length, max(lowest, limits.get(octave, 0)), highest)
+
+    return replace(rules, bands=tuple(map(band, range(32))))
+
+
 def _judgement(rules: QualityRules) -> Column:
     return per_text(partial(_judge, rules), _MEASURES)("text")
 

@@ -13,10 +13,11 @@ from spendloom.llm.line_dedup import dedup_lines
 from spendloom.llm.mixing import cycling_weights, plan_mix
 from spendloom.llm.neighbours import build_vector_index, nearest_neighbours
 from spendloom.llm.personal_data import SEED_KINDS, find_personal_data
-from spendloom.llm.quality import judge_quality
+from spendloom.llm.quality import QualityRules, fitted_rules, judge_quality
 from spendloom.llm.secret_scan import GENERIC_RULES, find_secrets
 from spendloom.llm.simhash import near_duplicate_groups
 from spendloom.llm.url_filter import judge_urls
+from spendloom.sources import files
 
 ALLOWED_URLS = ("org/", "com/fr/")
 BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
@@ -70,9 +71,18 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(decoded, "doc_id", "n_tokens", "ids_sha256", decoded_sha256="sha2(decoded, 256)")
 
 
+def quality_rules_for(docs: DataFrame, data_dir: str) -> QualityRules:
+    """The general rules, fitted to the documents of good quality if the folder has a table of `labels`."""
+    spark = docs.sparkSession
+    if not files.exists(spark, f"{data_dir}/labels.parquet"):
+        return QualityRules()
+    return fitted_rules(docs, _table(spark, data_dir, "labels").where("quality = 1"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word statistics and compression ratios, and whether it is good enough to keep."""
-    return judge_quality(_table(spark, data_dir, "documents"))
+    docs = _table(spark, data_dir, "documents")
+    return judge_quality(docs, quality_rules_for(docs, data_dir))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

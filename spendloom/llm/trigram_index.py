@@ -137,7 +137,7 @@ def _holds(term: Query | int) -> Column:
 
 
 def search(index: DataFrame, queries: Mapping[int, Query]) -> DataFrame:
-    """Intersect and unite the postings. Returns each `doc_id` that meets a query, with the numbers of those `queries`."""
+    """Intersect and unite the postings. Gives each `doc_id` that meets any, with the numbers of its `queries`."""
     asked = sorted(set().union(*map(trigrams_in, queries.values())))
     postings = index.where(F.col("trigram").isin(asked)).selectExpr("trigram", "explode(doc_ids) AS doc_id")
     met = F.array_compact(F.array(*(F.when(_holds(query), number) for number, query in queries.items())))

@@ -58,7 +58,8 @@ def test_deep_and_long_pages_are_read_whole():
 
 
 TAGS = "p div a li td h1 article header form script br table".split()
-FRAGMENTS = [*(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")), "x, y", " ", "<", "&#", "<![x", "<!--", "<p/>"]
+SCRAPS = ["x, y", " ", "<", "&#", "<![x", "<!--", "<p/>"]
+FRAGMENTS = [*(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")), *SCRAPS]
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)

@@ -39,7 +39,8 @@ def test_recall_and_exact_scores_over_many_blocks(spark, spread_of_clusters):
     rows = list(enumerate((centres[rng.integers(5, size=1500)] + rng.standard_normal((1500, 48))).tolist()))
     found = searched(spark, rows, 5, numbers_per_block=64 * 200)
     assert len(found) == 3000 and recall(found, brute_force(rows, 5)) >= 0.99
-    assert [row[3] for row in found] == pytest.approx([math.dist(rows[q][1], rows[v][1]) for q, _, v, _ in found], 1e-12)
+    exact = [math.dist(rows[query_id][1], rows[vec_id][1]) for query_id, _, vec_id, _ in found]
+    assert [row[3] for row in found] == pytest.approx(exact, 1e-12)
 
 
 def test_ties_among_many_copies_go_to_the_smallest_ids(spark):

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from spendloom.llm import queries
-from spendloom.llm.quality import Band, QualityRules, judge_quality, keep_good_documents
+from spendloom.llm.quality import Band, QualityRules, fitted_rules, judge_quality, keep_good_documents
 from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, sample_rows, words
 
 
@@ -64,6 +64,20 @@ def test_limits_follow_the_length():
     assert (rules.band(0), rules.band(10**9)) == rules.bands
 
 
+def test_fitted_limits_reject_padded_text_and_keep_held_out_prose(spark):
+    clean = [(n, prose(n, 500 + n)) for n in range(400)]
+    padded = [(1000 + n, prose(n, 400).replace(" ", " ||| ")) for n in range(50)]
+    docs = frame(spark, [*clean, *padded, *ODD_DOCUMENTS[:3]])
+    assert keep_good_documents(docs).count() == 450
+    kept = keep_good_documents(docs, fitted_rules(docs, docs.where("doc_id < 400 AND doc_id % 2 = 0 OR doc_id > 9000")))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(400))
+
+
+def test_few_texts_or_many_copies_fit_nothing(spark):
+    docs = frame(spark, [(n, prose(n % 5, 500)) for n in range(200)])
+    assert fitted_rules(docs, docs) == fitted_rules(docs.limit(0), docs) == QualityRules()
+
+
 def test_filtering_keeps_rows_and_columns_as_they_are(spark):
     docs = frame(spark, ODD_DOCUMENTS)
     kept = keep_good_documents(docs)
