@@ -23,6 +23,11 @@ def _table(name: str, *partition_by: str, shuffle: Shuffle = Shuffle.BY_SIZE) ->
     return ALL[-1]
 
 
+def _day_table(name: str, *sources: str) -> Table:
+    """Daily sums with a folder for each source and day. More lines make more such folders, not larger ones."""
+    return _table(name, *sources, "usage_month", "usage_date", shuffle=Shuffle.BY_PARTITION)
+
+
 def _bill_table(name: str, provider: str) -> Table:
     """A GCP bill can hold lines of several invoices, and its lines are kept by their own."""
     return _table(name, "source_id", *(["invoice_month"] if provider == "GCP" else []), "billing_month")
@@ -58,13 +63,11 @@ CLOUD_SUMMARIES = {
 AWS_CATEGORIES = _table("summaries/aws_daily_by_category", "source_id", "usage_month")
 AWS_INSTANCES = _table("summaries/aws_instances", "source_id", "usage_month")
 ACCOUNT_COSTS = _table("summaries/account_costs", "source_id", "usage_month")
-SERVICE_COSTS = _table(
-    "summaries/service_costs", "provider_type", "source_id", "usage_month", "usage_date", shuffle=Shuffle.BY_PARTITION
-)
+SERVICE_COSTS = _day_table("summaries/service_costs", "provider_type", "source_id")
 TAGGED_AMOUNTS = _table("summaries/tagged_amounts", "source_id", "usage_month")
 
 # The cluster fact table is stored in two parts, so that pricing never rewrites usage.
-CLUSTER_USAGE = _table("cluster_facts/usage", "source_id", "usage_month", "usage_date")
+CLUSTER_USAGE = _day_table("cluster_facts/usage", "source_id")
 CLUSTER_COSTS = _table("cluster_facts/costs", "source_id", "usage_month")
 CLUSTER_LABEL_COSTS = _table("summaries/cluster_costs_by_labels", "source_id", "usage_month")
 VIRTUAL_MACHINES = _table("summaries/virtual_machines", "source_id", "usage_month")
@@ -82,9 +85,7 @@ POOL_SWITCHES = _table("settings/pool_switches", "rate_type")
 PLATFORM_PATTERNS = _table("settings/platform_patterns", "cost_group")
 
 CLOUD_ON_CLUSTER = {
-    cloud: _table(
-        f"summaries/{cloud.lower()}_on_cluster", "cloud_source_id", "cluster_source_id", "usage_month", "usage_date"
-    )
+    cloud: _day_table(f"summaries/{cloud.lower()}_on_cluster", "cloud_source_id", "cluster_source_id")
     for cloud in CLOUDS
 }
 _CLOUD_MONTH = ("provider_type", "usage_month", "cloud_source_id")
