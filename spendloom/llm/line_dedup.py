@@ -253,7 +253,9 @@ class _Cells:
 def _search(rows: DataFrame, entry_count: int, threshold: Fraction, best_only: bool) -> DataFrame:
     def search_shard(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = np.concatenate([binary_parts(batch["entries"])[0] for batch in parcels]).view(_ENTRY)
-        yield from _candidates(entries, threshold, best_only)
+        # A task that is run again must break ties in the same way, in whatever order its parcels arrive.
+        in_order = entries.take(np.lexsort([entries["sketch"][name] for name in _LINE]))
+        yield from _candidates(in_order, threshold, best_only)
 
     dealt = rows.mapInArrow(partial(_parcels, entry_count // _ENTRIES_PER_SHARD + 1), "shard long, entries binary")
     pairs = dealt.groupBy("shard").applyInArrow(search_shard, _PAIRS)
