@@ -47,7 +47,7 @@ _FURNITURE_NAMES = frozenset(
 )
 _LAYOUT_NAMES = frozenset("nav menu header masthead footer foot sidebar side aside widget toolbar search".split())
 _ARTICLE_NAMES = frozenset("article content entry main post story text".split())
-_MODIFIER_NAMES = frozenset("has with no".split())
+_MODIFIER_NAMES = frozenset("has with no category tag".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -87,7 +87,7 @@ class _Block(NamedTuple):
     element: _Element
 
 
-def _classify(tag: str, attributes: dict[str, str | None], in_article: bool) -> tuple[bool, bool]:
+def _classify(tag: str, attributes: dict[str, str | None], in_article: bool, take_hints: bool) -> tuple[bool, bool]:
     """Whether an element is to be dropped, and whether it calls itself the article."""
     dropped, is_article = tag in _UNSEEN or tag in _FURNITURE, tag in _ARTICLES
     if tag == "header" and in_article:
@@ -107,14 +107,15 @@ def _classify(tag: str, attributes: dict[str, str | None], in_article: bool) ->
             is_layout = True
         elif words & _ARTICLE_NAMES:
             is_article = True
-    return dropped or is_layout and not is_article, is_article
+    return dropped or take_hints and is_layout and not is_article, is_article
 
 
 class _Page(HTMLParser):
     """The tree of a page and its blocks of text. Nothing recurses, so nesting of any depth is safe."""
 
-    def __init__(self, html: str) -> None:
+    def __init__(self, html: str, take_hints: bool) -> None:
         super().__init__()
+        self._take_hints = take_hints
         self.root = _Element("body", None, 0)
         self.elements, self.blocks = [self.root], []
         self._open, self._open_tags = [self.root], Counter()
@@ -175,7 +176,7 @@ class _Page(HTMLParser):
         elif tag == "a":
             self.handle_endtag("a")
         parent = self._open[-1]
-        dropped, is_article = _classify(tag, dict(attrs), parent.in_article)
+        dropped, is_article = _classify(tag, dict(attrs), parent.in_article, self._take_hints)
         element = _Element(tag, self._holder(), len(self.blocks), is_article=is_article)
         element.dropped, element.in_article = parent.dropped or dropped, parent.in_article or tag == "article"
         if tag in _BLOCKS and not element.dropped:
@@ -233,10 +234,12 @@ def _continues(sibling: _Element, best: _Element) -> bool:
 
 def main_text(html: str) -> str:
     """The blocks of one page's article, joined by line feeds."""
-    page = _Page(html)
-    best = _best_container(page)
+    best = _best_container(page := _Page(html, take_hints=True))
     if best is None:
-        return ""
+        # A wrapper named after the page's layout may have taken the article with it.
+        best = _best_container(page := _Page(html, take_hints=False))
+        if best is None or best.tag not in _ARTICLES:
+            return ""
     kept = [False] * len(page.blocks)
     for element in page.elements:
         if element is best or element.holder is best.holder and _continues(element, best):

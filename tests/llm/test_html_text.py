@@ -32,6 +32,7 @@ LAYOUTS = {
     "hidden": f"<div hidden>{NOISE}</div><div style='display: none'>{NOISE}</div><!-- <p>{NOISE} -->{STORY}",
     "scripts": f"<title>{NOISE}</title><script>a = '<p>{NOISE}</p>'</script><style>p {{}}</style>{STORY}",
     "one form": f"<body class='sidebar'><form><div class='has-sidebar'>{STORY}</div><button>Go</button></form>",
+    "wrapped": f"<div class='sidebar-left'><div>{NOISE}</div><article class='tag-social'>{STORY}</article></div>",
     "notice": f"<div class='cookie-notice'><p>{NOISE}<p>{NOISE}<p>{NOISE}</div><div role=main>{STORY}</div>",
 }
 
@@ -52,6 +53,10 @@ def test_short_sections_stay_with_a_long_one():
     assert main_text(page) == "\n".join(["Flood", *[ONE, TWO] * 9, "Later."])
 
 
+def test_a_page_with_an_empty_article_has_no_text():
+    assert main_text(f"<div class=sidebar>{NOISE}</div><article><h1> </h1></article><div class=ad>{NOISE}</div>") == ""
+
+
 def test_deep_and_long_pages_are_read_whole():
     assert main_text("<div><b>" * 20_000 + STORY) == f"{ONE}\n{TWO}"
     assert main_text(f"<article>{STORY * 10_000}</article>") == "\n".join([ONE, TWO] * 10_000)
