@@ -49,14 +49,15 @@ def report_request(spark: SparkSession, data_dir: str, requests: Mapping[str, Re
     refresh_report_tables(inputs, warehouse, TODAY, requests.values())
 
     def in_common_shape(name: str, request: ReportRequest) -> DataFrame:
+        labels = ", ".join(f"string({identifier(field)})" for field in request.group_by)
         return project(
             answer(request, warehouse, inputs["cost_sources"]),
             request=literal(name),
             period_start="period_start",
-            group=f"concat_ws(' / ', array({', '.join(map(identifier, request.group_by))}))",
+            group=f"concat_ws(' / ', array({labels}))",
             rank_no="rank_no" if request.limit else "int(NULL)",
             measure=literal(request.measures[0]),
-            value=request.measures[0],
+            value=f"double({request.measures[0]})",
             **{column: column if request.delta else "double(NULL)" for column in ("delta_value", "delta_percent")},
         )
 

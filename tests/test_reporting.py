@@ -259,6 +259,20 @@ def test_named_requests_build_the_tables_they_need(spark, folder):
     )
 
 
+def test_named_requests_also_build_the_tables_that_their_measures_and_fields_join(spark, folder):
+    page = {"group_by": ["namespace"], "limit": 1, "offset": 0}
+    requests = {
+        "waste": ReportRequest("Cluster", "cpu", MARCH, show=["wasted_cost"], **page),
+        "pool": ReportRequest("Cluster", "distributed_costs", MARCH, show=["worker_distributed"], **page),
+        "units": ReportRequest("AWS", "costs", MARCH, group_by=["org_unit", "entity_id"]),
+        "machines": ReportRequest("Cluster", "virtual_machines", MARCH, "monthly", group_by=["vm_name", "tags"]),
+    }
+    assert_rows(
+        report_request(spark, folder, requests).select("request", "group", "value"),
+        [("waste", "shop", 1), ("pool", "shop", 1), ("units", "labs / 008", 4), ("units", "root / labs", 4)],
+    )
+
+
 def test_the_command_line_writes_a_report(spark, folder, filled, tmp_path):
     options = f"--end 2024-03-14 --group-by service --filter service=ec2 service=s3 --output {tmp_path}/report"
     options += " --order-by total_cost@2024-03-01/asc service"
