@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from spendloom.functions.frames import aggregate, extend, extend_once, maxima, sorted_set, sums, totals
 from spendloom.functions.labels import label_text, parse_labels
 from spendloom.functions.sql import greatest_at_latest, text, total, whole_number
-from spendloom.operators.cloud_lines import IS_EC2_INSTANCE, invoice_placement, tagged_daily_lines
+from spendloom.operators.cloud_lines import IS_EC2_INSTANCE, daily_lines, invoice_placement, tagged_daily_lines
 from spendloom.operators.org_units import with_org_unit
 from spendloom.operators.source_terms import with_markup
 from spendloom.operators.tag_register import TagRegister
@@ -16,6 +16,8 @@ from spendloom.operators.tag_register import TagRegister
 GCP_NAMES = ("project_name", "service", "sku", "unit", "currency")
 
 _DAY = ["source_id", "usage_month", "usage_date"]
+_AWS_KEYS = ["account_id", "service", "product_family", "region", "availability_zone", "instance_type", "unit"]
+_AWS_MEASURES = ["usage_amount", "blended_cost", "savingsplan_cost", "amortized_cost"]
 _TAG_SET = {"tag_set": "any_value(tag_set)"}
 
 
@@ -26,10 +28,9 @@ def aws_summary(
 
     `by_categories` also tells rows apart by their cost categories, in `category_set`.
     """
-    keys = ["account_id", "service", "product_family", "region", "availability_zone", "instance_type", "unit"]
-    measures = ["usage_amount", "blended_cost", "savingsplan_cost", "amortized_cost"]
+    keys = _AWS_KEYS
     details = ["currency", "resource_id", *(["categories_json"] if by_categories else [])]
-    days = tagged_daily_lines(lines, register, keys + details, **sums("cost", *measures))
+    days = tagged_daily_lines(lines, register, keys + details, **sums("cost", *_AWS_MEASURES))
     if by_categories:
         days, keys = extend(days, category_set=parse_labels("categories_json")), [*keys, "category_set"]
     summary = aggregate(
@@ -37,13 +38,19 @@ def aws_summary(
         [*_DAY, *keys, "tags"],
         unblended_cost=total("cost"),
         resource_ids=sorted_set("resource_id"),
-        **totals(*measures),
+        **totals(*_AWS_MEASURES),
         **maxima("currency"),
         **_TAG_SET,
     )
     return with_org_unit(with_markup(summary, cost_sources, markup_cost="unblended_cost"), org_units)
 
 
+def aws_resource_days(lines: DataFrame, cost_sources: DataFrame) -> DataFrame:
+    """What the roll-ups need of `aws_summary`, with a row per resource instead of a list of them, and without tags."""
+    days = daily_lines(lines, [*_AWS_KEYS, "resource_id"], unblended_cost="sum(cost)", **sums(*_AWS_MEASURES))
+    return with_markup(extend(days, resource_ids="array(resource_id)"), cost_sources, markup_cost="unblended_cost")
+
+
 def azure_summary(lines: DataFrame, register: TagRegister, cost_sources: DataFrame) -> DataFrame:
     """Azure cost and usage in single units per day, subscription, service and enabled tags."""
     keys = ["account_id", "account_name", "region", "service", "instance_type"]
@@ -74,7 +81,6 @@ def aws_instance_months(lines: DataFrame, register: TagRegister, cost_sources: D
     """Each EC2 instance's monthly usage and cost, with the name, size and tags of its latest hour."""
     instance = ["source_id", "usage_month", "resource_id"]
     described = ["account_id", "region", "operating_system"]
-    measures = ["usage_amount", "blended_cost", "savingsplan_cost", "amortized_cost"]
     # An instance has few versions in a month, so its tags are parsed once per version rather than per hour.
     versions = aggregate(
         lines.where(IS_EC2_INSTANCE),
@@ -83,7 +89,7 @@ def aws_instance_months(lines: DataFrame, register: TagRegister, cost_sources: D
         last_day="max(usage_date)",
         last_time="max(usage_time)",
         unblended_cost="sum(IF(line_type = 'SavingsPlanCoveredUsage', 0D, cost))",
-        **sums(*measures),
+        **sums(*_AWS_MEASURES),
     )
     named = extend(extend_once(versions, tag_set=parse_labels("tags_json")), name_tag=text("tag_set['Name']"))
     months = aggregate(
@@ -91,7 +97,7 @@ def aws_instance_months(lines: DataFrame, register: TagRegister, cost_sources: D
         instance,
         first_day="min(first_day)",
         **maxima("last_day", *described),
-        **totals("unblended_cost", *measures),
+        **totals("unblended_cost", *_AWS_MEASURES),
         instance_type=greatest_at_latest("stated_instance_type", "last_time"),
         instance_name=greatest_at_latest("name_tag", "last_time"),
         vcpu=greatest_at_latest(whole_number("vcpu"), "last_time"),

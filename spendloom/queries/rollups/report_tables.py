@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.functions.frames import aggregate, totals
 from spendloom.operators.cloud_lines import cloud_lines
+from spendloom.operators.cloud_summaries import aws_resource_days
 from spendloom.operators.rollups import CLOUD_ON_CLUSTER_ROLLUPS, CLUSTER_ROLLUPS
 from spendloom.plans import tables
 from spendloom.plans.attribution import COMMON_COLUMNS, Attribution, store_attributed_rollups
@@ -16,8 +17,9 @@ from spendloom.queries import scratch_run
 
 def _cloud_rollups(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
     inputs, warehouse = scratch_run(spark, data_dir)
-    family = CLOUD_ROLLUPS[provider]
-    store_rollups(warehouse, family, summarize(inputs, provider, cloud_lines(inputs, [provider])))
+    family, lines = CLOUD_ROLLUPS[provider], cloud_lines(inputs, [provider])
+    days = aws_resource_days(lines, inputs["cost_sources"]) if provider == "AWS" else summarize(inputs, provider, lines)
+    store_rollups(warehouse, family, days)
     return warehouse.read(tables.ROLLUPS[family.name])
 
 
