@@ -162,7 +162,7 @@ def _parcels(shard_count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
         entries["roles"] = batch["roles"].to_numpy()[rows[order]]
         numbers, sizes = np.unique(shards, return_counts=True)
         parcels = binary_array(entries.view(np.uint8), sizes * _ENTRY.itemsize)
-        yield pa.record_batch({"shard": numbers, "entries": parcels})
+        yield pa.record_batch({"shard": numbers.astype(np.int32), "entries": parcels})
 
 
 def _filtered_pairs(entries: np.ndarray, threshold: Fraction) -> Iterator[tuple[np.ndarray, ...]]:
@@ -257,8 +257,10 @@ def _search(rows: DataFrame, entry_count: int, threshold: Fraction, best_only: b
         in_order = entries.take(np.lexsort([entries["sketch"][name] for name in _LINE]))
         yield from _candidates(in_order, threshold, best_only)
 
-    dealt = rows.mapInArrow(partial(_parcels, entry_count // _ENTRIES_PER_SHARD + 1), "shard long, entries binary")
-    pairs = dealt.groupBy("shard").applyInArrow(search_shard, _PAIRS)
+    dealt = rows.mapInArrow(partial(_parcels, entry_count // _ENTRIES_PER_SHARD + 1), "shard int, entries binary")
+    # Shards are of one size, so dealing them out in turn loads the tasks more evenly than hashing would.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = dealt.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(search_shard, _PAIRS)
     return store(aggregate(pairs, _PAIR, has_more="max(has_more)"), "line-pairs")
 
 
