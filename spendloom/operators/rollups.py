@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -102,6 +102,9 @@ class RollupFamily:
     def subject(self, name: str) -> Subject:
         return {subject.name: subject for subject in self.subjects}[name]
 
+    def only(self, *subjects: str) -> RollupFamily:
+        return replace(self, subjects=tuple(map(self.subject, subjects)))
+
     def smallest_with(self, subject: str, columns: Iterable[str]) -> Rollup | None:
         """The subject's roll-up with the fewest keys that still has all the columns."""
         needed = set(columns) - set(self.grain)

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from spendloom.functions.frames import aggregate, extend, totals
-from spendloom.functions.sql import literal
+from spendloom.functions.sql import literal, one_of
 from spendloom.operators.cloud_lines import CLOUD_TABLES, CLOUDS, cloud_lines, daily_lines
 from spendloom.operators.cloud_summaries import aws_instance_months, aws_summary, azure_summary, gcp_summary
 from spendloom.operators.org_units import unit_paths
@@ -64,7 +64,8 @@ def refresh_aws_categories(inputs: Inputs, warehouse: Warehouse, scope: Scope =
 
 def store_rollups(warehouse: Warehouse, family: RollupFamily, summary: DataFrame, where: str = "true") -> None:
     """Replace the rows that meet the condition in all roll-ups of a family."""
-    warehouse.replace(tables.ROLLUPS[family.name], roll_up(summary.where(where), family), where)
+    own = one_of("rollup_name", (rollup.name for rollup in family.rollups))
+    warehouse.replace(tables.ROLLUPS[family.name], roll_up(summary.where(where), family), f"({where}) AND {own}")
 
 
 def read_rollup(warehouse: Warehouse, family: RollupFamily, name: str) -> DataFrame:

@@ -383,8 +383,9 @@ def redistribute(
 
 
 def store_cluster_rollups(model: CostModel, warehouse: Warehouse) -> None:
-    """Replace the model's clusters and days in the cluster report tables."""
-    store_rollups(warehouse, CLUSTER_ROLLUPS, union_all([model.costs, model.clusters.facts]), model.scope.covers())
+    """Replace the model's clusters and days in the cluster report tables. Those of usage need not wait for pricing."""
+    store_rollups(warehouse, CLUSTER_ROLLUPS.only("pod", "volume"), model.clusters.facts, model.scope.covers())
+    store_rollups(warehouse, CLUSTER_ROLLUPS.only("cost", "network"), model.costs, model.scope.covers())
 
 
 def store_gpu_devices(model: CostModel, warehouse: Warehouse) -> None:
