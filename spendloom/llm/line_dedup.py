@@ -85,6 +85,8 @@ def _split_lines(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.ListArray]:
 
 
 def _tokens(shard: Shard) -> pa.BinaryArray:
+    if len(shard.words) * shard.shard_count > 2**_SERIAL_BITS:
+        raise OverflowError("the corpus has too many distinct words to give each its own token")
     serial = np.arange(len(shard.words)) * shard.shard_count + shard.number
     tokens = np.minimum(shard.counts, _COUNT_CEILING) << _SERIAL_BITS | serial
     return binary_array(tokens.view(np.uint8), np.full(len(tokens), tokens.itemsize))

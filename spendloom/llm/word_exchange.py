@@ -8,6 +8,10 @@ one task. So occurrences are pre-aggregated in blocks of bounded size:
 2. Each block's distinct words are shuffled by hash to shards. A word travels once per block however common it is.
 3. A shard resolves each of its distinct words once, knowing its count in the whole corpus.
 4. The answers are joined back to their blocks, where the positions put them in order.
+
+Blocks and shards both grow with the corpus, so a parcel from every block to every shard would grow with its square.
+Step 2 is therefore a tree: a sender cuts its words into about `FAN_OUT` parcels at most, and relays pool the parcels of
+one range of hashes and cut them finer. That also keeps the commonest word from reaching one task once per block.
 """
 
 from __future__ import annotations
@@ -26,13 +30,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spendloom.functions.frames import aggregate
+from spendloom.functions.frames import aggregate, extend
 from spendloom.llm.staging import store
 
 WORDS_PER_BLOCK = 8_000_000
 WORDS_PER_SHARD = 250_000
+FAN_OUT = 1024
 _BYTES_PER_PAGE = 2**20
 _SHORT_SLOTS = 255
+_RELAYS_PER_FILE = 8
 
 _PAGE = pa.struct(dict.fromkeys(["keys", "sizes", "short_slots", "long_slots"], pa.binary()))
 _BLOCK = pa.schema(
@@ -40,6 +46,9 @@ _BLOCK = pa.schema(
     | {"word_count": pa.int64(), "pages": pa.list_(_PAGE)}
 )
 _PARCEL = "block binary, shard long, data binary, lengths binary"
+# A relay sends like a block. In place of pages it notes the `places` of the words that each of its senders asked for.
+_SENDER = pa.struct({"block": pa.binary(), "shard": pa.int64(), "places": pa.binary()})
+_RELAY = _BLOCK.set(_BLOCK.get_field_index("pages"), pa.field("senders", pa.list_(_SENDER)))
 
 
 class Page(NamedTuple):
@@ -152,6 +161,16 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             pa.default_memory_pool().release_unused()
 
 
+def _new_sender(words: pa.BinaryArray, counts: np.ndarray, level: int) -> dict:
+    """The columns that blocks and relays share."""
+    own = {"block": uuid.uuid4().bytes, "word_count": len(words), "counts": _pack(counts, level, np.int64)}
+    return own | _pack_values(words, level)
+
+
+def _counts(row: dict) -> np.ndarray:
+    return _unpack(row["counts"], np.int64)
+
+
 def _block(pages: list[Page], words_of_pages: list[pa.Array], level: int) -> pa.RecordBatch:
     """A row of `_BLOCK` from pages that each number their own words. Words are in hash order, to be cut into shards."""
     numbered = pa.chunked_array(words_of_pages).dictionary_encode().combine_chunks()
@@ -165,14 +184,8 @@ def _block(pages: list[Page], words_of_pages: list[pa.Array], level: int) -> pa.
     slot_of = np.empty(len(words), np.int32)
     slot_of[by_hash[_commonest_first(counts[by_hash])]] = np.arange(len(words))
     renumbered = (page._replace(slots=slot_of[own].take(page.slots)) for page, own in zip(pages, numbers))
-    row = {
-        "block": uuid.uuid4().bytes,
-        "word_count": len(words),
-        **_pack_values(words.take(by_hash), level),
-        "counts": _pack(counts[by_hash], level),
-        "pages": [_pack_page(page, level) for page in renumbered],
-    }
-    return pa.RecordBatch.from_pylist([row], _BLOCK)
+    row = _new_sender(words.take(by_hash), counts[by_hash], level)
+    return pa.RecordBatch.from_pylist([row | {"pages": [_pack_page(page, level) for page in renumbered]}], _BLOCK)
 
 
 def _blocks(split: Split, size: int, level: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,37 +209,87 @@ def _blocks(split: Split, size: int, level: int, batches: Iterable[pa.RecordBatc
 
 def _requests(shard_count: int, level: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
-        words, counts = _unpack_values(row), _unpack(row["counts"])
+        words, counts = _unpack_values(row), _counts(row)
         shards = _hashes(words) * shard_count >> 32
         parcels = [
             {"block": row["block"], "shard": int(shards[first])}
             | _pack_values(words[first:last], level)
-            | {"counts": _pack(counts[first:last], level)}
+            | {"counts": _pack(counts[first:last], level, np.int64)}
             for first, last in equal_runs(shards)
         ]
         if parcels:
             yield pa.RecordBatch.from_pylist(parcels)
 
 
-def _answers(resolve: Resolve, shard_count: int, level: int, requests: pa.Table) -> pa.Table:
-    parcels = requests.sort_by("block").to_pylist()
-    shard, asked = parcels[0]["shard"], [_unpack_values(parcel) for parcel in parcels]
+def _pooled(parcels: list[dict]) -> tuple[pa.BinaryArray, np.ndarray, list[np.ndarray]]:
+    """The distinct words of the parcels, their summed counts, and for each parcel the numbers of its words."""
+    asked = [_unpack_values(parcel) for parcel in parcels]
     numbered = pa.concat_arrays(asked).dictionary_encode()
-    counts = np.bincount(numbered.indices, np.concatenate([_unpack(parcel["counts"]) for parcel in parcels]))
-    values = resolve(Shard(shard, shard_count, numbered.dictionary, counts.astype(np.int64))).take(numbered.indices)
-    bounds = pairwise(offsets_of(np.array([len(words) for words in asked])))
+    numbers = numbered.indices.to_numpy()
+    counts = np.bincount(numbers, np.concatenate([_counts(parcel) for parcel in parcels]))
+    return numbered.dictionary, counts.astype(np.int64), np.split(numbers, np.cumsum(list(map(len, asked)))[:-1])
+
+
+def _address(parcel: dict) -> dict:
+    return {"block": parcel["block"], "shard": parcel["shard"]}
+
+
+def _resolve_shard(resolve: Resolve, shard_count: int, level: int, requests: pa.Table) -> pa.Table:
+    parcels = requests.sort_by("block").to_pylist()
+    words, counts, numbers = _pooled(parcels)
+    values = resolve(Shard(parcels[0]["shard"], shard_count, words, counts))
     return pa.Table.from_pylist(
-        [
-            {"block": parcel["block"], "shard": shard} | _pack_values(values[first:last], level)
-            for parcel, (first, last) in zip(parcels, bounds)
-        ]
+        [_address(parcel) | _pack_values(values.take(own), level) for parcel, own in zip(parcels, numbers)]
     )
 
 
+def _relay(level: int, requests: pa.Table) -> pa.Table:
+    parcels = requests.to_pylist()
+    words, counts, numbers = _pooled(parcels)
+    by_hash = np.argsort(_hashes(words))
+    places = np.argsort(by_hash)
+    senders = [_address(parcel) | {"places": _pack(places[own], level)} for parcel, own in zip(parcels, numbers)]
+    row = _new_sender(words.take(by_hash), counts[by_hash], level)
+    return pa.Table.from_pylist([row | {"senders": senders}], _RELAY)
+
+
+def _received(row: dict) -> pa.BinaryArray:
+    """The values of a sender's words, in hash order."""
+    return pa.concat_arrays([pa.array([], pa.binary()), *map(_unpack_values, row["answers"] or [])])
+
+
+def _hand_back(level: int, relays: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in _rows(relays):
+        values = _received(row)
+        yield pa.RecordBatch.from_pylist(
+            [_address(to) | _pack_values(values.take(_unpack(to["places"])), level) for to in row["senders"]]
+        )
+
+
+def _answers(senders: DataFrame, resolve: Resolve, per_shard: int, level: int, most_ranges: int) -> DataFrame:
+    """The `answers` for each stored block or relay, whose words this step may cut into `most_ranges` of hashes."""
+    travelling = senders.selectExpr("coalesce(sum(word_count), 0)").first()[0]
+    shard_count = max(1, math.ceil(travelling / per_shard))
+    ranges = min(shard_count, most_ranges)
+    words = senders.select("block", "data", "lengths", "counts")
+    requests = words.mapInArrow(partial(_requests, ranges, level), f"{_PARCEL}, counts binary")
+    if ranges == shard_count:
+        shards = requests.groupBy("shard")
+        parcels = shards.applyInArrow(lambda group: _resolve_shard(resolve, shard_count, level, group), _PARCEL)
+    else:
+        pool = f"pmod(xxhash64(block), {math.ceil(shard_count / ranges)})"
+        pools = extend(requests, pool=pool).groupBy("shard", "pool")
+        pooled = pools.applyInArrow(lambda group: _relay(level, group), from_arrow_schema(_RELAY))
+        relays = store(pooled, "word-relays", compression="none", maxRecordsPerFile=_RELAYS_PER_FILE)
+        answers = _answers(relays, resolve, per_shard, level, ranges * FAN_OUT)
+        answered = relays.select("block", "senders").join(answers.hint("merge"), "block")
+        parcels = answered.mapInArrow(partial(_hand_back, level), _PARCEL)
+    return aggregate(parcels, ["block"], answers="sort_array(collect_list(struct(shard, data, lengths)))")
+
+
 def _reassemble(assemble: Assemble, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
-        values = pa.concat_arrays([pa.array([], pa.binary()), *map(_unpack_values, row["answers"] or [])])
-        values = values.take(_commonest_first(_unpack(row["counts"])))
+        values = _received(row).take(_commonest_first(_counts(row)))
         yield from assemble(values, map(_unpack_page, row["pages"]))
 
 
@@ -246,11 +309,6 @@ def exchange_words(
     """
     exploded = texts.mapInArrow(partial(_blocks, split, words_per_block, level), from_arrow_schema(_BLOCK))
     blocks = store(exploded, "word-blocks", compression="none", maxRecordsPerFile=1)
-    travelling = blocks.selectExpr("coalesce(sum(word_count), 0)").first()[0]
-    shard_count = max(1, math.ceil(travelling / min(WORDS_PER_SHARD, words_per_block)))
-
-    requests = blocks.drop("pages").mapInArrow(partial(_requests, shard_count, level), f"{_PARCEL}, counts binary")
-    shards = requests.groupBy("shard").applyInArrow(lambda group: _answers(resolve, shard_count, level, group), _PARCEL)
-    answers = aggregate(shards, ["block"], answers="sort_array(collect_list(struct(shard, data, lengths)))")
+    answers = _answers(blocks, resolve, min(WORDS_PER_SHARD, words_per_block), level, FAN_OUT)
     joined = blocks.select("block", "counts", "pages").join(answers.hint("merge"), "block", "left")
     return joined.mapInArrow(partial(_reassemble, assemble), schema)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
-from spendloom.llm import queries, staging
+from spendloom.llm import byte_bpe, queries, staging, word_exchange
 from spendloom.llm.line_dedup import dedup_lines
-from tests.llm.corpus import edited, frame, prose
+from tests.llm.corpus import ODD_DOCUMENTS, edited, frame, prose
 
 
 @pytest.fixture
@@ -42,3 +43,20 @@ def test_a_large_group_of_near_copies_of_a_line_makes_few_pairs_and_leaves_one_t
     assert dedup_lines(frame(spark, rows), postings_per_cell=64).where("text <> ''").count() == 1
     assert sum(count for path, _, count in stored if "line-pairs" in path) < 20 * len(rows)
     assert [Path(urlparse(path).path).exists() for path, *_ in stored] == [False] * (len(stored) - 1) + [True]
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [dedup_lines, lambda docs, **sizes: byte_bpe.encode(docs, byte_bpe.read_ranks(), **sizes)],
+    ids=["line dedup", "encoding"],
+)
+def test_words_that_pass_through_relays_give_the_same_result(spark, stored, monkeypatch, operator):
+    lines = [f"{edited(prose(number % 40, 30), number, number % 5)}\nthe end" for number in range(120)]
+    docs = frame(spark, [*enumerate(lines), *ODD_DOCUMENTS])
+    direct = operator(docs).collect()
+    assert not any("word-relays" in path for path, *_ in stored)
+
+    monkeypatch.setattr(word_exchange, "FAN_OUT", 3)
+    relayed = operator(docs, words_per_block=100).collect()
+    assert sum("word-relays" in path for path, *_ in stored) >= 2
+    assert Counter(map(repr, relayed)) == Counter(map(repr, direct))
