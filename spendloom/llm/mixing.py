@@ -5,27 +5,31 @@ draws would miss the target by chance. The flight phase instead moves the probab
 change neither the expected words nor the expected documents, until all but two are 0 or 1. Flights run side by side in
 small groups, then among what those groups leave undecided. Only large documents can make up for a large one, so the
 few largest of a source sit the flights out. The landing rounds them together with the last two.
+
+The rows of a repeated document are alike in both totals, so a flight among them always ends the same way: a whole
+number of them is drawn, and one at most stays undecided. Only that one joins the other documents.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.frames import aggregate, extend, join_null_safe, project, union_all
 from spendloom.functions.sql import array_of
-from spendloom.llm.documents import KEY, attach, keyed, per_text
+from spendloom.llm.documents import KEY, keyed, per_text
 from spendloom.llm.staging import store, store_outcome
 from spendloom.operators.numbering import with_row_numbers
 
 UNITS_PER_FLIGHT = 2048
 
 _UNIT = (*KEY, "source")
-_UNITS = "doc_id long, text_hash long, source string, size long, repeats long, flight long, chance double"
+_UNITS = "doc_id long, text_hash long, source string, size long, flight long, chance double"
 _DECIDED_WITHIN = 1e-9
 _MOST_HELD_BACK = 14
 _LANDING_TOLERANCE = 0.001
@@ -81,8 +85,7 @@ def land(chances: list[float], words: list[int], documents: list[int], draw: flo
 def _flights(units: DataFrame, seed: int, level: int, held_back: int, lands: bool) -> DataFrame:
     def run(group: pa.Table) -> pa.Table:
         group = group.sort_by([("size", "descending"), ("order", "ascending")])
-        repeats, chances = group["repeats"].to_numpy(), group["chance"].to_pylist()
-        words, documents = (group["size"].to_numpy() * repeats).tolist(), repeats.tolist()
+        chances, words, documents = group["chance"].to_pylist(), group["size"].to_pylist(), [1] * len(group)
         draws = np.random.default_rng(abs(group["order"][0].as_py())).random(len(group)).tolist()
         chances[held_back:] = fly(*(values[held_back:] for values in (chances, words, documents, draws)))
         chances = land(chances, words, documents, draws[0]) if lands else chances
@@ -124,7 +127,10 @@ def _targets(sources: DataFrame, share: float, most_copies: float) -> DataFrame:
 def _plan(
     docs: DataFrame, weights: DataFrame, share: float, most_copies: float, seed: int, per_flight: int
 ) -> DataFrame:
-    """One row for each distinct document of each source, with its `repeats` in the input and its `copies`."""
+    """One row for each distinct document of each source.
+
+    Each of its `repeats` in the input gets `copies`, and `extras` of them get one more.
+    """
     if share < 0 or most_copies <= 0 or per_flight < 8:
         raise ValueError("share may not be negative, most_copies must be positive, and a flight takes 8 units or more")
     source = F.col("source").cast("string")
@@ -139,18 +145,34 @@ def _plan(
         sources = _targets(store(weighed.fillna({"weight": 0.0}), "sources"), share, most_copies)
 
         rate = f"least(coalesce(try_divide(target, source_size), 0), {float(most_copies)!r}D)"
-        rated = extend(join_null_safe(units, sources, ["source"]), rate=rate)
+        rated = extend(extend(join_null_safe(units, sources, ["source"]), rate=rate), due="repeats * (rate % 1)")
         flight = f"pmod(xxhash64({', '.join(KEY)}, {seed}L), flights)"
-        undecided = project(rated, *_UNIT, "size", "repeats", flight=flight, chance="rate - floor(rate)")
+        undecided = project(rated, *_UNIT, "size", flight=flight, chance="due % 1")
         most_flights = sources.selectExpr("coalesce(max(flights), 1)").first()[0]
         drawn = project(_drawn(undecided, most_flights, per_flight, seed), *_UNIT, extra="1")
         decided = join_null_safe(rated, drawn, _UNIT, "left")
-        copies = "floor(rate) + coalesce(extra, 0)"
-        return project(decided, *_UNIT, "size", "source_size", "target", "repeats", copies=copies)
+        counts = {"copies": "floor(rate)", "extras": "floor(due) + coalesce(extra, 0)"}
+        return project(decided, *_UNIT, "size", "source_size", "target", "repeats", **counts)
 
     return store_outcome(docs.sparkSession, steps, "mix")
 
 
+def _dealt(docs: DataFrame, plan: DataFrame, carried: Column) -> DataFrame:
+    """For every row its document's plan, its own `copies`, and the `carried` value.
+
+    Where only some rows of a document get one more, they are numbered in ranges, so that no task sees all of them.
+    """
+    rows = keyed(docs, F.col("source").cast("string"), carried.alias("carried")).select(*_UNIT, "carried")
+    is_uneven = "extras NOT IN (0, repeats)"
+    placed = extend(join_null_safe(rows, plan.where(f"NOT {is_uneven}"), _UNIT), place="1L")
+    if not (uneven := plan.where(is_uneven)).isEmpty():
+        order = {"content": "xxhash64(string(carried))", "serial": "monotonically_increasing_id()"}
+        repeated = extend(join_null_safe(rows, uneven, _UNIT), **order)
+        numbered = partial(with_row_numbers, repeated, _UNIT, list(order), "place")
+        placed = placed.unionByName(store_outcome(docs.sparkSession, numbered, "repeated-rows").drop(*order))
+    return extend(placed, copies="copies + int(place <= extras)")
+
+
 def cycling_weights(docs: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) -> DataFrame:
     """A `weight` for each `source`: the cycle, repeated over the sources in code point order with null last."""
     sources = docs.select(F.col("source").cast("string")).distinct()
@@ -173,17 +195,15 @@ def plan_mix(
     number of documents by less than two. The result depends on the seed, not on the order or partitions of the rows.
 
     Null is a source like any other. A source without a positive, finite weight or without words gives nothing. A null
-    or empty text has size 0, and a long one is counted whole. Repeated rows are drawn together, as one larger document,
-    and each gets its row, as do null ids. Other columns are ignored; no rows give no rows.
+    or empty text has size 0, and a long one is counted whole. Repeated rows and null ids are each drawn as a document
+    of their own. Other columns are ignored; no rows give no rows.
     """
     plan = _plan(docs, weights, share, most_copies, seed, per_flight)
-    rows = keyed(docs, F.col("source").cast("string")).select(*_UNIT)
-    return join_null_safe(rows, plan, _UNIT).drop("text_hash", "repeats")
+    return _dealt(docs, plan, F.lit(0)).select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, most_copies: float = 3, seed: int = 0) -> DataFrame:
     """Each row, with all its columns, as many times as `plan_mix` takes it."""
     plan = _plan(docs, weights, share, most_copies, seed, UNITS_PER_FLIGHT)
-    taken, name = attach(docs, plan.where("copies > 0").select(*_UNIT, "copies"), "inner")
-    own = taken.where(F.col("source").cast("string").eqNullSafe(F.col(name).source))
-    return own.withColumn(name, F.explode(F.sequence(F.lit(1), F.col(name).copies))).drop(name)
+    taken = _dealt(docs, plan.where("copies + extras > 0"), F.struct(docs["*"]))
+    return extend(taken, copy="explode(array_repeat(0, int(copies)))").select("carried.*")

@@ -4,11 +4,12 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from spendloom.llm import queries
 from spendloom.llm.mixing import cycling_weights, fly, land, mix, plan_mix
-from tests.llm.corpus import ODD_DOCUMENTS, frame
+from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, frame
 
 
 def assert_balanced(plan):
@@ -56,6 +57,23 @@ def test_many_levels_of_flights_stay_balanced_and_ignore_partitioning(spark):
     assert set(plan_mix(frame(spark, rows[::-1], partitions=5), weights, per_flight=16).collect()) == set(plan)
 
 
+def test_a_row_that_makes_up_most_of_its_source_is_drawn_repeat_by_repeat(spark):
+    rows = [(None, "w " * 30, "a")] * 301 + [(n, "w " * (n % 50), "abc"[n % 3]) for n in range(600)]
+    docs = frame(spark, rows)
+    plan = plan_mix(docs, cycling_weights(docs)).collect()
+    assert len(plan) == len(rows) and {row.copies for row in plan if row.doc_id is None} == {0, 1}
+    assert_balanced(plan)
+
+
+def test_reruns_take_the_same_rows_of_a_repeated_document(spark):
+    schema = DOCUMENTS.append(pa.field("carried", pa.map_(pa.string(), pa.int64())))
+    rows = [(1, "a b c", "only", {"crawl": n}) for n in range(40)]
+    weights = cycling_weights(frame(spark, rows))
+    inputs = frame(spark, rows, schema), frame(spark, rows[::-1], schema, partitions=5)
+    first, second = (sorted(row.carried["crawl"] for row in mix(docs, weights, 0.25).collect()) for docs in inputs)
+    assert first == second and len(set(first)) == 10
+
+
 def test_the_mix_repeats_odd_rows_as_planned(spark):
     rows = [*ODD_DOCUMENTS, (1, "a b c", "small"), (1, "a b c", "unweighted"), (2, None, "wordless")]
     docs = frame(spark, rows)
