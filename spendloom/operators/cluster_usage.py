@@ -20,7 +20,7 @@ from spendloom.functions.frames import (
     sums,
     texts,
     union_all,
-    with_distinct_count,
+    with_group_totals,
 )
 from spendloom.functions.labels import NO_LABELS, label_text, merge_labels, parse_labels
 from spendloom.functions.sql import GIB, amount, greatest_at_latest, literal, settled, text
@@ -167,7 +167,7 @@ def mounted_volumes(volumes: DataFrame, pods: DataFrame) -> DataFrame:
 def _shared_among_nodes(mounts: DataFrame) -> DataFrame:
     """A volume is reported from each node that mounts it, so its request and usage are divided by their number."""
     return extend(
-        with_distinct_count(mounts, [*CLUSTER_DAY, "volume"], "node", "node_count"),
+        with_group_totals(mounts, [*CLUSTER_DAY, "volume"], node_count="count(DISTINCT node)"),
         request_gib_months="request_gib_months / greatest(node_count, 1)",
         usage_gib_months="usage_gib_months / greatest(node_count, 1)",
     ).drop("node_count")

@@ -60,15 +60,20 @@ def volume_shares(matches: DataFrame, volumes: DataFrame) -> DataFrame:
         namespace=f"IF(max(claim) IS NULL OR max(namespace) IS NULL, '{STORAGE_UNATTRIBUTED}', max(namespace))",
     )
     on_disks = matches.where("kind = 'volume'").join(sizes, _TARGET)
-    in_order = over(RESOURCE_DAY, "cluster_source_id")
-    first_marked = extend(on_disks, opens_cluster=f"NOT lag(cluster_source_id) {in_order} <=> cluster_source_id")
-    disks = extend(
-        first_marked,
+    in_cluster = [*RESOURCE_DAY, "cluster_source_id", "capacity_gib"]
+    claims = aggregate(on_disks, [*in_cluster, "namespace"], size="sum(size)")
+    # However many volumes a disk has, its window sees one row per cluster.
+    disks = project(
+        aggregate(claims, in_cluster, size="sum(size)", first_namespace="min(namespace)"),
+        *in_cluster,
+        "first_namespace",
         claimed=f"sum(size) {over(RESOURCE_DAY)}",
-        clusters=f"count_if(opens_cluster) {over(RESOURCE_DAY)}",
+        clusters=f"count(*) {over(RESOURCE_DAY)}",
     )
-    sized = extend(disks, capacity="coalesce(capacity_gib, claimed)").where("capacity <> 0")
-    rest = f"IF(opens_cluster AND abs(capacity - claimed) > {EPSILON}, (capacity - claimed) / clusters, NULL)"
+    with_disk = join_null_safe(claims, disks, in_cluster)
+    sized = extend(with_disk, capacity="coalesce(capacity_gib, claimed)").where("capacity <> 0")
+    carries_rest = f"namespace = first_namespace AND abs(capacity - claimed) > {EPSILON}"
+    rest = f"IF({carries_rest}, (capacity - claimed) / clusters, NULL)"
     parts = sized.selectExpr(
         *RESOURCE_DAY,
         "cluster_source_id",

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import DAYS_IN_MONTH
-from spendloom.functions.frames import aggregate, extend, over, project, union_all
+from spendloom.functions.frames import aggregate, extend, project, union_all, with_group_totals
 from spendloom.functions.sql import literal, one_of, round_half_up, stack
 from spendloom.operators.containment import contained_fragments
 
@@ -123,9 +123,6 @@ def resource_matches(billed: DataFrame, fragments: DataFrame, names: DataFrame)
     found = shown.join(names.where("kind <> 'host' AND target IS NOT NULL"), ["usage_date", "rule", "fragment"])
     capacity = "IF(kind = 'volume' AND disk_gib > 0, disk_gib, NULL) AS capacity_gib"
     matches = aggregate(found, [*RESOURCE_DAY, "cluster_source_id", "kind", "target", "line_count", capacity])
-    flagged = extend(
-        matches,
-        backs_volume=f"max(kind = 'volume') {over(RESOURCE_DAY)}",
-        node_count=f"count_if(kind = 'node') {over(RESOURCE_DAY)}",
-    )
+    kinds = {"backs_volume": "max(kind = 'volume')", "node_count": "count_if(kind = 'node')"}
+    flagged = with_group_totals(matches, RESOURCE_DAY, **kinds)
     return flagged.where("kind = 'volume' OR NOT backs_volume").drop("backs_volume")

@@ -133,6 +133,7 @@ def lines_by_group(signed_lines: DataFrame, groups: DataFrame) -> DataFrame:
     signature = [*CLOUD_DAY, "signature"]
     sizes = aggregate(groups, [*CLOUD_DAY, "prefix", "cluster_source_id"], projects="count(*)")
     reached = project(_prefixes(signed_lines), *signature, "prefix").join(sizes, [*CLOUD_DAY, "prefix"])
+    # A window holds one row per cluster and token of the signature, whatever the number of lines and projects.
     in_cluster = over(signature, "cluster_source_id NULLS LAST RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
     parts = project(
         with_distinct_count(reached, signature, "cluster_source_id", "clusters"),

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import pairwise
 
 import pytest
 
 from spendloom import Inputs, Scope
+from spendloom.functions.frames import project
 from spendloom.operators.cloud_lines import daily_costs
 from spendloom.operators.containment import contained_fragments
+from spendloom.operators.cost_shares import volume_shares
 from spendloom.operators.numbering import with_row_numbers
+from spendloom.operators.projects import STORAGE_UNATTRIBUTED
+from spendloom.operators.resource_matching import RESOURCE_DAY
 from spendloom.plans import shared
 from spendloom.plans.attribution import Attribution
 from spendloom.plans.cloud_summaries import scoped_lines
@@ -129,3 +134,17 @@ def test_a_group_that_spans_several_tasks_is_numbered_without_gaps(spark):
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     expected = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY value)")
     assert_rows(numbered, expected.collect())
+
+
+def test_the_many_volumes_of_a_shared_disk_are_summed_before_any_window(spark):
+    ids, disk = spark.range(1200), dict.fromkeys(RESOURCE_DAY, "'same'")
+    matches = project(ids, **disk, cluster_source_id="id % 2", kind="'volume'", target="id", capacity_gib="2000D")
+    claims = {"claim": "id", "namespace": "string(id % 3)", "capacity_gib": "1D"}
+    shares = volume_shares(matches, project(ids, **disk, source_id="id % 2", volume="id", **claims))
+    assert_rows(
+        list(map(tuple, shares.select("cluster_source_id", "namespace", "fraction").collect())),
+        [(cluster, name, 0.1) for cluster in (0, 1) for name in "012"]
+        + [(cluster, STORAGE_UNATTRIBUTED, 0.2) for cluster in (0, 1)],
+    )
+    steps = re.findall(r"[+:]- (?!Sort |Exchange |Project )(\w+)", plan_of(shares))
+    assert all("Aggregate" in below for step, below in pairwise(steps) if step == "Window")
