@@ -13,19 +13,19 @@ from spendloom.operators.rollups import (
     OVERHEAD_ROLLUPS,
 )
 from spendloom.sources.schemas import LINE_TABLES
-from spendloom.sources.warehouse import Shuffle, Table
+from spendloom.sources.warehouse import Table
 
 ALL: list[Table] = []
 
 
-def _table(name: str, *partition_by: str, shuffle: Shuffle = Shuffle.BY_SIZE) -> Table:
-    ALL.append(Table(name, partition_by, shuffle=shuffle))
+def _table(name: str, *partition_by: str) -> Table:
+    ALL.append(Table(name, partition_by))
     return ALL[-1]
 
 
 def _day_table(name: str, *sources: str) -> Table:
-    """Daily sums with a folder for each source and day. More lines make more such folders, not larger ones."""
-    return _table(name, *sources, "usage_month", "usage_date", shuffle=Shuffle.BY_PARTITION)
+    """Daily sums with a folder for each source and day."""
+    return _table(name, *sources, "usage_month", "usage_date")
 
 
 def _bill_table(name: str, provider: str) -> Table:

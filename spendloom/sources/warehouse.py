@@ -39,8 +39,6 @@ class Shuffle(Enum):
 
     # A small partition gets one file, and a large one is split over many tasks.
     BY_SIZE = auto()
-    # One file per partition, from as many tasks as possible. For partitions that stay small whatever the input.
-    BY_PARTITION = auto()
     # Each task writes its own rows. For tables as large as their input that have only a few partitions.
     NONE = auto()
 
@@ -195,8 +193,6 @@ class Warehouse:
 def _arranged(table: Table, rows: DataFrame) -> DataFrame:
     if table.shuffle is Shuffle.NONE or not table.partition_by:
         return rows
-    if table.shuffle is Shuffle.BY_PARTITION:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *table.partition_by)
     return rows.hint("rebalance", *table.partition_by)
 
 
