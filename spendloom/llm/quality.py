@@ -15,6 +15,7 @@ from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,11 @@ PROSE_BANDS = (
 _SYMBOLS = b"#*$%&|<>"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _FRAME_BYTES = 9
+_STEPS_PER_OCTAVE = 8
+# What a text counts for in the limits of half or twice its length.
+_NEIGHBOUR_WEIGHT = 1 / 16
+# What one word repeated by chance saves. That is a large share of a short text.
+_SLACK_BYTES = 4
 _MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, reason string, ratio double, n_chunks long, n_repetitive_chunks long,
     n_incompressible_chunks long"""
@@ -125,33 +131,64 @@ def _judge(rules: QualityRules, text: bytes) -> tuple:
     return *counts, any(base.values()), reason is None, reason, ratio, len(chunks), low, high
 
 
+def _kept_ratio(rules: QualityRules, text: bytes) -> float | None:
+    *_, kept, _reason, ratio, _chunks, _low, _high = _judge(rules, text)
+    return round(ratio, 3) if kept else None
+
+
+def _fitted_bands(cells: Sequence[tuple], rules: QualityRules, quantile: float, margin: float) -> tuple[Band, ...]:
+    """Bands from a histogram of good texts, whose cells hold the log2 of a length, a ratio and a number of texts."""
+    octaves, ratios, texts = np.array(sorted(cells)).T
+
+    def shape(octave: float) -> float:
+        """The given upper limits bend as the ratio of prose does, so only a level and a slope are left to fit."""
+        return rules.band(round(2**octave)).highest
+
+    levels = np.log(ratios / [shape(octave) for octave in octaves])
+    centre = np.average(octaves, weights=texts)
+    # The 1 holds the slope near zero when all texts have about the same length.
+    spread = 1 + texts @ (octaves - centre) ** 2
+    slope = texts @ ((octaves - centre) * levels) / spread
+    residuals = levels - slope * octaves
+
+    def curve(octave: float, share: float) -> float:
+        weights = texts * _NEIGHBOUR_WEIGHT ** np.abs(octaves - octave)
+        residual = np.quantile(residuals, share, weights=weights, method="inverted_cdf")
+        return shape(octave) * math.exp(slope * octave + residual)
+
+    def band(octave: int) -> Band:
+        length, nearest = round(2**octave), np.clip(octave, octaves[0], octaves[-1])
+        _, lowest, highest = rules.band(length)
+        # The margin widens as a prediction interval does. Beyond the known lengths the trend only loosens a limit.
+        doubt = math.sqrt(1 + 1 / texts.sum() + (octave - centre) ** 2 / spread)
+        low = min(curve(octave, quantile), curve(nearest, quantile)) * (1 - margin) ** doubt
+        return Band(length, max(lowest, low - _SLACK_BYTES / length), highest)
+
+    return tuple(map(band, range(32)))
+
+
 def fitted_rules(
     docs: DataFrame,
     good: DataFrame,
     rules: QualityRules = QualityRules(),
     quantile: float = 0.02,
     margin: float = 0.06,
-    least_texts: int = 50,
 ) -> QualityRules:
     """The rules with their lower limits raised to suit the documents whose `doc_id` is in `good`.
 
-    For each doubling of the length, the limit goes a `margin` below a low `quantile` of those documents' ratios. Copies
-    count once. A length with fewer than `least_texts` keeps its limit, and so does every length without any.
+    One trend of the ratio over the logarithm of the length is fitted to all of them, and goes on past the longest. The
+    limit goes a `margin` below a low `quantile` of their ratios around that trend, in which texts of a similar length
+    weigh most. The margin grows evenly as texts get fewer or further away, and no limit gets looser than it was.
+
+    Copies count once, and texts that `rules` reject do not count. Without any text the rules stay as they are. Only a
+    histogram is collected, whose size does not depend on the number of documents.
     """
-    ratio = per_text(lambda text: round(_ratio_meter(rules.level)(text), 3), "double")("text").alias("ratio")
-    octave = F.floor(F.log2(F.greatest(F.octet_length("text"), F.lit(1)))).alias("octave")
+    ratio = per_text(partial(_kept_ratio, rules), "double")("text").alias("ratio")
+    octave = (F.round(F.log2(F.octet_length("text")) * _STEPS_PER_OCTAVE) / _STEPS_PER_OCTAVE).alias("octave")
     measured = keyed(docs).select(*KEY, octave, ratio).join(good.select("doc_id"), "doc_id").drop("doc_id").distinct()
-    octaves = aggregate(measured, ["octave"], texts="count(*)", low=f"percentile(ratio, {quantile})")
-    limits = {row.octave: row.low * (1 - margin) for row in octaves.where(f"texts >= {least_texts}").collect()}
-    if not limits:
-        return rules
-
-    def band(octave: int) -> Band:
-        length = round(2 ** (octave + 0.5))
-        _, lowest, highest = rules.band(length)
-        return Band(length, max(lowest, limits.get(octave, 0)), highest)
-
-    return replace(rules, bands=tuple(map(band, range(32))))
+    histogram = aggregate(measured, ["octave", "ratio"], texts="count(*)").collect()
+    cells = [cell for cell in histogram if cell.ratio is not None]
+    return replace(rules, bands=_fitted_bands(cells, rules, quantile, margin)) if cells else rules
 
 
 def _judgement(rules: QualityRules) -> Column:

@@ -73,9 +73,39 @@ def test_fitted_limits_reject_padded_text_and_keep_held_out_prose(spark):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(400))
 
 
-def test_few_texts_or_many_copies_fit_nothing(spark):
+def rules_fitted_to_prose(spark, count):
+    good = frame(spark, [(n, prose(n, 100 + 379 * n % 1400)) for n in range(count)])
+    return fitted_rules(good, good)
+
+
+@pytest.mark.parametrize("count", [5, 49, 400])
+def test_long_spam_goes_and_long_prose_stays_however_few_texts_are_fitted(spark, count):
+    clean = [(size, prose(size, size)) for size in (20, 200, 3000, 20_000, 200_000)]
+    # Spam made up for the test: prose padded with symbols, longer than any fitted text.
+    spam = [(-size, prose(size, size).replace(" ", " | ")) for size in (2000, 5000, 50_000)]
+    docs = frame(spark, [*clean, *spam])
+    assert keep_good_documents(docs).count() == 8
+    kept = keep_good_documents(docs, rules_fitted_to_prose(spark, count))
+    assert sorted(row.doc_id for row in kept.collect()) == [doc_id for doc_id, _ in clean]
+
+
+def test_one_more_text_moves_no_limit_far(spark):
+    docs = frame(spark, [(n, prose(n, 350 + 4 * n)) for n in range(50)])
+    fewer, more = fitted_rules(docs, docs.where("doc_id < 49")), fitted_rules(docs, docs)
+    assert all(one == pytest.approx(other, abs=0.01) for one, other in zip(fewer.bands, more.bands, strict=True))
+
+
+def test_copies_count_once_and_no_texts_fit_nothing(spark):
     docs = frame(spark, [(n, prose(n % 5, 500)) for n in range(200)])
-    assert fitted_rules(docs, docs) == fitted_rules(docs.limit(0), docs) == QualityRules()
+    assert fitted_rules(docs, docs) == fitted_rules(docs, docs.where("doc_id < 5")) != QualityRules()
+    assert fitted_rules(docs.limit(0), docs) == QualityRules()
+
+
+def test_rejected_texts_among_the_good_ones_move_no_limit(spark):
+    # Junk made up for the test: one passage over and over.
+    junk = [(100 + n, f"{prose(n, 50)} " * 10) for n in range(20)]
+    docs = frame(spark, [*((n, prose(n, 500)) for n in range(60)), *junk, *ODD_DOCUMENTS[:3]])
+    assert fitted_rules(docs, docs) == fitted_rules(docs, docs.where("doc_id < 60"))
 
 
 def test_filtering_keeps_rows_and_columns_as_they_are(spark):
