@@ -136,7 +136,9 @@ def _kept_ratio(rules: QualityRules, text: bytes) -> float | None:
     return round(ratio, 3) if kept else None
 
 
-def _fitted_bands(cells: Sequence[tuple], rules: QualityRules, quantile: float, margin: float) -> tuple[Band, ...]:
+def _fitted_bands(
+    cells: Sequence[tuple], rules: QualityRules, quantile: float, margin: float, upper_margin: float
+) -> tuple[Band, ...]:
     """Bands from a histogram of good texts, whose cells hold the log2 of a length, a ratio and a number of texts."""
     octaves, ratios, texts = np.array(sorted(cells)).T
 
@@ -162,7 +164,9 @@ def _fitted_bands(cells: Sequence[tuple], rules: QualityRules, quantile: float,
         # The margin widens as a prediction interval does. Beyond the known lengths the trend only loosens a limit.
         doubt = math.sqrt(1 + 1 / texts.sum() + (octave - centre) ** 2 / spread)
         low = min(curve(octave, quantile), curve(nearest, quantile)) * (1 - margin) ** doubt
-        return Band(length, max(lowest, low - _SLACK_BYTES / length), highest)
+        high = max(curve(octave, 1 - quantile), curve(nearest, 1 - quantile)) * (1 + upper_margin) ** doubt
+        slack = _SLACK_BYTES / length
+        return Band(length, max(lowest, low - slack), min(highest, high + slack))
 
     return tuple(map(band, range(32)))
 
@@ -173,12 +177,15 @@ def fitted_rules(
     rules: QualityRules = QualityRules(),
     quantile: float = 0.02,
     margin: float = 0.06,
+    upper_margin: float = 0.12,
 ) -> QualityRules:
-    """The rules with their lower limits raised to suit the documents whose `doc_id` is in `good`.
+    """The rules with their limits tightened to suit the documents whose `doc_id` is in `good`.
 
     One trend of the ratio over the logarithm of the length is fitted to all of them, and goes on past the longest. The
-    limit goes a `margin` below a low `quantile` of their ratios around that trend, in which texts of a similar length
-    weigh most. The margin grows evenly as texts get fewer or further away, and no limit gets looser than it was.
+    lower limit goes a `margin` below a low `quantile` of their ratios around that trend, in which texts of a similar
+    length weigh most. The upper limit goes `upper_margin` above the opposite quantile; it needs more room, because a
+    few names or numbers raise the ratio of good prose. Margins grow evenly as texts get fewer or further away, and no
+    limit gets looser than it was. The good documents should cover every language and script that is to be kept.
 
     Copies count once, and texts that `rules` reject do not count. Without any text the rules stay as they are. Only a
     histogram is collected, whose size does not depend on the number of documents.
@@ -188,7 +195,7 @@ def fitted_rules(
     measured = keyed(docs).select(*KEY, octave, ratio).join(good.select("doc_id"), "doc_id").drop("doc_id").distinct()
     histogram = aggregate(measured, ["octave", "ratio"], texts="count(*)").collect()
     cells = [cell for cell in histogram if cell.ratio is not None]
-    return replace(rules, bands=_fitted_bands(cells, rules, quantile, margin)) if cells else rules
+    return replace(rules, bands=_fitted_bands(cells, rules, quantile, margin, upper_margin)) if cells else rules
 
 
 def _judgement(rules: QualityRules) -> Column:

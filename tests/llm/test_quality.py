@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import base64
 import random
+import string
 from collections import Counter
 
 import pytest
@@ -89,6 +90,22 @@ def test_long_spam_goes_and_long_prose_stays_however_few_texts_are_fitted(spark,
     assert sorted(row.doc_id for row in kept.collect()) == [doc_id for doc_id, _ in clean]
 
 
+def test_fitted_limits_reject_random_words(spark):
+    def noise(alphabet, count):
+        rng = random.Random(count)
+        return " ".join("".join(rng.choices(alphabet, k=8)) for _ in range(count))
+
+    # Noise made up for the test; none of it is a real key.
+    texts = [
+        *(noise(f"{string.ascii_letters}{string.digits}+/", count) for count in (20, 40, 80)),
+        *(noise(string.ascii_lowercase + digits, count) for digits in ("", string.digits) for count in (300, 1000)),
+    ]
+    docs = frame(spark, enumerate(texts))
+    assert keep_good_documents(docs).count() == len(texts)
+    judged = judge_quality(docs, rules_fitted_to_prose(spark, 100)).collect()
+    assert [row.reason for row in judged] == ["incompressible"] * len(texts)
+
+
 def test_one_more_text_moves_no_limit_far(spark):
     docs = frame(spark, [(n, prose(n, 350 + 4 * n)) for n in range(50)])
     fewer, more = fitted_rules(docs, docs.where("doc_id < 49")), fitted_rules(docs, docs)
