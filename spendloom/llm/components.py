@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spendloom.functions.frames import aggregate, join_null_safe, project
+from spendloom.functions.frames import aggregate, join_null_safe, project, shuffled
 from spendloom.llm.staging import store
 
 LINKS = "node long, parent long"
@@ -56,7 +56,7 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _closer_to_stars(links: DataFrame) -> DataFrame:
     """Tie all parents of a node to the smallest of them, then move every link up to its parent's smallest parent."""
-    smallest = aggregate(links, ["node"], smallest="min(parent)")
+    smallest = shuffled(aggregate(links, ["node"], smallest="min(parent)"))
     with_smallest = join_null_safe(links, smallest, ["node"])
     tied = project(with_smallest, child="IF(parent = smallest, node, parent)", node="smallest")
     moved = join_null_safe(tied, smallest, ["node"], "left")

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.functions.frames import aggregate, extend, join_null_safe, project
+from spendloom.functions.frames import aggregate, extend, join_null_safe, project, shuffled
 from spendloom.llm.components import LINKS, connected_components, thinned
 from spendloom.llm.documents import KEY, attach, keyed, per_text
 from spendloom.llm.staging import store, store_outcome
@@ -59,7 +59,8 @@ def _tiles(fingerprints: DataFrame, radius: int, per_cell: int) -> DataFrame:
     masked = fingerprints.select("fingerprint", F.explode(F.lit(covering_masks(radius))).alias("mask"))
     entries = project(masked, "fingerprint", bucket="xxhash64(mask, fingerprint & mask)")
     shared = aggregate(entries, ["bucket"], members="count(*)").where("members > 1")
-    sized = join_null_safe(entries, project(shared, "bucket", cells=f"ceil(members / {per_cell})"), ["bucket"])
+    cells = project(shared, "bucket", cells=f"ceil(members / {per_cell})")
+    sized = join_null_safe(entries, shuffled(cells), ["bucket"])
     placed = extend(sized, cell="pmod(xxhash64(fingerprint), cells)")
     visits = extend(placed, other="explode(sequence(0L, cells - 1))")
     return aggregate(
@@ -94,7 +95,7 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int, per_cell: int) ->
         distinct = rows.select("fingerprint").distinct()
         tiles = _tiles(distinct, radius, per_cell)
         stars = connected_components(tiles.mapInArrow(lambda batches: thinned(_close_pairs(radius, batches)), LINKS))
-        linked = rows.join(stars, F.expr("fingerprint = node"), "left")
+        linked = rows.join(shuffled(stars), F.expr("fingerprint = node"), "left")
         return project(linked, *KEY, "fingerprint", root="coalesce(parent, fingerprint)")
 
     return store_outcome(docs.sparkSession, steps, "near-duplicates")
@@ -119,7 +120,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     """Exactly one row of each of the `near_duplicate_groups`, with all its columns: one with the smallest id."""
     rows = _grouped(docs, shingle_words, radius, FINGERPRINTS_PER_CELL)
     firsts = aggregate(rows, ["root"], first=f"min(struct(doc_id IS NULL, {', '.join(KEY)}))")
-    chosen, name = attach(docs, firsts.select(*(f"first.{key}" for key in KEY)), "inner")
+    chosen, name = attach(docs, shuffled(firsts.select(*(f"first.{key}" for key in KEY))), "inner")
     # Spark applies this limit in every task before the shuffle, so a much repeated row never meets in one place.
     repeats = Window.partitionBy(name).orderBy(F.col(name).text_hash)
     return chosen.withColumn(name, F.row_number().over(repeats)).where(F.col(name) == 1).drop(name)
