@@ -112,7 +112,7 @@ def near_duplicate_groups(
     ids has a null id. Other columns are ignored; no rows give no rows. `per_cell` never changes the result.
     """
     rows = _grouped(docs, shingle_words, radius, per_cell)
-    named = join_null_safe(rows, aggregate(rows, ["root"], component_id="min(doc_id)"), ["root"])
+    named = join_null_safe(rows, shuffled(aggregate(rows, ["root"], component_id="min(doc_id)")), ["root"])
     return named.select("doc_id", "fingerprint", "component_id")
 
 

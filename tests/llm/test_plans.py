@@ -11,7 +11,7 @@ import pytest
 
 from spendloom.llm import byte_bpe, queries, staging, word_exchange
 from spendloom.llm.line_dedup import dedup_lines
-from spendloom.llm.simhash import drop_near_duplicates
+from spendloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ODD_DOCUMENTS, edited, frame, prose
 
 
@@ -66,3 +66,8 @@ def test_words_that_pass_through_relays_give_the_same_result(spark, stored, monk
 def test_near_duplicates_are_dropped_without_a_broadcast(spark, stored):
     last = plan_of(drop_near_duplicates(frame(spark, ODD_DOCUMENTS)))
     assert stored and "Broadcast" not in "\n".join([last, *(plan for _, plan, _ in stored)])
+
+
+def test_near_duplicates_are_grouped_without_a_broadcast(spark, stored):
+    last = plan_of(near_duplicate_groups(frame(spark, ODD_DOCUMENTS)))
+    assert stored and "Broadcast" not in "\n".join([last, *(plan for _, plan, _ in stored)])
