@@ -17,6 +17,7 @@ from spendloom.functions.frames import (
     extend_once,
     maxima,
     project,
+    shuffled,
     sums,
     texts,
     union_all,
@@ -107,7 +108,7 @@ def with_running_hours(labels: DataFrame, cluster_labels: DataFrame) -> DataFram
     """Add to the `day_labels` of nodes the number of hours in which they were read."""
     nodes = _dated(cluster_labels.where("kind = 'node'"))
     hours = aggregate(nodes, _ENTITY_DAY, running_hours="count(DISTINCT interval_start)")
-    return labels.join(hours, _ENTITY_DAY, "left")
+    return labels.join(shuffled(hours), _ENTITY_DAY, "left")
 
 
 def labels_of(labels: DataFrame, kind: str, name: str = "label_set") -> DataFrame:
@@ -122,8 +123,8 @@ def only_enabled(rows: DataFrame, register: TagRegister) -> DataFrame:
 
 def with_inherited_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Add node_labels and namespace_labels, the `day_labels` of the row's node and namespace."""
-    on_node = rows.join(labels_of(labels, "node", "node_labels"), NODE_DAY, "left")
-    return on_node.join(labels_of(labels, "namespace", "namespace_labels"), PROJECT_DAY, "left")
+    on_node = rows.join(shuffled(labels_of(labels, "node", "node_labels")), NODE_DAY, "left")
+    return on_node.join(shuffled(labels_of(labels, "namespace", "namespace_labels")), PROJECT_DAY, "left")
 
 
 def with_label_set(rows: DataFrame, register: TagRegister, own: Sequence[str]) -> DataFrame:
@@ -141,9 +142,10 @@ def with_label_text(rows: DataFrame) -> DataFrame:
 def with_pod_labels(rows: DataFrame, pods: DataFrame, labels: DataFrame, register: TagRegister) -> DataFrame:
     """Add the `label_set` of each row's pod, or the greatest of several that day. `pods` has pod and pod_labels."""
     pod = [*PLACE, "pod"]
-    labelled = with_label_set(with_inherited_labels(pods.join(rows, pod, "semi"), labels), register, POD_LABELS)
+    wanted = pods.join(shuffled(rows), pod, "semi")
+    labelled = with_label_set(with_inherited_labels(wanted, labels), register, POD_LABELS)
     sets = aggregate(with_label_text(labelled), pod, label_set="max_by(label_set, labels)")
-    return extend(rows.join(sets, pod, "left"), label_set=f"coalesce(label_set, {NO_LABELS})")
+    return extend(rows.join(shuffled(sets), pod, "left"), label_set=f"coalesce(label_set, {NO_LABELS})")
 
 
 def pod_summary(labelled_pods: DataFrame) -> DataFrame:
@@ -161,7 +163,7 @@ def pod_summary(labelled_pods: DataFrame) -> DataFrame:
 def mounted_volumes(volumes: DataFrame, pods: DataFrame) -> DataFrame:
     """`volume_days` on every node where the mounting pod ran that day, or else on a null node."""
     placements = aggregate(pods.where("node IS NOT NULL"), [*PROJECT_DAY, "pod", "node"])
-    return volumes.join(placements, [*PROJECT_DAY, "pod"], "left")
+    return volumes.join(shuffled(placements), [*PROJECT_DAY, "pod"], "left")
 
 
 def _shared_among_nodes(mounts: DataFrame) -> DataFrame:
@@ -215,7 +217,7 @@ def with_hours_of(nodes: DataFrame, pods: DataFrame) -> DataFrame:
     The scan for capacity then skips the usage columns, which hardly compress and are most of the table's bytes.
     """
     used = aggregate(pods.where("node IS NOT NULL"), NODE_DAY, **sums(*POD_HOURS))
-    return nodes.drop(*POD_HOURS).join(used, NODE_DAY)
+    return nodes.drop(*POD_HOURS).join(shuffled(used), NODE_DAY)
 
 
 def cluster_capacity(nodes: DataFrame) -> DataFrame:
@@ -240,7 +242,7 @@ def node_occupancy(pods: DataFrame, nodes: DataFrame) -> DataFrame:
     """Who holds each node each day: its projects and its idle remainder (`is_idle`), beside the node's capacity."""
     holders = union_all([extend(pods, is_idle="false"), extend(unallocated(nodes), is_idle="true")])
     held = aggregate(holders, [*NODE_DAY, "namespace"], **maxima("is_idle"), **sums(*ALLOCATED_HOURS))
-    return held.join(nodes.drop(*POD_HOURS), NODE_DAY)
+    return held.join(shuffled(nodes.drop(*POD_HOURS)), NODE_DAY)
 
 
 def usage_facts(pods: DataFrame, storage: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from spendloom.functions.frames import (
     extend,
     join_null_safe,
     project,
+    shuffled,
     sums,
     totals,
     union_all,
@@ -49,7 +50,7 @@ def _among_bearers(fees: DataFrame, holders: DataFrame, owner: list[str], otherw
     """Split each fee equally among its owner's label sets that have the fee's label, if it has one."""
     sets = aggregate(with_label_text(holders), [*owner, "labels"], label_set="any_value(label_set)")
     keyed, keys = project(sets, *owner, "label_set", PLAIN_AND_LABELS), [*owner, *_LABEL]
-    split = join_null_safe(fees, with_group_totals(keyed, keys, bearers="count(*)"), keys, "left")
+    split = join_null_safe(fees, shuffled(with_group_totals(keyed, keys, bearers="count(*)")), keys, "left")
     return extend(split, cost="cost / coalesce(bearers, 1)", label_set=f"coalesce(label_set, {otherwise})")
 
 
@@ -78,7 +79,7 @@ def costs_by_labels(costs: DataFrame, charges: list[DataFrame], pods: DataFrame,
     weights = project(with_terms(pods, cost_sources, "by_memory"), *PLACE, "label_set", weight=WEIGHT)
     shares = with_group_totals(weights.where("weight > 0"), PLACE, place_weight="sum(weight)")
     shared = project(
-        join_null_safe(rest, shares, PLACE, "left"),
+        join_null_safe(rest, shuffled(shares), PLACE, "left"),
         *PLACE,
         label_set=f"coalesce(label_set, {NO_LABELS})",
         **{name: f"{name} * coalesce(weight / place_weight, 1)" for name in _COSTS},

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import USAGE_MONTH
-from spendloom.functions.frames import aggregate, extend, join_null_safe, maxima, over, project, totals
+from spendloom.functions.frames import aggregate, extend, join_null_safe, maxima, over, project, shuffled, totals
 from spendloom.functions.sql import EPSILON, total
 from spendloom.operators.cluster_usage import NODE_CAPACITY, PLACE, WEIGHT
 from spendloom.operators.projects import NETWORK_UNATTRIBUTED, STORAGE_UNATTRIBUTED
@@ -42,7 +42,7 @@ def node_shares(matches: DataFrame, occupancy: DataFrame) -> DataFrame:
         match_type="'node'",
         fraction=f"IF({NODE_CAPACITY} = 0, double(is_idle), {WEIGHT} / {NODE_CAPACITY})",
     )
-    return _billed_nodes(matches).join(holders, _TARGET).drop("target")
+    return _billed_nodes(matches).join(shuffled(holders), _TARGET).drop("target")
 
 
 def network_shares(matches: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def volume_shares(matches: DataFrame, volumes: DataFrame) -> DataFrame:
         size="max(capacity_gib)",
         namespace=f"IF(max(claim) IS NULL OR max(namespace) IS NULL, '{STORAGE_UNATTRIBUTED}', max(namespace))",
     )
-    on_disks = matches.where("kind = 'volume'").join(sizes, _TARGET)
+    on_disks = matches.where("kind = 'volume'").join(shuffled(sizes), _TARGET)
     in_cluster = [*RESOURCE_DAY, "cluster_source_id", "capacity_gib"]
     claims = aggregate(on_disks, [*in_cluster, "namespace"], size="sum(size)")
     # However many volumes a disk has, its window sees one row per cluster.
@@ -70,7 +70,7 @@ def volume_shares(matches: DataFrame, volumes: DataFrame) -> DataFrame:
         claimed=f"sum(size) {over(RESOURCE_DAY)}",
         clusters=f"count(*) {over(RESOURCE_DAY)}",
     )
-    with_disk = join_null_safe(claims, disks, in_cluster)
+    with_disk = join_null_safe(claims, shuffled(disks), in_cluster)
     sized = extend(with_disk, capacity="coalesce(capacity_gib, claimed)").where("capacity <> 0")
     carries_rest = f"namespace = first_namespace AND abs(capacity - claimed) > {EPSILON}"
     rest = f"IF({carries_rest}, (capacity - claimed) / clusters, NULL)"
@@ -87,13 +87,14 @@ def volume_shares(matches: DataFrame, volumes: DataFrame) -> DataFrame:
 def lines_by_resource(billed: DataFrame, matches: DataFrame) -> DataFrame:
     """The lines of matched resources, with match_type, match_key and part. The traffic of a disk is not shared."""
     routes = aggregate(matches, [*RESOURCE_DAY, "kind", _RESOURCE_KEY, "IF(kind = 'node', 1 / node_count, 1D) AS part"])
-    matched = billed.join(routes, RESOURCE_DAY).where("direction IS NULL OR kind = 'node'")
+    matched = billed.join(shuffled(routes), RESOURCE_DAY).where("direction IS NULL OR kind = 'node'")
     return extend(matched, match_type="IF(direction IS NULL, kind, 'network')").drop("kind")
 
 
 def signed_lines(billed: DataFrame, matches: DataFrame, signatures: DataFrame) -> DataFrame:
     """The lines with a tag signature whose resource backs no node or volume that day."""
-    return join_null_safe(billed, signatures, ["provider_type", "tags_json"]).join(matches, RESOURCE_DAY, "anti")
+    signed = join_null_safe(billed, signatures, ["provider_type", "tags_json"])
+    return signed.join(shuffled(matches), RESOURCE_DAY, "anti")
 
 
 def _amounts_per_key(lines: DataFrame, measures: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
@@ -125,7 +126,7 @@ def cloud_spend(lines: DataFrame, shares: DataFrame) -> DataFrame:
     )
     measures = ["cost", "credit_amount", "data_in_gb", "data_out_gb"]
     return aggregate(
-        _amounts_per_key(charged, measures).join(shares, MATCH),
+        _amounts_per_key(charged, measures).join(shuffled(shares), MATCH),
         ["cluster_source_id AS source_id", "usage_date", "namespace", "node", "cloud_source_id"],
         **{measure: f"sum(fraction * {measure})" for measure in measures},
         usage_month=USAGE_MONTH,

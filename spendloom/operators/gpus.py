@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import DAYS_IN_MONTH, USAGE_MONTH, utc_day
-from spendloom.functions.frames import aggregate, extend, maxima, project, sorted_set, sums, texts, totals, union_all
+from spendloom.functions.frames import (
+    aggregate,
+    extend,
+    maxima,
+    project,
+    shuffled,
+    sorted_set,
+    sums,
+    texts,
+    totals,
+    union_all,
+)
 from spendloom.functions.sql import EPSILON, amount, first_true, literal, text, total, whole_number
 from spendloom.operators.cluster_usage import CLUSTER_DAY, NODE_DAY
 from spendloom.operators.projects import GPU_UNALLOCATED
@@ -101,7 +112,7 @@ def idle_costs(days: DataFrame, labels: DataFrame, card: DataFrame) -> DataFrame
     )
     used = aggregate(days, NODE_DAY, max_slices="max(max_slices)", used_hours="sum(uptime_hours * coalesce(slices, 1))")
     idle = project(
-        equipped.join(used, NODE_DAY, "left"),
+        equipped.join(shuffled(used), NODE_DAY, "left"),
         *NODE_DAY,
         "model",
         device_slices="coalesce(max_slices, 1)",

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import DAYS_IN_MONTH
-from spendloom.functions.frames import aggregate, extend, project, sums, totals, union_all, with_group_totals
+from spendloom.functions.frames import aggregate, extend, project, shuffled, sums, totals, union_all, with_group_totals
 from spendloom.functions.labels import label_rows
 from spendloom.functions.sql import settled, switch, total
 from spendloom.operators.cluster_usage import (
@@ -100,9 +100,9 @@ def node_and_cluster_costs(occupancy: DataFrame, nodes: DataFrame, card: DataFra
 def node_label_shares(pods: DataFrame, nodes: DataFrame, card: DataFrame) -> DataFrame:
     """Per pod row and label with a node rate: the `price` of the whole node, and the row's `share` of the node."""
     labelled = label_rows(pods, "label_set", *PLACE, "label_set", "cpu_effective_hours", "memory_effective_hours")
-    priced = with_rates(labelled, card, NODE_METRICS).where("rate IS NOT NULL").join(nodes.drop(*POD_HOURS), NODE_DAY)
+    priced = with_rates(labelled, card, NODE_METRICS).where("rate IS NOT NULL")
     charged = extend(
-        priced,
+        priced.join(shuffled(nodes.drop(*POD_HOURS)), NODE_DAY),
         by_memory="by_memory AND endswith(metric, '_per_month')",
         price=f"rate * {switch('metric', NODE_METRICS)}",
     )
@@ -123,7 +123,7 @@ def project_label_costs(labels: DataFrame, pods: DataFrame, card: DataFrame) ->
     fees = with_rates(labelled, card, ["project_per_month"]).where("rate IS NOT NULL")
     places = aggregate(pods.where("node IS NOT NULL AND namespace IS NOT NULL"), PLACE)
     nodes = with_group_totals(places, PROJECT_DAY, node_count="count(*)")
-    spread = fees.join(nodes, PROJECT_DAY, "left")
+    spread = fees.join(shuffled(nodes), PROJECT_DAY, "left")
     return project(spread, *_CHARGE, *_LABEL, cost=f"rate / {DAYS_IN_MONTH} / coalesce(node_count, 1)")
 
 

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import DAYS_IN_MONTH
-from spendloom.functions.frames import aggregate, extend, project, union_all, with_group_totals
+from spendloom.functions.frames import aggregate, extend, project, shuffled, union_all, with_group_totals
 from spendloom.functions.sql import literal, one_of, round_half_up, stack
 from spendloom.operators.containment import contained_fragments
 
@@ -120,7 +120,8 @@ def resource_matches(billed: DataFrame, fragments: DataFrame, names: DataFrame)
         line_count="sum(line_count)",
         disk_gib=f"coalesce(max(disk_gib), {implied_gib})",
     )
-    found = shown.join(names.where("kind <> 'host' AND target IS NOT NULL"), ["usage_date", "rule", "fragment"])
+    targets = names.where("kind <> 'host' AND target IS NOT NULL")
+    found = shown.join(shuffled(targets), ["usage_date", "rule", "fragment"])
     capacity = "IF(kind = 'volume' AND disk_gib > 0, disk_gib, NULL) AS capacity_gib"
     matches = aggregate(found, [*RESOURCE_DAY, "cluster_source_id", "kind", "target", "line_count", capacity])
     kinds = {"backs_volume": "max(kind = 'volume')", "node_count": "count_if(kind = 'node')"}

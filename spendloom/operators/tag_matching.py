@@ -19,6 +19,7 @@ from spendloom.functions.frames import (
     extend,
     over,
     project,
+    shuffled,
     sorted_set,
     texts,
     union_all,
@@ -98,7 +99,7 @@ def tag_targets(tokens: DataFrame, asked: DataFrame) -> DataFrame:
 
 def tag_signatures(asked: DataFrame, targets: DataFrame) -> DataFrame:
     """Each tag set's `signature`: those of its tokens that any project answers to, the broadest first."""
-    answered = asked.join(aggregate(targets, ["token"], narrowness="-count(*)"), "token")
+    answered = asked.join(shuffled(aggregate(targets, ["token"], narrowness="-count(*)")), "token")
     return aggregate(answered, _TAGS, signature=f"to_json({sorted_set('struct(narrowness, token)')}.token)")
 
 
@@ -113,9 +114,10 @@ def _prefixes(signed_lines: DataFrame) -> DataFrame:
 def tag_groups(signed_lines: DataFrame, targets: DataFrame, hosted: DataFrame) -> DataFrame:
     """The projects in the group of each prefix, per cloud source and day, among the clusters on that source."""
     prefixes = aggregate(_prefixes(signed_lines), [*CLOUD_DAY, "prefix", "token", "broader"])
-    answering = prefixes.join(targets.join(hosted, "cluster_source_id"), [*CLOUD_DAY, "token"])
+    answering = prefixes.join(shuffled(targets.join(hosted, "cluster_source_id")), [*CLOUD_DAY, "token"])
     against_broader = extend(answering, token="explode_outer(broader)")
-    checked = against_broader.join(extend(targets, is_taken="true"), ["usage_date", *_PROJECT, "token"], "left")
+    taken = extend(targets, is_taken="true")
+    checked = against_broader.join(shuffled(taken), ["usage_date", *_PROJECT, "token"], "left")
     members = aggregate(checked, [*CLOUD_DAY, "prefix", *_PROJECT], taken="count(is_taken)")
     return members.where("taken = 0").drop("taken")
 
@@ -132,7 +134,7 @@ def lines_by_group(signed_lines: DataFrame, groups: DataFrame) -> DataFrame:
     """
     signature = [*CLOUD_DAY, "signature"]
     sizes = aggregate(groups, [*CLOUD_DAY, "prefix", "cluster_source_id"], projects="count(*)")
-    reached = project(_prefixes(signed_lines), *signature, "prefix").join(sizes, [*CLOUD_DAY, "prefix"])
+    reached = project(_prefixes(signed_lines), *signature, "prefix").join(shuffled(sizes), [*CLOUD_DAY, "prefix"])
     # A window holds one row per cluster and token of the signature, whatever the number of lines and projects.
     in_cluster = over(signature, "cluster_source_id NULLS LAST RANGE BETWEEN CURRENT ROW AND CURRENT ROW")
     parts = project(
@@ -142,4 +144,4 @@ def lines_by_group(signed_lines: DataFrame, groups: DataFrame) -> DataFrame:
         match_key=_GROUP_KEY,
         part=f"1 / (clusters * sum(projects) {in_cluster})",
     )
-    return signed_lines.join(parts, signature).drop("signature")
+    return signed_lines.join(shuffled(parts), signature).drop("signature")

@@ -10,6 +10,7 @@ from spendloom.functions.frames import (
     extend,
     extend_once,
     project,
+    shuffled,
     sorted_set,
     sums,
     texts,
@@ -76,7 +77,7 @@ def machine_costs(versions: DataFrame, pods: DataFrame, card: DataFrame) -> Data
         [*_MACHINE_DAY, "tag_key"],
         tag_value="max(tag_value)",
     )
-    priced = with_rates(union_all([days, days.join(labels, _MACHINE_DAY)]), card, MACHINE_METRICS)
+    priced = with_rates(union_all([days, days.join(shuffled(labels), _MACHINE_DAY)]), card, MACHINE_METRICS)
     columns = [*_MACHINE_DAY, "cost_type", "metric", "tag_key", "tag_value", "node"]
     return project(priced.where("rate IS NOT NULL"), *columns, cost=f"rate * {switch('metric', MACHINE_METRICS)}")
 

@@ -7,6 +7,7 @@ import re
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from spendloom import Inputs, Scope
 from spendloom.functions.frames import project
@@ -19,7 +20,7 @@ from spendloom.operators.resource_matching import RESOURCE_DAY
 from spendloom.plans import shared
 from spendloom.plans.attribution import Attribution
 from spendloom.plans.cloud_summaries import scoped_lines
-from spendloom.queries import clusters, reports, tags
+from spendloom.queries import clusters, pricing, reports, tags
 from tests.comparing import assert_rows
 from tests.rows import aws_line, day, pod_hour, tag_key
 
@@ -28,6 +29,30 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of every frame that is written during the test."""
+    plans, start = [], DataFrameWriter.__init__
+
+    def recording(writer, frame):
+        plans.append(plan_of(frame))
+        start(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans
+
+
+def broadcast_keys(plans: list[str]) -> list[set[str]]:
+    """The key columns of each broadcast join."""
+    joins = re.findall(r"BroadcastHashJoin \[(.*?)\], \[", "\n".join(plans))
+    return [set(re.findall(r"(\w+)#", keys)) for keys in joins]
+
+
+def daily_broadcasts(plans: list[str]) -> list[set[str]]:
+    """The keys of the broadcast joins between tables that have many rows per source and day."""
+    return [keys for keys in broadcast_keys(plans) if "usage_date" in keys and keys != {"source_id", "usage_date"}]
+
+
 def test_a_scope_reaches_the_scan_and_only_used_columns_are_read(spark, sample_dir, capsys):
     scope = Scope([5], day("02-01"), day("02-02"))
     daily_costs(scoped_lines(Inputs(spark, sample_dir), scope, ("AWS",))).explain("formatted")
@@ -148,3 +173,10 @@ def test_the_many_volumes_of_a_shared_disk_are_summed_before_any_window(spark):
     )
     steps = re.findall(r"[+:]- (?!Sort |Exchange |Project )(\w+)", plan_of(shares))
     assert all("Aggregate" in below for step, below in pairwise(steps) if step == "Window")
+
+
+@pytest.mark.slow
+def test_costs_by_labels_broadcast_no_daily_table(spark, awkward_dir, written_plans):
+    written_plans.append(plan_of(pricing.cluster_costs_by_labels(spark, awkward_dir)))
+    assert {"source_id"} in broadcast_keys(written_plans)
+    assert not daily_broadcasts(written_plans)
