@@ -20,6 +20,7 @@ from spendloom.operators.resource_matching import RESOURCE_DAY
 from spendloom.plans import shared
 from spendloom.plans.attribution import Attribution
 from spendloom.plans.cloud_summaries import scoped_lines
+from spendloom.plans.updates import run_update
 from spendloom.queries import clusters, pricing, reports, tags
 from tests.comparing import assert_rows
 from tests.rows import aws_line, day, pod_hour, tag_key
@@ -180,3 +181,13 @@ def test_costs_by_labels_broadcast_no_daily_table(spark, awkward_dir, written_pl
     written_plans.append(plan_of(pricing.cluster_costs_by_labels(spark, awkward_dir)))
     assert {"source_id"} in broadcast_keys(written_plans)
     assert not daily_broadcasts(written_plans)
+
+
+@pytest.mark.slow
+def test_an_update_run_broadcasts_no_daily_table_and_no_text_positions(inputs_of, warehouse, written_plans):
+    lines = [aws_line(lineitem_resourceid="i-aaa"), aws_line(resourcetags={"app": "shop"})]
+    register = [tag_key("AWS", "app"), tag_key("Cluster", "app")]
+    inputs = inputs_of(aws_line_items=lines, pod_usage=[pod_hour(pod_labels={"app": "shop"})], tag_keys=register)
+    run_update(inputs, warehouse, day("03-01"))
+    assert len(written_plans) > 30 and not daily_broadcasts(written_plans)
+    assert not any(keys & {"prefix", "match_key"} for keys in broadcast_keys(written_plans))
