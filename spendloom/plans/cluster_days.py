@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from spendloom.functions.dates import USAGE_MONTH, utc_day
-from spendloom.functions.frames import extend, project, union_all
+from spendloom.functions.frames import aggregate, extend, project, sums, union_all
 from spendloom.operators import cluster_usage, tag_catalog, topology
 from spendloom.operators.cluster_usage import (
     PLACE,
@@ -94,7 +94,7 @@ class ClusterDays(Plan):
     def labels(self) -> DataFrame:
         return cluster_usage.day_labels(self.inputs["cluster_labels"])
 
-    @property
+    @stored_for_reuse
     def timed_labels(self) -> DataFrame:
         return cluster_usage.with_running_hours(self.labels, self.inputs["cluster_labels"])
 
@@ -222,6 +222,14 @@ class StoredDays(Plan):
     project_hours, storage_usage, timed_labels, labelled_gpus = labelled_pods, storage_summary, labels, gpus
 
 
+class StoredHours(StoredDays):
+    """`StoredDays` for jobs that go by the projects' hours alone, and so need not read or copy any label."""
+
+    @stored
+    def project_hours(self) -> DataFrame:
+        return aggregate(self._read(tables.CLUSTER_USAGE).where("row_kind = 'pod'"), PLACE, **sums(*POD_HOURS))
+
+
 def _node_evidence(inputs: Inputs) -> DataFrame:
     return topology.node_evidence(inputs["pod_usage"], inputs["cluster_labels"])
 

@@ -19,7 +19,7 @@ from spendloom.operators.source_terms import with_terms
 from spendloom.plans import tables
 from spendloom.plans.attribution import Attribution
 from spendloom.plans.cloud_summaries import store_rollups
-from spendloom.plans.cluster_days import ClusterDays, StoredDays, has_stored_days
+from spendloom.plans.cluster_days import ClusterDays, StoredDays, StoredHours, has_stored_days
 from spendloom.plans.overhead_settings import store_overhead, stored_overhead
 from spendloom.plans.shared import Plan, Reuse, in_parallel, once, stored, stored_for_reuse
 from spendloom.plans.tagged_tables import replace_tagged
@@ -251,7 +251,9 @@ class WarehouseCostModel(CostModel):
     It reads no cloud line and no other cluster's rows.
     """
 
-    def __init__(self, inputs: Inputs, scope: Scope, warehouse: Warehouse, clusters: ClusterDays | None = None) -> None:
+    def __init__(
+        self, inputs: Inputs, scope: Scope, warehouse: Warehouse, clusters: ClusterDays | StoredDays | None = None
+    ) -> None:
         super().__init__(inputs, scope, warehouse, clusters=clusters or StoredDays(inputs, scope, warehouse))
 
     @property
@@ -289,10 +291,12 @@ def model_for_pricing(inputs: Inputs, warehouse: Warehouse, scope: Scope) -> Cos
     return WarehouseCostModel(inputs, scope, warehouse)
 
 
-def model_after_pricing(inputs: Inputs, warehouse: Warehouse, scope: Scope, reuse: Reuse = True) -> CostModel:
+def model_after_pricing(
+    inputs: Inputs, warehouse: Warehouse, scope: Scope, reuse: Reuse = True, days: type[StoredDays] = StoredDays
+) -> CostModel:
     """The model on the warehouse's cost rows and daily tables, or on the lines as long as it lacks either."""
     if has_stored_days(warehouse) and warehouse.exists(tables.CLUSTER_COSTS):
-        return StoredCosts(inputs, scope, warehouse)
+        return StoredCosts(inputs, scope, warehouse, days(inputs, scope, warehouse))
     return CostModel(inputs, scope, warehouse, reuse)
 
 
@@ -377,7 +381,8 @@ def redistribute(
     """
     switches = distribution.pool_switches(inputs["cost_sources"], pools) if pools else None
     store_overhead(warehouse, Overhead(platform_patterns, switches))
-    store_cost_rows(warehouse, scope, POOLS.values(), model_after_pricing(inputs, warehouse, scope).distributed(as_of))
+    model = model_after_pricing(inputs, warehouse, scope, days=StoredHours)
+    store_cost_rows(warehouse, scope, POOLS.values(), model.distributed(as_of))
     if warehouse.exists(tables.VIRTUAL_MACHINES):
         refresh_machine_costs(inputs, warehouse, scope)
 

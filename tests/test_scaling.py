@@ -17,9 +17,10 @@ from spendloom.operators.cost_shares import volume_shares
 from spendloom.operators.numbering import with_row_numbers
 from spendloom.operators.projects import STORAGE_UNATTRIBUTED
 from spendloom.operators.resource_matching import RESOURCE_DAY
-from spendloom.plans import shared
+from spendloom.plans import cost_model, shared
 from spendloom.plans.attribution import Attribution
 from spendloom.plans.cloud_summaries import scoped_lines
+from spendloom.plans.cluster_days import store_cluster_days
 from spendloom.plans.updates import run_update
 from spendloom.queries import clusters, pricing, reports, tags
 from tests.comparing import assert_rows
@@ -191,3 +192,16 @@ def test_an_update_run_broadcasts_no_daily_table_and_no_text_positions(inputs_of
     run_update(inputs, warehouse, day("03-01"))
     assert len(written_plans) > 30 and not daily_broadcasts(written_plans)
     assert not any(keys & {"prefix", "match_key"} for keys in broadcast_keys(written_plans))
+
+
+@pytest.mark.slow
+def test_running_hours_are_counted_once_and_redistribution_reads_no_label(inputs_of, warehouse, written_plans):
+    inputs = inputs_of(aws_line_items=[aws_line(lineitem_resourceid="i-aaa")], pod_usage=[pod_hour()])
+    model = cost_model.CostModel(inputs, warehouse=warehouse)
+    store_cluster_days(model.clusters, warehouse)
+    cost_model.store_cost_facts(model, warehouse, day("03-01"))
+    assert sum("count(distinct interval_start" in plan for plan in written_plans) == 1
+
+    written_plans.clear()
+    cost_model.redistribute(inputs, warehouse, day("03-01"))
+    assert written_plans and not any("label_set" in plan for plan in written_plans)
