@@ -388,9 +388,14 @@ def redistribute(
 
 
 def store_cluster_rollups(model: CostModel, warehouse: Warehouse) -> None:
-    """Replace the model's clusters and days in the cluster report tables. Those of usage need not wait for pricing."""
-    store_rollups(warehouse, CLUSTER_ROLLUPS.only("pod", "volume"), model.clusters.facts, model.scope.covers())
-    store_rollups(warehouse, CLUSTER_ROLLUPS.only("cost", "network"), model.costs, model.scope.covers())
+    """Replace the model's clusters and days in the cluster report tables. Usage is rolled up during pricing."""
+    where = model.scope.covers()
+    _, costs = in_parallel(
+        model.spark,
+        lambda: store_rollups(warehouse, CLUSTER_ROLLUPS.only("pod", "volume"), model.clusters.facts, where),
+        lambda: model.costs,
+    )
+    store_rollups(warehouse, CLUSTER_ROLLUPS.only("cost", "network"), costs, where)
 
 
 def store_gpu_devices(model: CostModel, warehouse: Warehouse) -> None:

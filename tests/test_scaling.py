@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from itertools import pairwise
+from threading import Event
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -205,3 +206,11 @@ def test_running_hours_are_counted_once_and_redistribution_reads_no_label(inputs
     written_plans.clear()
     cost_model.redistribute(inputs, warehouse, day("03-01"))
     assert written_plans and not any("label_set" in plan for plan in written_plans)
+
+
+def test_pricing_does_not_wait_for_the_rollups_of_usage(inputs_of, warehouse, monkeypatch):
+    pricing_began, overlaps = Event(), []
+    monkeypatch.setattr(cost_model.CostModel, "costs", property(lambda model: pricing_began.set()))
+    monkeypatch.setattr(cost_model, "store_rollups", lambda *arguments: overlaps.append(pricing_began.wait(10)))
+    cost_model.store_cluster_rollups(cost_model.CostModel(inputs_of(pod_usage=[pod_hour()])), warehouse)
+    assert overlaps == [True, True]
