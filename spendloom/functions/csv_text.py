@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 
-from spendloom.functions.sql import literal, matches
+from spendloom.functions.sql import literal, matches, text
 
 _FIELD = r'(?:"[^"]*+(?:"|\z))*+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
@@ -49,8 +49,10 @@ def fields(record: str) -> str:
 
 
 def cells(record: str) -> str:
-    """`fields` with null for the empty ones."""
-    return _each_field(record, f"""IF(field IN ('', '""'), NULL, {_UNQUOTED})""")
+    """`fields` with null for the empty ones. A record without a quote needs no pattern, as every comma ends a field."""
+    quoted = _each_field(record, f"""IF(field IN ('', '""'), NULL, {_UNQUOTED})""")
+    plain = f"transform(split({record}, ','), field -> {text('field')})"
+    return f"""IF(contains({record}, '"'), {quoted}, {plain})"""
 
 
 def header(content: str) -> str:
@@ -71,3 +73,9 @@ def loose_names(names: str) -> str:
 def number(field: str) -> str:
     """The decimal number in a field; 0 if it is absent or unreadable."""
     return f"IF({matches(field, _DECIMAL)}, double({field}), 0D)"
+
+
+def exceeds(field: str, limit: float) -> str:
+    """Whether the field's `number` is above a positive limit. One with too few digits and no exponent is not parsed."""
+    may_exceed = f"octet_length({field}) >= {len(str(int(limit)))} OR contains({field}, 'e') OR contains({field}, 'E')"
+    return f"IF({may_exceed}, {number(field)} > {limit}, false)"

@@ -162,7 +162,7 @@ _DIALECTS = {
         per_file={"counters": f"array_compact({_COUNTER_POSITIONS})"},
         is_anomalous=(
             "report_type IN ('pod', 'storage') AND"
-            f" exists(counters, position -> {csv_text.number('cells[position]')} > {ANOMALY_THRESHOLD})"
+            f" exists(counters, position -> {csv_text.exceeds('cells[position]', ANOMALY_THRESHOLD)})"
         ),
     ),
 }

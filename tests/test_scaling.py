@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from spendloom import Inputs, Scope
+from spendloom.functions import csv_text
 from spendloom.functions.frames import project
 from spendloom.operators.cloud_lines import daily_costs
 from spendloom.operators.containment import contained_fragments
@@ -214,3 +215,19 @@ def test_pricing_does_not_wait_for_the_rollups_of_usage(inputs_of, warehouse, mo
     monkeypatch.setattr(cost_model, "store_rollups", lambda *arguments: overlaps.append(pricing_began.wait(10)))
     cost_model.store_cluster_rollups(cost_model.CostModel(inputs_of(pod_usage=[pod_hour()])), warehouse)
     assert overlaps == [True, True]
+
+
+def test_the_shortcuts_for_plain_records_and_short_numbers_change_no_value(spark):
+    records = ["a,,b", ",", " a, ,", 'a,"b,c",""', 'a"b,c', None]
+    records += ["1e19", "2E18", "1e18", "9" * 18, "2" + "0" * 18, "none"]
+    read = project(
+        spark.createDataFrame([(record,) for record in records], "record string"),
+        cells=csv_text.cells("record"),
+        fields=csv_text.fields("record"),
+        exceeds=csv_text.exceeds("record", 1e18),
+        number=csv_text.number("record"),
+    )
+    assert "split(" in plan_of(read)
+    for row in read.collect():
+        assert row.cells == (row.fields and [field or None for field in row.fields])
+        assert row.exceeds == (row.number > 1e18)
