@@ -23,7 +23,7 @@ from spendloom.sources.warehouse import Shuffle, Table, Warehouse
 
 VENDOR_SPEND = csv_export("vendor_spend", ("provider_type", "source_id", "usage_month", "usage_date"))
 LINE_EXPORTS = {
-    name: csv_export(f"lines/{name}", ("source_id", "usage_month", "usage_date"), compression="gzip")
+    name: csv_export(f"lines/{name}", ("source_id", "usage_month", "usage_date"), Shuffle.BY_ROWS, compression="gzip")
     for name in LINE_TABLES
 }
 SANITIZED_REPORTS = {

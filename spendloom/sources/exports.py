@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from spendloom.sources.warehouse import Table
+from spendloom.sources.warehouse import Shuffle, Table
 
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -17,9 +17,11 @@ _LOSSLESS_CSV = {
 }
 
 
-def csv_export(name: str, partition_by: tuple[str, ...], **options: object) -> Table:
+def csv_export(
+    name: str, partition_by: tuple[str, ...], shuffle: Shuffle = Shuffle.BY_SIZE, **options: object
+) -> Table:
     """A table of CSV files with headers, which read back without loss."""
-    return Table(f"exports/{name}", partition_by, "csv", {**_LOSSLESS_CSV, **_TIMES, **options})
+    return Table(f"exports/{name}", partition_by, "csv", {**_LOSSLESS_CSV, **_TIMES, **options}, shuffle)
 
 
 def json_export(name: str, partition_by: tuple[str, ...], **options: object) -> Table:

@@ -18,6 +18,7 @@ from dataclasses import dataclass, field
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendloom.functions.frames import aggregate, join_null_safe, project, shuffled, union_all
@@ -29,6 +30,8 @@ Change = Callable[[DataFrame], DataFrame]
 # A SQL condition, or a frame whose rows are the keys to select; null keys match.
 Selection = str | DataFrame
 
+ROWS_PER_TASK = 200_000
+
 
 class MissingTableError(LookupError):
     """A table is read before any job has written it."""
@@ -39,6 +42,9 @@ class Shuffle(Enum):
 
     # A small partition gets one file, and a large one is split over many tasks.
     BY_SIZE = auto()
+    # Each task sorts about `ROWS_PER_TASK` rows at most, however well they compress in a shuffle. For raw lines, which
+    # are cheap to count and to sample first.
+    BY_ROWS = auto()
     # Each task writes its own rows. For tables as large as their input that have only a few partitions.
     NONE = auto()
 
@@ -193,6 +199,9 @@ class Warehouse:
 def _arranged(table: Table, rows: DataFrame) -> DataFrame:
     if table.shuffle is Shuffle.NONE or not table.partition_by:
         return rows
+    if table.shuffle is Shuffle.BY_ROWS:
+        tasks = max(rows.count() // ROWS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+        return rows.repartitionByRange(tasks, *table.partition_by, F.xxhash64(*rows.columns))
     return rows.hint("rebalance", *table.partition_by)
 
 

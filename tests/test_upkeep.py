@@ -178,3 +178,13 @@ def test_long_hostile_names_are_judged_whole_within_seconds(spark):
     started = time.perf_counter()
     assert suspicious_among(spark, [*harmless, attack]) == {attack}
     assert time.perf_counter() - started < 30
+
+
+def test_a_large_day_is_exported_whole_by_tasks_of_bounded_size(inputs_of, warehouse, monkeypatch):
+    monkeypatch.setattr("spendloom.sources.warehouse.ROWS_PER_TASK", 100)
+    inputs = inputs_of(pod_usage=[pod_hour(pod=f"web-{number}") for number in range(1000)])
+    exports.export_lines(inputs, warehouse, ["pod_usage"])
+    exported = warehouse.read(exports.LINE_EXPORTS["pod_usage"])
+    files = exported.selectExpr("input_file_name() AS file").groupBy("file").count().collect()
+    assert max(rows for _, rows in files) <= 150
+    assert_rows(exported.drop("usage_date", "usage_month"), rows_of(inputs["pod_usage"]))
